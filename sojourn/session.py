@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report compiles over a hundred classes, and each batch of a stream needs them again. The
+    # default cache is too small for that, and isolated sessions wouldn't share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",

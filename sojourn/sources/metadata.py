@@ -1,11 +1,13 @@
 """The relational tables that give sensor data its meaning."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.times import day_of
 from sojourn.operators.catalog import STANDARD_TAG_POLICY, TagPolicy, kept_tags
 from sojourn.operators.runs import unit_plants, usable_runs
 from sojourn.sources.database import Database
@@ -52,6 +54,10 @@ class Metadata:
         """The runs that can be analysed, with their plants."""
         return usable_runs(self.production_runs, self.equipment)
 
+    def since(self, day: date) -> "Metadata":
+        """The same without the runs that ended before ``day``."""
+        return replace(self, production_runs=self.production_runs.where(day_of("op_end") >= day))
+
     def of_plant(self, plant_no: int) -> "Metadata":
         """The same with only one plant's units, and so only its runs."""
         units = unit_plants(self.equipment).where(F.col("plant_no") == plant_no)

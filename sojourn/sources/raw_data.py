@@ -11,7 +11,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.paths import (
@@ -82,15 +82,17 @@ class RawData(ABC):
         chunks = self._archive_chunks(self.day_archives() if archives is None else archives)
         return _split_lines(chunks, "zip")
 
-    def day_lines(self, days: DataFrame | None = None, tags: DataFrame | None = None) -> DataFrame:
+    def day_lines(self, days: DataFrame | Column | None = None, tags: DataFrame | None = None) -> DataFrame:
         """Each day's lines, from its folder if it has one and else from its archive.
 
         Args:
-            days: read only these values of ``plant_no``, ``code`` and ``log_day``, or of some of them.
+            days: the days to read, as a table of or a condition on ``plant_no``, ``code`` and ``log_day``.
             tags: open only the files of these values of ``tag_id``. Archives are unpacked whole.
         """
         files, archives = self.tag_files(), self.unshadowed_archives()
-        if days is not None:
+        if isinstance(days, Column):
+            files, archives = files.where(days), archives.where(days)
+        elif days is not None:
             files = files.join(days, days.columns, "left_semi")
             archives = archives.join(days, days.columns, "left_semi")
         if tags is not None:

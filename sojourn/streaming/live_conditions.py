@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from sojourn.functions.times import DAY_S, MICROS_PER_SECOND, epoch_second, floor_div, from_epoch_second
 from sojourn.operators.classify import rule_id_of_flag
@@ -76,6 +77,64 @@ def track_thresholds(
     return progress.start(changes, intervals.apply, output_mode="update")
 
 
+class HuntingHistory(NamedTuple):
+    """What the hunting detector remembers of a series between batches.
+
+    Attributes:
+        origin: its first second.
+        seconds, levels: the change points that a later look-back can still reach.
+        segment: first hit, last hit and hit count of the latest segment of settled hits, if any.
+        newest: the start of the latest segment that was written.
+    """
+
+    origin: int
+    seconds: list[int]
+    levels: list[float]
+    segment: list[int]
+    newest: int | None
+
+    @classmethod
+    def starting_at(cls, second: int) -> "HuntingHistory":
+        """The history before a series' first row."""
+        return cls(int(second), [], [], [], None)
+
+    def advanced(
+        self, seconds: np.ndarray, levels: np.ndarray, lookback_s: float, jump: float
+    ) -> tuple[list[tuple], "HuntingHistory"]:
+        """The segments that new rows create or change, and the history after those rows.
+
+        A point's verdict is settled once two more points follow it. Until then it can be a hit merely
+        because the series ends before its warm-up does, so it is judged again with the next rows. A
+        segment that falls away then is returned with no hits.
+        """
+        times, values = np.append(self.seconds, seconds).astype(int), np.append(self.levels, levels)
+        is_point = np.append(True, values[1:] != values[:-1])
+        times, values = times[is_point], values[is_point]
+
+        handovers = np.append((times[:-1] + times[1:]) / 2, np.inf)
+        points = np.arange(max(len(self.seconds) - 2, 0), len(times) - 1)
+        reach = np.searchsorted(handovers, times[points + 1] - lookback_s)
+        window_min = np.fmin.reduceat(values, np.column_stack([reach, points]).ravel())[::2]
+        judged = (reach < points) & (handovers[points + 1] >= self.origin + lookback_s)
+        hits = points[judged & (np.abs(values[points] - window_min) > jump)]
+
+        settled = self.segment
+        found = [tuple(settled)] if settled else []
+        for hit, second in zip(hits, times[hits].tolist()):
+            if found and second - found[-1][1] <= SEGMENT_GAP_S:
+                found[-1] = (found[-1][0], second, found[-1][2] + 1)
+            else:
+                found.append((second, second, 1))
+            if hit < len(times) - 2:
+                settled = list(found[-1])
+
+        newest = found[-1][0] if found else None
+        if self.newest not in (None, *(start for start, _, _ in found)):
+            found.append((self.newest, self.newest, 0))
+        kept = slice(min(reach[-1], points[-1]) if len(points) else 0, None)
+        return found, HuntingHistory(self.origin, times[kept].tolist(), values[kept].tolist(), settled, newest)
+
+
 def track_hunting(
     frames: DataFrame,
     segments: KeyedTable,
@@ -88,8 +147,9 @@ def track_hunting(
     lookback_s = lookback_micros(lookback_minutes) / MICROS_PER_SECOND
 
     def extend_segments(rows: pd.DataFrame, state: tuple | None) -> tuple[list[tuple], tuple]:
-        history = _History(*state) if state else _History(int(rows["second"].iloc[0]), [], [], [], None)
-        found, history = _hunt(history, rows["second"].to_numpy(), rows[LEVEL].to_numpy(), lookback_s, jump)
+        seconds, levels = rows["second"].to_numpy(), rows[LEVEL].to_numpy()
+        history = HuntingHistory(*state) if state else HuntingHistory.starting_at(seconds[0])
+        found, history = history.advanced(seconds, levels, lookback_s, jump)
         return found, tuple(history)
 
     changes = _per_series(
@@ -104,63 +164,12 @@ def track_hunting(
     return progress.start(changes, segments.apply, output_mode="update")
 
 
-class _History(NamedTuple):
-    """What the hunting detector remembers of a series.
-
-    Attributes:
-        origin: its first second.
-        seconds, levels: the change points that a later look-back can still reach.
-        segment: first hit, last hit and hit count of the latest segment of settled hits, if any.
-        newest: the start of the latest segment that was written.
-    """
-
-    origin: int
-    seconds: list[int]
-    levels: list[float]
-    segment: list[int]
-    newest: int | None
-
-
-def _hunt(
-    history: _History, seconds: np.ndarray, levels: np.ndarray, lookback_s: float, jump: float
-) -> tuple[list[tuple], _History]:
-    """The segments that new rows create or change; one with no hits is withdrawn.
-
-    A point's verdict is settled once two more points follow it. Until then it can be a hit merely
-    because the series ends before its warm-up does, so it is judged again with the next rows.
-    """
-    times, values = np.append(history.seconds, seconds).astype(int), np.append(history.levels, levels)
-    is_point = np.append(True, values[1:] != values[:-1])
-    times, values = times[is_point], values[is_point]
-
-    handovers = np.append((times[:-1] + times[1:]) / 2, np.inf)
-    points = np.arange(max(len(history.seconds) - 2, 0), len(times) - 1)
-    reach = np.searchsorted(handovers, times[points + 1] - lookback_s)
-    window_min = np.fmin.reduceat(values, np.column_stack([reach, points]).ravel())[::2]
-    judged = (reach < points) & (handovers[points + 1] >= history.origin + lookback_s)
-    hits = points[judged & (np.abs(values[points] - window_min) > jump)]
-
-    found, settled = [tuple(history.segment)] if history.segment else [], history.segment
-    for hit in hits:
-        second = int(times[hit])
-        if found and second - found[-1][1] <= SEGMENT_GAP_S:
-            found[-1] = (found[-1][0], second, found[-1][2] + 1)
-        else:
-            found.append((second, second, 1))
-        if hit < len(times) - 2:
-            settled = list(found[-1])
-
-    newest = found[-1][0] if found else None
-    if history.newest not in (None, *(start for start, _, _ in found)):
-        found.append((history.newest, history.newest, 0))
-    kept = slice(min(reach[-1], points[-1]) if len(points) else 0, None)
-    return found, _History(history.origin, times[kept].tolist(), values[kept].tolist(), settled, newest)
-
-
 def _per_series(
     frames: DataFrame, inputs: Sequence[Column], step: Step, output: str, state: str, max_lag: str
 ) -> DataFrame:
     """Run ``step`` on each run and day. Its rows hold a first and a last second, and then ``output``."""
+    schema = StructType.fromDDL(f"run_id long, first_second long, last_second long, {output}")
+    columns = schema.fieldNames()
 
     def advance(key: tuple, parts: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
         if saved.hasTimedOut:
@@ -171,7 +180,7 @@ def _per_series(
         saved.update(new_state)
         saved.setTimeoutTimestamp(max((int(day) + 1) * DAY_S * 1000, saved.getCurrentWatermarkMs() + 1))
         if found:
-            yield pd.DataFrame([(run_id, *row) for row in found])
+            yield pd.DataFrame([(run_id, *row) for row in found], columns=columns)
 
     return (
         to_timeline(frames)
@@ -179,13 +188,7 @@ def _per_series(
         .withColumns({"day": floor_div("second", DAY_S), "clock": F.timestamp_seconds("second")})
         .withWatermark("clock", max_lag)
         .groupBy("run_id", "day")
-        .applyInPandasWithState(
-            advance,
-            f"run_id long, first_second long, last_second long, {output}",
-            state,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        .applyInPandasWithState(advance, schema, state, "update", GroupStateTimeout.EventTimeTimeout)
         .withColumn("start_time", from_epoch_second("first_second"))
         .withColumn("end_time", from_epoch_second("last_second"))
     )

@@ -34,9 +34,9 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"surplus {found[len(wanted):][:3]}, lacking {wanted[len(found):][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+def assert_matches_sql(result: DataFrame, statement: str, tables: duckdb.DuckDBPyConnection) -> int:
     """Assert that ``result`` has the columns and rows of ``statement``, and return their number."""
-    answer = connect(folder).execute(statement)
+    answer = tables.execute(statement)
     assert result.columns == [column[0] for column in answer.description]
     expected = answer.fetchall()
     assert_rows(result, expected)
