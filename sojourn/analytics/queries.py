@@ -133,6 +133,14 @@ def run_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_checks.evaluated_seconds(tables.readings, tables.tags, tables.runs)
 
 
+def reconcile_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which stored summaries no longer agree with the stored intervals and runs, and how."""
+    tables = PlantTables(spark, sf_dir)
+    return run_checks.summary_faults(
+        tables["stored_summaries"], tables["stored_intervals"], tables["production_runs"]
+    )
+
+
 def overlapping_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs booked on one unit at the same time, whose seconds are reported twice."""
     return run_checks.double_bookings(PlantTables(spark, sf_dir)["production_runs"])
@@ -144,6 +152,12 @@ def sensor_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sensor_health.profile_sensors(tables.readings, resolve_tags(tables["tag_catalog"]))
 
 
+def signal_suppliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which tag fed each signal of a unit on each day, to trace a finding back to its sensor."""
+    tables = PlantTables(spark, sf_dir)
+    return sensor_health.supplying_tags(tables.readings, tables.tags)
+
+
 def sensor_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silences of over ten minutes during a run, which the one-second fill would hide."""
     tables = PlantTables(spark, sf_dir)

@@ -1,12 +1,15 @@
-"""Reasons to distrust a run's figures: seconds that weren't evaluated, or were evaluated twice."""
+"""Reasons to distrust a run's figures: seconds evaluated never or twice, and stale summaries."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import constant
 from sojourn.functions.times import epoch_second
+from sojourn.functions.values import percent_of_hours
 from sojourn.operators.alignment import UNIT_DAY, day_grids
 from sojourn.operators.runs import run_days
 from sojourn.operators.scaling import spread
+from sojourn.operators.totals import total_intervals
 from sojourn.signals import REQUIRED_SIGNALS, are_present
 
 # Runs that are all booked for the same time are dealt out over this many tasks.
@@ -40,6 +43,29 @@ def evaluated_seconds(readings: DataFrame, tags: DataFrame, runs: DataFrame) ->
     )
 
 
+def summary_faults(summaries: DataFrame, intervals: DataFrame, production_runs: DataFrame) -> DataFrame:
+    """Per run and rule in either result table, the stored summary beside what its intervals add up to.
+
+    ``finding`` is the first that applies: ``unknown_run``, ``no_summary``, ``no_intervals``,
+    ``other_duration``, ``other_share`` (the booked hours have changed) and ``consistent``.
+    """
+    derived = total_intervals(intervals, "run_id", "rule_id").withColumnRenamed("duration_s", "interval_s")
+    finding = """
+        CASE WHEN listed IS NULL THEN 'unknown_run'
+             WHEN duration_s IS NULL THEN 'no_summary'
+             WHEN interval_s IS NULL THEN 'no_intervals'
+             WHEN duration_s != interval_s THEN 'other_duration'
+             WHEN isnull(occur_pct) != isnull(interval_pct)
+                  OR abs(occur_pct - interval_pct) > 1e-6 THEN 'other_share'
+             ELSE 'consistent' END AS finding"""
+    return (
+        summaries.join(derived, ["run_id", "rule_id"], "full")
+        .join(production_runs.selectExpr("run_id", "op_hour", "true AS listed"), "run_id", "left")
+        .withColumn("interval_pct", percent_of_hours("interval_s"))
+        .selectExpr("run_id", "rule_id", "duration_s", "occur_pct", "interval_s", "interval_pct", finding)
+    )
+
+
 def double_bookings(production_runs: DataFrame) -> DataFrame:
     """Every two runs of one unit that share an instant, and the span that they share.
 
@@ -65,7 +91,7 @@ def double_bookings(production_runs: DataFrame) -> DataFrame:
         f"pmod(hash(run.run_id), {OVERLAP_SALTS}) AS salt",
         "run AS earlier",
     )
-    starts = runs.withColumn("cell_bits", F.explode(F.lit(grids).cast("array<int>"))).selectExpr(
+    starts = runs.withColumn("cell_bits", F.explode(constant(grids, "array<int>"))).selectExpr(
         "code",
         "cell_bits",
         "first_second >> cell_bits AS cell",

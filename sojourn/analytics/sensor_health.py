@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import constant
 from sojourn.functions.times import HOUR_S, MICROS_PER_SECOND, epoch_second, floor_div, micros_between
 from sojourn.functions.values import blank_to_null
+from sojourn.operators.alignment import UNIT_DAY, day_grids
 from sojourn.operators.samples import SENSOR_DAY, is_late, is_on_day
 from sojourn.operators.scaling import lookup_side
+from sojourn.signals import SIGNALS
 
 # What a logger writes when it couldn't read its sensor.
 ERROR_MARKER = "System.__error"
@@ -60,6 +63,12 @@ def profile_sensors(readings: DataFrame, resolved_tags: DataFrame) -> DataFrame:
     )
 
 
+def supplying_tags(readings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per unit, day and rule signal, the ``tag_id`` whose samples the rules read; null if there is none."""
+    pairs = F.arrays_zip(constant(SIGNALS, "array<string>"), "suppliers")
+    return day_grids(readings, tags).select(*UNIT_DAY, F.inline(pairs).alias("signal_name", "tag_id"))
+
+
 def find_silences(readings: DataFrame, runs: DataFrame, longer_than_s: int = 600) -> DataFrame:
     """Stretches of a run, its two ends included, in which a sensor that it heard from sent nothing.
 

@@ -93,10 +93,11 @@ def _examples(minutes: DataFrame, limit: float, horizon_minutes: int) -> DataFra
 
 
 def _split_runs(minutes: DataFrame, held_out_share: float) -> DataFrame:
-    runs = minutes.groupBy("run_id").agg(F.min("first_ts").alias("first_ts"))
+    runs = minutes.groupBy("run_id").agg(F.min("first_ts").alias("first_ts"), F.lit(0).alias("fleet"))
     run_count = runs.count()
     held_out = F.col("position") > run_count - math.ceil(run_count * held_out_share)
-    return with_positions(runs, [], ["first_ts", "run_id"]).select("run_id", held_out.alias("held_out"))
+    ranked = with_positions(runs, ["fleet"], ["first_ts", "run_id"])
+    return ranked.select("run_id", held_out.alias("held_out"))
 
 
 def _fit(training: DataFrame) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import constant
 from sojourn.functions.values import rule_category
 from sojourn.rules import STANDARD_CATEGORIES
 from sojourn.scratch import checkpointed
@@ -19,7 +20,7 @@ MAX_ITERATIONS = 100
 
 def run_profiles(summaries: DataFrame, categories: Sequence[str] = tuple(STANDARD_CATEGORIES)) -> DataFrame:
     """Per run with any of ``categories``, its ``profile``: each one's share of their dwell time."""
-    slot = F.array_position(F.lit(list(categories)), rule_category())
+    slot = F.array_position(constant(categories, "array<string>"), rule_category())
     shares = ", ".join(
         f"sum(IF(slot = {number}, duration_s, 0)) / sum(duration_s)"
         for number in range(1, len(categories) + 1)

@@ -3,10 +3,10 @@
 Each second holds a signal's latest sample of that day, however old, even from before the run. The
 one-second grid is never built: the timeline gets a row only where a sample takes effect.
 
-The readings are scanned twice. A narrow first pass reduces them to one row per sensor and day, which
-settles each day's span and the tag that supplies each signal. The second pass keeps the suppliers'
-samples and reduces them to one per second before they are shuffled, so that neither a fast logger
-nor a flood of repeated lines can overload a task.
+A narrow first pass reduces the readings to one row per sensor and day, which settles each day's span
+and the tag that supplies each signal. A second pass picks those tags' lines and shuffles them, once
+for both aligning and classifying. Days that the first pass found flooded, by a fast logger or by
+repeated lines, are reduced to one line per second beforehand, so that none can overload a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import effective_second, floor_div, second_of_day
+from sojourn.functions.literals import constant
+from sojourn.functions.times import DAY_S, at_second, effective_second, second_of_day
 from sojourn.functions.values import blank_to_null, nan_to_null, parse_number, recode_valve
 from sojourn.operators.runs import run_days
 from sojourn.operators.samples import SENSOR_DAY, is_on_day
 from sojourn.operators.scaling import join_strategy, spread
-from sojourn.operators.timeline import in_time_order, up_to_now
 from sojourn.scratch import checkpointed
 from sojourn.signals import SIGNALS, STATE_SIGNALS, are_present
 
@@ -29,7 +29,10 @@ UNIT_DAY = ("code", "log_day")
 # A unit's runs of one day share a pass over its samples, a *lane*. A day with more runs than this is
 # split into several lanes, which bounds the rows that one task can produce.
 RUNS_PER_LANE = 32
-LANE = (*UNIT_DAY, "lane")
+LANE = ("lane", "log_day")
+
+# A day is flooded if one of its signals has more lines than this.
+FLOOD_LINES = 2 * DAY_S
 
 # Identifies a series of an aligned timeline. Windows over these columns need no further shuffle.
 ALIGNED_SERIES = (*LANE, "run_id")
@@ -62,23 +65,25 @@ def day_grids(readings: DataFrame, tags: DataFrame, signals: Sequence[str] = SIG
         tag_count: the number of tags with samples.
         suppliers: for each of ``signals`` the greatest tag id that logged it, or null.
         present: the sorted names of those ``signals`` that have a supplier.
+        most_lines: the greatest number of lines that a tag of ``signals`` has.
     """
     sensor_days = (
         readings.where(is_on_day())
         .groupBy(*SENSOR_DAY)
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("lines"))
         .join(tags, "tag_id")
-        .withColumn("slot", F.array_position(F.lit(list(signals)), F.col("signal_name")) - 1)
+        .withColumn("slot", F.array_position(constant(signals, "array<string>"), F.col("signal_name")) - 1)
     )
-    suppliers = [F.expr(f"max(IF(slot = {slot}, tag_id, NULL))") for slot in range(len(signals))]
+    suppliers = ", ".join(f"max(IF(slot = {slot}, tag_id, NULL))" for slot in range(len(signals)))
     return sensor_days.groupBy(*UNIT_DAY).agg(
         F.count("*").alias("tag_count"),
         second_of_day(F.min("first_ts")).alias("grid_start"),
         second_of_day(F.min("last_ts")).alias("grid_end"),
         second_of_day(F.max("last_ts")).alias("latest_end"),
         F.expr("min(struct(last_ts, tag_id)).tag_id AS limiting_tag"),
-        F.array(*suppliers).alias("suppliers"),
+        F.expr(f"array({suppliers}) AS suppliers"),
         F.expr("sort_array(collect_set(IF(slot >= 0, signal_name, NULL))) AS present"),
+        F.expr("max(IF(slot >= 0, lines, 0)) AS most_lines"),
     )
 
 
@@ -144,12 +149,9 @@ def _held_spans(
     windows = checkpointed(_run_windows(runs, grids, until_latest))
     strategy = join_strategy(windows)
 
-    lanes = windows.where("opens_lane").select(*LANE, "lane_start", "lane_end", "suppliers")
-    held = _hold_values(_latest_per_second(readings, lanes, strategy), lanes, signals)
-
-    run_windows = windows.select(
-        *ALIGNED_SERIES, "plant_no", "present", "grid_end", "window_start", "window_end"
-    )
+    lanes = windows.where("run_id = lane")
+    held = _hold_values(_lines_per_lane(readings, lanes, strategy), lanes, signals)
+    run_windows = windows.drop("suppliers", "lane_end", "flooded")
     return (
         held.join(run_windows.hint(strategy), list(LANE))
         .where("second <= window_end AND (next_second IS NULL OR next_second > window_start)")
@@ -163,75 +165,80 @@ def _held_spans(
 
 
 def _run_windows(runs: DataFrame, grids: DataFrame, until_latest: bool) -> DataFrame:
-    """Per run and day, the seconds that lie in both the run and the grid, and the run's lane."""
+    """Per run and day, the seconds in both the run and the grid. A lane is named after its least run."""
     window = {
         "window_start": F.greatest("first_second", "grid_start"),
         "window_end": F.least("last_second", "latest_end" if until_latest else "grid_end"),
     }
     by_start = Window.partitionBy(*UNIT_DAY).orderBy("window_start", "run_id")
-    lane = Window.partitionBy(*LANE)
+    lane = Window.partitionBy(*UNIT_DAY, F.expr(f"(turn - 1) div {RUNS_PER_LANE}"))
     return (
         run_days(runs)
         .join(grids, list(UNIT_DAY))
         .withColumns(window)
         .where("window_start <= window_end")
-        .withColumn("turn", F.row_number().over(by_start) - 1)
-        .withColumn("lane", floor_div("turn", RUNS_PER_LANE))
+        .withColumn("turn", F.row_number().over(by_start))
         .select(
-            *ALIGNED_SERIES,
+            "run_id",
+            *UNIT_DAY,
             *window,
             "plant_no",
             "present",
             "suppliers",
             "grid_end",
-            F.expr(f"turn % {RUNS_PER_LANE} = 0 AS opens_lane"),
-            F.min("window_start").over(lane).alias("lane_start"),
-            F.max("window_end").over(lane).alias("lane_end"),
+            F.expr(f"most_lines > {FLOOD_LINES} AS flooded"),
+            F.min("run_id").over(lane).alias("lane"),
+            at_second("log_day", F.max("window_end").over(lane)).alias("lane_end"),
         )
     )
 
 
-def _latest_per_second(readings: DataFrame, lanes: DataFrame, strategy: str) -> DataFrame:
-    """Per lane, signal slot and second, the text of the latest line that takes effect then.
+def _lines_per_lane(readings: DataFrame, lanes: DataFrame, strategy: str) -> DataFrame:
+    """The suppliers' lines up to each lane's end, with the ``slot`` of their signal."""
 
-    Everything from before the lane's first run falls into its first second.
-    """
-    suppliers = lanes.select(
-        *LANE, "lane_start", "lane_end", F.posexplode("suppliers").alias("slot", "tag_id")
-    )
-    return (
-        readings.where(is_on_day())
-        .join(suppliers.hint(strategy), list(SENSOR_DAY))
-        .withColumn("second", F.greatest(effective_second("ts"), "lane_start"))
-        .where("second <= lane_end")
-        .groupBy(*LANE, "second", "slot")
-        .agg(F.expr("coalesce(max_by(raw_value, struct(ts, seq)), '') AS text"))
+    def lines_of(some_lanes: DataFrame) -> DataFrame:
+        suppliers = some_lanes.selectExpr("code", *LANE, "lane_end", "posexplode(suppliers) AS (slot, tag_id)")
+        return (
+            readings.where(is_on_day())
+            .join(suppliers.hint(strategy), list(SENSOR_DAY))
+            .where("ts <= lane_end")
+            .selectExpr(*LANE, "slot", "ts", "seq", "coalesce(raw_value, '') AS text")
+        )
+
+    flooded = lanes.where("flooded")
+    if flooded.isEmpty():
+        return lines_of(lanes)
+    latest_per_second = (
+        lines_of(flooded)
+        .groupBy(*LANE, "slot", effective_second("ts"))
+        .agg(F.max(F.struct("ts", "seq", "text")).alias("latest"))
+        .select(*LANE, "slot", "latest.*")
     )
+    return lines_of(lanes.where("NOT flooded")).union(latest_per_second)
 
 
-def _hold_values(samples: DataFrame, lanes: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """One row per lane and second with a sample, plus the lane's first second.
+def _hold_values(lines: DataFrame, lanes: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """One row per lane and second in which a sample takes effect, and one for the start of the day.
 
     ``held_<slot>`` is null until the signal's first sample. An unreadable sample is carried as NaN
     or empty text, so that the forward fill doesn't revive the value before it.
     """
-    number = F.coalesce(parse_number(F.col("text")), F.lit(float("nan")))
-    starts = lanes.select(*LANE, F.col("lane_start").alias("second"))
-    steps = samples.withColumn("number", number).unionByName(starts, allowMissingColumns=True)
-
-    so_far = up_to_now(LANE)
+    steps = spread(lines.unionByName(lanes.select(*LANE), allowMissingColumns=True), *LANE).withColumns(
+        {
+            "second": F.zeroifnull(effective_second("ts")),
+            "number": F.coalesce(parse_number(F.col("text")), F.lit(float("nan"))),
+        }
+    )
+    ordered = Window.partitionBy(*LANE).orderBy("ts", "seq")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = [
         F.expr(f"last(IF(slot = {slot}, {'text' if name in STATE_SIGNALS else 'number'}, NULL), true)")
         .over(so_far)
         .alias(f"held_{slot}")
         for slot, name in enumerate(signals)
     ]
-    next_second = F.lead("second").over(in_time_order(LANE)).alias("next_second")
-    return (
-        spread(steps, *LANE)
-        .select(*LANE, "second", next_second, *held)
-        .where("next_second IS DISTINCT FROM second")
-    )
+    next_second = F.lead("second").over(ordered).alias("next_second")
+    return steps.select(*LANE, "second", next_second, *held).where("next_second IS DISTINCT FROM second")
 
 
 def _settle(spans: DataFrame, signals: Sequence[str], zero_fill: Column, *keep: str) -> DataFrame:
@@ -248,5 +255,5 @@ def _settle(spans: DataFrame, signals: Sequence[str], zero_fill: Column, *keep:
             value = nan_to_null(F.coalesce(held, F.when(are_present(name), leading_number)))
         columns.append(value.alias(name))
     return spans.select(
-        *ALIGNED_SERIES, *keep, "plant_no", "second", "last_second", *columns, "present"
+        *ALIGNED_SERIES, *keep, "code", "plant_no", "second", "last_second", *columns, "present"
     )

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import translated
+
 # Placeholder names that some units use for three of the signals.
 ALIASES = {"col1": "AmpSumm", "col2": "CW_CV", "col3": "ProcValve"}
 
@@ -90,7 +92,4 @@ def kept_tags(catalog: DataFrame, policy: TagPolicy = STANDARD_TAG_POLICY) -> Da
 
 
 def _renamed(name: Column, renames: Mapping[str, str]) -> Column:
-    if not renames:
-        return name
-    lookup = F.create_map(*[F.lit(text) for pair in renames.items() for text in pair])
-    return F.coalesce(F.try_element_at(lookup, name), name)
+    return F.coalesce(translated(name, renames), name)

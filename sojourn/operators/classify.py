@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import day_of
+from sojourn.functions.literals import constant, sql_literal
+from sojourn.functions.names import column_names
+from sojourn.functions.times import MINUTE_S, day_of, epoch_second, floor_div
 from sojourn.functions.values import rule_category
+from sojourn.operators.coverage import minute_masks
 from sojourn.operators.hunting import LEVEL, is_change_point, lookback_micros, narrow_to_segments
 from sojourn.operators.intervals import INTERVAL_COLUMNS, flag_edges, pair_edges, per_flag, set_flags
 from sojourn.operators.timeline import RUN_DAY, to_timeline
@@ -80,6 +83,31 @@ def flag_seconds(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def flag_matrix(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Every frame row's ``run_id`` and ``ts``, with a column of 1 or 0 per rule, hunting rules included.
+
+    The columns are named after the rule ids by ``column_names``. The intervals are found first and
+    folded into a bit mask per rule and minute, so each row is looked up once for all rules.
+    """
+    names = column_names([rule.rule_id for rule in rules], reserved=["run_id", "ts", "minute", "bit"])
+    masks = ", ".join(f"bit_or(IF(rule_id = {sql_literal(rule_id)}, mask, 0))" for rule_id in names)
+    minutes = (
+        minute_masks(classify_frames(frames, rules, required=()), "run_id", "rule_id")
+        .groupBy("run_id", "minute")
+        .agg(F.expr(f"array({masks}) AS masks"))
+    )
+    minute = floor_div(epoch_second("ts"), MINUTE_S).alias("minute")
+    flags = [
+        f"coalesce(int(getbit(masks[{number}], bit)), 0) AS `{name}`"
+        for number, name in enumerate(names.values())
+    ]
+    return (
+        frames.select("run_id", "ts", minute, F.second("ts").alias("bit"))
+        .join(minutes.hint("shuffle_hash"), ["run_id", "minute"], "left")
+        .selectExpr("run_id", "ts", *flags)
+    )
+
+
 def readiness(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per run, day and rule, whether the signals that the rule reads were logged.
 
@@ -87,7 +115,7 @@ def readiness(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     rule's own, and otherwise ``ready``. ``absent_signals`` names what is missing.
     """
     needs = [sorted({*REQUIRED_SIGNALS, *rule.category.signals}) for rule in rules]
-    each_rule = F.posexplode(F.lit(needs).cast("array<array<string>>")).alias("flag_no", "needed")
+    each_rule = F.posexplode(constant(needs, "array<array<string>>")).alias("flag_no", "needed")
     absent = F.array_except("needed", "present")
     status = (
         F.when(~are_present(*REQUIRED_SIGNALS), "day_skipped")

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import Constant, constant
 from sojourn.functions.times import at_second
 from sojourn.operators.timeline import RUN_DAY, in_time_order, up_to_now
 
@@ -31,9 +32,9 @@ def flag_array(conditions: Sequence[Column]) -> Column:
     return F.array(*flags).cast("array<boolean>").alias("flags")
 
 
-def per_flag(values: Sequence[object], value_type: str) -> Column:
+def per_flag(values: Sequence[Constant], value_type: str) -> Column:
     """The one of ``values`` that belongs to a row's ``flag_no``."""
-    return F.get(F.lit(list(values)).cast(f"array<{value_type}>"), F.col("flag_no"))
+    return F.get(constant(values, f"array<{value_type}>"), "flag_no")
 
 
 def set_flags(flagged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.times import at_second
 from sojourn.operators.alignment import UNIT_DAY, day_grids
 from sojourn.operators.catalog import resolve_tags
-from sojourn.operators.classify import classify_frames, flag_seconds, readiness
+from sojourn.operators.classify import classify_frames, flag_matrix, flag_seconds, readiness
 from sojourn.operators.hunting import LEVEL, change_points, find_hits, group_hits
 from sojourn.operators.intervals import track_flags
 from sojourn.operators.nearest import join_nearest
@@ -14,7 +14,7 @@ from sojourn.operators.runs import assess_runs, unit_plants
 from sojourn.operators.samples import clean_samples, hold_per_second, latest_lines, numeric_samples
 from sojourn.operators.scaling import lookup_side
 from sojourn.operators.timeline import to_timeline
-from sojourn.operators.totals import distinct_intervals, summarise_dwell, total_intervals
+from sojourn.operators.totals import distinct_intervals, rule_activity, summarise_dwell, total_intervals
 from sojourn.rules import in_categories, route_by_plant
 from sojourn.signals import STATE_SIGNALS
 from sojourn.sources.tables import PlantTables
@@ -97,12 +97,23 @@ def threshold_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flag_seconds(tables.frames, tables.rules())
 
 
+def rule_flag_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every second with a 0/1 column per rule, ready to plot beside the signals or to learn from."""
+    tables = PlantTables(spark, sf_dir)
+    return flag_matrix(tables.frames, tables.rules())
+
+
 def classify_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The intervals of all conditions in the prepared frames."""
     tables = PlantTables(spark, sf_dir)
     return classify_frames(tables.frames, tables.rules()).drop("rule_set")
 
 
+def active_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules that fire at all in the prepared frames, and how widely. A silent rule has no row."""
+    return rule_activity(classify_intervals(spark, sf_dir))
+
+
 def evaluate_rule_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The intervals under the initial and the operating rules, in one pass and skipping no day."""
     tables = PlantTables(spark, sf_dir)

@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from sojourn.functions.times import floor_div
 from sojourn.scratch import checkpointed
 
-BROADCAST_LIMIT_SETTING = "spark.sojourn.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 
 def join_strategy(lookup: DataFrame) -> str:
     """The join hint for a checkpointed lookup table, chosen from its measured size.
 
     Spark's own estimate starts from file sizes, and sensor data compresses so well that it may
-    broadcast the samples rather than the lookup table. Beyond the limit the join is shuffled, and
-    adaptive execution splits the partitions of busy keys.
+    broadcast the samples rather than the lookup table. Beyond the session's broadcast threshold the
+    join is shuffled, and adaptive execution splits the partitions of busy keys.
     """
-    settings = lookup.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return "broadcast" if size <= limit else "shuffle_hash"
 
@@ -69,7 +65,7 @@ def with_running_maxima(
 
 
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, the row number from 1 per key. ``keys`` may be empty."""
+    """Add ``position``, the row number from 1 per key."""
     blocks = with_balanced_blocks(rows, [*keys, *order])
     return with_running_sums(blocks, keys, order, position=F.lit(1)).drop("block")
 

@@ -19,6 +19,17 @@ def total_intervals(intervals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def rule_activity(intervals: DataFrame) -> DataFrame:
+    """Per rule that ever held: in how many runs and intervals, for how long, and from when to when."""
+    return intervals.groupBy("rule_id").agg(
+        F.count_distinct("run_id").alias("run_count"),
+        F.count("*").alias("interval_count"),
+        F.sum(inclusive_seconds()).alias("duration_s"),
+        F.min("start_time").alias("first_time"),
+        F.max("end_time").alias("last_time"),
+    )
+
+
 def summarise_dwell(intervals: DataFrame, runs: DataFrame) -> DataFrame:
     """``total_intervals`` per run and rule, with ``occur_pct``, their share of operating time.
 

@@ -11,13 +11,14 @@ from sojourn.operators.totals import summarise_dwell, total_intervals
 from sojourn.plans.dwell_report import find_intervals
 from sojourn.rules import Rule
 from sojourn.scratch import checkpointed
+from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import narrowed
 from sojourn.sources.metadata import Metadata
 
 
 def refresh_summaries(
-    readings: DataFrame,
+    readings: DataFrame | AppendTable,
     arrivals: DataFrame,
     metadata: Metadata,
     rules: Sequence[Rule],
@@ -30,7 +31,10 @@ def refresh_summaries(
     Summaries of rules that no longer fire are deleted.
     """
     runs = checkpointed(runs_touching(metadata.runs, arrivals))
-    needed = narrowed(readings, run_days(runs), "log_day")
+    if isinstance(readings, AppendTable):
+        needed = readings.read_near(run_days(runs))
+    else:
+        needed = narrowed(readings, run_days(runs), "log_day")
     intervals = find_intervals(needed, metadata.tags, runs, rules)
     summaries.replace(summarise_dwell(intervals, runs), scope=runs.select("run_id"))
 

@@ -1,11 +1,11 @@
 """One-second frames of everything that was logged, for analyses that go beyond the rules."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sojourn.functions.literals import translated
+from sojourn.functions.names import column_names
 from sojourn.operators.alignment import STANDARD_ALIGNMENT, Alignment, align_runs
 from sojourn.operators.samples import is_on_day
 from sojourn.operators.timeline import to_frames
@@ -31,20 +31,6 @@ def logged_signals(readings: DataFrame, tags: DataFrame) -> list[str]:
     return [*SIGNALS, *sorted(set(found) - set(SIGNALS))]
 
 
-def column_names(signals: Sequence[str]) -> dict[str, str]:
-    """A column name for each signal: word characters only, and distinct even when case is ignored."""
-    taken, columns = set(_RESERVED), {}
-    for signal in signals:
-        stem = re.sub(r"\W", "_", signal) or "unnamed"
-        name, repeat = stem, 1
-        while name.lower() in taken or (name.lower() in SIGNALS and signal not in SIGNALS):
-            repeat += 1
-            name = f"{stem}_{repeat}"
-        taken.add(name.lower())
-        columns[signal] = name
-    return columns
-
-
 def wide_frames(
     readings: DataFrame,
     tags: DataFrame,
@@ -57,9 +43,8 @@ def wide_frames(
     A table has one schema for all days, so ``present`` lists the columns that were logged on a row's
     day. The others are null.
     """
-    columns = column_names(signals)
+    columns = column_names(signals, _RESERVED)
     # Tags without a column lose their name but stay, as they too can cut a day short.
-    column_of = F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))
-    tags = tags.withColumn("signal_name", F.try_element_at(column_of, "signal_name"))
+    tags = tags.withColumn("signal_name", translated("signal_name", columns))
     timeline = align_runs(readings, tags, runs, alignment, list(columns.values()))
     return to_frames(timeline).select("run_id", "code", "ts", *columns.values(), "present")

@@ -13,6 +13,9 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
+from sojourn.functions.literals import sql_literal
+from sojourn.signals import presence_test
+
 logger = logging.getLogger(__name__)
 
 TEXT_PARAMETERS = ("pv", "lv1", "lv2")
@@ -110,7 +113,7 @@ class Rule:
     def predicate(self) -> str:
         """The rule as a SQL predicate over a row of signals. It is never null."""
         tests = [bind(test, self.parameters) for test in self.category.tests]
-        tests += [f"array_contains(present, {_literal(name)})" for name in self.category.signals]
+        tests.append(presence_test(*self.category.signals))
         if self.plant_no is not None:
             tests.insert(0, f"plant_no = {self.plant_no:d}")
         return f"({' AND '.join(tests)}) IS TRUE"
@@ -124,7 +127,7 @@ class Rule:
 
 def bind(test: str, parameters: Mapping[str, str | float]) -> str:
     """A category's test with its slots filled in, in parentheses."""
-    return f"({test.format_map({name: _literal(value) for name, value in parameters.items()})})"
+    return f"({test.format_map({name: sql_literal(value) for name, value in parameters.items()})})"
 
 
 def parse_rules(
@@ -194,12 +197,5 @@ def _category_name(rule_id: str) -> str:
     return rule_id.partition("-")[0]
 
 
-def _literal(value: str | float) -> str:
-    """A SQL constant. Text goes in as hexadecimal, so no rule file can break out of its quotes."""
-    if isinstance(value, str):
-        return f"CAST(X'{value.encode(errors='replace').hex()}' AS STRING)"
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not a JSON value")

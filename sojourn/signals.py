@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sojourn.functions.literals import sql_literal
+
 SIGNALS = (
     "current_amp",
     "amp_sum",
@@ -29,7 +31,9 @@ def are_present(*signals: str) -> Column:
     A signal is absent when nothing was logged for it that day. That differs from a null value,
     which is a sample that couldn't be read.
     """
-    listed = F.lit(True)
-    for signal in signals:
-        listed &= F.array_contains("present", signal)
-    return listed
+    return F.expr(presence_test(*signals))
+
+
+def presence_test(*signals: str) -> str:
+    """``are_present`` as SQL."""
+    return " AND ".join(f"array_contains(present, {sql_literal(name)})" for name in signals) or "true"

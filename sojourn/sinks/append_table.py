@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.sinks.layout import Layout, narrowed
-from sojourn.storage import exists
+from sojourn.sinks.layout import Layout, distinct_days, narrowed
+from sojourn.storage import child_names, exists
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet folder, optionally ``partitioned`` by the layout's ``cluster_by`` column."""
+    """A plain Parquet folder, ``partitioned`` on request if the layout is clustered by a date."""
 
     spark: SparkSession
     path: str
@@ -25,6 +25,21 @@ class AppendTable:
         stored = self.spark.read.schema(self.layout.schema).parquet(self.path)
         return stored.select(self.layout.columns)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least those stored rows that share their ``cluster_by`` value with one of ``rows``.
+
+        The other days of a partitioned table aren't even listed, so its history costs nothing.
+        """
+        column = self.layout.cluster_by
+        if not self.partitioned:
+            return narrowed(self.read(), rows, column)
+        wanted = {f"{column}={day}" for day in distinct_days(rows, column)}
+        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name in wanted]
+        if not folders:
+            return self.layout.empty(self.spark)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.layout.columns)
+
     def insert_absent(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key isn't stored yet.
 
@@ -32,7 +47,7 @@ class AppendTable:
         """
         rows = rows.select(self.layout.columns)
         if exists(self.spark, self.path):
-            stored = narrowed(self.read(), rows, self.layout.cluster_by)
+            stored = self.read_near(rows)
             rows = rows.join(stored.hint("merge"), list(self.layout.key), "left_anti")
         writer = self.layout.clustered(rows.select(self.layout.columns)).write.mode("append")
         if self.partitioned:

@@ -39,11 +39,15 @@ class Layout:
 def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """``stored`` behind a literal filter that lets its scan skip what ``wanted`` can't match.
 
-    Only a range of values is collected, or for dates their set, which the calendar keeps small.
+    That is the set of ``wanted``'s dates, or for any other type the range of its values.
     """
     if isinstance(wanted.schema[column].dataType, DateType):
-        days = wanted.agg(F.array_join(F.collect_set(column).cast("array<string>"), ",")).first()[0]
-        listed = ", ".join(f"DATE '{day}'" for day in days.split(","))
-        return stored.where(f"{column} IN ({listed})" if days else "false")
+        days = ", ".join(f"DATE '{day}'" for day in distinct_days(wanted, column))
+        return stored.where(f"{column} IN ({days})" if days else "false")
     least, greatest = wanted.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(least, greatest))
+
+
+def distinct_days(rows: DataFrame, column: str) -> list[str]:
+    """The dates in ``column``, as text. The calendar keeps this list short however many rows there are."""
+    return sorted(rows.agg(F.collect_set(column).cast("array<string>")).first()[0])

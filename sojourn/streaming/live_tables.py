@@ -22,7 +22,7 @@ from sojourn.rules import Rule
 from sojourn.scratch import checkpointed
 from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
-from sojourn.sinks.layout import Layout, narrowed
+from sojourn.sinks.layout import Layout
 from sojourn.sources.metadata import Metadata
 from sojourn.sources.raw_data import PackedRawData
 from sojourn.sources.tables import SCHEMAS
@@ -88,7 +88,7 @@ def keep_window_stats(
         _receive(batch, received)
         touched = checkpointed(batch.select(*SENSOR_DAY, _window_start(window_s)).distinct())
         revised = (
-            narrowed(received.read(), touched, "log_day")
+            received.read_near(touched)
             .select(*SENSOR_DAY, _window_start(window_s), "raw_value")
             .join(touched.hint(join_strategy(touched)), key, "left_semi")
             .withColumn("number", parse_number(F.col("raw_value")))
@@ -118,7 +118,7 @@ def keep_dwell_summaries(
 
     def revise(batch: DataFrame) -> None:
         _receive(batch, received)
-        refresh_summaries(received.read(), batch, metadata, rules, summaries)
+        refresh_summaries(received, batch, metadata, rules, summaries)
 
     return progress.start(readings.where(is_on_day()), revise)
 

@@ -3,8 +3,9 @@
 import pytest
 
 from sojourn import Alignment, TagPolicy
+from sojourn.functions.names import column_names
 from sojourn.operators.catalog import resolve_tags
-from sojourn.plans.wide_frames import column_names, wide_frames
+from sojourn.plans.wide_frames import wide_frames
 from tests.builders import at, one_unit, reading_rows, table
 from tests.support import assert_rows
 
@@ -72,4 +73,4 @@ def test_a_tag_policy_decides_which_tags_count_and_their_names(spark):
     ],
 )
 def test_every_signal_gets_a_column_of_its_own(signals, columns):
-    assert list(column_names(signals).values()) == columns
+    assert list(column_names(signals, reserved=["ts"]).values()) == columns

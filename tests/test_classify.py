@@ -5,12 +5,15 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn import Category, classify_frames, route_by_plant, summarise_dwell, usable_rules
+from sojourn import Category, PlantTables, classify_frames, route_by_plant, summarise_dwell, usable_rules
+from sojourn.definitions import definition
+from sojourn.functions.names import column_names
 from sojourn.functions.times import seconds_between
 from sojourn.operators.classify import flag_seconds, readiness
 from sojourn.operators.hunting import find_hits, group_hits
+from sojourn.operators.queries import rule_flag_matrix
 from tests.builders import MIDNIGHT, at, frame_row, rules, table
-from tests.support import assert_rows
+from tests.support import assert_rows, connect
 
 TRUTH_COLUMNS = ("amp_sum", "current_amp", "valve", "temp1", "temp2", "cw_cv", "level_l", "level_ll")
 TRUTH_TABLE = [
@@ -135,3 +138,15 @@ def test_leaving_the_phase_splits_a_hunting_segment(spark):
         for second in range(161)
     ]
     assert_rows(spans(spark, rows, rules("B_PLH", "E_PLH")), [("B_PLH", 59, 99, 41), ("B_PLH", 120, 159, 40)])
+
+
+def test_the_flag_matrix_marks_exactly_the_rows_within_intervals(spark, awkward_plant):
+    names = column_names([rule.rule_id for rule in PlantTables(spark, awkward_plant).rules()])
+    fired = connect(awkward_plant).execute(f"""
+        SELECT f.run_id, ts, list(rule_id)
+        FROM signal_frames f LEFT JOIN ({definition("evaluate_rule_sets")}) i
+          ON i.run_id = f.run_id AND rule_set = 'operating' AND ts BETWEEN start_time AND end_time
+        GROUP BY ALL""")
+    matrix = rule_flag_matrix(spark, awkward_plant)
+    assert matrix.columns == ["run_id", "ts", *names.values()]
+    assert_rows(matrix, [(*key, *(int(name in ids) for name in names)) for *key, ids in fired.fetchall()])

@@ -9,8 +9,9 @@ import pytest
 from sojourn.analytics import fleet
 from sojourn.analytics import queries as analytics
 from sojourn.definitions import definition
+from sojourn.operators import alignment
 from sojourn.operators import queries as operators
-from sojourn.operators.scaling import BROADCAST_LIMIT_SETTING, with_positions
+from sojourn.operators.scaling import with_positions
 from sojourn.plans import queries as plans
 from sojourn.scratch import new_scratch_path, staged
 from sojourn.sinks.layout import narrowed
@@ -53,7 +54,7 @@ def test_all_rules_share_one_scan_and_one_shuffle(spark, given_plant):
 def test_classifying_aligned_readings_needs_no_further_shuffle(spark, given_plant):
     intervals = plans.dwell_intervals(spark, given_plant)
     steps = steps_of(intervals)
-    assert (steps["FileScan"], steps["Exchange"]) == (1, 2)
+    assert (steps["FileScan"], steps["Exchange"]) == (1, 1)
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition|landed_at", plan_of(intervals))
 
 
@@ -63,13 +64,19 @@ def test_a_rule_reads_only_its_own_signals(spark, given_plant):
 
 @pytest.mark.parametrize("query", [plans.dwell_intervals, operators.clean_readings, analytics.sensor_gaps])
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_plant, configure, query):
-    configure(BROADCAST_LIMIT_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = query(spark, awkward_plant)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, definition(query.__name__), connect(awkward_plant))
 
 
+def test_flooded_days_give_the_same_frames(spark, awkward_plant, monkeypatch):
+    monkeypatch.setattr(alignment, "FLOOD_LINES", 50)
+    frames = plans.prepare_frame(spark, awkward_plant)
+    assert "partial_max" in plan_of(frames)
+    assert_matches_sql(frames, definition("prepare_frame"), connect(awkward_plant))
+
+
 def test_trends_carry_over_between_blocks_of_a_units_runs(spark, awkward_plant, monkeypatch):
     monkeypatch.setattr(fleet, "RUNS_PER_BLOCK", 3)
     assert_matches_sql(analytics.dwell_trend(spark, awkward_plant), definition("dwell_trend"), connect(awkward_plant))
