@@ -18,9 +18,31 @@ def hourly_figures(samples: DataFrame) -> DataFrame:
     A sample holds until the day's next one. Each hour is first condensed on its own. The time that
     its last sample goes on holding is then shared out among the hours that this time falls in.
     """
+    pieces = _with_tails(_within_hours(samples)).selectExpr(
+        *SENSOR_DAY,
+        "tail_hour",
+        f"""stack(2, IF(tail_hour = hour, covered, 0), value_hours, low, high,
+                     tail, tail / {_HOUR_MICROS} * last_value, last_value, last_value)
+            AS (covered, value_hours, low, high)""",
+    )
+    return (
+        pieces.where("covered > 0")
+        .groupBy(*SENSOR_DAY, at_second("log_day", F.col("tail_hour") * HOUR_S).alias("hour_start"))
+        .agg(
+            (F.sum("covered") / MICROS_PER_SECOND).alias("covered_s"),
+            (F.sum("value_hours") / (F.sum("covered") / _HOUR_MICROS)).alias("mean_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+        )
+        .drop("log_day")
+    )
+
+
+def _within_hours(samples: DataFrame) -> DataFrame:
+    """Each sensor's hours, from their first sample to their last. Times are microseconds of the day."""
     sensor_hour = [*SENSOR_DAY, "hour"]
     next_in_hour = F.lead("at").over(Window.partitionBy(sensor_hour).orderBy("at"))
-    hours = (
+    return (
         samples.withColumn("at", micros_between(midnight("log_day"), "ts"))
         .selectExpr(*SENSOR_DAY, "at", "num_value", f"at div {_HOUR_MICROS} AS hour")
         .withColumn("held", next_in_hour - F.col("at"))
@@ -34,30 +56,18 @@ def hourly_figures(samples: DataFrame) -> DataFrame:
             F.expr("min(IF(held > 0, num_value, NULL)) AS low"),
             F.expr("max(IF(held > 0, num_value, NULL)) AS high"),
         )
-        .withColumn("next_at", F.lead("first_at").over(Window.partitionBy(*SENSOR_DAY).orderBy("hour")))
     )
-    tail = f"least(next_at, (tail_hour + 1) * {_HOUR_MICROS}) - greatest(last_at, tail_hour * {_HOUR_MICROS})"
+
+
+def _with_tails(hours: DataFrame) -> DataFrame:
+    """Repeat each hour per ``tail_hour`` that its last sample reaches, with the ``tail`` it holds there."""
+    next_at = F.lead("first_at").over(Window.partitionBy(*SENSOR_DAY).orderBy("hour"))
+    start, end = f"tail_hour * {_HOUR_MICROS}", f"(tail_hour + 1) * {_HOUR_MICROS}"
+    tail = f"IF(last_value IS NULL, 0, least(next_at, {end}) - greatest(last_at, {start})) AS tail"
     return (
-        hours.selectExpr(
-            "*", f"explode(sequence(hour, coalesce(next_at div {_HOUR_MICROS}, hour))) AS tail_hour"
-        )
-        .selectExpr("*", f"IF(next_at IS NULL OR last_value IS NULL, 0, {tail}) AS tail")
-        .selectExpr(
-            *SENSOR_DAY,
-            "tail_hour AS hour",
-            f"""stack(2, IF(tail_hour = hour, covered, 0), value_hours, low, high,
-                         tail, tail / {_HOUR_MICROS} * last_value, last_value, last_value)
-                AS (covered, value_hours, low, high)""",
-        )
-        .where("covered > 0")
-        .groupBy(*SENSOR_DAY, at_second("log_day", F.col("hour") * HOUR_S).alias("hour_start"))
-        .agg(
-            (F.sum("covered") / MICROS_PER_SECOND).alias("covered_s"),
-            (F.sum("value_hours") / (F.sum("covered") / _HOUR_MICROS)).alias("mean_value"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-        )
-        .drop("log_day")
+        hours.withColumn("next_at", F.coalesce(next_at, "last_at"))
+        .selectExpr("*", f"explode(sequence(hour, next_at div {_HOUR_MICROS})) AS tail_hour")
+        .selectExpr("*", tail)
     )
 
 
@@ -80,6 +90,9 @@ def thin_out(samples: DataFrame, tolerance: float = 0.55) -> DataFrame:
     """Deadband compression: keep a sample only if holding the last kept one would be too far off.
 
     A sensor's first and last sample of a day stay, and so does every change to or from null.
+
+    Each verdict depends on the one before, so a sensor's day can't be cut without keeping more samples.
+    It is streamed through one task in time order, with only the held value as state.
     """
     ordered = Window.partitionBy(*SENSOR_DAY).orderBy("ts")
     is_end = F.lag("ts").over(ordered).isNull() | F.lead("ts").over(ordered).isNull()

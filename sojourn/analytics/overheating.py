@@ -123,31 +123,14 @@ def calibrate_limit(
     throughout the last ``sustained_s`` seconds. An alarm is long enough exactly if it has sustained
     seconds, and it lasts for those plus the run-up to the first of them.
     """
-    # Missing seconds count toward an alarm. A window's worth is written out, the rest is a weight.
-    seconds = _heat_steps(frames, limits).selectExpr(
-        "*", f"explode(sequence(0, least(step_s - 1, {sustained_s:d}))) AS back"
-    ).selectExpr(
-        "code",
-        *RUN_DAY,
-        "second - back AS second",
-        "IF(back = 0, exceeded, continued) AS exceeded",
-        "back = 0 AS is_row",
-        f"IF(back = 1, greatest(step_s - {sustained_s:d}, 1), 1) AS weight",
-    )
-    ordered = in_time_order(RUN_DAY)
-    throughout = F.min("exceeded").over(ordered.rowsBetween(1 - sustained_s, 0))
-    sustained = F.when(F.row_number().over(ordered) >= sustained_s, throughout).otherwise(0)
     run_up = f"IF(sustained > before, {sustained_s - 1:d} * times, 0)"
 
     # Alarm time under limit number k is the sum of ``added_s`` over all numbers above k.
     histogram = (
-        seconds.withColumn("sustained", sustained)
-        .withColumn("before", F.lag("sustained", 1, 0).over(ordered))
-        .groupBy("code", *RUN_DAY, "sustained", "before")
-        .agg(F.count("*").alias("times"), F.sum("weight").alias("weight"), F.count_if("is_row").alias("rows"))
+        _sustained_seconds(_heat_steps(frames, limits), sustained_s)
         .selectExpr(
             "code",
-            f"""stack(2, sustained, weight + {run_up}, rows,
+            f"""stack(2, sustained, seconds + {run_up}, rows,
                          before, -{run_up}, 0L) AS (number, added_s, rows)""",
         )
         .groupBy("code", "number")
@@ -177,3 +160,33 @@ def _heat_steps(frames: DataFrame, limits: Candidates) -> DataFrame:
         F.least("exceeded", F.lag("exceeded", 1, 0).over(ordered)).alias("continued"),
         F.coalesce(F.col("second") - F.lag("second").over(ordered), F.lit(1)).alias("step_s"),
     )
+
+
+def _sustained_seconds(steps: DataFrame, sustained_s: int) -> DataFrame:
+    """How many ``seconds`` and frame ``rows`` are ``sustained`` under each number of limits.
+
+    They are further split by that number for the second ``before``, and ``times`` says how often the one
+    follows the other. Of a gap in the frame only one window is written out; the rest becomes a weight.
+    """
+    back = F.explode(F.expr(f"sequence(0, least(step_s - 1, {sustained_s:d}))"))
+    ordered = in_time_order(RUN_DAY)
+    throughout = F.min("exceeded").over(ordered.rowsBetween(1 - sustained_s, 0))
+    return (
+        steps.withColumn("back", back)
+        .selectExpr(
+            "code",
+            *RUN_DAY,
+            "second - back AS second",
+            "IF(back = 0, exceeded, continued) AS exceeded",
+            "back = 0 AS is_row",
+            f"IF(back = 1, greatest(step_s - {sustained_s:d}, 1), 1) AS weight",
+        )
+        .withColumn("sustained", F.when(F.row_number().over(ordered) >= sustained_s, throughout).otherwise(0))
+        .withColumn("before", F.lag("sustained", 1, 0).over(ordered))
+        .groupBy("code", *RUN_DAY, "sustained", "before")
+        .agg(
+            F.count("*").alias("times"),
+            F.sum("weight").alias("seconds"),
+            F.count_if("is_row").alias("rows"),
+        )
+    )

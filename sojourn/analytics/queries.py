@@ -17,7 +17,7 @@ from sojourn.analytics import (
 from sojourn.operators.catalog import resolve_tags
 from sojourn.operators.queries import evaluate_rule_sets
 from sojourn.operators.samples import numeric_samples
-from sojourn.scratch import new_scratch_path
+from sojourn.scratch import written
 from sojourn.sources.tables import PlantTables
 
 
@@ -100,10 +100,8 @@ def approx_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_affected_units(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many runs and units each category touched, from stored monthly sketches."""
     tables = PlantTables(spark, sf_dir)
-    path = new_scratch_path(spark, "monthly-sketches")
     sketches = fleet.monthly_sketches(tables["stored_intervals"], tables["production_runs"])
-    sketches.write.parquet(path)
-    return fleet.estimate_affected(spark.read.schema(sketches.schema).parquet(path))
+    return fleet.estimate_affected(written(sketches))
 
 
 def stitch_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:

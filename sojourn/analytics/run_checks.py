@@ -8,12 +8,12 @@ from sojourn.functions.times import epoch_second
 from sojourn.functions.values import percent_of_hours
 from sojourn.operators.alignment import UNIT_DAY, day_grids
 from sojourn.operators.runs import run_days
-from sojourn.operators.scaling import spread
+from sojourn.operators.scaling import lookup_side, spread
 from sojourn.operators.totals import total_intervals
 from sojourn.signals import REQUIRED_SIGNALS, are_present
 
-# Runs that are all booked for the same time are dealt out over this many tasks.
-OVERLAP_SALTS = 8
+# A cell with more runs than this is split, so that its overlaps are listed by several tasks.
+RUNS_PER_CELL = 256
 
 
 def evaluated_seconds(readings: DataFrame, tags: DataFrame, runs: DataFrame) -> DataFrame:
@@ -83,24 +83,21 @@ def double_bookings(production_runs: DataFrame) -> DataFrame:
     sized = runs.selectExpr("*", "2 * int(ceil(log(4, last_second - first_second + 1))) AS cell_bits")
     grids = sized.agg(F.collect_set("cell_bits")).first()[0]
 
-    cell = ["code", "cell_bits", "cell", "salt"]
-    spans = sized.selectExpr(
-        "code",
-        "cell_bits",
-        "explode(sequence(first_second >> cell_bits, last_second >> cell_bits)) AS cell",
-        f"pmod(hash(run.run_id), {OVERLAP_SALTS}) AS salt",
-        "run AS earlier",
-    )
+    cell = ["code", "cell_bits", "cell"]
+    cells_covered = "sequence(first_second >> cell_bits, last_second >> cell_bits)"
+    spans = sized.selectExpr("code", "cell_bits", f"explode({cells_covered}) AS cell", "run AS earlier")
     starts = runs.withColumn("cell_bits", F.explode(constant(grids, "array<int>"))).selectExpr(
-        "code",
-        "cell_bits",
-        "first_second >> cell_bits AS cell",
-        f"explode(sequence(0, {OVERLAP_SALTS - 1})) AS salt",
-        "run AS later",
+        "code", "cell_bits", "first_second >> cell_bits AS cell", "run AS later"
     )
+
+    parts = F.ceil(F.count("*") / RUNS_PER_CELL).alias("parts")
+    crowded = lookup_side(spans.groupBy(cell).agg(parts).where("parts > 1"))
+    own_part, every_part = "pmod(hash(earlier), coalesce(parts, 1))", "sequence(0, coalesce(parts, 1) - 1)"
+    spans = spans.join(crowded, cell, "left").withColumn("part", F.expr(own_part))
+    starts = starts.join(crowded, cell, "left").withColumn("part", F.explode(F.expr(every_part)))
     return (
-        spread(starts, *cell)
-        .join(spread(spans, *cell).hint("shuffle_hash"), cell)
+        spread(starts, *cell, "part")
+        .join(spread(spans, *cell, "part").hint("shuffle_hash"), [*cell, "part"])
         .where("earlier < later AND later.op_start <= earlier.op_end")
         .selectExpr(
             "least(earlier.run_id, later.run_id) AS run_a",

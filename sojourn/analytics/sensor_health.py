@@ -109,7 +109,12 @@ def find_frozen_values(samples: DataFrame, min_samples: int = 10, min_span_s: in
     )
     sensor_hour = [*SENSOR_DAY, "hour"]
     single = samples.selectExpr(
-        "*", "hour(ts) AS hour", "ts AS start_time", "ts AS end_time", "1L AS sample_count", "true AS may_join"
+        "*",
+        "hour(ts) AS hour",
+        "ts AS start_time",
+        "ts AS end_time",
+        "1L AS sample_count",
+        "true AS may_join",
     )
     hourly = (
         _join_equal_neighbours(single, sensor_hour)

@@ -98,7 +98,7 @@ def time_in_bands(
     frames: DataFrame, signals: Sequence[str] = ("temp1", "temp2", "dp_level"), band_width: int = 5
 ) -> DataFrame:
     """Per unit, signal and value band, the seconds spent in it and the share spent at or above it."""
-    value, band = F.col("value"), floor_div("value", band_width) * band_width
+    value, band = F.col("value"), F.try_multiply(floor_div("value", band_width), F.lit(band_width))
     # The division can be rounded up for a value just below a band.
     band_low = F.when(band > value, band - band_width).otherwise(band)
     signal = Window.partitionBy("code", "signal_name")

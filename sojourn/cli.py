@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators.alignment import Alignment
+from sojourn.operators.runs import run_days
 from sojourn.plans.dwell_report import report_from_raw_data, report_from_readings
 from sojourn.plans.landing import LandingZone, of_own_plant
 from sojourn.plans.publishing import ResultTables
 from sojourn.rules import RuleFileError
 from sojourn.session import build_session
+from sojourn.sinks.layout import narrowed
 from sojourn.sources.database import Database
 from sojourn.sources.metadata import Metadata
 from sojourn.sources.raw_data import RawTree
@@ -66,12 +68,16 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--since", type=date.fromisoformat, help="skip runs that ended before this day")
     report.add_argument("--no-zero-fill", action="store_true", help="leave signals null until sampled")
     report.add_argument("--until-latest", action="store_true", help="end a day with its last sample")
+
+    for command in (land, report):
+        command.add_argument("--time-format", help="Spark datetime pattern of the raw files' times")
     return parser
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     days = F.col("log_day") >= options.since if options.since else None
-    LandingZone.in_folder(spark, options.into).land(RawTree(spark, options.raw).day_lines(days))
+    raw = RawTree(spark, options.raw, options.time_format)
+    LandingZone.in_folder(spark, options.into).land(raw.day_lines(days))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,9 +95,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         metadata = metadata.since(options.since)
 
     if options.raw:
-        summaries = report_from_raw_data(RawTree(spark, options.raw), metadata, rules, targets, alignment)
+        raw = RawTree(spark, options.raw, options.time_format)
+        summaries = report_from_raw_data(raw, metadata, rules, targets, alignment)
     else:
         readings = spark.read.parquet(options.readings)
+        if options.since:
+            readings = narrowed(readings, run_days(metadata.runs), "log_day")
         if "plant_no" in readings.columns:
             readings = of_own_plant(readings, metadata.equipment)
         summaries = report_from_readings(readings, metadata, rules, targets, alignment)

@@ -17,7 +17,7 @@ def sql_literal(value: Constant) -> str:
         case None:
             return "NULL"
         case str():
-            return f"CAST(X'{value.encode(errors='replace').hex()}' AS STRING)"
+            return f"CAST(X'{value.encode().hex()}' AS STRING)"
         case int():
             return str(value)
         case float():

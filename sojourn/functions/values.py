@@ -16,11 +16,19 @@ VALVE_STATES = {"OPEN": "ON", "CLOSE": "OFF"}
 def parse_number(text: Column) -> Column:
     """A finite decimal number, or null for blanks, error markers and anything else."""
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder turns an overflow into NaN. A comparison would need the text parsed twice.
+    return nan_to_null(number % float("inf"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A valid ``yyyy-MM-dd HH:mm:ss`` with up to six decimals as plant time, else null."""
+def parse_timestamp(text: Column, time_format: str | None = None) -> Column:
+    """A valid time as plant time, else null.
+
+    It must have the Spark datetime pattern ``time_format``, or by default be ``yyyy-MM-dd HH:mm:ss``
+    with up to six decimals.
+    """
+    if time_format:
+        pattern = F.lit(time_format)
+        return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 

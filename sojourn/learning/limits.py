@@ -4,16 +4,26 @@ Sensors have a finite resolution, so both jobs first reduce their input to a cou
 and do the rest on that far smaller table.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.values import nan_to_null
-from sojourn.operators.scaling import join_strategy, with_balanced_blocks, with_running_sums
+from sojourn.operators.scaling import join_strategy, lookup_side, with_balanced_blocks, with_running_sums
 from sojourn.scratch import checkpointed
+from sojourn.tasks import flat_map
+
+VALUES_PER_TASK = 100_000
 
 _SENSOR = ["code", "tag_id"]
+_CLIPPED = (
+    "code string, tag_id string, rounds int, kept_count long, dropped_count long, "
+    "mean_value double, deviation double"
+)
 
 # Splits whose scores agree this closely differ by floating-point error only, and count as tied.
 _TIE_TOLERANCE = 1e-12
@@ -24,48 +34,22 @@ def control_limits(
 ) -> DataFrame:
     """Per sensor, limits ``deviations`` standard deviations around the mean, after sigma clipping.
 
-    Each pass drops the values beyond the current limits plus ``slack``, and involves only the sensors
-    that have such values. ``rounds`` counts a sensor's passes.
+    Each pass drops the values beyond the current limits plus ``slack``, and ``rounds`` counts the passes
+    that dropped any. A sensor's passes run within one task unless it has too many distinct values.
     """
-    values = samples.where("num_value IS NOT NULL")
-    counts = checkpointed(values.groupBy(*_SENSOR, "num_value").count())
-    # Sums are taken around the median. Around a mean that a spike has shifted they would cancel.
-    sensors = checkpointed(
-        values.groupBy(_SENSOR).agg(
-            F.percentile_approx("num_value", 0.5, 100).alias("centre"), F.count("*").alias("total")
-        )
-    )
-    strategy = join_strategy(sensors)
-
-    reach = F.col("deviation") * deviations + slack
-    is_beyond = {
-        name: F.abs(F.col(name) - F.col("mean_value")) > reach
-        for name in ("num_value", "least", "greatest")
-    }
-    has_outliers = is_beyond["least"] | is_beyond["greatest"]
-
-    settled = []
-    current = _describe(counts.join(sensors.hint(strategy), _SENSOR), passes=0)
-    for passes in range(1, max_passes + 1):
-        unsettled = current.where(has_outliers)
-        if unsettled.isEmpty():
-            break
-        settled.append(current.where(~has_outliers))
-        kept = counts.join(unsettled.hint(strategy), _SENSOR).where(
-            F.col("num_value").between(F.col("least"), F.col("greatest")) & ~is_beyond["num_value"]
+    counts = checkpointed(samples.where("num_value IS NOT NULL").groupBy(*_SENSOR, "num_value").count())
+    sizes = counts.groupBy(_SENSOR).count()
+    oversized = checkpointed(sizes.where(F.col("count") > VALUES_PER_TASK).select(_SENSOR))
+    rule = _Clipping(deviations, slack, max_passes)
+    if oversized.isEmpty():
+        clipped = rule.within_tasks(counts)
+    else:
+        oversized = oversized.hint(join_strategy(oversized))
+        clipped = rule.within_tasks(counts.join(oversized, _SENSOR, "left_anti")).union(
+            rule.across_tasks(counts.join(oversized, _SENSOR, "left_semi"))
         )
-        current = _describe(kept, passes)
-
     mean, margin = F.col("mean_value"), F.col("deviation") * deviations
-    return reduce(DataFrame.union, settled, current).select(
-        *_SENSOR,
-        "rounds",
-        "kept_count",
-        F.expr("total - kept_count AS dropped_count"),
-        "mean_value",
-        (mean - margin).alias("lower_limit"),
-        (mean + margin).alias("upper_limit"),
-    )
+    return clipped.withColumns({"lower_limit": mean - margin, "upper_limit": mean + margin}).drop("deviation")
 
 
 def idle_load_split(frames: DataFrame) -> DataFrame:
@@ -80,7 +64,7 @@ def idle_load_split(frames: DataFrame) -> DataFrame:
     totals = counts.groupBy("code").agg(F.sum(rows).alias("all_rows"), F.sum(amount).alias("all_sum"))
     cuts = (
         with_running_sums(counts, ["code"], ["value"], idle_rows=rows, idle_sum=amount)
-        .join(totals, "code")
+        .join(lookup_side(totals), "code")
         .where("idle_rows < all_rows")
         .selectExpr(
             "code",
@@ -102,17 +86,57 @@ def idle_load_split(frames: DataFrame) -> DataFrame:
     )
 
 
-def _describe(counts: DataFrame, passes: int) -> DataFrame:
-    """Per sensor, the size, range, mean and population standard deviation of its counted values."""
-    shift = "sum(count * (num_value - centre)) / sum(count)"
-    square = "sum(count * pow(num_value - centre, 2)) / sum(count)"
-    return checkpointed(
-        counts.groupBy(*_SENSOR, "centre", "total").agg(
-            F.lit(passes).alias("rounds"),
-            F.sum("count").alias("kept_count"),
-            F.min("num_value").alias("least"),
-            F.max("num_value").alias("greatest"),
-            F.expr(f"centre + {shift} AS mean_value"),
-            F.expr(f"sqrt(greatest({square} - pow({shift}, 2), 0)) AS deviation"),
+@dataclass(frozen=True)
+class _Clipping:
+    """Sigma clipping of counted values, in two ways that give the same rows."""
+
+    deviations: float
+    slack: float
+    max_passes: int
+
+    def within_tasks(self, counts: DataFrame) -> DataFrame:
+        def clip(code: str, tag_id: str, pairs: list[list[float]]) -> Iterator[tuple]:
+            values, weights = np.array(sorted(pairs)).T
+            total = weights.sum()
+            for passes in range(self.max_passes + 1):
+                shares = weights / weights.sum()
+                mean = shares @ values
+                deviation = np.sqrt(shares @ (values - mean) ** 2)
+                beyond = np.abs(values - mean) > self.deviations * deviation + self.slack
+                if passes == self.max_passes or not beyond.any():
+                    break
+                values, weights = values[~beyond], weights[~beyond]
+            yield code, tag_id, passes, int(weights.sum()), int(total - weights.sum()), mean, deviation
+
+        sensors = counts.groupBy(_SENSOR).agg(F.collect_list(F.array("num_value", "count")))
+        return flat_map(sensors, clip, _CLIPPED)
+
+    def across_tasks(self, counts: DataFrame) -> DataFrame:
+        offset = F.col("num_value") - F.col("mean_value")
+        beyond = F.abs(offset) > self.deviations * F.col("deviation") + self.slack
+        history = []
+        while True:
+            means = counts.groupBy(_SENSOR).agg(
+                F.sum("count").alias("size"), F.expr("sum(count * num_value) / sum(count) AS mean_value")
+            )
+            described = checkpointed(
+                counts.join(lookup_side(means), _SENSOR)
+                .groupBy(*means.columns)
+                .agg(F.sqrt(F.sum(F.col("count") * offset**2) / F.col("size")).alias("deviation"))
+            )
+            history.append(described)
+            judged = counts.join(described.hint(join_strategy(described)), _SENSOR)
+            if len(history) > self.max_passes or judged.where(beyond).isEmpty():
+                break
+            counts = checkpointed(judged.where(~beyond).select(counts.columns))
+        return (
+            reduce(DataFrame.union, history)
+            .groupBy(_SENSOR)
+            .agg(
+                (F.count_distinct("size") - 1).cast("int"),
+                F.min("size"),
+                F.max("size") - F.min("size"),
+                F.min_by("mean_value", "size"),
+                F.min_by("deviation", "size"),
+            )
         )
-    )

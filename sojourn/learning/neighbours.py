@@ -145,14 +145,12 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
         )
 
     rows = seekers.withColumn("seeks", F.lit(True)).union(members.withColumn("seeks", F.lit(False)))
-    return (
-        spread(rows, "cell")
-        .groupBy("cell")
-        .applyInArrow(search_cell, "run_id long, profile array<double>, others array<long>, distances array<double>")
-    )
+    schema = "run_id long, profile array<double>, others array<long>, distances array<double>"
+    return spread(rows, "cell").groupBy("cell").applyInArrow(search_cell, schema)
 
 
-def _nearest_among(seekers: pa.Table, others: pa.Table, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _nearest_among(seekers: pa.Table, others: pa.Table, count: int) -> Iterator[tuple]:
+    """For each seeker, the ids of its nearest ``others`` and their distances, nearest first."""
     ids, points = seekers["run_id"].to_numpy(), _matrix(seekers["profile"].combine_chunks())
     other_ids, other_points = others["run_id"].to_numpy(), _matrix(others["profile"].combine_chunks())
     lengths = (other_points**2).sum(axis=1)

@@ -55,8 +55,10 @@ def group_sensors(
             leaders[np.isin(leaders, joined)] = joined.min()
         return pd.DataFrame({"code": rows["code"].iloc[0], "tag_id": tag_ids, "leader": tag_ids[leaders]})
 
-    links = spread(tasks, "code", "task").groupBy("code", "task").applyInPandas(
-        group_within_task, "code string, tag_id string, leader string"
+    links = (
+        spread(tasks, "code", "task")
+        .groupBy("code", "task")
+        .applyInPandas(group_within_task, "code string, tag_id string, leader string")
     )
     groups = merge_links(links).withColumnRenamed("leader", "group_tag")
     sizes = groups.groupBy("code", "group_tag").agg(F.count("*").alias("group_size"))

@@ -197,7 +197,9 @@ def _lines_per_lane(readings: DataFrame, lanes: DataFrame, strategy: str) -> Dat
     """The suppliers' lines up to each lane's end, with the ``slot`` of their signal."""
 
     def lines_of(some_lanes: DataFrame) -> DataFrame:
-        suppliers = some_lanes.selectExpr("code", *LANE, "lane_end", "posexplode(suppliers) AS (slot, tag_id)")
+        suppliers = some_lanes.selectExpr(
+            "code", *LANE, "lane_end", "posexplode(suppliers) AS (slot, tag_id)"
+        )
         return (
             readings.where(is_on_day())
             .join(suppliers.hint(strategy), list(SENSOR_DAY))
@@ -231,11 +233,10 @@ def _hold_values(lines: DataFrame, lanes: DataFrame, signals: Sequence[str]) ->
     )
     ordered = Window.partitionBy(*LANE).orderBy("ts", "seq")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sources = ["text" if name in STATE_SIGNALS else "number" for name in signals]
     held = [
-        F.expr(f"last(IF(slot = {slot}, {'text' if name in STATE_SIGNALS else 'number'}, NULL), true)")
-        .over(so_far)
-        .alias(f"held_{slot}")
-        for slot, name in enumerate(signals)
+        F.expr(f"last(IF(slot = {slot}, {source}, NULL), true)").over(so_far).alias(f"held_{slot}")
+        for slot, source in enumerate(sources)
     ]
     next_second = F.lead("second").over(ordered).alias("next_second")
     return steps.select(*LANE, "second", next_second, *held).where("next_second IS DISTINCT FROM second")

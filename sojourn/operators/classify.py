@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.literals import constant, sql_literal
 from sojourn.functions.names import column_names
-from sojourn.functions.times import MINUTE_S, day_of, epoch_second, floor_div
+from sojourn.functions.times import MINUTE_S, epoch_second, floor_div
 from sojourn.functions.values import rule_category
 from sojourn.operators.coverage import minute_masks
 from sojourn.operators.hunting import LEVEL, is_change_point, lookback_micros, narrow_to_segments
@@ -29,8 +29,8 @@ def classify_frames(
     """The intervals in which each rule held, from prepared one-second frames.
 
     Args:
-        frames: ``run_id``, ``ts``, the nine signals and ``present``; also ``plant_no`` if the rules
-            are routed by plant.
+        frames: ``run_id``, ``ts``, the signals and optionally ``present``; also ``plant_no`` if the
+            rules are routed by plant.
         rules: usable rules, of one or of several rule sets.
         required: days that lack one of these signals give nothing.
         keep: further columns to return, which must be constant within a run and day.
@@ -39,7 +39,7 @@ def classify_frames(
         ``rule_set``, ``run_id``, ``rule_id``, ``start_time``, ``end_time`` and ``duration_s``. Both
         ends are included, and midnight ends an interval.
     """
-    timeline = to_timeline(frames.where(are_present(*required)))
+    timeline = to_timeline(frames).where(are_present(*required))
     return classify_timeline(timeline, rules, [*RUN_DAY, *keep]).select(
         "rule_set", "run_id", "rule_id", *INTERVAL_COLUMNS, *keep
     )
@@ -123,7 +123,8 @@ def readiness(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .otherwise("ready")
     )
     return (
-        frames.select("run_id", day_of("ts").alias("log_day"), "present")
+        to_timeline(frames)
+        .select(*RUN_DAY, "present")
         .distinct()
         .select("*", each_rule)
         .select(

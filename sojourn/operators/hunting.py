@@ -41,7 +41,7 @@ def change_points(frames: DataFrame, signal: str = LEVEL) -> DataFrame:
         "is_point": is_change_point(RUN_DAY, signal),
         "row_no": F.row_number().over(in_time_order(RUN_DAY)),
     }
-    timeline = to_timeline(frames.where(are_present(signal)))
+    timeline = to_timeline(frames).where(are_present(signal))
     return timeline.withColumns(marks).where("is_point").drop("is_point")
 
 

@@ -9,16 +9,20 @@ from sojourn.functions.times import floor_div
 from sojourn.scratch import checkpointed
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the measured size of a checkpointed table is within the session's broadcast threshold."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= limit
+
+
 def join_strategy(lookup: DataFrame) -> str:
-    """The join hint for a checkpointed lookup table, chosen from its measured size.
+    """The join hint for a checkpointed lookup table: broadcast only if it ``fits_broadcast``.
 
     Spark's own estimate starts from file sizes, and sensor data compresses so well that it may
-    broadcast the samples rather than the lookup table. Beyond the session's broadcast threshold the
-    join is shuffled, and adaptive execution splits the partitions of busy keys.
+    broadcast the samples rather than the lookup table. A larger table is shuffled, and adaptive
+    execution splits the partitions of busy keys.
     """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return "broadcast" if size <= limit else "shuffle_hash"
+    return "broadcast" if fits_broadcast(lookup) else "shuffle_hash"
 
 
 def lookup_side(lookup: DataFrame) -> DataFrame:

@@ -17,14 +17,26 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from sojourn.functions.literals import constant
 from sojourn.functions.times import at_second, day_of, second_of_day
 from sojourn.functions.values import nan_to_null
+from sojourn.signals import SIGNALS, STATE_SIGNALS
 
 RUN_DAY = ("run_id", "log_day")
 
 
 def to_timeline(frames: DataFrame) -> DataFrame:
-    """Frames as a timeline of one-second rows, with null in place of NaN."""
+    """Frames as a timeline of one-second rows, with null in place of NaN.
+
+    Frames may come without ``present``. A signal then counts as logged if it has a column.
+    """
+    if "present" not in frames.columns:
+        absent = {
+            name: constant(None, "string" if name in STATE_SIGNALS else "double")
+            for name in SIGNALS
+            if name not in frames.columns
+        }
+        frames = frames.withColumns(absent | {"present": constant(frames.columns, "array<string>")})
     numbers = [
         field.name for field in frames.schema if isinstance(field.dataType, DoubleType | FloatType)
     ]
@@ -38,7 +50,7 @@ def to_frames(timeline: DataFrame) -> DataFrame:
     return (
         timeline.withColumn("second", F.explode(F.sequence("second", "last_second")))
         .withColumn("ts", at_second("log_day", "second"))
-        .drop("log_day", "second", "last_second")
+        .drop("second", "last_second")
     )
 
 

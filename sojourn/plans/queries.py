@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import day_of
 from sojourn.operators.classify import classify_frames
 from sojourn.operators.samples import is_late, latest_lines
 from sojourn.operators.totals import summarise_dwell
@@ -20,7 +19,7 @@ from sojourn.plans.publishing import INTERVALS, SUMMARIES, ResultTables
 from sojourn.plans.refresh import refresh_summaries, switch_rules
 from sojourn.plans.wide_frames import logged_signals, wide_frames
 from sojourn.rules import STANDARD_CATEGORIES, Category
-from sojourn.scratch import checkpointed, new_scratch_path
+from sojourn.scratch import new_scratch_path, written
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sources.raw_data import readable, warn_of_unreadable
 from sojourn.sources.tables import PlantTables
@@ -29,7 +28,7 @@ from sojourn.sources.tables import PlantTables
 def prepare_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A clean one-second frame per run, with the nine signals side by side."""
     tables = PlantTables(spark, sf_dir)
-    frames = wide_frames(tables.readings, tables.tags, tables.runs)
+    frames = wide_frames(tables.readings, tables.tags, tables.runs).drop("log_day")
     return frames.withColumn("present", F.array_join("present", ","))
 
 
@@ -37,11 +36,12 @@ def wide_day_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-second frames per run and day from the raw files, with a column for every logged signal."""
     tables = PlantTables(spark, sf_dir)
     metadata = tables.metadata
-    lines = checkpointed(lines_of_runs(tables.raw_data, metadata))
+    lines = written(lines_of_runs(tables.raw_data, metadata))
     warn_of_unreadable(lines)
     readings = readable(lines)
-    frames = wide_frames(readings, metadata.tags, metadata.runs, logged_signals(readings, metadata.tags))
-    return frames.withColumns({"present": F.array_join("present", ","), "log_day": day_of("ts")})
+    signals = logged_signals(readings, metadata.tags)
+    frames = wide_frames(readings, metadata.tags, metadata.runs, signals)
+    return frames.withColumn("present", F.array_join("present", ","))
 
 
 def dwell_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,4 +47,4 @@ def wide_frames(
     # Tags without a column lose their name but stay, as they too can cut a day short.
     tags = tags.withColumn("signal_name", translated("signal_name", columns))
     timeline = align_runs(readings, tags, runs, alignment, list(columns.values()))
-    return to_frames(timeline).select("run_id", "code", "ts", *columns.values(), "present")
+    return to_frames(timeline).select("run_id", "code", "log_day", "ts", *columns.values(), "present")

@@ -140,6 +140,8 @@ def parse_rules(
     """
     try:
         entries = json.loads(json_text, parse_int=float, parse_constant=_reject_constant)
+        # An escape such as \ud800 parses, but stands for no character and can't be stored.
+        json.dumps(entries, ensure_ascii=False).encode()
     except (ValueError, RecursionError) as error:
         raise RuleFileError(f"Rule set {rule_set!r} is not valid JSON: {error}") from error
     if not isinstance(entries, dict):

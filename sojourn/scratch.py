@@ -37,26 +37,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold bulky ``rows`` in a new Parquet table while the block runs, then remove that table.
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet table, by default in the shared folder, and read them back.
 
-    Unlike a checkpoint it is columnar, so each later pass reads only what it needs.
+    For bulky rows this beats a checkpoint: it is smaller, and each later pass reads only its columns.
     """
     spark = rows.sparkSession
-    path = new_scratch_path(spark, "staged")
-    try:
-        rows.write.parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        file_system, location = hadoop_path(spark, path)
-        file_system.delete(location, True)
+    path = path or new_scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while the block runs. The lineage stays, so lost blocks are recomputed."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``written``, for as long as the block runs. The table made here is then removed again."""
+    path = new_scratch_path(rows.sparkSession, "staged")
     try:
-        yield rows.persist()
+        yield written(rows, path)
     finally:
-        rows.unpersist()
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system.delete(location, True)

@@ -19,7 +19,6 @@ SIGNALS = (
 
 # Signals that hold text such as ON and OFF. Every other signal is a number.
 STATE_SIGNALS = ("valve", "level_l", "level_ll")
-NUMERIC_SIGNALS = tuple(name for name in SIGNALS if name not in STATE_SIGNALS)
 
 # Without these the phase of a run can't be told, so a day that lacks one isn't classified.
 REQUIRED_SIGNALS = ("current_amp", "amp_sum", "valve")

@@ -47,7 +47,7 @@ class AppendTable:
         """
         rows = rows.select(self.layout.columns)
         if exists(self.spark, self.path):
-            stored = self.read_near(rows)
+            stored = self.layout.stored_matches(rows, self.read_near)
             rows = rows.join(stored.hint("merge"), list(self.layout.key), "left_anti")
         writer = self.layout.clustered(rows.select(self.layout.columns)).write.mode("append")
         if self.partitioned:

@@ -37,6 +37,11 @@ class KeyedTable:
         """The rows stored now. Later writes don't affect the result."""
         return self.read_with_outcome().drop("outcome")
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least those stored rows that share their ``cluster_by`` value with one of ``rows``."""
+        column = self.layout.cluster_by
+        return narrowed(self.read(), rows, column) if column in rows.columns else self.read()
+
     def read_with_outcome(self) -> DataFrame:
         """``read``, with each row's latest ``outcome`` since the last snapshot.
 
@@ -73,7 +78,7 @@ class KeyedTable:
         if isinstance(scope, Column):
             stored = self.read().where(scope)
         else:
-            stored = self._near(scope).join(scope, scope.columns, "left_semi")
+            stored = self.read_near(scope).join(scope, scope.columns, "left_semi")
         self._write_differences(self._side_by_side(rows, stored, "full"), "new IS DISTINCT FROM old")
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
@@ -86,7 +91,7 @@ class KeyedTable:
         rows = checkpointed(rows.groupBy(*key).agg(winner).select(*key, "row.*"))
         new, old = (", ".join(f"{side}.{name}" for name in newest_by) for side in ("new", "old"))
         self._write_differences(
-            self._side_by_side(rows, self._near(rows), "left"),
+            self._side_by_side(rows, self.layout.stored_matches(rows, self.read_near), "left"),
             f"old IS NULL OR struct({new}) > struct({old})",
         )
 
@@ -107,10 +112,6 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self.layout.columns if name not in self.layout.key]
 
-    def _near(self, rows: DataFrame) -> DataFrame:
-        column = self.layout.cluster_by
-        return narrowed(self.read(), rows, column) if column in rows.columns else self.read()
-
     def _side_by_side(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
         key, values = list(self.layout.key), F.struct(*self._values)
         new, old = rows.select(*key, values.alias("new")), stored.select(*key, values.alias("old"))

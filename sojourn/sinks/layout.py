@@ -1,11 +1,15 @@
 """What a written table looks like."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from sojourn.operators.scaling import fits_broadcast
+from sojourn.scratch import checkpointed
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -33,7 +37,24 @@ class Layout:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged for writing. Rebalancing merges small clusters and splits large ones."""
-        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+        order = dict.fromkeys([self.cluster_by, *self.key])
+        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(*order)
+
+    def stored_matches(self, rows: DataFrame, read_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """At least those stored rows that share a key with ``rows``, given a table's ``read_near``.
+
+        The keys of a small write are condensed to ranges, such as the line numbers per file. Stored
+        rows outside them are dropped in the scan, so such a write never shuffles the table.
+        """
+        *group, last = self.key
+        if self.cluster_by not in group:
+            return read_near(rows)
+        ranges = checkpointed(rows.groupBy(group).agg(F.min(last).alias("low"), F.max(last).alias("high")))
+        stored = read_near(ranges)
+        if not fits_broadcast(ranges):
+            return stored
+        within = stored.join(F.broadcast(ranges), group).where(f"{last} BETWEEN low AND high")
+        return within.select(stored.columns)
 
 
 def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

@@ -11,46 +11,20 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sojourn.operators.scaling import spread
 from sojourn.storage import task_path
+from sojourn.tasks import flat_map
 
 # Text is handed over in pieces of about this size, so that memory doesn't grow with a file.
 CHUNK_BYTES = 4 * 1024 * 1024
-BATCH_ROWS = 10_000
 
 # An archive that unpacks to more than this is read twice, once to test it, instead of being held.
 HELD_ARCHIVE_BYTES = 64 * 1024 * 1024
 
 
-def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples that ``expand`` gives for the values of each row, streamed in bounded batches."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def to_batch(tuples: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*tuples)], schema=arrow_schema)
-
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for values in zip(*batch.columns):
-                for result in expand(*(value.as_py() for value in values)):
-                    pending.append(result)
-                    size += sum(len(part) for part in result if isinstance(part, str))
-                    if size >= CHUNK_BYTES or len(pending) >= BATCH_ROWS:
-                        yield to_batch(pending)
-                        pending, size = [], 0
-        if pending:
-            yield to_batch(pending)
-
-    return rows.mapInArrow(expand_batches, schema)
-
-
 def list_files(spark: SparkSession, root: str, spread_levels: int = 0) -> DataFrame:
     """``file_path``, relative to the qualified ``root``, and ``size_bytes`` of every file below it.
 

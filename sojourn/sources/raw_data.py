@@ -9,7 +9,9 @@ import io
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,11 @@ from sojourn.functions.paths import (
     tag_id_of,
 )
 from sojourn.functions.values import parse_timestamp
+from sojourn.operators.scaling import spread
 from sojourn.scratch import checkpointed
-from sojourn.sources.file_tasks import archive_chunks, file_opener, flat_map, list_files, text_chunks
+from sojourn.sources.file_tasks import archive_chunks, file_opener, list_files, text_chunks
 from sojourn.storage import qualified
+from sojourn.tasks import flat_map
 
 logger = logging.getLogger(__name__)
 
@@ -42,10 +46,12 @@ class RawData(ABC):
     Attributes:
         files: ``file_path`` and ``size_bytes`` of everything but the archives, stray files included.
         archives: the same for the archives.
+        time_format: the Spark datetime pattern of the logged times, if it isn't the usual one.
     """
 
     files: DataFrame
     archives: DataFrame
+    time_format: str | None
 
     def tag_files(self) -> DataFrame:
         """The ``files`` that follow the layout, with their plant, unit, day and ``tag_id``."""
@@ -71,7 +77,7 @@ class RawData(ABC):
         the line number. ``ts`` is null if it can't be read, and ``raw_value`` if there is no comma.
         """
         chunks = self._file_chunks(self.tag_files() if files is None else files)
-        return _split_lines(chunks.withColumn("error", F.lit(None).cast("string")), "folder")
+        return _split_lines(chunks.selectExpr("*", "string(NULL) AS error"), "folder", self.time_format)
 
     def archive_lines(self, archives: DataFrame | None = None) -> DataFrame:
         """Like ``file_lines``, for some or all ``day_archives``.
@@ -80,7 +86,7 @@ class RawData(ABC):
         ``error``; see ``readable`` and ``unreadable``.
         """
         chunks = self._archive_chunks(self.day_archives() if archives is None else archives)
-        return _split_lines(chunks, "zip")
+        return _split_lines(chunks, "zip", self.time_format)
 
     def day_lines(self, days: DataFrame | Column | None = None, tags: DataFrame | None = None) -> DataFrame:
         """Each day's lines, from its folder if it has one and else from its archive.
@@ -114,7 +120,8 @@ class RawTree(RawData):
     BYTES_PER_TASK = 64 * 1024 * 1024
     FILES_PER_TASK = 2_000
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, time_format: str | None = None):
+        self.time_format = time_format
         self._root = qualified(spark, root)
         self._parallelism = spark.sparkContext.defaultParallelism
         listing = checkpointed(list_files(spark, self._root, spread_levels=len(DAY_KEY)))
@@ -122,35 +129,40 @@ class RawTree(RawData):
         self.files, self.archives = listing.where(~is_archive), listing.where(is_archive)
 
     def _file_chunks(self, files: DataFrame) -> DataFrame:
-        open_file = file_opener(self._root)
+        return self._chunks(files, partial(text_chunks, errors="replace"), _FILE_CHUNKS)
 
-        def read(path: str) -> Iterator[tuple]:
-            with open_file(path) as stream:
-                yield from ((path, *chunk) for chunk in text_chunks(stream, errors="replace"))
+    def _archive_chunks(self, archives: DataFrame) -> DataFrame:
+        return self._chunks(archives, archive_chunks, _ARCHIVE_CHUNKS)
 
-        return flat_map(self._dealt_out(files), read, _FILE_CHUNKS)
+    def _chunks(self, listing: DataFrame, cut: Callable[[BinaryIO], Iterator], schema: str) -> DataFrame:
+        """Open the files in as many tasks as their number and size call for.
 
-    def _archive_chunks(self, archives: DataFrame) -> DataFrame:
+        The pieces of a file that is too large for one task are dealt out again before they are parsed.
+        """
+        listing = checkpointed(listing.select("file_path", "size_bytes"))
+        is_large = F.col("size_bytes") > self.BYTES_PER_TASK
+        count, size, any_large = listing.agg(F.count("*"), F.sum("size_bytes"), F.bool_or(is_large)).first()
+        tasks = math.ceil(count / self.FILES_PER_TASK + (size or 0) / self.BYTES_PER_TASK)
         open_file = file_opener(self._root)
 
         def read(path: str) -> Iterator[tuple]:
             with open_file(path) as stream:
-                yield from ((path, *chunk) for chunk in archive_chunks(stream))
+                yield from ((path, *chunk) for chunk in cut(stream))
 
-        return flat_map(self._dealt_out(archives), read, _ARCHIVE_CHUNKS)
+        def chunks_of(files: DataFrame) -> DataFrame:
+            paths = files.select("file_path").repartition(max(tasks, self._parallelism), "file_path")
+            return flat_map(paths, read, schema)
 
-    def _dealt_out(self, listing: DataFrame) -> DataFrame:
-        """The paths, in as many partitions as the files behind them call for."""
-        listing = checkpointed(listing.select("file_path", "size_bytes"))
-        count, size = listing.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
-        tasks = math.ceil(count / self.FILES_PER_TASK + size / self.BYTES_PER_TASK)
-        return listing.select("file_path").repartition(max(tasks, self._parallelism), "file_path")
+        if not any_large:
+            return chunks_of(listing)
+        return chunks_of(listing.where(~is_large)).union(spread(chunks_of(listing.where(is_large)), "text"))
 
 
 class PackedRawData(RawData):
     """Raw data collected into two tables, with ``file_text`` and ``zip_bytes`` by ``file_path``."""
 
-    def __init__(self, tag_files: DataFrame, day_archives: DataFrame):
+    def __init__(self, tag_files: DataFrame, day_archives: DataFrame, time_format: str | None = None):
+        self.time_format = time_format
         self.files = tag_files.selectExpr("*", "bigint(octet_length(file_text)) AS size_bytes")
         self.archives = day_archives.selectExpr("*", "bigint(octet_length(zip_bytes)) AS size_bytes")
 
@@ -186,7 +198,7 @@ def _laid_out(listing: DataFrame, pattern: str) -> DataFrame:
     return listing.where(follows_layout(path, pattern)).withColumns(day_key_of(path))
 
 
-def _split_lines(chunks: DataFrame, source_kind: str) -> DataFrame:
+def _split_lines(chunks: DataFrame, source_kind: str, time_format: str | None) -> DataFrame:
     path, line = F.col("file_path"), F.col("line")
     tag_id = tag_id_of(F.col("member") if source_kind == "zip" else path)
     return (
@@ -197,7 +209,7 @@ def _split_lines(chunks: DataFrame, source_kind: str) -> DataFrame:
             *DAY_KEY,
             "tag_id",
             F.expr("first_line + offset AS seq"),
-            parse_timestamp(F.substring_index(line, ",", 1)).alias("ts"),
+            parse_timestamp(F.substring_index(line, ",", 1), time_format).alias("ts"),
             F.expr("substring(line, nullif(instr(line, ','), 0) + 1) AS raw_value"),
             F.lit(source_kind).alias("source_kind"),
             "file_path",

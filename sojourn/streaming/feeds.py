@@ -4,11 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sojourn.sources.tables import SCHEMAS
-from sojourn.storage import hadoop_path, qualified
+from sojourn.storage import qualified
 
 FILES_PER_BATCH = 10_000
 
@@ -43,17 +42,22 @@ class Progress:
 
 
 def table_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, oldest first, with the schema of a known table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that appear in ``folder``, oldest first, with the schema of a known table.
+
+    Without ``files_per_batch``, a batch takes all files that have arrived.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 def archive_feed(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """``file_path``, relative to ``root``, and ``zip_bytes`` of the archives that appear below it."""
-    root_depth = hadoop_path(spark, qualified(spark, root))[1].depth()
-    root_pattern = rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{{root_depth}}}/"
+    """``file_path``, relative to ``root``, and ``zip_bytes`` of the archives that appear below it.
+
+    Each file is read once, so it must be complete when it gets its name.
+    """
+    prefix = f"{qualified(spark, root).rstrip('/')}/"
     return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILES)
@@ -61,8 +65,5 @@ def archive_feed(spark: SparkSession, root: str, files_per_batch: int = FILES_PE
         # A copied archive may keep its old modification time, and would be ignored as too old.
         .option("maxFileAge", "36500d")
         .load(root)
-        .select(
-            F.regexp_replace("path", root_pattern, "").alias("file_path"),
-            F.col("content").alias("zip_bytes"),
-        )
+        .selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "content AS zip_bytes")
     )

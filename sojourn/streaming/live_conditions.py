@@ -132,7 +132,8 @@ class HuntingHistory(NamedTuple):
         if self.newest not in (None, *(start for start, _, _ in found)):
             found.append((self.newest, self.newest, 0))
         kept = slice(min(reach[-1], points[-1]) if len(points) else 0, None)
-        return found, HuntingHistory(self.origin, times[kept].tolist(), values[kept].tolist(), settled, newest)
+        history = HuntingHistory(self.origin, times[kept].tolist(), values[kept].tolist(), settled, newest)
+        return found, history
 
 
 def track_hunting(

@@ -36,8 +36,24 @@ VALUES = {
     "level_l": ["ON", "OFF", "OFF", "ON ", "OPEN"],
     "level_ll": ["ON", "OFF", "OFF", "0"],
 }
-ODD_TEXTS = [None, "", " ", "System.__error", "NaN", "-Infinity", "71,5", "12.5f", "1e999", " 95 ", "\t9",
-             "+.5e2", "55.", ".", "0x1p3", "٩٥", "1_0"]
+ODD_TEXTS = [
+    *(None, "", " ", "System.__error", "NaN", "-Infinity", "71,5", "12.5f", "1e999"),
+    *(" 95 ", "\t9", "+.5e2", "55.", ".", "0x1p3", "٩٥", "1_0"),
+]
+ODD_NAMES = ["양극 1", None, " ", "Cw_Cv", "Cell", "a.b"]
+ODD_LINES = ["", "no comma", "2024-03-10 24:00:00,1", "2024-03-10T01:55:00,1", "2024-03-10 01:55:00", "\r"]
+STRAY_PATHS = [
+    "p03/101/20240230/T1.dat",
+    "p05/101/20240310/T1.dat",
+    "p04/101/20240310/T1.dat",
+    "p03/103/20240401/T1.dat",
+    "p03/103/20240401/old/T1.dat",
+    "p03/103/20240401/T1.dat.bak",
+]
+
+# Seconds from one sample to the next, and how often each occurs.
+SAMPLE_STEPS = {0: 9, 0.25: 6, 0.5: 9, 1: 30, 5: 60, 20: 60, 60: 30, 600: 1, 600.5: 1}
+
 RULE_IDS = ["D_TI-1", "D_TI-2", "D_TI-1 ", "d_ti-1", "D_TI-여름", "E_TI", "B_PLH-1", "B_TD-1", "-5"]
 
 
@@ -96,7 +112,7 @@ def _tags(random: Random) -> tuple[list[tuple], list[tuple]]:
     for code in CODES:
         names = [(name, signal) for name, signal in SIGNAL_NAMES.items() if code != "104"]
         names += [("액온도1", "temp1"), ("액온도2", "temp2"), ("차압식", "dp_level")] * (code in ("101", "102"))
-        names += [(name, "cw_cv") for name in ("전압", *random.sample(["양극 1", None, " ", "Cw_Cv", "Cell", "a.b"], 3))]
+        names += [(name, "cw_cv") for name in ("전압", *random.sample(ODD_NAMES, 3))]
         for number, (name, signal) in enumerate(names):
             tag_id = f"{random.choice(['T', '_t', 'data', '태그'])}{code}.{number}a"
             catalog.append((code, tag_id, name and random.choice([name, f"{name} Cell", " ".join(name)])))
@@ -118,10 +134,11 @@ def _readings(random: Random, logged: list[tuple]) -> list[tuple]:
                     text = _logged_text(random, signal)
                 day = at(second).date()
                 line_numbers[day] += 1
-                time = random.choices([at(second), at(second - 9), None, datetime(1970, 1, 1)], [90, 3, 1, 1])[0]
+                times = [at(second), at(second - 9), None, datetime(1970, 1, 1)]
+                time = random.choices(times, [90, 3, 1, 1])[0]
                 landed_at = at(second + random.choices([60, DAY, DAY + 0.000001, 3 * DAY], [40, 1, 1, 2])[0])
                 rows.append((code, day, tag_id, time, line_numbers[day], text, landed_at))
-                second += random.choices([0, 0.25, 0.5, 1, 5, 20, 60, 600, 600.5], [9, 6, 9, 30, 60, 60, 30, 1, 1])[0]
+                second += random.choices(list(SAMPLE_STEPS), SAMPLE_STEPS.values())[0]
     return rows
 
 
@@ -141,15 +158,15 @@ def _runs(random: Random) -> list[tuple]:
         spans.append(("101", start, start + random.choice([0, 50, 50, 130])))
     runs = [(code, at(start), at(end)) for code, start, end in spans]
     runs += [("101", None, at(5)), ("101", at(5), None)]
-    return [(run_id, *run, random.choice([0.25, 0.25, 0.001, 0.0, None])) for run_id, run in enumerate(runs, 1)]
+    booked_hours = [0.25, 0.25, 0.001, 0.0, None]
+    return [(run_id, *run, random.choice(booked_hours)) for run_id, run in enumerate(runs, 1)]
 
 
 def _raw_files(random: Random, readings: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     days = defaultdict(lambda: defaultdict(str))
-    odd_lines = ["", "no comma", "2024-03-10 24:00:00,1", "2024-03-10T01:55:00,1", "2024-03-10 01:55:00", "\r"]
     for code, day, tag_id, time, _, text, _ in readings:
         folder = f"p0{4 if code in ('102', '105') else 3}/{code}/{day:%Y%m%d}"
-        line = random.choice(odd_lines) if time is None else f"{time},{text or ''}"
+        line = random.choice(ODD_LINES) if time is None else f"{time},{text or ''}"
         days[folder][f"{tag_id}.dat"] += line + random.choice(["\r\n", "\r\n", "\n"])
 
     files, archives = {}, {}
@@ -157,14 +174,13 @@ def _raw_files(random: Random, readings: list[tuple]) -> tuple[list[tuple], list
         if number % 3 != 0:
             files |= {f"{folder}/{name}": text for name, text in members.items()}
         if number % 3 != 1:
-            packed = [(name, text.replace(",60", ",61", number % 2).rstrip()) for name, text in members.items()]
+            edits = number % 2
+            packed = [(name, text.replace(",60", ",61", edits).rstrip()) for name, text in members.items()]
             strays = [(packed[-1][0], "replaced"), ("old/T1.dat", b"\xff"), ("notes.txt", b"\xff")]
             archives[f"{folder}.zip"] = zipped(strays + packed[number % 3 :])
 
     line = "2024-03-12 00:00:00,1"
-    for stray in ("p03/101/20240230/T1.dat", "p05/101/20240310/T1.dat", "p04/101/20240310/T1.dat",
-                  "p03/103/20240401/T1.dat", "p03/103/20240401/old/T1.dat", "p03/103/20240401/T1.dat.bak"):
-        files[stray] = line
+    files |= dict.fromkeys(STRAY_PATHS, line)
     files["p04/102/20240312/.keep"] = ""
     archives["p04/102/20240312.zip"] = archives["p04/102/20241312.zip"] = zipped([("T1.dat", line)])
     archives["p04/105/20240130.zip"] = zipped([("T1.dat", line)])[:40]

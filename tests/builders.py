@@ -44,7 +44,8 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """``rows`` under a DDL schema, or under that of the known table of this name."""
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(", ")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -33,9 +33,9 @@ def connect_with_lines(folder: str) -> duckdb.DuckDBPyConnection:
     for path, text in _rows(folder, "tag_files"):
         parts = path.split("/")
         day = _day(parts[:3]) if len(parts) > 3 else None
-        used = day and len(parts) == 4 and path.endswith(".dat")
-        listing.append(("folder", path, len(text.encode()), *(day or [None] * 3), None if used else "bad_path"))
-        file_lines += _lines(day, parts[3], text) if used else []
+        flaw = None if day and len(parts) == 4 and path.endswith(".dat") else "bad_path"
+        listing.append(("folder", path, len(text.encode()), *(day or [None] * 3), flaw))
+        file_lines += [] if flaw else _lines(day, parts[3], text)
     for path, content in _rows(folder, "day_archives"):
         day = _day(path.removesuffix(".zip").split("/")) if path.endswith(".zip") else None
         members = _members(content)

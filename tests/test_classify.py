@@ -49,7 +49,8 @@ HUNTING_CASES = {
 
 def spans(spark, rows, some_rules, **options):
     intervals = classify_frames(table(spark, "signal_frames", rows), some_rules, **options)
-    ends = [seconds_between(F.lit(str(MIDNIGHT)).cast("timestamp_ntz"), end) for end in ("start_time", "end_time")]
+    origin = F.lit(str(MIDNIGHT)).cast("timestamp_ntz")
+    ends = [seconds_between(origin, end) for end in ("start_time", "end_time")]
     return intervals.select("rule_id", *ends, "duration_s")
 
 
@@ -73,7 +74,8 @@ def test_dwell_is_a_share_of_the_booked_hours(spark, truth_frames, op_hour, shar
 
 def test_missing_seconds_join_an_interval_and_midnight_ends_it(spark):
     rows = [frame_row(second, temp1=55) for second in (86_390, 86_391, 86_399, 86_400, 86_401)]
-    assert_rows(spans(spark, rows, rules("B_TD")), [("B_TD", 86_390, 86_399, 10), ("B_TD", 86_400, 86_401, 2)])
+    expected = [("B_TD", 86_390, 86_399, 10), ("B_TD", 86_400, 86_401, 2)]
+    assert_rows(spans(spark, rows, rules("B_TD")), expected)
 
 
 def test_an_absent_signal_silences_a_rule_where_a_null_value_does_not(spark):
@@ -87,6 +89,12 @@ def test_an_absent_signal_silences_a_rule_where_a_null_value_does_not(spark):
     assert_rows(spans(spark, rows, both, required=()), [("B_TD", 0, 0, 1), ("E_LLU", 2, 2, 1)])
 
 
+def test_frames_may_have_only_the_columns_that_were_logged(spark):
+    signals = "current_amp int, amp_sum int, valve string, temp1 double, cw_cv int"
+    frames = table(spark, f"run_id bigint, ts timestamp_ntz, {signals}", [(1, at(0), 0, 50, "ON", 55.0, 60)])
+    assert_rows(classify_frames(frames, rules()).select("rule_id"), [("B_CWO",)])
+
+
 def test_rule_text_is_data_and_never_sql(spark):
     state = "O'N\\ ${x} {y}"
     rows = [frame_row(0, temp1=55, valve=state), frame_row(1, temp1=55)]

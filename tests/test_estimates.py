@@ -25,7 +25,9 @@ def assert_quantiles(values, estimates, shares, rank_error):
 
 
 def test_signal_quantiles(spark, plant):
-    samples = f"SELECT code, signal_name, num_value FROM ({definition('clean_readings')}) WHERE num_value NOTNULL"
+    samples = f"""
+        SELECT code, signal_name, num_value FROM ({definition("clean_readings")})
+        WHERE num_value IS NOT NULL"""
     groups = grouped(connect(plant).execute(samples).fetchall(), 2)
     found = rows_of(queries.approx_signal_quantiles(spark, plant))
     assert sorted(row[:3] for row in found) == sorted((*key, len(values)) for key, values in groups.items())

@@ -16,8 +16,9 @@ def assert_maps(spark, function, cases, input_type="string"):
 
 def test_only_finite_decimal_numbers_are_numbers(spark):
     numbers = {"4": 4.0, " -1.5 ": -1.5, "+.5e2": 50.0, "7.": 7.0, "1E-2": 0.01}
-    others = [None, "", " ", ".", "NaN", "Infinity", "1e999", "71,5", "12.5f", "1d", "0x10", "\t9", "9\n", "٩", "1 2"]
-    assert_maps(spark, values.parse_number, numbers | dict.fromkeys(others))
+    no_value = [None, "", " ", ".", "NaN", "Infinity", "1e999", "-1e999"]
+    misspelt = ["71,5", "12.5f", "1d", "0x10", "\t9", "9\n", "٩", "1 2"]
+    assert_maps(spark, values.parse_number, numbers | dict.fromkeys(no_value + misspelt))
 
 
 def test_only_complete_valid_times_are_times(spark):

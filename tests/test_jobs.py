@@ -25,7 +25,7 @@ def samples_of_day(start):
     """A unit in operation for ten seconds, of which the fourth to sixth are too hot."""
     steady = {"current_amp": "15", "amp_sum": "50", "valve": "OPEN", "temp2": "70"}
     samples = {tag: [(start, text), (start + 9, text)] for tag, text in steady.items()}
-    return samples | {"temp1": [(start + second, text) for second, text in [(0, "70"), (3, "95"), (6, "70"), (9, "70")]]}
+    return samples | {"temp1": [(start, "70"), (start + 3, "95"), (start + 6, "70"), (start + 9, "70")]}
 
 
 def files_of_day(start):
@@ -95,7 +95,8 @@ def test_handed_in_intervals_are_published_once_and_summaries_can_be_repaired(sp
 
     targets.intervals.insert_absent(table(spark, "stored_intervals", [(3, "E_TI", at(0), at(1))]))
     for repaired in ([(3, "E_TI", 2, None)], []):
-        assert_rows(repair_summaries(targets.intervals.read(), unit.production_runs, targets.summaries), repaired)
+        added = repair_summaries(targets.intervals.read(), unit.production_runs, targets.summaries)
+        assert_rows(added, repaired)
     assert_rows(targets.summaries.read(), [(1, "E_TI", 28, 2_800 / 36), (3, "E_TI", 2, None)])
 
 
@@ -112,14 +113,14 @@ def test_a_late_sample_revises_only_the_runs_of_its_day(spark, tmp_path):
 
 
 def test_the_command_line_lands_files_and_reports_on_them(spark, tmp_path, data_root, targets):
-    unit = one_unit(spark, (0, 5 * DAY))
+    unit = one_unit(spark, (0, 5 * DAY), (0, 9))
     for name in ("tag_catalog", "production_runs", "equipment"):
         getattr(unit, name).write.parquet(f"{tmp_path}/{name}.parquet")
     write_files(tmp_path, {"rules.json": rule_text("D_TI"), "broken.json": "{"})
 
-    assert main(["land", "--raw", data_root, "--into", f"{tmp_path}/landed"]) == 0
+    assert main(["land", "--raw", data_root, "--into", f"{tmp_path}/landed", "--since", "2024-03-10"]) == 0
     report = ["report", "--readings", f"{tmp_path}/landed/readings", "--metadata", str(tmp_path)]
     report += ["--intervals", targets.intervals.path, "--summaries", targets.summaries.path]
     assert main([*report, "--rules", f"{tmp_path}/broken.json"]) == 1
-    assert main([*report, "--rules", f"{tmp_path}/rules.json"]) == 0
+    assert main([*report, "--rules", f"{tmp_path}/rules.json", "--since", "2024-03-11"]) == 0
     assert_rows(targets.summaries.read(), [(1, "D_TI", 6, 600 / 36)])

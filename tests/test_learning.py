@@ -1,6 +1,7 @@
 """Learnt results against NumPy brute force, and on held-out runs."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from sojourn import PlantTables
 from sojourn.definitions import definition
-from sojourn.learning import neighbours, queries, redundancy
+from sojourn.learning import limits, neighbours, queries, redundancy
 from sojourn.learning.early_warning import overheat_risk
 from sojourn.learning.limits import control_limits, idle_load_split
 from sojourn.learning.linear_models import SCORED_SIGNALS, estimate_signal, score_runs
@@ -33,7 +34,7 @@ def assert_neighbours(result, profiles, stretch):
     points, row_of = profiles.to_numpy(), {run_id: row for row, run_id in enumerate(profiles.index)}
     count = min(5, len(points) - 1)
     found = sorted(rows_of(result))
-    assert [row[:2] for row in found] == [(run, place + 1) for run in sorted(row_of) for place in range(count)]
+    assert [row[:2] for row in found] == list(product(sorted(row_of), range(1, count + 1)))
     for first in range(0, len(found), max(count, 1)):
         run_ids, _, others, distances = zip(*found[first : first + count])
         true = np.linalg.norm(points - points[row_of[run_ids[0]]], axis=1)
@@ -63,7 +64,8 @@ def test_the_neighbour_search_is_exact_across_tiny_cells_and_crowds(spark, monke
 def test_clusters_are_settled_and_explain_the_profiles(spark, request, folder):
     folder = request.getfixturevalue(folder)
     profiles = profiles_of(folder)
-    run_ids, labels, distances = map(np.array, zip(*sorted(rows_of(queries.cluster_run_profiles(spark, folder)))))
+    found = sorted(rows_of(queries.cluster_run_profiles(spark, folder)))
+    run_ids, labels, distances = map(np.array, zip(*found))
     assert run_ids.tolist() == profiles.index.tolist()
     assert set(labels) == set(range(5))
 
@@ -82,12 +84,15 @@ def test_clusters_do_not_depend_on_row_order_or_partitioning(spark):
 
 def test_few_distinct_profiles_each_get_a_cluster(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 0.5])]
-    (_, one, _), (_, same, _), (_, other, distance) = sorted(rows_of(cluster_profiles(table(spark, PROFILES, rows))))
-    assert one == same and {one, other} == {0, 1} and distance == 0
+    _, labels, distances = zip(*sorted(rows_of(cluster_profiles(table(spark, PROFILES, rows)))))
+    assert labels in [(0, 0, 1), (1, 1, 0)]
+    assert distances == (0, 0, 0)
     assert_rows(cluster_profiles(table(spark, PROFILES, [])), [])
 
 
-def test_clipping_stops_after_ten_passes_and_survives_huge_spikes(spark):
+@pytest.mark.parametrize("values_per_task", [limits.VALUES_PER_TASK, 0])
+def test_clipping_stops_after_ten_passes_and_survives_huge_spikes(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(limits, "VALUES_PER_TASK", values_per_task)
     series = {
         "single": [5.0],
         "constant": [0.1] * 7,
@@ -168,6 +173,16 @@ def test_early_warning_ranks_held_out_minutes_well(spark, larger_plant):
     assert (ranks.mean() - (positives + 1) / 2) / (len(held_out) - positives) >= 0.75
 
 
+def test_early_warning_can_be_learnt_from_a_single_probe(spark):
+    others = ["temp2", "cw_cv", "current_amp"]
+    rows = [
+        frame_row(60 * minute, run_id, absent=others, temp1=70 + minute)
+        for run_id, minute in product(range(4), range(25))
+    ]
+    found = overheat_risk(table(spark, "signal_frames", rows)).where("held_out").select("risk", "overheats")
+    assert [overheats for _, overheats in sorted(rows_of(found))] == [False] * 16 + [True] * 5
+
+
 def test_early_warning_never_looks_ahead(spark, awkward_plant):
     frames = PlantTables(spark, awkward_plant).frames
     risks = sorted(rows_of(overheat_risk(frames).where("held_out").select("run_id", "ts", "risk")))

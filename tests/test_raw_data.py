@@ -51,6 +51,18 @@ def test_a_damaged_archive_gives_no_lines_and_is_reported(spark, tmp_path):
     assert_rows(unreadable(lines).select("file_path"), [(path,) for path in archives])
 
 
+def test_large_files_and_other_time_formats_can_be_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "CHUNK_BYTES", 50)
+    monkeypatch.setattr(RawTree, "BYTES_PER_TASK", 200)
+    files = {
+        "p03/101/20240310/large.dat": "".join(f"10.03.2024 02:30:{n:02d},{n}\r\n" for n in range(30)),
+        "p03/101/20240310/small.dat": "31.02.2024 00:00:00,1",
+    }
+    lines = RawTree(spark, write_files(tmp_path, files), "dd.MM.yyyy HH:mm:ss").file_lines()
+    expected = [(*DAY, "large", n + 1, at(9_000 + n), str(n)) for n in range(30)]
+    assert_rows(lines.select(*LINE_COLUMNS), [*expected, (*DAY, "small", 1, None, "1")])
+
+
 def test_large_archives_are_streamed_in_whole_lines(monkeypatch):
     monkeypatch.setattr(file_tasks, "CHUNK_BYTES", 4)
     monkeypatch.setattr(file_tasks, "HELD_ARCHIVE_BYTES", 0)
@@ -88,7 +100,10 @@ def test_landing_sorts_out_bad_lines_and_takes_each_line_once(spark, tmp_path):
 
     assert_rows(
         zone.tally(),
-        [(*DAY, "T", "folder", 3, 2, at(9_000), at(10_800)), (4, "102", DAY[2], "U", "zip", 1, 0, at(7), at(7))],
+        [
+            (*DAY, "T", "folder", 3, 2, at(9_000), at(10_800)),
+            (4, "102", DAY[2], "U", "zip", 1, 0, at(7), at(7)),
+        ],
     )
     assert_rows(
         zone.quarantine.read().select("file_path", "seq", "line", "reason"),

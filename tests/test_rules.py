@@ -89,9 +89,12 @@ def test_an_unknown_rule_set_is_an_error(spark, awkward_plant):
 
 
 def test_review_keeps_bad_files_and_rules_apart(spark, tmp_path):
+    draft = '{"D_TI-1": {"amp": 1}, "-5": {"pv": "ON"}, "E_TI": null, "D_TI-1": {"pv": 1, "amp": 2}}'
+    invalid = ["half a letter", "cut off", "binary", "blank"]
     files = {
         "good.json": rule_text("E_LLU"),
-        "_draft.json": '{"D_TI-1": {"amp": 1}, "-5": {"pv": "ON"}, "E_TI": null, "D_TI-1": {"pv": 1, "amp": 2}}',
+        "_draft.json": draft,
+        "half a letter.json": '{"D_TI-\\ud800": {}}',
         "cut off.json": rule_text()[:20],
         "binary.json": b"\xff",
         "blank.json": "",
@@ -106,6 +109,6 @@ def test_review_keeps_bad_files_and_rules_apart(spark, tmp_path):
             ("_draft", "D_TI-1", "D_TI", "missing_parameter", None, 2.0),
             ("_draft", "-5", "", "unknown_category", "ON", None),
             ("_draft", "E_TI", "E_TI", "missing_parameter", None, None),
-            *[(name, "", None, "invalid_file", None, None) for name in ("cut off", "binary", "blank")],
+            *[(name, "", None, "invalid_file", None, None) for name in invalid],
         ],
     )

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from sojourn.analytics import fleet
+from sojourn.analytics import fleet, run_checks
 from sojourn.analytics import queries as analytics
 from sojourn.definitions import definition
+from sojourn.learning import limits
+from sojourn.learning import queries as learning
 from sojourn.operators import alignment
 from sojourn.operators import queries as operators
 from sojourn.operators.scaling import with_positions
@@ -59,7 +61,8 @@ def test_classifying_aligned_readings_needs_no_further_shuffle(spark, given_plan
 
 
 def test_a_rule_reads_only_its_own_signals(spark, given_plant):
-    assert not re.search("temp1|dp_level|level_l", plan_of(operators.cooling_water_intervals(spark, given_plant)))
+    plan = plan_of(operators.cooling_water_intervals(spark, given_plant))
+    assert not re.search("temp1|dp_level|level_l", plan)
 
 
 @pytest.mark.parametrize("query", [plans.dwell_intervals, operators.clean_readings, analytics.sensor_gaps])
@@ -79,7 +82,20 @@ def test_flooded_days_give_the_same_frames(spark, awkward_plant, monkeypatch):
 
 def test_trends_carry_over_between_blocks_of_a_units_runs(spark, awkward_plant, monkeypatch):
     monkeypatch.setattr(fleet, "RUNS_PER_BLOCK", 3)
-    assert_matches_sql(analytics.dwell_trend(spark, awkward_plant), definition("dwell_trend"), connect(awkward_plant))
+    trend = analytics.dwell_trend(spark, awkward_plant)
+    assert_matches_sql(trend, definition("dwell_trend"), connect(awkward_plant))
+
+
+def test_crowded_cells_list_each_overlap_once(spark, awkward_plant, monkeypatch):
+    monkeypatch.setattr(run_checks, "RUNS_PER_CELL", 2)
+    overlaps = analytics.overlapping_runs(spark, awkward_plant)
+    assert_matches_sql(overlaps, definition("overlapping_runs"), connect(awkward_plant))
+
+
+def test_sensors_too_large_for_a_task_get_the_same_limits(spark, awkward_plant, monkeypatch):
+    monkeypatch.setattr(limits, "VALUES_PER_TASK", 8)
+    found = learning.clipped_control_limits(spark, awkward_plant)
+    assert_matches_sql(found, definition("clipped_control_limits"), connect(awkward_plant))
 
 
 def test_positions_run_on_across_blocks(spark):
@@ -99,7 +115,7 @@ def test_a_write_looks_only_at_the_days_that_it_touches(spark, tmp_path):
 
 def test_scratch_data_lies_in_the_shared_folder_and_staged_tables_are_removed(spark):
     shared = Path(new_scratch_path(spark, "probe").removeprefix("file:")).parent
-    assert str(shared) == spark.conf.get("spark.checkpoint.dir", str(shared)).removeprefix("file:").rstrip("/")
+    assert shared == Path(spark.conf.get("spark.checkpoint.dir", str(shared)).removeprefix("file:"))
     with staged(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
         assert folder.parent == shared and folder.is_dir()

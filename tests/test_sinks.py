@@ -20,7 +20,11 @@ from tests.support import assert_rows
 VERSIONED = Layout("id bigint, version int, text string", ("id",), "id")
 
 STORED = [(1, "D_TI-1", at(9_000), at(9_001)), (5, "D_TI-여름", at(0), at(0))]
-ABSENT = [(1, "D_TI-1 ", at(9_000), at(9_002)), (1, "d_ti-1", at(9_000), at(9_002)), (1, "D_TI-1", at(1), at(2))]
+ABSENT = [
+    (1, "D_TI-1 ", at(9_000), at(9_002)),
+    (1, "d_ti-1", at(9_000), at(9_002)),
+    (1, "D_TI-1", at(1), at(2)),
+]
 CHANGED = [(1, "D_TI-1", at(9_000), at(9_999))]
 
 
@@ -66,7 +70,8 @@ def test_a_failed_database_write_raises_and_stores_nothing(spark, database):
     with pytest.raises(Py4JJavaError):
         target.insert_absent(table(spark, "stored_intervals", [*ABSENT, (9, "E_TI", at(0), at(0))]))
     assert_rows(target.read(), STORED)
-    assert_rows(database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"), [("INTERVALS",)])
+    remaining_tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert_rows(remaining_tables, [("INTERVALS",)])
 
 
 def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database):
@@ -93,7 +98,12 @@ def test_the_newest_version_wins_in_any_order(spark, keyed):
         keyed.upsert(versions(spark, (1, 1, "old"), (1, 2, None), (2, 4, "late"), (4, 1, "new")), ["version"])
     assert_rows(
         keyed.read_with_outcome(),
-        [(1, 2, None, "updated"), (2, 5, "stored", "kept"), (3, 1, "untouched", "kept"), (4, 1, "new", "inserted")],
+        [
+            (1, 2, None, "updated"),
+            (2, 5, "stored", "kept"),
+            (3, 1, "untouched", "kept"),
+            (4, 1, "new", "inserted"),
+        ],
     )
 
 
@@ -112,9 +122,10 @@ def test_replacing_a_part_deletes_its_other_rows_and_compacts_in_time(spark, key
 
 def test_a_write_that_dies_halfway_leaves_the_table_as_it_was(spark, keyed, tmp_path):
     keyed.replace_all(versions(spark, (1, 1, "a")))
-    unmarked = versions(spark, (7, 1, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/00000002-snapshot")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    versions(spark, (7, 1, "half")).write.options(**unmarked).parquet(f"{tmp_path}/00000002-snapshot")
+    failing = spark.range(1).selectExpr("id", "1 AS version", "string(raise_error('lost')) AS text")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        keyed.replace_all(spark.range(1).selectExpr("id", "1 AS version", "string(raise_error('lost')) AS text"))
+        keyed.replace_all(failing)
     keyed.upsert(versions(spark, (2, 1, "b")), ["version"])
     assert_rows(keyed.read(), [(1, 1, "a"), (2, 1, "b")])

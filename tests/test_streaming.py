@@ -17,7 +17,7 @@ from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.streaming import live_conditions, live_tables
 from sojourn.streaming.feeds import Progress, archive_feed, table_feed
-from tests.builders import arrow_table, at, frame_row, reading_rows, table, write_files, zipped
+from tests.builders import arrow_table, at, reading_rows, table, write_files, zipped
 from tests.support import assert_matches_sql, assert_rows, connect
 
 
@@ -69,7 +69,9 @@ def test_threshold_intervals(spark, awkward_plant, replay):
         INTERVALS,
         lambda feed, *rest: live_conditions.track_thresholds(feed, rules, *rest),
     )
-    expected = f"SELECT * EXCLUDE (duration_s) FROM ({definition('classify_intervals')}) WHERE rule_id NOT LIKE '%PLH%'"
+    expected = f"""
+        SELECT * EXCLUDE (duration_s) FROM ({definition("classify_intervals")})
+        WHERE rule_id NOT LIKE '%PLH%'"""
     assert assert_matches_sql(intervals, expected, connect(awkward_plant))
 
 
@@ -123,7 +125,9 @@ def test_dwell_summaries(spark, awkward_plant, replay, tmp_path):
 
 LINES = reading_rows("T", [(0, "1"), (599.5, "2"), (599.5, "6"), (600, "oops"), (600, None)])
 MISDATED = [("101", date(2024, 3, 9), "T", at(700), 1, "9", at(0))]
-DELIVERIES = [arrow_table("sensor_readings", rows) for rows in (LINES[1:4], LINES[2:] * 2, LINES[:2] + MISDATED)]
+DELIVERIES = [
+    arrow_table("sensor_readings", rows) for rows in (LINES[1:4], LINES[2:] * 2, LINES[:2] + MISDATED)
+]
 
 
 def test_latest_values(replay):
