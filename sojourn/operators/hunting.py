@@ -165,8 +165,10 @@ def narrow_to_segments(edges: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
     ordered = in_time_order(series)
-    starts_segment = f"hit AND (second - previous_hit <= {SEGMENT_GAP_S}) IS NOT TRUE"
-    ends_segment = f"hit AND (next_hit - second <= {SEGMENT_GAP_S}) IS NOT TRUE"
+    # Two segments with only missing seconds between them have no unflagged row to part them.
+    joins_previous = f"second - previous_hit <= {SEGMENT_GAP_S} OR previous_hit = previous_row"
+    joins_next = f"next_hit - second <= {SEGMENT_GAP_S} OR (next_hit = next_row AND last_second = second)"
+    starts, ends = (f"hit AND ({joins}) IS NOT TRUE" for joins in (joins_previous, joins_next))
     return (
         marks.select(
             "*",
@@ -176,9 +178,9 @@ def narrow_to_segments(edges: DataFrame, series: Sequence[str]) -> DataFrame:
         .where(f"lookback IS NULL OR hit OR next_hit - previous_hit <= {SEGMENT_GAP_S}")
         .withColumns(
             {
-                "opens": F.expr(f"opens OR {starts_segment}"),
-                "closes": F.expr(f"closes OR {ends_segment}"),
-                "last_second": F.expr(f"IF({ends_segment}, second, last_second)"),
+                "opens": F.expr(f"opens OR {starts}"),
+                "closes": F.expr(f"closes OR {ends}"),
+                "last_second": F.expr(f"IF({ends}, second, last_second)"),
             }
         )
     )

@@ -48,11 +48,14 @@ def flag_edges(flagged: DataFrame, series: Sequence[str], notable: Column | None
 
     Rows inside a stretch are dropped before the flags are split up, so every later step handles a
     few rows per interval. Those for which ``notable`` is true stay, and say so in that column.
+    ``previous_row`` and ``next_row`` are the nearest seconds of a row's neighbours in the whole series.
     """
     ordered = in_time_order(series)
     neighbours = {
         "before": F.lag("flags").over(ordered),
         "after": F.lead("flags").over(ordered),
+        "previous_row": F.lag("last_second").over(ordered),
+        "next_row": F.lead("second").over(ordered),
         "notable": F.lit(False) if notable is None else notable,
     }
     changes = flagged.withColumns(neighbours).where(

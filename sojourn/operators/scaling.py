@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.times import floor_div
 from sojourn.scratch import checkpointed
+from sojourn.session import SPLIT_BUSY_KEYS
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -19,10 +20,17 @@ def join_strategy(lookup: DataFrame) -> str:
     """The join hint for a checkpointed lookup table: broadcast only if it ``fits_broadcast``.
 
     Spark's own estimate starts from file sizes, and sensor data compresses so well that it may
-    broadcast the samples rather than the lookup table. A larger table is shuffled, and adaptive
-    execution splits the partitions of busy keys.
+    broadcast the samples rather than the lookup table.
+
+    A larger table is shuffled, and adaptive execution splits the partitions of busy keys. By default it
+    refuses to where the next step would need a new shuffle. So ``SPLIT_BUSY_KEYS`` is turned on here,
+    unless the session has a value for it.
     """
-    return "broadcast" if fits_broadcast(lookup) else "shuffle_hash"
+    if fits_broadcast(lookup):
+        return "broadcast"
+    settings = lookup.sparkSession.conf
+    settings.set(SPLIT_BUSY_KEYS, settings.get(SPLIT_BUSY_KEYS, "true"))
+    return "shuffle_hash"
 
 
 def lookup_side(lookup: DataFrame) -> DataFrame:

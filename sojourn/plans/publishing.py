@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.times import inclusive_seconds
 from sojourn.operators.runs import assess_runs
+from sojourn.operators.scaling import join_strategy
 from sojourn.operators.totals import distinct_intervals, summarise_dwell
 from sojourn.scratch import checkpointed
 from sojourn.sinks.append_table import AppendTable
@@ -73,8 +74,9 @@ def publish_pending(
     pending: DataFrame, production_runs: DataFrame, equipment: DataFrame, targets: ResultTables
 ) -> None:
     """Store the handed-in intervals of the runs of listed units, and their summaries."""
-    runs = checkpointed(assess_runs(production_runs, equipment).where("status != 'no_equipment'"))
-    pending = pending.join(runs, "run_id", "left_semi")
+    listed = assess_runs(production_runs, equipment).where("status != 'no_equipment'")
+    runs = checkpointed(listed.select("run_id", "op_hour"))
+    pending = pending.join(runs.hint(join_strategy(runs)), "run_id", "left_semi")
     publish_pending_intervals(pending, targets.intervals)
     publish_pending_summaries(pending, runs, targets.summaries)
 

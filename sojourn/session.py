@@ -4,12 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Whether to split a busy key's join partition even when that costs one more shuffle.
+SPLIT_BUSY_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a busy unit's join partition even when that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sensor data packs into a few bytes per row, so even a small file is worth several tasks.
+    SPLIT_BUSY_KEYS: "true",
+    # Sensor data packs into a few bytes per row, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One report compiles over a hundred classes, and each batch of a stream needs them again. The

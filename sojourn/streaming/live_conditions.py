@@ -183,10 +183,12 @@ def _per_series(
         if found:
             yield pd.DataFrame([(run_id, *row) for row in found], columns=columns)
 
+    # The watermark starts in 1970 and pandas ends in 2262. A misdated frame must count all the same.
+    clock = F.expr("timestamp_seconds(least(greatest(second, 1), 9000000000))")
     return (
         to_timeline(frames)
         .select("run_id", epoch_second("ts").alias("second"), *inputs)
-        .withColumns({"day": floor_div("second", DAY_S), "clock": F.timestamp_seconds("second")})
+        .withColumns({"day": floor_div("second", DAY_S), "clock": clock})
         .withWatermark("clock", max_lag)
         .groupBy("run_id", "day")
         .applyInPandasWithState(advance, schema, state, "update", GroupStateTimeout.EventTimeTimeout)

@@ -148,6 +148,14 @@ def test_leaving_the_phase_splits_a_hunting_segment(spark):
     assert_rows(spans(spark, rows, rules("B_PLH", "E_PLH")), [("B_PLH", 59, 99, 41), ("B_PLH", 120, 159, 40)])
 
 
+def test_segments_on_adjacent_rows_form_one_interval(spark):
+    rows = [frame_row(second, dp_level=second) for second in (0, 100, 300, 450, 460)]
+    five_minutes = rules("B_PLH", dpl1=5)
+    assert_rows(spans(spark, rows, five_minutes), [("B_PLH", 100, 450, 351)])
+    parted = [*rows, frame_row(400, dp_level=300)]
+    assert_rows(spans(spark, parted, five_minutes), [("B_PLH", 100, 300, 201), ("B_PLH", 450, 450, 1)])
+
+
 def test_the_flag_matrix_marks_exactly_the_rows_within_intervals(spark, awkward_plant):
     names = column_names([rule.rule_id for rule in PlantTables(spark, awkward_plant).rules()])
     fired = connect(awkward_plant).execute(f"""

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,9 +14,11 @@ from sojourn.learning import limits
 from sojourn.learning import queries as learning
 from sojourn.operators import alignment
 from sojourn.operators import queries as operators
+from sojourn.operators.samples import numeric_samples
 from sojourn.operators.scaling import with_positions
 from sojourn.plans import queries as plans
 from sojourn.scratch import new_scratch_path, staged
+from sojourn.session import SPLIT_BUSY_KEYS
 from sojourn.sinks.layout import narrowed
 from sojourn.streaming.live_tables import received_lines
 from tests.builders import reading_rows, table
@@ -32,20 +35,20 @@ def steps_of(result):
 
 @pytest.fixture
 def configure(spark):
-    """Changes session settings for one test."""
+    """Changes session settings for one test. None unsets a setting."""
     before = {}
 
     def set_value(name, value):
         before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield set_value
-    for name, value in before.items():
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
+    yield set_value
+    for name, value in before.items():
+        set_value(name, value)
+
 
 def test_all_rules_share_one_scan_and_one_shuffle(spark, given_plant):
     steps = steps_of(operators.evaluate_rule_sets(spark, given_plant))
@@ -73,6 +76,25 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_plant
     assert_matches_sql(result, definition(query.__name__), connect(awkward_plant))
 
 
+def test_a_busy_sensor_is_split_when_the_catalog_is_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure(SPLIT_BUSY_KEYS, None)
+    readings = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "'101' AS code",
+        "DATE '2024-03-10' AS log_day",
+        "IF(id % 10 = 0, string(id % 500), 'busy') AS tag_id",
+        "TIMESTAMP_NTZ '2024-03-10 00:00:00' + INTERVAL 1 SECOND * id AS ts",
+        "id AS seq",
+        "'1' AS raw_value",
+    )
+    tags = table(spark, "tag_id string, signal_name string", [("busy", "temp1")])
+    samples = numeric_samples(readings, tags)
+    assert len(samples.collect()) == 18_000
+    assert "skew=true" in plan_of(samples)
+
+
 def test_flooded_days_give_the_same_frames(spark, awkward_plant, monkeypatch):
     monkeypatch.setattr(alignment, "FLOOD_LINES", 50)
     frames = plans.prepare_frame(spark, awkward_plant)
@@ -111,6 +133,13 @@ def test_a_write_looks_only_at_the_days_that_it_touches(spark, tmp_path):
     needed = narrowed(landed.read(), table(spark, "sensor_readings", rows[::2]), "log_day")
     assert re.search(r"PartitionFilters: \[log_day#\d+ IN", plan_of(needed))
     assert_rows(needed, rows[::2])
+    assert len(landed.read_near(table(spark, "sensor_readings", rows[:1])).inputFiles()) == 1
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_scratch_path(SimpleNamespace(sparkContext=context, conf={}), "probe")
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_staged_tables_are_removed(spark):

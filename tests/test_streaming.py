@@ -17,7 +17,7 @@ from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.streaming import live_conditions, live_tables
 from sojourn.streaming.feeds import Progress, archive_feed, table_feed
-from tests.builders import arrow_table, at, reading_rows, table, write_files, zipped
+from tests.builders import arrow_table, at, frame_row, reading_rows, rules, table, write_files, zipped
 from tests.support import assert_matches_sql, assert_rows, connect
 
 
@@ -62,12 +62,12 @@ def in_parts(folder, name, order, parts):
 
 
 def test_threshold_intervals(spark, awkward_plant, replay):
-    rules = PlantTables(spark, awkward_plant).rules()
+    operating = PlantTables(spark, awkward_plant).rules()
     intervals = replay(
         "signal_frames",
         in_parts(awkward_plant, "signal_frames", "ts", 5),
         INTERVALS,
-        lambda feed, *rest: live_conditions.track_thresholds(feed, rules, *rest),
+        lambda feed, *rest: live_conditions.track_thresholds(feed, operating, *rest),
     )
     expected = f"""
         SELECT * EXCLUDE (duration_s) FROM ({definition("classify_intervals")})
@@ -75,6 +75,18 @@ def test_threshold_intervals(spark, awkward_plant, replay):
     assert assert_matches_sql(intervals, expected, connect(awkward_plant))
 
 
+def test_frames_dated_around_1970_are_not_taken_for_late(replay):
+    seconds = [-1_710_028_800 + offset for offset in (-2, -1, 0)]
+    intervals = replay(
+        "signal_frames",
+        [arrow_table("signal_frames", [frame_row(second, temp1=55)]) for second in seconds],
+        INTERVALS,
+        lambda feed, *rest: live_conditions.track_thresholds(feed, rules("B_TD"), *rest),
+    )
+    first, second, third = map(at, seconds)
+    assert_rows(intervals, [(1, "B_TD", first, second), (1, "B_TD", third, third)])
+
+
 def test_hunting_segments(awkward_plant, replay):
     deliveries = in_parts(awkward_plant, "signal_frames", "ts", 5)
     segments = replay("signal_frames", deliveries, live_conditions.SEGMENTS, live_conditions.track_hunting)
