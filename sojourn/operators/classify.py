@@ -136,9 +136,8 @@ def readiness(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _edges_with_hunting(
-    flagged: DataFrame, rules: Sequence[Rule], series: Sequence[str]
-) -> DataFrame:
+def _edges_with_hunting(flagged: DataFrame, rules: Sequence[Rule], series: Sequence[str]) -> DataFrame:
+    """``flag_edges``, with each hunting rule's phase narrowed to where the level is unstable."""
     hunting = {number: rule for number, rule in enumerate(rules) if rule.category.hunting}
     lookbacks, jumps = [None] * len(rules), [None] * len(rules)
     for number, rule in hunting.items():

@@ -1,18 +1,14 @@
 """The whole job, from files to result tables."""
 
 import logging
+import uuid
 from dataclasses import replace
 
 import pytest
 
-from sojourn import ResultTables, RuleFileError, report_from_files, report_from_readings
+from sojourn import Database, ResultTables, RuleFileError, report_from_files, report_from_readings
 from sojourn.cli import main
-from sojourn.plans.publishing import (
-    SUMMARIES,
-    publish_pending,
-    repair_summaries,
-    stored_per_rule,
-)
+from sojourn.plans.publishing import INTERVALS, SUMMARIES, publish_pending, repair_summaries, stored_per_rule
 from sojourn.plans.refresh import refresh_summaries
 from sojourn.sinks.keyed_table import KeyedTable
 from tests.builders import at, one_unit, reading_rows, rule_text, rules, table, write_files, zipped
@@ -124,3 +120,20 @@ def test_the_command_line_lands_files_and_reports_on_them(spark, tmp_path, data_
     assert main([*report, "--rules", f"{tmp_path}/broken.json"]) == 1
     assert main([*report, "--rules", f"{tmp_path}/rules.json", "--since", "2024-03-11"]) == 0
     assert_rows(targets.summaries.read(), [(1, "D_TI", 6, 600 / 36)])
+
+
+def test_the_command_line_reports_from_files_into_a_database(spark, tmp_path, data_root):
+    database = Database(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", text_type="VARCHAR(20)")
+    unit = one_unit(spark, (0, 5 * DAY), plant_id="P04")
+    for name in ("tag_catalog", "production_runs", "equipment"):
+        database.create(name, getattr(unit, name))
+    database.create("spans", INTERVALS.empty(spark))
+    database.create("totals", SUMMARIES.empty(spark))
+    options = f"# url=unused\nurl = {database.url}\ntext_type = {database.text_type}\n"
+    write_files(tmp_path, {"3.json": rule_text("D_TI-3"), "4.json": rule_text("D_TI-4"), "jdbc": options})
+
+    report = ["report", "--raw", data_root, "--database", f"{tmp_path}/jdbc"]
+    report += ["--rules", f"{tmp_path}/3.json", "--plant4-rules", f"{tmp_path}/4.json"]
+    assert main([*report, "--intervals", "spans", "--summaries", "totals"]) == 0
+    assert_rows(database.read("spans"), [(1, "D_TI-4", at(3 * DAY + 3), at(3 * DAY + 5))])
+    assert_rows(database.read("totals"), [(1, "D_TI-4", 3, 300 / 36)])
