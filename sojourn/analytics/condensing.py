@@ -1,8 +1,7 @@
-"""Condensing numeric samples for long-term storage and overview."""
+"""Condensing numeric samples into hourly figures and quantiles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,32 +83,3 @@ def signal_quantiles(
             *[estimates[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)],
         )
     )
-
-
-def thin_out(samples: DataFrame, tolerance: float = 0.55) -> DataFrame:
-    """Deadband compression: keep a sample only if holding the last kept one would be too far off.
-
-    A sensor's first and last sample of a day stay, and so does every change to or from null.
-
-    Each verdict depends on the one before, so a sensor's day can't be cut without keeping more samples.
-    It is streamed through one task in time order, with only the held value as state.
-    """
-    ordered = Window.partitionBy(*SENSOR_DAY).orderBy("ts")
-    is_end = F.lag("ts").over(ordered).isNull() | F.lead("ts").over(ordered).isNull()
-    series = samples.select(*SENSOR_DAY, "ts", "num_value", is_end.alias("is_end"))
-
-    def keep_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            keep = batch["is_end"].to_pylist()
-            for index, value in enumerate(batch["num_value"].to_pylist()):
-                if value is None or held is None:
-                    keep[index] |= value is not held
-                else:
-                    keep[index] |= abs(value - held) > tolerance
-                if keep[index]:
-                    held = value
-            yield batch.filter(pa.array(keep))
-
-    kept = series.sortWithinPartitions(*SENSOR_DAY, "ts").mapInArrow(keep_needed, series.schema)
-    return kept.select("code", "tag_id", "ts", "num_value")

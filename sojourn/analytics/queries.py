@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.analytics import (
     condensing,
+    deadband,
     episodes,
     fleet,
     overheating,
@@ -179,7 +180,8 @@ def approx_signal_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compress_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numeric samples thinned out, such that held values stay within 0.55."""
-    return condensing.thin_out(_samples(spark, sf_dir))
+    tables = PlantTables(spark, sf_dir)
+    return deadband.thin_out(tables.readings, tables.tags)
 
 
 def _samples(spark: SparkSession, sf_dir: str, signals: Sequence[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Each second holds a signal's latest sample of that day, however old, even from b
 one-second grid is never built: the timeline gets a row only where a sample takes effect.
 
 A narrow first pass reduces the readings to one row per sensor and day, which settles each day's span
-and the tag that supplies each signal. A second pass picks those tags' lines and shuffles them, once
+and the tag that supplies each signal. A second pass picks those tags' lines and partitions them, once
 for both aligning and classifying. Days that the first pass found flooded, by a fast logger or by
 repeated lines, are reduced to one line per second beforehand, so that none can overload a task.
 """

@@ -2,11 +2,22 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from sojourn import build_session
 from tests.awkward_plant import write_awkward_plant
 
+# The JVM competes for the processor, so the time that an example takes says nothing.
+settings.register_profile(
+    "beside_spark",
+    database=None,
+    deadline=None,
+    max_examples=500,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

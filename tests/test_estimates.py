@@ -1,11 +1,14 @@
 """Queries whose result is open within a stated error stay within it."""
 
+import math
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from sojourn.analytics import queries
+from sojourn.analytics import deadband, queries
 from sojourn.definitions import definition
 from tests.support import connect, rows_of
 
@@ -57,7 +60,27 @@ def test_affected_runs_and_units(spark, request, folder):
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
 
-def test_compression_keeps_exactly_the_samples_that_are_needed(spark, plant):
+def kept_positions(values, held):
+    for position, value in enumerate(values):
+        if not (value == held or abs(value - held) <= 0.55):
+            held = value
+            yield position
+
+
+_VALUES = st.integers(0, 40).map(lambda steps: steps / 20) | st.just(math.inf)
+
+
+@given(st.lists(_VALUES, min_size=1, max_size=70), _VALUES)
+def test_a_block_foresees_its_outcome_whatever_is_held_on_entry(values, held):
+    outcomes = dict(zip(*deadband.possible_starts(np.array(values), 0.55)))
+    kept = list(kept_positions(values, held))
+    assert not kept or outcomes[kept[0]] == kept[-1]
+
+
+@pytest.mark.parametrize("flood_lines", [deadband.FLOOD_LINES, 40])
+def test_compression_keeps_exactly_the_samples_that_are_needed(spark, plant, monkeypatch, flood_lines):
+    monkeypatch.setattr(deadband, "FLOOD_LINES", flood_lines)
+    monkeypatch.setattr(deadband, "BLOCK_S", 120)
     samples = f"""
         SELECT code, tag_id, log_day, ts, num_value FROM ({definition("clean_readings")})
         WHERE signal_name NOT IN ('valve', 'level_l', 'level_ll') ORDER BY ts"""

@@ -4,7 +4,7 @@ import json
 import logging
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from sojourn import Category, PlantTables, RuleFileError, read_rule_file, usable_rules
@@ -67,7 +67,6 @@ _SCALARS = st.none() | st.booleans() | st.integers() | st.text()
 _ENTRIES = _SCALARS | st.dictionaries(st.sampled_from(["pv", "amp", "tz1", "note"]), _SCALARS)
 
 
-@settings(database=None, deadline=None)
 @given(st.dictionaries(st.sampled_from(list(STANDARD_CATEGORIES)) | st.text(), _ENTRIES))
 def test_every_entry_of_any_object_gets_a_status(entries):
     found = parse_rules(json.dumps(entries))

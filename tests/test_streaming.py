@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
@@ -109,7 +109,6 @@ def segments_by_definition(seconds, levels, lookback_s, jump):
 _ROWS = st.tuples(st.sampled_from([1, 2, 10, 50, 100, 101]), st.sampled_from([0, 5, 6, 12, np.nan]))
 
 
-@settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.lists(_ROWS, min_size=1, max_size=6), min_size=1), st.sampled_from([0.5, 7.5, 60, 400]))
 def test_live_hunting_is_right_after_every_batch(batches, lookback_s):
     steps, levels = np.array([row for batch in batches for row in batch], dtype=float).T
