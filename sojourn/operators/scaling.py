@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import floor_div
-from sojourn.scratch import checkpointed
+from sojourn.scratch import checkpointed, shuffle_partitions
 from sojourn.session import SPLIT_BUSY_KEYS
 
 
@@ -39,13 +39,21 @@ def lookup_side(lookup: DataFrame) -> DataFrame:
     return lookup.hint(join_strategy(lookup))
 
 
+def splittable(totals: DataFrame, *keys: str) -> DataFrame:
+    """An aggregate by ``keys``, prepared for being joined back to rows of which one key may have most.
+
+    Adaptive execution splits a busy key only if both sides of the join come straight from a shuffle.
+    Recomputing the keys hides that this side is partitioned by them already, so it gets one.
+    """
+    return totals.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 
     The partition count is explicit, or adaptive execution would merge the still small partitions.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,12 @@ from sojourn.storage import hadoop_path
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session in a single process may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="sojourn-")
     if context.getCheckpointDir() is None:
@@ -31,6 +32,11 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -44,16 +50,62 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, key: str, path: str | None = None) -> DataFrame:
+    """``written`` in buckets, so that grouping or joining the result by ``key`` doesn't shuffle it.
+
+    Nothing is shuffled to write it either: each task adds a file to every bucket that it has rows for.
+    """
+    spark = rows.sparkSession
+    name = f"sojourn_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, path=path or new_scratch_path(spark, "buckets"), compression="zstd")
+    table = spark.table(name)
+    # The resolved plan keeps the bucket layout, and the files of an external table outlast its name.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder of its own for the intermediate tables of one job."""
+
+    folder: str
+
+    def new_path(self) -> str:
+        """A path in the folder that nothing has used yet."""
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """``rows``, written to the folder and read back."""
+        return written(rows, self.new_path())
+
+
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``written``, for as long as the block runs. The table made here is then removed again."""
-    path = new_scratch_path(rows.sparkSession, "staged")
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Make a new ``Workspace`` in the shared folder, and remove it again when the block ends."""
+    folder = new_scratch_path(spark, "work")
     try:
-        yield written(rows, path)
+        yield Workspace(folder)
     finally:
-        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``written``, for as long as the block runs."""
+    with workspace(rows.sparkSession) as work:
+        yield work.written(rows)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished steps now.
+
+    Spark notices that a shuffle is no longer needed only in a garbage collection, which it asks for
+    every half hour. A job of several large steps would hold the disk space of them all until then.
+    """
+    spark._jvm.System.gc()

@@ -6,16 +6,14 @@ which count here, and can't take the files to read from a join. So the listing i
 each task opens the files of its own rows.
 """
 
-import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sojourn.operators.scaling import spread
-from sojourn.storage import task_path
+from sojourn.storage import TaskFolder
 from sojourn.tasks import flat_map
 
 # Text is handed over in pieces of about this size, so that memory doesn't grow with a file.
@@ -25,39 +23,28 @@ CHUNK_BYTES = 4 * 1024 * 1024
 HELD_ARCHIVE_BYTES = 64 * 1024 * 1024
 
 
-def list_files(spark: SparkSession, root: str, spread_levels: int = 0) -> DataFrame:
-    """``file_path``, relative to the qualified ``root``, and ``size_bytes`` of every file below it.
+def list_files(
+    spark: SparkSession, root: TaskFolder, spread_levels: int = 0, wanted: Column | None = None
+) -> DataFrame:
+    """``file_path``, relative to ``root``, and ``size_bytes`` of every file below it.
 
     The folders of the first ``spread_levels`` levels are dealt out over tasks before they are opened.
+    Entries on those levels whose ``file_path`` isn't ``wanted`` are left out, and never opened.
     """
-    file_system, base = task_path(root)
-    base = base.rstrip("/")
-    schema = "file_path string, size_bytes long, is_folder boolean"
 
     def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(path: str, size: int | None, is_folder: bool) -> Iterator[tuple]:
-            if not is_folder:
-                yield path, size, False
-                return
-            selector = arrow_fs.FileSelector(f"{base}/{path}".rstrip("/"), recursive=recursive)
-            for entry in file_system.get_file_info(selector):
-                if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory):
-                    yield entry.path.removeprefix(f"{base}/"), entry.size, not entry.is_file
+        def expand(path: str, size: int | None, is_folder: bool) -> list[tuple]:
+            return root.entries(path, recursive) if is_folder else [(path, size, False)]
 
-        return flat_map(entries, expand, schema)
+        return flat_map(entries, expand, "file_path string, size_bytes long, is_folder boolean")
 
     entries = spark.sql("SELECT '' AS file_path, 0L AS size_bytes, true AS is_folder")
     for _ in range(spread_levels):
-        entries = spread(opened(entries, recursive=False), "file_path")
+        entries = opened(entries, recursive=False)
+        entries = spread(entries if wanted is None else entries.where(wanted), "file_path")
     return opened(entries, recursive=True).where("NOT is_folder").drop("is_folder")
 
 
-def file_opener(root: str) -> Callable[[str], BinaryIO]:
-    """A function with which a task can open a path relative to the qualified ``root``."""
-    file_system, base = task_path(root)
-    return lambda path: io.BufferedReader(file_system.open_input_file(f"{base}/{path}"))
-
-
 def text_chunks(stream: BinaryIO, errors: str) -> Iterator[tuple[int, str]]:
     """A UTF-8 stream in pieces of whole lines, each with the number of its first line."""
     first_line = 1

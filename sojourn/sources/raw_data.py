@@ -28,8 +28,8 @@ from sojourn.functions.paths import (
 from sojourn.functions.values import parse_timestamp
 from sojourn.operators.scaling import spread
 from sojourn.scratch import checkpointed
-from sojourn.sources.file_tasks import archive_chunks, file_opener, list_files, text_chunks
-from sojourn.storage import qualified
+from sojourn.sources.file_tasks import archive_chunks, list_files, text_chunks
+from sojourn.storage import TaskFolder
 from sojourn.tasks import flat_map
 
 logger = logging.getLogger(__name__)
@@ -120,9 +120,9 @@ class RawTree(RawData):
     BYTES_PER_TASK = 64 * 1024 * 1024
     FILES_PER_TASK = 2_000
 
-    def __init__(self, spark: SparkSession, root: str, time_format: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | TaskFolder, time_format: str | None = None):
         self.time_format = time_format
-        self._root = qualified(spark, root)
+        self._root = TaskFolder.at(spark, root)
         self._parallelism = spark.sparkContext.defaultParallelism
         listing = checkpointed(list_files(spark, self._root, spread_levels=len(DAY_KEY)))
         is_archive = F.col("file_path").rlike(r"\A(?:[^/]*/){0,2}[^/]*\.zip\z")
@@ -143,10 +143,10 @@ class RawTree(RawData):
         is_large = F.col("size_bytes") > self.BYTES_PER_TASK
         count, size, any_large = listing.agg(F.count("*"), F.sum("size_bytes"), F.bool_or(is_large)).first()
         tasks = math.ceil(count / self.FILES_PER_TASK + (size or 0) / self.BYTES_PER_TASK)
-        open_file = file_opener(self._root)
+        root = self._root
 
         def read(path: str) -> Iterator[tuple]:
-            with open_file(path) as stream:
+            with root.open(path) as stream:
                 yield from ((path, *chunk) for chunk in cut(stream))
 
         def chunks_of(files: DataFrame) -> DataFrame:

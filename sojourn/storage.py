@@ -1,10 +1,22 @@
 """Paths on whichever file system the cluster uses."""
 
+import io
 import re
+from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# The arguments of Arrow's S3 file system, and the Hadoop settings that mean the same.
+S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects through which Spark itself would reach ``path``."""
@@ -32,8 +44,55 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def task_path(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path through which a Python task reaches a ``qualified`` path."""
-    if qualified_path.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), re.sub(r"^file:/*", "/", qualified_path)
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", qualified_path))
+def s3_arguments(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's ``S3_SETTINGS`` for a bucket, under their Arrow names."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    values = {
+        argument: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+        for argument, name in S3_SETTINGS.items()
+    }
+    return {argument: value for argument, value in values.items() if value}
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder as Python tasks reach it: an Arrow file system, and the folder's path in that.
+
+    Build one yourself for a store or for credentials that ``at`` doesn't cover.
+    """
+
+    file_system: arrow_fs.FileSystem
+    base: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: "str | TaskFolder") -> "TaskFolder":
+        """The folder that Spark knows as ``path``. On S3 it gets the session's keys and endpoint."""
+        if isinstance(path, TaskFolder):
+            return path
+        uri = qualified(spark, path)
+        if uri.startswith("viewfs:"):
+            file_system, location = hadoop_path(spark, uri)
+            uri = file_system.resolvePath(location).toString()
+        scheme, inside = re.fullmatch(r"(\w+):/*(.*)", uri, re.DOTALL).groups()
+        if scheme == "file":
+            return cls(arrow_fs.LocalFileSystem(), f"/{inside}")
+        if scheme in ("s3", "s3a", "s3n"):
+            return cls(arrow_fs.S3FileSystem(**s3_arguments(spark, inside.partition("/")[0])), inside)
+        return cls(*arrow_fs.FileSystem.from_uri(uri))
+
+    def open(self, path: str) -> BinaryIO:
+        """Open a file for reading, by its path relative to the folder."""
+        return io.BufferedReader(self.file_system.open_input_file(self._prefix + path))
+
+    def entries(self, path: str, recursive: bool) -> list[tuple[str, int | None, bool]]:
+        """``(relative path, size, is a folder)`` of what lies in the subfolder ``path``."""
+        selector = arrow_fs.FileSelector((self._prefix + path).rstrip("/"), recursive=recursive)
+        return [
+            (entry.path.removeprefix(self._prefix), entry.size, not entry.is_file)
+            for entry in self.file_system.get_file_info(selector)
+            if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+        ]
+
+    @property
+    def _prefix(self) -> str:
+        return f"{self.base.rstrip('/')}/" if self.base else ""

@@ -24,7 +24,7 @@ def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: st
             for values in zip(*batch.columns):
                 for result in expand(*(value.as_py() for value in values)):
                     pending.append(result)
-                    size += sum(len(part) for part in result if isinstance(part, str))
+                    size += sum(len(part) for part in result if isinstance(part, str | bytes))
                     if size >= BATCH_CHARACTERS or len(pending) >= BATCH_ROWS:
                         yield to_batch(pending)
                         pending, size = [], 0
