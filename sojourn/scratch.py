@@ -54,14 +54,14 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def bucketed(rows: DataFrame, key: str, path: str | None = None) -> DataFrame:
+def bucketed(rows: DataFrame, key: str, path: str | None = None, buckets: int | None = None) -> DataFrame:
     """``written`` in buckets, so that grouping or joining the result by ``key`` doesn't shuffle it.
 
     Nothing is shuffled to write it either: each task adds a file to every bucket that it has rows for.
     """
     spark = rows.sparkSession
     name = f"sojourn_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+    writer = rows.write.format("parquet").bucketBy(buckets or shuffle_partitions(spark), key)
     writer.saveAsTable(name, path=path or new_scratch_path(spark, "buckets"), compression="zstd")
     table = spark.table(name)
     # The resolved plan keeps the bucket layout, and the files of an external table outlast its name.
