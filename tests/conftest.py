@@ -42,16 +42,41 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test. None unsets a setting."""
+    before = {}
+
+    def set_value(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in before.items():
+        set_value(name, value)
+
+
+@pytest.fixture(scope="session")
+def given_tables() -> str:
+    """The folder that holds the given tables. Without it the run stops here, once."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def given_plant() -> str:
+def given_plant(given_tables: str) -> str:
     """The folder of the smallest given tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(given_tables, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_plant() -> str:
+def larger_plant(given_tables: str) -> str:
     """The folder of given tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(given_tables, "sf0.1")
 
 
 @pytest.fixture(scope="session")

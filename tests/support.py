@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from sojourn.sources.tables import SCHEMAS
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view on each of the folder's tables."""
+def connect(folder: str, *further_tables: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view on each of the folder's plant tables, and on any further ones."""
     connection = duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""})
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, *further_tables):
         if (path := Path(folder, f"{name}.parquet")).exists():
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     return connection
