@@ -9,15 +9,15 @@ Dense lines alone have ragged ends: they would lose a heading and gain a neighbo
 for the elements that hold them, and the winning elements become the content regions as a whole.
 """
 
-from collections import defaultdict
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.html_lines import HEADINGS, Element, Line, read_lines
+from sojourn.llm.html_lines import HEADINGS, Element, Page
 
 # The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
@@ -25,6 +25,9 @@ SMOOTHING = 1.0
 # How much more a vote counts inside an article element, and again in the region under the page's headline.
 LANDMARK_WEIGHT = 8
 
+# How many lines, such as a date and an author, may lie between a headline and its text.
+LINES_UNDER_HEADLINE = 3
+
 # Elements that are part of running text. Their lines vote for the element around them.
 TEXT_BLOCKS = {
     *HEADINGS,
@@ -50,7 +53,7 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([_article(page.as_py() or "", smoothing) for page in pages], pa.string())
+        return pa.array([article_text(page.as_py() or "", smoothing) for page in pages], pa.string())
 
     return extract(html)
 
@@ -73,79 +76,110 @@ def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
     return (np.maximum(smoothed, levels) >= threshold) & (ratios > 0)
 
 
-def _article(html: str, smoothing: float) -> str:
-    lines, elements = read_lines(html)
-    furniture = _furniture(lines, elements)
-    prose = [0 if line.element in furniture else len(line.text) - line.linked for line in lines]
+def article_text(html: str, smoothing: float = SMOOTHING) -> str:
+    """The ``main_text`` of one page."""
+    page = Page.parse(html)
+    furniture = _furniture(page)
+    prose = [0 if line.element in furniture else len(line.text) - line.linked for line in page.lines]
     if not any(prose):
         return ""
-    dense = dense_lines(np.array(prose) / [max(line.tags, 1) for line in lines], smoothing).tolist()
-    votes = [size if is_dense else 0 for size, is_dense in zip(prose, dense)]
-    headline = next((i for i, line in enumerate(lines) if line.element.tag == "h1" and prose[i]), None)
-    return "\n".join(
-        lines[i].text
-        for i in _content(lines, elements, votes, prose, headline)
-        if lines[i].element not in furniture and not _is_link_list(lines[i])
-    )
+    dense = dense_lines(np.array(prose) / [max(line.tags, 1) for line in page.lines], smoothing)
+    votes = np.where(dense, prose, 0).tolist()
+    headline = _headline(page, furniture, votes)
+    region = _content_region(page, votes, headline)
+
+    unwanted = furniture | _inserts(page, region, prose)
+    is_just_above = headline is not None and 0 < region.start - headline <= LINES_UNDER_HEADLINE + 1
+    lines = [page.lines[number] for number in [headline] * is_just_above + list(region)]
+    return "\n".join(line.text for line in lines if line.element not in unwanted and not line.is_link_list)
 
 
-def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
+def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as furniture, and all that they enclose.
 
-    A mark is ignored on a wrapper around both a headline and its text, such as a form around the whole
-    page. A header inside an article keeps its headings.
+    A mark is ignored on a wrapper around both a headline and most of the text, such as a form around the
+    whole page. A header inside an article keeps its headings.
     """
-    headlines = list(accumulate((line.element.tag == "h1" for line in lines), initial=0))
-    prose = list(accumulate((len(line.text) - line.linked for line in lines), initial=0))
-    furniture, in_article, article_headers = set(), set(), set()
-    for element in elements:
+    headlines = list(accumulate((line.element.tag == "h1" for line in page.lines), initial=0))
+    prose = list(accumulate((len(line.text) - line.linked for line in page.lines), initial=0))
+    marked, in_article, in_article_header = set(), set(), set()
+    for element in page.elements:
         first, end, parent = element.first_line, element.end_line, element.parent
         if element.is_article or parent in in_article:
             in_article.add(element)
-        is_headed = headlines[end] > headlines[first]
-        if parent in article_headers and not element.is_furniture:
-            article_headers.add(element)
-        elif element.is_furniture and parent not in furniture:
-            is_most = 2 * (prose[end] - prose[first]) > prose[-1]
-            if is_headed and element.tag != "header" and (is_most or element.is_article):
-                continue
-            if parent in in_article and (is_headed or element.tag == "header"):
-                article_headers.add(element)
-        elif parent not in furniture:
-            continue
-        if not (element in article_headers and element.tag in HEADINGS):
-            furniture.add(element)
-    return furniture
-
-
-def _content(
-    lines: list[Line], elements: list[Element], votes: list[int], prose: list[int], headline: int | None
-) -> list[int]:
-    """The numbers of the lines in the winning region, in others of its kind, and of a headline before them."""
-    region_of = {elements[0]: elements[0]}
-    for element in elements[1:]:
-        outer = region_of[element.parent]
-        is_part = element.tag in TEXT_BLOCKS or outer.tag == "article"
-        region_of[element] = outer if is_part else element
-
-    regions = [region_of[line.element] for line in lines]
-    scores = defaultdict(int)
-    for region, vote in zip(regions, votes):
-        scores[region] += vote
-    lead = None if headline is None else next((i for i in range(headline + 1, len(lines)) if votes[i]), headline)
-    for region in scores:
-        if lead is not None and (region is regions[lead] or region is regions[headline] and region.is_article):
-            scores[region] = (scores[region] + prose[headline]) * LANDMARK_WEIGHT
-        if region.is_article:
-            scores[region] *= LANDMARK_WEIGHT
+        if parent in marked:
+            marked.add(element)
+            if parent in in_article_header and not element.is_furniture:
+                in_article_header.add(element)
+        elif element.is_furniture:
+            is_headed = headlines[end] > headlines[first]
+            holds_article = element.is_article or 2 * (prose[end] - prose[first]) > prose[-1]
+            if element.tag == "header" or not (is_headed and holds_article):
+                marked.add(element)
+                if parent in in_article and (is_headed or element.tag == "header"):
+                    in_article_header.add(element)
+    return marked - {element for element in in_article_header if element.tag in HEADINGS}
+
+
+def _headline(page: Page, furniture: set[Element], votes: list[int]) -> int | None:
+    """The line of the longest heading that the title quotes, or else of the ``h1`` over the most text.
+
+    A heading with a menu right under it is the name of the site.
+    """
+    headings = [
+        number
+        for number, (line, below) in enumerate(pairwise(page.lines))
+        if line.element.tag in HEADINGS and line.element not in furniture and not below.is_link_list
+        if line.element.tag == "h1" or line.text in page.title
+    ]
+    merits = {
+        number: (len(text) * (text in page.title), sum(votes[number:end]))
+        for number, end in pairwise([*headings, None])
+        for text in [page.lines[number].text]
+    }
+    return max(merits, key=merits.get, default=None)
+
+
+def _content_region(page: Page, votes: list[int], headline: int | None) -> range:
+    """The lines of the element with the most votes, extended over others of its kind if it is only a part."""
+    holder = {page.elements[0]: page.elements[0]}
+    for element in page.elements[1:]:
+        outer = holder[element.parent]
+        holder[element] = outer if element.tag in TEXT_BLOCKS or outer.tag == "article" else element
+    holders = [holder[line.element] for line in page.lines]
+
+    scores = Counter()
+    for element, vote in zip(holders, votes):
+        scores[element] += vote * (LANDMARK_WEIGHT if element.is_article else 1)
+    if headline is not None:
+        under = range(headline + 1, min(headline + LINES_UNDER_HEADLINE + 2, len(votes)))
+        has_own_text = holders[headline] is holders[headline + 1] and scores[holders[headline]] > votes[headline]
+        lead = holders[headline if has_own_text else next((n for n in under if votes[n]), headline + 1)]
+        scores[lead] = (scores[lead] + len(page.lines[headline].text)) * LANDMARK_WEIGHT
 
     best = max(scores, key=scores.get)
-    is_headed = headline is not None and best.first_line <= headline < best.end_line
-    chosen = [best] if is_headed else [region for region in scores if region.kind == best.kind and scores[region]]
-    numbers = sorted({i for region in chosen for i in range(region.first_line, region.end_line)})
-    return [headline, *numbers] if lead in numbers and headline < numbers[0] else numbers
-
-
-def _is_link_list(line: Line) -> bool:
-    """Whether a line is mostly links, and not a paragraph or heading."""
-    return 3 * line.linked > 2 * len(line.text) and line.element.tag not in ("p", *HEADINGS)
+    own = range(best.first_line, best.end_line)
+    if best.tag == "article" or headline is not None and headline in own or not (best.has_class or len(own) == 1):
+        return own
+    parts = [element for element in scores if element.kind == best.kind]
+    return range(parts[0].first_line, parts[-1].end_line)
+
+
+def _inserts(page: Page, region: range, prose: list[int]) -> set[Element]:
+    """Small boxes of bare text or with lists of links that interrupt the region's paragraphs, and their parts."""
+    in_paragraphs = Counter()
+    for number in region:
+        element = page.lines[number].element
+        in_paragraphs[element.parent] += prose[number] * (element.tag == "p")
+
+    inserts = set()
+    for element in page.elements:
+        if element.parent in inserts:
+            inserts.add(element)
+        elif element.tag == "div" and in_paragraphs[element.parent]:
+            own = slice(element.first_line, element.end_line)
+            is_bare = all(line.element.tag == "div" for line in page.lines[own])
+            is_box = is_bare or any(line.is_link_list for line in page.lines[own])
+            if is_box and sum(prose[own]) < in_paragraphs[element.parent]:
+                inserts.add(element)
+    return inserts

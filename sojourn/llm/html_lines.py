@@ -56,6 +56,7 @@ class Element:
 
     Attributes:
         kind: a hash of its own and all enclosing tags and classes. Parts of one list or article share it.
+        has_class: whether it has a class of its own.
         first_line, end_line: the range of the lines inside it.
         is_article: whether it is an ``article`` or ``main`` element, or has such a role.
         is_furniture: whether its own tag, role or names say that it isn't content.
@@ -64,6 +65,7 @@ class Element:
     tag: str
     parent: "Element | None"
     kind: int
+    has_class: bool
     first_line: int
     end_line: int = 0
     is_article: bool = False
@@ -79,20 +81,34 @@ class Line:
     tags: int
     element: Element
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether it is mostly links, and not a paragraph or heading."""
+        return 3 * self.linked > 2 * len(self.text) and self.element.tag not in ("p", *HEADINGS)
 
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The non-empty lines of a page and its block elements, both in page order. The first holds the rest."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    return reader.lines, reader.elements
+
+@dataclass(frozen=True)
+class Page:
+    """A page's title, and its non-empty lines and block elements in order. The first element holds the rest."""
+
+    title: str
+    lines: list[Line]
+    elements: list[Element]
+
+    @classmethod
+    def parse(cls, html: str) -> "Page":
+        reader = _LineReader()
+        reader.feed(html)
+        reader.close()
+        return cls(" ".join("".join(reader.title).split()), reader.lines, reader.elements)
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.title: list[str] = []
         self.lines: list[Line] = []
-        self.elements = [Element("", None, 0, 0)]
+        self.elements = [Element("", None, 0, False, 0)]
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._unseen: Element | None = None
@@ -127,6 +143,8 @@ class _LineReader(HTMLParser):
             self._pieces.append(data)
             if self._in_link:
                 self._linked += len(data.strip())
+        elif self._unseen.tag == "title":
+            self.title.append(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![`` as the start of a comment, where the base class may raise."""
@@ -139,7 +157,8 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         role, classes = attributes.get("role", ""), attributes.get("class", "")
-        element = Element(tag, self._current, hash((self._current.kind, tag, classes)), len(self.lines))
+        kind = hash((self._current.kind, tag, classes))
+        element = Element(tag, self._current, kind, bool(classes), len(self.lines))
         element.is_article = tag in ("article", "main") or role in ("article", "main")
         names = _NAME_WORD.findall(f"{classes} {attributes.get('id', '')}") if attributes else ()
         element.is_furniture = tag not in ("html", "body", "main", "h1") and (
