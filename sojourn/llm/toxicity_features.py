@@ -29,7 +29,7 @@ from sojourn.llm.arrays import (
 )
 
 # The kinds of term: how many bytes of a word each looks at.
-TERM_BYTES = {"word": 2**31, "long_stem": 6, "short_stem": 4}
+TERM_BYTES = {"word": 2**31, "long_stem": 6, "stem": 5, "short_stem": 4}
 
 # Pronouns that address the reader in English, German, French and Spanish, and how many words away they count.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu te toi ton ta tes vous tú usted ustedes"
@@ -44,7 +44,7 @@ EXCLUSIVENESS = 0.9
 LEAST_WEIGHT, SURE_WEIGHT = 0.2, 0.999
 
 FEATURES = (
-    *[f"{kind}_{measure}" for kind in TERM_BYTES for measure in ("density", "sure_density", "sure_count")],
+    *[f"{kind}_{name}" for kind in (*TERM_BYTES, "any") for name in ("density", "sure_density", "sure_count")],
     *("second_person_rate", "second_person_proximity", "capital_rate", "punctuation_rate"),
     *("exclamation_rate", "disguise_rate", "disguised_term_rate", "stretch_rate", "log_words"),
 )
@@ -180,12 +180,12 @@ def _features(texts: Texts, lexicon: Lexicon, pronouns: np.ndarray) -> np.ndarra
         return np.diff(np.searchsorted(np.flatnonzero(flags), offsets)) / np.maximum(np.diff(offsets), 1)
 
     weights = [lexicon.weigh(terms) for terms in words.terms]
-    columns = []
-    for weight in weights:
+    strongest, columns = np.maximum.reduce(weights), []
+    for weight in (*weights, strongest):
         is_sure = weight >= SURE_WEIGHT
         columns += [per_word(weight), per_word(is_sure), list_sums(is_sure, words.offsets)]
 
-    strongest, is_pronoun = np.maximum.reduce(weights), np.isin(words.terms[0], pronouns)
+    is_pronoun = np.isin(words.terms[0], pronouns)
     hits, pronouns_before = np.flatnonzero(strongest), offsets_of(is_pronoun)
     begin = np.maximum(hits - NEARBY_WORDS, words.offsets[row[hits]])
     end = np.minimum(hits + NEARBY_WORDS + 1, words.offsets[row[hits] + 1])
