@@ -80,6 +80,11 @@ def epoch_second(time: ColumnOrName) -> Column:
     return F.unix_date(day_of(time)).cast("long") * DAY_S + second_of_day(time)
 
 
+def epoch_hour(time: ColumnOrName) -> Column:
+    """The hour in which ``time`` falls, counted like ``epoch_second``."""
+    return floor_div(epoch_second(time), HOUR_S)
+
+
 def from_epoch_second(second: ColumnOrName) -> Column:
     """The inverse of ``epoch_second``."""
     return plus_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), second)

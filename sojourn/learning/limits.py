@@ -7,15 +7,24 @@ and do the rest on that far smaller table.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sojourn.functions.values import nan_to_null
-from sojourn.operators.scaling import join_strategy, lookup_side, with_balanced_blocks, with_running_sums
+from sojourn.operators.scaling import (
+    join_lookup,
+    join_strategy,
+    lookup_side,
+    with_balanced_blocks,
+    with_running_sums,
+)
 from sojourn.scratch import checkpointed
-from sojourn.tasks import flat_map
 
 VALUES_PER_TASK = 100_000
 
@@ -62,9 +71,9 @@ def idle_load_split(frames: DataFrame) -> DataFrame:
     counts = with_balanced_blocks(values.groupBy("code", "value").count(), ["code", "value"])
     rows, amount = F.col("count"), F.col("count") * F.col("value")
     totals = counts.groupBy("code").agg(F.sum(rows).alias("all_rows"), F.sum(amount).alias("all_sum"))
+    below = with_running_sums(counts, ["code"], ["value"], idle_rows=rows, idle_sum=amount)
     cuts = (
-        with_running_sums(counts, ["code"], ["value"], idle_rows=rows, idle_sum=amount)
-        .join(lookup_side(totals), "code")
+        join_lookup(below, totals, ["code"], F.col("block"))
         .where("idle_rows < all_rows")
         .selectExpr(
             "code",
@@ -95,21 +104,28 @@ class _Clipping:
     max_passes: int
 
     def within_tasks(self, counts: DataFrame) -> DataFrame:
-        def clip(code: str, tag_id: str, pairs: list[list[float]]) -> Iterator[tuple]:
-            values, weights = np.array(sorted(pairs)).T
-            total = weights.sum()
-            for passes in range(self.max_passes + 1):
-                shares = weights / weights.sum()
-                mean = shares @ values
-                deviation = np.sqrt(shares @ (values - mean) ** 2)
-                beyond = np.abs(values - mean) > self.deviations * deviation + self.slack
-                if passes == self.max_passes or not beyond.any():
-                    break
-                values, weights = values[~beyond], weights[~beyond]
-            yield code, tag_id, passes, int(weights.sum()), int(total - weights.sum()), mean, deviation
-
-        sensors = counts.groupBy(_SENSOR).agg(F.collect_list(F.array("num_value", "count")))
-        return flat_map(sensors, clip, _CLIPPED)
+        schema = to_arrow_schema(StructType.fromDDL(_CLIPPED))
+
+        def clip_sensors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for codes, tag_ids, pairs in (batch.columns for batch in batches):
+                values, weights = (column.to_numpy() for column in pairs.values.flatten())
+                found = [self._clip(values[a:b], weights[a:b]) for a, b in pairwise(pairs.offsets.to_numpy())]
+                yield pa.record_batch([codes, tag_ids, *map(list, zip(*found))], schema=schema)
+
+        sensors = counts.groupBy(_SENSOR).agg(F.sort_array(F.collect_list(F.struct("num_value", "count"))))
+        return sensors.toDF(*_SENSOR, "pairs").mapInArrow(clip_sensors, _CLIPPED)
+
+    def _clip(self, values: np.ndarray, weights: np.ndarray) -> tuple:
+        total = weights.sum()
+        for passes in range(self.max_passes + 1):
+            shares = weights / weights.sum()
+            mean = shares @ values
+            deviation = np.sqrt(shares @ (values - mean) ** 2)
+            beyond = np.abs(values - mean) > self.deviations * deviation + self.slack
+            if passes == self.max_passes or not beyond.any():
+                break
+            values, weights = values[~beyond], weights[~beyond]
+        return passes, weights.sum(), total - weights.sum(), mean, deviation
 
     def across_tasks(self, counts: DataFrame) -> DataFrame:
         offset = F.col("num_value") - F.col("mean_value")

@@ -4,9 +4,10 @@ Each second holds a signal's latest sample of that day, however old, even from b
 one-second grid is never built: the timeline gets a row only where a sample takes effect.
 
 A narrow first pass reduces the readings to one row per sensor and day, which settles each day's span
-and the tag that supplies each signal. A second pass picks those tags' lines and partitions them, once
-for both aligning and classifying. Days that the first pass found flooded, by a fast logger or by
-repeated lines, are reduced to one line per second beforehand, so that none can overload a task.
+and the tag that supplies each signal. A second pass shuffles the lines by unit and day, once for both
+aligning and classifying and whether or not the runs can be broadcast. Days that the first pass found
+flooded, by a fast logger or by repeated lines, are reduced to one line per second beforehand, so that
+none can overload a task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.literals import constant
+from sojourn.functions.literals import constant, translated
+from sojourn.functions.names import column_names
 from sojourn.functions.times import DAY_S, at_second, effective_second, second_of_day
 from sojourn.functions.values import blank_to_null, nan_to_null, parse_number, recode_valve
 from sojourn.operators.runs import run_days
@@ -37,6 +39,9 @@ FLOOD_LINES = 2 * DAY_S
 # Identifies a series of an aligned timeline. Windows over these columns need no further shuffle.
 ALIGNED_SERIES = (*LANE, "run_id")
 
+# Columns that a frame or timeline has besides its signals.
+_RESERVED = (*ALIGNED_SERIES, "code", "plant_no", "ts", "second", "last_second", "present", "sampled")
+
 
 @dataclass(frozen=True)
 class Alignment:
@@ -87,6 +92,25 @@ def day_grids(readings: DataFrame, tags: DataFrame, signals: Sequence[str] = SIG
     )
 
 
+def run_windows(runs: DataFrame, grids: DataFrame, until_latest: bool = False) -> DataFrame:
+    """Per run and day, the seconds from ``window_start`` to ``window_end`` in both it and its ``day_grids``."""
+    window = {
+        "window_start": F.greatest("first_second", "grid_start"),
+        "window_end": F.least("last_second", "latest_end" if until_latest else "grid_end"),
+    }
+    windows = run_days(runs).join(grids, list(UNIT_DAY)).withColumns(window)
+    return windows.where("window_start <= window_end").drop("first_second", "last_second")
+
+
+def with_signal_columns(tags: DataFrame, signals: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``tags`` with each of ``signals`` renamed to a column that a timeline can have, and those names.
+
+    Other tags lose their name but stay, as they too can cut a day short.
+    """
+    columns = column_names(signals, _RESERVED)
+    return tags.withColumn("signal_name", translated("signal_name", columns)), columns
+
+
 def align_runs(
     readings: DataFrame,
     tags: DataFrame,
@@ -94,6 +118,7 @@ def align_runs(
     alignment: Alignment = STANDARD_ALIGNMENT,
     signals: Sequence[str] = SIGNALS,
     required: Sequence[str] = (),
+    sample_times: bool = False,
 ) -> DataFrame:
     """The timeline of every run, cut to the run and to each day's grid.
 
@@ -103,10 +128,12 @@ def align_runs(
         runs: as from ``usable_runs``. Overlapping runs each get their rows.
         alignment: how the ends of a day are treated.
         signals: the signals to give a column. One that wasn't logged on a day is null there.
-        required: days that lack one of these are left out before their samples are shuffled.
+        required: days that lack one of these are left out.
+        sample_times: add ``sampled``, for each of ``signals`` the second of the day in which the sample
+            behind its value fell, or null before the first.
     """
     spans = _held_spans(readings, tags, runs, signals, required, alignment.until_latest)
-    return _settle(spans, signals, F.lit(alignment.zero_fill))
+    return _settle(spans, signals, F.lit(alignment.zero_fill), *["sampled"] * sample_times)
 
 
 def align_runs_each_way(
@@ -146,14 +173,13 @@ def _held_spans(
 ) -> DataFrame:
     """Per run, the spans between samples, with the ``held_<slot>`` columns of ``_hold_values``."""
     grids = day_grids(readings, tags, signals).where(are_present(*required))
-    windows = checkpointed(_run_windows(runs, grids, until_latest))
+    windows = checkpointed(_in_lanes(run_windows(runs, grids, until_latest)))
     strategy = join_strategy(windows)
 
-    lanes = windows.where("run_id = lane")
-    held = _hold_values(_lines_per_lane(readings, lanes, strategy), lanes, signals)
-    run_windows = windows.drop("suppliers", "lane_end", "flooded")
+    lanes = windows.where("opens_lane")
+    held = _hold_values(_lines_per_lane(readings.where(is_on_day()), lanes, strategy), signals)
     return (
-        held.join(run_windows.hint(strategy), list(LANE))
+        held.join(windows.hint(strategy), list(LANE))
         .where("second <= window_end AND (next_second IS NULL OR next_second > window_start)")
         .withColumns(
             {
@@ -164,82 +190,104 @@ def _held_spans(
     )
 
 
-def _run_windows(runs: DataFrame, grids: DataFrame, until_latest: bool) -> DataFrame:
-    """Per run and day, the seconds in both the run and the grid. A lane is named after its least run."""
-    window = {
-        "window_start": F.greatest("first_second", "grid_start"),
-        "window_end": F.least("last_second", "latest_end" if until_latest else "grid_end"),
-    }
-    by_start = Window.partitionBy(*UNIT_DAY).orderBy("window_start", "run_id")
-    lane = Window.partitionBy(*UNIT_DAY, F.expr(f"(turn - 1) div {RUNS_PER_LANE}"))
+def _in_lanes(windows: DataFrame) -> DataFrame:
+    """Deal each day's ``run_windows`` out to lanes. The first of each lane has ``opens_lane`` set."""
+    day = Window.partitionBy(*UNIT_DAY)
+    lane_end = F.max("window_end").over(Window.partitionBy(*UNIT_DAY, "lane"))
     return (
-        run_days(runs)
-        .join(grids, list(UNIT_DAY))
-        .withColumns(window)
-        .where("window_start <= window_end")
-        .withColumn("turn", F.row_number().over(by_start))
+        windows.withColumn("turn", F.row_number().over(day.orderBy("window_start", "run_id")) - 1)
+        .withColumn("lane", _lane(F.expr(f"turn div {RUNS_PER_LANE}")))
         .select(
-            "run_id",
-            *UNIT_DAY,
-            *window,
-            "plant_no",
-            "present",
-            "suppliers",
-            "grid_end",
+            *("run_id", "code", *LANE, "window_start", "window_end"),
+            *("plant_no", "present", "suppliers", "grid_end"),
+            F.expr(f"turn % {RUNS_PER_LANE} = 0 AS opens_lane"),
             F.expr(f"most_lines > {FLOOD_LINES} AS flooded"),
-            F.min("run_id").over(lane).alias("lane"),
-            at_second("log_day", F.max("window_end").over(lane)).alias("lane_end"),
+            at_second("log_day", lane_end).alias("lane_end"),
         )
     )
 
 
+def _lane(number: Column) -> Column:
+    """The name of one of a unit's lanes. A line can tell that of the first without looking anything up."""
+    return F.concat_ws(":", number, "code")
+
+
 def _lines_per_lane(readings: DataFrame, lanes: DataFrame, strategy: str) -> DataFrame:
-    """The suppliers' lines up to each lane's end, with the ``slot`` of their signal."""
+    """Each lane's lines with the ``slot`` of their signal, and a row without one, partitioned by lane.
+
+    If the lanes can be broadcast, lines are picked before they are shuffled. Otherwise they go straight to
+    their day's first lane and are picked there. Only flooded days and further lanes take a detour.
+    """
+    lines = readings.selectExpr(*SENSOR_DAY, "ts", "seq", "coalesce(raw_value, '') AS text")
+
+    def partitioned(rows: DataFrame) -> DataFrame:
+        return spread(rows.unionByName(lanes.select(*LANE), allowMissingColumns=True), *LANE)
+
+    if strategy == "broadcast":
+        return partitioned(_picked_early(lines, lanes, strategy).drop("tag_id"))
+
+    first_lane = _lane(F.lit(0))
+    direct = lines.withColumn("lane", first_lane).drop("code")
+    detours = lanes.where(F.col("flooded") | (F.col("lane") != first_lane))
+    if not detours.isEmpty():
+        detour_strategy = join_strategy(detours)
+        direct = direct.join(detours.hint(detour_strategy), list(LANE), "left_anti")
+        direct = direct.unionByName(_picked_early(lines, detours, detour_strategy).drop("slot"))
+    return _picked(partitioned(direct).join(lanes.hint(strategy), list(LANE)))
+
+
+def _picked_early(lines: DataFrame, lanes: DataFrame, strategy: str) -> DataFrame:
+    """The ``_picked`` lines of ``lanes``; of a flooded one only the latest per signal and second."""
 
     def lines_of(some_lanes: DataFrame) -> DataFrame:
-        suppliers = some_lanes.selectExpr(
-            "code", *LANE, "lane_end", "posexplode(suppliers) AS (slot, tag_id)"
-        )
-        return (
-            readings.where(is_on_day())
-            .join(suppliers.hint(strategy), list(SENSOR_DAY))
-            .where("ts <= lane_end")
-            .selectExpr(*LANE, "slot", "ts", "seq", "coalesce(raw_value, '') AS text")
-        )
+        return _picked(lines.join(some_lanes.hint(strategy), list(UNIT_DAY)))
 
     flooded = lanes.where("flooded")
     if flooded.isEmpty():
         return lines_of(lanes)
     latest_per_second = (
         lines_of(flooded)
-        .groupBy(*LANE, "slot", effective_second("ts"))
+        .groupBy(*LANE, "tag_id", "slot", effective_second("ts"))
         .agg(F.max(F.struct("ts", "seq", "text")).alias("latest"))
-        .select(*LANE, "slot", "latest.*")
+        .select(*LANE, "tag_id", "slot", "latest.*")
     )
     return lines_of(lanes.where("NOT flooded")).union(latest_per_second)
 
 
-def _hold_values(lines: DataFrame, lanes: DataFrame, signals: Sequence[str]) -> DataFrame:
+def _picked(lines: DataFrame) -> DataFrame:
+    """Of lines that were joined to a lane, those of its suppliers up to its end."""
+    slotted = lines.withColumn("slot", F.expr("int(array_position(suppliers, tag_id)) - 1"))
+    needed = slotted.where("ts IS NULL OR ts <= lane_end AND slot >= 0")
+    return needed.select(*LANE, "tag_id", "slot", "ts", "seq", "text")
+
+
+def _hold_values(lines: DataFrame, signals: Sequence[str]) -> DataFrame:
     """One row per lane and second in which a sample takes effect, and one for the start of the day.
 
     ``held_<slot>`` is null until the signal's first sample. An unreadable sample is carried as NaN
     or empty text, so that the forward fill doesn't revive the value before it.
     """
-    steps = spread(lines.unionByName(lanes.select(*LANE), allowMissingColumns=True), *LANE).withColumns(
+    steps = lines.withColumns(
         {
             "second": F.zeroifnull(effective_second("ts")),
             "number": F.coalesce(parse_number(F.col("text")), F.lit(float("nan"))),
+            "sample_second": second_of_day("ts"),
         }
     )
     ordered = Window.partitionBy(*LANE).orderBy("ts", "seq")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sources = ["text" if name in STATE_SIGNALS else "number" for name in signals]
+
+    def latest(source: str, slot: int) -> Column:
+        return F.expr(f"last(IF(slot = {slot}, {source}, NULL), true)").over(so_far)
+
     held = [
-        F.expr(f"last(IF(slot = {slot}, {source}, NULL), true)").over(so_far).alias(f"held_{slot}")
-        for slot, source in enumerate(sources)
+        latest("text" if name in STATE_SIGNALS else "number", slot).alias(f"held_{slot}")
+        for slot, name in enumerate(signals)
     ]
+    sampled = F.array(*[latest("sample_second", slot) for slot in range(len(signals))]).alias("sampled")
     next_second = F.lead("second").over(ordered).alias("next_second")
-    return steps.select(*LANE, "second", next_second, *held).where("next_second IS DISTINCT FROM second")
+    steps = steps.select(*LANE, "second", next_second, sampled, *held)
+    return steps.where("next_second IS DISTINCT FROM second")
 
 
 def _settle(spans: DataFrame, signals: Sequence[str], zero_fill: Column, *keep: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import at_second
+from sojourn.functions.times import at_second, epoch_hour
 from sojourn.operators.alignment import UNIT_DAY, day_grids
 from sojourn.operators.catalog import resolve_tags
 from sojourn.operators.classify import classify_frames, flag_matrix, flag_seconds, readiness
@@ -12,7 +12,7 @@ from sojourn.operators.intervals import track_flags
 from sojourn.operators.nearest import join_nearest
 from sojourn.operators.runs import assess_runs, unit_plants
 from sojourn.operators.samples import clean_samples, hold_per_second, latest_lines, numeric_samples
-from sojourn.operators.scaling import lookup_side
+from sojourn.operators.scaling import join_lookup
 from sojourn.operators.timeline import to_timeline
 from sojourn.operators.totals import distinct_intervals, rule_activity, summarise_dwell, total_intervals
 from sojourn.rules import in_categories, route_by_plant
@@ -125,7 +125,7 @@ def plant_rule_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dwell time per run and rule, with each unit classified under the rule set of its plant."""
     tables = PlantTables(spark, sf_dir)
     rules = route_by_plant({no: tables.rules(name) for no, name in RULE_SET_OF_PLANT.items()})
-    frames = tables.frames.join(lookup_side(unit_plants(tables["equipment"])), "code")
+    frames = join_lookup(tables.frames, unit_plants(tables["equipment"]), ["code"], epoch_hour("ts"))
     intervals = classify_frames(frames, rules, keep=["plant_no"])
     return total_intervals(intervals, "run_id", "rule_id", "plant_no", "rule_set")
 

@@ -1,10 +1,14 @@
 """Production runs: their plant, whether they can be analysed, and the days they touch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import DAY_S, day_of, effective_second, second_of_day
 
+PLANTS = (3, 4)
+
 
 def unit_plants(equipment: DataFrame) -> DataFrame:
     """``code`` and ``plant_no`` of every unit: 4 for exactly ``P04``, and 3 for anything else."""
@@ -49,6 +53,11 @@ def run_days(runs: DataFrame) -> DataFrame:
     )
 
 
+def first_run_day(runs: DataFrame) -> date | None:
+    """The day on which the earliest of ``runs`` starts. No older data can affect them."""
+    return runs.agg(day_of(F.min("op_start"))).first()[0]
+
+
 def runs_touching(runs: DataFrame, unit_days: DataFrame) -> DataFrame:
     """The usable runs that touch a ``code`` and ``log_day`` of ``unit_days``."""
     touched = unit_days.select("code", "log_day").distinct()

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import at_second, day_of, effective_second, second_of_day
+from sojourn.functions.times import at_second, day_of, effective_second, epoch_hour, second_of_day
 from sojourn.functions.values import blank_to_null, parse_number, recode_valve
-from sojourn.operators.scaling import lookup_side, spread
+from sojourn.operators.scaling import join_lookup, spread
 from sojourn.signals import STATE_SIGNALS
 
 SENSOR_DAY = ("code", "log_day", "tag_id")
@@ -48,7 +48,7 @@ def clean_samples(readings: DataFrame, tags: DataFrame) -> DataFrame:
     shuffle, so a caller that needs only numbers gets a hash aggregation without text.
     """
     return (
-        _typed_lines(readings, tags)
+        typed_lines(readings, tags)
         .groupBy(*SENSOR_DAY, "ts", "signal_name")
         .agg(
             F.max_by("num_value", "seq").alias("num_value"),
@@ -74,7 +74,7 @@ def hold_per_second(readings: DataFrame, tags: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("ts", "seq", "num_value")).alias("sample")
     steps = (
-        _typed_lines(readings, tags)
+        typed_lines(readings, tags)
         .groupBy(*SENSOR_DAY, effective_second("ts").alias("second"))
         .agg(latest)
     )
@@ -94,14 +94,11 @@ def hold_per_second(readings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def _typed_lines(readings: DataFrame, tags: DataFrame) -> DataFrame:
+def typed_lines(readings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The lines of ``tags`` that are on their day, with ``signal_name``, ``num_value`` and ``state_value``."""
     raw, name = F.col("raw_value"), F.col("signal_name")
     is_state = name.isin(*STATE_SIGNALS)
     state = F.when(name == "valve", recode_valve(raw)).when(is_state, raw)
-    return (
-        readings.where(is_on_day())
-        .join(lookup_side(tags), "tag_id")
-        .withColumns(
-            {"num_value": parse_number(F.when(~is_state, raw)), "state_value": blank_to_null(state)}
-        )
+    return join_lookup(readings.where(is_on_day()), tags, ["tag_id"], epoch_hour("ts")).withColumns(
+        {"num_value": parse_number(F.when(~is_state, raw)), "state_value": blank_to_null(state)}
     )

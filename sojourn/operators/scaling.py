@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.times import floor_div
 from sojourn.scratch import checkpointed, shuffle_partitions
-from sojourn.session import SPLIT_BUSY_KEYS
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -21,24 +20,37 @@ def join_strategy(lookup: DataFrame) -> str:
 
     Spark's own estimate starts from file sizes, and sensor data compresses so well that it may
     broadcast the samples rather than the lookup table.
-
-    A larger table is shuffled, and adaptive execution splits the partitions of busy keys. By default it
-    refuses to where the next step would need a new shuffle. So ``SPLIT_BUSY_KEYS`` is turned on here,
-    unless the session has a value for it.
     """
-    if fits_broadcast(lookup):
-        return "broadcast"
-    settings = lookup.sparkSession.conf
-    settings.set(SPLIT_BUSY_KEYS, settings.get(SPLIT_BUSY_KEYS, "true"))
-    return "shuffle_hash"
+    return "broadcast" if fits_broadcast(lookup) else "shuffle_hash"
 
 
 def lookup_side(lookup: DataFrame) -> DataFrame:
-    """``lookup`` computed once and hinted with its ``join_strategy``."""
+    """``lookup`` computed once and hinted with its ``join_strategy``. For busy keys use ``join_lookup``."""
     lookup = checkpointed(lookup)
     return lookup.hint(join_strategy(lookup))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may have most, to a table with a row per key.
+
+    The table is broadcast if it ``fits_broadcast``. Otherwise each key's rows are split by ``salt``, such
+    as their hour, and every piece that occurs gets a copy of the key's row.
+    """
+    lookup = checkpointed(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("salt", F.xxhash64(salt))
+    copies = salted.select(*keys, "salt").distinct().join(lookup.hint("shuffle_hash"), list(keys))
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
+
+
+def hash_salt(column: str, pieces: int = 1_024) -> Column:
+    """A salt for ``join_lookup`` from a column that varies within a key."""
+    return F.pmod(F.xxhash64(column), F.lit(pieces))
+
+
 def splittable(totals: DataFrame, *keys: str) -> DataFrame:
     """An aggregate by ``keys``, prepared for being joined back to rows of which one key may have most.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.paths import DAY_KEY
+from sojourn.functions.times import epoch_hour
 from sojourn.operators.runs import unit_plants
 from sojourn.operators.samples import SENSOR_DAY, is_on_day
-from sojourn.operators.scaling import lookup_side
+from sojourn.operators.scaling import join_lookup
 from sojourn.scratch import staged
 from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
@@ -84,7 +85,7 @@ class LandingZone:
 
 def of_own_plant(landed: DataFrame, equipment: DataFrame) -> DataFrame:
     """The landed readings that were filed under their unit's plant. Others never count in a report."""
-    return landed.join(lookup_side(unit_plants(equipment)), ["code", "plant_no"], "left_semi")
+    return join_lookup(landed, unit_plants(equipment), ["code", "plant_no"], epoch_hour("ts"), "left_semi")
 
 
 def merge_samples(readings: DataFrame, samples: KeyedTable) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from sojourn.analytics import fleet, run_checks
 from sojourn.analytics import queries as analytics
@@ -14,7 +15,7 @@ from sojourn.learning import limits
 from sojourn.learning import queries as learning
 from sojourn.operators import alignment
 from sojourn.operators import queries as operators
-from sojourn.operators.samples import numeric_samples
+from sojourn.operators.samples import typed_lines
 from sojourn.operators.scaling import with_positions
 from sojourn.plans import queries as plans
 from sojourn.scratch import new_scratch_path, staged
@@ -22,7 +23,7 @@ from sojourn.session import SPLIT_BUSY_KEYS
 from sojourn.sinks.layout import narrowed
 from sojourn.streaming.live_tables import received_lines
 from tests.builders import reading_rows, table
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
 
 def plan_of(result):
@@ -33,35 +34,37 @@ def steps_of(result):
     return Counter(re.findall(r"^[ :+*()\d-]*(\w+)", plan_of(result), re.MULTILINE))
 
 
-@pytest.fixture
-def configure(spark):
-    """Changes session settings for one test. None unsets a setting."""
-    before = {}
-
-    def set_value(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-    yield set_value
-    for name, value in before.items():
-        set_value(name, value)
-
-
 def test_all_rules_share_one_scan_and_one_shuffle(spark, given_plant):
     steps = steps_of(operators.evaluate_rule_sets(spark, given_plant))
     assert (steps["FileScan"], steps["Exchange"]) == (1, 1)
     assert not any(re.search("Join|Cartesian|Python|Arrow|Pandas", step) for step in steps)
 
 
-def test_classifying_aligned_readings_needs_no_further_shuffle(spark, given_plant):
+def shuffles_above_scans(result):
+    """For each scan of a file, how many exchanges lie between it and the result."""
+
+    def below(node, shuffles):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet"):
+            yield shuffles
+        for number in range(children.size()):
+            yield from below(children.apply(number), shuffles + (name == "Exchange"))
+
+    return list(below(result._jdf.queryExecution().executedPlan().initialPlan(), 0))
+
+
+def test_classifying_aligned_readings_needs_no_further_shuffle(spark, given_plant, configure):
     intervals = plans.dwell_intervals(spark, given_plant)
     steps = steps_of(intervals)
     assert (steps["FileScan"], steps["Exchange"]) == (1, 1)
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition|landed_at", plan_of(intervals))
 
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(SPLIT_BUSY_KEYS, None)
+    settings = spark.conf.getAll
+    assert shuffles_above_scans(plans.dwell_intervals(spark, given_plant)) == [1]
+    assert spark.conf.getAll == settings
+
 
 def test_a_rule_reads_only_its_own_signals(spark, given_plant):
     plan = plan_of(operators.cooling_water_intervals(spark, given_plant))
@@ -78,24 +81,24 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_plant
 
 def test_a_busy_sensor_is_split_when_the_catalog_is_too_large_to_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    configure(SPLIT_BUSY_KEYS, None)
+    configure("spark.sql.adaptive.enabled", "false")
     readings = spark.range(0, 20_000, numPartitions=8).selectExpr(
         "'101' AS code",
         "DATE '2024-03-10' AS log_day",
         "IF(id % 10 = 0, string(id % 500), 'busy') AS tag_id",
-        "TIMESTAMP_NTZ '2024-03-10 00:00:00' + INTERVAL 1 SECOND * id AS ts",
+        "TIMESTAMP_NTZ '2024-03-10 00:00:00' + INTERVAL 4 SECONDS * id AS ts",
         "id AS seq",
         "'1' AS raw_value",
     )
     tags = table(spark, "tag_id string, signal_name string", [("busy", "temp1")])
-    samples = numeric_samples(readings, tags)
-    assert len(samples.collect()) == 18_000
-    assert "skew=true" in plan_of(samples)
+    per_task = [lines for _, lines in rows_of(typed_lines(readings, tags).groupBy(spark_partition_id()).count())]
+    assert sum(per_task) == 18_000
+    assert max(per_task) < 18_000 / 3
 
 
-def test_flooded_days_give_the_same_frames(spark, awkward_plant, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_flooded_days_give_the_same_frames(spark, awkward_plant, monkeypatch, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     monkeypatch.setattr(alignment, "FLOOD_LINES", 50)
     frames = plans.prepare_frame(spark, awkward_plant)
     assert "partial_max" in plan_of(frames)
