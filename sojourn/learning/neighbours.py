@@ -1,25 +1,24 @@
 """Finding each run's most similar runs without comparing all pairs.
 
-Profile space is cut into cells of similar population by a k-d tree. A run first searches its own
-cell, which tells it how far its neighbours can be at most. It then searches only those other cells
-that reach into that radius, so nothing nearer can be missed.
+Profile space is cut into cells like a k-d tree, one level per Spark pass, until every cell is small. A run
+first searches its own cell, which tells it how far its neighbours can be at most. It then searches only
+those other cells that reach into that radius, so nothing nearer can be missed. The tree is a table per
+level and is never held in one place.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.operators.scaling import lookup_side, spread
-from sojourn.scratch import checkpointed
+from sojourn.learning.profiles import profile_matrix
+from sojourn.operators.scaling import hash_salt, join_lookup, spread
+from sojourn.scratch import checkpointed, written
 
 CELL_RUNS = 1_024
-MAX_CELLS = 16_384
-SAMPLES_PER_CELL = 16
 
 # How many distances a task holds at a time.
 _DISTANCES_AT_ONCE = 1 << 22
@@ -42,15 +41,14 @@ def nearest_runs(profiles: DataFrame, count: int = 5, stretch: float = 1.0) -> D
         .agg(F.collect_list("run_id").alias("others"))
         .where(F.size("others") > count)
     )
-    twins = profiles.join(lookup_side(crowds), "profile").selectExpr(
+    twins = join_lookup(profiles, crowds, ["profile"], hash_salt("run_id")).selectExpr(
         "run_id", "explode(others) AS other_run_id", "0D AS distance"
     )
 
-    tree = _fit_tree(stand_ins)
-    members = _visit_cells(stand_ins.selectExpr("run_id", "profile", "0D AS radius"), tree, home=True)
+    members, levels = _cut_into_cells(stand_ins)
     at_home = checkpointed(_search(members, members, count))
     radius = F.coalesce(F.get("distances", count - 1), F.lit(math.inf)) / stretch
-    visitors = _visit_cells(at_home.select("run_id", "profile", radius.alias("radius")), tree, home=False)
+    visitors = _other_cells_in_reach(at_home.select("run_id", "profile", radius.alias("radius")), levels)
     found = at_home.union(_search(visitors, members, count)).selectExpr(
         "run_id", "inline(arrays_zip(others, distances)) AS (other_run_id, distance)"
     )
@@ -65,68 +63,51 @@ def nearest_runs(profiles: DataFrame, count: int = 5, stretch: float = 1.0) -> D
     )
 
 
-@dataclass(frozen=True)
-class _Split:
-    """A node of the tree. Points with ``point[axis] <= cut`` lie below; a leaf is a cell number."""
-
-    axis: int
-    cut: float
-    below: "_Split | int"
-    above: "_Split | int"
-
-
-def _fit_tree(points: DataFrame) -> _Split | int:
-    """The tree for a sample of bounded size. The sample shapes the cells, not the result."""
-    total = points.count()
-    wanted = min(math.ceil(total / CELL_RUNS), MAX_CELLS) * SAMPLES_PER_CELL
-    drawn = points.where(F.pmod(F.xxhash64("run_id"), F.lit(max(total, 1))) < wanted)
-    sample = np.array(sorted(row.profile for row in drawn.select("profile").take(2 * wanted)))
-    cell_numbers = iter(range(len(sample) + 1))
-
-    def grow(part: np.ndarray) -> _Split | int:
-        if len(part) <= SAMPLES_PER_CELL or not np.ptp(part, axis=0).any():
-            return next(cell_numbers)
-        axis = int((part - part[0]).var(axis=0).argmax())
-        values, repeats = np.unique(part[:, axis], return_counts=True)
-        last_below = np.abs(repeats.cumsum()[:-1] - len(part) / 2).argmin()
-        is_below = part[:, axis] <= values[last_below]
-        cut = float(values[last_below : last_below + 2].mean())
-        return _Split(axis, cut, grow(part[is_below]), grow(part[~is_below]))
-
-    return grow(sample)
-
-
-def _visit_cells(runs: DataFrame, tree: _Split | int, home: bool) -> DataFrame:
-    """Each run with its ``home`` cell, or else with every other ``cell`` within its ``radius``."""
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, cells = _descend(tree, _matrix(batch["profile"]), batch["radius"].to_numpy(), home)
-            yield batch.select(["run_id", "profile"]).take(rows).append_column("cell", pa.array(cells))
-
-    return runs.mapInArrow(visit, "run_id long, profile array<double>, cell long")
-
-
-def _descend(
-    tree: _Split | int, points: np.ndarray, radius: np.ndarray, home: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and cell numbers for ``_visit_cells``. ``gaps`` are a point's distances to a node per axis."""
-    found_rows, found_cells = [], []
-    pending = [(tree, np.arange(len(points)), np.zeros_like(points), np.ones(len(points), bool))]
-    while pending:
-        node, rows, gaps, is_home = pending.pop()
-        if isinstance(node, int):
-            found_rows.append(rows[is_home == home])
-            found_cells.append(np.full(len(found_rows[-1]), node))
-            continue
-        offset = points[rows, node.axis] - node.cut
-        for child, inside in ((node.below, offset <= 0), (node.above, offset > 0)):
-            child_gaps = gaps.copy()
-            child_gaps[~inside, node.axis] = offset[~inside]
-            near = inside | (np.linalg.norm(child_gaps, axis=1) < radius[rows])
-            if near.any():
-                pending.append((child, rows[near], child_gaps[near], (is_home & inside)[near]))
-    return np.concatenate(found_rows), np.concatenate(found_cells)
+def _cut_into_cells(runs: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each run with its ``cell``, and the splits of each level of the tree.
+
+    A cell is named by the sides taken to reach it. One that is too large is split on its most varied
+    ``axis``, at the mean: most shares are zero, so the median would often be the least value.
+    """
+    members, levels = runs.selectExpr("run_id", "profile", "'' AS cell"), []
+    axes = range(runs.agg(F.coalesce(F.max(F.size("profile")), F.lit(1))).first()[0])
+    options = ", ".join(
+        f"IF(min({v}) < max({v}), struct(var_pop({v}) AS spread, {axis} AS axis, "
+        f"IF(avg({v}) < max({v}), greatest(avg({v}), min({v})), min({v})) AS cut), NULL)"
+        for axis in axes
+        for v in [f"profile[{axis}]"]
+    )
+    while True:
+        cells = members.groupBy("cell").agg(F.expr(f"IF(count(*) > {CELL_RUNS}, array_max(array({options})), NULL) s"))
+        splits = checkpointed(cells.where("s IS NOT NULL").select("cell", "s.axis", "s.cut"))
+        if splits.isEmpty():
+            return members, levels
+        levels.append(splits)
+        side = "CASE WHEN axis IS NULL THEN '' WHEN profile[axis] > cut THEN '1' ELSE '0' END"
+        split = join_lookup(members, splits, ["cell"], hash_salt("run_id"), "left")
+        members = written(split.selectExpr("run_id", "profile", f"cell || {side} AS cell"))
+
+
+def _other_cells_in_reach(runs: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Each run with every ``cell`` but its own that reaches into its ``radius``.
+
+    Runs descend the tree level by level. ``gaps`` are a run's distances from a cell along each axis.
+    """
+    visits = runs.selectExpr("*", "'' AS cell", "transform(profile, share -> 0D) AS gaps", "true AS is_home")
+    for splits in levels:
+        children = (
+            join_lookup(visits, splits, ["cell"], hash_salt("run_id"), "left")
+            .selectExpr("*", "explode(IF(axis IS NULL, array(''), array('0', '1'))) AS side")
+            .selectExpr("*", "side IN ('', IF(profile[axis] > cut, '1', '0')) AS is_inside")
+            .selectExpr(
+                *runs.columns,
+                "cell || side AS cell",
+                "IF(is_inside, gaps, transform(gaps, (gap, a) -> IF(a = axis, profile[a] - cut, gap))) AS gaps",
+                "is_home AND is_inside AS is_home",
+            )
+        )
+        visits = written(children.where("sqrt(aggregate(gaps, 0D, (sum, gap) -> sum + gap * gap)) < radius"))
+    return visits.where("NOT is_home").select("run_id", "profile", "cell")
 
 
 def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
@@ -151,8 +132,8 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
 
 def _nearest_among(seekers: pa.Table, others: pa.Table, count: int) -> Iterator[tuple]:
     """For each seeker, the ids of its nearest ``others`` and their distances, nearest first."""
-    ids, points = seekers["run_id"].to_numpy(), _matrix(seekers["profile"].combine_chunks())
-    other_ids, other_points = others["run_id"].to_numpy(), _matrix(others["profile"].combine_chunks())
+    ids, points = seekers["run_id"].to_numpy(), profile_matrix(seekers["profile"].combine_chunks())
+    other_ids, other_points = others["run_id"].to_numpy(), profile_matrix(others["profile"].combine_chunks())
     lengths = (other_points**2).sum(axis=1)
     shortlist, step = min(count + 1, len(others)), max(_DISTANCES_AT_ONCE // len(others), 1)
     for start in range(0, len(seekers), step):
@@ -163,7 +144,3 @@ def _nearest_among(seekers: pa.Table, others: pa.Table, count: int) -> Iterator[
             order = found.argsort()
             order = order[found_ids[order] != own_id][:count]
             yield found_ids[order], found[order]
-
-
-def _matrix(profiles: pa.ListArray) -> np.ndarray:
-    return profiles.flatten().to_numpy().reshape(len(profiles), -1)

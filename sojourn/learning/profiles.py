@@ -1,9 +1,11 @@
 """Describing a run by its mix of conditions, and finding the recurring mixes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.literals import constant
@@ -11,11 +13,11 @@ from sojourn.functions.values import rule_category
 from sojourn.rules import STANDARD_CATEGORIES
 from sojourn.scratch import checkpointed
 
-# Starting centres are chosen on at most this many profiles, as the best of this many attempts.
-SEEDING_PROFILES = 4_096
-SEEDING_ATTEMPTS = 24
+# So many independent starts of k-means share every pass over the profiles.
+ATTEMPTS = 24
 
-MAX_ITERATIONS = 100
+# Squared distances that agree this closely differ by floating-point error only.
+_TIE_TOLERANCE = 1e-12
 
 
 def run_profiles(summaries: DataFrame, categories: Sequence[str] = tuple(STANDARD_CATEGORIES)) -> DataFrame:
@@ -29,94 +31,137 @@ def run_profiles(summaries: DataFrame, categories: Sequence[str] = tuple(STANDAR
     return known.groupBy("run_id").agg(F.expr(f"array({shares}) AS profile"))
 
 
+def profile_matrix(profiles: pa.ListArray) -> np.ndarray:
+    """An Arrow column of profiles as the rows of a matrix."""
+    return profiles.flatten().to_numpy().reshape(len(profiles), -1)
+
+
 def cluster_profiles(profiles: DataFrame, groups: int = 5, unsettled_share: float = 0.005) -> DataFrame:
     """Divide runs into ``groups`` by k-means, giving ``cluster_id`` and ``distance`` to its mean.
 
-    Iteration over all runs stops once at most ``unsettled_share`` of them lie nearer to another
-    group's mean. MLlib's k-means starts once, from centres that depend on the partitioning. Here the
-    start is the best of many and depends on the data alone, so equal input gives equal groups.
+    All ``ATTEMPTS`` are seeded from and iterated over all profiles, and a pass returns only sums per
+    group. Iteration ends when, in the best attempt, no group is empty and at most ``unsettled_share`` of the
+    runs lie nearer to another group's mean. Every pass before that lowers its error, so it always does.
+
+    MLlib's k-means starts once, from centres that depend on the partitioning. Here every draw is keyed by
+    a hash of the profile, so equal input gives equal groups.
     """
     profiles = checkpointed(profiles)
-    centres = _starting_centres(profiles, groups)
-    if not len(centres):
+    points = checkpointed(profiles.groupBy("profile").agg(F.count("*").alias("runs")))
+    if points.isEmpty():
         return profiles.selectExpr("run_id", "0 AS cluster_id", "0D AS distance")
 
-    means, _ = _regroup(profiles, centres, centres)
-    for _ in range(MAX_ITERATIONS):
-        next_means, moved_share = _regroup(profiles, centres, means)
-        if moved_share <= unsettled_share or len(next_means) < len(means):
+    centres = _starting_centres(points, groups)
+    state = _regroup(points, centres, centres)
+    while True:
+        following = _regroup(points, centres, state.means)
+        best = int(np.argmax(following.errors <= following.errors.min() * (1 + 1e-9)))
+        if state.all_filled[best] and following.moved_shares[best] <= unsettled_share:
+            return _assigned(profiles, centres[best], state.means[best])
+        centres, state = state.means, following
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """What a pass found, with an entry per attempt.
+
+    Attributes:
+        means: those of the groups. An empty group has the profile that is worst served instead.
+        all_filled: whether no group is empty.
+        moved_shares: the share of runs that are nearer to another centre than to that of their old group.
+        errors: the sum of the runs' squared distances to their nearest centres.
+    """
+
+    means: np.ndarray
+    all_filled: np.ndarray
+    moved_shares: np.ndarray
+    errors: np.ndarray
+
+
+def _starting_centres(points: DataFrame, groups: int) -> np.ndarray:
+    """Centres by attempt, group and axis, from k-means++. There are fewer groups only for lack of profiles.
+
+    A profile is drawn with a chance in proportion to its runs and its squared distance from the centres so
+    far. That is the one whose exponential variate is least when divided by this weight.
+    """
+    drawn: list[np.ndarray] = []
+    while len(drawn) < groups:
+        centres = np.stack(drawn, axis=1) if drawn else None
+
+        def least_waits(batch: pa.RecordBatch, profiles: np.ndarray, attempt: int) -> Iterator[dict]:
+            weights = batch["runs"].to_numpy().astype(float)
+            if centres is not None:
+                weights *= _squared_distances(profiles, centres[attempt]).min(axis=1)
+            if len(rows := np.flatnonzero(weights)):
+                waits = profile_matrix(batch["variates"])[rows, attempt] / weights[rows]
+                yield {"wait": waits.min(), "profile": profiles[rows[waits.argmin()]]}
+
+        uniform = f"(pmod(xxhash64(profile, {len(drawn)}, attempt), {2**52}) + 0.5D) / {2**52}"
+        variates = F.expr(f"transform(sequence(1, {ATTEMPTS}), attempt -> -ln({uniform}))")
+        waits = _per_attempt(points.withColumn("variates", variates), least_waits, "wait double, profile array<double>")
+        found = sorted(waits.groupBy("attempt").agg(F.expr("min(struct(wait, profile)).profile")).collect())
+        if not found:
             break
-        centres, means = means, next_means
+        drawn.append(np.array([profile for _, profile in found]))
+    return np.stack(drawn, axis=1)
+
+
+def _regroup(points: DataFrame, old: np.ndarray, new: np.ndarray) -> _Grouping:
+    """Group the profiles around the ``new`` centres of every attempt, coming from the ``old`` ones."""
+
+    def sums(batch: pa.RecordBatch, profiles: np.ndarray, attempt: int) -> Iterator[dict]:
+        runs, distances = batch["runs"].to_numpy(), _squared_distances(profiles, new[attempt])
+        before, after = _squared_distances(profiles, old[attempt]).argmin(axis=1), distances.argmin(axis=1)
+        least = distances.min(axis=1)
+        has_moved = distances[np.arange(len(runs)), before] > least + _TIE_TOLERANCE
+        terms = np.column_stack([np.ones(len(runs)), has_moved, least, profiles])
+        for group in np.unique(after):
+            rows = np.flatnonzero(after == group)
+            worst = rows[least[rows].argmax()]
+            yield {"group": group, "sums": runs[rows] @ terms[rows], "worst": terms[worst, 2:]}
+
+    totals = ", ".join(f"sum(sums[{place}])" for place in range(3 + new.shape[2]))
+    partial = _per_attempt(points, sums, "group long, sums array<double>, worst array<double>")
+    summed, worst = np.zeros((*new.shape[:2], 3 + new.shape[2])), np.zeros((*new.shape[:2], 1 + new.shape[2]))
+    for *place, own_sums, own_worst in (
+        partial.groupBy("attempt", "group").agg(F.expr(f"array({totals})"), F.max("worst")).collect()
+    ):
+        summed[*place], worst[*place] = own_sums, own_worst
+
+    runs, moved, errors = summed[:, :, :3].sum(axis=1).T
+    is_filled = summed[:, :, :1] > 0
+    spare = worst[np.arange(len(new)), worst[:, :, 0].argmax(axis=1), None, 1:]
+    # Rounding keeps the order of summation from showing in the result.
+    means = (summed[:, :, 3:] / np.maximum(summed[:, :, :1], 1)).round(13)
+    return _Grouping(np.where(is_filled, means, spare), is_filled.all(axis=(1, 2)), moved / runs, errors)
 
-    return profiles.withColumn("cluster_id", _nearest(centres)).select(
-        "run_id", "cluster_id", F.sqrt(F.get(_squared_distances(means), "cluster_id")).alias("distance")
-    )
 
+def _per_attempt(
+    points: DataFrame, reduce: Callable[[pa.RecordBatch, np.ndarray, int], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The few rows that ``reduce`` makes of each batch of points, its profiles and an ``attempt``."""
+    attempts = range(ATTEMPTS)
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    sums = [
-        " + ".join(f"pow(profile[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in centres.tolist()
-    ]
-    return F.expr(f"array({', '.join(sums)})")
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = profile_matrix(batch["profile"])
+            if rows := [{"attempt": a, **row} for a in attempts for row in reduce(batch, profiles, a)]:
+                yield pa.RecordBatch.from_pylist(rows)
 
+    return points.mapInArrow(reduce_batches, f"attempt long, {schema}")
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _assigned(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = profile_matrix(batch["profile"])
+            group = _squared_distances(points, centres).argmin(axis=1).astype(np.int32)
+            distance = np.linalg.norm(points - means[group], axis=1)
+            yield pa.record_batch({"run_id": batch["run_id"], "cluster_id": group, "distance": distance})
 
-def _regroup(profiles: DataFrame, old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the non-empty groups around ``new``, and the share of runs that changed group."""
-    # Rounding keeps the order of summation from showing in the result.
-    mean = ", ".join(f"round(avg(profile[{axis}]), 13)" for axis in range(new.shape[1]))
-    found = sorted(
-        profiles.withColumns({"before": _nearest(old), "after": _nearest(new)})
-        .groupBy("after")
-        .agg(F.expr(f"array({mean})"), F.expr("count_if(before != after)"), F.count("*"))
-        .collect()
-    )
-    _, means, moved, runs = zip(*found)
-    return np.array(means), sum(moved) / sum(runs)
-
-
-def _starting_centres(profiles: DataFrame, groups: int) -> np.ndarray:
-    """Good centres for a priority sample of the distinct profiles (Duffield, Lund and Thorup, 2007)."""
-    uniform = "(pmod(xxhash64(profile), 4294967296) + 1) / 4294967296"
-    drawn = (
-        profiles.groupBy("profile")
-        .count()
-        .selectExpr("profile", "count", f"count / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"), "profile")
-        .take(SEEDING_PROFILES + 1)
-    )
-    least_weight = drawn.pop().priority if len(drawn) > SEEDING_PROFILES else 0
-    points = np.array([row.profile for row in drawn])
-    weights = np.array([max(row["count"], least_weight) for row in drawn], dtype=float)
-    if len(points) <= groups:
-        return points
-
-    random = np.random.default_rng(0)
-    attempts = [_attempt(points, weights, groups, random) for _ in range(SEEDING_ATTEMPTS)]
-    return min(attempts, key=lambda attempt: attempt[1])[0]
-
-
-def _attempt(
-    points: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Centres from one k-means++ start, none of them without points, and their squared error."""
-    chosen, distance = [], np.full(len(points), 2.0)
-    for _ in range(groups):
-        chosen.append(random.choice(len(points), p=weights * distance / (weights @ distance)))
-        distance = np.minimum(distance, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-
-    centres = proposed = points[chosen]
-    for _ in range(MAX_ITERATIONS):
-        labels = ((proposed**2).sum(axis=1) - 2 * points @ proposed.T).argmin(axis=1)
-        members = (labels == np.arange(groups)[:, None]) * weights
-        if not members.any(axis=1).all():
-            break
-        centres, proposed = proposed, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(centres, proposed):
-            break
-    return centres, weights @ ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    return profiles.mapInArrow(assign, "run_id long, cluster_id int, distance double")
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    offsets = points[:, None] - centres
+    return np.einsum("pca,pca->pc", offsets, offsets)

@@ -1,23 +1,24 @@
 """Grouping a unit's sensors that move together: duplicates, mislabelled tags and possible stand-ins.
 
-Samples are reduced to a median per five minutes, so a sensor's history has a size that the calendar
-bounds. Sensors are compared as columns of a matrix within a task, which returns one row per sensor
-and never a list of pairs. A unit with many sensors is cut into tiles, each two tiles are a task, and
-the groups that these tasks find are merged afterwards.
+Samples are reduced to a median per five minutes. A unit's sensors are cut into tiles and its history into
+blocks, and a task compares two tiles over one block, as rows of a small matrix. What it finds for a pair
+are co-moments, which Spark adds up across the blocks. So no task grows with the unit or with its history.
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import epoch_second, floor_div
-from sojourn.operators.scaling import lookup_side, spread
+from sojourn.operators.scaling import join_lookup, spread
 from sojourn.scratch import checkpointed
 
 SENSORS_PER_TILE = 32
+WINDOWS_PER_BLOCK = 8_192
 
 _SENSOR = ["code", "tag_id"]
+_MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy")
 
 
 def group_sensors(
@@ -33,34 +34,10 @@ def group_sensors(
         .groupBy(*_SENSOR, floor_div(epoch_second("ts"), window_s).alias("window"))
         .agg(F.median("num_value").alias("median"))
     )
-    tile_counts = medians.groupBy("code").agg(
-        F.ceil(F.count_distinct("tag_id") / SENSORS_PER_TILE).alias("tiles")
-    )
-    tasks = (
-        medians.join(lookup_side(tile_counts), "code")
-        .selectExpr("*", "pmod(hash(tag_id), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(*medians.columns, "least(own, other) * tiles + greatest(own, other) AS task")
-    )
-
-    def group_within_task(rows: pd.DataFrame) -> pd.DataFrame:
-        sensor_no, tag_ids = pd.factorize(rows["tag_id"], sort=True)
-        window_no, windows = pd.factorize(rows["window"])
-        series = np.full((len(tag_ids), len(windows)), np.nan)
-        series[sensor_no, window_no] = rows["median"]
-
-        leaders = np.arange(len(tag_ids))
-        for sensor in range(1, len(tag_ids)):
-            linked = _correlations(series[sensor], series[:sensor], min_windows) >= min_correlation
-            joined = np.append(leaders[:sensor][linked], sensor)
-            leaders[np.isin(leaders, joined)] = joined.min()
-        return pd.DataFrame({"code": rows["code"].iloc[0], "tag_id": tag_ids, "leader": tag_ids[leaders]})
-
-    links = (
-        spread(tasks, "code", "task")
-        .groupBy("code", "task")
-        .applyInPandas(group_within_task, "code string, tag_id string, leader string")
-    )
-    groups = merge_links(links).withColumnRenamed("leader", "group_tag")
+    pairs = _correlations(_block_moments(medians))
+    links = pairs.where((F.col("n") >= min_windows) & F.col("correlation").between(min_correlation, 2))
+    alone = medians.selectExpr(*_SENSOR, "tag_id AS leader")
+    groups = merge_links(alone.union(links.select(alone.columns))).withColumnRenamed("leader", "group_tag")
     sizes = groups.groupBy("code", "group_tag").agg(F.count("*").alias("group_size"))
     return groups.join(sizes, ["code", "group_tag"]).select(*_SENSOR, "group_tag", "group_size")
 
@@ -84,19 +61,70 @@ def merge_links(links: DataFrame) -> DataFrame:
         )
 
 
-def _correlations(series: np.ndarray, others: np.ndarray, min_windows: int) -> np.ndarray:
-    """Pearson's correlation with each of ``others`` over the windows they share; NaN if undefined."""
-    others = others[:, ~np.isnan(series)]
-    shared = ~np.isnan(others)
-    windows = shared.sum(axis=1, keepdims=True)
-
-    def centred(values: np.ndarray) -> np.ndarray:
+def _block_moments(medians: DataFrame) -> DataFrame:
+    """The ``_MOMENTS`` of each sensor and lesser ``leader`` over the windows that they share in a block."""
+    tile_counts = medians.groupBy("code").agg(
+        F.ceil(F.count_distinct("tag_id") / SENSORS_PER_TILE).alias("tiles")
+    )
+    blocks = medians.withColumn("block", floor_div("window", WINDOWS_PER_BLOCK))
+    tasks = (
+        join_lookup(blocks, tile_counts, ["code"], F.col("block"))
+        .selectExpr("*", "pmod(hash(tag_id), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
+        .selectExpr(*blocks.columns, "own", "other", "least(own, other) * tiles + greatest(own, other) AS task")
+    )
+    key = ["code", "block", "task"]
+    schema = ", ".join(["code string, tag_id string, leader string", *[f"{name} double" for name in _MOMENTS]])
+    return spread(tasks, *key).groupBy(key).applyInArrow(_compare_tiles, schema)
+
+
+def _compare_tiles(rows: pa.Table) -> pa.Table:
+    tag_ids, firsts, sensor_no = np.unique(rows["tag_id"].to_numpy(), return_index=True, return_inverse=True)
+    windows, window_no = np.unique(rows["window"].to_numpy(), return_inverse=True)
+    series = np.full((len(tag_ids), len(windows)), np.nan)
+    series[sensor_no, window_no] = rows["median"].to_numpy()
+
+    own, other = (rows[name].to_numpy()[firsts] for name in ("own", "other"))
+    sensors, leaders = np.nonzero(np.tril(other[:, None] == own, -1))
+    pieces = np.array_split(np.arange(len(sensors)), len(sensors) * len(windows) // 1_000_000 + 1)
+    moments = np.hstack([_moments(series[sensors[piece]], series[leaders[piece]]) for piece in pieces])
+    names = {
+        "code": pa.repeat(rows["code"][0], len(sensors)),
+        "tag_id": pa.array(tag_ids[sensors], pa.string()),
+        "leader": pa.array(tag_ids[leaders], pa.string()),
+    }
+    return pa.table(names | dict(zip(_MOMENTS, moments))).filter(pa.array(moments[0] > 0))
+
+
+def _moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The ``_MOMENTS`` of each row of ``x`` with that of ``y``, where neither is NaN."""
+    shared = ~np.isnan(x) & ~np.isnan(y)
+    count = shared.sum(axis=1)
+
+    def centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Shifting by one of its own values first makes a constant series exactly zero.
         first = np.take_along_axis(values, shared.argmax(axis=1)[:, None], axis=1)
         shifted = np.where(shared, values - first, 0)
-        return np.where(shared, shifted - shifted.sum(axis=1, keepdims=True) / windows, 0)
+        offset = shifted.sum(axis=1) / np.maximum(count, 1)
+        return first[:, 0] + offset, np.where(shared, shifted - offset[:, None], 0)
 
     with np.errstate(all="ignore"):
-        x, y = centred(np.broadcast_to(series[~np.isnan(series)], others.shape)), centred(others)
-        correlation = (x * y).sum(axis=1) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-    return np.where(windows[:, 0] >= min_windows, correlation, np.nan)
+        (mean_x, x), (mean_y, y) = centred(x), centred(y)
+        return np.array([count, mean_x, mean_y, (x * x).sum(axis=1), (y * y).sum(axis=1), (x * y).sum(axis=1)])
+
+
+def _correlations(moments: DataFrame) -> DataFrame:
+    """Per pair, its ``n`` windows and Pearson's ``correlation`` over them; null if a sensor is constant.
+
+    Each block adds its own co-moments and those of its means around the overall means. The means are
+    shifted by the least of them first, so that a constant sensor's spread is exactly zero.
+    """
+    pair = [*_SENSOR, "leader"]
+    blocks, n = Window.partitionBy(pair), F.col("n")
+    shifted = moments.withColumns({v: F.col(f"mean_{v}") - F.min(f"mean_{v}").over(blocks) for v in "xy"})
+    centred = shifted.withColumns(
+        {v: F.col(v) - F.sum(n * F.col(v)).over(blocks) / F.sum(n).over(blocks) for v in "xy"}
+    )
+    spreads = "sqrt(sum(xx + n * x * x)) * sqrt(sum(yy + n * y * y))"
+    return centred.groupBy(pair).agg(
+        F.sum(n).alias("n"), F.expr(f"try_divide(sum(xy + n * x * y), {spreads}) AS correlation")
+    )

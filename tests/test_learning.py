@@ -10,6 +10,7 @@ import pytest
 from sojourn import PlantTables
 from sojourn.definitions import definition
 from sojourn.learning import limits, neighbours, queries, redundancy
+from sojourn.learning import profiles as clustering
 from sojourn.learning.early_warning import overheat_risk
 from sojourn.learning.limits import control_limits, idle_load_split
 from sojourn.learning.linear_models import SCORED_SIGNALS, estimate_signal, score_runs
@@ -53,18 +54,14 @@ def test_similar_runs_are_within_their_stretch(spark, request, folder):
 @pytest.mark.parametrize("size", [0, 1, 4, 600])
 def test_the_neighbour_search_is_exact_across_tiny_cells_and_crowds(spark, monkeypatch, size):
     monkeypatch.setattr(neighbours, "CELL_RUNS", 8)
-    monkeypatch.setattr(neighbours, "SAMPLES_PER_CELL", 2)
     points = np.random.default_rng(1).dirichlet([0.3] * 4, size).round(2)
     points[: size // 3] = [1, 0, 0, 0]
     result = neighbours.nearest_runs(table(spark, PROFILES, enumerate(points.tolist())))
     assert_neighbours(result, pd.DataFrame(points), stretch=1)
 
 
-@pytest.mark.parametrize("folder", ["awkward_plant", "given_plant", "larger_plant"])
-def test_clusters_are_settled_and_explain_the_profiles(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    profiles = profiles_of(folder)
-    found = sorted(rows_of(queries.cluster_run_profiles(spark, folder)))
+def assert_clusters(result, profiles):
+    found = sorted(rows_of(result))
     run_ids, labels, distances = map(np.array, zip(*found))
     assert run_ids.tolist() == profiles.index.tolist()
     assert set(labels) == set(range(5))
@@ -76,6 +73,27 @@ def test_clusters_are_settled_and_explain_the_profiles(spark, request, folder):
     assert (distances**2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("folder", ["awkward_plant", "given_plant", "larger_plant"])
+def test_clusters_are_settled_and_explain_the_profiles(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_clusters(queries.cluster_run_profiles(spark, folder), profiles_of(folder))
+
+
+def test_quality_holds_for_tens_of_thousands_of_distinct_profiles(spark):
+    points = np.random.default_rng(5).dirichlet([0.4] * 4 + [0.1] * 7, 21_000)
+    profiles = table(spark, PROFILES, enumerate(points.tolist()))
+    assert_clusters(cluster_profiles(profiles), pd.DataFrame(points))
+    assert_neighbours(neighbours.nearest_runs(profiles, stretch=1.2), pd.DataFrame(points), stretch=1.2)
+
+
+def test_a_group_that_loses_all_its_runs_is_seeded_again(spark, monkeypatch):
+    far_off = np.tile([[0.5, 0.5], [9.0, 9.0], [-9.0, -9.0]], (clustering.ATTEMPTS, 1, 1))
+    monkeypatch.setattr(clustering, "_starting_centres", lambda points, groups: far_off)
+    rows = [(number, [share, 1 - share]) for number, share in enumerate([0.0, 0.0, 0.5, 1.0])]
+    _, labels, distances = zip(*sorted(rows_of(cluster_profiles(table(spark, PROFILES, rows), groups=3))))
+    assert set(labels) == {0, 1, 2} and not any(distances)
+
+
 def test_clusters_do_not_depend_on_row_order_or_partitioning(spark):
     rows = list(enumerate(np.random.default_rng(2).dirichlet([1] * 3, 300).tolist()))
     first = rows_of(cluster_profiles(table(spark, PROFILES, rows)))
@@ -118,7 +136,9 @@ def test_a_tied_current_split_takes_the_lowest(spark):
     assert_rows(idle_load_split(table(spark, "signal_frames", rows)), [("tied", 1, 2, 0.1, 0.25, 0.175)])
 
 
-def test_chains_of_similar_sensors_are_joined_across_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("windows_per_block", [redundancy.WINDOWS_PER_BLOCK, 5, 1])
+def test_chains_of_similar_sensors_are_joined_across_tiles_and_blocks(spark, monkeypatch, windows_per_block):
+    monkeypatch.setattr(redundancy, "WINDOWS_PER_BLOCK", windows_per_block)
     monkeypatch.setattr(redundancy, "SENSORS_PER_TILE", 3)
     angles = np.arange(12) / 12 * 2 * np.pi
     places = np.random.default_rng(3).permutation(14)
