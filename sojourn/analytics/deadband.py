@@ -1,20 +1,17 @@
 """Deadband compression: keeping a sample only if holding the last kept one would be too far off.
 
-Each verdict depends on the one before, so an ordinary sensor's day is streamed through one task. A
+Each verdict depends on the one before, so an ordinary sensor's day is one fold, in the JVM. A
 flooded day is cut into blocks instead, with the same result:
 
 1. Each block lists the few samples that could be its first kept one, whatever is held on entry, and
    for each of them the value that would be held at the block's end.
 2. A pass over those short lists settles which sample it is in each block, its *anchor*.
-3. Each block is streamed on its own, from its anchor.
+3. Each block is folded on its own, from its anchor.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import MICROS_PER_SECOND, floor_div, micros_between, midnight
@@ -25,6 +22,7 @@ from sojourn.scratch import checkpointed
 
 BLOCK_S = 600
 
+_MASK_BITS = 63
 _BLOCK = [*SENSOR_DAY, "block"]
 _BLOCK_SCHEMA = "code string, log_day date, tag_id string, block long"
 
@@ -88,14 +86,12 @@ def _covers(held: np.ndarray | float, values: np.ndarray, tolerance: float) -> n
 
 
 def _whole_days(samples: DataFrame) -> DataFrame:
-    """The samples partitioned by sensor and day, with ``must_stay`` on each day's first and last."""
-    ordered = Window.partitionBy(*SENSOR_DAY).orderBy("ts")
-    is_end = F.lag("ts").over(ordered).isNull() | F.lead("ts").over(ordered).isNull()
-    return samples.withColumn("must_stay", is_end)
+    """The samples with each sensor's day as one block."""
+    return spread(samples, *SENSOR_DAY).selectExpr("*", "0 AS block", "true AS ends_day")
 
 
 def _anchored_blocks(samples: DataFrame, tolerance: float) -> DataFrame:
-    """The samples from each anchor on, partitioned by block. Anchors and a day's last ``must_stay``."""
+    """The samples from each anchor on, partitioned by block. A day's last one ``ends_day``."""
 
     def list_starts(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("at").fillna({"num_value": np.inf})
@@ -127,24 +123,45 @@ def _anchored_blocks(samples: DataFrame, tolerance: float) -> DataFrame:
         .applyInPandas(pick_anchors, f"{_BLOCK_SCHEMA}, anchor long, last_at long")
     )
     anchored = blocks.join(lookup_side(anchors), _BLOCK).where("at >= anchor")
-    return spread(anchored.selectExpr("*", "at IN (anchor, last_at) AS must_stay"), *_BLOCK)
-
-
-def _keep_needed(pieces: DataFrame, tolerance: float) -> DataFrame:
-    """Stream through pieces of series. Each lies in one partition and its first sample ``must_stay``."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            stays = batch["must_stay"].to_pylist()
-            for index, value in enumerate(batch["num_value"].to_pylist()):
-                if value is None or held is None:
-                    stays[index] |= value is not held
-                else:
-                    stays[index] |= abs(value - held) > tolerance
-                if stays[index]:
-                    held = value
-            yield batch.filter(pa.array(stays))
-
-    rows = pieces.select(*SENSOR_DAY, "ts", "num_value", "must_stay").sortWithinPartitions(*SENSOR_DAY, "ts")
-    return rows.mapInArrow(keep, rows.schema).select("code", "tag_id", "ts", "num_value")
+    return spread(anchored.selectExpr("*", "at = last_at AS ends_day"), *_BLOCK)
+
+
+def _keep_needed(samples: DataFrame, tolerance: float) -> DataFrame:
+    """Fold over each block. Its first sample stays, and so does its last if the block ``ends_day``."""
+    blocks = samples.groupBy(_BLOCK).agg(
+        F.sort_array(F.collect_list(F.struct("ts", "num_value"))).alias("samples"), F.bool_or("ends_day")
+    )
+    judged = blocks.toDF(*_BLOCK, "samples", "ends_day").withColumns(
+        {"masks": _verdicts(F.col("samples"), tolerance), "last": F.expr("IF(ends_day, size(samples) - 1, -1)")}
+    )
+    return (
+        judged.selectExpr("code", "tag_id", "masks", "last", "posexplode(samples) AS (place, sample)")
+        .where(f"getbit(masks[int(place div {_MASK_BITS})], place % {_MASK_BITS}) = 1 OR place = last")
+        .select("code", "tag_id", "sample.*")
+    )
+
+
+def _verdicts(samples: Column, tolerance: float) -> Column:
+    """A bit for each sample that stays. Bit masks keep the fold from copying a list for every sample."""
+
+    def state(held: Column, marks: Column) -> Column:
+        return F.struct(held.alias("held"), marks.alias("marks"))
+
+    def judge_sample(before: Column, sample: Column) -> Column:
+        value, earlier = sample.num_value, F.shiftrightunsigned(before.marks, 1)
+        is_covered = value.eqNullSafe(before.held) | (F.abs(value - before.held) <= tolerance)
+        stays = state(value, earlier.bitwiseOR(1 << _MASK_BITS - 1))
+        return F.when(is_covered, state(before.held, earlier)).otherwise(stays)
+
+    def judge_stretch(before: Column, start: Column) -> Column:
+        def append_mask(after: Column) -> Column:
+            unused = F.greatest(start + _MASK_BITS - 1 - F.size(samples), F.lit(0))
+            mask = F.call_function("shiftright", after.marks, unused)
+            return state(after.held, F.concat(before.marks, F.array(mask)))
+
+        unmarked = state(before.held, F.lit(0).cast("long"))
+        return F.aggregate(F.slice(samples, start, _MASK_BITS), unmarked, judge_sample, append_mask)
+
+    # Nothing is within the tolerance of NaN, so the first sample stays.
+    opening = state(F.lit(float("nan")), F.array().cast("array<long>"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(samples), F.lit(_MASK_BITS)), opening, judge_stretch).marks

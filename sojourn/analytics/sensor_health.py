@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.literals import constant
-from sojourn.functions.times import HOUR_S, MICROS_PER_SECOND, epoch_second, floor_div, micros_between
+from sojourn.functions.times import (
+    HOUR_S,
+    MICROS_PER_SECOND,
+    at_second,
+    epoch_hour,
+    epoch_second,
+    floor_div,
+    micros_between,
+    midnight,
+)
 from sojourn.functions.values import blank_to_null
 from sojourn.operators.alignment import UNIT_DAY, day_grids
+from sojourn.operators.runs import run_days
 from sojourn.operators.samples import SENSOR_DAY, is_late, is_on_day
 from sojourn.operators.scaling import lookup_side
 from sojourn.signals import SIGNALS
@@ -73,10 +83,13 @@ def find_silences(readings: DataFrame, runs: DataFrame, longer_than_s: int = 600
     """Stretches of a run, its two ends included, in which a sensor that it heard from sent nothing.
 
     No such silence fits inside a slot of ``longer_than_s``. So each slot is reduced to its first and
-    last sample before the shuffle, and only those are put in order.
+    last sample before the shuffle, and only those are put in order. Runs meet their samples hour by hour,
+    on the days with readings only, so a run that was left open for years costs no more than others.
     """
-    first_hour, last_hour = (floor_div(epoch_second(end), HOUR_S) for end in ("op_start", "op_end"))
-    run_hours = runs.select(
+    logged_days = run_days(runs).join(readings.select(*UNIT_DAY).distinct(), list(UNIT_DAY), "left_semi")
+    first_hour = epoch_hour(F.greatest("op_start", midnight("log_day")))
+    last_hour = epoch_hour(at_second("log_day", "last_second"))
+    run_hours = logged_days.select(
         "run_id", "code", "op_start", "op_end", F.explode(F.sequence(first_hour, last_hour)).alias("hour")
     )
     ordered = Window.partitionBy("run_id", "tag_id").orderBy("first_ts")
