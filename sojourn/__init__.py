@@ -17,11 +17,12 @@ from sojourn.plans.landing import LandingZone
 from sojourn.plans.publishing import ResultTables
 from sojourn.rules import Category, Rule, RuleFileError, route_by_plant, usable_rules
 from sojourn.session import build_session
-from sojourn.sources.database import Database
+from sojourn.sources.database import Database, TableSource
 from sojourn.sources.metadata import Metadata
 from sojourn.sources.raw_data import RawTree
 from sojourn.sources.rule_files import read_rule_file
 from sojourn.sources.tables import PlantTables
+from sojourn.storage import TaskFolder
 
 # The few functions that run inside tasks travel with them, so executors needn't have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +38,9 @@ __all__ = [
     "ResultTables",
     "Rule",
     "RuleFileError",
+    "TableSource",
     "TagPolicy",
+    "TaskFolder",
     "build_session",
     "classify_frames",
     "find_intervals",

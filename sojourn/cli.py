@@ -6,22 +6,23 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from sojourn.operators.alignment import Alignment
-from sojourn.operators.runs import run_days
+from sojourn.operators.runs import first_run_day, run_days
 from sojourn.plans.dwell_report import report_from_raw_data, report_from_readings
 from sojourn.plans.landing import LandingZone, of_own_plant
 from sojourn.plans.publishing import ResultTables
-from sojourn.rules import RuleFileError
+from sojourn.rules import Rule, RuleFileError
 from sojourn.session import build_session
 from sojourn.sinks.layout import narrowed
-from sojourn.sources.database import Database
-from sojourn.sources.metadata import Metadata
+from sojourn.sources.database import Database, TableSource
+from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
 from sojourn.sources.raw_data import RawTree
-from sojourn.sources.rule_files import read_rules
+from sojourn.sources.rule_files import read_categories, read_rules
 from sojourn.sources.tables import PlantTables
+from sojourn.storage import TaskFolder
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(run=_report)
     report.add_argument("--rules", required=True, help="JSON file of thresholds")
     report.add_argument("--plant4-rules", help="another rule file, for plant 4")
+    report.add_argument("--categories", help="JSON file that adds, redefines or removes categories")
+    report.add_argument("--plant4-categories", help="another such file, for plant 4")
     data = report.add_mutually_exclusive_group(required=True)
     data.add_argument("--raw", help="root of the day folders and archives")
     data.add_argument("--readings", help="Parquet table of landed readings")
@@ -61,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     context.add_argument(
         "--database",
         type=Path,
-        help="file of name=value JDBC options, url among them; metadata and results are in that database",
+        help="file of name=value JDBC options, url among them; metadata and results are in that database. "
+        "Lines such as equipment=UNITS and equipment.code=UNIT_NO give its own table and column names",
     )
     report.add_argument("--intervals", required=True, help="target folder or database table")
     report.add_argument("--summaries", required=True, help="target folder or database table")
@@ -71,22 +75,24 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (land, report):
         command.add_argument("--time-format", help="Spark datetime pattern of the raw files' times")
+        command.add_argument(
+            "--arrow-uri",
+            action="store_true",
+            help="take --raw as an Arrow file-system URI, options included, instead of a path of Spark's",
+        )
     return parser
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    days = F.col("log_day") >= options.since if options.since else None
-    raw = RawTree(spark, options.raw, options.time_format)
-    LandingZone.in_folder(spark, options.into).land(raw.day_lines(days))
+    LandingZone.in_folder(spark, options.into).land(_raw_tree(spark, options, options.since).day_lines())
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    per_plant = {3: options.rules, 4: options.plant4_rules}
-    rules = read_rules(spark, per_plant if options.plant4_rules else options.rules)
+    rules = _rules(spark, options)
     alignment = Alignment(not options.no_zero_fill, options.until_latest)
     if options.database:
-        database = _database(spark, options.database)
-        metadata = Metadata.from_database(database)
+        database, sources = _database(spark, options.database)
+        metadata = Metadata.from_database(database, **sources)
         targets = ResultTables.in_database(database, options.intervals, options.summaries)
     else:
         metadata = PlantTables(spark, options.metadata).metadata
@@ -95,7 +101,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         metadata = metadata.since(options.since)
 
     if options.raw:
-        raw = RawTree(spark, options.raw, options.time_format)
+        raw = _raw_tree(spark, options, options.since and (first_run_day(metadata.runs) or date.max))
         summaries = report_from_raw_data(raw, metadata, rules, targets, alignment)
     else:
         readings = spark.read.parquet(options.readings)
@@ -107,8 +113,26 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     logger.info("%s now holds %d summaries", options.summaries, summaries.count())
 
 
-def _database(spark: SparkSession, path: Path) -> Database:
+def _rules(spark: SparkSession, options: argparse.Namespace) -> list[Rule]:
+    family_files = {3: options.categories, 4: options.plant4_categories or options.categories}
+    families = {plant_no: read_categories(spark, path) for plant_no, path in family_files.items() if path}
+    per_plant = {3: options.rules, 4: options.plant4_rules}
+    return read_rules(spark, per_plant if options.plant4_rules else options.rules, families)
+
+
+def _raw_tree(spark: SparkSession, options: argparse.Namespace, since: date | None) -> RawTree:
+    root = TaskFolder(*FileSystem.from_uri(options.raw)) if options.arrow_uri else options.raw
+    return RawTree(spark, root, options.time_format, since)
+
+
+def _database(spark: SparkSession, path: Path) -> tuple[Database, dict[str, TableSource]]:
     """The options come from a file so that a password never shows in a process list."""
     pairs = (line.split("=", 1) for line in path.read_text().splitlines() if "=" in line)
     properties = {name.strip(): value.strip() for name, value in pairs if not name.startswith("#")}
-    return Database(spark, properties.pop("url"), properties, text_type=properties.pop("text_type", None))
+    sources = {}
+    for table in METADATA_SCHEMAS:
+        renamed = [name for name in properties if name.startswith(f"{table}.")]
+        columns = {name.partition(".")[2]: properties.pop(name) for name in renamed}
+        sources[table] = TableSource(properties.pop(table, table), columns)
+    url, text_type = properties.pop("url"), properties.pop("text_type", None)
+    return Database(spark, url, properties, text_type=text_type), sources

@@ -4,6 +4,8 @@
     p0<plant>/<code>/<yyyyMMdd>.zip             the same files, packed
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def follows_layout(path: Column, pattern: str) -> Column:
     return path.rlike(pattern) & day_key_of(path)["log_day"].isNotNull()
 
 
+def is_before(path: Column, day: date) -> Column:
+    """True for a day folder or archive, and whatever is inside, of a real date before ``day``. Never null."""
+    return follows_layout(path, _DAY + r"(?:/|\.zip\z|\z)") & (day_key_of(path)["log_day"] < day)
+
+
 def tag_id_of(path: Column) -> Column:
     """The file name without its final ``.dat``."""
     return F.regexp_extract(path, r"([^/]+)\.dat\z", 1)

@@ -45,7 +45,7 @@ class ResultTables:
 
     @classmethod
     def in_database(cls, database: Database, intervals: str, summaries: str) -> "ResultTables":
-        """Two existing database tables."""
+        """Two existing database tables, whose columns are taken by position."""
         return cls(
             DatabaseTable(database, intervals, INTERVALS),
             DatabaseTable(database, summaries, SUMMARIES),
@@ -110,6 +110,18 @@ def intervals_with_totals(tables: ResultTables) -> DataFrame:
     return intervals.join(totals, list(SUMMARIES.key), "left")
 
 
+def stored_per_run(tables: ResultTables) -> DataFrame:
+    """Per run and rule in either table, the number, seconds and span of its intervals beside its summary."""
+    key = list(SUMMARIES.key)
+    totals = tables.intervals.read().groupBy(key).agg(
+        F.count("*").alias("interval_count"),
+        F.sum(inclusive_seconds()).alias("interval_s"),
+        F.min("start_time").alias("first_start"),
+        F.max("end_time").alias("last_end"),
+    )
+    return totals.join(tables.summaries.read(), key, "full").fillna(0, ["interval_count", "interval_s"])
+
+
 def stored_per_rule(tables: ResultTables) -> DataFrame:
     """Per rule, its rows in either table and the total seconds of its summaries."""
     intervals = tables.intervals.read().selectExpr("rule_id", "false AS is_summary", "0L AS duration_s")

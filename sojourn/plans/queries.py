@@ -17,11 +17,11 @@ from sojourn.plans.dwell_report import (
 from sojourn.plans.landing import SAMPLES, merge_samples
 from sojourn.plans.publishing import INTERVALS, SUMMARIES, ResultTables
 from sojourn.plans.refresh import refresh_summaries, switch_rules
-from sojourn.plans.wide_frames import logged_signals, wide_frames
+from sojourn.plans.wide_frames import full_frames, wide_frames
 from sojourn.rules import STANDARD_CATEGORIES, Category
-from sojourn.scratch import new_scratch_path, written
+from sojourn.scratch import new_scratch_path
 from sojourn.sinks.keyed_table import KeyedTable
-from sojourn.sources.raw_data import readable, warn_of_unreadable
+from sojourn.sources.raw_data import read_once
 from sojourn.sources.tables import PlantTables
 
 
@@ -33,14 +33,10 @@ def prepare_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wide_day_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One-second frames per run and day from the raw files, with a column for every logged signal."""
+    """One-second frames per run and day from the raw files, with every signal that was logged that day."""
     tables = PlantTables(spark, sf_dir)
     metadata = tables.metadata
-    lines = written(lines_of_runs(tables.raw_data, metadata))
-    warn_of_unreadable(lines)
-    readings = readable(lines)
-    signals = logged_signals(readings, metadata.tags)
-    frames = wide_frames(readings, metadata.tags, metadata.runs, signals)
+    frames = full_frames(read_once(lines_of_runs(tables.raw_data, metadata)), metadata.tags, metadata.runs)
     return frames.withColumn("present", F.array_join("present", ","))
 
 

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.times import epoch_hour
+from sojourn.operators.alignment import UNIT_DAY
 from sojourn.operators.classify import classify_frames
 from sojourn.operators.runs import run_days, runs_touching
+from sojourn.operators.scaling import join_lookup
 from sojourn.operators.totals import summarise_dwell, total_intervals
 from sojourn.plans.dwell_report import find_intervals
 from sojourn.rules import Rule
@@ -27,14 +30,16 @@ def refresh_summaries(
     """Revise ``summaries`` after ``arrivals`` were added to ``readings``.
 
     One sample can change its unit's whole day, because values are held and the quietest sensor ends
-    the day. So every run that touches such a day is recomputed, from only the days that it needs.
-    Summaries of rules that no longer fire are deleted.
+    the day. So every run that touches such a day is recomputed, from only its own unit's lines of the days
+    that it needs. Summaries of rules that no longer fire are deleted.
     """
     runs = checkpointed(runs_touching(metadata.runs, arrivals))
+    unit_days = checkpointed(run_days(runs).select(*UNIT_DAY).distinct())
     if isinstance(readings, AppendTable):
-        needed = readings.read_near(run_days(runs))
+        near = readings.read_near(unit_days)
     else:
-        needed = narrowed(readings, run_days(runs), "log_day")
+        near = narrowed(readings, unit_days, "log_day")
+    needed = join_lookup(narrowed(near, unit_days, "code"), unit_days, UNIT_DAY, epoch_hour("ts"), "left_semi")
     intervals = find_intervals(needed, metadata.tags, runs, rules)
     summaries.replace(summarise_dwell(intervals, runs), scope=runs.select("run_id"))
 

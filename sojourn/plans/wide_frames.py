@@ -1,34 +1,29 @@
-"""One-second frames of everything that was logged, for analyses that go beyond the rules."""
+"""One-second frames of everything that was logged, for analyses that go beyond the rules.
+
+A fleet logs thousands of differently named signals, and a day only a dozen of them. So signals beyond the
+usual nine are handled as rows, and cost only where they occur.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sojourn.functions.literals import translated
 from sojourn.functions.names import column_names
-from sojourn.operators.alignment import STANDARD_ALIGNMENT, Alignment, align_runs
-from sojourn.operators.samples import is_on_day
-from sojourn.operators.timeline import to_frames
-from sojourn.signals import SIGNALS
-
-MAX_SIGNALS = 1_000
-
-# Columns that a frame or timeline has besides its signals.
-_RESERVED = ("run_id", "code", "plant_no", "log_day", "lane", "ts", "second", "last_second", "present")
-
-
-def logged_signals(readings: DataFrame, tags: DataFrame) -> list[str]:
-    """The nine rule signals, followed by the names of all other ``tags`` that have readings.
-
-    Raises:
-        ValueError: if there are more than ``MAX_SIGNALS``, which no table should have as columns.
-    """
-    logged = readings.where(is_on_day()).select("tag_id").distinct()
-    names = tags.join(logged, "tag_id", "left_semi").select("signal_name").distinct()
-    found = [row.signal_name for row in names.take(MAX_SIGNALS + 1)]
-    if len(found) > MAX_SIGNALS:
-        raise ValueError(f"Over {MAX_SIGNALS} signals were logged; name those to make columns of.")
-    return [*SIGNALS, *sorted(set(found) - set(SIGNALS))]
+from sojourn.functions.times import DAY_S, HOUR_S, at_second, effective_second
+from sojourn.operators.alignment import (
+    STANDARD_ALIGNMENT,
+    UNIT_DAY,
+    Alignment,
+    align_runs,
+    day_grids,
+    run_windows,
+    with_signal_columns,
+)
+from sojourn.operators.samples import typed_lines
+from sojourn.operators.scaling import join_lookup, spread
+from sojourn.operators.timeline import RUN_DAY, to_frames
+from sojourn.signals import SIGNALS, STATE_SIGNALS
 
 
 def wide_frames(
@@ -38,13 +33,96 @@ def wide_frames(
     signals: Sequence[str] = SIGNALS,
     alignment: Alignment = STANDARD_ALIGNMENT,
 ) -> DataFrame:
-    """One row per run and second with a column per signal, named by ``column_names``.
+    """One row per run and second with a column for each of ``signals``, named by ``column_names``.
 
     A table has one schema for all days, so ``present`` lists the columns that were logged on a row's
     day. The others are null.
     """
-    columns = column_names(signals, _RESERVED)
-    # Tags without a column lose their name but stay, as they too can cut a day short.
-    tags = tags.withColumn("signal_name", translated("signal_name", columns))
+    tags, columns = with_signal_columns(tags, signals)
     timeline = align_runs(readings, tags, runs, alignment, list(columns.values()))
     return to_frames(timeline).select("run_id", "code", "log_day", "ts", *columns.values(), "present")
+
+
+def full_frames(
+    readings: DataFrame, tags: DataFrame, runs: DataFrame, alignment: Alignment = STANDARD_ALIGNMENT
+) -> DataFrame:
+    """``wide_frames`` of the nine signals, with ``others``, a map of all further ones of a row's day.
+
+    The plan is the same however many signals there are. Use ``widened`` to make columns of the map.
+    """
+    hour = [*RUN_DAY, "code", "hour"]
+    stretches = signal_stretches(readings, tags, runs, alignment)
+    by_hour = stretches.selectExpr("*", f"explode(sequence(second div {HOUR_S}, last_second div {HOUR_S})) hour")
+    inside = f"sequence(greatest(second, hour * {HOUR_S}), least(last_second, (hour + 1) * {HOUR_S} - 1))"
+
+    name = F.col("signal_name")
+    nine = [
+        F.max(F.when(name == signal, F.col("state_value" if signal in STATE_SIGNALS else "num_value"))).alias(signal)
+        for signal in SIGNALS
+    ]
+    others = F.collect_list(F.when(~name.isin(*SIGNALS), F.struct(name, "num_value")))
+    return (
+        spread(by_hour, *hour)
+        .withColumn("second", F.explode(F.expr(inside)))
+        .groupBy(*hour, at_second("log_day", "second").alias("ts"))
+        .agg(
+            *nine,
+            F.sort_array(F.collect_list(F.when(name.isin(*SIGNALS), name))).alias("present"),
+            F.map_from_entries(F.sort_array(others)).alias("others"),
+        )
+        .select("run_id", "code", "log_day", "ts", *SIGNALS, "present", "others")
+    )
+
+
+def widened(frames: DataFrame) -> DataFrame:
+    """Some ``full_frames``, such as those of one run, with a column for each signal that they have."""
+    signals = sorted(row.key for row in frames.select(F.explode("others")).select("key").distinct().collect())
+    columns = column_names(signals, frames.columns)
+    return frames.select("*", *[F.col("others")[name].alias(columns[name]) for name in signals]).drop("others")
+
+
+def signal_stretches(
+    readings: DataFrame, tags: DataFrame, runs: DataFrame, alignment: Alignment = STANDARD_ALIGNMENT
+) -> DataFrame:
+    """The aligned values of every signal of every run and day, as a row per stretch between samples.
+
+    A stretch has ``signal_name``, ``second`` and ``last_second``, and ``num_value`` or ``state_value``.
+    Those of one signal cover each second of the run's day exactly once.
+    """
+    signal_day = [*UNIT_DAY, "signal_name"]
+    steps = (
+        typed_lines(readings, tags)
+        .groupBy(*signal_day, effective_second("ts").alias("second"))
+        .agg(F.max(F.struct("tag_id", "ts", "seq", "num_value", "state_value")).alias("sample"))
+        .withColumn("supplier", F.max("sample.tag_id").over(Window.partitionBy(signal_day)))
+        .where("sample.tag_id = supplier")
+    )
+    ordered = Window.partitionBy(signal_day).orderBy("second")
+    is_state = F.col("signal_name").isin(*STATE_SIGNALS)
+    steps = steps.withColumns(
+        {
+            "until": F.lead("second", default=DAY_S).over(ordered) - 1,
+            "unsampled_until": F.when(F.row_number().over(ordered) == 1, F.col("second") - 1),
+            "leading_number": F.when(~is_state & F.lit(alignment.zero_fill), 0.0),
+            "leading_state": F.when(is_state & F.lit(alignment.zero_fill), "0"),
+        }
+    )
+    spans = steps.selectExpr(
+        *signal_day,
+        "stack(2, second, until, sample.num_value, sample.state_value, 0L, unsampled_until, leading_number, "
+        "leading_state) AS (first_second, until, num_value, state_value)",
+    )
+    windows = run_windows(runs, day_grids(readings, tags), alignment.until_latest)
+    windows = windows.select("run_id", *UNIT_DAY, "window_start", "window_end")
+    return (
+        join_lookup(spans.where("until >= first_second"), windows, UNIT_DAY, F.col("signal_name"))
+        .selectExpr(
+            "run_id",
+            *signal_day,
+            "greatest(first_second, window_start) AS second",
+            "least(until, window_end) AS last_second",
+            "num_value",
+            "state_value",
+        )
+        .where("second <= last_second")
+    )

@@ -10,7 +10,7 @@ category, so one category can have several rules::
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from sojourn.functions.literals import sql_literal
@@ -32,7 +32,8 @@ class Category:
 
     Attributes:
         tests: SQL predicates over the signals that must all hold, with ``{parameter}`` slots.
-        signals: signals that must have been logged that day for a rule to fire.
+        signals: signals that must have been logged that day for a rule to fire. Listing one beyond the
+            usual nine also makes it a number that ``tests`` can read, by its name in backticks.
         hunting: whether the tests merely pick the seconds in which to look for an unstable level.
     """
 
@@ -46,6 +47,16 @@ class Category:
         slots = re.findall(r"{(\w+)}", " ".join(self.tests))
         return frozenset([*slots, "dpl1", "dpl2"] if self.hunting else slots)
 
+    def renamed(self, columns: Mapping[str, str]) -> "Category":
+        """The same category for a timeline in which signals have these names."""
+
+        def column(quoted: re.Match) -> str:
+            name = quoted[1].replace("``", "`")
+            return f"`{columns[name]}`" if name in columns else quoted[0]
+
+        tests = tuple(re.sub(r"`((?:[^`]|``)*)`", column, test) for test in self.tests)
+        return replace(self, tests=tests, signals=tuple(columns[name] for name in self.signals))
+
 
 BEFORE = "amp_sum < {ampsum} AND current_amp < {amp}"
 DURING = "current_amp >= {amp1} AND current_amp <= {amp2}"
@@ -176,6 +187,21 @@ def usable_rules(
     return [rule for rule in rules if rule.category]
 
 
+def parse_categories(json_text: str, base: Mapping[str, Category] = STANDARD_CATEGORIES) -> dict[str, Category]:
+    """``base``, changed by a JSON object from category name to the fields of a ``Category``.
+
+    An entry adds or redefines a category, and null removes one.
+
+    Raises:
+        RuleFileError: if the text isn't such an object.
+    """
+    try:
+        changes = {name: entry and _category(**entry) for name, entry in json.loads(json_text).items()}
+    except (AttributeError, TypeError, ValueError) as error:
+        raise RuleFileError(f"The categories can't be read: {error}") from error
+    return {name: category for name, category in {**base, **changes}.items() if category}
+
+
 def route_by_plant(rules_of_plant: Mapping[int, Iterable[Rule]]) -> list[Rule]:
     """One list in which each plant's rules apply to that plant alone."""
     return [
@@ -195,6 +221,13 @@ def threshold_rules(rules: Iterable[Rule]) -> list[Rule]:
     return [rule for rule in rules if not rule.category.hunting]
 
 
+def _category(tests: list[str], signals: Sequence[str] = (), hunting: bool = False) -> Category:
+    for texts in (tests, signals):
+        if isinstance(texts, str) or not all(isinstance(text, str) for text in texts):
+            raise TypeError("tests and signals must be lists of text")
+    return Category(tuple(tests), tuple(signals), bool(hunting))
+
+
 def _category_name(rule_id: str) -> str:
     return rule_id.partition("-")[0]
 

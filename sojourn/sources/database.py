@@ -5,7 +5,8 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Database:
         options = self._options(dbtable=table, batchsize=10_000)
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         if self.text_type and texts:
-            options["createTableColumnTypes"] = ", ".join(f"{name} {self.text_type}" for name in texts)
+            options["createTableColumnTypes"] = ", ".join(f"`{name}` {self.text_type}" for name in texts)
         rows.write.format("jdbc").options(**options).save()
 
     def execute(self, statement: str) -> None:
@@ -75,3 +76,24 @@ class Database:
             properties.setProperty(name, value)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
+
+
+@dataclass(frozen=True)
+class TableSource:
+    """A table, view or aliased subquery, and its own names for those ``columns`` that it calls otherwise."""
+
+    name: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, database: Database, schema: str, split_by: str | None = None) -> DataFrame:
+        """The columns of ``schema``, with its names and types. A number that stands for text gives its digits."""
+        rows = database.read(self.name, split_by and self.columns.get(split_by, split_by))
+        numbers = {stored.name.lower() for stored in rows.schema if isinstance(stored.dataType, NumericType)}
+        columns = []
+        for wanted in StructType.fromDDL(schema):
+            name = self.columns.get(wanted.name, wanted.name)
+            column = F.col(f"`{name.replace('`', '``')}`")
+            if name.lower() in numbers and isinstance(wanted.dataType, StringType):
+                column = column.cast("decimal(38, 0)")
+            columns.append(column.cast(wanted.dataType).alias(wanted.name))
+        return rows.select(columns)

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from sojourn.functions.times import day_of
 from sojourn.operators.catalog import STANDARD_TAG_POLICY, TagPolicy, kept_tags
 from sojourn.operators.runs import unit_plants, usable_runs
-from sojourn.sources.database import Database
+from sojourn.scratch import written
+from sojourn.sources.database import Database, TableSource
+
+METADATA_SCHEMAS = {
+    "equipment": "code string, plant_id string",
+    "tag_catalog": "code string, tag_id string, tag_desc string",
+    "production_runs": (
+        "run_id bigint, code string, op_start timestamp_ntz, op_end timestamp_ntz, op_hour double"
+    ),
+}
+_SPLIT_BY = {"production_runs": "run_id"}
 
 
 @dataclass(frozen=True)
@@ -30,19 +40,19 @@ class Metadata:
     tag_policy: TagPolicy = STANDARD_TAG_POLICY
 
     @classmethod
-    def from_database(
-        cls,
-        database: Database,
-        tag_catalog: str = "tag_catalog",
-        production_runs: str = "production_runs",
-        equipment: str = "equipment",
-    ) -> "Metadata":
-        """Read the three tables. Give a view or aliased subquery where column names differ."""
-        return cls(
-            database.read(tag_catalog),
-            database.read(production_runs, split_by="run_id"),
-            database.read(equipment),
-        )
+    def from_database(cls, database: Database, **sources: TableSource) -> "Metadata":
+        """Read the three tables, each from the source that is given under its name or else by that name.
+
+        They are copied once. A job then sees one state of them throughout, and text is compared by Spark,
+        exactly, rather than by the database's rules.
+        """
+        if unknown := sources.keys() - METADATA_SCHEMAS.keys():
+            raise ValueError(f"There are no metadata tables {sorted(unknown)}.")
+        tables = {
+            name: sources.get(name, TableSource(name)).read(database, schema, _SPLIT_BY.get(name))
+            for name, schema in METADATA_SCHEMAS.items()
+        }
+        return cls(**{name: written(rows) for name, rows in tables.items()})
 
     @cached_property
     def tags(self) -> DataFrame:

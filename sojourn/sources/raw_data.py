@@ -10,6 +10,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import partial
 from typing import BinaryIO
 
@@ -23,11 +24,12 @@ from sojourn.functions.paths import (
     TAG_FILE_PATTERN,
     day_key_of,
     follows_layout,
+    is_before,
     tag_id_of,
 )
 from sojourn.functions.values import parse_timestamp
 from sojourn.operators.scaling import spread
-from sojourn.scratch import checkpointed
+from sojourn.scratch import checkpointed, written
 from sojourn.sources.file_tasks import archive_chunks, list_files, text_chunks
 from sojourn.storage import TaskFolder
 from sojourn.tasks import flat_map
@@ -115,16 +117,26 @@ class RawData(ABC):
 
 
 class RawTree(RawData):
-    """Raw data as real files below ``root``. The tree is listed once, when this is created."""
+    """Raw data as real files below ``root``. The tree is listed once, when this is created.
+
+    Days before ``since`` are left out, and their folders aren't even listed.
+    """
 
     BYTES_PER_TASK = 64 * 1024 * 1024
     FILES_PER_TASK = 2_000
 
-    def __init__(self, spark: SparkSession, root: str | TaskFolder, time_format: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | TaskFolder,
+        time_format: str | None = None,
+        since: date | None = None,
+    ):
         self.time_format = time_format
         self._root = TaskFolder.at(spark, root)
         self._parallelism = spark.sparkContext.defaultParallelism
-        listing = checkpointed(list_files(spark, self._root, spread_levels=len(DAY_KEY)))
+        wanted = None if since is None else ~is_before(F.col("file_path"), since)
+        listing = checkpointed(list_files(spark, self._root, len(DAY_KEY), wanted))
         is_archive = F.col("file_path").rlike(r"\A(?:[^/]*/){0,2}[^/]*\.zip\z")
         self.files, self.archives = listing.where(~is_archive), listing.where(is_archive)
 
@@ -193,6 +205,22 @@ def warn_of_unreadable(lines: DataFrame) -> None:
         logger.warning("Skipped %d unreadable archives, such as %s (%s)", count, *example)
 
 
+def read_once(lines: DataFrame) -> DataFrame:
+    """``LINE_COLUMNS`` of the ``readable`` lines, after a warning of the others. Each file is read once."""
+    lines = written(lines.selectExpr(*LINE_COLUMNS, "IF(error IS NULL, NULL, file_path) AS file_path", "error"))
+    warn_of_unreadable(lines)
+    return readable(lines).select(*LINE_COLUMNS)
+
+
+def empty_archives(spark: SparkSession, root: str | TaskFolder) -> DataFrame:
+    """The day archives below ``root`` that have no bytes, as ``unreadable`` would list them."""
+    path = F.col("file_path")
+    on_the_way = path.rlike(ARCHIVE_PATTERN) | path.rlike(r"\A[^/]*(?:/[^/]*)?\z")
+    listing = list_files(spark, TaskFolder.at(spark, root), len(DAY_KEY), on_the_way)
+    empty = listing.where(follows_layout(path, ARCHIVE_PATTERN) & (F.col("size_bytes") == 0))
+    return empty.select("file_path", F.lit("The file is empty.").alias("error"))
+
+
 def _laid_out(listing: DataFrame, pattern: str) -> DataFrame:
     path = F.col("file_path")
     return listing.where(follows_layout(path, pattern)).withColumns(day_key_of(path))

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from sojourn.operators.catalog import kept_tags
 from sojourn.operators.runs import usable_runs
 from sojourn.rules import STANDARD_CATEGORIES, Category, Rule, RuleFileError, usable_rules
-from sojourn.sources.metadata import Metadata
+from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
 from sojourn.sources.raw_data import PackedRawData
 
 _INTERVAL = "run_id bigint, rule_id string, start_time timestamp_ntz, end_time timestamp_ntz"
 
 SCHEMAS = {
-    "equipment": "code string, plant_id string",
-    "tag_catalog": "code string, tag_id string, tag_desc string",
-    "production_runs": (
-        "run_id bigint, code string, op_start timestamp_ntz, op_end timestamp_ntz, op_hour double"
-    ),
+    **METADATA_SCHEMAS,
     "rule_files": "rule_set string, json_text string",
     "sensor_readings": (
         "code string, log_day date, tag_id string, ts timestamp_ntz, seq bigint, raw_value string, "

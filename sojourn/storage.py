@@ -2,6 +2,9 @@
 
 import io
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -84,6 +87,17 @@ class TaskFolder:
         """Open a file for reading, by its path relative to the folder."""
         return io.BufferedReader(self.file_system.open_input_file(self._prefix + path))
 
+    @contextmanager
+    def create(self, path: str) -> Iterator[BinaryIO]:
+        """Write a file, which gets its name only once it is complete. A task that runs twice does no harm."""
+        target = self._prefix + path
+        folder = target.rpartition("/")[0]
+        self.file_system.create_dir(folder)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        with self.file_system.open_output_stream(unfinished) as stream:
+            yield stream
+        self.file_system.move(unfinished, target)
+
     def entries(self, path: str, recursive: bool) -> list[tuple[str, int | None, bool]]:
         """``(relative path, size, is a folder)`` of what lies in the subfolder ``path``."""
         selector = arrow_fs.FileSelector((self._prefix + path).rstrip("/"), recursive=recursive)

@@ -1,13 +1,23 @@
 """The whole job, from files to result tables."""
 
+import json
 import logging
 import uuid
 from dataclasses import replace
 
 import pytest
 
-from sojourn import Database, ResultTables, RuleFileError, report_from_files, report_from_readings
+from sojourn import (
+    Category,
+    Database,
+    ResultTables,
+    RuleFileError,
+    read_rule_file,
+    report_from_files,
+    report_from_readings,
+)
 from sojourn.cli import main
+from sojourn.operators import alignment
 from sojourn.plans.publishing import INTERVALS, SUMMARIES, publish_pending, repair_summaries, stored_per_rule
 from sojourn.plans.refresh import refresh_summaries
 from sojourn.sinks.keyed_table import KeyedTable
@@ -108,6 +118,30 @@ def test_a_late_sample_revises_only_the_runs_of_its_day(spark, tmp_path):
     assert_rows(summaries.read(), [(1, "D_TD", 2, 200 / 36), stale[1]])
 
 
+def test_a_late_sample_brings_only_its_own_units_day_to_the_alignment(spark, tmp_path, monkeypatch):
+    seen, day_grids = [], alignment.day_grids
+    monkeypatch.setattr(alignment, "day_grids", lambda lines, *rest: seen.append(lines) or day_grids(lines, *rest))
+    own = readings_of_day(0)
+    readings = table(spark, "sensor_readings", own + readings_of_day(DAY) + [("102", *row[1:]) for row in own])
+    summaries, unit = KeyedTable(spark, str(tmp_path), SUMMARIES), one_unit(spark, (0, 9), (DAY, DAY + 9))
+    refresh_summaries(readings, table(spark, "sensor_readings", own[:1]), unit, rules("D_TI"), summaries)
+    (lines,) = seen
+    assert_rows(lines.select(readings.columns), own)
+
+
+def test_a_rule_path_that_names_several_files_is_refused(spark, tmp_path):
+    with pytest.raises(RuleFileError, match="2 files"):
+        read_rule_file(spark, write_files(tmp_path, {"a.json": rule_text(), "b.json": rule_text()}))
+
+
+def test_a_parameter_of_a_plants_own_category_is_required_there(spark, tmp_path, data_root, targets):
+    write_files(tmp_path, {"rules.json": rule_text("D_TI-1", "D_VHI-1")})
+    families = {4: {"D_VHI": Category(("`전압` > {volt}",), ("전압",))}}
+    with pytest.raises(RuleFileError, match="volt"):
+        report_from_files(f"{tmp_path}/rules.json", data_root, one_unit(spark, (0, 9)), targets, families=families)
+    assert not (tmp_path / "results").exists()
+
+
 def test_the_command_line_lands_files_and_reports_on_them(spark, tmp_path, data_root, targets):
     unit = one_unit(spark, (0, 5 * DAY), (0, 9))
     for name in ("tag_catalog", "production_runs", "equipment"):
@@ -137,3 +171,34 @@ def test_the_command_line_reports_from_files_into_a_database(spark, tmp_path, da
     assert main([*report, "--intervals", "spans", "--summaries", "totals"]) == 0
     assert_rows(database.read("spans"), [(1, "D_TI-4", at(3 * DAY + 3), at(3 * DAY + 5))])
     assert_rows(database.read("totals"), [(1, "D_TI-4", 3, 300 / 36)])
+
+
+def test_a_plants_own_database_names_and_categories_reach_the_report(spark, tmp_path, data_root):
+    database = Database(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", text_type="VARCHAR(20)")
+    unit = one_unit(spark, (0, 5 * DAY), plant_id="P04")
+    renamed = unit.tag_catalog.selectExpr("code", "tag_id", "IF(tag_id = 'temp1', 'Jacket.T', tag_desc) AS label")
+    database.create("sensors", renamed)
+    database.create("units", unit.equipment.toDF("unit_no", "site"))
+    database.create("batches", unit.production_runs.selectExpr("run_id AS batch", "double(code) AS code", "* EXCEPT (run_id, code)"))
+    database.create("spans", INTERVALS.empty(spark).toDF("batch", "event", "began", "ended"))
+    database.create("totals", SUMMARIES.empty(spark).toDF("batch", "event", "secs", "share"))
+    options = f"""
+        url = {database.url}
+        text_type = {database.text_type}
+        tag_catalog = sensors
+        tag_catalog.tag_desc = label
+        equipment = units
+        equipment.code = unit_no
+        equipment.plant_id = site
+        production_runs = batches
+        production_runs.run_id = batch"""
+    # A made-up category on a signal beyond the usual nine.
+    family = {"D_JT": {"tests": ["`Jacket.T` > {tz1}"], "signals": ["Jacket.T"]}, "D_TI": None}
+    write_files(tmp_path, {"rules.json": rule_text("D_TI", "D_JT"), "4.json": json.dumps(family), "jdbc": options})
+
+    report = ["report", "--raw", f"file://{data_root}", "--arrow-uri", "--database", f"{tmp_path}/jdbc"]
+    report += ["--rules", f"{tmp_path}/rules.json", "--plant4-categories", f"{tmp_path}/4.json"]
+    for _ in range(2):
+        assert main([*report, "--intervals", "spans", "--summaries", "totals"]) == 0
+    assert_rows(database.read("spans"), [(1, "D_JT", at(3 * DAY + 3), at(3 * DAY + 5))])
+    assert_rows(database.read("totals"), [(1, "D_JT", 3, 300 / 36)])

@@ -1,17 +1,27 @@
 """Reading day folders and archives. All damaged files here are made up for the tests."""
 
 import io
+from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
-from sojourn import LandingZone, PlantTables, RawTree
+from sojourn import Category, LandingZone, PlantTables, RawTree, TaskFolder
 from sojourn.definitions import definition
 from sojourn.plans import queries as plans
+from sojourn.plans.export import export_frames
+from sojourn.plans.wide_frames import full_frames, widened
+from sojourn.rules import DURING
+from sojourn.scratch import written
 from sojourn.signals import SIGNALS
+from sojourn.sinks.frame_files import read_frame_files
 from sojourn.sources import file_tasks, queries
-from sojourn.sources.raw_data import LINE_COLUMNS, readable, unreadable
-from tests.builders import at, write_files, zipped
+from sojourn.sources.raw_data import LINE_COLUMNS, read_once, readable, unreadable
+from sojourn.storage import s3_arguments
+from tests.builders import at, reading_rows, table, write_files, zipped
 from tests.plain_files import connect_with_lines
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -141,15 +151,106 @@ def test_plant_4_gets_the_report_of_its_own_files(spark, awkward_plant):
     assert assert_matches_sql(report, expected, connect_with_lines(awkward_plant))
 
 
-def test_wide_frames_hold_the_nine_signals_and_all_others(spark, awkward_plant):
-    frames, plain = plans.wide_day_frames(spark, awkward_plant), connect_with_lines(awkward_plant)
-    assert {"전압", "예비", "Cw_Cv_2", "a_b", "unnamed"} < set(frames.columns)
+def test_plant_4_can_have_categories_of_its_own(spark, awkward_plant):
+    # A made-up family in which "too hot" means any voltage during operation, and nothing else counts.
+    family = {"D_TI": Category((DURING, "`전압` > 0"), ("전압",))}
     expected = f"""
-        WITH volts AS (FROM ({definition("held_samples")}) WHERE signal_name = '전압')
-        SELECT f.* EXCLUDE (present),
-               CASE WHEN v.ts IS NOT NULL THEN num_value
-                    WHEN (f.code, f.ts::DATE) IN (SELECT (code, log_day) FROM volts) THEN 0 END AS 전압
-        FROM ({definition("prepare_frame")}) f
-        LEFT JOIN volts v ON v.code = f.code AND v.log_day = f.ts::DATE
-                         AND f.ts >= v.ts AND f.ts < coalesce(until, 'infinity')"""
-    assert assert_matches_sql(frames.select("run_id", "code", "ts", *SIGNALS, "전압"), expected, plain)
+        WITH seconds AS MATERIALIZED ({definition("signal_seconds")})
+        SELECT run_id, rule_id, count(*) AS duration_s
+        FROM seconds amps JOIN seconds volts USING (run_id, ts), ({definition("operating_rules")})
+        WHERE amps.signal_name = 'current_amp' AND amps.num_value BETWEEN amp1 AND amp2
+          AND volts.signal_name = '전압' AND volts.num_value > 0 AND category = 'D_TI'
+          AND run_id IN (SELECT run_id FROM ({definition("load_runs")}) WHERE plant_no = 4)
+          AND (run_id, ts) IN (SELECT (run_id, ts) FROM seconds WHERE signal_name IN ('amp_sum', 'valve')
+                               GROUP BY run_id, ts HAVING count(*) = 2)
+        GROUP BY ALL"""
+    report = plans.plant4_dwell_report(spark, awkward_plant, categories=family).drop("occur_pct")
+    assert assert_matches_sql(report, expected, connect_with_lines(awkward_plant))
+
+
+def test_wide_frames_hold_the_nine_signals_and_all_others(spark, awkward_plant):
+    frames, plain = written(plans.wide_day_frames(spark, awkward_plant)), connect_with_lines(awkward_plant)
+    assert assert_matches_sql(frames.drop("log_day", "others"), definition("prepare_frame"), plain)
+    others = f"""
+        SELECT run_id, ts, signal_name AS key, num_value AS value FROM ({definition("signal_seconds")})
+        WHERE signal_name NOT IN {SIGNALS}"""
+    assert assert_matches_sql(frames.selectExpr("run_id", "ts", "explode(others)"), others, plain)
+
+    columns = widened(frames)
+    assert {"전압", "예비", "Cw_Cv_2", "a_b", "unnamed"} < set(columns.columns)
+    volts = f"SELECT run_id, ts, value AS 전압 FROM ({others}) WHERE key = '전압' AND value IS NOT NULL"
+    assert assert_matches_sql(columns.select("run_id", "ts", "전압").dropna(), volts, plain)
+
+
+def test_wide_frames_lose_none_of_thousands_of_signal_names(spark):
+    def frames_of(count):
+        lines = [row for n in range(count) for row in reading_rows(f"T{n}", [(0, str(n))], code=str(n // 10))]
+        tags = table(spark, "tag_id string, signal_name string", [(f"T{n}", f"name{n}") for n in range(count)])
+        runs = table(spark, "production_runs", [(n, str(n), at(0), at(0), 1.0) for n in range(count // 10)])
+        return full_frames(table(spark, "sensor_readings", lines), tags, runs)
+
+    few, many = frames_of(20), frames_of(2_000)
+    assert_rows(many.selectExpr("run_id", "explode(others)"), [(n // 10, f"name{n}", float(n)) for n in range(2_000)])
+    sizes = [len(frames._jdf.queryExecution().optimizedPlan().toString()) for frames in (few, many)]
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+def test_exported_frames_have_a_file_per_run_and_day_with_its_own_signals(spark, awkward_plant, tmp_path):
+    tables, plain = PlantTables(spark, awkward_plant), connect_with_lines(awkward_plant)
+    files = dict(rows_of(export_frames(tables.raw_data, tables.metadata, f"{tmp_path}/frames")))
+    assert assert_matches_sql(read_frame_files(spark, f"{tmp_path}/frames"), definition("value_stretches"), plain)
+
+    expected = plain.execute(f"""
+        SELECT run_id || '/' || log_day || '.parquet', list(DISTINCT signal_name), list(DISTINCT ts)
+        FROM ({definition("signal_seconds")}) GROUP BY 1""").fetchall()
+    assert files == {path: len(seconds) for path, _, seconds in expected}
+    for path, signals, seconds in expected:
+        frame = pq.ParquetFile(tmp_path / "frames" / path).read()
+        assert (frame.column_names[1:], frame[0].to_pylist()) == (sorted(signals), sorted(seconds))
+
+
+@dataclass(frozen=True)
+class WatchedFolder(TaskFolder):
+    """A local folder that notes in a ``log`` file whatever tasks open or list."""
+
+    log: Path
+
+    def open(self, path):
+        self._note(path)
+        return super().open(path)
+
+    def entries(self, path, recursive):
+        self._note(path)
+        return super().entries(path, recursive)
+
+    def _note(self, path):
+        with self.log.open("a") as log:
+            log.write(f"{path}\n")
+
+
+@pytest.fixture
+def watched(tmp_path):
+    files = {f"p03/101/2024030{day}/T.dat": TEXT for day in (1, 3)}
+    files |= {"p03/101/20240302.zip": zipped([("T.dat", TEXT)]), "p03/101/20240304.zip": b"PK"}
+    return WatchedFolder(LocalFileSystem(), write_files(tmp_path / "raw", files), tmp_path / "log")
+
+
+def test_each_archive_is_opened_once(spark, watched, caplog):
+    assert read_once(RawTree(spark, watched).archive_lines()).count() == len(LINES)
+    opened = [path for path in watched.log.read_text().split() if path.endswith(".zip")]
+    assert sorted(opened) == ["p03/101/20240302.zip", "p03/101/20240304.zip"]
+    assert "20240304.zip" in caplog.text
+
+
+def test_days_before_a_date_are_not_even_listed(spark, watched):
+    tree = RawTree(spark, watched, since=date(2024, 3, 3))
+    assert_rows(tree.files.union(tree.archives).select("file_path"), [("p03/101/20240303/T.dat",), ("p03/101/20240304.zip",)])
+    assert sorted(watched.log.read_text().split()) == ["p03", "p03/101", "p03/101/20240303"]
+
+
+def test_tasks_get_the_sessions_settings_for_s3(spark, configure):
+    # The keys and the endpoint are made up, and nothing connects to it.
+    configure("fs.s3a.access.key", "for-any-bucket")
+    configure("fs.s3a.bucket.plant.access.key", "for-this-bucket")
+    configure("fs.s3a.endpoint", "store.invalid")
+    assert s3_arguments(spark, "plant") == {"access_key": "for-this-bucket", "endpoint_override": "store.invalid"}
