@@ -1,9 +1,12 @@
 """Tracking conditions live from a feed of one-second frames.
 
-The feed must bring each run's seconds in time order, but a batch may end anywhere. What is still open
-is carried in Spark's state store per run and day, and dropped once that day is over. Open intervals
-are written too and grow with later batches, so the table always equals the batch result over the
-seconds received so far.
+The feed must bring the seconds of each run and day in time order. A batch may end anywhere, and runs may
+trail each other by any time. Open intervals are written too and grow with later batches, so the table
+always equals the batch result over the seconds received so far.
+
+What is still open is carried in Spark's state store per run and day. There is no watermark, as one
+misdated frame would move it for all runs. Nothing in the feed says that a day is over, so its small state
+stays unless nothing is open; give a large fleet the RocksDB state store.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -33,25 +36,18 @@ SEGMENTS = Layout(
     "run_id",
 )
 
-# How far one run's frames may trail the newest frames of any other.
-MAX_LAG = "7 days"
-
-# Takes a series' new rows in time order and its state, if any. Gives output rows and the new state.
-Step = Callable[[pd.DataFrame, tuple | None], tuple[list[tuple], tuple]]
+# Takes a series' new rows in time order and its state, if any. Gives output rows and the new state, if any.
+Step = Callable[[pd.DataFrame, tuple | None], tuple[list[tuple], tuple | None]]
 
 
 def track_thresholds(
-    frames: DataFrame,
-    rules: Sequence[Rule],
-    intervals: KeyedTable,
-    progress: Progress,
-    max_lag: str = MAX_LAG,
+    frames: DataFrame, rules: Sequence[Rule], intervals: KeyedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep the intervals of the threshold rules among ``rules`` in an ``INTERVALS`` table."""
     rules = threshold_rules(rules)
     flag_count = len(rules)
 
-    def extend_intervals(rows: pd.DataFrame, state: tuple | None) -> tuple[list[tuple], tuple]:
+    def extend_intervals(rows: pd.DataFrame, state: tuple | None) -> tuple[list[tuple], tuple | None]:
         seconds = rows["second"].to_numpy()
         was_open, still_open, found = dict(zip(*state or ())), {}, []
         for flag_no in range(flag_count):
@@ -63,7 +59,7 @@ def track_thresholds(
             if flag[-1]:
                 still_open[flag_no] = starts[-1]
             found += [(start, end, flag_no) for start, end in zip(starts, ends)]
-        return found, (list(still_open), list(still_open.values()))
+        return found, (list(still_open), list(still_open.values())) if still_open else None
 
     changes = _per_series(
         frames.where(are_present(*REQUIRED_SIGNALS)),
@@ -71,7 +67,6 @@ def track_thresholds(
         extend_intervals,
         output="flag_no int",
         state="open_flags array<int>, open_since array<long>",
-        max_lag=max_lag,
     )
     changes = changes.select("*", rule_id_of_flag(rules), F.lit("updated").alias("outcome"))
     return progress.start(changes, intervals.apply, output_mode="update")
@@ -142,7 +137,6 @@ def track_hunting(
     progress: Progress,
     lookback_minutes: float = LOOKBACK_MINUTES,
     jump: float = JUMP,
-    max_lag: str = MAX_LAG,
 ) -> StreamingQuery:
     """Keep the segments that ``sojourn.operators.hunting`` describes in a ``SEGMENTS`` table."""
     lookback_s = lookback_micros(lookback_minutes) / MICROS_PER_SECOND
@@ -159,39 +153,31 @@ def track_hunting(
         extend_segments,
         output="hit_count long",
         state="origin long, seconds array<long>, levels array<double>, segment array<long>, newest long",
-        max_lag=max_lag,
     )
     changes = changes.selectExpr("*", "IF(hit_count = 0, 'deleted', 'updated') AS outcome")
     return progress.start(changes, segments.apply, output_mode="update")
 
 
-def _per_series(
-    frames: DataFrame, inputs: Sequence[Column], step: Step, output: str, state: str, max_lag: str
-) -> DataFrame:
+def _per_series(frames: DataFrame, inputs: Sequence[Column], step: Step, output: str, state: str) -> DataFrame:
     """Run ``step`` on each run and day. Its rows hold a first and a last second, and then ``output``."""
     schema = StructType.fromDDL(f"run_id long, first_second long, last_second long, {output}")
     columns = schema.fieldNames()
 
     def advance(key: tuple, parts: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        if saved.hasTimedOut:
-            saved.remove()
-            return
-        run_id, day = key
         found, new_state = step(pd.concat(parts).sort_values("second"), saved.getOption)
-        saved.update(new_state)
-        saved.setTimeoutTimestamp(max((int(day) + 1) * DAY_S * 1000, saved.getCurrentWatermarkMs() + 1))
+        if new_state:
+            saved.update(new_state)
+        else:
+            saved.remove()
         if found:
-            yield pd.DataFrame([(run_id, *row) for row in found], columns=columns)
+            yield pd.DataFrame([(key[0], *row) for row in found], columns=columns)
 
-    # The watermark starts in 1970 and pandas ends in 2262. A misdated frame must count all the same.
-    clock = F.expr("timestamp_seconds(least(greatest(second, 1), 9000000000))")
     return (
         to_timeline(frames)
         .select("run_id", epoch_second("ts").alias("second"), *inputs)
-        .withColumns({"day": floor_div("second", DAY_S), "clock": clock})
-        .withWatermark("clock", max_lag)
+        .withColumn("day", floor_div("second", DAY_S))
         .groupBy("run_id", "day")
-        .applyInPandasWithState(advance, schema, state, "update", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(advance, schema, state, "update", GroupStateTimeout.NoTimeout)
         .withColumn("start_time", from_epoch_second("first_second"))
         .withColumn("end_time", from_epoch_second("last_second"))
     )

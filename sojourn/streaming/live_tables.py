@@ -24,9 +24,9 @@ from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
 from sojourn.sources.metadata import Metadata
-from sojourn.sources.raw_data import PackedRawData
+from sojourn.sources.raw_data import PackedRawData, empty_archives
 from sojourn.sources.tables import SCHEMAS
-from sojourn.streaming.feeds import Progress
+from sojourn.streaming.feeds import FILES_PER_BATCH, Progress, archive_feed
 
 RECEIVED_LINES = Layout(SCHEMAS["sensor_readings"], (*SENSOR_DAY, "seq"), "log_day")
 LATEST_VALUES = Layout(
@@ -48,14 +48,27 @@ def received_lines(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, RECEIVED_LINES, partitioned=True)
 
 
-def land_archives(archives: DataFrame, zone: LandingZone, progress: Progress) -> StreamingQuery:
-    """Land the lines of an ``archive_feed``. Damaged archives are listed and don't stop the stream."""
+def land_archives(
+    spark: SparkSession, root: str, zone: LandingZone, progress: Progress, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Land the lines of the archives that appear below ``root``. Damaged ones are listed and don't stop it.
+
+    Spark reads no row from a file without bytes. Those are found by a listing instead, with every batch
+    and once at the start, in case no batch follows.
+    """
+
+    def record_empty_archives() -> None:
+        empty = checkpointed(empty_archives(spark, root))
+        if not empty.isEmpty():
+            zone.damaged_archives.insert_absent(empty)
 
     def land(batch: DataFrame) -> None:
         no_files = batch.limit(0).selectExpr("file_path", "'' AS file_text")
         zone.land(PackedRawData(no_files, batch).archive_lines())
+        record_empty_archives()
 
-    return progress.start(archives, land)
+    record_empty_archives()
+    return progress.start(archive_feed(spark, root, files_per_batch), land)
 
 
 def keep_latest_values(readings: DataFrame, latest: KeyedTable, progress: Progress) -> StreamingQuery:

@@ -11,14 +11,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from sojourn import LandingZone, PlantTables
+from sojourn import LandingZone, PlantTables, classify_frames
 from sojourn.definitions import definition
+from sojourn.operators.queries import level_hunting
 from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.streaming import live_conditions, live_tables
-from sojourn.streaming.feeds import Progress, archive_feed, table_feed
+from sojourn.streaming.feeds import Progress, table_feed
 from tests.builders import arrow_table, at, frame_row, reading_rows, rules, table, write_files, zipped
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,42 @@ def test_frames_dated_around_1970_are_not_taken_for_late(replay):
     assert_rows(intervals, [(1, "B_TD", first, second), (1, "B_TD", third, third)])
 
 
+def uneven_deliveries():
+    """Run 3 trails the others by 30 days, and runs 1 and 2 each have a frame that is dated 2100 by mistake."""
+
+    def frames(run_id, start, seconds):
+        return [frame_row(start + n, run_id, temp1=55, dp_level=50.0 + n % 3 * 10) for n in seconds]
+
+    next_century, month = 2_400_000_000, 30 * 86_400
+    return [
+        frames(1, 0, range(0, 2_600, 20)) + frames(2, next_century, [0]),
+        frames(1, 0, range(2_600, 2_800, 20)) + frames(1, next_century, [0]) + frames(3, -month, [0]),
+        frames(1, 0, range(2_800, 3_000, 20)) + frames(3, -month, range(20, 2_700, 20)),
+        frames(3, -month, range(2_700, 3_000, 20)),
+    ]
+
+
+def test_thresholds_are_tracked_however_far_runs_trail_each_other(spark, replay):
+    deliveries, cold = uneven_deliveries(), rules("B_TD")
+    intervals = replay(
+        "signal_frames",
+        [arrow_table("signal_frames", rows) for rows in deliveries],
+        INTERVALS,
+        lambda feed, *rest: live_conditions.track_thresholds(feed, cold, *rest),
+    )
+    in_one_batch = classify_frames(table(spark, "signal_frames", sum(deliveries, [])), cold)
+    assert_rows(intervals, expected := rows_of(in_one_batch.select(INTERVALS.columns)))
+    assert len(expected) == 4
+
+
+def test_hunting_is_tracked_however_far_runs_trail_each_other(spark, replay, tmp_path):
+    deliveries = [arrow_table("signal_frames", rows) for rows in uneven_deliveries()]
+    segments = replay("signal_frames", deliveries, live_conditions.SEGMENTS, live_conditions.track_hunting)
+    pq.write_table(pq.read_table(tmp_path / "feed"), tmp_path / "signal_frames.parquet")
+    assert_rows(segments, expected := rows_of(level_hunting(spark, str(tmp_path)).select(segments.columns)))
+    assert sorted(row[0] for row in expected) == [1, 3]
+
+
 def test_hunting_segments(awkward_plant, replay):
     deliveries = in_parts(awkward_plant, "signal_frames", "ts", 5)
     segments = replay("signal_frames", deliveries, live_conditions.SEGMENTS, live_conditions.track_hunting)
@@ -182,9 +219,16 @@ def test_archives_land_as_they_appear(spark, tmp_path):
     ]
     for delivery in deliveries:
         root = write_files(tmp_path / "watched folder", delivery)
-        live_tables.land_archives(archive_feed(spark, root), zone, progress).awaitTermination()
+        live_tables.land_archives(spark, root, zone, progress).awaitTermination()
     assert_rows(
         zone.tally().select("plant_no", "code", "landed_rows", "quarantined_rows"),
         [(3, "101", 1, 1), (4, "1 2", 1, 1)],
     )
     assert_rows(zone.damaged_archives.read().select("file_path"), [("p03/101/20240311.zip",)])
+
+
+def test_a_delivery_of_only_an_empty_archive_is_reported(spark, tmp_path):
+    zone, progress = LandingZone.in_folder(spark, f"{tmp_path}/landed"), Progress(f"{tmp_path}/progress")
+    root = write_files(tmp_path / "watched", {"p03/101/20240310.zip": b"", "p03/101/stray.zip": b""})
+    live_tables.land_archives(spark, root, zone, progress).awaitTermination()
+    assert_rows(zone.damaged_archives.read().select("file_path"), [("p03/101/20240310.zip",)])
