@@ -9,10 +9,14 @@ from sojourn.analytics import (
     deadband,
     episodes,
     fleet,
+    oscillation,
     overheating,
     phases,
     run_checks,
+    run_course,
     sensor_health,
+    staleness,
+    triggers,
     tuning,
 )
 from sojourn.operators.catalog import resolve_tags
@@ -184,6 +188,29 @@ def compress_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deadband.thin_out(tables.readings, tables.tags)
 
 
+def stale_dwell_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each rule's dwell time rests on values that had been held for over ten minutes."""
+    tables = PlantTables(spark, sf_dir)
+    return staleness.stale_dwell(tables.readings, tables.tags, tables.runs, tables.rules())
+
+
+def interval_triggers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What started and what ended each interval of the threshold rules."""
+    tables = PlantTables(spark, sf_dir)
+    return triggers.explain_intervals(tables.frames, tables.rules())
+
+
+def level_oscillation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The period and strength of the level's fast swings, per run and day."""
+    return oscillation.strongest_periods(PlantTables(spark, sf_dir).frames)
+
+
+def typical_run_course(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per plant, the usual band of each signal from the start of a run to its end."""
+    tables = PlantTables(spark, sf_dir)
+    return run_course.usual_bands(tables.frames, tables["equipment"])
+
+
 def _samples(spark: SparkSession, sf_dir: str, signals: Sequence[str] | None = None) -> DataFrame:
     tables = PlantTables(spark, sf_dir)
     return numeric_samples(tables.readings, tables.tags, signals)

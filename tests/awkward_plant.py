@@ -203,6 +203,10 @@ def _frames(random: Random) -> list[tuple]:
                     values[name] = random.choice(VALUES[name] * 3 + missing)
             rows.append(frame_row(second, run_id, code, absent[second >= DAY], **values))
             second += random.choices([1, 2, 7, 59, 60, 61, 100, 101, 900], [300, 20, 10, 2, 2, 2, 2, 2, 1])[0]
+    # One long run whose level swings every 45 seconds, with gaps.
+    for second in range(700):
+        level = {0: 0.0, 1: None, 2: math.nan}.get(second % 50, round(50 + math.sin(second * 2 * math.pi / 45), 1))
+        rows += [frame_row(7_000 + second, 29, CODES[0], dp_level=level)] * (second % 40 > 0)
     return rows
 
 
