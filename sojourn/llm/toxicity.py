@@ -29,6 +29,8 @@ FOLDS = 5
 # The most ids or terms, of 16 bytes each, that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
+_EXAMPLES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -78,23 +80,11 @@ class ToxicityModel:
             examples = work.written(examples.select("label", "fold", features.alias("features")))
 
             # An empty text is clean. As an example it also means that there always is one.
-            blank = spark.range(1).select(F.lit(0).alias("label"), _vector([0.0] * len(FEATURES)).alias("features"))
-            growing = examples.where(F.col("fold") < FOLDS - 1).drop("fold").union(blank)
-            trees = GBTClassifier(
-                maxIter=training.trees,
-                maxDepth=training.depth,
-                stepSize=training.step,
-                maxBins=128,
-                minInstancesPerNode=2,
-                seed=training.seed,
-            ).fit(growing.repartition(2, "features").sortWithinPartitions("features", "label"))
-
-            # The two ends pin the curve down where few examples are held back.
-            ends = spark.range(2).select(array_to_vector(F.expr("array(1D - id, 0D + id)")), "id")
-            held_back = trees.transform(examples.where(F.col("fold") == FOLDS - 1))
-            calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-            known = held_back.unionByName(trees.transform(blank), allowMissingColumns=True)
-            return cls(lexicon, trees, calibration.fit(known.select("probability", "label").union(ends)))
+            blank = spark.range(1).select(F.lit(0), array_to_vector(F.lit([0.0] * len(FEATURES))))
+            is_held_back = F.col("fold") == FOLDS - 1
+            trees = _grow_trees(examples.where(~is_held_back).drop("fold").union(blank), training)
+            held_back = trees.transform(examples.where(is_held_back).drop("fold").union(blank))
+            return cls(lexicon, trees, _calibrate(held_back))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``doc_id``, the probability of toxicity as ``score``, and ``predicted``, 1 from ``threshold`` on.
@@ -166,5 +156,21 @@ def _feature_vectors(lexicons: list[Lexicon]) -> Callable[[Column | str, Column
     return lambda text, number: array_to_vector(features(text, number))
 
 
-def _vector(values: list[float]) -> Column:
-    return array_to_vector(F.lit(values))
+def _grow_trees(examples: DataFrame, training: Training) -> GBTClassificationModel:
+    """Every level of every tree is a job, so the sample gets no more tasks than its size calls for."""
+    tasks = training.max_examples // _EXAMPLES_PER_TASK + 1
+    return GBTClassifier(
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        stepSize=training.step,
+        maxBins=128,
+        minInstancesPerNode=2,
+        seed=training.seed,
+    ).fit(examples.repartition(tasks).sortWithinPartitions("features", "label"))
+
+
+def _calibrate(rated: DataFrame) -> IsotonicRegressionModel:
+    """Two further points, at 0 and at 1, pin the curve down where few examples were held back."""
+    ends = rated.sparkSession.range(2).select(array_to_vector(F.expr("array(1D - id, double(id))")), "id")
+    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
+    return calibration.fit(rated.select("probability", "label").union(ends))
