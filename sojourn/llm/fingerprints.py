@@ -68,17 +68,19 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def _sum_of_paragraphs(text: Column | str) -> Column:
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    digests = F.transform(F.filter(lines, lambda line: line != ""), lambda line: _numbers(F.sha2(line, 512)))
-
-    def add(sums: Column, digest: Column) -> Column:
-        def with_byte(total: Column, lane: Column) -> Column:
-            shifted = F.call_function("shiftright", digest[F.shiftright(lane, 2)], lane.bitwiseAND(3) * 8)
+    def add_digest(sums: Column, digest: Column) -> Column:
+        def add_byte(total: Column, lane: Column) -> Column:
+            shifted = F.call_function("shiftright", digest[F.shiftright(lane, 2)], 24 - lane.bitwiseAND(3) * 8)
             return total + shifted.bitwiseAND(255) * 2 - 255
 
-        return F.transform(sums, with_byte)
+        return F.transform(sums, add_byte)
+
+    def add_line(sums: Column, line: Column) -> Column:
+        # Folding over the one digest computes it once rather than once per lane.
+        return F.aggregate(F.array(_numbers(F.sha2(line, 512))), sums, add_digest)
 
-    return F.aggregate(digests, F.array_repeat(F.lit(0).cast("long"), LANES), add)
+    lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+    return F.aggregate(lines, F.array_repeat(F.lit(0).cast("long"), LANES), add_line)
 
 
 def _numbers(digits: Column | str) -> Column:
