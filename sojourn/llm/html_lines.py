@@ -47,6 +47,7 @@ IMPLIED_ENDS = {
 }
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -97,8 +98,9 @@ class Page:
 
     @classmethod
     def parse(cls, html: str) -> "Page":
+        """Any text can be parsed. A character reference of so many digits that ``int`` may refuse it is U+FFFD."""
         reader = _LineReader()
-        reader.feed(html)
+        reader.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
         reader.close()
         return cls(" ".join("".join(reader.title).split()), reader.lines, reader.elements)
 

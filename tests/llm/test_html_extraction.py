@@ -59,6 +59,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><p>Read <a href=x>all of this report</a></p><p>More text</p>", "Read all of this report\nMore text"),
         ("<div class=x><p>part one</div><div class=ad>buy</div><div class=x><p>part two</div>", "part one\npart two"),
         ("<div><h1>Hi</h1><div>one long line</div><h2>So</h2><div>2</div></div><p>x", "Hi\none long line\nSo\n2"),
+        pytest.param(f"<p>a &#{'1' * 5_000}; b", "a \ufffd b", id="absurd reference"),
         ("<![bogus[ x ]]></div></p><p>after stray markup", "after stray markup"),
         ("<nav><a href=/>Home</a></nav><footer>Legal</footer>", ""),
     ],
