@@ -23,7 +23,9 @@ from sojourn.llm.arrays import binary_array, flat_bytes, list_sums, offsets_of,
 from sojourn.llm.shards import Shards
 from sojourn.scratch import shuffle_partitions
 
+# Fewer owners mean longer messages, which code better. A few are wanted anyway, to share the work.
 FINGERPRINTS_PER_OWNER = 1_000_000
+LEAST_OWNERS = 64
 
 # About one fingerprint in 2 ** SPARE_BITS is taken for a duplicate only because it was shortened.
 SPARE_BITS = 10
@@ -50,7 +52,8 @@ def with_census(
         fingerprints_of: gives a shard's evenly distributed unsigned 64-bit numbers, with repeats.
         schema: that of the rows which ``conclude`` returns.
     """
-    owners = max(shuffle_partitions(shards.table.sparkSession), -(-expected // FINGERPRINTS_PER_OWNER))
+    least_owners = min(shuffle_partitions(shards.table.sparkSession), LEAST_OWNERS)
+    owners = max(least_owners, -(-expected // FINGERPRINTS_PER_OWNER))
     owner_bits = (owners - 1).bit_length()
     exchange = _Exchange(owner_bits, (expected >> owner_bits).bit_length() + SPARE_BITS)
     messages = shards.map(lambda shard: exchange.messages(shard, fingerprints_of(shard)), _MESSAGES)

@@ -17,7 +17,7 @@ from sojourn.llm.repeats import remove_repeats
 from sojourn.llm.tables import read_table, tokenizer_file
 from sojourn.llm.token_files import TokenFolder
 from sojourn.llm.toxicity import ToxicityModel
-from sojourn.operators.scaling import lookup_side, with_positions
+from sojourn.operators.scaling import hash_salt, join_lookup, with_positions
 from sojourn.scratch import new_scratch_path, written
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,11 +73,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the ``planned_mix`` takes, beside its source's size and target."""
     sizes, targets, stretches = planned_mix(read_table(spark, sf_dir, "documents"))
     taken = stretches.groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    targets = lookup_side(targets.withColumnRenamed("source", "targeted"))
-    return (
-        sizes.join(taken, "doc_id", "left")
-        .join(targets, F.expr("source <=> targeted"))
-        .selectExpr("doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken", "source")
+    # Inside a struct, the null source joins like any other.
+    named = [rows.withColumn("source", F.struct("source")) for rows in (sizes.join(taken, "doc_id", "left"), targets)]
+    return join_lookup(*named, ["source"], hash_salt("doc_id")).selectExpr(
+        "doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken", "source.source"
     )
 
 
