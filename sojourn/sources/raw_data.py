@@ -9,10 +9,9 @@ import io
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
-from functools import partial
-from typing import BinaryIO
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +37,8 @@ logger = logging.getLogger(__name__)
 
 LINE_COLUMNS = (*DAY_KEY, "tag_id", "seq", "ts", "raw_value")
 
-_FILE_CHUNKS = "file_path string, first_line long, text string"
-_ARCHIVE_CHUNKS = "file_path string, member string, first_line long, text string, error string"
+# Pieces of whole lines. A file that isn't in an archive is its own ``member``.
+_CHUNKS = "file_path string, member string, first_line long, text string, error string"
 
 
 class RawData(ABC):
@@ -78,8 +77,7 @@ class RawData(ABC):
         They have ``LINE_COLUMNS``, ``source_kind``, ``file_path`` and the whole ``line``. ``seq`` is
         the line number. ``ts`` is null if it can't be read, and ``raw_value`` if there is no comma.
         """
-        chunks = self._file_chunks(self.tag_files() if files is None else files)
-        return _split_lines(chunks.selectExpr("*", "string(NULL) AS error"), "folder", self.time_format)
+        return _split_lines(self._chunks(self.tag_files() if files is None else files), self.time_format)
 
     def archive_lines(self, archives: DataFrame | None = None) -> DataFrame:
         """Like ``file_lines``, for some or all ``day_archives``.
@@ -87,8 +85,7 @@ class RawData(ABC):
         A damaged archive doesn't fail the read. In place of its lines it gives one row with an
         ``error``; see ``readable`` and ``unreadable``.
         """
-        chunks = self._archive_chunks(self.day_archives() if archives is None else archives)
-        return _split_lines(chunks, "zip", self.time_format)
+        return _split_lines(self._chunks(self.day_archives() if archives is None else archives), self.time_format)
 
     def day_lines(self, days: DataFrame | Column | None = None, tags: DataFrame | None = None) -> DataFrame:
         """Each day's lines, from its folder if it has one and else from its archive.
@@ -105,15 +102,11 @@ class RawData(ABC):
             archives = archives.join(days, days.columns, "left_semi")
         if tags is not None:
             files = files.join(tags, "tag_id", "left_semi")
-        return self.file_lines(files).unionByName(self.archive_lines(archives))
+        return _split_lines(self._chunks(files, archives), self.time_format)
 
     @abstractmethod
-    def _file_chunks(self, files: DataFrame) -> DataFrame:
-        """The text of ``files`` in pieces of whole lines."""
-
-    @abstractmethod
-    def _archive_chunks(self, archives: DataFrame) -> DataFrame:
-        """The text of the members of ``archives`` in pieces of whole lines."""
+    def _chunks(self, *listings: DataFrame) -> DataFrame:
+        """The ``_CHUNKS`` of the text in some of ``files`` and ``archives``."""
 
 
 class RawTree(RawData):
@@ -140,18 +133,12 @@ class RawTree(RawData):
         is_archive = F.col("file_path").rlike(r"\A(?:[^/]*/){0,2}[^/]*\.zip\z")
         self.files, self.archives = listing.where(~is_archive), listing.where(is_archive)
 
-    def _file_chunks(self, files: DataFrame) -> DataFrame:
-        return self._chunks(files, partial(text_chunks, errors="replace"), _FILE_CHUNKS)
-
-    def _archive_chunks(self, archives: DataFrame) -> DataFrame:
-        return self._chunks(archives, archive_chunks, _ARCHIVE_CHUNKS)
-
-    def _chunks(self, listing: DataFrame, cut: Callable[[BinaryIO], Iterator], schema: str) -> DataFrame:
-        """Open the files in as many tasks as their number and size call for.
+    def _chunks(self, *listings: DataFrame) -> DataFrame:
+        """Open files and archives together, in as many tasks as their number and size call for.
 
         The pieces of a file that is too large for one task are dealt out again before they are parsed.
         """
-        listing = checkpointed(listing.select("file_path", "size_bytes"))
+        listing = checkpointed(reduce(DataFrame.union, (some.select("file_path", "size_bytes") for some in listings)))
         is_large = F.col("size_bytes") > self.BYTES_PER_TASK
         count, size, any_large = listing.agg(F.count("*"), F.sum("size_bytes"), F.bool_or(is_large)).first()
         tasks = math.ceil(count / self.FILES_PER_TASK + (size or 0) / self.BYTES_PER_TASK)
@@ -159,11 +146,14 @@ class RawTree(RawData):
 
         def read(path: str) -> Iterator[tuple]:
             with root.open(path) as stream:
-                yield from ((path, *chunk) for chunk in cut(stream))
+                if path.endswith(".zip"):
+                    yield from ((path, *chunk) for chunk in archive_chunks(stream))
+                else:
+                    yield from ((path, path, *chunk, None) for chunk in text_chunks(stream, errors="replace"))
 
         def chunks_of(files: DataFrame) -> DataFrame:
             paths = files.select("file_path").repartition(max(tasks, self._parallelism), "file_path")
-            return flat_map(paths, read, schema)
+            return flat_map(paths, read, _CHUNKS)
 
         if not any_large:
             return chunks_of(listing)
@@ -178,14 +168,18 @@ class PackedRawData(RawData):
         self.files = tag_files.selectExpr("*", "bigint(octet_length(file_text)) AS size_bytes")
         self.archives = day_archives.selectExpr("*", "bigint(octet_length(zip_bytes)) AS size_bytes")
 
-    def _file_chunks(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr("file_path", "1L AS first_line", "file_text AS text")
-
-    def _archive_chunks(self, archives: DataFrame) -> DataFrame:
-        def read(path: str, content: bytes) -> Iterator[tuple]:
+    def _chunks(self, *listings: DataFrame) -> DataFrame:
+        def unzip(path: str, content: bytes) -> Iterator[tuple]:
             return ((path, *chunk) for chunk in archive_chunks(io.BytesIO(content)))
 
-        return flat_map(archives.select("file_path", "zip_bytes"), read, _ARCHIVE_CHUNKS)
+        def chunks_of(listing: DataFrame) -> DataFrame:
+            if "zip_bytes" in listing.columns:
+                return flat_map(listing.select("file_path", "zip_bytes"), unzip, _CHUNKS)
+            return listing.selectExpr(
+                "file_path", "file_path AS member", "1L AS first_line", "file_text AS text", "string(NULL) AS error"
+            )
+
+        return reduce(DataFrame.union, map(chunks_of, listings))
 
 
 def readable(lines: DataFrame) -> DataFrame:
@@ -226,11 +220,11 @@ def _laid_out(listing: DataFrame, pattern: str) -> DataFrame:
     return listing.where(follows_layout(path, pattern)).withColumns(day_key_of(path))
 
 
-def _split_lines(chunks: DataFrame, source_kind: str, time_format: str | None) -> DataFrame:
+def _split_lines(chunks: DataFrame, time_format: str | None) -> DataFrame:
     path, line = F.col("file_path"), F.col("line")
-    tag_id = tag_id_of(F.col("member") if source_kind == "zip" else path)
+    source_kind = F.expr("IF(member = file_path, 'folder', 'zip')")
     return (
-        chunks.withColumns({**day_key_of(path), "tag_id": tag_id})
+        chunks.withColumns({**day_key_of(path), "tag_id": tag_id_of(F.col("member")), "source_kind": source_kind})
         .select("*", F.posexplode_outer(F.split("text", "\r?\n")).alias("offset", "line"))
         .where("line != '' OR error IS NOT NULL")
         .select(
@@ -239,7 +233,7 @@ def _split_lines(chunks: DataFrame, source_kind: str, time_format: str | None) -
             F.expr("first_line + offset AS seq"),
             parse_timestamp(F.substring_index(line, ",", 1), time_format).alias("ts"),
             F.expr("substring(line, nullif(instr(line, ','), 0) + 1) AS raw_value"),
-            F.lit(source_kind).alias("source_kind"),
+            "source_kind",
             "file_path",
             "line",
             "error",

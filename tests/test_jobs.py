@@ -179,7 +179,8 @@ def test_a_plants_own_database_names_and_categories_reach_the_report(spark, tmp_
     renamed = unit.tag_catalog.selectExpr("code", "tag_id", "IF(tag_id = 'temp1', 'Jacket.T', tag_desc) AS label")
     database.create("sensors", renamed)
     database.create("units", unit.equipment.toDF("unit_no", "site"))
-    database.create("batches", unit.production_runs.selectExpr("run_id AS batch", "double(code) AS code", "* EXCEPT (run_id, code)"))
+    batches = unit.production_runs.selectExpr("run_id AS batch", "double(code) AS code", "* EXCEPT (run_id, code)")
+    database.create("batches", batches)
     database.create("spans", INTERVALS.empty(spark).toDF("batch", "event", "began", "ended"))
     database.create("totals", SUMMARIES.empty(spark).toDF("batch", "event", "secs", "share"))
     options = f"""

@@ -244,7 +244,8 @@ def test_each_archive_is_opened_once(spark, watched, caplog):
 
 def test_days_before_a_date_are_not_even_listed(spark, watched):
     tree = RawTree(spark, watched, since=date(2024, 3, 3))
-    assert_rows(tree.files.union(tree.archives).select("file_path"), [("p03/101/20240303/T.dat",), ("p03/101/20240304.zip",)])
+    listed = tree.files.union(tree.archives).select("file_path")
+    assert_rows(listed, [("p03/101/20240303/T.dat",), ("p03/101/20240304.zip",)])
     assert sorted(watched.log.read_text().split()) == ["p03", "p03/101", "p03/101/20240303"]
 
 
