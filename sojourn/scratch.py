@@ -99,7 +99,7 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``written``, for as long as the block runs."""
     with workspace(rows.sparkSession) as work:
-        yield work.written(rows)
+        yield written(rows, work.folder)
 
 
 def release_shuffles(spark: SparkSession) -> None:
