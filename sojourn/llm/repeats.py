@@ -6,16 +6,18 @@ A suffix array of a whole corpus fits nowhere, so it is built in independent pie
 2. A ``census`` of the keys rules out the excerpts that resemble no other, which is most of them.
 3. Each shard sends its other excerpts, once each, to the task of their key. That task builds their
    ``suffix_array`` and reports each maximal repeat with all of its occurrences.
-4. The occurrences go back to their shards, which cut all but the first of each repeat.
+4. All occurrences but the first of each repeat are merged into spans, which their shards cut out.
 
 A key with more excerpts than a task should hold is resolved window by window with a Spark aggregation
 instead. That removes exactly the same bytes.
 """
 
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ from sojourn.llm.arrays import (
     binary_array,
     flat_bytes,
     list_array,
-    list_sums,
     offsets_of,
     parts,
     ranges,
@@ -44,12 +45,16 @@ EXCERPTS_PER_KEY = 8_192
 EXCERPTS_PER_GROUP = 100_000
 
 _LAST_ID = 2**63 - 1
+_PLACE = ("doc_id", "row_id", "start")
 _SUSPECTS = (
-    "shard long, excerpt long, key long, rivals long, anchor long, content binary, "
-    "copies long, first_doc_id long, first_start long, "
-    "places array<struct<row_id long, doc_id long, start long>>"
+    "doc_id long, row_id long, start long, key long, rivals long, anchor long, content binary, "
+    "copies array<struct<doc_id long, row_id long, start long>>"
 )
-_FOUND = "shard long, excerpt long, inside long, length long, first_doc_id long, first_start long"
+_FOUND = (
+    "doc_id long, row_id long, start long, inside long, length long, "
+    "first_doc_id long, first_start long, is_first boolean"
+)
+_SPANS = "row_id long, start long, length long"
 _TRIMMED = "doc_id long, n_bytes long, kept binary, removed array<struct<start long, length long>>"
 
 
@@ -62,8 +67,8 @@ def remove_repeats(
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts earlier.
 
     Texts are UTF-8, null is empty, and no string crosses documents. Earlier means at a smaller ``doc_id``
-    or, with the same one, at a smaller offset. So repeated rows aren't earlier than each other and get the
-    same result. A null id comes last. An empty table gives no rows.
+    or, with the same one, at a smaller offset. Of rows with one id an arbitrary one comes first, so a repeated
+    row is a copy like any other. A null id comes last. An empty table gives no rows.
 
     Returns:
         For every row ``doc_id``, its ``n_bytes``, the ``kept`` bytes, and the ``start`` and ``length`` of
@@ -71,9 +76,7 @@ def remove_repeats(
     """
     shards = Shards.of(docs.select("doc_id", "text"), shard_bytes=shard_bytes)
     with workspace(docs.sparkSession) as work:
-        occurrences = _occurrences(shards, min_length, excerpts_per_key, work)
-        later = occurrences.where("doc_id != first_doc_id OR start != first_start")
-        spans = written(later.select("row_id", "start", "length"))
+        spans = written(_RepeatSearch(shards, min_length, excerpts_per_key, work).later_spans())
     release_shuffles(docs.sparkSession)
     return shards.map_with(spans.select("*", shard_of("row_id")), _trim, _TRIMMED)
 
@@ -94,7 +97,7 @@ def repeat_groups(
     piece = ["first_doc_id", "first_start", "length"]
     with workspace(docs.sparkSession) as work:
         shards = Shards.of(docs.select("doc_id", "text"), work.new_path(), shard_bytes)
-        occurrences = work.written(_occurrences(shards, min_length, excerpts_per_key, work))
+        occurrences = work.written(_RepeatSearch(shards, min_length, excerpts_per_key, work).occurrences())
         places = F.expr("sum(CAST(xxhash64(doc_id, start - first_start) AS decimal(20))) AS places")
         pieces = occurrences.groupBy(piece).agg(places).withColumn("end", F.expr("first_start + length"))
 
@@ -114,56 +117,95 @@ def repeat_groups(
         )
 
 
-def _occurrences(shards: Shards, window: int, excerpts_per_key: int, work: Workspace) -> DataFrame:
-    """``row_id``, ``doc_id``, ``start`` and ``length`` of every occurrence, and where the first one is."""
-    if not 0 < window <= 65_536:
-        raise ValueError("min_length must be from 1 to 65,536.")
-
-    def keys_of(shard: pa.Table) -> np.ndarray:
-        excerpts = Excerpts.of(*flat_bytes(shard["text"]), window)
-        return excerpts.key[excerpts.distinct]
-
-    def suspects_of(shard: pa.Table, counts_of: CountsOf) -> pa.Table:
-        return _suspects(shard, window, counts_of)
-
-    expected = shards.total_bytes() // bytes_per_excerpt(window)
-    suspects = work.written(with_census(shards, expected, keys_of, suspects_of, _SUSPECTS))
-    is_crowded = F.col("rivals") > excerpts_per_key
-    groups = max(4 * shuffle_partitions(suspects.sparkSession), suspects.count() // EXCERPTS_PER_GROUP)
-    found = (
-        suspects.where(~is_crowded)
-        .drop("places", "rivals")
-        .withColumn("group", F.pmod("key", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(lambda excerpts: _search(excerpts, window), _FOUND)
-        .unionByName(_search_by_window(suspects.where(is_crowded), window))
-    )
-    places = suspects.select("shard", "excerpt", "places")
-    return (
-        found.join(places.hint("merge"), ["shard", "excerpt"])
-        .select("*", F.inline("places"))
-        .selectExpr("row_id", "doc_id", "start + inside AS start", "length", "first_doc_id", "first_start")
-    )
+class _RepeatSearch:
+    """The search for repeats of at least a ``window``.
+
+    Attributes:
+        suspects: each shard's distinct excerpts that may hold a repeat, at their first ``_PLACE`` there.
+            The shard's later ``copies`` of one stay behind in this table.
+    """
+
+    def __init__(self, shards: Shards, window: int, excerpts_per_key: int, work: Workspace):
+        if not 0 < window <= 65_536:
+            raise ValueError("min_length must be from 1 to 65,536.")
+
+        def keys_of(shard: pa.Table) -> np.ndarray:
+            excerpts = Excerpts.of(*flat_bytes(shard["text"]), window)
+            return excerpts.key[excerpts.distinct]
+
+        def suspects_of(shard: pa.Table, counts_of: CountsOf) -> pa.Table:
+            return _suspects(shard, window, counts_of)
+
+        expected = shards.total_bytes() // bytes_per_excerpt(window)
+        self.suspects = work.written(with_census(shards, expected, keys_of, suspects_of, _SUSPECTS))
+        release_shuffles(self.suspects.sparkSession)
+        self._window, self._is_crowded = window, F.col("rivals") > excerpts_per_key
+
+    def occurrences(self) -> DataFrame:
+        """``doc_id``, ``start`` and ``length`` of every occurrence of every repeat, and where its first is."""
+        found = self._by_suffix_array(lambda found: found, _FOUND).unionByName(self._by_window())
+        copies = self.suspects.where("size(copies) > 0").select(*_PLACE, "copies")
+        places = F.array_prepend(F.coalesce("copies", F.array()), F.struct(*_PLACE))
+        return (
+            found.join(copies.hint("merge"), list(_PLACE), "left")
+            .select("inside", "length", "first_doc_id", "first_start", F.inline(places))
+            .withColumn("start", F.col("start") + F.col("inside"))
+        )
+
+    def later_spans(self) -> DataFrame:
+        """``_SPANS`` that together cover every occurrence but the first of every repeat.
+
+        A later copy of an excerpt is such an occurrence as a whole, so the repeats in it needn't be listed.
+        """
+        windows = self._by_window().where("NOT is_first").selectExpr("row_id", "start + inside", "length")
+        copies = self.suspects.select(F.inline("copies"), F.length("content")).drop("doc_id")
+        return self._by_suffix_array(_later_spans, _SPANS).union(windows).union(copies)
+
+    def _by_suffix_array(self, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``report`` makes of the occurrences that are ``_FOUND`` under keys that aren't crowded."""
+        window, spark = self._window, self.suspects.sparkSession
+        groups = max(4 * shuffle_partitions(spark), self.suspects.count() // EXCERPTS_PER_GROUP)
+        return (
+            self.suspects.where(~self._is_crowded)
+            .selectExpr(*_PLACE, "key", "anchor", "content", "size(copies) > 0 AS has_copies")
+            .withColumn("group", F.pmod("key", F.lit(groups)))
+            .groupBy("group")
+            .applyInArrow(lambda group: pa.concat_tables(map(report, _search(group, window))), schema)
+        )
+
+    def _by_window(self) -> DataFrame:
+        """The occurrences that are ``_FOUND`` under crowded keys. Each window is a repeat of its own."""
+        windows = (
+            self.suspects.where(self._is_crowded)
+            .withColumn("inside", F.expr(f"explode(sequence(0L, length(content) - {self._window}))"))
+            .withColumn("window", F.expr(f"substring(content, inside + 1, {self._window})"))
+            .withColumn("place", F.expr("struct(doc_id, row_id, start + inside AS start)"))
+        )
+        repeated = windows.groupBy("window").agg(F.expr("min(place) first"), F.expr("sum(size(copies) + 1) n"))
+        return windows.join(splittable(repeated.where("n > 1"), "window").hint("merge"), "window").selectExpr(
+            *_PLACE,
+            "inside",
+            f"{self._window}L AS length",
+            "first.doc_id AS first_doc_id",
+            "first.start AS first_start",
+            "place = first AS is_first",
+        )
 
 
 def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
-    """The shard's distinct excerpts that it has several ``copies`` of, or whose key has other ``rivals``."""
+    """The shard's distinct excerpts that it has ``copies`` of, or whose key has other ``rivals``."""
     data, offsets = flat_bytes(shard["text"])
     excerpts = Excerpts.of(data, offsets, window)
     distinct = excerpts.distinct
-    rivals, copies = counts_of(excerpts.key[distinct]), np.bincount(excerpts.original)[distinct]
-    is_suspect = (rivals > 1) | (copies > 1)
-    chosen, place_offsets = distinct[is_suspect], offsets_of(copies[is_suspect])
+    rivals, repeats = counts_of(excerpts.key[distinct]), np.bincount(excerpts.original)[distinct]
+    is_suspect = (rivals > 1) | (repeats > 1)
+    chosen, repeats = distinct[is_suspect], repeats[is_suspect]
 
     own = np.flatnonzero(np.isin(excerpts.original, chosen, kind="table"))
     row = excerpts.row[own]
-    places = {
-        "row_id": shard["row_id"].to_numpy()[row],
-        "doc_id": shard["doc_id"].fill_null(_LAST_ID).to_numpy()[row],
-        "start": excerpts.start[own] - offsets[row],
-    }
-    order = np.lexsort((places["start"], places["doc_id"], excerpts.original[own]))
-    places = {name: values[order] for name, values in places.items()}
+    doc_ids, row_ids = shard["doc_id"].fill_null(_LAST_ID).to_numpy()[row], shard["row_id"].to_numpy()[row]
+    places = pa.record_batch([doc_ids, row_ids, excerpts.start[own] - offsets[row]], _PLACE)
+    order, firsts = np.lexsort((doc_ids, excerpts.original[own])), offsets_of(repeats)[:-1]
 
     start, size = excerpts.start[chosen], excerpts.size[chosen]
     contents = [
@@ -172,84 +214,78 @@ def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
     ]
     return pa.table(
         {
-            "shard": pa.repeat(shard["shard"][0], len(chosen)),
-            "excerpt": chosen,
+            **{name: places[name].take(order[firsts]) for name in _PLACE},
             "key": excerpts.key[chosen].view(np.int64),
             "rivals": rivals[is_suspect].astype(np.int64),
             "anchor": excerpts.anchor[chosen] - start,
             "content": pa.chunked_array(contents, pa.binary()),
-            "copies": copies[is_suspect],
-            "first_doc_id": places["doc_id"][place_offsets[:-1]],
-            "first_start": places["start"][place_offsets[:-1]],
-            "places": list_array(pa.record_batch(places).to_struct_array(), place_offsets),
+            "copies": list_array(places.take(np.delete(order, firsts)).to_struct_array(), offsets_of(repeats - 1)),
         }
     )
 
 
-def _search(excerpts: pa.Table, window: int) -> pa.Table:
-    """The repeats in a group of excerpts, found a few thousand excerpts of whole keys at a time."""
+def _search(excerpts: pa.Table, window: int) -> Iterator[pa.Table]:
+    """The occurrences of the repeats in a group, found a few thousand excerpts of whole keys at a time."""
     excerpts = excerpts.sort_by("key")
     by_key = run_offsets(excerpts["key"].to_numpy())
     borders = by_key[run_offsets(by_key[:-1] // EXCERPTS_PER_KEY)]
-    return pa.concat_tables(_search_keys(excerpts[start:stop], window) for start, stop in pairwise(borders))
+    return (_search_keys(excerpts[start:stop], window) for start, stop in pairwise(borders))
 
 
 def _search_keys(excerpts: pa.Table, window: int) -> pa.Table:
     # An excerpt with copies at home goes in twice, which is all that it takes to make it a repeat.
-    entered = np.append(np.arange(len(excerpts)), np.flatnonzero(excerpts["copies"].to_numpy() > 1))
+    entered = np.append(np.arange(len(excerpts)), np.flatnonzero(excerpts["has_copies"].to_numpy()))
     data, offsets = flat_bytes(excerpts["content"])
-    anchor, key, first_doc_id, first_start = (
-        excerpts[name].to_numpy()[entered] for name in ("anchor", "key", "first_doc_id", "first_start")
-    )
+    anchor, key = (excerpts[name].to_numpy()[entered] for name in ("anchor", "key"))
     repeats = maximal_repeats(data, offsets[entered], np.diff(offsets)[entered], anchor, key, window)
 
     repeat = np.arange(len(repeats.length)).repeat(np.diff(repeats.offsets))
-    doc_id, start = first_doc_id[repeats.excerpt], first_start[repeats.excerpt] + repeats.start
-    first = np.lexsort((start, doc_id, repeat))[repeats.offsets[repeat]]
-    found = {
-        **{name: excerpts[name].to_numpy()[entered[repeats.excerpt]] for name in ("shard", "excerpt")},
+    found = {name: excerpts[name].to_numpy()[entered[repeats.excerpt]] for name in _PLACE}
+    start = found["start"] + repeats.start
+    first = np.lexsort((repeats.excerpt, start, found["row_id"], found["doc_id"], repeat))[repeats.offsets[repeat]]
+    found |= {
         "inside": repeats.start,
         "length": repeats.length[repeat],
-        "first_doc_id": doc_id[first],
+        "first_doc_id": found["doc_id"][first],
         "first_start": start[first],
+        "is_first": first == np.arange(len(first)),
     }
     return pa.table({name: values[repeats.excerpt < len(excerpts)] for name, values in found.items()})
 
 
-def _search_by_window(excerpts: DataFrame, window: int) -> DataFrame:
-    """Like ``_search``, for any number of excerpts per key. Each repeated window is a repeat of its own."""
-    windows = excerpts.selectExpr("*", f"explode(sequence(0L, length(content) - {window})) AS inside")
-    windows = windows.selectExpr("*", f"substring(content, inside + 1, {window}) AS window")
-    repeated = (
-        windows.groupBy("window")
-        .agg(F.sum("copies").alias("n"), F.expr("min(struct(first_doc_id, first_start + inside AS at)) first"))
-        .where("n > 1")
-        .selectExpr("window", "first.first_doc_id", "first.at AS first_start", f"{window}L AS length")
-    )
-    repeated = splittable(repeated, "window").hint("merge")
-    return windows.select("shard", "excerpt", "inside", "window").join(repeated, "window").drop("window")
+def _later_spans(found: pa.Table) -> pa.Table:
+    later = found.filter(pc.invert(found["is_first"]))
+    row_id, start, inside, length = (later[name].to_numpy() for name in ("row_id", "start", "inside", "length"))
+    return pa.table(_merged(row_id, start + inside, length), ["row_id", "start", "length"])
+
+
+def _merged(row_id: np.ndarray, start: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """The same three arrays for the maximal runs that the spans cover, in order."""
+    order = np.lexsort((start, row_id))
+    row_id, start = row_id[order], start[order]
+    # Moving each row's positions far from the others lets one running maximum serve them all.
+    begin = start + (np.cumsum(row_id != np.roll(row_id, 1)) << 32)
+    reach = np.maximum.accumulate(begin + length[order])
+    opens = np.ones(len(begin) + 1, bool)
+    opens[1:-1] = begin[1:] > reach[:-1]
+    return [row_id[opens[:-1]], start[opens[:-1]], reach[opens[1:]] - begin[opens[:-1]]]
 
 
 def _trim(shard: pa.Table, spans: pa.Table) -> pa.Table:
-    """Merge a shard's spans into maximal runs, and cut those out of its texts."""
+    """Cut a shard's spans out of its texts."""
     data, offsets = flat_bytes(shard["text"])
-    spans = spans.sort_by([("row_id", "ascending"), ("start", "ascending")])
-    row = np.searchsorted(shard["row_id"].to_numpy(), spans["row_id"].to_numpy())
-    begin = offsets[row] + spans["start"].to_numpy()
-    reach = np.maximum.accumulate(begin + spans["length"].to_numpy())
-    opens = np.ones(len(row) + 1, bool)
-    opens[1:-1] = (begin[1:] > reach[:-1]) | (row[1:] != row[:-1])
-    row, begin, end = row[opens[:-1]], begin[opens[:-1]], reach[opens[1:]]
-
-    stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
+    row_id, start, length = _merged(*(spans[name].to_numpy() for name in ("row_id", "start", "length")))
+    row = np.searchsorted(shard["row_id"].to_numpy(), row_id)
+    begin = offsets[row] + start
+
+    stretches = np.diff(np.column_stack([begin, begin + length]).ravel(), prepend=0, append=len(data))
     is_kept = (np.arange(len(stretches)) % 2 == 0).repeat(stretches)
     by_row = np.searchsorted(row, np.arange(len(offsets)))
-    runs = pa.record_batch({"start": begin - offsets[row], "length": end - begin})
     return pa.table(
         {
             "doc_id": shard["doc_id"],
             "n_bytes": np.diff(offsets),
-            "kept": binary_array(data[is_kept], offsets - offsets_of(list_sums(end - begin, by_row))),
-            "removed": list_array(runs.to_struct_array(), by_row),
+            "kept": binary_array(data[is_kept], offsets - offsets_of(length)[by_row]),
+            "removed": list_array(pa.record_batch({"start": start, "length": length}).to_struct_array(), by_row),
         }
     )
