@@ -1,34 +1,51 @@
 """SentencePiece encoding and decoding of a corpus.
 
-Shards send out their distinct words, the ``piece_lattice`` segments each word once, and the shards put
-their texts together from the answers. Neither texts nor word occurrences are shuffled.
+Each shard sends its distinct words to their owners, in one message per owner. The ``piece_lattice``
+segments each of an owner's words once, and the shards put their texts together from the answers. Neither
+texts nor word occurrences are shuffled.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sojourn.llm.arrays import SLICE_BYTES, list_array, list_sums, offsets_of, parts, text_slices
+from sojourn.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    hash_spans,
+    list_array,
+    list_sums,
+    mixed,
+    offsets_of,
+    run_offsets,
+    text_slices,
+)
 from sojourn.llm.piece_lattice import segment_words
 from sojourn.llm.piece_model import SPACE_MARK, PieceModel
-from sojourn.llm.shards import Shards
+from sojourn.llm.shards import SHARD_BYTES, Shards
 from sojourn.llm.word_split import IDS, SplitTexts
-from sojourn.operators.scaling import spread
+from sojourn.scratch import bucketed, release_shuffles, shuffle_partitions
 
-# Large shards repeat their words more, and so send fewer of them.
-SHARD_BYTES = 24 * 1024 * 1024
-
-# So many shards share one segmentation of a word. It bounds the list of shards that wait for the word.
-SHARDS_PER_POOL = 1_024
+# So many shards share a pool of owners, which bounds what an owner gets even of the commonest word.
+SHARDS_PER_POOL = 512
+OWNERS_PER_POOL = 256
 
 # The lattice takes quadratic time, so a longer run of text without a possible cut goes to the library.
 LONGEST_LATTICE_WORD = 256
 
+# Edges take far more room than their words, so the lattice gets more tasks than other shuffles.
+_TASKS_PER_PARTITION = 3
+
+# Appended to a model file, these fields turn off its add_dummy_prefix and remove_extra_whitespaces.
+_WITHOUT_SPACE_HANDLING = bytes.fromhex("1a 04 18 00 20 00")
+
 
 def encode_pieces(docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, ``text`` and the piece ``ids`` of every row, the same as the library gives.
@@ -36,84 +53,125 @@ def encode_pieces(docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_B
     Null text comes back empty, and empty text has no ids. Rows are encoded on their own, so null ids and
     repeated rows pass through. An empty table gives no rows.
     """
+    spark = docs.sparkSession
     shards = Shards.of(docs.select("doc_id", "text"), shard_bytes=shard_bytes)
-    content = docs.sparkSession.sparkContext.broadcast(model.content)
-    separate = ~model.joined_bytes().ravel()
-    merged_id = None if model.byte_ids else model.unknown_id
-
-    def cuts(data: np.ndarray) -> np.ndarray:
-        return separate.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
-
-    def split(shard: pa.Table) -> SplitTexts:
-        return SplitTexts.of(_normalised(shard["text"], content.value), cuts)
-
-    def ask(shard: pa.Table) -> pa.Table:
-        words = split(shard).words
-        slots = np.flatnonzero(pc.utf8_length(words).to_numpy() <= LONGEST_LATTICE_WORD)
-        sender = pa.repeat(shard["shard"][0], len(slots))
-        return pa.table({"word": words.take(slots), "shard": sender, "slot": slots})
-
-    def assemble(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = split(shard)
-        ids = texts.assemble(_ids_by_word(texts.words, answers, content.value))
-        if merged_id is not None:
-            ids = pa.chunked_array([_without_runs_of(merged_id, chunk) for chunk in ids.chunks], IDS)
-        return pa.table({"doc_id": shard["doc_id"], "text": shard["text"], "ids": ids})
+    shard_count = shards.total_bytes() // shard_bytes + 1
+    exchange = _WordExchange(
+        spark.sparkContext.broadcast(model.content),
+        ~model.joined_bytes().ravel(),
+        pools=shard_count // SHARDS_PER_POOL + 1,
+        id_type=np.min_scalar_type(len(model.surfaces)),
+        merged_id=None if model.byte_ids else model.unknown_id,
+    )
 
-    pools = shards.total_bytes() // (shard_bytes * SHARDS_PER_POOL) + 1
-    requests = shards.map(ask, "word string, shard long, slot long")
-    key = ["word", "pool"]
-    words = (
-        spread(requests.withColumn("pool", F.pmod(F.xxhash64("shard"), F.lit(pools))), *key)
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("shard", "slot")).alias("askers"))
+    tasks = min(_TASKS_PER_PARTITION * shuffle_partitions(spark), 4 * shard_count)
+    asked = shards.map(exchange.ask, "shard long, owner long, words string")
+    requests = bucketed(asked.repartition(tasks, "owner"), "owner", buckets=tasks)
+    release_shuffles(spark)
+    words = requests.selectExpr("owner AS owner", f"explode(split(words, '{SPACE_MARK}')) AS word").distinct()
+    segmented = segment_words(words.where(F.length("word") <= LONGEST_LATTICE_WORD), model)
+    answers = (
+        requests.toDF(*requests.columns)
+        .groupBy("owner")
+        .cogroup(segmented.groupBy("owner"))
+        .applyInArrow(lambda own, known: exchange.answer(own, known), "shard long, owner long, ids binary")
     )
-    answers = segment_words(words, model, key).select(F.inline("askers"), "ids")
-    return shards.map_with(answers, assemble, "doc_id long, text string, ids array<int>")
+    return shards.map_with(answers, exchange.assemble, "doc_id long, text string, ids array<int>")
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of piece ``ids``.
+    """The text of an array of piece ``ids``, from built-in functions.
 
-    Control pieces vanish, and byte pieces that aren't valid UTF-8 give U+FFFD. The result is null if the
-    array or an id is null, or if an id isn't in the model. As with the library, U+2581 comes back as a space.
+    Control pieces vanish, and byte pieces that aren't valid UTF-8 give U+FFFD, as does a null id or one that
+    isn't in the model. A null array gives null. As with the library, U+2581 comes back as a space.
     """
-    surfaces = pa.array(model.surfaces, pa.binary())
+    # A byte piece is no valid string, so each byte travels as the Latin-1 character of its value.
+    surfaces = F.split(F.lit(SPACE_MARK.join(piece.decode("latin-1") for piece in model.surfaces)), SPACE_MARK)
+    joined = F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), "", "\xff")
+    if model.adds_space:
+        joined = F.regexp_replace(joined, r"\A ", "")
+    return F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+
 
-    @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        texts = [surfaces[:0]]
-        for part in parts(sizes, SLICE_BYTES):
-            flat = lists[part].flatten().fill_null(-1).to_numpy()
-            pieces = surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces))))
-            texts.append(pc.binary_join(list_array(pieces, offsets_of(sizes[part])), b""))
-        return pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
+@dataclass(frozen=True)
+class _WordExchange:
+    """What tasks do on either side of the lattice.
+
+    In a request words are separated by ``SPACE_MARK``, which normalised text no longer has. In an answer
+    each word's ids are followed by the greatest number of ``id_type``, which no piece has.
+
+    Attributes:
+        content: the model file.
+        separate: for each pair of bytes, whether no piece spans it.
+        merged_id: the id of which the library gives one for a whole run, if the model has no byte pieces.
+    """
+
+    content: Broadcast
+    separate: np.ndarray
+    pools: int
+    id_type: np.dtype
+    merged_id: int | None
+
+    def ask(self, shard: pa.Table) -> pa.Table:
+        words = self._split(shard).words
+        owners, order = _by_owner(words)
+        offsets = run_offsets(owners)
+        pool = int(mixed(shard["shard"].to_numpy()[:1].view(np.uint64))[0]) % self.pools
+        return pa.table(
+            {
+                "shard": pa.repeat(shard["shard"][0], len(offsets) - 1),
+                "owner": pool * OWNERS_PER_POOL + owners[offsets[:-1]],
+                "words": pc.binary_join(list_array(words.take(order), offsets), SPACE_MARK),
+            }
+        )
+
+    def answer(self, requests: pa.Table, segmented: pa.Table) -> pa.Table:
+        asked = pc.split_pattern(requests["words"].combine_chunks(), SPACE_MARK)
+        words, ids = segmented["word"].chunks, segmented["ids"].cast(IDS).chunks
+        too_long = asked.values.filter(pc.utf8_length(asked.values).to_numpy() > LONGEST_LATTICE_WORD).unique()
+        if len(too_long):
+            library = SentencePieceProcessor(model_proto=self.content.value + _WITHOUT_SPACE_HANDLING)
+            words.append(too_long)
+            ids.append(pa.array([library.encode(word) for word in too_long.to_pylist()], IDS))
+
+        found = pa.concat_arrays(ids).take(pc.index_in(asked.values, pa.concat_arrays(words)))
+        offsets = found.offsets.to_numpy()
+        ended = np.insert(found.values.to_numpy().astype(self.id_type), offsets[1:], np.iinfo(self.id_type).max)
+        borders = (offsets + np.arange(len(offsets)))[asked.offsets.to_numpy()] * self.id_type.itemsize
+        return requests.select(["shard", "owner"]).append_column("ids", binary_array(ended.view(np.uint8), borders))
+
+    def assemble(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = self._split(shard)
+        ended = flat_bytes(answers.sort_by("owner")["ids"])[0].view(self.id_type)
+        is_end = ended == np.iinfo(self.id_type).max
+        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        answered = list_array(ended[~is_end].astype(np.int32), offsets_of(sizes))
+        ids = texts.assemble(answered.take(np.argsort(_by_owner(texts.words)[1])))
+        if self.merged_id is not None:
+            ids = pa.chunked_array([_without_runs_of(self.merged_id, chunk) for chunk in ids.chunks], IDS)
+        return pa.table({"doc_id": shard["doc_id"], "text": shard["text"], "ids": ids})
 
-    text = F.make_valid_utf8(joined(ids).cast("string"))
-    return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text) if model.adds_space else text
+    def _split(self, shard: pa.Table) -> SplitTexts:
+        return SplitTexts.of(self._normalised(shard["text"]), self._cuts)
 
+    def _normalised(self, texts: pa.ChunkedArray) -> Iterator[pa.Array]:
+        normalise = SentencePieceProcessor(model_proto=self.content.value).normalize
+        for part in text_slices(texts):
+            yield pa.array([normalise(text).replace(SPACE_MARK, " ") for text in part.to_pylist()], pa.string())
 
-def _normalised(texts: pa.ChunkedArray, content: bytes) -> Iterator[pa.Array]:
-    normalise = SentencePieceProcessor(model_proto=content).normalize
-    for part in text_slices(texts):
-        yield pa.array([normalise(text).replace(SPACE_MARK, " ") for text in part.to_pylist()], pa.string())
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return self.separate.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
 
-def _ids_by_word(words: pa.Array, answers: pa.Table, content: bytes) -> pa.ListArray:
-    """The lattice's ``answers`` in the order of ``words``, completed for those that were too long to ask."""
-    slots, ids = answers["slot"].to_numpy(), answers["ids"].cast(IDS).chunks
-    if len(slots) < len(words):
-        library = SentencePieceProcessor(model_proto=content)
-        library.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-        unasked = np.setdiff1d(np.arange(len(words)), slots, assume_unique=True)
-        ids.append(pa.array([library.encode(word) for word in words.take(unasked).to_pylist()], IDS))
-        slots = np.append(slots, unasked)
-    return pa.chunked_array(ids, IDS).combine_chunks().take(np.argsort(slots))
+def _by_owner(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The owners of ``words`` within a pool, sorted, and the order of the words that goes with that."""
+    data, offsets = flat_bytes(words)
+    owners = (hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(OWNERS_PER_POOL)).view(np.int64)
+    order = np.argsort(owners, kind="stable")
+    return owners[order], order
 
 
 def _without_runs_of(merged_id: int, lists: pa.ListArray) -> pa.ListArray:
-    """Without byte pieces, the library gives a run of unknown characters one id."""
     ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
     stays = np.append((ids != merged_id) | (np.roll(ids, 1) != merged_id), True)
     stays[offsets] = True

@@ -11,8 +11,6 @@ the sorted list of the merges that build its pieces, and lists compare lexicogra
 path then makes the earliest merge wherever two paths differ, which is just what BPE does.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,105 +24,103 @@ MAX_PIECES = 1 << 20
 # How much worse than the worst piece the library rates an unknown character.
 UNKNOWN_PENALTY = 10.0
 
+# A *mark* is a number with a rank, a position in the word and a piece id side by side. Pieces have the
+# greatest rank, so in a sorted list they follow all merges, from left to right.
+_FIELD_BITS = 21
+_FIELD = (1 << _FIELD_BITS) - 1
+_PIECE = _FIELD << 2 * _FIELD_BITS
+
 
-class _UnigramCosts:
-    """Costs that are negative log probabilities."""
+class _UnigramPaths:
+    """A path is its cost and the marks of its pieces. A tie goes to the longer last piece."""
 
     def __init__(self, model: PieceModel):
-        self.by_piece = {text: -score for text, (_, score) in model.pieces.items()}
-        self.type = pa.float64()
-        self.zero = F.lit(0.0)
-        self.unknown = F.lit(max(self.by_piece.values()) + UNKNOWN_PENALTY)
+        self.marks = {text: [_PIECE | piece_id] for text, (piece_id, _) in model.pieces.items()}
+        self.empty = F.expr("struct(0D AS cost, 0 AS start, CAST(array() AS array<long>) AS marks)")
 
-    def extend(self, path: Column, piece: Column, start: Column) -> Column:
-        return path + piece
+    def extended(self, path: Column, edge: Column) -> Column:
+        marks = F.concat(path.marks, _placed_marks(edge))
+        return F.struct((path.cost + edge.cost).alias("cost"), edge.start.alias("start"), marks.alias("marks"))
 
+    def pieces(self, path: Column) -> Column:
+        return path.marks
 
-class _MergeCosts:
-    """Costs that are sorted lists of merges, each a rank with a position in its low half.
 
-    A list ends in the greatest number, so that a path loses against one with a further merge.
-    """
+class _MergePaths:
+    """A path is the sorted marks of its merges and pieces, which is also its cost."""
 
     def __init__(self, model: PieceModel):
         scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
-        ranks = {score: rank for rank, score in enumerate(scores)}
-        self.by_piece = {
-            text: [ranks[score] << 32 | joint for score, joint in merges]
-            for text in model.pieces
+        ranks = {score: rank << _FIELD_BITS for rank, score in enumerate(scores)}
+        self.marks = {
+            text: [*((ranks[score] | joint) << _FIELD_BITS for score, joint in merges), _PIECE | piece_id]
+            for text, (piece_id, _) in model.pieces.items()
             if (merges := model.merges(text)) is not None
         }
-        self.type = pa.list_(pa.int64())
-        self.zero = constant([2**63 - 1], "array<long>")
-        self.unknown = constant([], "array<long>")
+        self.empty = F.array().cast("array<long>")
 
-    def extend(self, path: Column, piece: Column, start: Column) -> Column:
-        return F.sort_array(F.concat(path, F.transform(piece, lambda merge: merge + start)))
+    def extended(self, path: Column, edge: Column) -> Column:
+        return F.sort_array(F.concat(path, _placed_marks(edge)))
 
+    def pieces(self, path: Column) -> Column:
+        return F.filter(path, lambda mark: mark >= _PIECE)
 
-def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
-    """Add the piece ``ids`` of each normalised ``word``. An empty or null word has none.
 
-    The ``key`` columns must identify a row and include the word. If the rows are partitioned by them,
-    nothing is shuffled. Time grows with the square of a word's length.
+def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the piece ``ids`` of each normalised ``word``, to distinct rows. An empty or null word has none.
+
+    If the rows are partitioned by some of their columns, nothing is shuffled. Time grows with the square of
+    a word's length.
     """
-    if len(model.pieces) > MAX_PIECES:
+    if len(model.surfaces) > MAX_PIECES:
         raise ValueError(f"A model may have {MAX_PIECES} pieces at most.")
-    costs = _MergeCosts(model) if model.is_bpe else _UnigramCosts(model)
-    table = {
-        "piece": list(costs.by_piece),
-        "id": pa.array([model.pieces[text][0] for text in costs.by_piece], pa.int32()),
-        "cost": pa.array(costs.by_piece.values(), costs.type),
-    }
-    pieces = F.broadcast(words.sparkSession.createDataFrame(pa.table(table)))
-
-    longest = max(map(len, costs.by_piece))
-    edges = (
+    paths = _MergePaths(model) if model.is_bpe else _UnigramPaths(model)
+    costs = [-model.pieces[text][1] for text in paths.marks]
+    table = pa.table({"piece": list(paths.marks), "cost": costs, "marks": list(paths.marks.values())})
+    pieces = F.broadcast(words.sparkSession.createDataFrame(table))
+
+    sizes = f"sequence(1, least(greatest(length(word) - start, 1), {max(map(len, paths.marks))}))"
+    edge = F.struct(
+        "start",
+        F.expr("start + size AS end"),
+        F.expr(f"shiftleft(bigint(start), {_FIELD_BITS}) AS shift"),
+        F.coalesce("cost", F.lit(max(costs) + UNKNOWN_PENALTY)).alias("cost"),
+        F.coalesce("marks", F.array(F.lit(_PIECE | model.unknown_id))).alias("marks"),
+    )
+    lattices = (
         words.withColumn("start", F.expr("explode(sequence(0, greatest(length(word) - 1, 0)))"))
-        .withColumn("size", F.expr(f"explode(sequence(1, least(greatest(length(word) - start, 1), {longest})))"))
+        .withColumn("size", F.explode(F.expr(sizes)))
         .withColumn("piece", F.expr("substring(word, start + 1, size)"))
         .join(pieces, "piece", "left")
-        .where("id IS NOT NULL OR size = 1")
-    )
-    # A word's other columns ride along on its first edge only.
-    riders = [name for name in words.columns if name not in key]
-    edges = edges.select(
-        *key,
-        F.expr("struct(start, start + size AS end, id, cost) AS edge"),
-        *[F.when(F.expr("start = 0 AND size = 1"), F.col(name)).alias(name) for name in riders],
+        .where("marks IS NOT NULL OR size = 1")
+        .groupBy(words.columns)
+        .agg(F.collect_list(edge).alias("edges"))
     )
-    lattices = edges.groupBy(*key).agg(
-        F.collect_list("edge").alias("edges"), *[F.first(name, ignorenulls=True).alias(name) for name in riders]
-    )
-    ids = F.when(F.length("word") > 0, _best_path(model, costs)).otherwise(constant([], "array<int>"))
-    return lattices.select(*words.columns, ids.alias("ids"))
-
 
-def _best_path(model: PieceModel, costs: _UnigramCosts | _MergeCosts) -> Column:
-    """The ids along the cheapest path through ``edges``. A tie goes to the longer last piece."""
+    def advance(best: Column, end: Column) -> Column:
+        arriving = F.filter("edges", lambda edge: edge.end == end)
+        options = F.transform(arriving, lambda edge: paths.extended(best[edge.start], edge))
+        return F.concat(best, F.array(F.array_min(options)))
 
-    def path(cost: Column, last_start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
+    def ids_along(best: Column) -> Column:
+        return F.flatten(F.transform(paths.pieces(F.element_at(best, -1)), lambda mark: _ids(mark, model)))
 
-    def advance(best: Column, end: Column) -> Column:
-        def along(edge: Column) -> Column:
-            before = best[edge.start]
-            character = F.col("word").substr(end, F.lit(1))
-            own_ids = F.when(edge.id.isNull(), _unknown_ids(character, model)).otherwise(F.array(edge.id))
-            cost = costs.extend(before.cost, F.coalesce(edge.cost, costs.unknown), edge.start)
-            return path(cost, edge.start, F.concat(before.ids, own_ids))
+    ids = F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(paths.empty), advance, ids_along)
+    none = F.array().cast("array<int>")
+    return lattices.select(*words.columns, F.when(F.length("word") > 0, ids).otherwise(none).alias("ids"))
 
-        arriving = F.filter("edges", lambda edge: edge.end == end)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, along))))
 
-    at_start = F.array(path(costs.zero, F.lit(0), constant([], "array<int>")))
-    positions = F.sequence(F.lit(1), F.length("word"))
-    return F.aggregate(positions, at_start, advance, lambda best: F.element_at(best, -1).ids)
+def _placed_marks(edge: Column) -> Column:
+    return F.transform(edge.marks, lambda mark: mark + edge.shift)
 
 
-def _unknown_ids(character: Column, model: PieceModel) -> Column:
+def _ids(mark: Column, model: PieceModel) -> Column:
+    """The id in a piece's mark, or the byte pieces that spell an unknown character."""
+    piece_id = mark.bitwiseAND(_FIELD).cast("int")
     if not model.byte_ids:
-        return F.array(F.lit(model.unknown_id))
+        return F.array(piece_id)
+    position = F.shiftright(mark, _FIELD_BITS).bitwiseAND(_FIELD).cast("int")
+    digits = F.regexp_extract_all(F.hex(F.col("word").substr(position + 1, F.lit(1))), F.lit(".."), 0)
     byte_ids = constant(model.byte_ids, "array<int>")
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(digits, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
+    spelled = F.transform(digits, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
+    return F.when(piece_id == model.unknown_id, spelled).otherwise(F.array(piece_id))
