@@ -89,8 +89,8 @@ def article_text(html: str, smoothing: float = SMOOTHING) -> str:
     region = _content_region(page, votes, headline)
 
     unwanted = furniture | _inserts(page, region, prose)
-    is_just_above = headline is not None and 0 < region.start - headline <= LINES_UNDER_HEADLINE + 1
-    lines = [page.lines[number] for number in [headline] * is_just_above + list(region)]
+    is_just_above = headline is not None and 0 < region[0] - headline <= LINES_UNDER_HEADLINE + 1
+    lines = [page.lines[number] for number in [headline] * is_just_above + region]
     return "\n".join(line.text for line in lines if line.element not in unwanted and not line.is_link_list)
 
 
@@ -129,8 +129,9 @@ def _headline(page: Page, furniture: set[Element], votes: list[int]) -> int | No
     headings = [
         number
         for number, (line, below) in enumerate(pairwise(page.lines))
-        if line.element.tag in HEADINGS and line.element not in furniture and not below.is_link_list
+        if line.element not in furniture and not below.is_link_list
         if line.element.tag == "h1" or line.text in page.title
+        if line.element.tag in HEADINGS or 2 * len(line.text) >= len(page.title)
     ]
     merits = {
         number: (len(text) * (text in page.title), sum(votes[number:end]))
@@ -140,8 +141,8 @@ def _headline(page: Page, furniture: set[Element], votes: list[int]) -> int | No
     return max(merits, key=merits.get, default=None)
 
 
-def _content_region(page: Page, votes: list[int], headline: int | None) -> range:
-    """The lines of the element with the most votes, extended over others of its kind if it is only a part."""
+def _content_region(page: Page, votes: list[int], headline: int | None) -> list[int]:
+    """The lines of the element with the most votes, and of others of its kind if it may be only a part."""
     holder = {page.elements[0]: page.elements[0]}
     for element in page.elements[1:]:
         outer = holder[element.parent]
@@ -158,14 +159,15 @@ def _content_region(page: Page, votes: list[int], headline: int | None) -> range
         scores[lead] = (scores[lead] + len(page.lines[headline].text)) * LANDMARK_WEIGHT
 
     best = max(scores, key=scores.get)
-    own = range(best.first_line, best.end_line)
-    if best.tag == "article" or headline is not None and headline in own or not (best.has_class or len(own) == 1):
-        return own
-    parts = [element for element in scores if element.kind == best.kind]
-    return range(parts[0].first_line, parts[-1].end_line)
+    is_under_headline = headline is not None and holders[headline] is best.parent and best.parent.has_class
+    may_be_part = best.has_class or best.tag == "section" or len(best.lines) == 1 or is_under_headline
+    alike = [other for other in scores if other.kind == best.kind and may_be_part and best.tag != "article"]
+    parts = [best, *(other for other in alike if not any(page.lines[n].is_link_list for n in other.lines))]
+    inside = {number for part in parts for number in part.lines}
+    return [n for n in range(min(inside), max(inside) + 1) if n in inside or holders[n] is best.parent]
 
 
-def _inserts(page: Page, region: range, prose: list[int]) -> set[Element]:
+def _inserts(page: Page, region: list[int], prose: list[int]) -> set[Element]:
     """Small boxes of bare text or with lists of links that interrupt the region's paragraphs, and their parts."""
     in_paragraphs = Counter()
     for number in region:
@@ -176,10 +178,9 @@ def _inserts(page: Page, region: range, prose: list[int]) -> set[Element]:
     for element in page.elements:
         if element.parent in inserts:
             inserts.add(element)
-        elif element.tag == "div" and in_paragraphs[element.parent]:
-            own = slice(element.first_line, element.end_line)
-            is_bare = all(line.element.tag == "div" for line in page.lines[own])
-            is_box = is_bare or any(line.is_link_list for line in page.lines[own])
-            if is_box and sum(prose[own]) < in_paragraphs[element.parent]:
+        elif element.tag in ("div", "section") and in_paragraphs[element.parent]:
+            lines = [page.lines[number] for number in element.lines]
+            is_box = all(line.element.tag == "div" for line in lines) or any(line.is_link_list for line in lines)
+            if is_box and sum(prose[number] for number in element.lines) < in_paragraphs[element.parent]:
                 inserts.add(element)
     return inserts

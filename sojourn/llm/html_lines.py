@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from string import digits
 
 # Kinds of HTML element: those without content, those inside a line, and those whose text isn't shown as such.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,7 +47,7 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -72,6 +73,11 @@ class Element:
     is_article: bool = False
     is_furniture: bool = False
 
+    @property
+    def lines(self) -> range:
+        """The numbers of the lines inside it."""
+        return range(self.first_line, self.end_line)
+
 
 @dataclass(slots=True)
 class Line:
@@ -162,9 +168,9 @@ class _LineReader(HTMLParser):
         kind = hash((self._current.kind, tag, classes))
         element = Element(tag, self._current, kind, bool(classes), len(self.lines))
         element.is_article = tag in ("article", "main") or role in ("article", "main")
-        names = _NAME_WORD.findall(f"{classes} {attributes.get('id', '')}") if attributes else ()
+        names = [*classes.split(), *attributes.get("id", "").split()]
         element.is_furniture = tag not in ("html", "body", "main", "h1") and (
-            tag in FURNITURE_TAGS or role in FURNITURE_ROLES or any(n.lower() in FURNITURE_WORDS for n in names)
+            tag in FURNITURE_TAGS or role in FURNITURE_ROLES or any(map(_names_furniture, names))
         )
         self.elements.append(element)
         self._open[tag] += 1
@@ -189,6 +195,12 @@ class _LineReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _names_furniture(name: str) -> bool:
+    """True for ``ad2`` or ``cookieNotice``, but not for a hash such as ``c4ad91`` or for ``has-sidebar``."""
+    words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(name)}
+    return bool(words & FURNITURE_WORDS) and not words & {"has", "no", "with", "without"}
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """A hidden body is only waiting for a script to show it."""
     is_marked = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None

@@ -32,6 +32,7 @@ LAYOUTS = {
     "table": """<table><tr><td colspan=2>LINKS<tr><td>LINKS<td>TITLE BODY<td>JUNK<tr><td>JUNK</table>""",
     "one form": """<form><div class=nav>LINKS</div><div>TITLE BODY</div><form><label>JUNK<input></form></form>""",
     "inserts": """<div class=k>TITLE BODY<div class=q>Buy now</div><div class=r><h3>More</h3>LINKS</div></div>""",
+    "hashed names": """<div class="c4ad91 with-sidebar"><div class=e3>TITLE BODY</div></div><div>JUNK</div>""",
     "bare": """LINKS TITLE BODY LINKS""",
     "teasers": """<article>TITLE BODY LINKS</article><div><article><h2>Next</h2><p>JUNK</p></article></div>""",
 }
@@ -60,6 +61,9 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<div class=x><p>part one</div><div class=ad>buy</div><div class=x><p>part two</div>", "part one\npart two"),
         ("<div><h1>Hi</h1><div>one long line</div><h2>So</h2><div>2</div></div><p>x", "Hi\none long line\nSo\n2"),
         pytest.param(f"<p>a &#{'1' * 5_000}; b", "a \ufffd b", id="absurd reference"),
+        ("<div class=x><h1>Hi</h1><p>part one</div><div>buy</div><div class=x><p>two</div>", "Hi\npart one\ntwo"),
+        ("<main><h1>Hi</h1><section><p>a b c<p>d e f</section><section><p>g</section>", "Hi\na b c\nd e f\ng"),
+        ("<title>News</title><div><b>News</b><p>short text</div><div>a far longer remark", "News\nshort text"),
         ("<![bogus[ x ]]></div></p><p>after stray markup", "after stray markup"),
         ("<nav><a href=/>Home</a></nav><footer>Legal</footer>", ""),
     ],
