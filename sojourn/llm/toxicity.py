@@ -5,21 +5,19 @@ texts well but isn't a probability, so an isotonic regression on examples that t
 one. Fitting uses a bounded sample of the labelled documents. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.arrays import list_array
+from sojourn.llm.boosting import BoostedTrees, Calibration
 from sojourn.llm.shingles import least_shingles
 from sojourn.llm.toxicity_features import FEATURES, Lexicon, learn_lexicons, text_features
-from sojourn.scratch import workspace
+from sojourn.scratch import release_shuffles, workspace
 
 THRESHOLD = 0.7
 
@@ -29,8 +27,6 @@ FOLDS = 5
 # The most ids or terms, of 16 bytes each, that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
-_EXAMPLES_PER_TASK = 50_000
-
 
 @dataclass(frozen=True)
 class Training:
@@ -38,7 +34,7 @@ class Training:
 
     Attributes:
         max_examples: the most labelled documents to learn from. They are drawn by a hash of their id,
-            and those ids are broadcast.
+            those ids are broadcast, and the trees are grown on their features in one process.
         max_terms: the most terms to learn for the lexicon, which every task gets a copy of.
         known_words: words to put in the lexicon whatever the labels say.
         trees, depth, step: the size of the ensemble and its learning rate.
@@ -47,7 +43,7 @@ class Training:
     max_examples: int = 30_000
     max_terms: int = 20_000
     known_words: tuple[str, ...] = ()
-    trees: int = 16
+    trees: int = 40
     depth: int = 3
     step: float = 0.25
     seed: int = 0
@@ -62,64 +58,63 @@ class ToxicityModel:
     """A fitted model."""
 
     lexicon: Lexicon
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: BoostedTrees
+    calibration: Calibration
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
         """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
         Null labels, null ids and labels without a document are ignored, and conflicting labels count as
-        toxic. Copies and most near copies count as one example. Without toxic examples every score is 0.
+        toxic. Copies and most near copies count as one example. Without any example every score is 0.
         """
-        spark = docs.sparkSession
-        with workspace(spark) as work:
+        with workspace(docs.sparkSession) as work:
             examples = work.written(_examples(docs, labels, training))
             *by_fold, lexicon = learn_lexicons(examples, FOLDS, training.max_terms, training.known_words)
-            features = _feature_vectors(by_fold)("text", "fold")
-            examples = work.written(examples.select("label", "fold", features.alias("features")))
+            sample = examples.select("label", "fold", _features_by_fold(by_fold)).toArrow()
+        release_shuffles(docs.sparkSession)
+
+        def rows_and_labels(is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """An empty text is added as a clean example, so that there always is one."""
+            chosen = sample.filter(is_chosen)
+            values = np.append(chosen["features"].combine_chunks().flatten(), np.zeros(len(FEATURES)))
+            return values.reshape(-1, len(FEATURES)), np.append(chosen["label"], 0)
+
+        is_held_back = sample["fold"].to_numpy() == FOLDS - 1
+        trees = BoostedTrees.fit(*rows_and_labels(~is_held_back), training.trees, training.depth, training.step)
+        rows, truth = rows_and_labels(is_held_back)
+        return cls(lexicon, trees, Calibration.fit(trees.rate(rows), truth))
+
+    def probability(self, text: Column | str) -> Column:
+        """The probability that a whole text is toxic. Null scores like empty text."""
+
+        @F.arrow_udf("double")
+        def rate(texts: pa.Array) -> pa.Array:
+            return pa.array(self.calibration.apply(self.trees.rate(text_features(texts, self.lexicon))))
 
-            # An empty text is clean. As an example it also means that there always is one.
-            blank = spark.range(1).select(F.lit(0), array_to_vector(F.lit([0.0] * len(FEATURES))))
-            is_held_back = F.col("fold") == FOLDS - 1
-            trees = _grow_trees(examples.where(~is_held_back).drop("fold").union(blank), training)
-            held_back = trees.transform(examples.where(is_held_back).drop("fold").union(blank))
-            return cls(lexicon, trees, _calibrate(held_back))
+        return rate(text)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """``doc_id``, the probability of toxicity as ``score``, and ``predicted``, 1 from ``threshold`` on.
+        """``doc_id``, the ``probability`` as ``score``, and ``predicted``, which is 1 from ``threshold`` on.
 
-        Every row gets a score from its whole text alone, so null ids and repeated rows pass through. Null
-        text scores like empty text.
+        Rows are scored on their own, so null ids and repeated rows pass through.
         """
-        predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-        return self._scored(docs.select("doc_id", "text")).select("doc_id", "score", predicted)
+        scored = docs.select("doc_id", self.probability("text").alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
-        scored = self._scored(docs.select(F.struct("*").alias("document"), "text"))
-        return scored.where(F.col("score") < threshold).select("document.*")
+        return docs.where(self.probability("text") < threshold)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder."""
-        lexicon = pa.table({"term": self.lexicon.terms, "weight": self.lexicon.weights})
-        spark.createDataFrame(lexicon).write.parquet(f"{path}/lexicon")
-        self.trees.save(f"{path}/trees")
-        self.calibration.save(f"{path}/calibration")
+    def to_json(self) -> str:
+        """The model as text, for storing."""
+        return json.dumps({name: vars(part) for name, part in vars(self).items()}, default=np.ndarray.tolist)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        """Read a model that ``save`` stored."""
-        terms, weights = spark.read.parquet(f"{path}/lexicon").toArrow().columns
-        return cls(
-            Lexicon.of(terms.to_numpy(), weights.to_numpy()),
-            GBTClassificationModel.load(f"{path}/trees"),
-            IsotonicRegressionModel.load(f"{path}/calibration"),
-        )
-
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        features = _feature_vectors([self.lexicon])("text", F.lit(0))
-        return self.calibration.transform(self.trees.transform(rows.withColumn("features", features)))
+    def from_json(cls, text: str) -> "ToxicityModel":
+        """The inverse of ``to_json``."""
+        parts = json.loads(text)
+        return cls(*(part.type(*map(np.array, parts[part.name].values())) for part in fields(cls)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -142,35 +137,15 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     )
 
 
-def _feature_vectors(lexicons: list[Lexicon]) -> Callable[[Column | str, Column | str], Column]:
-    """A function of a text and the number of the lexicon to use for it."""
+def _features_by_fold(lexicons: list[Lexicon]) -> Column:
+    """The ``features`` of an example's text, with the lexicon of its fold."""
 
     @F.arrow_udf("array<double>")
-    def features(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    def features(texts: pa.Array, folds: pa.Array) -> pa.Array:
         rows = np.zeros((len(texts), len(FEATURES)))
-        for number, lexicon in enumerate(lexicons):
-            is_own = numbers.to_numpy() == number
-            rows[is_own] = text_features(texts if is_own.all() else texts.filter(is_own), lexicon)
+        for fold, lexicon in enumerate(lexicons):
+            is_own = folds.to_numpy() == fold
+            rows[is_own] = text_features(texts.filter(is_own), lexicon)
         return list_array(rows.ravel(), len(FEATURES) * np.arange(len(texts) + 1))
 
-    return lambda text, number: array_to_vector(features(text, number))
-
-
-def _grow_trees(examples: DataFrame, training: Training) -> GBTClassificationModel:
-    """Every level of every tree is a job, so the sample gets no more tasks than its size calls for."""
-    tasks = training.max_examples // _EXAMPLES_PER_TASK + 1
-    return GBTClassifier(
-        maxIter=training.trees,
-        maxDepth=training.depth,
-        stepSize=training.step,
-        maxBins=128,
-        minInstancesPerNode=2,
-        seed=training.seed,
-    ).fit(examples.repartition(tasks).sortWithinPartitions("features", "label"))
-
-
-def _calibrate(rated: DataFrame) -> IsotonicRegressionModel:
-    """Two further points, at 0 and at 1, pin the curve down where few examples were held back."""
-    ends = rated.sparkSession.range(2).select(array_to_vector(F.expr("array(1D - id, double(id))")), "id")
-    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return calibration.fit(rated.select("probability", "label").union(ends))
+    return features("text", "fold").alias("features")

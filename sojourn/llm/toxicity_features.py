@@ -27,6 +27,7 @@ from sojourn.llm.arrays import (
     offsets_of,
     text_slices,
 )
+from sojourn.llm.boosting import logistic
 
 # The kinds of term: how many bytes of a word each looks at.
 TERM_BYTES = {"word": 2**31, "long_stem": 6, "stem": 5, "short_stem": 4}
@@ -154,7 +155,7 @@ def learn_lexicons(
     best = F.greatest(*rated.columns[1:])
     telling = rated.where(best >= math.log(LEAST_WEIGHT / (1 - LEAST_WEIGHT)))
     terms, *odds = (column.to_numpy() for column in telling.orderBy(-best, "term").limit(max_terms).toArrow().columns)
-    return [Lexicon.of(terms, 0.5 + 0.5 * np.tanh(values / 2), known_words) for values in odds]
+    return [Lexicon.of(terms, logistic(values), known_words) for values in odds]
 
 
 def _term_counts(texts: Texts, cell: np.ndarray, folds: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,15 +7,15 @@ import pyarrow as pa
 import pytest
 
 from sojourn.llm import queries
+from sojourn.llm.boosting import BoostedTrees, Calibration
 from sojourn.llm.tables import read_table
-from sojourn.llm.toxicity import ToxicityModel, Training
+from sojourn.llm.toxicity import ToxicityModel
 from sojourn.llm.toxicity_features import FEATURES, Lexicon, text_features
 from tests.builders import table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
 LABELS = "doc_id bigint, toxic int"
-QUICK = Training(trees=3)
 
 
 def insulting(rng, insults=("zorbling", "zorbled", "snarfit")):
@@ -27,7 +27,7 @@ def model(spark):
     rng = random.Random(0)
     rows = [(number, insulting(rng) if number % 5 == 0 else prose(rng, 63)) for number in range(400)]
     labels = [*((number, int(number % 5 == 0)) for number, _ in rows), (1, None), (None, 1), (999, 1), (5, 1)]
-    return ToxicityModel.fit(documents(spark, [*rows, *rows[:9], (None, None)]), table(spark, LABELS, labels), QUICK)
+    return ToxicityModel.fit(documents(spark, [*rows, *rows[:9], (None, None)]), table(spark, LABELS, labels))
 
 
 def test_held_out_documents_are_told_apart(spark, larger_plant):
@@ -57,15 +57,30 @@ def test_the_lexicon_holds_the_insults_and_their_stems(model):
     assert features[:, columns].tolist() == [[1, 1], [0, 1], [0, 0]]
 
 
-def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+def test_a_stored_model_gives_the_same_scores(spark, model):
     docs = documents(spark, [(1, insulting(random.Random(2))), (2, "plain")])
-    model.save(spark, str(tmp_path))
-    assert_rows(ToxicityModel.load(spark, str(tmp_path)).score(docs), rows_of(model.score(docs)))
+    assert_rows(ToxicityModel.from_json(model.to_json()).score(docs), rows_of(model.score(docs)))
 
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "zorbling"), (2, None)])
-    assert_rows(ToxicityModel.fit(docs, table(spark, LABELS, []), QUICK).score(docs), [(1, 0.0, 0), (2, 0.0, 0)])
+    assert_rows(ToxicityModel.fit(docs, table(spark, LABELS, [])).score(docs), [(1, 0.0, 0), (2, 0.0, 0)])
+
+
+def test_trees_learn_an_interaction_that_no_single_feature_shows():
+    rows = np.random.default_rng(0).random((4_000, 5))
+    labels = (rows[:, 1] > 0.3) != (rows[:, 3] > 0.6)
+    trees = BoostedTrees.fit(rows[:3_000], labels[:3_000], trees=20, depth=3, step=0.3)
+    assert ((trees.rate(rows[3_000:]) > 0.5) == labels[3_000:]).mean() > 0.98
+
+
+def test_calibration_is_the_isotonic_regression():
+    rng = np.random.default_rng(1)
+    ratings = np.sort(rng.random(40))
+    labels = rng.random(40) < ratings**2
+    padded = [0, *labels, 1]
+    expected = [max(min(np.mean(padded[a:b]) for b in range(i + 1, 43)) for a in range(i + 1)) for i in range(1, 41)]
+    assert Calibration.fit(ratings, labels).apply(ratings) == pytest.approx(expected)
 
 
 def test_features_by_hand():
