@@ -3,9 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.storage import hadoop_path
@@ -103,9 +104,24 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of finished steps now.
+    """Give back the shuffle files of finished steps now, and the memory that planning them took.
 
     Spark notices that a shuffle is no longer needed only in a garbage collection, which it asks for
     every half hour. A job of several large steps would hold the disk space of them all until then.
     """
     spark._jvm.System.gc()
+    # Not every JVM has this command, and a job is right without it.
+    with suppress(Py4JError):
+        _trim_native_heap(spark)
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    """Compiling Spark's planner leaves hundreds of megabytes freed, but not returned to the system."""
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class behind the JVM's management beans is closed to Py4J, so the call goes through its public interface.
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
