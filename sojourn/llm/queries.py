@@ -1,9 +1,5 @@
 """The corpus operators with their usual parameters, each over a folder of Parquet tables."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,12 +107,7 @@ def planned_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sizes, targets, mixing.schedule(sizes, targets)
 
 
-def ids_crc32(ids: Column | str) -> Column:
+def ids_crc32(ids: str) -> Column:
     """The CRC-32 of an array of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        numbers = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(numbers[a:b]) for a, b in pairwise(lists.offsets.to_pylist())], pa.int64())
-
-    return checksum(ids)
+    swapped = "(id & 255L) << 24 | (id & 65280) << 8 | (id >> 8) & 65280 | id >>> 24"
+    return F.expr(f"crc32(unhex(array_join(transform({ids}, id -> lpad(hex({swapped}), 8, '0')), '')))")

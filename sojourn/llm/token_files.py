@@ -10,6 +10,7 @@ all pages, and reading only lengths and positions doesn't touch the ids at all.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -22,8 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from sojourn.llm.arrays import byte_set, offsets_of, text_slices
+from sojourn.llm.arrays import binary_array, byte_set, flat_bytes, list_array, offsets_of, text_slices
 from sojourn.llm.word_split import IDS, SplitTexts
 from sojourn.operators.scaling import join_strategy
 
@@ -31,8 +34,9 @@ _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _PARTS = "part int, part_start long, part_tokens long"
 
 # A task forgets the words that it has encoded when they number more than this.
-REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 4_096
+REMEMBERED_WORDS = 750_000
+_BYTES_PER_LOOKUP = 4 * 1024 * 1024
+_BYTES_PER_CALL = 32 * 1024
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_OPEN_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -91,15 +95,18 @@ class TokenFolder:
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Spark runs a task per core already.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             encoder, filled = WordEncoder(definition.value), 0
             part = pa.scalar(TaskContext.get().partitionId(), pa.int32())
             for batch in batches:
-                ids = pa.chunked_array([_ended(lists, end_id) for lists in encoder.encode(batch["text"])], IDS)
-                sizes = pc.list_value_length(ids).to_numpy().astype(np.int64)
-                offsets = filled + offsets_of(sizes)
-                filled = offsets[-1]
-                where = {"doc_id": batch["doc_id"], "part": pa.repeat(part, len(batch)), "offset": offsets[:-1]}
-                yield from pa.table({**where, "n_tokens": sizes, "ids": ids}).to_batches()
+                doc_ids = batch["doc_id"]
+                for lists in encoder.encode(batch["text"]):
+                    ids, own, doc_ids = _ended(lists, end_id), doc_ids[: len(lists)], doc_ids[len(lists) :]
+                    offsets = filled + ids.offsets.to_numpy().astype(np.int64)
+                    filled = offsets[-1]
+                    place = {"doc_id": own, "part": pa.repeat(part, len(own)), "offset": offsets[:-1]}
+                    yield pa.record_batch({**place, "n_tokens": np.diff(offsets), "ids": ids})
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
         size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -167,18 +174,28 @@ class WordEncoder:
         self._opens_word = ~byte_set([*_MAY_OPEN_SPACE, *(token.content.encode()[0] for token in added)])
         self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
 
+        # A byte-level vocabulary spells each byte with one character.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(spelling or "") for spelling in spellings), np.int64)
+        for token in added:
+            self._token_bytes[self._tokenizer.token_to_id(token.content)] = len(token.content.encode())
+
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, in consecutive slices."""
-        for part in text_slices(texts, 16 * 1024 * 1024):
+        for part in text_slices(texts, _BYTES_PER_LOOKUP):
             split = SplitTexts.of(text_slices(part), self._cuts)
             yield from split.assemble(self._lookup(split.words)).chunks
+            pa.default_memory_pool().release_unused()
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         """Before the last space or line feed of a run, and between a letter and a full stop or comma."""
         if not self._splits:
             return np.zeros(len(data), bool)
-        ends_gap = byte_set(b" \n").take(data) & np.roll(self._opens_word.take(data), -1)
-        return ends_gap | byte_set(b".,").take(data) & np.roll(byte_set(ascii_letters.encode()).take(data), 1)
+        after_letter = np.roll(byte_set(ascii_letters.encode()).take(data), 1)
+        return self._ends_gap(data) | byte_set(b".,").take(data) & after_letter
+
+    def _ends_gap(self, data: np.ndarray) -> np.ndarray:
+        return byte_set(b" \n").take(data) & np.roll(self._opens_word.take(data), -1)
 
     def _lookup(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS or not self._splits:
@@ -186,14 +203,26 @@ class WordEncoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._ids]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL].to_pylist()
-            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in found], IDS))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, text_slices(new, _BYTES_PER_CALL))])
         return self._ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call per word costs more than the encoding. So words go in as running text where that splits
+        into them again, and the ids are dealt back by their lengths in bytes.
+        """
+        if not self._splits:
+            return self._encode_texts(words)
+        data, offsets = flat_bytes(words)
+        follows = self._ends_gap(data)[offsets[1:-1]] & (np.diff(offsets[1:]) > 1)
+        texts = binary_array(data, np.delete(offsets, 1 + np.flatnonzero(follows))).cast(pa.string())
+        ids = self._encode_texts(texts).values.to_numpy()
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], IDS)
+
 
 def _within(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """Limit ``rows`` to the range that ``others`` have in a column, with constants that a scan can use."""
@@ -204,7 +233,14 @@ def _within(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     wanted = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    return tokenizer.normalizer is None and wanted.items() <= splitter.items()
+    model = tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and wanted.items() <= splitter.items()
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    )
 
 
 def _ended(lists: pa.ListArray, end_id: int) -> pa.ListArray:
