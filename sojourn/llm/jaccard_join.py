@@ -184,19 +184,21 @@ class _PrefixJoin:
             F.array(*map(F.bit_and, words)).alias("in_all"), F.array(*map(F.bit_or, words)).alias("in_any")
         )
         postings = self.postings.join(cells.hint("merge"), "group")
-        contested = postings.groupBy("shingle").agg(F.expr("min(root) < max(root) AS apart")).where("apart")
-        contested = splittable(contested, "shingle").hint("merge")
-        postings = self.work.written(postings.join(contested, "shingle", "left_semi"))
+        by_component = postings.groupBy("shingle", "root").count().groupBy("shingle")
+        contested = by_component.agg(F.expr("max(struct(count, root)).root AS largest"), F.expr("count(*) AS roots"))
+        contested = splittable(contested.where("roots > 1"), "shingle").hint("merge")
+        postings = self.work.written(postings.join(contested, "shingle"))
 
-        # Components are paired before their groups are, so that no pair inside a component ever forms.
-        present = postings.select("shingle", F.col("root").alias("rival")).distinct()
+        # The groups of a shingle's largest component never meet each other. Side a has the smaller sets of a
+        # pair, which must have the shingle early enough to link even with a set of their own size.
         described = F.struct("group", "root", "size", "rest", "in_all", "in_any")
-        one_side = postings.select("shingle", described.alias("a"))
-        other_side = postings.select("shingle", F.col("root").alias("rival"), described.alias("b"))
+        smaller = postings.where(self.similarity.allows(F.col("rest").cast("long"), 2 * F.col("size")))
+        smaller = smaller.select("shingle", F.expr("root = largest AS from_largest"), described.alias("a"))
+        meets = F.expr("explode(if(root = largest, array(false), array(false, true))) AS from_largest")
+        larger = postings.select("shingle", meets, described.alias("b"))
         group_pairs = (
-            one_side.join(present.hint("merge"), "shingle")
-            .where("a.root > rival")
-            .join(other_side.hint("merge"), ["shingle", "rival"])
+            smaller.join(larger.hint("merge"), ["shingle", "from_largest"])
+            .where("a.root != b.root AND (a.size, a.root) < (b.size, b.root)")
             .where(self._may_overlap() & self._bitmaps_allow("a.in_all", "a.in_any", "b.in_all", "b.in_any"))
             .selectExpr(*[f"struct({side}.group, {side}.root, {side}.size) AS {side}" for side in "ab"])
             .distinct()
