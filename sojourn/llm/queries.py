@@ -1,7 +1,9 @@
 """The corpus operators with their usual parameters, each over a folder of Parquet tables."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sojourn.llm import mixing
 from sojourn.llm.exact_dedup import exact_copies
@@ -49,9 +51,10 @@ def copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents' token ids to files, and read back each one's place, length and checksum."""
-    docs, path = read_table(spark, sf_dir, "documents"), new_scratch_path(spark, "tokens")
-    folder = TokenFolder.write(docs, path, tokenizer_file(BYTE_TOKENIZER), END_ID)
-    return folder.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    docs, tokenizer = read_table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)
+    folder = TokenFolder.write(docs, new_scratch_path(spark, "tokens"), tokenizer, END_ID)
+    checksum = ids_crc32("ids", Tokenizer.from_file(tokenizer).get_vocab_size())
+    return folder.documents().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,7 +110,10 @@ def planned_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sizes, targets, mixing.schedule(sizes, targets)
 
 
-def ids_crc32(ids: str) -> Column:
-    """The CRC-32 of an array of ids as little-endian unsigned 32-bit integers."""
-    swapped = "(id & 255L) << 24 | (id & 65280) << 8 | (id >> 8) & 65280 | id >>> 24"
-    return F.expr(f"crc32(unhex(array_join(transform({ids}, id -> lpad(hex({swapped}), 8, '0')), '')))")
+def ids_crc32(ids: Column | str, vocabulary_size: int) -> Column:
+    """The CRC-32 of an array of ids as little-endian unsigned 32-bit integers.
+
+    Looking an id's bytes up is several times faster than spelling them out.
+    """
+    digits = F.split(F.lit(np.arange(vocabulary_size, dtype="<u4").tobytes().hex(",", 4)), ",")
+    return F.crc32(F.unhex(F.array_join(F.transform(ids, lambda token_id: digits[token_id]), "")))
