@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from sojourn.llm.arrays import list_sums
 from sojourn.llm.census import CountsOf, with_census
 from sojourn.llm.components import connected_components
-from sojourn.llm.shards import SHARD_BYTES, Shards
+from sojourn.llm.shards import SHARD_BYTES, Shards, rows_among, shard_of
 from sojourn.llm.shingles import shingle_sets
 from sojourn.operators.scaling import splittable
-from sojourn.scratch import Workspace, release_shuffles, workspace, written
+from sojourn.scratch import Workspace, bucketed, release_shuffles, workspace, written
 
 # Each shingle flips one bit in its set's bitmap of so many longs. Sets differ in at least as many
 # shingles as their bitmaps do in bits.
@@ -111,7 +111,8 @@ class _PrefixJoin:
 
     def __init__(self, shards: Shards, similarity: Similarity, work: Workspace):
         self.similarity, self.work = similarity, work
-        self.sets = work.written(_ordered_sets(shards, similarity))
+        sets = _ordered_sets(shards, similarity).select("*", shard_of("row_id"))
+        self.sets = bucketed(sets, "shard", work.new_path())
         release_shuffles(self.sets.sparkSession)
 
         # A set with a shingle of its own equals no other.
@@ -122,10 +123,10 @@ class _PrefixJoin:
         copies = keyed.join(splittable(firsts, "set_key"), "set_key")
         self.copies = work.written(copies.select("row_id", "member"))
 
-        distinct = live.join(self.copies.where("row_id = member"), "row_id")
+        distinct = rows_among(live, self.copies.where("row_id = member").select("row_id"))
         self.members = work.written(
             distinct.select(
-                "member",
+                F.col("row_id").alias("member"),
                 _digest("prefix", "size", F.size("shared")).alias("group"),
                 F.size("shared").alias("n_shared"),
                 *("size", "prefix", "bitmap"),
@@ -225,10 +226,11 @@ class _PrefixJoin:
         return self.similarity.allows(most_overlap, F.expr("a.size + b.size"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of ``one`` and ``other`` that do link, with their ``jaccard`` similarity."""
-        live = self.sets.where("shared IS NOT NULL")
+        """The pairs of ``one`` and ``other`` that do link, with their ``jaccard``. Only their sets are shuffled."""
+        pairs = candidates = self.work.written(pairs)
         for side, name in (("a", "one"), ("b", "other")):
-            own = live.select(F.col("row_id").alias(name), F.struct("size", "shared").alias(side))
+            needed = rows_among(self.sets, candidates.select(name))
+            own = needed.select(F.col("row_id").alias(name), F.struct("size", "shared").alias(side))
             pairs = pairs.join(own.hint("merge"), name)
         overlaps = pairs.selectExpr(
             "one", "other", "a.size + b.size AS sizes", "size(array_intersect(a.shared, b.shared)) AS overlap"

@@ -32,6 +32,12 @@ def shard_of(row_id: str) -> Column:
     return F.shiftright(row_id, FIELD_BITS).alias("shard")
 
 
+def rows_among(table: DataFrame, row_ids: DataFrame) -> DataFrame:
+    """The rows of a table, bucketed by shard, whose ids are in the one column of ``row_ids``. Only those move."""
+    lists = row_ids.toDF("row_id").groupBy(shard_of("row_id")).agg(F.collect_set("row_id").alias("wanted"))
+    return table.join(lists.hint("shuffle_hash"), "shard").where("array_contains(wanted, row_id)").drop("wanted")
+
+
 @dataclass(frozen=True)
 class Shards:
     """Documents with a ``shard`` and a ``row_id``, which is unique even where ``doc_id`` isn't.
