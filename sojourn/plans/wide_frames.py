@@ -6,11 +6,11 @@ usual nine are handled as rows, and cost only where they occur.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.names import column_names
-from sojourn.functions.times import DAY_S, HOUR_S, at_second, effective_second
+from sojourn.functions.times import DAY_S, at_second, effective_second
 from sojourn.operators.alignment import (
     STANDARD_ALIGNMENT,
     UNIT_DAY,
@@ -25,6 +25,9 @@ from sojourn.operators.scaling import join_lookup, spread
 from sojourn.operators.timeline import RUN_DAY, to_frames
 from sojourn.signals import SIGNALS, STATE_SIGNALS
 
+# Frames are put together so many seconds at a time, which keeps a row to 5 KB per signal.
+BLOCK_S = 600
+
 
 def wide_frames(
     readings: DataFrame,
@@ -50,27 +53,19 @@ def full_frames(
 
     The plan is the same however many signals there are. Use ``widened`` to make columns of the map.
     """
-    hour = [*RUN_DAY, "code", "hour"]
-    stretches = signal_stretches(readings, tags, runs, alignment)
-    by_hour = stretches.selectExpr("*", f"explode(sequence(second div {HOUR_S}, last_second div {HOUR_S})) hour")
-    inside = f"sequence(greatest(second, hour * {HOUR_S}), least(last_second, (hour + 1) * {HOUR_S} - 1))"
 
-    name = F.col("signal_name")
-    nine = [
-        F.max(F.when(name == signal, F.col("state_value" if signal in STATE_SIGNALS else "num_value"))).alias(signal)
-        for signal in SIGNALS
-    ]
-    others = F.collect_list(F.when(~name.isin(*SIGNALS), F.struct(name, "num_value")))
-    return (
-        spread(by_hour, *hour)
-        .withColumn("second", F.explode(F.expr(inside)))
-        .groupBy(*hour, at_second("log_day", "second").alias("ts"))
-        .agg(
-            *nine,
-            F.sort_array(F.collect_list(F.when(name.isin(*SIGNALS), name))).alias("present"),
-            F.map_from_entries(F.sort_array(others)).alias("others"),
+    def frame(second: Column, index: Column) -> Column:
+        return F.struct(
+            second.alias("second"),
+            *[F.col(signal)[index].alias(signal) for signal in SIGNALS],
+            F.transform_values("others", lambda _, values: values[index]).alias("others"),
         )
-        .select("run_id", "code", "log_day", "ts", *SIGNALS, "present", "others")
+
+    seconds = F.inline(F.transform(F.sequence("second", "last_second"), frame))
+    return (
+        _signal_blocks(signal_stretches(readings, tags, runs, alignment))
+        .select(*RUN_DAY, "code", "present", seconds)
+        .select("run_id", "code", "log_day", at_second("log_day", "second").alias("ts"), *SIGNALS, "present", "others")
     )
 
 
@@ -126,3 +121,38 @@ def signal_stretches(
         )
         .where("second <= last_second")
     )
+
+
+def _signal_blocks(stretches: DataFrame) -> DataFrame:
+    """A row per run and block of time, in which each signal is an array with a value for every second.
+
+    Only stretches are grouped, so the cost of setting signals side by side follows the number of samples.
+    """
+
+    def per_second(value: str) -> Column:
+        return F.expr(f"flatten(transform(stretches, s -> array_repeat(s.{value}, int(s.last_second - s.second + 1))))")
+
+    block = [*RUN_DAY, "code", "block"]
+    pieces = stretches.selectExpr("*", f"explode(sequence(second div {BLOCK_S}, last_second div {BLOCK_S})) AS block")
+    pieces = pieces.withColumns(
+        {
+            "second": F.expr(f"greatest(second, block * {BLOCK_S})"),
+            "last_second": F.expr(f"least(last_second, (block + 1) * {BLOCK_S} - 1)"),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("second", "last_second", "num_value", "state_value")))
+    tracks = spread(pieces, *block).groupBy(*block, "signal_name").agg(in_order.alias("stretches"))
+
+    name, numbers, states = F.col("signal_name"), per_second("num_value"), per_second("state_value")
+    nine = [
+        F.first(F.when(name == signal, states if signal in STATE_SIGNALS else numbers), ignorenulls=True).alias(signal)
+        for signal in SIGNALS
+    ]
+    others = F.collect_list(F.when(~name.isin(*SIGNALS), F.struct(name, numbers)))
+    return tracks.groupBy(block).agg(
+        F.expr("min(stretches[0].second) AS second"),
+        F.expr("max(element_at(stretches, -1).last_second) AS last_second"),
+        *nine,
+        F.sort_array(F.collect_list(F.when(name.isin(*SIGNALS), name))).alias("present"),
+        F.map_from_entries(F.sort_array(others)).alias("others"),
+    )

@@ -13,7 +13,7 @@ from sojourn import Category, LandingZone, PlantTables, RawTree, TaskFolder
 from sojourn.definitions import definition
 from sojourn.plans import queries as plans
 from sojourn.plans.export import export_frames
-from sojourn.plans.wide_frames import full_frames, widened
+from sojourn.plans.wide_frames import BLOCK_S, full_frames, widened
 from sojourn.rules import DURING
 from sojourn.scratch import written
 from sojourn.signals import SIGNALS
@@ -195,6 +195,22 @@ def test_wide_frames_lose_none_of_thousands_of_signal_names(spark):
     assert sizes[1] < 1.1 * sizes[0]
 
 
+def test_wide_frames_hold_values_across_blocks_of_time(spark):
+    first, last = 7, 3 * BLOCK_S + 5
+    samples = {"temp1": [0, BLOCK_S - 1, BLOCK_S, last], "voltage": [0, 2 * BLOCK_S + 1, last]}
+    lines = [
+        row for name, times in samples.items() for row in reading_rows(name, [(t, str(t)) for t in times], code="1")
+    ]
+    tags = table(spark, "tag_id string, signal_name string", [(name, name) for name in samples])
+    runs = table(spark, "production_runs", [(1, "1", at(first), at(last), 1.0)])
+    frames = full_frames(table(spark, "sensor_readings", lines), tags, runs)
+    expected = [
+        (at(second), *[float(max(t for t in times if t <= second)) for times in samples.values()])
+        for second in range(first, last + 1)
+    ]
+    assert_rows(frames.select("ts", "temp1", "others.voltage"), expected)
+
+
 def test_exported_frames_have_a_file_per_run_and_day_with_its_own_signals(spark, awkward_plant, tmp_path):
     tables, plain = PlantTables(spark, awkward_plant), connect_with_lines(awkward_plant)
     files = dict(rows_of(export_frames(tables.raw_data, tables.metadata, f"{tmp_path}/frames")))
