@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.storage import hadoop_path
+from sojourn.storage import child_names, exists, hadoop_path
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in the shared folder or else in the enclosing ``scratch_scope``."""
+    return _new_child(_SCOPE.get() or shared_folder(spark), label)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -38,6 +41,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
+    """So many partitions that none gets more than ``per_partition`` of an ``amount``, or else the session's."""
+    return max(-(-amount // per_partition), shuffle_partitions(spark))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -51,7 +59,8 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_scratch_path(spark, "table")
-    rows.write.parquet(path, compression="zstd")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -62,7 +71,8 @@ def bucketed(rows: DataFrame, key: str, path: str | None = None, buckets: int |
     """
     spark = rows.sparkSession
     name = f"sojourn_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").bucketBy(buckets or shuffle_partitions(spark), key)
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.format("parquet").bucketBy(min(buckets or shuffle_partitions(spark), most_buckets), key)
     writer.saveAsTable(name, path=path or new_scratch_path(spark, "buckets"), compression="zstd")
     table = spark.table(name)
     # The resolved plan keeps the bucket layout, and the files of an external table outlast its name.
@@ -92,8 +102,21 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     try:
         yield Workspace(folder)
     finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        _remove_own(spark, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every table that is put into the shared folder inside it.
+
+    Operators leave such tables behind because their lazy results read them. So write a result elsewhere first.
+    """
+    with workspace(spark) as work:
+        outer = _SCOPE.set(work.folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 @contextmanager
@@ -103,6 +126,48 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield written(rows, work.folder)
 
 
+def run_stages(
+    rows: DataFrame, stages: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]], folder: str | None = None
+) -> DataFrame:
+    """Apply named ``stages`` in turn, writing each result below ``folder`` and reading it back.
+
+    A stage's intermediate tables go when it ends, and its result goes once the next one is complete. So a
+    finished run leaves only the last result. Given the ``folder`` of a run that stopped, this one goes on after
+    the last stage that is complete there, and leaves alone what that run wrote. The default is a new folder.
+    """
+    spark = rows.sparkSession
+    folder = folder or new_scratch_path(spark, "stages")
+    labels = [f"{number}-{name}" for number, (name, _) in enumerate(stages, start=1)]
+    complete = {
+        name.rpartition("-")[0]: f"{folder}/{name}"
+        for name in child_names(spark, folder)
+        if exists(spark, f"{folder}/{name}/_SUCCESS")
+    }
+    done = max((number for number, label in enumerate(labels, start=1) if label in complete), default=0)
+    if done:
+        rows = spark.read.parquet(complete[labels[done - 1]])
+
+    own_input = None
+    for label, (_, stage) in zip(labels[done:], stages[done:]):
+        result = _new_child(folder, label)
+        with scratch_scope(spark):
+            rows = written(stage(rows), result)
+        if own_input:
+            _remove_own(spark, own_input)
+        own_input = result
+    return rows
+
+
+def _new_child(folder: str, label: str) -> str:
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Only for a ``_new_child`` that the caller itself has just named and filled."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.delete(location, True)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Give back the shuffle files of finished steps now, and the memory that planning them took.
 
