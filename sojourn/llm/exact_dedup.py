@@ -60,7 +60,7 @@ def _group_copies(shards: Shards, ignored: bytes, work: Workspace) -> DataFrame:
     def screen(shard: pa.Table, counts_of: CountsOf) -> pa.Table:
         return _screen(shard, ignored, counts_of)
 
-    rows = work.written(with_census(shards, shards.table.count(), fingerprints_of, screen, _SCREENED))
+    rows = work.written(with_census(shards, shards.sharding.rows, fingerprints_of, screen, _SCREENED))
     specimens = rows.where("copies IS NOT NULL")
     precedence = F.struct(-F.col("n_chars"), F.isnull("doc_id"), "doc_id", "row_id")
     groups = specimens.groupBy("specimen").agg(

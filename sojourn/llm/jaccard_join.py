@@ -269,4 +269,4 @@ def _ordered_sets(shards: Shards, similarity: Similarity) -> DataFrame:
         columns = {name: pa.array(values, pa.list_(pa.int64())) for name, values in lists.items()}
         return pa.table({"row_id": shard["row_id"], "doc_id": shard["doc_id"], "size": sizes, **columns})
 
-    return with_census(shards, shards.total_bytes() // _BYTES_PER_WORD, shingles_of, describe, _SETS)
+    return with_census(shards, shards.sharding.text_bytes // _BYTES_PER_WORD, shingles_of, describe, _SETS)

@@ -55,7 +55,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_B
     """
     spark = docs.sparkSession
     shards = Shards.of(docs.select("doc_id", "text"), shard_bytes=shard_bytes)
-    shard_count = shards.total_bytes() // shard_bytes + 1
+    shard_count = shards.sharding.text_bytes // shard_bytes + 1
     exchange = _WordExchange(
         spark.sparkContext.broadcast(model.content),
         ~model.joined_bytes().ravel(),

@@ -136,7 +136,7 @@ class _RepeatSearch:
         def suspects_of(shard: pa.Table, counts_of: CountsOf) -> pa.Table:
             return _suspects(shard, window, counts_of)
 
-        expected = shards.total_bytes() // bytes_per_excerpt(window)
+        expected = shards.sharding.text_bytes // bytes_per_excerpt(window)
         self.suspects = work.written(with_census(shards, expected, keys_of, suspects_of, _SUSPECTS))
         release_shuffles(self.suspects.sparkSession)
         self._window, self._is_crowded = window, F.col("rivals") > excerpts_per_key

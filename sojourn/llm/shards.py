@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sojourn.llm.arrays import offsets_of
-from sojourn.scratch import bucketed
+from sojourn.scratch import bucketed, partitions_for
 
 SHARD_BYTES = 8 * 1024 * 1024
 
+# A pass over the shards has a task per bucket, so the number of buckets follows the size of the corpus.
+SHARDS_PER_BUCKET = 16
+
 # Every row counts for this much more than its text, which bounds the number of rows in a shard too.
 ROW_BYTES = 512
 
@@ -38,28 +41,45 @@ def rows_among(table: DataFrame, row_ids: DataFrame) -> DataFrame:
     return table.join(lists.hint("shuffle_hash"), "shard").where("array_contains(wanted, row_id)").drop("wanted")
 
 
+def in_row_order(shard: pa.Table) -> pa.Table:
+    """A shard by ascending ``row_id``."""
+    is_sorted = (np.diff(shard["row_id"].to_numpy()) > 0).all()
+    return shard if is_sorted else shard.sort_by("row_id")
+
+
 @dataclass(frozen=True)
-class Shards:
-    """Documents with a ``shard`` and a ``row_id``, which is unique even where ``doc_id`` isn't.
+class Sharding:
+    """How some rows are cut into shards, given their number and the size of their texts in UTF-8."""
 
-    Attributes:
-        table: the stored rows. Columns other than ``doc_id`` and ``text`` have neutral names.
-        names: the stored name and the original name of each column of the documents.
-    """
+    rows: int
+    text_bytes: int
+    shard_bytes: int
 
-    table: DataFrame
-    names: tuple[tuple[str, str], ...]
+    def __post_init__(self) -> None:
+        if not 0 < self.shard_bytes <= ROW_BYTES << FIELD_BITS:
+            raise ValueError(f"shard_bytes must be from 1 to {ROW_BYTES << FIELD_BITS}.")
 
     @classmethod
-    def of(cls, docs: DataFrame, path: str | None = None, shard_bytes: int = SHARD_BYTES) -> "Shards":
-        """Store ``docs`` at a new ``path``, by default in the shared folder.
+    def measure(cls, rows: DataFrame, shard_bytes: int) -> "Sharding":
+        """That of ``rows``, from one pass over their ``text``."""
+        return cls(*rows.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first(), shard_bytes)
+
+    @property
+    def shards(self) -> int:
+        """About how many shards there will be."""
+        return (self.text_bytes + ROW_BYTES * self.rows) // self.shard_bytes + 1
+
+    def bucketed(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """Store rows that have a ``shard`` already, in buckets that match those of the shards themselves."""
+        return bucketed(rows, "shard", path, self._buckets(rows))
 
-        Each input partition is cut where it lies. A shard exceeds ``shard_bytes`` by its last text at most.
+    def store(self, rows: DataFrame, path: str | None = None) -> DataFrame:
+        """Store ``rows`` with ``n_bytes`` of ``text``, a ``row_id`` that rises with their order, and a ``shard``.
+
+        Each partition is cut where it lies. A shard exceeds ``shard_bytes`` by its last text at most.
         """
-        if not 0 < shard_bytes <= ROW_BYTES << FIELD_BITS:
-            raise ValueError(f"shard_bytes must be from 1 to {ROW_BYTES << FIELD_BITS}.")
-        stored = [name if name in ("doc_id", "text") else f"other_{i}" for i, name in enumerate(docs.columns)]
-        rows = docs.toDF(*stored).withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
+        rows = rows.withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
+        shard_bytes = self.shard_bytes
 
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_shard, filled = TaskContext.get().partitionId() << FIELD_BITS, 0
@@ -71,26 +91,60 @@ class Shards:
                 yield batch.append_column("row_id", pa.array(row_ids))
 
         numbered = rows.mapInArrow(number, StructType([*rows.schema, StructField("row_id", LongType())]))
-        table = bucketed(numbered.select("*", shard_of("row_id")), "shard", path)
-        return cls(table, tuple(zip(stored, docs.columns)))
+        return self.bucketed(numbered.select("*", shard_of("row_id")), path)
+
+    def store_sorted(self, rows: DataFrame, order: list[Column | str], path: str | None = None) -> DataFrame:
+        """Like ``store``, with row ids that rise with ``order``. Ties don't keep rows in one task."""
+        ranges = rows.withColumn("origin", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(self._buckets(rows), *order, "origin").drop("origin")
+        return self.store(ranges.sortWithinPartitions(*order), path)
+
+    def _buckets(self, rows: DataFrame) -> int:
+        return partitions_for(rows.sparkSession, self.shards, SHARDS_PER_BUCKET)
 
-    def total_bytes(self) -> int:
-        """The size of all texts in UTF-8."""
-        return self.table.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+
+@dataclass(frozen=True)
+class Shards:
+    """Documents with a ``shard`` and a ``row_id``, which is unique even where ``doc_id`` isn't.
+
+    Attributes:
+        table: the stored rows. Columns other than ``doc_id`` and ``text`` have neutral names.
+        names: the stored name and the original name of each column of the documents.
+    """
+
+    table: DataFrame
+    names: tuple[tuple[str, str], ...]
+    sharding: Sharding
+
+    @classmethod
+    def of(cls, docs: DataFrame, path: str | None = None, shard_bytes: int = SHARD_BYTES) -> "Shards":
+        """Store ``docs`` at a new ``path``, by default in the shared folder."""
+        stored = [name if name in ("doc_id", "text") else f"other_{i}" for i, name in enumerate(docs.columns)]
+        rows = docs.toDF(*stored)
+        sharding = Sharding.measure(rows, shard_bytes)
+        return cls(sharding.store(rows, path), tuple(zip(stored, docs.columns)), sharding)
+
+    def column(self, name: str) -> Column:
+        """One of the documents' columns in ``table``, under its original name."""
+        return F.col({original: stored for stored, original in self.names}[name]).alias(name)
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each shard.
 
         It gets ``shard``, ``row_id``, ``doc_id`` and ``text`` by ascending row id, with null text as empty.
         """
-        return self._texts().groupBy("shard").applyInArrow(lambda shard: function(_in_order(shard)), schema)
+        return self._texts().groupBy("shard").applyInArrow(lambda shard: function(in_row_order(shard)), schema)
 
     def map_with(
-        self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self,
+        answers: DataFrame,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str | StructType,
+        *further: str,
     ) -> DataFrame:
-        """Like ``map``, but ``function`` also gets the rows of ``answers`` that have the same ``shard``."""
-        together = self._texts().groupBy("shard").cogroup(answers.groupBy("shard"))
-        return together.applyInArrow(lambda shard, own: function(_in_order(shard), own), schema)
+        """Like ``map``, with any ``further`` stored columns and the rows of ``answers`` for the same ``shard``."""
+        together = self._texts(*further).groupBy("shard").cogroup(answers.groupBy("shard"))
+        return together.applyInArrow(lambda shard, own: function(in_row_order(shard), own), schema)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents with all their columns, less the rows whose ``row_id`` is in ``dropped``."""
@@ -101,12 +155,7 @@ class Shards:
             .select(*[F.col(stored).alias(name) for stored, name in self.names])
         )
 
-    def _texts(self) -> DataFrame:
+    def _texts(self, *further: str) -> DataFrame:
         return self.table.selectExpr(
-            "shard", "row_id", "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"
+            "shard", "row_id", "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *further
         )
-
-
-def _in_order(shard: pa.Table) -> pa.Table:
-    is_sorted = (np.diff(shard["row_id"].to_numpy()) > 0).all()
-    return shard if is_sorted else shard.sort_by("row_id")
