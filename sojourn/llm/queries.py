@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sojourn.llm import mixing
+from sojourn.llm.chat_format import format_conversations
+from sojourn.llm.chat_template import ChatTemplate
 from sojourn.llm.exact_dedup import exact_copies
 from sojourn.llm.html_extraction import extract_pages
 from sojourn.llm.jaccard_join import near_duplicates
+from sojourn.llm.manifest import Manifest, witness_digest
 from sojourn.llm.piece_encoding import decode_pieces, encode_pieces
 from sojourn.llm.piece_model import PieceModel
 from sojourn.llm.repeats import remove_repeats
@@ -79,6 +82,32 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def checked_manifest(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of ``docs``, and hold every row of a ``copy`` of them against its proof."""
+    checked = Manifest.write(docs, new_scratch_path(docs.sparkSession, "manifest")).verify(copy)
+    proof = witness_digest("witness").alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def chat_digests(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format every conversation, and digest the turns and the trained text that are read back from that."""
+    read_back = format_conversations(rows, template).select(
+        "conv_id",
+        F.length("formatted").alias("formatted_chars"),
+        template.turns("formatted").alias("turns"),
+        F.array_join(template.trained_texts("formatted", "loss_spans"), "").alias("trained"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long"),
+    )
+
+
 def checked_piece_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``ids`` and ``round_trip``, whether decoding them gives the text back."""
     model = PieceModel.read(model_file or tokenizer_file(PIECE_MODEL))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    "conversations": "conv_id long, turn long, role string, text string",
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
