@@ -22,6 +22,7 @@ from sojourn.sources.metadata import Metadata
 from sojourn.sources.raw_data import RawTree
 from sojourn.sources.rule_files import read_rule_file
 from sojourn.sources.tables import PlantTables
+from sojourn.sources.time_formats import TimeFormats
 from sojourn.storage import TaskFolder
 
 # The few functions that run inside tasks travel with them, so executors needn't have this package.
@@ -41,6 +42,7 @@ __all__ = [
     "TableSource",
     "TagPolicy",
     "TaskFolder",
+    "TimeFormats",
     "build_session",
     "classify_frames",
     "find_intervals",

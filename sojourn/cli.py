@@ -22,6 +22,7 @@ from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
 from sojourn.sources.raw_data import RawTree
 from sojourn.sources.rule_files import read_categories, read_rules
 from sojourn.sources.tables import PlantTables
+from sojourn.sources.time_formats import USUAL_FORMATS, TimeFormats
 from sojourn.storage import TaskFolder
 
 logger = logging.getLogger(__name__)
@@ -74,7 +75,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--until-latest", action="store_true", help="end a day with its last sample")
 
     for command in (land, report):
-        command.add_argument("--time-format", help="Spark datetime pattern of the raw files' times")
+        times = command.add_mutually_exclusive_group()
+        times.add_argument("--time-format", help="Spark datetime pattern of the raw files' times")
+        times.add_argument(
+            "--infer-time-format",
+            nargs="*",
+            metavar="PATTERN",
+            help=f"choose each raw file's format among these, by default {', '.join(USUAL_FORMATS)}",
+        )
         command.add_argument(
             "--arrow-uri",
             action="store_true",
@@ -122,7 +130,9 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> list[Rule]:
 
 def _raw_tree(spark: SparkSession, options: argparse.Namespace, since: date | None) -> RawTree:
     root = TaskFolder(*FileSystem.from_uri(options.raw)) if options.arrow_uri else options.raw
-    return RawTree(spark, root, options.time_format, since)
+    if options.infer_time_format is None:
+        return RawTree(spark, root, options.time_format, since)
+    return RawTree(spark, root, TimeFormats(tuple(options.infer_time_format) or USUAL_FORMATS), since)
 
 
 def _database(spark: SparkSession, path: Path) -> tuple[Database, dict[str, TableSource]]:

@@ -9,9 +9,9 @@ import io
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from sojourn.functions.values import parse_timestamp
 from sojourn.operators.scaling import spread
 from sojourn.scratch import checkpointed, written
 from sojourn.sources.file_tasks import archive_chunks, list_files, text_chunks
+from sojourn.sources.time_formats import LINE_END, TimeFormats, warn_of_doubts
 from sojourn.storage import TaskFolder
 from sojourn.tasks import flat_map
 
@@ -37,6 +38,8 @@ logger = logging.getLogger(__name__)
 
 LINE_COLUMNS = (*DAY_KEY, "tag_id", "seq", "ts", "raw_value")
 
+TimeFormat = str | TimeFormats | None
+
 # Pieces of whole lines. A file that isn't in an archive is its own ``member``.
 _CHUNKS = "file_path string, member string, first_line long, text string, error string"
 
@@ -47,12 +50,14 @@ class RawData(ABC):
     Attributes:
         files: ``file_path`` and ``size_bytes`` of everything but the archives, stray files included.
         archives: the same for the archives.
-        time_format: the Spark datetime pattern of the logged times, if it isn't the usual one.
+        time_format: the Spark datetime pattern of the logged times, if it isn't the usual one. With
+            ``TimeFormats`` it is inferred for each file, lines also get ``format_no`` and ``ambiguous``,
+            and doubtful files are reported in the log.
     """
 
     files: DataFrame
     archives: DataFrame
-    time_format: str | None
+    time_format: TimeFormat
 
     def tag_files(self) -> DataFrame:
         """The ``files`` that follow the layout, with their plant, unit, day and ``tag_id``."""
@@ -77,7 +82,7 @@ class RawData(ABC):
         They have ``LINE_COLUMNS``, ``source_kind``, ``file_path`` and the whole ``line``. ``seq`` is
         the line number. ``ts`` is null if it can't be read, and ``raw_value`` if there is no comma.
         """
-        return _split_lines(self._chunks(self.tag_files() if files is None else files), self.time_format)
+        return self._lines(self.tag_files() if files is None else files)
 
     def archive_lines(self, archives: DataFrame | None = None) -> DataFrame:
         """Like ``file_lines``, for some or all ``day_archives``.
@@ -85,7 +90,11 @@ class RawData(ABC):
         A damaged archive doesn't fail the read. In place of its lines it gives one row with an
         ``error``; see ``readable`` and ``unreadable``.
         """
-        return _split_lines(self._chunks(self.day_archives() if archives is None else archives), self.time_format)
+        return self._lines(self.day_archives() if archives is None else archives)
+
+    def all_lines(self) -> DataFrame:
+        """All ``file_lines`` and ``archive_lines``, so both for a day that is stored both ways."""
+        return self._lines(self.tag_files(), self.day_archives())
 
     def day_lines(self, days: DataFrame | Column | None = None, tags: DataFrame | None = None) -> DataFrame:
         """Each day's lines, from its folder if it has one and else from its archive.
@@ -102,7 +111,20 @@ class RawData(ABC):
             archives = archives.join(days, days.columns, "left_semi")
         if tags is not None:
             files = files.join(tags, "tag_id", "left_semi")
-        return _split_lines(self._chunks(files, archives), self.time_format)
+        return self._lines(files, archives)
+
+    def file_formats(self, formats: TimeFormats | None = None) -> DataFrame:
+        """``TimeFormats.per_file`` for all files and archives, by default among the candidates that are in use."""
+        formats = formats or (self.time_format if isinstance(self.time_format, TimeFormats) else TimeFormats())
+        return formats.per_file(formats.count_votes(_named(self._chunks(self.tag_files(), self.day_archives()))))
+
+    def _lines(self, *listings: DataFrame) -> DataFrame:
+        chunks, formats = _named(self._chunks(*listings)), self.time_format
+        if not isinstance(formats, TimeFormats):
+            return _split_lines(chunks, partial(parse_timestamp, time_format=formats))
+        counted = written(formats.count_votes(chunks))
+        warn_of_doubts(formats.per_file(counted))
+        return _split_lines(formats.with_winners(counted), formats.parse, "format_no", "ambiguous")
 
     @abstractmethod
     def _chunks(self, *listings: DataFrame) -> DataFrame:
@@ -122,7 +144,7 @@ class RawTree(RawData):
         self,
         spark: SparkSession,
         root: str | TaskFolder,
-        time_format: str | None = None,
+        time_format: TimeFormat = None,
         since: date | None = None,
     ):
         self.time_format = time_format
@@ -163,7 +185,7 @@ class RawTree(RawData):
 class PackedRawData(RawData):
     """Raw data collected into two tables, with ``file_text`` and ``zip_bytes`` by ``file_path``."""
 
-    def __init__(self, tag_files: DataFrame, day_archives: DataFrame, time_format: str | None = None):
+    def __init__(self, tag_files: DataFrame, day_archives: DataFrame, time_format: TimeFormat = None):
         self.time_format = time_format
         self.files = tag_files.selectExpr("*", "bigint(octet_length(file_text)) AS size_bytes")
         self.archives = day_archives.selectExpr("*", "bigint(octet_length(zip_bytes)) AS size_bytes")
@@ -199,11 +221,11 @@ def warn_of_unreadable(lines: DataFrame) -> None:
         logger.warning("Skipped %d unreadable archives, such as %s (%s)", count, *example)
 
 
-def read_once(lines: DataFrame) -> DataFrame:
-    """``LINE_COLUMNS`` of the ``readable`` lines, after a warning of the others. Each file is read once."""
-    lines = written(lines.selectExpr(*LINE_COLUMNS, "IF(error IS NULL, NULL, file_path) AS file_path", "error"))
+def read_once(lines: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Some ``columns`` of the ``readable`` lines, after a warning of the others. Each file is read once."""
+    lines = written(lines.selectExpr(*columns, "IF(error IS NULL, NULL, file_path) AS file_path", "error"))
     warn_of_unreadable(lines)
-    return readable(lines).select(*LINE_COLUMNS)
+    return readable(lines).select(*columns)
 
 
 def empty_archives(spark: SparkSession, root: str | TaskFolder) -> DataFrame:
@@ -220,22 +242,27 @@ def _laid_out(listing: DataFrame, pattern: str) -> DataFrame:
     return listing.where(follows_layout(path, pattern)).withColumns(day_key_of(path))
 
 
-def _split_lines(chunks: DataFrame, time_format: str | None) -> DataFrame:
-    path, line = F.col("file_path"), F.col("line")
+def _named(chunks: DataFrame) -> DataFrame:
     source_kind = F.expr("IF(member = file_path, 'folder', 'zip')")
+    names = {**day_key_of(F.col("file_path")), "tag_id": tag_id_of(F.col("member")), "source_kind": source_kind}
+    return chunks.withColumns(names)
+
+
+def _split_lines(chunks: DataFrame, parse_time: Callable[[Column], Column], *further: str) -> DataFrame:
+    line = F.col("line")
     return (
-        chunks.withColumns({**day_key_of(path), "tag_id": tag_id_of(F.col("member")), "source_kind": source_kind})
-        .select("*", F.posexplode_outer(F.split("text", "\r?\n")).alias("offset", "line"))
+        chunks.select("*", F.posexplode_outer(F.split("text", LINE_END)).alias("offset", "line"))
         .where("line != '' OR error IS NOT NULL")
         .select(
             *DAY_KEY,
             "tag_id",
             F.expr("first_line + offset AS seq"),
-            parse_timestamp(F.substring_index(line, ",", 1), time_format).alias("ts"),
+            parse_time(F.substring_index(line, ",", 1)).alias("ts"),
             F.expr("substring(line, nullif(instr(line, ','), 0) + 1) AS raw_value"),
             "source_kind",
             "file_path",
             "line",
             "error",
+            *further,
         )
     )

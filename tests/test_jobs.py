@@ -12,6 +12,7 @@ from sojourn import (
     Database,
     ResultTables,
     RuleFileError,
+    TimeFormats,
     read_rule_file,
     report_from_files,
     report_from_readings,
@@ -71,6 +72,21 @@ def test_the_report_from_files_can_be_repeated(spark, tmp_path, data_root, targe
     assert "20240312.zip" in caplog.text
 
 
+def test_loggers_with_different_time_formats_are_read_on_request(spark, tmp_path, targets):
+    dates = ["2024-03-10 ", "2024-03-10T", "2024/03/10 ", "03/10/2024 ", "10/03/2024 "]
+    files = {
+        f"raw/p03/101/20240310/{name}": text.replace(dates[0], date)
+        for (name, text), date in zip(files_of_day(0).items(), dates, strict=True)
+    }
+    write_files(tmp_path, files | {"rules.json": rule_text("D_TI")})
+    inputs = f"{tmp_path}/rules.json", f"{tmp_path}/raw", one_unit(spark, (0, 9)), targets
+    assert_rows(report_from_files(*inputs), [])
+    assert_rows(report_from_files(*inputs, time_format=TimeFormats()), [(1, "D_TI", 3, 300 / 36)])
+
+    assert main(["land", "--raw", f"{tmp_path}/raw", "--into", f"{tmp_path}/landed", "--infer-time-format"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/landed/readings").count() == len(readings_of_day(0))
+
+
 @pytest.mark.parametrize("text", ['{"D_TI-1": ', '{"D_TI-1": {"pv": "ON"}}'])
 def test_a_bad_rule_file_fails_before_any_write(spark, tmp_path, data_root, targets, text):
     write_files(tmp_path, {"rules.json": text})
