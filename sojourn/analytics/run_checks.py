@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sojourn.functions.literals import constant
 from sojourn.functions.times import epoch_second
 from sojourn.functions.values import percent_of_hours
-from sojourn.operators.alignment import UNIT_DAY, day_grids
-from sojourn.operators.runs import run_days
+from sojourn.operators.alignment import day_grids
+from sojourn.operators.runs import logged_run_days, whole_seconds
 from sojourn.operators.scaling import lookup_side, spread
 from sojourn.operators.totals import total_intervals
 from sojourn.signals import REQUIRED_SIGNALS, are_present
@@ -25,22 +25,18 @@ def evaluated_seconds(readings: DataFrame, tags: DataFrame, runs: DataFrame) ->
     """
 
     def seconds_within(first: str, last: str) -> Column:
-        overlap = f"least(last_second, {last}) - greatest(first_second, {first}) + 1"
-        return F.expr(f"IF(grid_start IS NULL, 0, greatest({overlap}, 0))")
+        return F.expr(f"greatest(least(last_second, {last}) - greatest(first_second, {first}) + 1, 0)")
 
     on_grid, complete = seconds_within("grid_start", "grid_end"), are_present(*REQUIRED_SIGNALS)
-    return (
-        run_days(runs)
-        .join(day_grids(readings, tags), list(UNIT_DAY), "left")
-        .groupBy("run_id")
-        .agg(
-            F.expr("sum(last_second - first_second + 1) AS run_s"),
-            F.sum(F.when(complete, on_grid).otherwise(0)).alias("evaluated_s"),
-            F.sum(F.when(complete, 0).otherwise(on_grid)).alias("skipped_s"),
-            F.sum(seconds_within("grid_end + 1", "latest_end")).alias("cut_s"),
-        )
-        .selectExpr("*", "run_s - evaluated_s - skipped_s - cut_s AS no_data_s")
+    logged = logged_run_days(runs, day_grids(readings, tags)).groupBy("run_id")
+    fates = logged.agg(
+        F.sum(F.when(complete, on_grid).otherwise(0)).alias("evaluated_s"),
+        F.sum(F.when(complete, 0).otherwise(on_grid)).alias("skipped_s"),
+        F.sum(seconds_within("grid_end + 1", "latest_end")).alias("cut_s"),
     )
+    first, last = whole_seconds()
+    counted = runs.select("run_id", (last - first + 1).alias("run_s")).join(fates, "run_id", "left").fillna(0)
+    return counted.selectExpr("*", "run_s - evaluated_s - skipped_s - cut_s AS no_data_s")
 
 
 def summary_faults(summaries: DataFrame, intervals: DataFrame, production_runs: DataFrame) -> DataFrame:

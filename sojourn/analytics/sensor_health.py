@@ -18,7 +18,7 @@ from sojourn.functions.times import (
 )
 from sojourn.functions.values import blank_to_null
 from sojourn.operators.alignment import UNIT_DAY, day_grids
-from sojourn.operators.runs import run_days
+from sojourn.operators.runs import logged_run_days
 from sojourn.operators.samples import SENSOR_DAY, is_late, is_on_day
 from sojourn.operators.scaling import lookup_side
 from sojourn.signals import SIGNALS
@@ -86,7 +86,7 @@ def find_silences(readings: DataFrame, runs: DataFrame, longer_than_s: int = 600
     last sample before the shuffle, and only those are put in order. Runs meet their samples hour by hour,
     on the days with readings only, so a run that was left open for years costs no more than others.
     """
-    logged_days = run_days(runs).join(readings.select(*UNIT_DAY).distinct(), list(UNIT_DAY), "left_semi")
+    logged_days = logged_run_days(runs, readings.select(*UNIT_DAY).distinct())
     first_hour = epoch_hour(F.greatest("op_start", midnight("log_day")))
     last_hour = epoch_hour(at_second("log_day", "last_second"))
     run_hours = logged_days.select(

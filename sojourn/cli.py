@@ -10,13 +10,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from sojourn.operators.alignment import Alignment
-from sojourn.operators.runs import first_run_day, run_days
+from sojourn.operators.runs import day_ranges, first_run_day
 from sojourn.plans.dwell_report import report_from_raw_data, report_from_readings
 from sojourn.plans.landing import LandingZone, of_own_plant
 from sojourn.plans.publishing import ResultTables
 from sojourn.rules import Rule, RuleFileError
 from sojourn.session import build_session
-from sojourn.sinks.layout import narrowed
+from sojourn.sinks.layout import on_days
 from sojourn.sources.database import Database, TableSource
 from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
 from sojourn.sources.raw_data import RawTree
@@ -114,7 +114,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         readings = spark.read.parquet(options.readings)
         if options.since:
-            readings = narrowed(readings, run_days(metadata.runs), "log_day")
+            readings = on_days(readings, day_ranges(metadata.runs))
         if "plant_no" in readings.columns:
             readings = of_own_plant(readings, metadata.equipment)
         summaries = report_from_readings(readings, metadata, rules, targets, alignment)

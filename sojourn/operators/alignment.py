@@ -20,7 +20,7 @@ from sojourn.functions.literals import constant, translated
 from sojourn.functions.names import column_names
 from sojourn.functions.times import DAY_S, at_second, effective_second, second_of_day
 from sojourn.functions.values import blank_to_null, nan_to_null, parse_number, recode_valve
-from sojourn.operators.runs import run_days
+from sojourn.operators.runs import logged_run_days
 from sojourn.operators.samples import SENSOR_DAY, is_on_day
 from sojourn.operators.scaling import join_strategy, spread
 from sojourn.scratch import checkpointed
@@ -98,7 +98,7 @@ def run_windows(runs: DataFrame, grids: DataFrame, until_latest: bool = False) -
         "window_start": F.greatest("first_second", "grid_start"),
         "window_end": F.least("last_second", "latest_end" if until_latest else "grid_end"),
     }
-    windows = run_days(runs).join(grids, list(UNIT_DAY)).withColumns(window)
+    windows = logged_run_days(runs, grids).withColumns(window)
     return windows.where("window_start <= window_end").drop("first_second", "last_second")
 
 

@@ -2,13 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.times import DAY_S, day_of, effective_second, second_of_day
+from sojourn.functions.times import DAY_S, day_of, effective_second, epoch_second, midnight, second_of_day
 
 PLANTS = (3, 4)
 
+# No run becomes more rows than this before it meets the days that have data.
+PROBES_PER_RUN = 32
+
 
 def unit_plants(equipment: DataFrame) -> DataFrame:
     """``code`` and ``plant_no`` of every unit: 4 for exactly ``P04``, and 3 for anything else."""
@@ -39,18 +42,61 @@ def usable_runs(production_runs: DataFrame, equipment: DataFrame) -> DataFrame:
 
 
 def run_days(runs: DataFrame) -> DataFrame:
-    """One row per usable run and date that it touches.
+    """One row per usable run and date that it touches. To meet data, use ``logged_run_days`` instead.
 
     ``first_second`` and ``last_second`` are the whole seconds of ``log_day`` that lie in the run.
     When there is none, the first is one more than the last.
     """
-    day, first_day, last_day = F.col("log_day"), day_of("op_start"), day_of("op_end")
-    return runs.withColumn("log_day", F.explode(F.sequence(first_day, last_day))).withColumns(
-        {
-            "first_second": F.when(day == first_day, effective_second("op_start")).otherwise(0),
-            "last_second": F.when(day == last_day, second_of_day("op_end")).otherwise(DAY_S - 1),
-        }
-    )
+    return _with_seconds(runs.withColumn("log_day", F.explode(F.sequence(day_of("op_start"), day_of("op_end")))))
+
+
+def logged_run_days(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """``run_days`` joined to ``days`` on ``code``, ``log_day`` and, if those have it, ``plant_no``.
+
+    A run that was never closed may last until the year 9999, so this is a range join whose cost follows the
+    logged days rather than the calendar. A short run asks for each of its dates. A long one asks for each
+    remainder that a date can leave, and so meets every logged day of its unit once, in several tasks.
+    """
+    first, last, day = (F.unix_date(day_of(name)) for name in ("op_start", "op_end", "log_day"))
+    is_long = day_count() > PROBES_PER_RUN
+    asked = F.when(is_long, F.sequence(F.lit(0), F.lit(PROBES_PER_RUN - 1))).otherwise(F.sequence(first, last))
+    probes = runs.select("*", is_long.alias("by_remainder"), F.explode(asked).alias("cell"))
+    filed = days.withColumn("by_remainder", F.explode(F.array(F.lit(False), F.lit(True))))
+    filed = filed.withColumn("cell", F.when(F.col("by_remainder"), F.pmod(day, F.lit(PROBES_PER_RUN))).otherwise(day))
+
+    unit = [name for name in ("plant_no", "code") if name in days.columns]
+    met = probes.join(filed, [*unit, "by_remainder", "cell"]).where(day.between(first, last))
+    return _with_seconds(met.drop("by_remainder", "cell"))
+
+
+def days_in_runs(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The distinct rows of ``days`` that are among the ``logged_run_days`` of any of ``runs``."""
+    return logged_run_days(runs, days.distinct()).select(days.columns).distinct()
+
+
+def day_count() -> Column:
+    """How many dates a usable run touches."""
+    return F.datediff(day_of("op_end"), day_of("op_start")).cast("long") + 1
+
+
+def whole_seconds() -> tuple[Column, Column]:
+    """The first and the last whole ``epoch_second`` in a usable run. Without any, the first is one more."""
+    return epoch_second(midnight("op_start")) + effective_second("op_start"), epoch_second("op_end")
+
+
+def day_ranges(runs: DataFrame) -> list[range]:
+    """The dates that usable ``runs`` touch, as ascending ranges of days since 1970.
+
+    The calendar keeps this list short however many runs there are, and however long.
+    """
+    first, last = (F.unix_date(day_of(name)) for name in ("op_start", "op_end"))
+    ranges = []
+    for start, stop in sorted(runs.groupBy(first).agg(F.max(last) + 1).collect()):
+        if ranges and start <= ranges[-1].stop:
+            ranges[-1] = range(ranges[-1].start, max(ranges[-1].stop, stop))
+        else:
+            ranges.append(range(start, stop))
+    return ranges
 
 
 def first_run_day(runs: DataFrame) -> date | None:
@@ -60,6 +106,15 @@ def first_run_day(runs: DataFrame) -> date | None:
 
 def runs_touching(runs: DataFrame, unit_days: DataFrame) -> DataFrame:
     """The usable runs that touch a ``code`` and ``log_day`` of ``unit_days``."""
-    touched = unit_days.select("code", "log_day").distinct()
-    run_ids = run_days(runs).join(touched, ["code", "log_day"], "left_semi").select("run_id")
-    return runs.join(run_ids, "run_id", "left_semi")
+    touched = logged_run_days(runs, unit_days.select("code", "log_day").distinct())
+    return runs.join(touched.select("run_id"), "run_id", "left_semi")
+
+
+def _with_seconds(days: DataFrame) -> DataFrame:
+    day = F.col("log_day")
+    return days.withColumns(
+        {
+            "first_second": F.when(day == day_of("op_start"), effective_second("op_start")).otherwise(0),
+            "last_second": F.when(day == day_of("op_end"), second_of_day("op_end")).otherwise(DAY_S - 1),
+        }
+    )

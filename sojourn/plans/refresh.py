@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.times import epoch_hour
 from sojourn.operators.alignment import UNIT_DAY
 from sojourn.operators.classify import classify_frames
-from sojourn.operators.runs import run_days, runs_touching
+from sojourn.operators.runs import day_ranges, days_in_runs, runs_touching
 from sojourn.operators.scaling import join_lookup
 from sojourn.operators.totals import summarise_dwell, total_intervals
 from sojourn.plans.dwell_report import find_intervals
@@ -16,7 +16,7 @@ from sojourn.rules import Rule
 from sojourn.scratch import checkpointed
 from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
-from sojourn.sinks.layout import narrowed
+from sojourn.sinks.layout import narrowed, on_days
 from sojourn.sources.metadata import Metadata
 
 
@@ -34,12 +34,11 @@ def refresh_summaries(
     that it needs. Summaries of rules that no longer fire are deleted.
     """
     runs = checkpointed(runs_touching(metadata.runs, arrivals))
-    unit_days = checkpointed(run_days(runs).select(*UNIT_DAY).distinct())
-    if isinstance(readings, AppendTable):
-        near = readings.read_near(unit_days)
-    else:
-        near = narrowed(readings, unit_days, "log_day")
-    needed = join_lookup(narrowed(near, unit_days, "code"), unit_days, UNIT_DAY, epoch_hour("ts"), "left_semi")
+    days = day_ranges(runs)
+    near = readings.read_days(days) if isinstance(readings, AppendTable) else on_days(readings, days)
+    near = narrowed(near, runs, "code")
+    unit_days = days_in_runs(runs, near.select(*UNIT_DAY))
+    needed = join_lookup(near, unit_days, UNIT_DAY, epoch_hour("ts"), "left_semi")
     intervals = find_intervals(needed, metadata.tags, runs, rules)
     summaries.replace(summarise_dwell(intervals, runs), scope=runs.select("run_id"))
 

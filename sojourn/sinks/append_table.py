@@ -1,11 +1,13 @@
 """A Parquet table whose rows are never changed once stored."""
 
 import secrets
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.sinks.layout import Layout, distinct_days, narrowed
+from sojourn.sinks.layout import Layout, distinct_days, narrowed, on_days
 from sojourn.storage import child_names, exists
 
 
@@ -33,12 +35,14 @@ class AppendTable:
         column = self.layout.cluster_by
         if not self.partitioned:
             return narrowed(self.read(), rows, column)
-        wanted = {f"{column}={day}" for day in distinct_days(rows, column)}
-        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name in wanted]
-        if not folders:
-            return self.layout.empty(self.spark)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.layout.columns)
+        wanted = set(distinct_days(rows, column))
+        return self._read_partitions(lambda day: day in wanted)
+
+    def read_days(self, days: Sequence[range]) -> DataFrame:
+        """Like ``read_near``, for a ``cluster_by`` date in some ranges of days since 1970."""
+        if not self.partitioned:
+            return on_days(self.read(), days, self.layout.cluster_by)
+        return self._read_partitions(lambda day: any(int(np.datetime64(day).astype(int)) in own for own in days))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key isn't stored yet.
@@ -55,3 +59,12 @@ class AppendTable:
         # With the default id, this write would also publish what a killed write left half done.
         attempt_id = secrets.randbits(31)
         writer.option("mapreduce.job.application.attempt.id", attempt_id).parquet(self.path)
+
+    def _read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        prefix = f"{self.layout.cluster_by}="
+        names = [name for name in child_names(self.spark, self.path) if name.startswith(prefix)]
+        folders = [f"{self.path}/{name}" for name in names if is_wanted(name.removeprefix(prefix))]
+        if not folders:
+            return self.layout.empty(self.spark)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.layout.columns)

@@ -1,6 +1,6 @@
 """What a written table looks like."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,12 @@ def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(least, greatest))
 
 
+def on_days(stored: DataFrame, days: Sequence[range], column: str = "log_day") -> DataFrame:
+    """``stored`` behind a literal filter that lets its scan skip all but some ranges of days since 1970."""
+    tests = [f"{column} BETWEEN date_from_unix_date({own[0]}) AND date_from_unix_date({own[-1]})" for own in days]
+    return stored.where(" OR ".join(tests) or "false")
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[str]:
     """The dates in ``column``, as text. The calendar keeps this list short however many rows there are."""
     return sorted(rows.agg(F.collect_set(column).cast("array<string>")).first()[0])

@@ -11,7 +11,7 @@ from sojourn.functions.paths import (
     day_path,
     follows_layout,
 )
-from sojourn.operators.runs import run_days, unit_plants, usable_runs
+from sojourn.operators.runs import days_in_runs, run_days, unit_plants, usable_runs
 from sojourn.sources.raw_data import RawData, readable, unreadable
 
 
@@ -38,7 +38,7 @@ def audit_files(raw: RawData, production_runs: DataFrame, equipment: DataFrame)
     archives that the report would open are tested for damage.
     """
     path, day_key = F.col("file_path"), list(DAY_KEY)
-    needed_days = run_days(usable_runs(production_runs, equipment)).select(day_key).distinct()
+    needed_days = days_in_runs(usable_runs(production_runs, equipment), raw.logged_days())
     opened = raw.unshadowed_archives().join(needed_days, day_key, "left_semi")
     damaged = unreadable(raw.archive_lines(opened)).withColumn("source_kind", F.lit("zip"))
 

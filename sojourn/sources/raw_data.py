@@ -72,6 +72,10 @@ class RawData(ABC):
         """Plant, unit and day of every day folder that holds a file of any kind."""
         return _laid_out(self.files, IN_DAY_FOLDER_PATTERN).select(*DAY_KEY).distinct()
 
+    def logged_days(self) -> DataFrame:
+        """Plant, unit and day of every day that has a folder or an archive."""
+        return self.day_folders().union(self.day_archives().select(*DAY_KEY)).distinct()
+
     def unshadowed_archives(self) -> DataFrame:
         """The ``day_archives`` of days without a folder. Where both exist the folder counts."""
         return self.day_archives().join(self.day_folders(), list(DAY_KEY), "left_anti")
