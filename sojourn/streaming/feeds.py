@@ -11,6 +11,9 @@ from sojourn.storage import qualified
 
 FILES_PER_BATCH = 10_000
 
+# The column that is true in the markers of ``sojourn.streaming.closing``.
+CLOSES_DAY = "closes_day"
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -48,8 +51,12 @@ def table_feed(
 
     Without ``files_per_batch``, a batch takes all files that have arrived.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
+    return _parquet_feed(spark, folder, SCHEMAS[table], files_per_batch)
+
+
+def frame_feed(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The ``table_feed`` of one-second frames, with any markers among them that close a run's day."""
+    return _parquet_feed(spark, folder, f"{SCHEMAS['signal_frames']}, {CLOSES_DAY} boolean", files_per_batch)
 
 
 def archive_feed(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -67,3 +74,8 @@ def archive_feed(spark: SparkSession, root: str, files_per_batch: int = FILES_PE
         .load(root)
         .selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "content AS zip_bytes")
     )
+
+
+def _parquet_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)

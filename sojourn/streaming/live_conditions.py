@@ -5,8 +5,9 @@ trail each other by any time. Open intervals are written too and grow with later
 always equals the batch result over the seconds received so far.
 
 What is still open is carried in Spark's state store per run and day. There is no watermark, as one
-misdated frame would move it for all runs. Nothing in the feed says that a day is over, so its small state
-stays unless nothing is open; give a large fleet the RocksDB state store.
+misdated frame would move it for all runs. Instead the feed closes each run's day with a marker, which frees
+its state (see ``closing``). No frame is ever dropped: one that follows its day's marker starts afresh, as the
+first of a day does.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -28,7 +29,7 @@ from sojourn.rules import Rule, threshold_rules
 from sojourn.signals import REQUIRED_SIGNALS, are_present
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
-from sojourn.streaming.feeds import Progress
+from sojourn.streaming.feeds import CLOSES_DAY, Progress
 
 SEGMENTS = Layout(
     "run_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, hit_count bigint",
@@ -62,8 +63,9 @@ def track_thresholds(
         return found, (list(still_open), list(still_open.values())) if still_open else None
 
     changes = _per_series(
-        frames.where(are_present(*REQUIRED_SIGNALS)),
-        [F.expr(rule.predicate).alias(f"flag_{flag_no}") for flag_no, rule in enumerate(rules)],
+        frames,
+        REQUIRED_SIGNALS,
+        [F.expr(f"({rule.predicate}) IS TRUE AS flag_{flag_no}") for flag_no, rule in enumerate(rules)],
         extend_intervals,
         output="flag_no int",
         state="open_flags array<int>, open_since array<long>",
@@ -148,7 +150,8 @@ def track_hunting(
         return found, tuple(history)
 
     changes = _per_series(
-        frames.where(are_present(LEVEL)),
+        frames,
+        [LEVEL],
         [F.col(LEVEL)],
         extend_segments,
         output="hit_count long",
@@ -158,23 +161,32 @@ def track_hunting(
     return progress.start(changes, segments.apply, output_mode="update")
 
 
-def _per_series(frames: DataFrame, inputs: Sequence[Column], step: Step, output: str, state: str) -> DataFrame:
-    """Run ``step`` on each run and day. Its rows hold a first and a last second, and then ``output``."""
+def _per_series(
+    frames: DataFrame, required: Sequence[str], inputs: Sequence[Column], step: Step, output: str, state: str
+) -> DataFrame:
+    """Run ``step`` on each run and day with the ``required`` signals, until a marker closes it.
+
+    The step's rows hold a first and a last second, and then ``output``.
+    """
     schema = StructType.fromDDL(f"run_id long, first_second long, last_second long, {output}")
     columns = schema.fieldNames()
 
     def advance(key: tuple, parts: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        found, new_state = step(pd.concat(parts).sort_values("second"), saved.getOption)
-        if new_state:
+        rows = pd.concat(parts, ignore_index=True)
+        arrived = rows[~rows[CLOSES_DAY]].sort_values("second")
+        found, new_state = step(arrived, saved.getOption) if len(arrived) else ([], None)
+        if new_state and not rows[CLOSES_DAY].any():
             saved.update(new_state)
         else:
             saved.remove()
         if found:
             yield pd.DataFrame([(key[0], *row) for row in found], columns=columns)
 
+    is_marker = F.expr(f"{CLOSES_DAY} IS TRUE") if CLOSES_DAY in frames.columns else F.lit(False)
     return (
         to_timeline(frames)
-        .select("run_id", epoch_second("ts").alias("second"), *inputs)
+        .where(is_marker | are_present(*required))
+        .select("run_id", epoch_second("ts").alias("second"), is_marker.alias(CLOSES_DAY), *inputs)
         .withColumn("day", floor_div("second", DAY_S))
         .groupBy("run_id", "day")
         .applyInPandasWithState(advance, schema, state, "update", GroupStateTimeout.NoTimeout)

@@ -17,7 +17,8 @@ from sojourn.operators.queries import level_hunting
 from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.streaming import live_conditions, live_tables
-from sojourn.streaming.feeds import Progress, table_feed
+from sojourn.streaming.closing import closing_markers, ended_days, tracked_days
+from sojourn.streaming.feeds import Progress, frame_feed, table_feed
 from tests.builders import arrow_table, at, frame_row, reading_rows, rules, table, write_files, zipped
 from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
@@ -124,6 +125,48 @@ def test_hunting_is_tracked_however_far_runs_trail_each_other(spark, replay, tmp
     assert sorted(row[0] for row in expected) == [1, 3]
 
 
+@pytest.mark.parametrize("tracker", ["thresholds", "hunting"])
+def test_closed_days_hold_no_state_and_lose_nothing(spark, tmp_path, tracker):
+    layout = INTERVALS if tracker == "thresholds" else live_conditions.SEGMENTS
+    target, progress = KeyedTable(spark, f"{tmp_path}/table", layout), Progress(f"{tmp_path}/progress")
+
+    def tracked_after(frames, closed):
+        for rows in (table(spark, "signal_frames", frames), closing_markers(closed)):
+            rows.write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = frame_feed(spark, f"{tmp_path}/feed")
+        if tracker == "thresholds":
+            live_conditions.track_thresholds(feed, rules("B_TD"), target, progress).awaitTermination()
+        else:
+            live_conditions.track_hunting(feed, target, progress).awaitTermination()
+        return sorted((run_id, day.year) for run_id, day in rows_of(tracked_days(spark, progress)))
+
+    def days(*closed):
+        return table(spark, "run_id bigint, log_day date", [(run_id, at(second).date()) for run_id, second in closed])
+
+    first, second, third, fourth = deliveries = uneven_deliveries()
+    assert not rows_of(tracked_days(spark, progress))
+    assert tracked_after(first + second, days((9, 0))) == [(1, 2024), (1, 2100), (2, 2100), (3, 2024)]
+    assert tracked_after(third + fourth, days((1, 0), (1, 0))) == [(1, 2100), (2, 2100), (3, 2024)]
+    runs = table(spark, "production_runs", [(1, "101", at(0), at(3_000), 1.0), (2, "101", at(0), None, None)])
+    assert tracked_after([], ended_days(tracked_days(spark, progress), runs, at(3_000))) == [(2, 2100)]
+
+    frames = table(spark, "signal_frames", sum(deliveries, []))
+    frames.write.parquet(f"{tmp_path}/signal_frames.parquet")
+    batch = classify_frames(frames, rules("B_TD")) if tracker == "thresholds" else level_hunting(spark, str(tmp_path))
+    assert_rows(target.read(), rows_of(batch.select(layout.columns)))
+
+
+def test_a_frame_after_its_days_marker_starts_afresh(spark, tmp_path):
+    target, progress = KeyedTable(spark, f"{tmp_path}/table", INTERVALS), Progress(f"{tmp_path}/progress")
+    for second in (0, 1):
+        frames = table(spark, "signal_frames", [frame_row(second, temp1=55)])
+        markers = closing_markers(frames.selectExpr("run_id", "date(ts) AS log_day"))
+        frames.unionByName(markers, allowMissingColumns=True).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = frame_feed(spark, f"{tmp_path}/feed")
+        live_conditions.track_thresholds(feed, rules("B_TD"), target, progress).awaitTermination()
+    assert_rows(target.read(), [(1, "B_TD", at(second), at(second)) for second in (0, 1)])
+
+
 def test_hunting_segments(awkward_plant, replay):
     deliveries = in_parts(awkward_plant, "signal_frames", "ts", 5)
     segments = replay("signal_frames", deliveries, live_conditions.SEGMENTS, live_conditions.track_hunting)
