@@ -13,9 +13,11 @@ from sojourn.operators.alignment import Alignment
 from sojourn.operators.runs import day_ranges, first_run_day
 from sojourn.plans.dwell_report import report_from_raw_data, report_from_readings
 from sojourn.plans.landing import LandingZone, of_own_plant
+from sojourn.plans.ledger import LEDGER, advance_ledger, still_open
 from sojourn.plans.publishing import ResultTables
 from sojourn.rules import Rule, RuleFileError
 from sojourn.session import build_session
+from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import on_days
 from sojourn.sources.database import Database, TableSource
 from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
@@ -30,7 +32,10 @@ logger = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "ledger", None) and not options.raw:
+        parser.error("--ledger needs --raw")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -71,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--intervals", required=True, help="target folder or database table")
     report.add_argument("--summaries", required=True, help="target folder or database table")
     report.add_argument("--since", type=date.fromisoformat, help="skip runs that ended before this day")
+    report.add_argument("--ledger", help="folder of a ledger; each run is analysed once, when all its days are there")
     report.add_argument("--no-zero-fill", action="store_true", help="leave signals null until sampled")
     report.add_argument("--until-latest", action="store_true", help="end a day with its last sample")
 
@@ -108,7 +114,12 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.since:
         metadata = metadata.since(options.since)
 
-    if options.raw:
+    if options.ledger:
+        ledger = KeyedTable(spark, options.ledger, LEDGER)
+        raw = _raw_tree(spark, options, first_run_day(still_open(metadata, ledger).runs) or date.max)
+        advance_ledger(raw, metadata, rules, targets, ledger, alignment=alignment)
+        summaries = targets.summaries.read()
+    elif options.raw:
         raw = _raw_tree(spark, options, options.since and (first_run_day(metadata.runs) or date.max))
         summaries = report_from_raw_data(raw, metadata, rules, targets, alignment)
     else:
