@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.analytics import (
+    bookings,
+    concurrence,
     condensing,
     deadband,
     episodes,
@@ -211,6 +213,18 @@ def typical_run_course(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_course.usual_bands(tables.frames, tables["equipment"])
 
 
+def unbooked_operation(spark: SparkSession, sf_dir: str, least_amp: float = bookings.OPERATING_AMP) -> DataFrame:
+    """When each unit operated according to its current, and how much of that no booked run covers."""
+    tables = PlantTables(spark, sf_dir)
+    return bookings.match_bookings(bookings.operating_stretches(tables.readings, tables.tags, least_amp), tables.runs)
+
+
+def plant_wide_conditions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Over time, how many of a plant's units were in the same condition at once, and how many were running."""
+    tables = PlantTables(spark, sf_dir)
+    return concurrence.affected_unit_counts(tables["stored_intervals"], tables.runs)
+
+
 def _samples(spark: SparkSession, sf_dir: str, signals: Sequence[str] | None = None) -> DataFrame:
     tables = PlantTables(spark, sf_dir)
     return numeric_samples(tables.readings, tables.tags, signals)

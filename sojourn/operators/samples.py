@@ -72,25 +72,29 @@ def hold_per_second(readings: DataFrame, tags: DataFrame) -> DataFrame:
     A day's series runs from its first sample to its last. ``sample_ts`` is the time of the sample
     that a second holds; a null sample is held like any other.
     """
-    latest = F.max(F.struct("ts", "seq", "num_value")).alias("sample")
-    steps = (
-        typed_lines(readings, tags)
-        .groupBy(*SENSOR_DAY, effective_second("ts").alias("second"))
-        .agg(latest)
-    )
-    next_second = F.lead("second").over(Window.partitionBy(*SENSOR_DAY).orderBy("second"))
     return (
-        spread(steps, *SENSOR_DAY)
-        .withColumn("last_second", F.coalesce(next_second - 1, second_of_day("sample.ts")))
+        held_spans(readings, tags)
         .where("second <= last_second")
         .withColumn("second", F.explode(F.sequence("second", "last_second")))
-        .select(
-            "code",
-            "tag_id",
-            at_second("log_day", "second").alias("ts"),
-            F.col("sample.ts").alias("sample_ts"),
-            "sample.num_value",
-        )
+        .select("code", "tag_id", at_second("log_day", "second").alias("ts"), "sample_ts", "num_value")
+    )
+
+
+def held_spans(readings: DataFrame, tags: DataFrame, together: Sequence[str] = SENSOR_DAY) -> DataFrame:
+    """``hold_per_second`` as a row per sample, from its ``second`` of the day to its ``last_second``.
+
+    A last sample between two whole seconds holds none, and ends before it starts. The rows are partitioned
+    by ``together``, some of ``SENSOR_DAY``.
+    """
+    latest = F.max(F.struct("ts", "seq", "num_value")).alias("sample")
+    steps = typed_lines(readings, tags).groupBy(*SENSOR_DAY, effective_second("ts").alias("second")).agg(latest)
+    next_second = F.lead("second").over(Window.partitionBy(*SENSOR_DAY).orderBy("second"))
+    return spread(steps, *together).select(
+        *SENSOR_DAY,
+        "second",
+        F.coalesce(next_second - 1, second_of_day("sample.ts")).alias("last_second"),
+        F.col("sample.ts").alias("sample_ts"),
+        "sample.num_value",
     )
 
 
