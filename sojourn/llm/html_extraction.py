@@ -2,44 +2,31 @@
 
 Articles are long stretches of text with little markup, and everything around them is the opposite. Each
 line gets its ratio of text to tags. A Gaussian smooths the ratios, so that a short line among long ones
-counts as dense and a lone long line among menus less so. Two-means clustering then sets the threshold
-between dense and sparse lines for each page anew.
-
-Dense lines alone have ragged ends: they would lose a heading and gain a neighbouring advert. So they vote
-for the elements that hold them, and the winning elements become the content regions as a whole.
+counts as dense. Two-means clustering then sets the threshold between dense and sparse lines for each page
+anew, and the article is put together from the runs of dense lines (see ``html_regions``).
 """
 
-from collections import Counter
-from itertools import accumulate, pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.html_lines import HEADINGS, Element, Page
+from sojourn.llm.html_furniture import furniture_of
+from sojourn.llm.html_lines import Page
+from sojourn.llm.html_regions import article_lines
 
 # The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
 
-# How much more a vote counts inside an article element, and again in the region under the page's headline.
-LANDMARK_WEIGHT = 8
-
-# How many lines, such as a date and an author, may lie between a headline and its text.
-LINES_UNDER_HEADLINE = 3
-
-# Elements that are part of running text. Their lines vote for the element around them.
-TEXT_BLOCKS = {
-    *HEADINGS,
-    *("address", "blockquote", "dd", "dl", "dt", "figcaption", "figure", "header", "hgroup"),
-    *("li", "ol", "p", "pre", "ul"),
-}
+# How often the tags of a line count if a class name or id casts doubt on it.
+DOUBT_FACTOR = 4
 
 
 def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``page_id``, ``url``, the ``main_text`` of ``html`` as ``text``, and its ``n_chars``, for every row.
 
-    Rows are handled on their own, so null ids and URLs and repeated rows pass through. Nothing is shuffled.
+    Rows are handled on their own, so null ids and URLs and repeated rows pass through. Other columns are
+    ignored, whatever their names. An empty table gives no rows. Nothing is shuffled.
     """
     extracted = pages.select("page_id", "url", main_text("html", smoothing).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -48,7 +35,8 @@ def extract_pages(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
 def main_text(html: Column | str, smoothing: float = SMOOTHING) -> Column:
     """A page's article: its blocks in page order, each trimmed to single spaces, joined by line feeds.
 
-    Character references are decoded, and markup may be malformed. Null and pages without content give ''.
+    The whole page is read, however long. Character references are decoded, and markup may be malformed. Of two
+    equally heavy candidates the first is the article. Null and pages without content give ''.
     """
 
     @F.arrow_udf("string")
@@ -58,129 +46,31 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING) -> Column:
     return extract(html)
 
 
-def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
-    """Which lines fall in the upper of two clusters of smoothed ratios.
-
-    Ratios are compared as logarithms, or one huge paragraph would make all others look sparse. An extra
-    point at zero anchors the lower cluster, so a page of nothing but content keeps all of it.
-    """
-    radius = int(3 * smoothing)
-    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / smoothing) ** 2)
-    levels = np.log1p(ratios)
-    smoothed = (np.convolve(levels, kernel) / np.convolve(np.ones_like(levels), kernel))[radius:][: len(levels)]
-
-    points = np.sort(np.append(smoothed, 0.0))
-    below, sums = np.arange(1, len(points)), np.cumsum(points)
-    separation = (sums[:-1] - below * points.mean()) ** 2 / (below * (len(points) - below))
-    threshold = points[separation.argmax() + 1]
-    return (np.maximum(smoothed, levels) >= threshold) & (ratios > 0)
-
-
 def article_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The ``main_text`` of one page."""
     page = Page.parse(html)
-    furniture = _furniture(page)
-    prose = [0 if line.element in furniture else len(line.text) - line.linked for line in page.lines]
+    furniture, doubtful = furniture_of(page)
+    prose = [0 if line.element in furniture or line.is_link_list else line.prose for line in page.lines]
     if not any(prose):
         return ""
-    dense = dense_lines(np.array(prose) / [max(line.tags, 1) for line in page.lines], smoothing)
-    votes = np.where(dense, prose, 0).tolist()
-    headline = _headline(page, furniture, votes)
-    region = _content_region(page, votes, headline)
+    tags = [max(line.tags, 1) * (DOUBT_FACTOR if line.element in doubtful else 1) for line in page.lines]
+    weights = np.where(dense_lines(np.divide(prose, tags), smoothing), prose, 0).tolist()
+    return "\n".join(page.lines[number].text for number in article_lines(page, weights, furniture, doubtful))
 
-    unwanted = furniture | _inserts(page, region, prose)
-    is_just_above = headline is not None and 0 < region[0] - headline <= LINES_UNDER_HEADLINE + 1
-    lines = [page.lines[number] for number in [headline] * is_just_above + region]
-    return "\n".join(line.text for line in lines if line.element not in unwanted and not line.is_link_list)
 
+def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
+    """Which lines lie nearer to the upper of two clusters of smoothed ratios.
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are marked as furniture, and all that they enclose.
-
-    A mark is ignored on a wrapper around both a headline and most of the text, such as a form around the
-    whole page. A header inside an article keeps its headings.
-    """
-    headlines = list(accumulate((line.element.tag == "h1" for line in page.lines), initial=0))
-    prose = list(accumulate((len(line.text) - line.linked for line in page.lines), initial=0))
-    marked, in_article, in_article_header = set(), set(), set()
-    for element in page.elements:
-        first, end, parent = element.first_line, element.end_line, element.parent
-        if element.is_article or parent in in_article:
-            in_article.add(element)
-        if parent in marked:
-            marked.add(element)
-            if parent in in_article_header and not element.is_furniture:
-                in_article_header.add(element)
-        elif element.is_furniture:
-            is_headed = headlines[end] > headlines[first]
-            holds_article = element.is_article or 2 * (prose[end] - prose[first]) > prose[-1]
-            if element.tag == "header" or not (is_headed and holds_article):
-                marked.add(element)
-                if parent in in_article and (is_headed or element.tag == "header"):
-                    in_article_header.add(element)
-    return marked - {element for element in in_article_header if element.tag in HEADINGS}
-
-
-def _headline(page: Page, furniture: set[Element], votes: list[int]) -> int | None:
-    """The line of the longest heading that the title quotes, or else of the ``h1`` over the most text.
-
-    A heading with a menu right under it is the name of the site.
+    Ratios are compared as logarithms, or one huge paragraph would make all others look sparse. The lower
+    cluster's centre is held at zero, so a page of nothing but content keeps all of it. Smoothing lifts lines
+    but sinks none, so an article of one paragraph stays dense among menus.
     """
-    headings = [
-        number
-        for number, (line, below) in enumerate(pairwise(page.lines))
-        if line.element not in furniture and not below.is_link_list
-        if line.element.tag == "h1" or line.text in page.title
-        if line.element.tag in HEADINGS or 2 * len(line.text) >= len(page.title)
-    ]
-    merits = {
-        number: (len(text) * (text in page.title), sum(votes[number:end]))
-        for number, end in pairwise([*headings, None])
-        for text in [page.lines[number].text]
-    }
-    return max(merits, key=merits.get, default=None)
-
-
-def _content_region(page: Page, votes: list[int], headline: int | None) -> list[int]:
-    """The lines of the element with the most votes, and of others of its kind if it may be only a part."""
-    holder = {page.elements[0]: page.elements[0]}
-    for element in page.elements[1:]:
-        outer = holder[element.parent]
-        holder[element] = outer if element.tag in TEXT_BLOCKS or outer.tag == "article" else element
-    holders = [holder[line.element] for line in page.lines]
-
-    scores = Counter()
-    for element, vote in zip(holders, votes):
-        scores[element] += vote * (LANDMARK_WEIGHT if element.is_article else 1)
-    if headline is not None:
-        under = range(headline + 1, min(headline + LINES_UNDER_HEADLINE + 2, len(votes)))
-        has_own_text = holders[headline] is holders[headline + 1] and scores[holders[headline]] > votes[headline]
-        lead = holders[headline if has_own_text else next((n for n in under if votes[n]), headline + 1)]
-        scores[lead] = (scores[lead] + len(page.lines[headline].text)) * LANDMARK_WEIGHT
-
-    best = max(scores, key=scores.get)
-    is_under_headline = headline is not None and holders[headline] is best.parent and best.parent.has_class
-    may_be_part = best.has_class or best.tag == "section" or len(best.lines) == 1 or is_under_headline
-    alike = [other for other in scores if other.kind == best.kind and may_be_part and best.tag != "article"]
-    parts = [best, *(other for other in alike if not any(page.lines[n].is_link_list for n in other.lines))]
-    inside = {number for part in parts for number in part.lines}
-    return [n for n in range(min(inside), max(inside) + 1) if n in inside or holders[n] is best.parent]
-
-
-def _inserts(page: Page, region: list[int], prose: list[int]) -> set[Element]:
-    """Small boxes of bare text or with lists of links that interrupt the region's paragraphs, and their parts."""
-    in_paragraphs = Counter()
-    for number in region:
-        element = page.lines[number].element
-        in_paragraphs[element.parent] += prose[number] * (element.tag == "p")
-
-    inserts = set()
-    for element in page.elements:
-        if element.parent in inserts:
-            inserts.add(element)
-        elif element.tag in ("div", "section") and in_paragraphs[element.parent]:
-            lines = [page.lines[number] for number in element.lines]
-            is_box = all(line.element.tag == "div" for line in lines) or any(line.is_link_list for line in lines)
-            if is_box and sum(prose[number] for number in element.lines) < in_paragraphs[element.parent]:
-                inserts.add(element)
-    return inserts
+    radius = int(3 * smoothing)
+    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / smoothing) ** 2)
+    levels = np.log1p(ratios)
+    smoothed = (np.convolve(levels, kernel) / np.convolve(np.ones_like(levels), kernel))[radius:][: len(levels)]
+
+    upper_sums = np.cumsum(np.sort(smoothed)[::-1])
+    upper_centres = upper_sums / np.arange(1, len(levels) + 1)
+    threshold = upper_centres[(upper_sums * upper_centres).argmax()] / 2
+    return (np.maximum(smoothed, levels) >= threshold) & (ratios > 0)

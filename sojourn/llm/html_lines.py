@@ -8,7 +8,6 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from string import digits
 
 # Kinds of HTML element: those without content, those inside a line, and those whose text isn't shown as such.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -23,17 +22,11 @@ UNSEEN = {
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Elements, ARIA roles and words of class names or ids that mark page furniture rather than the article.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_ROLES = {
-    *("alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"),
-}
-FURNITURE_WORDS = {
-    *("ad", "ads", "advert", "advertisement", "adverts", "aside", "banner", "breadcrumb", "breadcrumbs"),
-    *("comment", "comments", "consent", "cookie", "cookies", "copyright", "disqus", "foot", "footer", "gdpr"),
-    *("header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),
-    *("pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing", "side", "sidebar"),
-    *("signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"),
+# Elements that are part of running text, rather than boxes of a layout.
+TEXT_BLOCKS = {
+    *HEADINGS,
+    *("address", "blockquote", "dd", "dl", "dt", "figcaption", "figure", "header", "hgroup"),
+    *("li", "ol", "p", "pre", "ul"),
 }
 
 # The open elements that a start tag ends by itself, besides a paragraph.
@@ -47,7 +40,6 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,20 +50,25 @@ class Element:
 
     Attributes:
         kind: a hash of its own and all enclosing tags and classes. Parts of one list or article share it.
-        has_class: whether it has a class of its own.
         first_line, end_line: the range of the lines inside it.
-        is_article: whether it is an ``article`` or ``main`` element, or has such a role.
-        is_furniture: whether its own tag, role or names say that it isn't content.
+        classes, id, role: those of its attributes.
+        article: the nearest ``article`` or ``main`` element, or one with such a role, from itself outwards.
     """
 
     tag: str
     parent: "Element | None"
     kind: int
-    has_class: bool
     first_line: int
     end_line: int = 0
-    is_article: bool = False
-    is_furniture: bool = False
+    classes: str = ""
+    id: str = ""
+    role: str = ""
+    article: "Element | None" = None
+
+    @property
+    def is_article(self) -> bool:
+        """Whether it is its own ``article``."""
+        return self.article is self
 
     @property
     def lines(self) -> range:
@@ -88,6 +85,11 @@ class Line:
     tags: int
     element: Element
 
+    @property
+    def prose(self) -> int:
+        """Its characters outside links."""
+        return len(self.text) - self.linked
+
     @property
     def is_link_list(self) -> bool:
         """Whether it is mostly links, and not a paragraph or heading."""
@@ -116,7 +118,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.title: list[str] = []
         self.lines: list[Line] = []
-        self.elements = [Element("", None, 0, False, 0)]
+        self.elements = [Element("", None, 0, 0)]
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._unseen: Element | None = None
@@ -164,14 +166,10 @@ class _LineReader(HTMLParser):
             self._leave()
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        role, classes = attributes.get("role", ""), attributes.get("class", "")
+        classes, own_id, role = (attributes.get(name, "") for name in ("class", "id", "role"))
         kind = hash((self._current.kind, tag, classes))
-        element = Element(tag, self._current, kind, bool(classes), len(self.lines))
-        element.is_article = tag in ("article", "main") or role in ("article", "main")
-        names = [*classes.split(), *attributes.get("id", "").split()]
-        element.is_furniture = tag not in ("html", "body", "main", "h1") and (
-            tag in FURNITURE_TAGS or role in FURNITURE_ROLES or any(map(_names_furniture, names))
-        )
+        element = Element(tag, self._current, kind, len(self.lines), classes=classes, id=own_id, role=role)
+        element.article = element if {tag, role} & {"article", "main"} else self._current.article
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
@@ -195,12 +193,6 @@ class _LineReader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _names_furniture(name: str) -> bool:
-    """True for ``ad2`` or ``cookieNotice``, but not for a hash such as ``c4ad91`` or for ``has-sidebar``."""
-    words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(name)}
-    return bool(words & FURNITURE_WORDS) and not words & {"has", "no", "with", "without"}
-
-
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """A hidden body is only waiting for a script to show it."""
     is_marked = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None

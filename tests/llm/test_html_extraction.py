@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sojourn.llm import queries
+from sojourn.llm import html_extraction, queries
 from sojourn.llm.html_extraction import article_text, dense_lines, extract_pages
 from tests.builders import table
 from tests.llm.corpus import prose
@@ -50,6 +50,65 @@ def test_the_article_is_found_in_any_layout(layout):
         assert article_text(f"<html><head><title>{title}</title><body>{page}") == "\n".join([title, *blocks])
 
 
+# The article is every LONG, SHORT and HEAD in turn. CLOUD is a long line of junk with a tag around each word.
+WHOLE_ARTICLES = {
+    "tag as class": """LINKS<article class="post tag-cookies"><h2>HEAD</h2><p>LONG<p>LONG</article>""",
+    "category as class": """<h1>HEAD</h1><article class="post category-social-media"><p>LONG<p>LONG</article>""",
+    "topic as class": """LINKS<h1>HEAD</h1><div class="social-policy"><p>LONG<p>LONG</div><div>JUNK</div>""",
+    "misnamed": """LINKS<h1>HEAD</h1><div class=notice><p>LONG<p>SHORT<p>LONG</div><div>JUNK</div>""",
+    "topics as ids": """<article><h1>HEAD</h1><p>LONG<section id="side-effects"><h2>HEAD</h2><p>LONG</section>
+        <div class=ad>JUNK</div><section id="related-work"><h2>HEAD</h2><p>LONG<p>SHORT</section>
+        <div class=shop-promo>JUNK</div><div id=comments><p>JUNK JUNK JUNK</div></article>""",
+    "lead and body": """LINKS<main><h1>HEAD</h1><div class=lead><p>LONG</div>
+        <div class=body><p>LONG<p>LONG<p>LONG</div><div class=end><p>SHORT</div></main><div><p>JUNK</div>""",
+    "parts without a wrapper": """LINKS<h1>HEAD</h1><div class=a><p>LONG</div><div class=b><p>LONG<p>SHORT</div>
+        <div class=c><h2>HEAD</h2><p>LONG</div><div>LINKS</div><div><p>JUNK JUNK JUNK</div>""",
+    "standfirst": """<div><div><h1>HEAD</h1><p>SHORT</div><div><div><p>LONG<p>LONG</div></div></div><div>JUNK</div>""",
+    "bare blocks": """<article><h1>HEAD</h1><p>LONG</p><div>LONG</div><div>SHORT</div><p>LONG</p><div>LONG</div>""",
+    "section with links": """<article><p>LONG<p>LONG<section><h2>HEAD</h2>LINKS<p>LONG</section></article>""",
+    "flat": """LINKS<p>JUNK</p>LINKS<p>SHORT<p>LONG<p>SHORT<p>LONG<p>SHORT</p>LINKS<p>JUNK""",
+    "line breaks": """CLOUD<br>CLOUD<br>CLOUD<br>LINKS LONG<br>SHORT<br><br>LONG LINKS CLOUD<br>CLOUD<br>JUNK""",
+    "only divs": """<div><div>CLOUD</div><div>CLOUD</div>LINKS</div>
+        <div><div><div>HEAD</div><div>LONG</div><div>SHORT</div><div>LONG</div></div></div>LINKS""",
+    "more junk than text": """<div><p>CLOUD<p>CLOUD<p>CLOUD<p>CLOUD<p>CLOUD</p>LINKS</div><div><p>LONG<p>LONG</div>""",
+    "note among links": """<div><h1>HEAD</h1><p>LONG<p>LONG</p><div>LINKS<p>or see</p>LINKS</div></div>""",
+    "signed remarks": """<div><h1>HEAD</h1><p>LONG</div>
+        <div><div><div>Ann</div><p>JUNK JUNK JUNK</div><div><div>Bo</div><p>JUNK JUNK JUNK</div></div>""",
+}
+
+
+def filled_in(layout, rng):
+    """A page in one of the ``WHOLE_ARTICLES`` layouts, and its article."""
+    article, sizes = [], {"LONG": (60, 120), "SHORT": (3, 9), "HEAD": (2, 5), "JUNK": (3, 25)}
+
+    def fill(slot):
+        if slot[0] == "LINKS":
+            return "<ul>" + "".join(f"<li><a href='/{n}'>{prose(rng, 2)}</a>" for n in range(5)) + "</ul>"
+        if slot[0] == "CLOUD":
+            return " ".join(f"<span><b><i>{word}</i></b></span>" for word in prose(rng, 70, 1_000).split())
+        text = prose(rng, rng.randrange(*sizes[slot[0]]))
+        article.extend([text] * (slot[0] != "JUNK"))
+        return text
+
+    return re.sub("LONG|SHORT|HEAD|JUNK|LINKS|CLOUD", fill, WHOLE_ARTICLES[layout]), "\n".join(article)
+
+
+@pytest.mark.parametrize("layout", WHOLE_ARTICLES)
+def test_no_part_of_an_article_is_lost(layout):
+    rng = random.Random(layout)
+    for _ in range(50):
+        page, article = filled_in(layout, rng)
+        assert article_text(page) == article
+
+
+@pytest.mark.parametrize("layout", ["more junk than text", "note among links"])
+@pytest.mark.parametrize("verdict", [np.ones_like, np.zeros_like, np.logical_not])
+def test_without_tags_or_names_to_go_by_the_ratios_decide(layout, verdict, monkeypatch):
+    page, article = filled_in(layout, random.Random(0))
+    monkeypatch.setattr(html_extraction, "dense_lines", lambda *arguments: verdict(dense_lines(*arguments)))
+    assert article_text(page) != article
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -66,6 +125,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<title>News</title><div><b>News</b><p>short text</div><div>a far longer remark", "News\nshort text"),
         ("<![bogus[ x ]]></div></p><p>after stray markup", "after stray markup"),
         ("<nav><a href=/>Home</a></nav><footer>Legal</footer>", ""),
+        ("<main><p>We bake.<section id=cookies><h2>Cookies</h2><p>Mix.</section>", "We bake.\nCookies\nMix."),
+        pytest.param("<article><p>tie one</article><article><p>tie two</article>", "tie one", id="tie"),
     ],
 )
 def test_blocks_are_decoded_trimmed_and_joined(page, text):
