@@ -1,4 +1,4 @@
-"""Finding out which fingerprints occur more than once in a corpus, for about three bytes each.
+"""Finding out which fingerprints occur more than once in a corpus, for a few bytes each.
 
 This is the exchange of Sanders, Schlag and Müller ("Communication efficient algorithms for fundamental
 big data problems", 2013). The range of fingerprints is divided among owners. Every shard sends each
@@ -6,6 +6,11 @@ owner its share of them, sorted and Golomb-coded, and gets back a bitmap that ma
 followed by how often each of those occurs. No document id travels, and a shard sends a fingerprint
 once however often it holds it, so a very common one can't swamp its owner.
 
+Owners grow with the corpus, and a shard's share for each would shrink to a single fingerprint. So a shard
+writes only to as many receivers as keeps its messages long. Where those are fewer than the owners they are
+*relays*: each merges the lists that many shards sent for one coarse range, divides the result among the
+receivers of the next *hop*, and hands their answers back. Two hops serve a hundred terabytes.
+
 Fingerprints are shortened for the journey. A count can therefore be too high, but never too low, and
 equal fingerprints always get the same count.
 """
@@ -19,17 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sojourn.llm import golomb
-from sojourn.llm.arrays import binary_array, flat_bytes, list_sums, offsets_of, ranges, run_offsets
+from sojourn.llm.arrays import binary_array, flat_bytes, list_sums, mixed, offsets_of, ranges, run_offsets
 from sojourn.llm.shards import Shards
-from sojourn.scratch import shuffle_partitions
+from sojourn.scratch import partitions_for, shuffle_partitions
 
-# Fewer owners mean longer messages, which code better. A few are wanted anyway, to share the work.
+# An owner or relay gets about so many. A few are wanted even for a small corpus, to share the work.
 FINGERPRINTS_PER_OWNER = 1_000_000
 LEAST_OWNERS = 64
+OWNERS_PER_TASK = 16
+
+# From this length on a message's address and sizes cost less than a byte per fingerprint.
+FINGERPRINTS_PER_MESSAGE = 64
 
 # About one fingerprint in 2 ** SPARE_BITS is taken for a duplicate only because it was shortened.
 SPARE_BITS = 10
 
+# On a further hop, the ``shard`` that a message comes from and the ``owner`` that it goes to may be relays.
 _COUNTS = "duplicates binary, counts binary"
 _MESSAGES = f"shard long, owner long, {golomb.SCHEMA}, {_COUNTS}"
 _REPLIES = f"shard long, owner long, size long, {_COUNTS}"
@@ -52,41 +62,95 @@ def with_census(
         fingerprints_of: gives a shard's evenly distributed unsigned 64-bit numbers, with repeats.
         schema: that of the rows which ``conclude`` returns.
     """
-    least_owners = min(shuffle_partitions(shards.table.sparkSession), LEAST_OWNERS)
-    owners = max(least_owners, -(-expected // FINGERPRINTS_PER_OWNER))
-    owner_bits = (owners - 1).bit_length()
-    exchange = _Exchange(owner_bits, (expected >> owner_bits).bit_length() + SPARE_BITS)
-    messages = shards.map(lambda shard: exchange.messages(shard, fingerprints_of(shard)), _MESSAGES)
-    replies = messages.groupBy("owner").applyInArrow(_reply, _REPLIES)
-    return shards.map_with(replies, lambda shard, own: conclude(shard, partial(exchange.counts, own)), schema)
+    spark = shards.table.sparkSession
+    first, *further = plan_hops(expected, shards.sharding.shards, min(shuffle_partitions(spark), LEAST_OWNERS))
+    tasks = min(partitions_for(spark, first.owners, OWNERS_PER_TASK), first.owners)
+    messages = shards.map(lambda shard: first.send(shard["shard"][0].as_py(), fingerprints_of(shard)), _MESSAGES)
+    replies = _replies(messages, further, tasks)
+    return shards.map_with(replies, lambda shard, own: conclude(shard, partial(first.receive, own)), schema)
 
 
 @dataclass(frozen=True)
-class _Exchange:
-    """A shard's side of the exchange. A fingerprint's top bits name its owner, and the next ones are sent."""
+class Hop:
+    """One leg of the journey. A fingerprint's top ``owner_bits`` name its owner, who gets the next ``sent_bits``.
+
+    Every sender and receiver has an address as wide as an owner's number; that of a shard is a hash. A hop
+    puts the fingerprint's next ``fan_bits`` in place of the same bits of the address, which leaves the last
+    ``later_bits`` to further hops. So each hop has as many receivers as there are owners, equally loaded.
+    """
 
     owner_bits: int
     sent_bits: int
+    fan_bits: int
+    later_bits: int
 
-    def messages(self, shard: pa.Table, fingerprints: np.ndarray) -> pa.Table:
-        values, counts = np.unique(self._shortened(fingerprints), return_counts=True)
-        owners = values >> self.sent_bits
-        offsets = run_offsets(owners)
-        address = {"shard": pa.repeat(shard["shard"][0], len(offsets) - 1), "owner": owners[offsets[:-1]]}
-        coded = golomb.encode(values & ((1 << self.sent_bits) - 1), offsets)
-        return pa.table(address | coded | _pack_counts(counts, np.diff(offsets)))
+    @property
+    def owners(self) -> int:
+        """How many receivers there are."""
+        return 1 << self.owner_bits
 
-    def counts(self, replies: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
+    def send(self, shard: int, fingerprints: np.ndarray) -> pa.Table:
+        """A shard's messages, on the first hop."""
+        address = int(mixed(np.array([shard], np.uint64))[0]) % self.owners
+        return self._messages(shard, address, *np.unique(self._shortened(fingerprints), return_counts=True))
+
+    def receive(self, replies: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
+        """The count of each of the ``fingerprints`` that a shard sent."""
         _, places = np.unique(self._shortened(fingerprints), return_inverse=True)
         return _unpack_counts(replies.sort_by("owner"))[places]
 
+    def relay(self, messages: pa.Table) -> pa.Table:
+        """The messages that one receiver of the hop before got, merged and divided anew."""
+        address = messages["owner"][0].as_py()
+        values, places = np.unique(golomb.decode(messages), return_inverse=True)
+        return self._messages(address, address, values, np.bincount(places, _unpack_counts(messages)))
+
+    def _messages(self, sender: int, address: int, values: np.ndarray, counts: np.ndarray) -> pa.Table:
+        rest_bits = self.later_bits + self.sent_bits
+        offsets = run_offsets(values >> rest_bits)
+        kept_address = address & ~((1 << self.fan_bits) - 1 << self.later_bits)
+        receivers = kept_address | values[offsets[:-1]] >> rest_bits << self.later_bits
+        coded = golomb.encode(values & ((1 << rest_bits) - 1), offsets) | _pack_counts(counts, np.diff(offsets))
+        return pa.table({"shard": np.full(len(receivers), sender), "owner": receivers} | coded)
+
     def _shortened(self, fingerprints: np.ndarray) -> np.ndarray:
         return (fingerprints >> np.uint64(64 - self.owner_bits - self.sent_bits)).view(np.int64)
 
 
-def _reply(messages: pa.Table) -> pa.Table:
+def plan_hops(expected: int, shards: int, least_owners: int = LEAST_OWNERS) -> list[Hop]:
+    """The fewest hops on which the ``expected`` fingerprints of so many ``shards`` travel in long messages."""
+    owner_bits = (max(least_owners, -(-expected // FINGERPRINTS_PER_OWNER)) - 1).bit_length()
+    sent_bits = min((expected >> owner_bits).bit_length() + SPARE_BITS, golomb.VALUE_BITS - owner_bits)
+    hops, later_bits, held = [], owner_bits, expected // shards
+    while later_bits or not hops:
+        fan_bits = min(max(held // FINGERPRINTS_PER_MESSAGE, LEAST_OWNERS).bit_length() - 1, later_bits)
+        later_bits, held = later_bits - fan_bits, expected >> owner_bits
+        hops.append(Hop(owner_bits, sent_bits, fan_bits, later_bits))
+    return hops
+
+
+def _replies(messages: DataFrame, further: list[Hop], tasks: int) -> DataFrame:
+    """The replies to ``messages``. Relays read theirs twice, from one shuffle: to send on and to hand back."""
+    received = messages.repartition(tasks, "owner")
+    if not further:
+        return received.groupBy("owner").applyInArrow(_owner_reply, _REPLIES)
+    hop = further[0]
+    onward = received.groupBy("owner").applyInArrow(lambda own: hop.relay(own), _MESSAGES)
+    answers = _replies(onward, further[1:], tasks).repartition(tasks, "shard")
+    return received.groupBy("owner").cogroup(answers.groupBy("shard")).applyInArrow(_relay_reply, _REPLIES)
+
+
+def _owner_reply(messages: pa.Table) -> pa.Table:
+    _, places = np.unique(golomb.decode(messages), return_inverse=True)
+    return _reply(messages, np.bincount(places, _unpack_counts(messages))[places])
+
+
+def _relay_reply(messages: pa.Table, answers: pa.Table) -> pa.Table:
     _, places = np.unique(golomb.decode(messages), return_inverse=True)
-    totals = np.bincount(places, _unpack_counts(messages))[places]
+    return _reply(messages, _unpack_counts(answers.sort_by("owner"))[places])
+
+
+def _reply(messages: pa.Table, totals: np.ndarray) -> pa.Table:
     address = {name: messages[name] for name in ("shard", "owner", "size")}
     return pa.table(address | _pack_counts(totals, messages["size"].to_numpy()))
 

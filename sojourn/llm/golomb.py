@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from sojourn.llm.arrays import binary_array, eight_bytes_from, flat_bytes, offsets_of, ranges
 
-VALUE_BITS = 32
+VALUE_BITS = 56
 SCHEMA = "size long, width long, quotients binary, remainders binary"
 
 
@@ -30,8 +30,9 @@ def encode(values: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray | pa
 
     remainder_offsets = offsets_of((sizes * widths + 7) // 8)
     at = _remainder_bits(remainder_offsets, sizes, width)
-    words = np.zeros(remainder_offsets[-1] // 4 + 2, np.int64)
-    np.add.at(words, at >> 5, (gaps & ((1 << width) - 1)) << (at & 31))
+    words, remainders = np.zeros(remainder_offsets[-1] // 4 + 3, np.int64), gaps & ((1 << width) - 1)
+    for part in range((widths.max(initial=0) + 31) // 32):
+        np.add.at(words, (at >> 5) + part, (remainders >> 32 * part & 0xFFFFFFFF) << (at & 31))
     words[1:] += words[:-1] >> 32
     return {
         "size": sizes,

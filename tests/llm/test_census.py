@@ -5,18 +5,21 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sojourn.llm import golomb
+from sojourn.llm import census, golomb
 from sojourn.llm.arrays import flat_bytes, hash_spans, offsets_of
-from sojourn.llm.census import with_census
-from sojourn.llm.shards import Shards
+from sojourn.llm.census import plan_hops, with_census
+from sojourn.llm.shards import SHARD_BYTES, SHARDS_PER_BUCKET, Shards
 from tests.llm.corpus import documents
 from tests.support import assert_rows, rows_of
 
+_VALUES = st.integers(0, 2**golomb.VALUE_BITS - 1) | st.integers(0, 2**32 - 1) | st.integers(0, 9)
 
-@given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), min_size=1).map(sorted)))
+
+@given(st.lists(st.lists(_VALUES, min_size=1).map(sorted)))
 def test_golomb_coding_is_lossless(lists):
     values = np.array([value for own in lists for value in own], np.int64)
     coded = golomb.encode(values, offsets_of(np.array([len(own) for own in lists], np.int64)))
@@ -43,7 +46,32 @@ def test_shards_are_bounded_and_number_every_row(spark):
     assert max(Counter(shard for shard, _ in rows).values()) <= 10
 
 
-def test_a_census_counts_across_shards_without_shuffling_text(spark):
+def test_a_pass_over_the_shards_has_tasks_in_proportion_to_the_corpus(spark):
+    shards = Shards.of(documents(spark, [(1, "x" * 488)] * 30 * SHARDS_PER_BUCKET), shard_bytes=1_000)
+    assert shards.map(lambda shard: shard.select(["row_id"]), "row_id long").rdd.getNumPartitions() == 31
+
+
+@pytest.mark.parametrize("text_per_fingerprint", [6, 35, 2_000], ids=["shingles", "excerpts", "documents"])
+def test_a_hundred_terabytes_cost_under_eight_bytes_per_fingerprint_and_hop(text_per_fingerprint):
+    rng, expected, shards = np.random.default_rng(0), 10**14 // text_per_fingerprint, 10**14 // SHARD_BYTES
+    first, second = plan_hops(expected, shards)
+    sent = first.send(7, rng.integers(0, 2**64, expected // shards, np.uint64))
+    assert sent.nbytes < 6 * sent["size"].to_numpy().sum()
+
+    # What one relay gets: a list like those from each of the shards that share it.
+    lists = np.sort(rng.integers(0, 1 << first.later_bits + first.sent_bits, (200, expected // first.owners // 200)))
+    offsets = offsets_of(np.full(len(lists), lists.shape[1]))
+    ones = census._pack_counts(np.ones(lists.size), np.diff(offsets))
+    onward = second.relay(pa.table({"owner": [5] * len(lists)} | golomb.encode(lists.ravel(), offsets) | ones))
+    assert onward.nbytes < 6 * lists.size and len(onward) == 1 << second.fan_bits
+
+
+@pytest.mark.parametrize("hops", [1, 3])
+def test_a_census_counts_across_shards_without_shuffling_text(spark, monkeypatch, hops):
+    if hops > 1:
+        monkeypatch.setattr(census, "FINGERPRINTS_PER_OWNER", 4_000)
+        monkeypatch.setattr(census, "FINGERPRINTS_PER_MESSAGE", 100_000)
+        monkeypatch.setattr(census, "LEAST_OWNERS", 4)
     texts = [str(number % 150 if number % 3 else -1) for number in range(300)]
     shards = Shards.of(documents(spark, enumerate(texts)), shard_bytes=20_000)
 
@@ -55,6 +83,6 @@ def test_a_census_counts_across_shards_without_shuffling_text(spark):
         return pa.table({"doc_id": shard["doc_id"], "count": counts_of(fingerprints_of(shard)).astype(int)})
 
     counts = with_census(shards, 100_000, fingerprints_of, conclude, "doc_id long, count long")
-    plan = counts._jdf.queryExecution().executedPlan().toString()
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["shard", "owner"]
-    assert_rows(counts, [(number, texts.count(text)) for number, text in enumerate(texts)])
+    assert sorted(counts.collect()) == [(number, texts.count(text)) for number, text in enumerate(texts)]
+    plan = counts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert sorted(re.findall(r"- Exchange hashpartitioning\((\w+)", plan)) == ["owner"] * hops + ["shard"] * hops
