@@ -139,6 +139,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return hashes
 
 
+def equal_spans(data: np.ndarray, ones: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For pairs of equally long, non-empty spans that start at ``ones`` and ``others``, whether all bytes agree."""
+    pieces, are_equal = eight_bytes_from(data), np.empty(len(sizes), bool)
+    for part in parts(sizes, SLICE_BYTES):
+        counts = (sizes[part] + 7) // 8
+        inside = 8 * ranges(0, counts)
+        differences = pieces[ones[part].repeat(counts) + inside] ^ pieces[others[part].repeat(counts) + inside]
+        differing = low_bytes(differences, sizes[part].repeat(counts) - inside) != 0
+        are_equal[part] = list_sums(differing, offsets_of(counts)) == 0
+    return are_equal
+
+
 def span_matrix(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Short spans of bytes as the rows of a matrix, padded with zeros."""
     width = int(sizes.max(initial=0)) + 1

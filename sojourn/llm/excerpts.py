@@ -10,7 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from sojourn.llm.arrays import GOLDEN, eight_bytes_from, hash_spans, low_bytes, mixed, ranges, run_offsets
+from sojourn.llm.arrays import (
+    GOLDEN,
+    eight_bytes_from,
+    equal_spans,
+    hash_spans,
+    low_bytes,
+    mixed,
+    ranges,
+    run_offsets,
+)
 
 _WINDOWS_AT_ONCE = 32 * 1024
 _PLACE_MASK = np.uint64((1 << 24) - 1)
@@ -35,7 +44,7 @@ class Excerpts:
         start, size: where it lies.
         anchor: where its anchor starts.
         key: the hash of that anchor.
-        original: the index of the first excerpt with the same bytes, which may be its own.
+        original: the index of an excerpt with the same bytes that stands for it, which may be its own.
     """
 
     row: np.ndarray
@@ -99,11 +108,14 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _originals(data: np.ndarray, start: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Hashes propose an original and the bytes decide. After a collision an excerpt just stands for itself."""
     _, places, counts = np.unique(key, return_inverse=True, return_counts=True)
     alike = np.flatnonzero(counts[places] > 1)
     contents = hash_spans(data, start[alike], size[alike])
     order = np.lexsort((contents, key[alike]))
     runs = np.union1d(run_offsets(contents[order]), run_offsets(key[alike][order]))
     original = np.arange(len(key))
-    original[alike[order]] = alike[order[runs[:-1]]].repeat(np.diff(runs))
+    copy, first = alike[order], alike[order[runs[:-1]]].repeat(np.diff(runs))
+    copy, first = (own[(copy != first) & (size[copy] == size[first])] for own in (copy, first))
+    original[copy] = np.where(equal_spans(data, start[copy], start[first], size[copy]), first, copy)
     return original

@@ -8,8 +8,8 @@ A suffix array of a whole corpus fits nowhere, so it is built in independent pie
    ``suffix_array`` and reports each maximal repeat with all of its occurrences.
 4. All occurrences but the first of each repeat are merged into spans, which their shards cut out.
 
-A key with more excerpts than a task should hold is resolved window by window with a Spark aggregation
-instead. That removes exactly the same bytes.
+The suffix array of a key with more excerpts than a task should hold is spread over several tasks, as
+``suffix_blocks``. It has the same repeats, so the size of tasks changes no result.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,25 +35,20 @@ from sojourn.llm.census import CountsOf, with_census
 from sojourn.llm.excerpts import Excerpts, bytes_per_excerpt
 from sojourn.llm.shards import SHARD_BYTES, Shards, shard_of
 from sojourn.llm.suffix_array import maximal_repeats
-from sojourn.operators.scaling import splittable
-from sojourn.scratch import Workspace, release_shuffles, shuffle_partitions, workspace, written
+from sojourn.llm.suffix_blocks import FOUND, PLACE, repeats_across_blocks
+from sojourn.scratch import Workspace, partitions_for, shuffle_partitions, workspace, written
 
 MIN_LENGTH = 100
 
-# The most excerpts of one key that go into a suffix array, and how many of any keys make up a task's group.
-EXCERPTS_PER_KEY = 8_192
+# About how many excerpts or suffixes a task sorts at once, and how many excerpts of any keys make up its group.
+BLOCK_ROWS = 8_192
 EXCERPTS_PER_GROUP = 100_000
 
 _LAST_ID = 2**63 - 1
-_PLACE = ("doc_id", "row_id", "start")
 _SUSPECTS = (
     "doc_id long, row_id long, start long, key long, rivals long, anchor long, content binary, "
     "copies array<struct<doc_id long, row_id long, start long>>"
 )
-_FOUND = (
-    "doc_id long, row_id long, start long, inside long, length long, "
-    "first_doc_id long, first_start long, is_first boolean"
-)
 _SPANS = "row_id long, start long, length long"
 _TRIMMED = "doc_id long, n_bytes long, kept binary, removed array<struct<start long, length long>>"
 
@@ -62,13 +57,14 @@ def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
     shard_bytes: int = SHARD_BYTES,
-    excerpts_per_key: int = EXCERPTS_PER_KEY,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts earlier.
 
     Texts are UTF-8, null is empty, and no string crosses documents. Earlier means at a smaller ``doc_id``
     or, with the same one, at a smaller offset. Of rows with one id an arbitrary one comes first, so a repeated
-    row is a copy like any other. A null id comes last. An empty table gives no rows.
+    row is a copy like any other. A null id comes last. Texts count whole, however long. Other columns are
+    ignored, whatever their names. An empty table gives no rows.
 
     Returns:
         For every row ``doc_id``, its ``n_bytes``, the ``kept`` bytes, and the ``start`` and ``length`` of
@@ -76,8 +72,7 @@ def remove_repeats(
     """
     shards = Shards.of(docs.select("doc_id", "text"), shard_bytes=shard_bytes)
     with workspace(docs.sparkSession) as work:
-        spans = written(_RepeatSearch(shards, min_length, excerpts_per_key, work).later_spans())
-    release_shuffles(docs.sparkSession)
+        spans = written(_RepeatSearch(shards, min_length, block_rows, work).later_spans())
     return shards.map_with(spans.select("*", shard_of("row_id")), _trim, _TRIMMED)
 
 
@@ -85,7 +80,7 @@ def repeat_groups(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
     shard_bytes: int = SHARD_BYTES,
-    excerpts_per_key: int = EXCERPTS_PER_KEY,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Every occurrence, the first included, of the repeated strings behind ``remove_repeats``.
 
@@ -97,7 +92,7 @@ def repeat_groups(
     piece = ["first_doc_id", "first_start", "length"]
     with workspace(docs.sparkSession) as work:
         shards = Shards.of(docs.select("doc_id", "text"), work.new_path(), shard_bytes)
-        occurrences = work.written(_RepeatSearch(shards, min_length, excerpts_per_key, work).occurrences())
+        occurrences = work.written(_RepeatSearch(shards, min_length, block_rows, work).occurrences())
         places = F.expr("sum(CAST(xxhash64(doc_id, start - first_start) AS decimal(20))) AS places")
         pieces = occurrences.groupBy(piece).agg(places).withColumn("end", F.expr("first_start + length"))
 
@@ -121,11 +116,11 @@ class _RepeatSearch:
     """The search for repeats of at least a ``window``.
 
     Attributes:
-        suspects: each shard's distinct excerpts that may hold a repeat, at their first ``_PLACE`` there.
+        suspects: each shard's distinct excerpts that may hold a repeat, at their first ``PLACE`` there.
             The shard's later ``copies`` of one stay behind in this table.
     """
 
-    def __init__(self, shards: Shards, window: int, excerpts_per_key: int, work: Workspace):
+    def __init__(self, shards: Shards, window: int, block_rows: int, work: Workspace):
         if not 0 < window <= 65_536:
             raise ValueError("min_length must be from 1 to 65,536.")
 
@@ -138,16 +133,22 @@ class _RepeatSearch:
 
         expected = shards.sharding.text_bytes // bytes_per_excerpt(window)
         self.suspects = work.written(with_census(shards, expected, keys_of, suspects_of, _SUSPECTS))
-        release_shuffles(self.suspects.sparkSession)
-        self._window, self._is_crowded = window, F.col("rivals") > excerpts_per_key
+        self._window, self._block_rows, self._work = window, block_rows, work
+        self._is_crowded = F.col("rivals") > block_rows
+        self._count, self._crowded = self.suspects.agg(F.count("*"), F.count_if(self._is_crowded)).first()
 
     def occurrences(self) -> DataFrame:
         """``doc_id``, ``start`` and ``length`` of every occurrence of every repeat, and where its first is."""
-        found = self._by_suffix_array(lambda found: found, _FOUND).unionByName(self._by_window())
-        copies = self.suspects.where("size(copies) > 0").select(*_PLACE, "copies")
-        places = F.array_prepend(F.coalesce("copies", F.array()), F.struct(*_PLACE))
+        found = self._within_tasks(lambda found: found, FOUND)
+        if self._crowded:
+            members, in_specimens = self._across_tasks()
+            in_specimens = in_specimens.withColumn("specimen", F.struct(*PLACE)).drop(*PLACE)
+            in_members = members.drop("length").join(in_specimens.hint("merge"), "specimen")
+            found = found.union(in_members.select(found.columns))
+        copies = self.suspects.where("size(copies) > 0").select(*PLACE, "copies")
+        places = F.array_prepend(F.coalesce("copies", F.array()), F.struct(*PLACE))
         return (
-            found.join(copies.hint("merge"), list(_PLACE), "left")
+            found.join(copies.hint("merge"), list(PLACE), "left")
             .select("inside", "length", "first_doc_id", "first_start", F.inline(places))
             .withColumn("start", F.col("start") + F.col("inside"))
         )
@@ -157,39 +158,38 @@ class _RepeatSearch:
 
         A later copy of an excerpt is such an occurrence as a whole, so the repeats in it needn't be listed.
         """
-        windows = self._by_window().where("NOT is_first").selectExpr("row_id", "start + inside", "length")
         copies = self.suspects.select(F.inline("copies"), F.length("content")).drop("doc_id")
-        return self._by_suffix_array(_later_spans, _SPANS).union(windows).union(copies)
-
-    def _by_suffix_array(self, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """What ``report`` makes of the occurrences that are ``_FOUND`` under keys that aren't crowded."""
-        window, spark = self._window, self.suspects.sparkSession
-        groups = max(4 * shuffle_partitions(spark), self.suspects.count() // EXCERPTS_PER_GROUP)
+        spans = self._within_tasks(_later_spans, _SPANS).union(copies)
+        if not self._crowded:
+            return spans
+        members, found = self._across_tasks()
+        later_members = members.where(F.struct(*PLACE) != F.col("specimen")).select("row_id", "start", "length")
+        later_repeats = found.where("NOT is_first").selectExpr("row_id", "start + inside", "length")
+        return spans.union(later_members).union(later_repeats)
+
+    def _within_tasks(self, report: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``report`` makes of the occurrences that are ``FOUND`` under the keys that fit into a task."""
+        window, block_rows, spark = self._window, self._block_rows, self.suspects.sparkSession
+        groups = max(4 * shuffle_partitions(spark), self._count // EXCERPTS_PER_GROUP)
         return (
             self.suspects.where(~self._is_crowded)
-            .selectExpr(*_PLACE, "key", "anchor", "content", "size(copies) > 0 AS has_copies")
+            .selectExpr(*PLACE, "key", "anchor", "content", "size(copies) > 0 AS has_copies")
             .withColumn("group", F.pmod("key", F.lit(groups)))
+            .repartition(partitions_for(spark, self._count, EXCERPTS_PER_GROUP), "group")
             .groupBy("group")
-            .applyInArrow(lambda group: pa.concat_tables(map(report, _search(group, window))), schema)
+            .applyInArrow(lambda group: pa.concat_tables(map(report, _search(group, window, block_rows))), schema)
         )
 
-    def _by_window(self) -> DataFrame:
-        """The occurrences that are ``_FOUND`` under crowded keys. Each window is a repeat of its own."""
-        windows = (
-            self.suspects.where(self._is_crowded)
-            .withColumn("inside", F.expr(f"explode(sequence(0L, length(content) - {self._window}))"))
-            .withColumn("window", F.expr(f"substring(content, inside + 1, {self._window})"))
-            .withColumn("place", F.expr("struct(doc_id, row_id, start + inside AS start)"))
-        )
-        repeated = windows.groupBy("window").agg(F.expr("min(place) first"), F.expr("sum(size(copies) + 1) n"))
-        return windows.join(splittable(repeated.where("n > 1"), "window").hint("merge"), "window").selectExpr(
-            *_PLACE,
-            "inside",
-            f"{self._window}L AS length",
-            "first.doc_id AS first_doc_id",
-            "first.start AS first_start",
-            "place = first AS is_first",
-        )
+    def _across_tasks(self) -> tuple[DataFrame, DataFrame]:
+        """Each excerpt of the other keys with its ``specimen``, the first equal one, and what is ``FOUND`` in those."""
+        crowded = self.suspects.where(self._is_crowded)
+        has_copies = F.expr("sum(size(copies) + 1) > 1 AS has_copies")
+        specimens = crowded.groupBy("content").agg(F.min(F.struct(*PLACE)).alias("specimen"), has_copies)
+        specimens = self._work.written(specimens)
+        members = crowded.join(specimens.hint("merge"), "content")
+        distinct = specimens.select("specimen.*", "content", "has_copies")
+        found = repeats_across_blocks(distinct, self._window, self._block_rows, self._work)
+        return members.select(*PLACE, F.length("content").alias("length"), "specimen"), found
 
 
 def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
@@ -204,7 +204,7 @@ def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
     own = np.flatnonzero(np.isin(excerpts.original, chosen, kind="table"))
     row = excerpts.row[own]
     doc_ids, row_ids = shard["doc_id"].fill_null(_LAST_ID).to_numpy()[row], shard["row_id"].to_numpy()[row]
-    places = pa.record_batch([doc_ids, row_ids, excerpts.start[own] - offsets[row]], _PLACE)
+    places = pa.record_batch([doc_ids, row_ids, excerpts.start[own] - offsets[row]], PLACE)
     order, firsts = np.lexsort((doc_ids, excerpts.original[own])), offsets_of(repeats)[:-1]
 
     start, size = excerpts.start[chosen], excerpts.size[chosen]
@@ -214,7 +214,7 @@ def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
     ]
     return pa.table(
         {
-            **{name: places[name].take(order[firsts]) for name in _PLACE},
+            **{name: places[name].take(order[firsts]) for name in PLACE},
             "key": excerpts.key[chosen].view(np.int64),
             "rivals": rivals[is_suspect].astype(np.int64),
             "anchor": excerpts.anchor[chosen] - start,
@@ -224,11 +224,11 @@ def _suspects(shard: pa.Table, window: int, counts_of: CountsOf) -> pa.Table:
     )
 
 
-def _search(excerpts: pa.Table, window: int) -> Iterator[pa.Table]:
+def _search(excerpts: pa.Table, window: int, block_rows: int) -> Iterator[pa.Table]:
     """The occurrences of the repeats in a group, found a few thousand excerpts of whole keys at a time."""
     excerpts = excerpts.sort_by("key")
     by_key = run_offsets(excerpts["key"].to_numpy())
-    borders = by_key[run_offsets(by_key[:-1] // EXCERPTS_PER_KEY)]
+    borders = by_key[run_offsets(by_key[:-1] // block_rows)]
     return (_search_keys(excerpts[start:stop], window) for start, stop in pairwise(borders))
 
 
@@ -240,7 +240,7 @@ def _search_keys(excerpts: pa.Table, window: int) -> pa.Table:
     repeats = maximal_repeats(data, offsets[entered], np.diff(offsets)[entered], anchor, key, window)
 
     repeat = np.arange(len(repeats.length)).repeat(np.diff(repeats.offsets))
-    found = {name: excerpts[name].to_numpy()[entered[repeats.excerpt]] for name in _PLACE}
+    found = {name: excerpts[name].to_numpy()[entered[repeats.excerpt]] for name in PLACE}
     start = found["start"] + repeats.start
     first = np.lexsort((repeats.excerpt, start, found["row_id"], found["doc_id"], repeat))[repeats.offsets[repeat]]
     found |= {

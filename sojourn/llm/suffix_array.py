@@ -13,6 +13,9 @@ import numpy as np
 
 from sojourn.llm.arrays import offsets_of, ranges, span_matrix
 
+# What lies before the start of an excerpt and after its end. It differs from every byte, and from itself.
+NO_BYTE = -1
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -36,18 +39,20 @@ def maximal_repeats(
     """The repeats of at least a ``window`` among excerpts that have their ``anchors`` at these offsets."""
     excerpt, start, lane = _suffixes(data, starts, sizes, anchors, keys, window)
     rest = sizes[excerpt] - start
-    order, lcp = _sorted_with_lcp(lane, span_matrix(data, starts[excerpt] + start, rest), rest)
+    order, lcp = sorted_with_lcp(lane, span_matrix(data, starts[excerpt] + start, rest), rest)
     excerpt, start = excerpt[order], start[order]
 
-    # A suffix that begins its excerpt has no byte before it, which differs from every other.
-    before = data[starts[excerpt] + start - 1]
-    turns = offsets_of((before[1:] != before[:-1]) | (start[1:] == 0) | (start[:-1] == 0))
-    first, stop, length = lcp_intervals(np.where(lcp >= window, lcp, 0)).T
-    is_left_diverse = turns[stop - 1] > turns[first]
+    before = np.where(start > 0, data[starts[excerpt] + start - 1].astype(np.int64), NO_BYTE)
+    first, stop, length = maximal_intervals(lcp, before, window).T
+    members = ranges(first, stop - first)
+    return Repeats(length, offsets_of(stop - first), excerpt[members], start[members])
+
 
-    counts = (stop - first)[is_left_diverse]
-    members = ranges(first[is_left_diverse], counts)
-    return Repeats(length[is_left_diverse], offsets_of(counts), excerpt[members], start[members])
+def maximal_intervals(lcp: np.ndarray, before: np.ndarray, window: int) -> np.ndarray:
+    """The ``lcp_intervals`` of at least a ``window`` whose suffixes don't all have the same byte ``before`` them."""
+    turns = offsets_of((before[1:] != before[:-1]) | (before[1:] == NO_BYTE))
+    intervals = lcp_intervals(np.where(lcp >= window, lcp, 0))
+    return intervals[turns[intervals[:, 1] - 1] > turns[intervals[:, 0]]]
 
 
 def lcp_intervals(lcp: np.ndarray) -> np.ndarray:
@@ -76,7 +81,7 @@ def _suffixes(
     """
     group = np.unique(keys, return_inverse=True)[1]
     backwards = span_matrix(data[::-1], len(data) - starts - anchors, anchors)
-    order, agreed = _sorted_with_lcp(group, backwards, anchors)
+    order, agreed = sorted_with_lcp(group, backwards, anchors)
     lanes = np.unique((group[order] * window + agreed)[agreed >= 0])
 
     least_reach = np.maximum(window - (sizes - anchors), 0)
@@ -86,7 +91,7 @@ def _suffixes(
     return excerpt, anchors[excerpt] - lanes[lane] % window, lane
 
 
-def _sorted_with_lcp(group: np.ndarray, strings: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+def sorted_with_lcp(group: np.ndarray, strings: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """The order of a ``span_matrix`` by group and bytes, and the LCPs in that order; -1 opens a group."""
 
     def big_endian(numbers: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sojourn.llm import queries
+from sojourn.llm import excerpts, queries, shards
 from sojourn.llm.arrays import flat_bytes
 from sojourn.llm.excerpts import Excerpts
 from sojourn.llm.repeats import remove_repeats, repeat_groups
@@ -55,12 +55,13 @@ def test_the_given_documents_lose_exactly_their_repeats(spark, given_plant):
     assert_rows(queries.trimmed_repeats(spark, given_plant), expected)
 
 
-@pytest.mark.parametrize(("window", "excerpts_per_key"), [(100, 1_000), (100, 2), (11, 6)])
-def test_every_repeated_window_is_removed_however_crowded_its_key(spark, window, excerpts_per_key):
-    rows = patchwork(window + excerpts_per_key)
+@pytest.mark.parametrize(("window", "block_rows"), [(100, 1_000), (100, 2), (11, 6)])
+def test_every_repeated_window_is_removed_however_crowded_its_key(spark, monkeypatch, window, block_rows):
+    monkeypatch.setattr(shards, "SHARDS_PER_BUCKET", 10_000)
+    rows = patchwork(window + block_rows)
     rows = [rows[0], *rows, (None, rows[0][1])]
     shuffled = documents(spark, random.Random(0).sample(rows, len(rows)))
-    assert_rows(remove_repeats(shuffled, window, 9_000, excerpts_per_key), trimmed(rows, window))
+    assert_rows(remove_repeats(shuffled, window, 9_000, block_rows), trimmed(rows, window))
 
 
 def test_a_group_lists_all_occurrences_of_a_whole_repeat(spark):
@@ -81,6 +82,26 @@ def test_a_group_lists_all_occurrences_of_a_whole_repeat(spark):
         assert places == everywhere and min(places) == (first_id, first_start)
 
 
+def test_groups_are_the_same_at_any_task_size(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARDS_PER_BUCKET", 10_000)
+    rng = random.Random(3)
+    notice = prose(rng, 20)
+    texts = [f"{prose(rng, 2, 13)} {notice[rng.randrange(3) :]} {prose(rng, 3, 13)}" for _ in range(40)]
+    docs = documents(spark, enumerate([*texts, *texts[:9], "a" * 300, "ab" * 200]))
+    in_one_task = rows_of(repeat_groups(docs))
+    assert len({row[:3] for row in in_one_task}) > 20
+    for block_rows in (3, 25):
+        assert_rows(repeat_groups(docs, shard_bytes=3_000, block_rows=block_rows), in_one_task)
+
+
+def test_excerpts_with_equal_hashes_are_copies_only_if_their_bytes_agree(monkeypatch):
+    monkeypatch.setattr(excerpts, "hash_spans", lambda data, starts, sizes: np.zeros(len(starts), np.uint64))
+    data, offsets = flat_bytes(pa.array([text for _, text in patchwork(4)]))
+    cut = Excerpts.of(data, offsets, 100)
+    contents = [data[start : start + size].tobytes() for start, size in zip(cut.start, cut.size)]
+    assert len(cut.distinct) < len(contents) and [contents[first] for first in cut.original] == contents
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
 
