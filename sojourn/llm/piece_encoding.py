@@ -5,7 +5,7 @@ segments each of an owner's words once, and the shards put their texts together
 texts nor word occurrences are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from sojourn.llm.arrays import (
@@ -29,33 +30,30 @@ from sojourn.llm.arrays import (
 )
 from sojourn.llm.piece_lattice import segment_words
 from sojourn.llm.piece_model import SPACE_MARK, PieceModel
-from sojourn.llm.shards import SHARD_BYTES, Shards
+from sojourn.llm.shards import SHARD_BYTES, SHARDS_PER_BUCKET, Shards
 from sojourn.llm.word_split import IDS, SplitTexts
-from sojourn.scratch import bucketed, release_shuffles, shuffle_partitions
+from sojourn.scratch import bucketed, partitions_for
 
 # So many shards share a pool of owners, which bounds what an owner gets even of the commonest word.
 SHARDS_PER_POOL = 512
 OWNERS_PER_POOL = 256
 
-# The lattice takes quadratic time, so a longer run of text without a possible cut goes to the library.
-LONGEST_LATTICE_WORD = 256
-
 # Edges take far more room than their words, so the lattice gets more tasks than other shuffles.
 _TASKS_PER_PARTITION = 3
 
-# Appended to a model file, these fields turn off its add_dummy_prefix and remove_extra_whitespaces.
-_WITHOUT_SPACE_HANDLING = bytes.fromhex("1a 04 18 00 20 00")
-
 
-def encode_pieces(docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``doc_id``, ``text`` and the piece ``ids`` of every row, the same as the library gives.
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_BYTES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``doc_id``, ``text``, the piece ``ids`` that the library gives, and any columns to ``keep``, of every row.
 
-    Null text comes back empty, and empty text has no ids. Rows are encoded on their own, so null ids and
-    repeated rows pass through. An empty table gives no rows.
+    Null text comes back empty, and empty text has no ids. Texts are encoded whole, however long they or their
+    words are. Rows are encoded on their own, so null ids and repeated rows pass through. Other columns are
+    ignored, whatever their names. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    shards = Shards.of(docs.select("doc_id", "text"), shard_bytes=shard_bytes)
-    shard_count = shards.sharding.text_bytes // shard_bytes + 1
+    shards = Shards.of(docs.select("doc_id", "text", *keep), shard_bytes=shard_bytes)
+    shard_count = shards.sharding.shards
     exchange = _WordExchange(
         spark.sparkContext.broadcast(model.content),
         ~model.joined_bytes().ravel(),
@@ -64,19 +62,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, shard_bytes: int = SHARD_B
         merged_id=None if model.byte_ids else model.unknown_id,
     )
 
-    tasks = min(_TASKS_PER_PARTITION * shuffle_partitions(spark), 4 * shard_count)
+    tasks = min(_TASKS_PER_PARTITION * partitions_for(spark, shard_count, SHARDS_PER_BUCKET), 4 * shard_count)
     asked = shards.map(exchange.ask, "shard long, owner long, words string")
     requests = bucketed(asked.repartition(tasks, "owner"), "owner", buckets=tasks)
-    release_shuffles(spark)
     words = requests.selectExpr("owner AS owner", f"explode(split(words, '{SPACE_MARK}')) AS word").distinct()
-    segmented = segment_words(words.where(F.length("word") <= LONGEST_LATTICE_WORD), model)
     answers = (
         requests.toDF(*requests.columns)
         .groupBy("owner")
-        .cogroup(segmented.groupBy("owner"))
+        .cogroup(segment_words(words, model).groupBy("owner"))
         .applyInArrow(lambda own, known: exchange.answer(own, known), "shard long, owner long, ids binary")
     )
-    return shards.map_with(answers, exchange.assemble, "doc_id long, text string, ids array<int>")
+    kept = [stored for stored, _ in shards.names[2:]]
+    schema = [*StructType.fromDDL("doc_id long, text string, ids array<int>"), *shards.table.select(kept).schema]
+    return shards.map_with(answers, exchange.assemble, StructType(schema), *kept).toDF("doc_id", "text", "ids", *keep)
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -127,14 +125,8 @@ class _WordExchange:
 
     def answer(self, requests: pa.Table, segmented: pa.Table) -> pa.Table:
         asked = pc.split_pattern(requests["words"].combine_chunks(), SPACE_MARK)
-        words, ids = segmented["word"].chunks, segmented["ids"].cast(IDS).chunks
-        too_long = asked.values.filter(pc.utf8_length(asked.values).to_numpy() > LONGEST_LATTICE_WORD).unique()
-        if len(too_long):
-            library = SentencePieceProcessor(model_proto=self.content.value + _WITHOUT_SPACE_HANDLING)
-            words.append(too_long)
-            ids.append(pa.array([library.encode(word) for word in too_long.to_pylist()], IDS))
-
-        found = pa.concat_arrays(ids).take(pc.index_in(asked.values, pa.concat_arrays(words)))
+        words, ids = segmented["word"].combine_chunks(), segmented["ids"].cast(IDS).combine_chunks()
+        found = ids.take(pc.index_in(asked.values, words))
         offsets = found.offsets.to_numpy()
         ended = np.insert(found.values.to_numpy().astype(self.id_type), offsets[1:], np.iinfo(self.id_type).max)
         borders = (offsets + np.arange(len(offsets)))[asked.offsets.to_numpy()] * self.id_type.itemsize
@@ -149,7 +141,7 @@ class _WordExchange:
         ids = texts.assemble(answered.take(np.argsort(_by_owner(texts.words)[1])))
         if self.merged_id is not None:
             ids = pa.chunked_array([_without_runs_of(self.merged_id, chunk) for chunk in ids.chunks], IDS)
-        return pa.table({"doc_id": shard["doc_id"], "text": shard["text"], "ids": ids})
+        return shard.drop_columns(["shard", "row_id"]).append_column("ids", ids)
 
     def _split(self, shard: pa.Table) -> SplitTexts:
         return SplitTexts.of(self._normalised(shard["text"]), self._cuts)

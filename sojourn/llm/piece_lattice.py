@@ -1,126 +1,210 @@
 """Segmenting words into pieces with a relational lattice, in DataFrame operations only.
 
 A word's substrings up to the longest piece's length are exploded and joined to the piece table. The
-matches are the edges of its lattice. They are grouped by word again, and Viterbi's recurrence is folded
-over the word's positions with ``aggregate``: the best path to a position is the cheapest of the best
-paths to an earlier one, each extended by one edge.
+matches are the edges of its lattice. They are grouped by word again and sorted by their end, and Viterbi's
+recurrence is folded over them with ``aggregate``: an edge takes the *lead* at its end if the best path through
+it beats the one that led there so far. The last leader at each position is that position's back pointer.
 
 For a unigram model a path costs the sum of its pieces' negative scores. The scores of a BPE model are only
-priorities, and summing them would give other ids than the model was trained on. There a path's cost is
-the sorted list of the merges that build its pieces, and lists compare lexicographically. The cheapest
-path then makes the earliest merge wherever two paths differ, which is just what BPE does.
+priorities, and summing them would give other ids than the model was trained on. There the better path is the
+one that makes the earlier merge where two paths differ, which is just what BPE does.
+
+The fold keeps only the leaders that a piece can still extend, and puts older back pointers aside. So the work
+per position is bounded, and a word may have any length.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.functions.literals import constant
 from sojourn.llm.piece_model import PieceModel
 
 # The piece table is broadcast, so its size must be bounded. Published models have a quarter of this at most.
 MAX_PIECES = 1 << 20
+LONGEST_PIECE = 255
 
 # How much worse than the worst piece the library rates an unknown character.
 UNKNOWN_PENALTY = 10.0
 
-# A *mark* is a number with a rank, a position in the word and a piece id side by side. Pieces have the
-# greatest rank, so in a sorted list they follow all merges, from left to right.
-_FIELD_BITS = 21
-_FIELD = (1 << _FIELD_BITS) - 1
-_PIECE = _FIELD << 2 * _FIELD_BITS
+# An edge is one number: its end, its size and its symbol side by side. The last two are its *code*, which has
+# eight hexadecimal digits. A symbol is a piece id, or else ``MAX_PIECES`` plus an unknown character's code point.
+_SYMBOL_BITS, _CODE_BITS = 24, 32
 
+# Substrings are taken from stretches of so many characters, and the fold tidies up after so many edges.
+_STRETCH = 64
+_EDGES_PER_LAP = 256
 
-class _UnigramPaths:
-    """A path is its cost and the marks of its pieces. A tie goes to the longer last piece."""
 
-    def __init__(self, model: PieceModel):
-        self.marks = {text: [_PIECE | piece_id] for text, (piece_id, _) in model.pieces.items()}
-        self.empty = F.expr("struct(0D AS cost, 0 AS start, CAST(array() AS array<long>) AS marks)")
+class _SummedCosts:
+    """A leader is an edge with the cost of the best path through it. A tie goes to the longer last piece."""
 
-    def extended(self, path: Column, edge: Column) -> Column:
-        marks = F.concat(path.marks, _placed_marks(edge))
-        return F.struct((path.cost + edge.cost).alias("cost"), edge.start.alias("start"), marks.alias("marks"))
+    def __init__(self, model: PieceModel):
+        self.pieces = list(model.pieces)
+        costs = {piece_id: -score for piece_id, score in model.pieces.values()}
+        self._costs = _table((costs.get(piece_id, 0.0) for piece_id in range(len(model.surfaces))), "double")
+        self._unknown_cost = max(costs.values()) + UNKNOWN_PENALTY
+        self.no_leaders = F.array().cast("array<struct<edge long, cost double>>")
 
-    def pieces(self, path: Column) -> Column:
-        return path.marks
+    def edge_of(self, leader: Column) -> Column:
+        return leader["edge"]
 
+    def relaxed(self, leaders: Column, edge: Column) -> Column:
+        at_start = F.filter(leaders, lambda leader: _end(leader.edge) == _end(edge) - _size(edge))
+        own_cost = F.coalesce(F.get(self._costs, _symbol(edge)), F.lit(self._unknown_cost))
+        offer = F.struct(edge.alias("edge"), (F.zeroifnull(F.array_min(at_start["cost"])) + own_cost).alias("cost"))
+        to_beat = F.element_at(leaders, -1)["cost"]
+        return F.concat(leaders, F.filter(F.array(offer), lambda own: (_size(edge) == 1) | (own.cost <= to_beat)))
 
-class _MergePaths:
-    """A path is the sorted marks of its merges and pieces, which is also its cost."""
 
-    def __init__(self, model: PieceModel):
-        scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
-        ranks = {score: rank << _FIELD_BITS for rank, score in enumerate(scores)}
-        self.marks = {
-            text: [*((ranks[score] | joint) << _FIELD_BITS for score, joint in merges), _PIECE | piece_id]
-            for text, (piece_id, _) in model.pieces.items()
-            if (merges := model.merges(text)) is not None
-        }
-        self.empty = F.array().cast("array<long>")
+class _EarliestMerges:
+    """A leader is just an edge, as paths can be compared by the one merge in which they first differ.
 
-    def extended(self, path: Column, edge: Column) -> Column:
-        return F.sort_array(F.concat(path, _placed_marks(edge)))
+    A piece is always merged from the same left and right part, and the leaders at a position are the pieces
+    that BPE forms there in turn. So an edge beats the leader that is its right part if its left part has led
+    too, and if its merge comes before the one with which the next leader there would take that part away.
+    """
 
-    def pieces(self, path: Column) -> Column:
-        return F.filter(path, lambda mark: mark >= _PIECE)
+    def __init__(self, model: PieceModel):
+        built = {text: merges for text in model.pieces if (merges := model.merges(text)) is not None}
+        self.pieces, self.no_leaders = list(built), F.array().cast("array<long>")
+
+        # A piece is formed when the latest of its merges is due. Of equal ones the leftmost is due first, so
+        # places count from the end of the contested part: this piece's left one, or as a rival its right one.
+        facts = {}
+        for text, merges in built.items():
+            if merges:
+                (score, _, joint), code = merges[-1], _code(model, text)
+                lack, place = max((-own_score, start) for own_score, start, _ in merges)
+                to_left = (len(text) - joint << _CODE_BITS) + code - _code(model, text[:joint])
+                turns = (lack, place - joint, -score), (lack, place - len(text), -score)
+                facts[model.pieces[text][0]] = to_left, code - _code(model, text[joint:]), *turns
+        ranks = {turn: rank for rank, turn in enumerate(sorted({turn for own in facts.values() for turn in own[2:]}))}
+        rows = {piece_id: (*own[:2], *map(ranks.get, own[2:])) for piece_id, own in facts.items()}
+        columns = zip(*(rows.get(piece_id, (0, 0, 0, 0)) for piece_id in range(len(model.surfaces))))
+        self._to_left, self._to_right, self._turn, self._rival_turn = (_table(own, "long") for own in columns)
+
+    def edge_of(self, leader: Column) -> Column:
+        return leader
+
+    def relaxed(self, leaders: Column, edge: Column) -> Column:
+        def is_in_time(left_place: Column) -> Column:
+            rival = leaders[left_place]
+            comes_first = self._turn[_symbol(edge)] < self._rival_turn[_symbol(rival)]
+            return (left_place > 0) & ((_size(rival) == 1) | comes_first)
+
+        right_leads = F.element_at(leaders, -1) == edge - self._to_right[_symbol(edge)]
+        left_place = F.array_position(leaders, edge - self._to_left[_symbol(edge)])
+        takes_lead = (_size(edge) == 1) | right_leads & F.exists(F.array(left_place), is_in_time)
+        return F.when(takes_lead, F.concat(leaders, F.array(edge))).otherwise(leaders)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece ``ids`` of each normalised ``word``, to distinct rows. An empty or null word has none.
 
-    If the rows are partitioned by some of their columns, nothing is shuffled. Time grows with the square of
-    a word's length.
+    If the rows are partitioned by some of their other columns, nothing is shuffled.
     """
-    if len(model.surfaces) > MAX_PIECES:
-        raise ValueError(f"A model may have {MAX_PIECES} pieces at most.")
-    paths = _MergePaths(model) if model.is_bpe else _UnigramPaths(model)
-    costs = [-model.pieces[text][1] for text in paths.marks]
-    table = pa.table({"piece": list(paths.marks), "cost": costs, "marks": list(paths.marks.values())})
-    pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-
-    sizes = f"sequence(1, least(greatest(length(word) - start, 1), {max(map(len, paths.marks))}))"
-    edge = F.struct(
-        "start",
-        F.expr("start + size AS end"),
-        F.expr(f"shiftleft(bigint(start), {_FIELD_BITS}) AS shift"),
-        F.coalesce("cost", F.lit(max(costs) + UNKNOWN_PENALTY)).alias("cost"),
-        F.coalesce("marks", F.array(F.lit(_PIECE | model.unknown_id))).alias("marks"),
-    )
-    lattices = (
-        words.withColumn("start", F.expr("explode(sequence(0, greatest(length(word) - 1, 0)))"))
-        .withColumn("size", F.explode(F.expr(sizes)))
-        .withColumn("piece", F.expr("substring(word, start + 1, size)"))
+    longest = max(map(len, model.pieces))
+    if len(model.surfaces) > MAX_PIECES or longest > LONGEST_PIECE:
+        raise ValueError(f"A model may have {MAX_PIECES} pieces of {LONGEST_PIECE} characters at most.")
+    paths = _EarliestMerges(model) if model.is_bpe else _SummedCosts(model)
+    table = pa.table({"piece": paths.pieces, "piece_id": [model.pieces[text][0] for text in paths.pieces]})
+    lattices = _lattices(words, F.broadcast(words.sparkSession.createDataFrame(table)), longest)
+
+    # From the last position's pointer, each match skips as many pointers as its piece has characters.
+    skips = "|".join(f"{size:02X}.{{{8 * size - 2}}}" for size in range(1, longest + 1))
+    symbols = F.regexp_extract_all(_back_pointers(paths, longest), F.lit(f"(?=..(.{{6}}))(?:{skips})"), 1)
+    numbers = F.transform(F.reverse(symbols), lambda digits: F.conv(digits, 16, 10).cast("int"))
+    ids = F.flatten(F.transform(numbers, lambda symbol: _ids(symbol, model)))
+    none = F.array().cast("array<int>")
+    return lattices.select(*words.columns, F.when(F.col("word") != "", ids).otherwise(none).alias("ids"))
+
+
+def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """``words`` with their sorted ``edges``. Those are grouped by a 128-bit hash, and only the first carries a word."""
+    stretches = F.lit(rf"(?s)(?=(.{{0,{_STRETCH + longest - 1}}}))(?:.{{1,{_STRETCH}}}|\A\z)")
+    stretches = F.regexp_extract_all(F.coalesce("word", F.lit("")), stretches, 1)
+    hashes = {f"half_{seed}": F.xxhash64(F.lit(seed), F.isnull("word"), "word") for seed in (0, 1)}
+    end, symbol = f"bigint(lap) * {_STRETCH} + start + size", f"coalesce(piece_id, {MAX_PIECES} + ascii(piece))"
+    edge = F.expr(f"shiftleft({end}, {_CODE_BITS}) + shiftleft(bigint(size), {_SYMBOL_BITS}) + {symbol}")
+    return (
+        words.withColumns(hashes)
+        .select("*", F.posexplode(stretches).alias("lap", "stretch"))
+        .withColumns({"word": F.expr("if(lap = 0, word, NULL)"), "characters": F.expr("greatest(length(stretch), 1)")})
+        .withColumn("start", F.expr(f"explode(sequence(0, least(characters, {_STRETCH}) - 1))"))
+        .withColumn("size", F.expr(f"explode(sequence(1, least(characters - start, {longest})))"))
+        .withColumn("piece", F.expr("substring(stretch, start + 1, size)"))
         .join(pieces, "piece", "left")
-        .where("marks IS NOT NULL OR size = 1")
-        .groupBy(words.columns)
-        .agg(F.collect_list(edge).alias("edges"))
+        .where("piece_id IS NOT NULL OR size = 1")
+        .withColumns({"edge": edge, "word": F.expr("if(start + size = 1, word, NULL)")})
+        .groupBy(*hashes, *words.drop("word").columns)
+        .agg(F.max("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
     )
 
-    def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge.end == end)
-        options = F.transform(arriving, lambda edge: paths.extended(best[edge.start], edge))
-        return F.concat(best, F.array(F.array_min(options)))
 
-    def ids_along(best: Column) -> Column:
-        return F.flatten(F.transform(paths.pieces(F.element_at(best, -1)), lambda mark: _ids(mark, model)))
+def _back_pointers(paths: _SummedCosts | _EarliestMerges, longest: int) -> Column:
+    """The fold over a row's ``edges``: the code of the best edge to each position, from the last to the first."""
+    edges = F.col("edges")
 
-    ids = F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(paths.empty), advance, ids_along)
-    none = F.array().cast("array<int>")
-    return lattices.select(*words.columns, F.when(F.length("word") > 0, ids).otherwise(none).alias("ids"))
+    def pointers(leaders: Column, up_to: Column) -> Column:
+        def is_final(edge: Column, place: Column) -> Column:
+            next_size = F.coalesce(_size(paths.edge_of(F.get(leaders, place + 1))), F.lit(1))
+            return (_end(edge) <= up_to) & (next_size == 1)
+
+        final = F.reverse(F.filter(paths.edge_of(leaders), is_final))
+        return F.array_join(F.transform(final, lambda edge: F.substring(F.hex(edge), -8, 8)), "")
+
+    def run_lap(state: Column, first: Column) -> Column:
+        horizon = _end(edges[first]) - longest - 1
+        within_reach = F.filter(state.leaders, lambda leader: _end(paths.edge_of(leader)) > horizon)
+        own = F.transform(F.sequence(first, F.least(first + _EDGES_PER_LAP, F.size(edges)) - 1), lambda i: edges[i])
+        # ``aggregate`` copies its state at every step, but not the binary values in it.
+        aside = F.concat(F.array(pointers(state.leaders, horizon).cast("binary")), state.aside)
+        return F.struct(F.aggregate(own, within_reach, paths.relaxed).alias("leaders"), aside.alias("aside"))
+
+    def finish(state: Column) -> Column:
+        latest = pointers(state.leaders, _end(F.element_at(edges, -1)))
+        return F.concat_ws("", latest, state.aside.cast("array<string>"))
+
+    start = F.struct(paths.no_leaders.alias("leaders"), F.array().cast("array<binary>").alias("aside"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1, F.lit(_EDGES_PER_LAP)), start, run_lap, finish)
+
+
+def _end(edge: Column) -> Column:
+    return F.shiftright(edge, _CODE_BITS)
+
+
+def _size(edge: Column) -> Column:
+    return F.shiftright(edge, _SYMBOL_BITS).bitwiseAND(LONGEST_PIECE)
+
+
+def _symbol(edge: Column) -> Column:
+    return edge.bitwiseAND((1 << _SYMBOL_BITS) - 1)
+
+
+def _code(model: PieceModel, text: str) -> int:
+    return len(text) << _SYMBOL_BITS | (model.pieces[text][0] if text in model.pieces else MAX_PIECES + ord(text))
 
 
-def _placed_marks(edge: Column) -> Column:
-    return F.transform(edge.marks, lambda mark: mark + edge.shift)
+def _table(values: Iterable[float], sql_type: str) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{sql_type}>")
 
 
-def _ids(mark: Column, model: PieceModel) -> Column:
-    """The id in a piece's mark, or the byte pieces that spell an unknown character."""
-    piece_id = mark.bitwiseAND(_FIELD).cast("int")
+def _ids(symbol: Column, model: PieceModel) -> Column:
+    """A symbol's piece id, or the byte pieces that spell its unknown character in UTF-8."""
+    ids = F.when(symbol < MAX_PIECES, F.array(symbol))
     if not model.byte_ids:
-        return F.array(piece_id)
-    position = F.shiftright(mark, _FIELD_BITS).bitwiseAND(_FIELD).cast("int")
-    digits = F.regexp_extract_all(F.hex(F.col("word").substr(position + 1, F.lit(1))), F.lit(".."), 0)
-    byte_ids = constant(model.byte_ids, "array<int>")
-    spelled = F.transform(digits, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
-    return F.when(piece_id == model.unknown_id, spelled).otherwise(F.array(piece_id))
+        return ids.otherwise(F.array(F.lit(model.unknown_id)))
+    point = symbol - MAX_PIECES
+
+    def spelled(lead: int, further: int) -> Column:
+        sixes = [F.shiftright(point, 6 * place).bitwiseAND(0x3F) + 0x80 for place in reversed(range(further))]
+        return F.array(F.shiftright(point, 6 * further) + lead, *sixes)
+
+    # The first code point that takes two, three and four bytes, and what marks the first of those bytes.
+    forms = [(0x80, spelled(0xC0, 1)), (0x800, spelled(0xE0, 2)), (0x10000, spelled(0xF0, 3))]
+    utf8 = reduce(lambda shorter, form: F.when(point >= form[0], form[1]).otherwise(shorter), forms, F.array(point))
+    byte_ids = _table(model.byte_ids, "int")
+    return ids.otherwise(F.transform(utf8, lambda byte: byte_ids[byte]))

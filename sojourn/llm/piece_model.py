@@ -65,19 +65,19 @@ class PieceModel:
             joined[pair] = True
         return joined
 
-    def merges(self, text: str) -> list[tuple[float, int]] | None:
-        """Score and position of each BPE merge that builds the piece ``text``, or None if none do."""
+    def merges(self, text: str) -> list[tuple[float, int, int]] | None:
+        """Score, start and joint of each BPE merge that builds the piece ``text``, or None if none do."""
         cuts, merges = list(range(len(text) + 1)), []
         while len(cuts) > 2:
             options = [
-                (-found[1], joint)
+                (-found[1], start, joint)
                 for start, joint, end in zip(cuts, cuts[1:], cuts[2:])
                 if (found := self.pieces.get(text[start:end]))
             ]
             if not options:
                 return None
-            lack, joint = min(options)
-            merges.append((-lack, joint))
+            lack, start, joint = min(options)
+            merges.append((-lack, start, joint))
             cuts.remove(joint)
         return merges
 

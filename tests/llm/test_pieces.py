@@ -21,7 +21,7 @@ def model():
     return PieceModel.read(tokenizer_file(queries.PIECE_MODEL))
 
 
-def unigram_model(scores):
+def made_up_model(scores, is_bpe=False):
     """A made-up model file without byte pieces, written field by field."""
 
     def field(number, content):
@@ -29,7 +29,8 @@ def unigram_model(scores):
 
     pieces = [field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", scores[text])) for text in scores]
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    return PieceModel.parse(unknown + b"".join(pieces) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
+    kind = field(2, bytes([0x18, 1 + is_bpe]))
+    return PieceModel.parse(unknown + b"".join(pieces) + kind + field(3, field(1, b"identity")))
 
 
 def by_the_library(model, rows):
@@ -54,11 +55,32 @@ def test_odd_texts_get_the_librarys_ids_across_pools(spark, model, monkeypatch):
     assert_rows(decoded, by_the_library(model, rows))
 
 
+def test_runs_without_any_cut_go_through_the_lattice(spark, model):
+    rng = random.Random(2)
+    runs = ["".join(rng.choices("etaoin", k=100_000)), "a" * 100_001, "-" * 20_011, "ሴ😀é\x7f" * 2_000]
+    library = SentencePieceProcessor(model_proto=model.content)
+    words = table(spark, "word string", [(f" {run}",) for run in runs])
+    assert_rows(segment_words(words, model), [(f" {run}", library.encode(run)) for run in runs])
+
+
+@pytest.mark.parametrize("priorities", [4, 1_000], ids=["tied", "shuffled"])
+def test_merges_in_any_order_of_priority_get_the_librarys_ids(spark, priorities):
+    rng, pieces = random.Random(priorities), ["▁", "a", "b", "c"]
+    while len(pieces) < 80:
+        merged = "".join(rng.choices(pieces[1:], k=2))
+        pieces += [merged] * (merged not in pieces and len(merged) < 7)
+    # Only longer pieces know the letter c.
+    model = made_up_model({text: -rng.randrange(priorities) for text in pieces if text != "c"}, is_bpe=True)
+    assert model.is_bpe
+    rows = list(enumerate("".join(rng.choices([*pieces[1:], "?"], k=rng.choice([3, 200]))) for _ in range(300)))
+    assert_rows(encode_pieces(documents(spark, rows), model), by_the_library(model, rows))
+
+
 def test_a_unigram_model_gets_the_most_probable_pieces(spark):
     rng = random.Random(1)
     pieces = {"▁", *"abc", *(rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=n % 4 + 1)) for n in range(60))}
     # Sixty-fourths add up exactly, so that ties are ties in the library too.
-    model = unigram_model({text: -rng.randrange(64, 640) / 64 for text in sorted(pieces)})
+    model = made_up_model({text: -rng.randrange(64, 640) / 64 for text in sorted(pieces)})
     assert not model.is_bpe
     rows = list(enumerate([*("".join(rng.choices("aabbcc ?", k=40)) for _ in range(200)), "??", "abc" * 200, ""]))
     assert_rows(encode_pieces(documents(spark, rows), model), by_the_library(model, rows))
