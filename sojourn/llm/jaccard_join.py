@@ -5,7 +5,7 @@ enough must share a shingle among their first few, the *prefix*. Following Bouro
 ("Spatio-textual similarity joins", 2012), sets with the same size and prefix are collapsed into a
 *group*. Pairs of groups are filtered, and only the survivors are expanded into members and verified.
 
-Four things keep the work near linear, and none of them loses a link:
+Five things keep the work down, and none of them loses a link:
 
 - A shingle that occurs once can't be shared. Most documents have nothing else in their prefix, and
   leave the join before any set is shuffled.
@@ -13,6 +13,12 @@ Four things keep the work near linear, and none of them loses a link:
 - Groups are filtered by size, by position and by a bitmap of their members' shingles.
 - Each group first meets only the most promising group of each prefix shingle. That connects a cluster
   of near copies with a few pairs each. Only groups that are then still apart are paired up.
+- They meet only within bands of sizes that can link, and of shingles that the same groups hold, such as
+  those of one passage, only on the first.
+
+Two groups that remain apart and still share such a shingle do have to be compared. Where texts are put together
+from a few common blocks, those comparisons grow with the square of the corpus. They are made inside a
+``tiled_join``, which spreads them evenly over tasks, and only the pairs that pass the filters leave it.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -29,8 +35,9 @@ from sojourn.llm.census import CountsOf, with_census
 from sojourn.llm.components import connected_components
 from sojourn.llm.shards import SHARD_BYTES, Shards, rows_among, shard_of
 from sojourn.llm.shingles import shingle_sets
+from sojourn.llm.tiles import tiled_join
 from sojourn.operators.scaling import splittable
-from sojourn.scratch import Workspace, bucketed, release_shuffles, workspace, written
+from sojourn.scratch import Workspace, workspace, written
 
 # Each shingle flips one bit in its set's bitmap of so many longs. Sets differ in at least as many
 # shingles as their bitmaps do in bits.
@@ -59,6 +66,14 @@ class Similarity:
         """Whether two sets link if they have ``overlap`` shingles in common."""
         return overlap * 100 >= (both_sizes - overlap) * self.percent
 
+    def band(self, size: Column) -> Column:
+        """A number that rises with a set's ``size``, by about one from a set to the largest that it can link with."""
+        return F.floor(F.log(max(100 / self.percent, 1.01), size))
+
+    def bands_of_partners(self, size: Column) -> Column:
+        """Every ``band`` in which a set of this ``size`` can have a partner that is no larger."""
+        return F.sequence(self.band(F.ceil(size * self.percent / 100)), self.band(size))
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = SHARD_BYTES
@@ -67,7 +82,8 @@ def near_duplicates(
 
     See ``shingle_sets`` for what a shingle is. A null text or one without words links with nothing.
     Repeated rows link with each other. A row with a null id links as usual, and its component's id is null
-    only if no member has one. An empty table gives no rows.
+    only if no member has one. Texts count whole, however long. Other columns are ignored, whatever their
+    names. An empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
         shards = Shards.of(docs.select("doc_id", "text"), work.new_path(), shard_bytes)
@@ -112,8 +128,7 @@ class _PrefixJoin:
     def __init__(self, shards: Shards, similarity: Similarity, work: Workspace):
         self.similarity, self.work = similarity, work
         sets = _ordered_sets(shards, similarity).select("*", shard_of("row_id"))
-        self.sets = bucketed(sets, "shard", work.new_path())
-        release_shuffles(self.sets.sparkSession)
+        self.sets = shards.sharding.bucketed(sets, work.new_path())
 
         # A set with a shingle of its own equals no other.
         own = F.when(F.size("shared") < F.col("size"), F.col("row_id"))
@@ -140,7 +155,6 @@ class _PrefixJoin:
     def classes(self) -> DataFrame:
         """``row_id``, ``doc_id`` and ``size`` of every row, and the ``first`` row of its component."""
         roots = connected_components(self._verified(self._hub_pairs()).select("one", "other"), self.work)
-        release_shuffles(self.sets.sparkSession)
         further = self._verified(self._pairs_across(roots)).select("one", "other")
         roots = connected_components(further.union(roots), self.work).withColumnRenamed("node", "member")
 
@@ -185,20 +199,19 @@ class _PrefixJoin:
             F.array(*map(F.bit_and, words)).alias("in_all"), F.array(*map(F.bit_or, words)).alias("in_any")
         )
         postings = self.postings.join(cells.hint("merge"), "group")
-        by_component = postings.groupBy("shingle", "root").count().groupBy("shingle")
-        contested = by_component.agg(F.expr("max(struct(count, root)).root AS largest"), F.expr("count(*) AS roots"))
-        contested = splittable(contested.where("roots > 1"), "shingle").hint("merge")
-        postings = self.work.written(postings.join(contested, "shingle"))
+        postings = self.work.written(postings.join(_contested(postings).hint("merge"), "shingle"))
 
         # The groups of a shingle's largest component never meet each other. Side a has the smaller sets of a
         # pair, which must have the shingle early enough to link even with a set of their own size.
         described = F.struct("group", "root", "size", "rest", "in_all", "in_any")
         smaller = postings.where(self.similarity.allows(F.col("rest").cast("long"), 2 * F.col("size")))
-        smaller = smaller.select("shingle", F.expr("root = largest AS from_largest"), described.alias("a"))
+        band = self.similarity.band(F.col("size")).alias("band")
+        smaller = smaller.select("shingle", F.expr("root = largest AS from_largest"), band, described.alias("a"))
         meets = F.expr("explode(if(root = largest, array(false), array(false, true))) AS from_largest")
         larger = postings.select("shingle", meets, described.alias("b"))
+        larger = larger.withColumn("band", F.explode(self.similarity.bands_of_partners(F.col("b.size"))))
         group_pairs = (
-            smaller.join(larger.hint("merge"), ["shingle", "from_largest"])
+            tiled_join(smaller, larger, ["shingle", "from_largest", "band"], self.work)
             .where("a.root != b.root AND (a.size, a.root) < (b.size, b.root)")
             .where(self._may_overlap() & self._bitmaps_allow("a.in_all", "a.in_any", "b.in_all", "b.in_any"))
             .selectExpr(*[f"struct({side}.group, {side}.root, {side}.size) AS {side}" for side in "ab"])
@@ -239,6 +252,27 @@ class _PrefixJoin:
         return links.selectExpr("one", "other", "overlap / (sizes - overlap) AS jaccard")
 
 
+def _contested(postings: DataFrame) -> DataFrame:
+    """Each ``shingle`` that several components hold, and the ``largest`` of them.
+
+    A pair needs to meet only on its first common shingle. So of shingles with just the same holders the first
+    stands for all, which is that with the most still to come.
+    """
+    holder = _digest("group", "root")
+    halves = {half: F.bit_xor(holder[half]).alias(half) for half in ("half_0", "half_1")}
+    by_component = postings.groupBy("shingle", "root").agg(
+        F.count("*").alias("count"), F.sum("rest").alias("rest"), *halves.values()
+    )
+    by_shingle = by_component.groupBy("shingle").agg(
+        F.expr("max(struct(count, root)).root AS largest"),
+        F.count("*").alias("roots"),
+        F.sum("rest").alias("rest"),
+        *[F.bit_xor(half).alias(half) for half in halves],
+    )
+    alike = by_shingle.where("roots > 1").groupBy(*halves)
+    return alike.agg(*[F.max_by(name, "rest").alias(name) for name in ("shingle", "largest")])
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id")
 

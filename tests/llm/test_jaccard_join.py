@@ -5,15 +5,16 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sojourn.definitions import definition
-from sojourn.llm import jaccard_join, queries
+from sojourn.llm import jaccard_join, queries, tiles
 from sojourn.llm.components import connected_components
 from sojourn.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicates, similar_pairs
 from sojourn.scratch import workspace
 from tests.builders import table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
-from tests.support import assert_matches_sql, assert_rows, connect
+from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
 
 def shingles(text, size):
@@ -92,6 +93,38 @@ def test_a_large_cluster_takes_few_comparisons_and_leaves_one_row(spark, monkeyp
     assert sum(compared) < 10 * len(rows)
 
 
+def test_texts_made_of_shared_blocks_spread_evenly_and_lose_no_link(spark, monkeypatch):
+    def counting_join(*arguments):
+        met = tiles.tiled_join(*arguments)
+        per_task.extend(count for _, count in rows_of(met.groupBy(F.spark_partition_id()).count()))
+        return met
+
+    monkeypatch.setattr(jaccard_join, "tiled_join", counting_join)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
+    rng, per_task = random.Random(6), []
+    blocks = [prose(rng, rng.randrange(30, 90)) for _ in range(14)]
+    rows = [(number, " ".join(sorted(rng.sample(blocks, 6)))) for number in range(300)]
+    expected = components_of(rows, Similarity())
+    assert 10 < sum(doc_id != component for doc_id, _, component in expected) < 100
+    assert_rows(near_duplicates(documents(spark, rows)), expected)
+    assert len(per_task) == 8 and max(per_task) < 1.5 * sum(per_task) / 8
+
+
+def test_one_key_with_long_lists_is_joined_by_all_tasks(spark):
+    left, right = (spark.range(1_500).selectExpr("least(id, 1) AS key", f"id AS {side}") for side in ("one", "other"))
+    with workspace(spark) as work:
+        met = tiles.tiled_join(left, right, ["key"], work).groupBy(F.spark_partition_id())
+        _, counts, sums = zip(*rows_of(met.agg(F.count("*"), F.expr("sum(one * other)"))))
+    assert (sum(counts), sum(sums)) == (1_499**2 + 1, sum(range(1_500)) ** 2) and max(counts) < sum(counts) / 4
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    rng = random.Random(7)
+    opening, endings = prose(rng, 60_000), [prose(rng, size) for size in (1_000, 2_000, 30_000)]
+    rows = [(number, f"{opening} {ending}") for number, ending in enumerate(endings)]
+    assert_rows(near_duplicates(documents(spark, rows)), [(0, 60_996, 0), (1, 61_996, 0), (2, 89_996, 2)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(near_duplicates(documents(spark, [])), [])
 
