@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 from sojourn.llm.arrays import list_array
 from sojourn.llm.boosting import BoostedTrees, Calibration
 from sojourn.llm.shingles import least_shingles
-from sojourn.llm.toxicity_features import FEATURES, Lexicon, learn_lexicons, text_features
-from sojourn.scratch import release_shuffles, workspace
+from sojourn.llm.toxicity_features import BROADCAST_ROWS, FEATURES, Lexicon, learn_lexicons, text_features
+from sojourn.scratch import workspace
 
 THRESHOLD = 0.7
 
 # Examples are split into folds for the lexicon. The last fold calibrates, and the others grow the trees.
 FOLDS = 5
 
-# The most ids or terms, of 16 bytes each, that are sent to every executor.
-BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Training:
@@ -34,14 +31,13 @@ class Training:
 
     Attributes:
         max_examples: the most labelled documents to learn from. They are drawn by a hash of their id,
-            those ids are broadcast, and the trees are grown on their features in one process.
-        max_terms: the most terms to learn for the lexicon, which every task gets a copy of.
+            those ids are broadcast, and the trees are grown on their features in one process. The lexicon
+            has every telling term of those documents.
         known_words: words to put in the lexicon whatever the labels say.
         trees, depth, step: the size of the ensemble and its learning rate.
     """
 
     max_examples: int = 30_000
-    max_terms: int = 20_000
     known_words: tuple[str, ...] = ()
     trees: int = 40
     depth: int = 3
@@ -49,8 +45,8 @@ class Training:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if max(self.max_examples, self.max_terms) > BROADCAST_ROWS:
-            raise ValueError(f"max_examples and max_terms can be {BROADCAST_ROWS} at most.")
+        if self.max_examples > BROADCAST_ROWS:
+            raise ValueError(f"max_examples can be {BROADCAST_ROWS} at most.")
 
 
 @dataclass(frozen=True)
@@ -70,9 +66,8 @@ class ToxicityModel:
         """
         with workspace(docs.sparkSession) as work:
             examples = work.written(_examples(docs, labels, training))
-            *by_fold, lexicon = learn_lexicons(examples, FOLDS, training.max_terms, training.known_words)
+            *by_fold, lexicon = learn_lexicons(examples, FOLDS, training.known_words)
             sample = examples.select("label", "fold", _features_by_fold(by_fold)).toArrow()
-        release_shuffles(docs.sparkSession)
 
         def rows_and_labels(is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """An empty text is added as a clean example, so that there always is one."""
@@ -97,7 +92,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``doc_id``, the ``probability`` as ``score``, and ``predicted``, which is 1 from ``threshold`` on.
 
-        Rows are scored on their own, so null ids and repeated rows pass through.
+        Rows are scored on their own, so null ids and repeated rows pass through. Other columns are ignored,
+        whatever their names. An empty table gives no rows.
         """
         scored = docs.select("doc_id", self.probability("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

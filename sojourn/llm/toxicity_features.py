@@ -28,6 +28,7 @@ from sojourn.llm.arrays import (
     text_slices,
 )
 from sojourn.llm.boosting import logistic
+from sojourn.scratch import staged
 
 # The kinds of term: how many bytes of a word each looks at.
 TERM_BYTES = {"word": 2**31, "long_stem": 6, "stem": 5, "short_stem": 4}
@@ -44,6 +45,9 @@ PRIOR_ODDS = 1 / 1_000
 EXCLUSIVENESS = 0.9
 LEAST_WEIGHT, SURE_WEIGHT = 0.2, 0.999
 
+# The most ids or terms, of 16 bytes each, that are sent to every executor. More are an error.
+BROADCAST_ROWS = 2_000_000
+
 FEATURES = (
     *[f"{kind}_{name}" for kind in (*TERM_BYTES, "any") for name in ("density", "sure_density", "sure_count")],
     *("second_person_rate", "second_person_proximity", "capital_rate", "punctuation_rate"),
@@ -121,13 +125,14 @@ def text_features(texts: Texts, lexicon: Lexicon) -> np.ndarray:
     return np.vstack([np.zeros((0, len(FEATURES))), *rows])
 
 
-def learn_lexicons(
-    examples: DataFrame, folds: int, max_terms: int, known_words: Iterable[str] = ()
-) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int, known_words: Iterable[str] = ()) -> list[Lexicon]:
     """For each ``fold`` of ``examples`` the lexicon of all other folds, and last that of all examples.
 
     Features that a model learns from must come from a lexicon that hasn't seen their text, or they would
     look far more telling than they are on new text.
+
+    Raises:
+        ValueError: if the examples have more telling terms than every task can hold. None is ever dropped.
     """
     cells = [(fold, label) for fold in range(folds) for label in (0, 1)]
     names = [f"{'toxic' if label else 'clean'}_{fold}" for fold, label in cells]
@@ -153,8 +158,10 @@ def learn_lexicons(
 
     rated = counts.groupBy("term").agg(*[F.expr(log_odds(fold)) for fold in range(folds + 1)])
     best = F.greatest(*rated.columns[1:])
-    telling = rated.where(best >= math.log(LEAST_WEIGHT / (1 - LEAST_WEIGHT)))
-    terms, *odds = (column.to_numpy() for column in telling.orderBy(-best, "term").limit(max_terms).toArrow().columns)
+    with staged(rated.where(best >= math.log(LEAST_WEIGHT / (1 - LEAST_WEIGHT)))) as telling:
+        if (size := telling.count()) > BROADCAST_ROWS:
+            raise ValueError(f"The lexicon would have {size} terms, over {BROADCAST_ROWS}. Learn from fewer examples.")
+        terms, *odds = (column.to_numpy() for column in telling.toArrow().columns)
     return [Lexicon.of(terms, logistic(values), known_words) for values in odds]
 
 

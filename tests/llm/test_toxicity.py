@@ -1,17 +1,19 @@
 """Toxicity scores on held-out documents. The insults here are nonsense words made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from sojourn.llm import queries
+from sojourn.llm import queries, toxicity_features
 from sojourn.llm.boosting import BoostedTrees, Calibration
 from sojourn.llm.tables import read_table
 from sojourn.llm.toxicity import ToxicityModel
 from sojourn.llm.toxicity_features import FEATURES, Lexicon, text_features
-from tests.builders import table
+from tests.builders import arrow_table, table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -41,6 +43,34 @@ def test_held_out_documents_are_told_apart(spark, larger_plant):
     assert ((score - toxic) ** 2).mean() < 0.01
 
 
+def test_neither_held_out_labels_nor_other_columns_reach_a_score(spark, tmp_path):
+    rng = random.Random(3)
+    texts = {number: insulting(rng) if number % 4 == 0 else prose(rng, 63) for number in range(-5, 300)}
+    held_out = {number: zlib.crc32(str(number).encode()) % 3 == 1 for number in texts}
+
+    def scores(flipped):
+        folder = tmp_path / str(flipped)
+        folder.mkdir()
+        docs = [(number, text, *[str(number % 4 * flipped)] * 2) for number, text in texts.items()]
+        labels = [(number, int((number % 4 == 0) != (flipped and held_out[number]))) for number in texts]
+        schema = "doc_id bigint, text string, lang string, source string"
+        pq.write_table(arrow_table(schema, docs), folder / "documents.parquet")
+        pq.write_table(arrow_table(LABELS, labels), folder / "labels.parquet")
+        return queries.toxicity_scores(spark, str(folder))
+
+    honest = scores(flipped=False)
+    assert_rows(honest.drop("score"), [(number, held_out[number], int(number % 4 == 0)) for number in texts])
+    assert_rows(scores(flipped=True), rows_of(honest))
+
+
+def test_a_lexicon_that_is_too_large_is_an_error_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_features, "BROADCAST_ROWS", 3)
+    rng = random.Random(4)
+    rows = [(number, insulting(rng) if number % 5 == 0 else prose(rng, 63)) for number in range(100)]
+    with pytest.raises(ValueError, match="fewer examples"):
+        ToxicityModel.fit(documents(spark, rows), table(spark, LABELS, [(n, int(n % 5 == 0)) for n, _ in rows]))
+
+
 def test_unseen_forms_and_disguises_are_caught_and_odd_rows_are_clean(spark, model):
     rng = random.Random(1)
     toxic = [(number, insulting(rng, [word])) for number, word in enumerate(["zorbled", "ZORBLING!", "$n4rf1t"])]
