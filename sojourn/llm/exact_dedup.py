@@ -32,7 +32,8 @@ def exact_copies(docs: DataFrame, ignored: bytes = WHITE_SPACE, shard_bytes: int
 
     Of each group the longest original text stays, in code points, and of those the smallest ``doc_id``.
     Null text is empty, so it equals a text of only white space. A null id comes after all others. Repeated
-    rows are copies like any other, and just one of them is kept. An empty table gives no rows.
+    rows are copies like any other, and just one of them is kept. Texts count whole, however long. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
 
     Returns:
         For every input row ``doc_id``, ``keep_id`` (the id of the row that stays), ``group_size``,

@@ -88,8 +88,8 @@ class TokenFolder:
 
         ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library. No special tokens are added,
         and nothing is truncated. Null text is empty, and gives just the end id. Repeated rows are all
-        stored, rows with one id in the order of their texts, and null ids first. An empty table gives a
-        folder without documents.
+        stored, rows with one id in the order of their texts, and null ids first. Other columns are ignored,
+        whatever their names. An empty table gives a folder without documents.
         """
         spark = docs.sparkSession
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -1,6 +1,8 @@
-"""Exact deduplication, against SQL and cases worked out by hand."""
+"""Exact deduplication, against SQL, comparing all pairs and cases worked out by hand."""
 
 import hashlib
+import random
+import re
 
 import numpy as np
 
@@ -43,6 +45,18 @@ def test_the_longest_and_then_the_first_of_equal_texts_stays(spark):
     assert_rows(exact_copies(documents(spark, ROWS), shard_bytes=1_100), expected)
 
 
+def test_groups_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aé😀 \t\n\v\f\r\x1c\u00a0", k=rng.randrange(6))) or None for _ in range(400)]
+    rows, expected = list(zip(rng.sample(range(-200, 900), len(texts)), texts)), []
+    bare = {doc_id: re.sub(r"[\x20\x09-\x0D]", "", text or "") for doc_id, text in rows}
+    for doc_id, _ in rows:
+        equal = [(-len(text or ""), other) for other, text in rows if bare[other] == bare[doc_id]]
+        digest = hashlib.sha256(bare[doc_id].encode()).hexdigest()
+        expected.append((doc_id, min(equal)[1], len(equal), min(equal)[1] == doc_id, digest))
+    assert_rows(exact_copies(documents(spark, rows), shard_bytes=20_000), expected)
+
+
 def test_colliding_fingerprints_merge_nothing(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_fingerprints", lambda digests: np.zeros(len(digests), np.uint64))
     rows = [(number, "hot" if number % 3 == 0 else f"text {number}") for number in range(90)]
