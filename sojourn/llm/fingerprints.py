@@ -1,27 +1,38 @@
 """Homomorphic multiset fingerprints of documents, as column expressions of built-in functions.
 
-Every paragraph is hashed to a wide vector, and a fingerprint is the sum of those vectors, lane by lane,
-modulo a power of two (the lattice hash of Bellare and Micciancio, 1997). Addition doesn't care about order,
-so texts with the same paragraphs have the same fingerprint. And it can be undone, so a stored fingerprint
-follows an edit from the changed paragraphs alone: see ``inserted`` and ``deleted``.
-
-A paragraph's vector is the 64 bytes of its SHA-512 digest, centred on zero. Different paragraphs then give
-nearly orthogonal vectors, which is what ``likeness`` uses. That suits finding copies and edits. It isn't
-wide enough to withstand someone who crafts collisions.
+Every paragraph is hashed to a wide vector, and a fingerprint is the sum of those vectors modulo a power of two
+(the lattice hash of Bellare and Micciancio, 1997). Addition doesn't care about order, so texts with the same
+paragraphs have the same fingerprint. And it can be undone, so a stored fingerprint follows an edit from the
+changed paragraphs alone: see ``inserted`` and ``deleted``.
+
+A paragraph's vector has a lane for every two bits of its SHA-512 digest, with the value -3, -1, 1 or 3. Different
+paragraphs then give nearly orthogonal vectors, which is what ``likeness`` uses. Four lanes are the signed digits
+of one *word*, so one addition modulo 2 ** 60 serves them all. That suits finding copies and edits. It doesn't
+withstand someone who crafts collisions.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = 64
-LANE_BITS = 32
+from sojourn.functions.literals import constant
+
+LANES = 256
+LANE_BITS = 15
+LANES_PER_WORD = 4
 
-_MODULUS = 1 << LANE_BITS
-_LANE_DIGITS = LANE_BITS // 4
+_WORD_BITS = LANE_BITS * LANES_PER_WORD
+_SHIFTS = range(0, _WORD_BITS, LANE_BITS)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row. Null ids and repeated rows pass through."""
+    """``doc_id`` and the ``fingerprint`` of every row's whole text, however long.
+
+    Null ids and repeated rows pass through. Other columns are ignored, whatever their names. An empty table
+    gives no rows.
+    """
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
@@ -48,52 +59,63 @@ def merged(one: Column | str, other: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """An estimate from 0 to 1 of the share of paragraphs that two fingerprints have in common.
 
-    It is the cosine of their vectors: exactly 1 for equal fingerprints, and otherwise right to about an
-    eighth. An empty text is like no other. The result is null if a fingerprint is.
+    It is the cosine of their vectors: exactly 1 for equal fingerprints, and otherwise right to about a
+    sixteenth, unless a text repeats one line so many thousand times that its lanes run into each other. An empty
+    text is like no other. The result is null if a fingerprint is.
     """
+    middle = 1 << LANE_BITS - 1
+
+    def raised(stored: Column | str) -> Column:
+        """With every lane lifted above zero, none borrows from the next."""
+        return F.transform(_numbers(stored), lambda word: word + sum(middle << shift for shift in _SHIFTS))
+
+    def dot(a: Column, b: Column) -> Column:
+        lanes = [[F.shiftright(own, shift).bitwiseAND(2 * middle - 1) - middle for shift in _SHIFTS] for own in (a, b)]
+        return reduce(add, (of_a * of_b for of_a, of_b in zip(*lanes))).cast("double")
 
     def products(a: Column, b: Column) -> Column:
-        return F.struct((a * b).alias("ab"), (a * a).alias("aa"), (b * b).alias("bb"))
+        return F.struct(dot(a, b).alias("ab"), dot(a, a).alias("aa"), dot(b, b).alias("bb"))
 
-    def added(sums: Column, lane: Column) -> Column:
-        return F.struct(*[(sums[name] + lane[name]).alias(name) for name in ("ab", "aa", "bb")])
+    def added(sums: Column, word: Column) -> Column:
+        return F.struct(*[(sums[name] + word[name]).alias(name) for name in ("ab", "aa", "bb")])
 
     def cosine(sums: Column) -> Column:
         ratio = F.zeroifnull(F.try_divide(sums.ab, F.sqrt(sums.aa * sums.bb)))
         are_equal = (sums.ab == sums.aa) & (sums.ab == sums.bb)
         return F.when(are_equal, 1.0).when(~are_equal, F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0)))
 
-    lanes = F.zip_with(_signed(one), _signed(other), products)
-    return F.aggregate(lanes, products(F.lit(0.0), F.lit(0.0)), added, cosine)
+    words = F.zip_with(raised(one), raised(other), products)
+    return F.aggregate(words, F.expr("struct(0D AS ab, 0D AS aa, 0D AS bb)"), added, cosine)
 
 
 def _sum_of_paragraphs(text: Column | str) -> Column:
+    spread = [sum(2 * (byte >> 2 * n & 3) - 3 << shift for n, shift in enumerate(_SHIFTS)) for byte in range(256)]
+    word_of_byte = constant(spread, "array<long>")
+
     def add_digest(sums: Column, digest: Column) -> Column:
-        def add_byte(total: Column, lane: Column) -> Column:
-            shifted = F.call_function("shiftright", digest[F.shiftright(lane, 2)], 24 - lane.bitwiseAND(3) * 8)
-            return total + shifted.bitwiseAND(255) * 2 - 255
+        def add_byte(total: Column, place: Column) -> Column:
+            shifted = F.call_function("shiftright", digest[F.shiftright(place, 2)], 24 - place.bitwiseAND(3) * 8)
+            return _reduced(total + word_of_byte[shifted.bitwiseAND(255)])
 
         return F.transform(sums, add_byte)
 
     def add_line(sums: Column, line: Column) -> Column:
-        # Folding over the one digest computes it once rather than once per lane.
-        return F.aggregate(F.array(_numbers(F.sha2(line, 512))), sums, add_digest)
+        # Folding over the one digest computes it once rather than once per word.
+        return F.aggregate(F.array(_numbers(F.sha2(line, 512), 32)), sums, add_digest)
 
     lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
-    return F.aggregate(lines, F.array_repeat(F.lit(0).cast("long"), LANES), add_line)
+    return F.aggregate(lines, F.array_repeat(F.lit(0).cast("long"), LANES // LANES_PER_WORD), add_line)
 
 
-def _numbers(digits: Column | str) -> Column:
-    """Hexadecimal text as unsigned numbers of ``LANE_BITS`` bits."""
-    groups = F.regexp_extract_all(digits, F.lit(f".{{{_LANE_DIGITS}}}"), 0)
+def _numbers(digits: Column | str, bits: int = _WORD_BITS) -> Column:
+    """Hexadecimal text as unsigned numbers of so many ``bits``."""
+    groups = F.regexp_extract_all(digits, F.lit(f".{{{bits // 4}}}"), 0)
     return F.transform(groups, lambda group: F.conv(group, 16, 10).cast("long"))
 
 
-def _signed(stored: Column | str) -> Column:
-    half = _MODULUS // 2
-    return F.transform(_numbers(stored), lambda lane: (lane.bitwiseXOR(half) - half).cast("double"))
+def _reduced(word: Column) -> Column:
+    return word.bitwiseAND((1 << _WORD_BITS) - 1)
 
 
 def _written(sums: Column) -> Column:
-    digits = F.transform(sums, lambda total: F.lpad(F.hex(F.pmod(total, F.lit(_MODULUS))), _LANE_DIGITS, "0"))
-    return F.array_join(digits, "")
+    return F.array_join(F.transform(sums, lambda word: F.lpad(F.hex(_reduced(word)), _WORD_BITS // 4, "0")), "")

@@ -12,14 +12,17 @@ numberings run in bounded pieces, so one source may hold most of the corpus.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sojourn.llm.shards import SHARD_BYTES, Shards, shard_of
 from sojourn.operators.scaling import with_balanced_blocks, with_running_sums
-from sojourn.scratch import written
+from sojourn.scratch import new_scratch_path, scratch_scope, written
 
+MIX_POSITION = "mix_position"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A source's shuffled order is cut into 2 ** ORDER_BITS pieces that are summed up separately.
@@ -78,46 +81,55 @@ def source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Da
     return sources.select("source", F.col("size").alias("source_size"), F.least(cap, weight * level).alias("target"))
 
 
-def schedule(sizes: DataFrame, targets: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def schedule(sizes: DataFrame, targets: DataFrame, mix: Mix = Mix(), keep: Sequence[str] = ()) -> DataFrame:
     """The mix, as a row for each stretch of a document in a slot.
 
     Every source gives exactly its target, rounded to a whole token, so one of its documents may be used
-    only in part. Documents of size 0 or with a null id aren't used. Repeated rows count as separate
-    documents. The result depends on ``seed`` and the rows, not on their order or on any setting.
+    only in part. Documents of size 0 aren't used. Repeated rows and rows with a null id count as separate
+    documents. The result depends on ``seed`` and the rows, not on their order or on any setting. An empty
+    table gives no rows.
 
     Args:
         sizes: ``doc_id``, ``source`` and ``size`` of every document.
         targets: the ``source_targets`` of those.
+        keep: further columns of ``sizes`` for the result, such as a key that tells repeated rows apart.
 
     Returns:
         ``slot``, ``position`` in the slot, ``source``, ``doc_id``, ``epoch``, and the stretch's ``start``
         in the document and ``length``, all counted from 0.
     """
     quotas = _quotas(targets, mix.block_size)
-    stretches = _stretches(sizes.select("doc_id", "source", "size"), quotas, mix)
-    placed = stretches.join(_slots(quotas).hint("shuffle_hash"), ["first_point", "rank"])
-    return placed.select("slot", "position", "source", "doc_id", "epoch", "start", "length")
+    sizes = sizes.select("doc_id", "source", "size", F.struct("doc_id", *keep).alias("kept"))
+    placed = _stretches(sizes, quotas, mix).join(_slots(quotas).hint("shuffle_hash"), ["first_point", "rank"])
+    kept = [F.col("kept")[name].alias(name) for name in keep]
+    return placed.select("slot", "position", "source", "doc_id", "epoch", "start", "length", *kept)
 
 
-def mixed_documents(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The documents as a ``schedule`` by ``word_count`` uses them: once per epoch, in the order of the mix.
+def mixed_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """The documents as a ``schedule`` by ``word_count`` uses them, once per epoch, with their ``mix_position``.
 
-    All columns are kept. A document that is used in part ends after those words, and ``n_chars``, if there
-    is such a column, follows that. Rows with one ``doc_id`` are taken for the same document.
+    That is the place of a use's first word in the mix, and sorting by it gives the order of the mix. Texts are
+    never shuffled here, so sort them or their tokens when they are finally written.
+
+    All columns are kept, whatever their names; only an earlier ``mix_position`` is replaced. A document that is
+    used in part ends after those words, however long it was, and ``n_chars``, if there is such a column, follows
+    that. Null and empty texts have no words and aren't used. Every row is a document of its own, even if it is
+    repeated or its id is null. An empty table gives no rows. See ``source_targets`` for the ``weights``.
     """
-    place = F.struct("slot", "position")
-    uses = stretches.groupBy("doc_id", "epoch").agg(
-        F.min(place).alias("place"), F.max(F.col("start") + F.col("length")).alias("words")
-    )
-    rows = docs.select("doc_id", F.struct("*").alias("document")).join(written(uses).hint("shuffle_hash"), "doc_id")
-    text = F.col("document.text")
-    after_words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    opening = F.array_join(F.slice(after_words, 1, F.col("words").cast("int")), "")
-    rows = rows.orderBy("place").withColumn("cut", F.when(F.col("words") < word_count(text), opening))
+    shards = Shards.of(docs.drop(MIX_POSITION), shard_bytes=shard_bytes)
+    path = new_scratch_path(docs.sparkSession, "uses")
+    with scratch_scope(docs.sparkSession):
+        size = word_count("text").alias("size")
+        sizes = written(shards.table.select("row_id", "doc_id", shards.column("source"), size))
+        stretches = schedule(sizes, source_targets(sizes, weights, mix), mix, keep=("row_id", "size"))
+        uses = written(_uses_by_shard(stretches, mix), path)
+
+    rows = shards.table.join(uses.hint("shuffle_hash"), "shard").select("*", F.inline(F.col("uses")[F.col("row_id")]))
+    after_words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    rows = rows.withColumn("cut", F.when(F.isnotnull("words"), F.array_join(F.slice(after_words, 1, "words"), "")))
     changed = {"text": F.col("cut"), "n_chars": F.length("cut")}
-    return rows.select(
-        *[F.coalesce(changed.get(name, F.lit(None)), F.col("document")[name]).alias(name) for name in docs.columns]
-    )
+    columns = [F.coalesce(changed.get(name, F.lit(None)), stored).alias(name) for stored, name in shards.names]
+    return rows.select(*columns, MIX_POSITION)
 
 
 def golden_step(slots: int) -> int:
@@ -137,6 +149,22 @@ def golden_step(slots: int) -> int:
     return min((step for step in near if math.gcd(step, slots) == 1), key=unevenness)
 
 
+def _uses_by_shard(stretches: DataFrame, mix: Mix) -> DataFrame:
+    """Per ``shard`` a map from row ids to their ``uses``: the position, and the ``words`` if those aren't all."""
+    position = F.min(F.col("slot") * mix.block_size + F.col("position")).alias(MIX_POSITION)
+    words = F.nullif(F.sum("length"), F.max("size")).cast("int").alias("words")
+    return (
+        stretches.select("*", shard_of("row_id"))
+        .repartition("shard")
+        .groupBy("shard", "row_id", "epoch")
+        .agg(F.struct(position, words).alias("use"))
+        .groupBy("shard", "row_id")
+        .agg(F.collect_list("use").alias("uses"))
+        .groupBy("shard")
+        .agg(F.map_from_entries(F.collect_list(F.struct("row_id", "uses"))).alias("uses"))
+    )
+
+
 def _quotas(targets: DataFrame, block_size: int) -> DataFrame:
     """``tokens`` and ``blocks`` of each source. Its ``first_point``, the blocks before it, also names it."""
     quotas = targets.selectExpr("source", "bigint(round(target)) AS tokens").where("tokens > 0")
@@ -164,7 +192,7 @@ def _slots(quotas: DataFrame) -> DataFrame:
 def _stretches(sizes: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
     """The stretches of documents in each source's blocks. A block's ``rank`` is its place in the source."""
     shuffled = (
-        sizes.where("size > 0 AND doc_id IS NOT NULL")
+        sizes.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))))
         .withColumn("order", F.xxhash64(F.lit(mix.seed), "epoch", "doc_id"))
         .withColumn("piece", F.struct("source", "epoch", F.shiftright("order", 64 - ORDER_BITS).alias("part")))
@@ -174,8 +202,8 @@ def _stretches(sizes: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
     pieces = pieces.select("piece", F.zeroifnull(F.sum("size").over(earlier)).alias("before"))
     needed = pieces.join(quotas.hint("shuffle_hash"), F.expr("piece.source <=> source AND before < tokens"))
 
-    inside = Window.partitionBy("piece").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    block = mix.block_size
+    in_order = Window.partitionBy("piece").orderBy("order", "doc_id", "size", "kept")
+    inside, block = in_order.rowsBetween(Window.unboundedPreceding, 0), mix.block_size
     return (
         shuffled.join(needed.drop("source").hint("shuffle_hash"), "piece")
         .withColumn("begin", F.col("before") + F.sum("size").over(inside) - F.col("size"))

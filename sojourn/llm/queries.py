@@ -1,5 +1,7 @@
 """The corpus operators with their usual parameters, each over a folder of Parquet tables."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +11,19 @@ from sojourn.llm import mixing
 from sojourn.llm.chat_format import format_conversations
 from sojourn.llm.chat_template import ChatTemplate
 from sojourn.llm.exact_dedup import exact_copies
+from sojourn.llm.fingerprints import fingerprint, likeness
 from sojourn.llm.html_extraction import extract_pages
 from sojourn.llm.jaccard_join import near_duplicates
 from sojourn.llm.manifest import Manifest, witness_digest
+from sojourn.llm.neighbours import with_next
 from sojourn.llm.piece_encoding import decode_pieces, encode_pieces
 from sojourn.llm.piece_model import PieceModel
 from sojourn.llm.repeats import remove_repeats
+from sojourn.llm.revisits import resolve_revisits
 from sojourn.llm.tables import read_table, tokenizer_file
 from sojourn.llm.token_files import TokenFolder
 from sojourn.llm.toxicity import ToxicityModel
+from sojourn.llm.warc_files import read_warc
 from sojourn.operators.scaling import hash_salt, join_lookup, with_positions
 from sojourn.scratch import new_scratch_path, written
 
@@ -72,16 +78,48 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document the ``planned_mix`` takes, beside its source's size and target."""
-    sizes, targets, stretches = planned_mix(read_table(spark, sf_dir, "documents"))
-    taken = stretches.groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    """How many words of every document a mix by ``cycling_weights`` takes, beside its source's size and target."""
+    sizes = read_table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    sizes = written(sizes.withColumn("row_id", F.monotonically_increasing_id()))
+    targets = mixing.source_targets(sizes, cycling_weights(sizes))
+    taken = mixing.schedule(sizes, targets, keep=["row_id"]).groupBy("row_id").agg(F.sum("length").alias("taken"))
     # Inside a struct, the null source joins like any other.
-    named = [rows.withColumn("source", F.struct("source")) for rows in (sizes.join(taken, "doc_id", "left"), targets)]
-    return join_lookup(*named, ["source"], hash_salt("doc_id")).selectExpr(
+    named = [rows.withColumn("source", F.struct("source")) for rows in (sizes.join(taken, "row_id", "left"), targets)]
+    return join_lookup(*named, ["source"], hash_salt("row_id")).selectExpr(
         "doc_id", "size", "source_size", "target", "zeroifnull(taken) AS taken", "source.source"
     )
 
 
+def restored_revisits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revisit in a folder of WARC files, with the size and the digest of its restored payload."""
+    return resolve_revisits(read_warc(spark, folder)).selectExpr(
+        *("record_id", "canonical_url", "captured_at", "original_id", "original_at", "outcome"),
+        "to_json(headers) AS headers",
+        "bigint(length(payload)) AS n_bytes",
+        "sha2(payload, 256) AS payload_sha256",
+        *("file_path", "error"),
+    )
+
+
+def paired_fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` with null as empty, its ``fingerprint``, and those three of the ``next`` document."""
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+    return with_next(texts.withColumn("fingerprint", fingerprint("text")))
+
+
+def edit_likeness(paired: DataFrame) -> DataFrame:
+    """For ``paired_fingerprints`` that have an ``edited`` text, how like each text is to that and to the next."""
+    return paired.withColumn("edited_fingerprint", fingerprint("edited")).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next.fingerprint").alias("near_next"),
+    )
+
+
 def checked_manifest(docs: DataFrame, copy: DataFrame) -> DataFrame:
     """Write the manifest of ``docs``, and hold every row of a ``copy`` of them against its proof."""
     checked = Manifest.write(docs, new_scratch_path(docs.sparkSession, "manifest")).verify(copy)
@@ -108,14 +146,15 @@ def chat_digests(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     )
 
 
-def checked_piece_ids(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_pieces``, ``ids`` and ``round_trip``, whether decoding them gives the text back."""
+def checked_piece_ids(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``n_pieces``, ``ids``, whether they make the ``round_trip`` to the text, and columns to ``keep``."""
     model = PieceModel.read(model_file or tokenizer_file(PIECE_MODEL))
-    return encode_pieces(docs, model).select(
+    return encode_pieces(docs, model, keep=keep).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_pieces"),
         "ids",
         (decode_pieces("ids", model) == F.col("text")).alias("round_trip"),
+        *keep,
     )
 
 
@@ -130,13 +169,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def planned_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Word counts, targets and schedule of a mix whose sources weigh 1, 2, 3, 1, ... by name, null last."""
-    sizes = written(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
-    sources = sizes.select("source", F.isnull("source").alias("unnamed")).distinct()
-    weights = with_positions(sources, [], ["unnamed", "source"]).withColumn("weight", F.expr("(position - 1) % 3 + 1"))
-    targets = mixing.source_targets(sizes, weights)
-    return sizes, targets, mixing.schedule(sizes, targets)
+def cycling_weights(docs: DataFrame) -> DataFrame:
+    """A ``weight`` for every ``source``: 1, 2, 3, 1 and so on by name, null last."""
+    sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
+    return with_positions(sources, [], ["unnamed", "source"]).selectExpr("source", "(position - 1) % 3 + 1 AS weight")
 
 
 def ids_crc32(ids: Column | str, vocabulary_size: int) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.llm.urls import canonical_url
+from sojourn.llm.warc_files import with_optional_columns
 from sojourn.operators.scaling import with_balanced_blocks, with_running_maxima
-from sojourn.scratch import written
+from sojourn.scratch import staged, written
 
 # Header fields that describe one connection, and those that describe the stored bytes. A 304 updates neither.
 CONNECTION_HEADERS = (
@@ -22,7 +23,10 @@ CONNECTION_HEADERS = (
 )
 PAYLOAD_HEADERS = ("content-encoding", "content-length", "content-md5", "content-range", "content-type")
 
-_IS_FULL = "record_type = 'response' AND status = 200"
+# How a chunked body begins, and the empty chunk and the trailer that end it (RFC 9112).
+_FIRST_CHUNK = r"\A[0-9A-Fa-f]+(;[^\r\n]*)?\r\n"
+_LAST_CHUNK = r"(\A|\r\n)0+(;[^\r\n]*)?\r\n([^\r\n]+\r\n)*+\r\n\z"
+
 _IS_NOT_MODIFIED = (
     "record_type IN ('revisit', 'response') AND status = 304 "
     "OR record_type = 'revisit' AND endswith(profile, '/server-not-modified')"
@@ -32,10 +36,10 @@ _IS_NOT_MODIFIED = (
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """A row for each not-modified capture among records with the columns of ``read_warc``.
 
-    Those are revisits with that profile, and any revisit or response with status 304. A full response has
-    status 200 and a ``record_id``, and must be strictly earlier; among several of one time the greatest id
-    counts. A record without URL or time matches nothing. Repeated revisits each get a row, and repeated
-    responses count once. An empty table gives no rows.
+    Those are revisits with that profile, and any revisit or response with status 304. Their original must be an
+    ``is_full_response`` and strictly earlier; among several of one time the greatest id counts. A record without
+    URL or time matches nothing. Repeated revisits each get a row, and repeated responses count once. Payloads
+    are restored whole, however long. Other columns are ignored, whatever their names. An empty table gives no rows.
 
     Returns:
         ``record_id``, ``url``, ``canonical_url``, ``captured_at``, the ``original_id`` and ``original_at`` of
@@ -47,15 +51,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         - ``no_original``: there is no earlier response.
 
         For the first two, ``headers`` and ``payload`` are those of the restored response, and otherwise null.
+        A damaged file may have held revisits or originals, so it gets a row too. That has the outcome
+        ``damaged_file``, and nothing else but the ``file_path`` of all rows and an ``error``.
     """
-    captures = records.where(f"({_IS_FULL}) AND record_id IS NOT NULL OR {_IS_NOT_MODIFIED}").select(
-        *("record_id", "url", "captured_at"),
+    records = with_optional_columns(records).withColumn("is_full", is_full_response())
+    captures = records.where(f"is_full OR error IS NOT NULL OR {_IS_NOT_MODIFIED}").select(
+        *("record_id", "url", "captured_at", "is_full", "error"),
         canonical_url("url").alias("canonical_url"),
-        F.expr(f"({_IS_FULL}) IS TRUE AS is_full"),
-        F.expr(f"if({_IS_FULL}, NULL, headers) AS fresh"),
+        F.expr("if(is_full, NULL, headers) AS fresh"),
+        F.expr("if(is_full, NULL, file_path) AS file_path"),
     )
-    revisits = written(_with_latest_response(written(captures)).where("NOT is_full"))
-    stored = records.where(_IS_FULL).select(_version().alias("original"), F.expr("headers AS stored"), "payload")
+    with staged(captures) as stored_captures:
+        revisits = written(_with_latest_response(stored_captures).where("NOT is_full"))
+    stored = records.where("is_full").select(_version().alias("original"), F.expr("headers AS stored"), "payload")
     paired = _with_stored(revisits, stored)
 
     is_restored = F.col("outcome").isin("validated", "unvalidated")
@@ -66,9 +74,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "outcome",
         F.when(is_restored, merged_headers("stored", "fresh")).alias("headers"),
         F.when(is_restored, F.col("payload")).alias("payload"),
+        *("file_path", "error"),
     )
 
 
+def is_full_response() -> Column:
+    """Whether a record is a response with status 200, a ``record_id`` and its whole body. Never null.
+
+    The body isn't whole if the crawler says that it cut the record off or split it into segments. A broken
+    connection often goes unmarked, so the body must also reach its declared length, or else its last chunk.
+    """
+    body = F.coalesce("payload", F.lit(b""))
+    is_chunked = F.lower(header_value("headers", "transfer-encoding")).contains("chunked")
+    # Some crawlers store a chunked body decoded and leave the header as it was.
+    lacks_last_chunk = body.cast("string").rlike(_FIRST_CHUNK) & ~body.cast("string").rlike(_LAST_CHUNK)
+    lacks_bytes = F.length(body) < header_value("headers", "content-length").try_cast("long")
+    is_cut_off = F.coalesce(F.when(is_chunked, lacks_last_chunk), lacks_bytes, F.lit(False))
+    is_named_success = F.expr("(record_type = 'response' AND status = 200) IS TRUE AND record_id IS NOT NULL")
+    return is_named_success & F.isnull("truncated") & F.isnull("segment") & ~is_cut_off
+
+
 def header_value(headers: Column | str, name: str) -> Column:
     """The value of the first header of this lower-case name, or null."""
     return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"]
@@ -129,7 +154,8 @@ def _outcome() -> Column:
     same_date = header_value("fresh", "last-modified") == header_value("stored", "last-modified")
     agrees = F.coalesce(same_tag, same_date)
     return (
-        F.when(F.isnull("original"), "no_original")
+        F.when(F.isnotnull("error"), "damaged_file")
+        .when(F.isnull("original"), "no_original")
         .when(agrees, "validated")
         .when(~agrees, "mismatch")
         .otherwise("unvalidated")

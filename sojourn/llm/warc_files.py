@@ -20,8 +20,13 @@ WARC_FIELDS = {
     "url": "WARC-Target-URI",
     "captured_at": "WARC-Date",
     "profile": "WARC-Profile",
+    "truncated": "WARC-Truncated",
+    "segment": "WARC-Segment-Number",
 }
 
+# The columns that records from elsewhere may come without.
+OPTIONAL_COLUMNS = ("truncated", "segment", "file_path", "error")
+
 _CRLF = "\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _LONGEST_LINE = 1 << 20
@@ -74,7 +79,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
     headers = F.concat_ws("", F.transform("headers", lambda header: line(header["name"], header["value"])))
     http_head = F.concat(F.lit("HTTP/1.1 "), F.col("status"), F.lit(f" {_CRLF}"), headers, F.lit(_CRLF))
     in_utc = F.expr("timestampadd(MICROSECOND, unix_micros(captured_at), TIMESTAMP_NTZ '1970-01-01')")
-    rows = records.select(
+    rows = with_optional_columns(records).select(
         *[name for name in WARC_FIELDS if name != "captured_at"],
         F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")).alias("captured_at"),
         F.when(F.isnotnull("status"), "application/http; msgtype=response").alias("content_type"),
@@ -97,6 +102,12 @@ def write_warc(records: DataFrame, folder: str) -> None:
                 raise OSError(f"Couldn't give {folder}/{name} its final name.")
 
 
+def with_optional_columns(records: DataFrame) -> DataFrame:
+    """``records`` with null for any of the ``OPTIONAL_COLUMNS`` that they lack."""
+    lacking = [name for name in OPTIONAL_COLUMNS if name not in records.columns]
+    return records.select("*", *[F.lit(None).cast("string").alias(name) for name in lacking])
+
+
 def _records(stream: BinaryIO) -> Iterator[tuple[str, str | None, bytes]]:
     """WARC head, HTTP head and payload of each record. Only the framing is parsed here."""
     while version := stream.readline(_LONGEST_LINE):

@@ -5,18 +5,31 @@ import random
 import re
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sojourn.llm import queries
 from sojourn.llm.fingerprints import deleted, fingerprint, fingerprint_documents, inserted, likeness, merged
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
 
-def by_definition(text):
+def lanes_of(text):
     digests = [hashlib.sha512(line.encode()).digest() for line in (text or "").split("\n") if line]
-    return "".join(f"{sum(2 * digest[lane] - 255 for digest in digests) % 2**32:08X}" for lane in range(64))
+    vectors = [[2 * (byte >> shift & 3) - 3 for byte in digest for shift in (0, 2, 4, 6)] for digest in digests]
+    return np.sum([[0] * 256, *vectors], axis=0)
+
+
+def by_definition(text):
+    words = [sum(lane << 15 * n for n, lane in enumerate(own)) for own in lanes_of(text).reshape(-1, 4).tolist()]
+    return "".join(f"{word % 2**60:015X}" for word in words)
+
+
+def cosine(text, other):
+    a, b = lanes_of(text), lanes_of(other)
+    return 1.0 if (a == b).all() else max(float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b) or 1)), 0.0)
 
 
 def test_fingerprints_follow_the_definition_without_python_or_a_shuffle(spark):
@@ -52,8 +65,22 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
         lines = [prose(rng, 5) for _ in range(20 - shared)]
         pairs.append((by_definition("\n".join(lines[:10])), by_definition("\n".join(lines[-10:]))))
     found = [row[0] for row in rows_of(table(spark, "a string, b string", pairs).select(likeness("a", "b")))]
-    assert all(0 <= value <= 1 for value in found)
-    assert mean(found) == pytest.approx(shared / 10, abs=0.08)
+    assert all(0 <= value <= 1 and abs(value - shared / 10) < 0.2 for value in found)
+    assert mean(found) == pytest.approx(shared / 10, abs=0.04)
+
+
+def test_each_text_is_compared_with_its_edit_and_with_its_neighbour(spark):
+    rng = random.Random(1)
+    lines = [prose(rng, 4) for _ in range(12)]
+    rows = [(3 * number - 40, "\n".join(rng.choices(lines, k=number % 9)) or None) for number in range(60)]
+    paired = queries.paired_fingerprints(documents(spark, rows))
+
+    expected = []
+    for place, (doc_id, text) in enumerate(rows):
+        edited = f"{text or ''}\nadded"
+        digests = hashlib.sha256(edited.encode()).hexdigest(), by_definition(text), by_definition(edited)
+        expected.append((doc_id, len(text or ""), *digests, cosine(text, edited), cosine(text, rows[place - 1][1])))
+    assert_rows(queries.edit_likeness(paired.withColumn("edited", F.concat("text", F.lit("\nadded")))), expected)
 
 
 def test_likeness_of_equal_empty_and_missing_fingerprints(spark):

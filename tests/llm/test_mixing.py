@@ -1,17 +1,19 @@
 """Source targets, and the schedule that meets them."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from sojourn.llm import queries
 from sojourn.llm.mixing import Mix, golden_step, mixed_documents, schedule, source_targets
-from tests.builders import table
-from tests.llm.corpus import CLASHING, documents
+from tests.builders import arrow_table, table
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
 SIZES = "doc_id bigint, source string, size bigint"
@@ -89,20 +91,66 @@ def test_the_given_sources_weigh_one_two_three(spark, given_plant):
     assert sources["target"].sum() == pytest.approx(mix["size"].sum())
 
 
+def plain_targets(source_sizes):
+    names, full = sorted(source_sizes, key=lambda name: (name is None, name or "")), {}
+    while True:
+        weights = {name: place % 3 + 1 for place, name in enumerate(names) if name not in full}
+        left = sum(source_sizes.values()) - sum(full.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        above = {name: 3.0 * source_sizes[name] for name in shares if shares[name] > 3 * source_sizes[name]}
+        if not above:
+            return full | shares
+        full |= above
+
+
+def test_sizes_and_targets_equal_a_plain_recount(spark, tmp_path):
+    rng = random.Random(1)
+    sources = [None] * 3 + ["", "Z", "é", "😀", "～"] + ["hot"] * 30
+    texts = [*ODD_TEXTS, "a\u00a0b\x1cc\vd", prose(rng, 9_000), *(prose(rng, rng.randrange(90)) for _ in range(400))]
+    rows = [(number, text, rng.choice(sources)) for number, text in enumerate(texts)]
+    rows += [*rows[20:30], (None, "no id", None), (999, "tiny source", "b")]
+    pq.write_table(arrow_table("doc_id bigint, text string, source string", rows), tmp_path / "documents.parquet")
+
+    sized, totals, taken = [], Counter(), Counter()
+    for doc_id, text, source in rows:
+        sized.append((doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", text or "")), source))
+        totals[source] += sized[-1][1]
+    targets, mix = plain_targets(totals), queries.source_mix(spark, str(tmp_path))
+    assert_rows(mix.drop("taken"), [(doc_id, size, totals[own], targets[own], own) for doc_id, size, own in sized])
+    for source, size, words in rows_of(mix.select("source", "size", "taken")):
+        assert 0 <= words <= 3 * size
+        taken[source] += words
+    assert taken == pytest.approx(targets, abs=0.5)
+
+
 def test_mixed_documents_are_repeated_and_cut_as_scheduled(spark):
     rows = [(1, " one  two\tthree four five six seven"), (2, "x y"), (3, None), (4, " ")]
     docs = documents(spark, rows).selectExpr("*", "IF(doc_id = 1, 'a', NULL) source", "length(text) n_chars")
-    mixed = mixed_documents(docs, queries.planned_mix(docs)[2])
-    assert mixed.dtypes == docs.dtypes
-    assert_rows(mixed, [(1, " one  two\tthree", *CLASHING, "a", 15), *[(2, "x y", *CLASHING, None, 3)] * 3])
+    mixed = mixed_documents(docs.selectExpr("'old' AS mix_position", "*"), queries.cycling_weights(docs))
+    assert mixed.dtypes == [*docs.dtypes, ("mix_position", "bigint")]
+    repeated = [(2, "x y", *CLASHING, None, 3, position) for position in (0, 2, 4)]
+    assert_rows(mixed, [*repeated, (1, " one  two\tthree", *CLASHING, "a", 15, 2_048)])
+
+
+def test_repeated_rows_meet_their_target_and_positions_give_the_order_of_the_schedule(spark):
+    rows = [(1, "same", "w " * 10)] * 90 + [(number, "other", "w " * 10) for number in [None, *range(2, 31)]]
+    docs = table(spark, "doc_id bigint, source string, text string", rows)
+    weights = table(spark, WEIGHTS, [("same", 1.0), ("other", 2.0)])
+    mixed = rows_of(mixed_documents(docs, weights, MIX, shard_bytes=9_000).orderBy("mix_position"))
+    assert Counter(source for _, source, text, _ in mixed for _ in text.split()) == {"same": 400, "other": 800}
+
+    sizes = docs.selectExpr("doc_id", "source", "10L AS size")
+    planned = sorted(rows_of(schedule(sizes, source_targets(sizes, weights), MIX).where("start = 0")))
+    assert [(row[0], row[3]) for row in mixed] == [(row[3], row[0] * MIX.block_size + row[1]) for row in planned]
 
 
 def test_repeated_rows_and_null_ids_are_scheduled_as_documented(spark):
     sizes = table(spark, SIZES, [(1, "a", 5), (1, "a", 5), (None, "a", 2)])
     found = schedule(sizes, source_targets(sizes, table(spark, WEIGHTS, [("a", 1.0)])), MIX)
-    assert_rows(found, [(0, 0, "a", 1, 0, 0, 5), (0, 5, "a", 1, 0, 0, 5), (0, 10, "a", 1, 1, 0, 2)])
+    assert_rows(found.drop("position"), [*[(0, "a", 1, 0, 0, 5)] * 2, (0, "a", None, 0, 0, 2)])
+    assert sorted(row[1] for row in rows_of(found)) in ([0, 5, 10], [0, 2, 7])
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, []).selectExpr("*", "'a' AS source")
-    assert_rows(mixed_documents(docs, queries.planned_mix(docs)[2]), [])
+    assert_rows(mixed_documents(docs, queries.cycling_weights(docs)), [])

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from sojourn.scratch import written
+from sojourn.scratch import shared_folder, written
 from tests.builders import arrow_table
 from tests.llm.corpus import CLASHING, prose
 from tests.support import assert_rows, rows_of
@@ -38,8 +39,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, write_tables):
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"1 AS `{name}`" for name in CLASHING])
     columns, kept = docs.dtypes, []
-    for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns + [("mix_position", "bigint")] * (name == "sentencepiece")
+        last_input = docs
         docs = written(stage(spark, docs, folder))
         kept.append(Counter(row[0] for row in rows_of(docs.select("doc_id"))))
 
@@ -48,7 +50,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, write_tables):
     assert clean - distinct == Counter([*copies, 401, 5]) and distinct - apart == Counter([*near])
     assert set(mixed) <= set(apart) and 1 < max(mixed.values()) <= 3
     assert encoded == mixed and docs.where("NOT round_trip").isEmpty()
+    order = rows_of(last_input.select("mix_position", "doc_id"))
+    assert len(dict(order)) == len(order)
+    assert_rows(docs.select("mix_position", "doc_id"), order)
 
 
-def test_empty_tables_give_no_rows(spark, write_tables):
+def test_empty_tables_give_no_rows_and_only_the_output_is_left(spark, write_tables):
+    def tables():
+        return {marker.parent for marker in Path(shared_folder(spark).removeprefix("file:")).rglob("_SUCCESS")}
+
+    before = tables()
     assert_rows(corpus_pipeline.run(spark, write_tables([], [])), [])
+    (output,) = tables() - before
+    assert output.name.startswith("5-sentencepiece-")

@@ -4,6 +4,7 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
+from sojourn.llm import queries
 from sojourn.llm.revisits import resolve_revisits
 from sojourn.llm.urls import canonical_url
 from sojourn.llm.warc_files import read_warc, write_warc
@@ -42,7 +43,8 @@ def test_records_survive_being_written_and_read(spark, tmp_path):
     ]
     write_warc(spark.createDataFrame(rows + rows[1:2], RECORDS).repartition(2), f"{tmp_path}/crawl")
     assert len(list(tmp_path.glob("crawl/*.warc.gz"))) == 2
-    assert_rows(read_warc(spark, f"{tmp_path}/crawl").drop("file_path"), [(*row, None) for row in rows + rows[1:2]])
+    expected = [(*row[:5], None, None, *row[5:], None) for row in rows + rows[1:2]]
+    assert_rows(read_warc(spark, f"{tmp_path}/crawl").drop("file_path"), expected)
 
 
 def test_other_writers_files_are_read_up_to_any_damage(spark, tmp_path):
@@ -108,6 +110,35 @@ def test_validators_decide_and_permitted_headers_are_merged(spark):
     )
 
 
+def test_only_whole_captures_are_restored_and_damaged_files_are_reported(spark, tmp_path):
+    tag, chunked = ("ETag", '"1"'), ("Transfer-Encoding", "Chunked")
+    # A later capture's further headers, body, reason for truncation and segment, and whether it is whole.
+    later = {
+        "marked": ([], b"012", "length", None, False),
+        "segment": ([], b"012", None, "1", False),
+        "short": ([("Content-Length", "10")], b"012", None, None, False),
+        "broken off": ([chunked], b"a\r\n012", None, None, False),
+        "exact": ([("Content-Length", "3")], b"012", None, None, True),
+        "unpacked": ([("Content-Length", "2")], b"012", None, None, True),
+        "odd length": ([("Content-Length", "many")], b"012", None, None, True),
+        "chunks": ([chunked, ("Content-Length", "99")], b"3\r\n\xff12\r\n0\r\nX: 1\r\n\r\n", None, None, True),
+        "decoded": ([chunked], b"012", None, None, True),
+    }
+    rows, expected = [], [(None, None, "damaged_file", None, "cut.warc")]
+    for name, (headers, body, truncated, segment, is_whole) in later.items():
+        url = f"{URL}/{name}"
+        rows.append((*response(f"first {name}", 0, tag, url=url)[:-1], b"0123456789", None, None))
+        rows.append((*response(f"later {name}", 1, tag, *headers, url=url)[:-1], body, truncated, segment))
+        rows.append((*revisit(name, 2, tag, url=url), None, None))
+        original, size = (f"later {name}", len(body)) if is_whole else (f"first {name}", 10)
+        expected.append((name, original, "validated", size, None))
+
+    write_warc(spark.createDataFrame(rows, f"{RECORDS}, truncated string, segment string"), f"{tmp_path}/crawl")
+    found = queries.restored_revisits(spark, write_files(tmp_path / "crawl", {"cut.warc": b"WARC/1.1\r\nWARC-Ty"}))
+    damaged = "if(error IS NULL, NULL, file_path)"
+    assert_rows(found.selectExpr("record_id", "original_id", "outcome", "n_bytes", damaged), expected)
+
+
 def test_a_busy_url_is_resolved_across_blocks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng, rows = random.Random(0), []
