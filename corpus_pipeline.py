@@ -1,48 +1,74 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. Its result is written as Parquet and read again, so a failure never repeats an earlier stage.
+tables. Its result is written as Parquet and read again. Every stage reads texts whole, however long, and gives
+no rows for an empty table. All but the last keep every column, whatever its name.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
+
+With ``--stages <folder>`` a run that failed goes on after its last complete stage when it is started again.
 """
 
 import argparse
+from contextlib import suppress
+from functools import partial
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn import build_session
 from sojourn.llm import queries
 from sojourn.llm.exact_dedup import drop_exact_copies
 from sojourn.llm.jaccard_join import drop_near_duplicates
-from sojourn.llm.mixing import mixed_documents
+from sojourn.llm.mixing import MIX_POSITION, mixed_documents
 from sojourn.llm.tables import read_table
-from sojourn.scratch import release_shuffles, written
+from sojourn.scratch import run_stages, scratch_scope
+
+# A session setting. Set it to false where the job shares its driver, which the stages then leave alone.
+RELEASE_MEMORY = "spark.sojourn.pipeline.releaseMemory"
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects."""
-    return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
+    """Drop the documents that a model of the folder's labelled documents rejects.
+
+    Each row is judged on its own, so repeated rows share their fate. Null text scores like empty text, and a
+    score right at the threshold goes. Without labels everything stays.
+    """
+    return _tidily(queries.toxicity_model(spark, sf_dir).drop_toxic(docs))
 
 
 def dedupe_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those whose texts differ in white space at most."""
-    return drop_exact_copies(docs)
+    """Keep one document of those whose texts differ in white space at most.
+
+    The longest stays, and on a tie the smallest id, null last. Null, empty and blank texts are copies of each
+    other, and so are repeated rows.
+    """
+    return _tidily(drop_exact_copies(docs))
 
 
 def dedupe_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near copies.
+
+    The smallest id stays, null last, and of repeated rows one. Texts without words, null included, all stay.
+    """
+    return _tidily(drop_near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until every source has its target share, in the order of the mix."""
-    _, _, stretches = queries.planned_mix(docs)
-    return mixed_documents(docs, stretches)
+    """Drop and repeat documents until every source has its target share, and add their ``mix_position``.
+
+    Null is a source like any other. Repeated rows and rows without an id count as documents of their own.
+    Texts without words go, and one document per source may be cut short.
+    """
+    return _tidily(mixed_documents(docs, queries.cycling_weights(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its SentencePiece ids, and check them by decoding."""
-    return queries.checked_piece_ids(docs)
+    """Give every document its SentencePiece ids, check them by decoding, and keep any ``mix_position``.
+
+    Null and empty texts have no ids. Null ids and repeated rows pass through.
+    """
+    return _tidily(queries.checked_piece_ids(docs, keep=[name for name in docs.columns if name == MIX_POSITION]))
 
 
 STAGES = [
@@ -54,18 +80,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents, and return the result of the last."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages_folder: str | None = None) -> DataFrame:
+    """Apply all ``STAGES`` to the folder's documents. Sorting the result by ``mix_position`` gives the mix.
+
+    Only that result is left behind, in ``stages_folder`` if one is given. See ``run_stages`` for resuming.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, stages_folder)
+
+
+def _tidily(result: DataFrame) -> DataFrame:
+    """``result``, after giving back the shuffle files and the memory that preparing it took.
+
+    Spark notices that a shuffle is no longer needed only in a garbage collection, which it asks for every half
+    hour. And compiling its planner leaves hundreds of megabytes freed, but not returned to the system.
+    """
+    spark = result.sparkSession
+    if spark.conf.get(RELEASE_MEMORY, "true") == "true":
+        spark._jvm.System.gc()
+        # Not every JVM has this command, and the job is right without it.
+        with suppress(Py4JError):
+            _trim_native_heap(spark)
+    return result
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class behind the JVM's management beans is closed to Py4J, so the call goes through its public interface.
+    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("output", help="new folder for the encoded documents, in the order of the mix")
+    parser.add_argument("--stages", help="shared folder for the stages' results, from which a later run can resume")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    session = build_session()
+    with scratch_scope(session):
+        run(session, options.tables, options.stages).orderBy(MIX_POSITION).write.parquet(options.output)
