@@ -3,16 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.storage import child_names, exists, hadoop_path
 
-_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The property of the calling thread that names the folder of its innermost ``scratch_scope``.
+_SCOPE = "sojourn.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, in the shared folder or else in the enclosing ``scratch_scope``."""
-    return _new_child(_SCOPE.get() or shared_folder(spark), label)
+    return _new_child(spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark), label)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -111,12 +110,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Operators leave such tables behind because their lazy results read them. So write a result elsewhere first.
     """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
     with workspace(spark) as work:
-        outer = _SCOPE.set(work.folder)
+        context.setLocalProperty(_SCOPE, work.folder)
         try:
             yield
         finally:
-            _SCOPE.reset(outer)
+            context.setLocalProperty(_SCOPE, outer)
 
 
 @contextmanager
@@ -166,27 +167,3 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     """Only for a ``_new_child`` that the caller itself has just named and filled."""
     file_system, location = hadoop_path(spark, path)
     file_system.delete(location, True)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Give back the shuffle files of finished steps now, and the memory that planning them took.
-
-    Spark notices that a shuffle is no longer needed only in a garbage collection, which it asks for
-    every half hour. A job of several large steps would hold the disk space of them all until then.
-    """
-    spark._jvm.System.gc()
-    # Not every JVM has this command, and a job is right without it.
-    with suppress(Py4JError):
-        _trim_native_heap(spark)
-
-
-def _trim_native_heap(spark: SparkSession) -> None:
-    """Compiling Spark's planner leaves hundreds of megabytes freed, but not returned to the system."""
-    jvm = spark._jvm
-    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
-    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
-    arguments[1] = "systemTrimNativeHeap"
-    # The class behind the JVM's management beans is closed to Py4J, so the call goes through its public interface.
-    methods = jvm.Class.forName("javax.management.MBeanServerConnection").getMethods()
-    invoke = next(method for method in methods if method.getName() == "invoke")
-    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
