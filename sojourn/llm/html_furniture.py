@@ -1,7 +1,7 @@
 """What a page's own markup says is not its article.
 
 Tags and roles such as ``nav`` mean what they say. Class names and ids only hint at it: ``side-effects`` and
-``tag-cookies`` hold the same words as ``side-bar`` and ``cookie-notice``. So a name rules an element out only
+``related-work`` hold the same words as ``side-bar`` and ``related-posts``. So a name rules an element out only
 if it says nothing else and the element isn't the page's main text. Otherwise it merely casts doubt.
 """
 
@@ -11,7 +11,7 @@ from enum import IntEnum
 from itertools import accumulate
 from string import digits
 
-from sojourn.llm.html_lines import HEADINGS, Element, Page
+from sojourn.llm.html_lines import HEADINGS, PAGE_TAGS, Element, Page
 
 # Elements and ARIA roles of page furniture.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -30,12 +30,15 @@ FURNITURE_WORDS = COMMENT_WORDS | {
 }
 LAYOUT_WORDS = {
     *("area", "article", "articles", "bar", "block", "body", "bottom", "box", "buttons", "col", "column"),
-    *("container", "content", "form", "global", "icons", "inline", "inner", "item", "items", "js", "left"),
+    *("container", "content", "cta", "form", "global", "icons", "inline", "inner", "item", "items", "js", "left"),
     *("links", "list", "main", "mobile", "outer", "page", "panel", "post", "posts", "primary", "right"),
     *("secondary", "section", "site", "slot", "sticky", "stories", "text", "thread", "top", "unit", "wrap"),
     "wrapper",
 }
 
+# Words with which a name says what an element has or is about, rather than what it is.
+ABOUT_WORDS = {"category", "has", "no", "tag", "topic", "with", "without"}
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 
 
@@ -46,34 +49,44 @@ class _Evidence(IntEnum):
 def furniture_of(page: Page) -> tuple[set[Element], set[Element]]:
     """The elements that are furniture, and those that are in doubt, each with all that they enclose.
 
-    Nothing counts against a wrapper around both a headline and most of the text, such as a form around the
-    whole page. A header inside an article keeps its headings.
+    Nothing counts against a wrapper around both a headline and most of the text, or around a heading and all of
+    it, such as a form around the whole page. The header of an article or section keeps its headings.
     """
     headlines = _Totals(line.element.tag == "h1" for line in page.lines)
+    headings = _Totals(line.element.tag in HEADINGS for line in page.lines)
+    menus = _Totals(line.is_link_list for line in page.lines)
     prose = _Totals(line.prose for line in page.lines)
     paragraphs = _Totals(line.prose * (line.element.tag == "p") for line in page.lines)
-    furniture, doubtful, in_article_header = set(), set(), set()
-    for element in page.elements:
+
+    def is_wrapper(element: Element) -> bool:
+        is_headed = headlines.share(element) and (element.is_article or prose.share(element) > 0.5)
+        return element.tag != "header" and bool(is_headed or headings.share(element) and prose.share(element) == 1)
+
+    def is_inner_header(element: Element) -> bool:
         parent = element.parent
+        is_header = element.tag == "header" or headlines.share(element) or "header" in _words(element.classes)
+        return bool(is_header and (parent.article or parent.tag not in PAGE_TAGS and not menus.share(parent)))
+
+    furniture, doubtful, in_inner_header = set(), set(), set()
+    for element in page.elements:
+        parent, evidence = element.parent, _evidence(page, element)
+        is_marked = _is_declared(element) or evidence
         if parent in furniture:
             furniture.add(element)
-            if parent in in_article_header and not _is_declared(element) and not _evidence(page, element):
-                in_article_header.add(element)
-        elif element.lines and element.tag not in ("", "html", "body", "main", *HEADINGS):
-            is_headed, evidence = headlines.inside(element) > 0, _evidence(page, element)
-            if is_headed and element.tag != "header" and (element.is_article or prose.mostly_inside(element)):
-                continue
-            if paragraphs.mostly_inside(element) and evidence != _Evidence.COMMENTS:
+            if parent in in_inner_header and not is_marked:
+                in_inner_header.add(element)
+        elif is_marked and element.tag not in (*PAGE_TAGS, "main", *HEADINGS) and not is_wrapper(element):
+            if paragraphs.share(element) > 0.5 and evidence != _Evidence.COMMENTS:
                 evidence = _Evidence.DOUBT if evidence == _Evidence.NAME else _Evidence.NONE
             if _is_declared(element) or evidence > _Evidence.DOUBT:
                 furniture.add(element)
-                if parent.article and (is_headed or element.tag == "header"):
-                    in_article_header.add(element)
-            elif evidence and not (element.is_article or is_headed):
+                if is_inner_header(element):
+                    in_inner_header.add(element)
+            elif evidence and not (element.is_article or headlines.share(element)):
                 doubtful.add(element)
         if parent in doubtful:
             doubtful.add(element)
-    return furniture - {element for element in in_article_header if element.tag in HEADINGS}, doubtful
+    return furniture - {element for element in in_inner_header if element.tag in HEADINGS}, doubtful
 
 
 class _Totals:
@@ -82,11 +95,9 @@ class _Totals:
     def __init__(self, per_line: Iterable[int]):
         self._sums = list(accumulate(per_line, initial=0))
 
-    def inside(self, element: Element) -> int:
-        return self._sums[element.end_line] - self._sums[element.first_line]
-
-    def mostly_inside(self, element: Element) -> bool:
-        return 2 * self.inside(element) > self._sums[-1]
+    def share(self, element: Element) -> float:
+        """The part of the page's total that lies inside ``element``."""
+        return (self._sums[element.end_line] - self._sums[element.first_line]) / (self._sums[-1] or 1)
 
 
 def _is_declared(element: Element) -> bool:
@@ -95,23 +106,23 @@ def _is_declared(element: Element) -> bool:
 
 def _evidence(page: Page, element: Element) -> _Evidence:
     """The strongest of an element's names. An id that repeats its heading names a topic, unless that is comments."""
-    by_id = _evidence_of_name(element.id)
-    if by_id not in (_Evidence.NONE, _Evidence.COMMENTS) and element.lines:
-        first = page.lines[element.first_line]
-        if first.element.tag in HEADINGS and _words(first.text) == _words(element.id):
-            by_id = _Evidence.NONE
-    return max([by_id, *map(_evidence_of_name, element.classes.split())])
+    names = element.classes.split()
+    if element.id and element.lines:
+        first, words = page.lines[element.first_line], _words(element.id)
+        is_topic = first.element.tag in HEADINGS and _words(first.text) == words and not set(words) <= COMMENT_WORDS
+        names += [] if is_topic else [element.id]
+    return max(map(_evidence_of_name, names), default=_Evidence.NONE)
 
 
 def _evidence_of_name(name: str) -> _Evidence:
-    """``ad2`` and ``cookieNotice`` are names of furniture. A hash such as ``c4ad91`` and ``has-sidebar`` aren't."""
-    words = _words(name)
-    if not words & FURNITURE_WORDS or words & {"has", "no", "with", "without"}:
+    """``ad2``, ``cookieNotice`` and ``user-comments`` name furniture, but not ``c4ad91`` or ``has-sidebar``."""
+    words = [word for word in _words(name) if word not in LAYOUT_WORDS]
+    if FURNITURE_WORDS.isdisjoint(words) or not ABOUT_WORDS.isdisjoint(words):
         return _Evidence.NONE
-    if words - FURNITURE_WORDS - LAYOUT_WORDS:
-        return _Evidence.DOUBT
-    return _Evidence.COMMENTS if words & COMMENT_WORDS else _Evidence.NAME
+    if words[-1] in COMMENT_WORDS:
+        return _Evidence.COMMENTS
+    return _Evidence.NAME if FURNITURE_WORDS.issuperset(words) else _Evidence.DOUBT
 
 
-def _words(name: str) -> set[str]:
-    return {word.lower().rstrip(digits) for word in _NAME_WORD.findall(name)} - {""}
+def _words(name: str) -> list[str]:
+    return [stem for word in _NAME_WORD.findall(name) if (stem := word.lower().rstrip(digits))]

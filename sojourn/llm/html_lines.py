@@ -22,11 +22,14 @@ UNSEEN = {
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
+# The elements around a whole page. The first, without a tag, is always there.
+PAGE_TAGS = ("", "html", "body")
+
 # Elements that are part of running text, rather than boxes of a layout.
 TEXT_BLOCKS = {
     *HEADINGS,
-    *("address", "blockquote", "dd", "dl", "dt", "figcaption", "figure", "header", "hgroup"),
-    *("li", "ol", "p", "pre", "ul"),
+    *("address", "blockquote", "dd", "details", "dl", "dt", "figcaption", "figure", "header", "hgroup"),
+    *("li", "ol", "p", "pre", "summary", "ul"),
 }
 
 # The open elements that a start tag ends by itself, besides a paragraph.
@@ -196,4 +199,4 @@ class _LineReader(HTMLParser):
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """A hidden body is only waiting for a script to show it."""
     is_marked = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    return is_marked and tag not in ("html", "body")
+    return is_marked and tag not in PAGE_TAGS

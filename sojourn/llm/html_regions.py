@@ -5,11 +5,12 @@ which grows outwards by the regions that belong to it. Sparse lines never bring
 only come along with the regions around them, as headings, captions and short paragraphs do.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import groupby, pairwise, takewhile
+from functools import cache
+from itertools import accumulate, groupby, pairwise, takewhile
 
-from sojourn.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, Page
+from sojourn.llm.html_lines import HEADINGS, PAGE_TAGS, TEXT_BLOCKS, Element, Line, Page
 
 # How much more dense text weighs inside an article element, and again right under the page's headline.
 LANDMARK_WEIGHT = 8
@@ -56,6 +57,7 @@ class _Article:
     def __init__(self, page: Page, weights: list[int], furniture: set[Element], doubtful: set[Element]):
         self.page, self.weights, self.furniture, self.doubtful = page, weights, furniture, doubtful
         self.holders = _holders(page)
+        self._link_lists = list(accumulate((line.is_link_list for line in page.lines), initial=0))
         self.headline = self._headline()
         self.home = self._home()
         self.style = page.lines[max(self.home.lines, key=weights.__getitem__)].element.kind
@@ -75,7 +77,9 @@ class _Article:
             kept.add(self.headline)
 
         lines, unwanted = self.page.lines, self.furniture | self._inserts()
-        return [n for n in sorted(kept) if lines[n].element not in unwanted and not lines[n].is_link_list]
+        is_menu = cache(self._is_menu)
+        kept = [number for number in sorted(kept) if lines[number].element not in unwanted]
+        return [number for number in kept if not (lines[number].is_link_list and is_menu(_list_of(lines[number])))]
 
     def _grown(self) -> list[_Region]:
         """The core, and the regions that belong to it, found outwards in both directions."""
@@ -98,36 +102,51 @@ class _Article:
         return chosen
 
     def _belongs(self, region: _Region, is_cut_off: bool, weight_so_far: int, is_above: bool) -> bool:
-        lines, first = self.page.lines, next(filter(self._is_prose, region.lines), None)
+        """Any prose in the frame does. Beyond that a region has to look like the article going on."""
+        lines, part, first = self.page.lines, region.part, next(filter(self._is_prose, region.lines), None)
         if first is None or first in self.frame:
             return first is not None
-        if self.home.tag == "article" or region.part in self.doubtful:
-            return False
         if self.headline is not None and first < self.headline < self.home.end_line:
             return False
+        if self._continues_home(self.holders[first]):
+            return True
+
         in_paragraphs = lines[first].element.tag in TEXT_BLOCKS
         weight = sum(self.weights[number] for number in region.lines if not _is_marked_up(lines[number]))
         is_substantial = weight >= PARAGRAPH_CHARACTERS or in_paragraphs and weight > weight_so_far
-        if region.part is self.home:
+        if part is self.home:
             return not is_cut_off or is_substantial
-        if self._continues_home(self.holders[first]):
-            return True
-        is_signed = first - 1 in region.part.lines and self._is_label(first - 1)
-        is_lead = is_above and in_paragraphs and self.headline is not None and self.headline < first
-        return not (is_cut_off or is_signed) and (is_substantial or is_lead)
+        is_signed = first - 1 in part.lines and self._is_label(first - 1)
+        if is_cut_off or is_signed or part in self.doubtful and part.tag != "section":
+            return False
+        is_lead = in_paragraphs and is_above and self._has_headline(range(first))
+        if self.home.tag == "article":
+            return is_lead
+        is_titled = lines[part.first_line].element.tag in HEADINGS and not self._has_headline(self.frame)
+        is_section = is_titled or part.tag == "section" or part.article is self.home.article is not None
+        return is_substantial or is_lead or in_paragraphs and is_section and not self._has_links(part.lines)
 
     def _continues_home(self, holder: Element) -> bool:
         """Whether an article that is split over several containers of one kind goes on in ``holder``."""
         home = self.home
-        is_alike = holder.kind == home.kind and bool(home.classes or home.tag == "section" or len(home.lines) == 1)
-        return is_alike and not any(self.page.lines[number].is_link_list for number in holder.lines)
+        if home.tag == "article":
+            may_be_split = self._has_headline(range(home.parent.first_line, home.first_line))
+        else:
+            may_be_split = bool(home.classes) or home.tag == "section" or len(home.lines) == 1
+        return may_be_split and holder is not home and holder.kind == home.kind and not self._has_links(holder.lines)
+
+    def _has_headline(self, lines: range) -> bool:
+        return self.headline is not None and self.headline in lines
+
+    def _has_links(self, lines: range) -> bool:
+        return self._link_lists[lines.stop] > self._link_lists[lines.start]
 
     def _inserts(self) -> set[Element]:
         """The boxes that interrupt an article, and their parts: those in doubt or with links, but without prose."""
-        lines, with_prose, with_links, inserts = self.page.lines, set(), set(), set()
+        lines, with_prose, with_links, inserts = self.page.lines, set(), set(), self._remarks()
         for number, line in enumerate(lines):
             is_written_out = line.element.tag in TEXT_BLOCKS or line.element not in self.doubtful
-            if is_written_out and self._is_prose(number) or number == self.headline:
+            if is_written_out and self._is_prose(number) and line.element not in inserts or number == self.headline:
                 with_prose.add(line.element)
             if line.is_link_list and line.element not in self.furniture:
                 with_links.add(line.element)
@@ -143,6 +162,28 @@ class _Article:
                 inserts.add(element)
         return inserts
 
+    def _remarks(self) -> set[Element]:
+        """Comments and teasers that end the frame, and their parts: boxes of one kind that each open with a link."""
+        series, remarks = defaultdict(list), set()
+        for element in self.page.elements:
+            is_box = element.tag in ("article", "div", "li") and len(element.lines) > 1
+            if is_box and element.first_line > self.home.first_line and element.kind != self.home.kind:
+                series[element.parent, element.kind] += [element] * self.page.lines[element.first_line].is_link_list
+        prose = [number for number in self.frame if self._is_prose(number)]
+        for boxes in series.values():
+            if len(boxes) > 1 and prose and prose[0] < boxes[0].first_line and prose[-1] < boxes[-1].end_line:
+                remarks.update(box for box in boxes if self.home.first_line not in box.lines)
+        for element in self.page.elements:
+            if element.parent in remarks:
+                remarks.add(element)
+        return remarks
+
+    def _is_menu(self, items: Element | None) -> bool:
+        """Whether a line of links is navigation, rather than one of some ``items`` that are mostly text."""
+        if items is None or items.first_line <= self.home.first_line and self.home.end_line <= items.end_line:
+            return True
+        return sum(self.page.lines[n].linked - self.page.lines[n].prose for n in items.lines) > 0
+
     def _is_prose(self, number: int) -> bool:
         is_heading = self.page.lines[number].element.tag in HEADINGS
         return self.weights[number] > 0 and not is_heading and not self._is_label(number)
@@ -196,17 +237,24 @@ class _Article:
         return max(scores, key=scores.get)
 
     def _frame(self) -> range:
-        """An ``article`` or ``main`` element, a wrapper that opens with the headline, or a home without a menu."""
-        wrapper, headline = self.home, -1 if self.headline is None else self.headline
-        while not wrapper.is_article and wrapper.parent and headline not in wrapper.lines:
+        """An ``article`` or ``main`` element, or a wrapper that opens with the headline or adds no menu to home."""
+
+        def is_page(element: Element) -> bool:
+            first = self.page.lines[element.first_line]
+            return element.tag in PAGE_TAGS or first.is_link_list or first.element in self.furniture
+
+        wrapper = self.home
+        while not wrapper.is_article and wrapper.parent and not self._has_headline(wrapper.lines):
             wrapper = wrapper.parent
-        if wrapper.is_article:
+        if wrapper.is_article or self._has_headline(wrapper.lines[:LINES_UNDER_HEADLINE]) and not is_page(wrapper):
             return wrapper.lines
-        for element in [wrapper] * (0 <= headline - wrapper.first_line < LINES_UNDER_HEADLINE) + [self.home]:
-            first = self.page.lines[element.first_line]
-            if element.tag not in ("", "html", "body") and not (first.is_link_list or first.element in self.furniture):
-                return element.lines
-        return range(0)
+
+        frame, wrapper = range(0), self.home
+        while not is_page(wrapper) and not (frame and wrapper.tag == "tr"):
+            if frame and any(map(self._has_links, _without(wrapper.lines, frame))):
+                break
+            frame, wrapper = wrapper.lines, wrapper.parent
+        return frame
 
     def _parts(self) -> list[Element]:
         around, element = set(), self.home
@@ -215,11 +263,20 @@ class _Article:
             element = element.parent
         parts = {}
         for element in self.page.elements:
-            is_box = element.parent in around and element.tag not in TEXT_BLOCKS
+            is_box = element.parent in around and element.tag not in TEXT_BLOCKS and element.tag != "table"
             parts[element] = element if element in around or is_box else parts[element.parent]
         return [parts[line.element] for line in self.page.lines]
 
 
+def _without(outer: range, inner: range) -> tuple[range, range]:
+    return range(outer.start, inner.start), range(inner.stop, outer.stop)
+
+
+def _list_of(line: Line) -> Element | None:
+    """The list or table row of which a line is an item."""
+    return line.element.parent if line.element.tag in ("dd", "dt", "li", "td", "th") else None
+
+
 def _is_marked_up(line: Line) -> bool:
     return line.tags > max(PLAIN_TAGS, len(line.text) / PLAIN_TAGS)
 

@@ -72,6 +72,21 @@ WHOLE_ARTICLES = {
         <div><div><div>HEAD</div><div>LONG</div><div>SHORT</div><div>LONG</div></div></div>LINKS""",
     "more junk than text": """<div><p>CLOUD<p>CLOUD<p>CLOUD<p>CLOUD<p>CLOUD</p>LINKS</div><div><p>LONG<p>LONG</div>""",
     "note among links": """<div><h1>HEAD</h1><p>LONG<p>LONG</p><div>LINKS<p>or see</p>LINKS</div></div>""",
+    "linked items": """<article><p>LONG<ul><li><a href=x>HEAD</a><li>LONG</ul>LINKS
+        <table><tr><td><a href=x>HEAD</a><td>LONG</table></article>""",
+    "remarks in the wrapper": """<div><h1>HEAD</h1><p>LONG<p>LONG</p><div><h3>JUNK</h3>
+        <div><a href=u>Ann</a><p>JUNK JUNK JUNK</div><div><a href=u>Bo</a><p>JUNK JUNK JUNK</div></div></div>""",
+    "parts without a headline": """<div>LINKS</div>
+        <div><h2>HEAD</h2><div><p>SHORT</div><div class=b><p>LONG<p>LONG</div><div><p>SHORT</div></div>LINKS JUNK""",
+    "sections in the body": """<nav>LINKS</nav><h1>HEAD</h1><section><p>LONG</section>
+        <section id=comments-on-method><h2>HEAD</h2><p>LONG</section><div><h2>HEAD</h2><p>LONG</div><div>JUNK</div>""",
+    "two article elements": """<main><h1>HEAD</h1><article><p>LONG</article><article><p>LONG</article></main>""",
+    "details and tables": """LINKS<h1>HEAD</h1><p>LONG</p><details><summary>HEAD</summary><p>SHORT</details>
+        <table><tr><td>HEAD<td>HEAD</table>LINKS""",
+    "header of a post": """<nav>LINKS</nav><div><div class=post-header><h1>HEAD</h1><p>JUNK</div><p>LONG</div>""",
+    "form without a headline": """<form><div>LINKS</div><div><h2>HEAD</h2><p>LONG<p>LONG</div></form>""",
+    "parts of main": """<main><div><h1>HEAD</h1><p>LONG</div><div class=b><p>SHORT<p>SHORT</div>
+        <div class=reader-comments><p>JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK</div></main>""",
     "signed remarks": """<div><h1>HEAD</h1><p>LONG</div>
         <div><div><div>Ann</div><p>JUNK JUNK JUNK</div><div><div>Bo</div><p>JUNK JUNK JUNK</div></div>""",
 }
@@ -139,6 +154,7 @@ def test_smoothing_carries_a_short_line_among_long_ones():
 
 
 _MARKUP = "<p> </p> <div> </div> <h1> <article> <header> <a\thref=x> <i\thidden> <svg> <li> <![ <!-- &# < a".split(" ")
+_MARKUP += ["</a>", "</h1>", "</article>", "<main>", "<td>", "<table>", "<div class=ad>", "<p id=my-ad>", "word " * 60]
 
 
 @given(st.lists(st.sampled_from(_MARKUP)))
