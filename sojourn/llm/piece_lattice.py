@@ -33,6 +33,9 @@ UNKNOWN_PENALTY = 10.0
 # eight hexadecimal digits. A symbol is a piece id, or else ``MAX_PIECES`` plus an unknown character's code point.
 _SYMBOL_BITS, _CODE_BITS = 24, 32
 
+# A piece's last *merge* is one number too: its turn, and below that how far its edge is from that of its left part.
+_TURN_SHIFT = 40
+
 # Substrings are taken from stretches of so many characters, and the fold tidies up after so many edges.
 _STRETCH = 64
 _EDGES_PER_LAP = 256
@@ -73,31 +76,34 @@ class _EarliestMerges:
 
         # A piece is formed when the latest of its merges is due. Of equal ones the leftmost is due first, so
         # places count from the end of the contested part: this piece's left one, or as a rival its right one.
-        facts = {}
+        to_left, turns, rival_turns = {}, {}, {}
         for text, merges in built.items():
             if merges:
-                (score, _, joint), code = merges[-1], _code(model, text)
+                (score, _, joint), piece_id = merges[-1], model.pieces[text][0]
                 lack, place = max((-own_score, start) for own_score, start, _ in merges)
-                to_left = (len(text) - joint << _CODE_BITS) + code - _code(model, text[:joint])
-                turns = (lack, place - joint, -score), (lack, place - len(text), -score)
-                facts[model.pieces[text][0]] = to_left, code - _code(model, text[joint:]), *turns
-        ranks = {turn: rank for rank, turn in enumerate(sorted({turn for own in facts.values() for turn in own[2:]}))}
-        rows = {piece_id: (*own[:2], *map(ranks.get, own[2:])) for piece_id, own in facts.items()}
-        columns = zip(*(rows.get(piece_id, (0, 0, 0, 0)) for piece_id in range(len(model.surfaces))))
-        self._to_left, self._to_right, self._turn, self._rival_turn = (_table(own, "long") for own in columns)
+                to_left[piece_id] = (len(text) - joint << _CODE_BITS) + _code(model, text) - _code(model, text[:joint])
+                turns[piece_id] = lack, place - joint, -score
+                rival_turns[piece_id] = lack, place - len(text), -score
+        ranks = {turn: rank for rank, turn in enumerate(sorted({*turns.values(), *rival_turns.values()}))}
+        ids = range(len(model.surfaces))
+        self._merges = _table((ranks[turns[i]] << _TURN_SHIFT | to_left[i] if i in turns else 0 for i in ids), "long")
+        self._rival_turns = _table((ranks[rival_turns[i]] if i in turns else 0 for i in ids), "int")
 
     def edge_of(self, leader: Column) -> Column:
         return leader
 
     def relaxed(self, leaders: Column, edge: Column) -> Column:
-        def is_in_time(left_place: Column) -> Column:
-            rival = leaders[left_place]
-            comes_first = self._turn[_symbol(edge)] < self._rival_turn[_symbol(rival)]
-            return (left_place > 0) & ((_size(rival) == 1) | comes_first)
-
-        right_leads = F.element_at(leaders, -1) == edge - self._to_right[_symbol(edge)]
-        left_place = F.array_position(leaders, edge - self._to_left[_symbol(edge)])
-        takes_lead = (_size(edge) == 1) | right_leads & F.exists(F.array(left_place), is_in_time)
+        def takes_place(merge: Column) -> Column:
+            def is_in_time(left_place: Column) -> Column:
+                rival = leaders[left_place]
+                comes_first = F.shiftright(merge, _TURN_SHIFT) < self._rival_turns[_symbol(rival)]
+                return (left_place > 0) & ((_size(rival) == 1) | comes_first)
+
+            to_left = merge.bitwiseAND((1 << _TURN_SHIFT) - 1)
+            right_leads = _size(F.element_at(leaders, -1)) == _end(to_left)
+            return right_leads & F.exists(F.array(F.array_position(leaders, edge - to_left)), is_in_time)
+
+        takes_lead = (_size(edge) == 1) | F.exists(F.array(self._merges[_symbol(edge)]), takes_place)
         return F.when(takes_lead, F.concat(leaders, F.array(edge))).otherwise(leaders)
 
 

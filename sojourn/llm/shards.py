@@ -133,7 +133,7 @@ class Shards:
 
         It gets ``shard``, ``row_id``, ``doc_id`` and ``text`` by ascending row id, with null text as empty.
         """
-        return self._texts().groupBy("shard").applyInArrow(lambda shard: function(in_row_order(shard)), schema)
+        return self._texts().groupBy("shard").applyInArrow(lambda shard: _applied(function, shard), schema)
 
     def map_with(
         self,
@@ -144,7 +144,7 @@ class Shards:
     ) -> DataFrame:
         """Like ``map``, with any ``further`` stored columns and the rows of ``answers`` for the same ``shard``."""
         together = self._texts(*further).groupBy("shard").cogroup(answers.groupBy("shard"))
-        return together.applyInArrow(lambda shard, own: function(in_row_order(shard), own), schema)
+        return together.applyInArrow(lambda shard, own: _applied(function, shard, own), schema)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents with all their columns, less the rows whose ``row_id`` is in ``dropped``."""
@@ -159,3 +159,10 @@ class Shards:
         return self.table.selectExpr(
             "shard", "row_id", "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *further
         )
+
+
+def _applied(function: Callable[..., pa.Table], shard: pa.Table, *answers: pa.Table) -> pa.Table:
+    """Arrow would keep the peak of a shard's temporary memory for as long as the worker lives."""
+    result = function(in_row_order(shard), *answers)
+    pa.default_memory_pool().release_unused()
+    return result
