@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from sojourn.llm.witnesses import Frontier, Witness
 from sojourn.operators.scaling import splittable, with_positions
-from sojourn.scratch import Workspace, workspace
+from sojourn.scratch import Workspace, workspace, written
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -115,8 +115,8 @@ class Manifest:
         Of several rows with a leaf's ``doc_id``, an unchanged one counts. Without any, ``folded_root`` is
         null and the leaf isn't verified. See ``unlisted`` for the rows that the manifest doesn't know.
         """
-        claims = docs.select(F.struct("doc_id").alias("id"), self._leaf_digest().alias("node")).distinct()
-        unchanged = splittable(claims, "id").withColumn("claimed", F.col("node"))
+        claims = written(docs.select(F.struct("doc_id").alias("id"), self._leaf_digest().alias("node")))
+        unchanged = splittable(claims.distinct(), "id").withColumn("claimed", F.col("node"))
         changed = splittable(claims.groupBy("id").agg(F.min("node").alias("other")), "id")
         leaves = self._table("leaves").withColumn("id", F.struct("doc_id"))
         leaves = leaves.join(unchanged.hint("merge"), ["id", "node"], "left").join(changed.hint("merge"), "id", "left")
