@@ -38,7 +38,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
 def format_conversations(rows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Like ``format_reply_trees``, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Each row replies to the one before it in ``turn_order``, so a repeated row is a turn each time.
+    Each row replies to the one before it in ``turn_order``, so a repeated row is a turn each time. A
+    conversation becomes one value, which has to fit into a task.
     """
     messages = messages_of(rows, "turn")
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*turn_order()))
@@ -51,7 +52,7 @@ def _chosen_turns(trees: DataFrame, branches: int) -> DataFrame:
     """The ``best_paths`` with the ``content`` of each message."""
     message = F.struct("conv_id", "message_id").alias("message")
     with staged(trees) as stored:
-        paths = best_paths(stored, branches).select("*", message)
+        paths = best_paths(stored, branches).select("*", message).hint("merge")
         return written(paths.join(stored.select(message, "content"), "message").drop("message", "message_id"))
 
 

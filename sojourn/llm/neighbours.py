@@ -11,6 +11,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next``, the row with the next smaller ``doc_id``, or for the smallest that with the greatest.
 
     Rows are shuffled once, into ranges of ids. The greatest row of each range also visits the range above.
+    Every row gets one result. Rows with one id follow each other in any order, and one without an id is paired
+    with some other row, or with null if no row has an id.
     """
     ranges = 8 * shuffle_partitions(docs.sparkSession)
     fractions = constant([i / ranges for i in range(1, ranges)], "array<double>")

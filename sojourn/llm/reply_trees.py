@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from sojourn.scratch import Workspace, workspace, written
 
+# A table of jumps is broadcast only if it was counted to have no more rows than this.
+BROADCAST_JUMPS = 100_000
+
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the paths with the greatest sums of ``score``, so many ``branches`` per conversation.
@@ -30,9 +33,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
     with workspace(messages.sparkSession) as work:
         nodes = messages.select(_node("message_id").alias("node"), parent.alias("above"), score.alias("score"))
-        nodes = work.written(nodes)
+        nodes = work.written(nodes).hint("merge")
         *jumps, circling = _jumps(nodes, work)
-        leaves = nodes.join(nodes.selectExpr("above AS node").union(circling.select("node")).distinct(), "node", "anti")
+        leaves = nodes.join(nodes.selectExpr("above AS node").distinct(), "node", "anti").join(circling, "node", "anti")
 
         paths = leaves.selectExpr("node AS leaf", "node", "score AS path_score", "0L AS depth")
         for level, table in reversed(list(enumerate(jumps))):
@@ -66,8 +69,8 @@ def _jumps(nodes: DataFrame, work: Workspace) -> list[DataFrame]:
     table = work.written(nodes.drop("score").join(nodes.selectExpr("node AS above", "score AS gain"), "above"))
     tables, sizes = [table], [None, table.count()]
     while sizes[-1] not in (0, sizes[-2]):
-        further = table.selectExpr("node AS above", "above AS top", "gain AS more")
+        further = table.selectExpr("node AS above", "above AS top", "gain AS more").hint("merge")
         table = work.written(table.join(further, "above").selectExpr("node", "top AS above", "gain + more AS gain"))
         tables.append(table)
         sizes.append(table.count())
-    return tables
+    return [own.hint("broadcast" if size <= BROADCAST_JUMPS else "merge") for own, size in zip(tables, sizes[1:])]
