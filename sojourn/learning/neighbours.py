@@ -20,6 +20,9 @@ from sojourn.scratch import checkpointed, written
 
 CELL_RUNS = 1_024
 
+# A cell that more runs reach into is searched by several tasks, each with a copy of its members.
+SEEKERS_PER_TASK = 65_536
+
 # How many distances a task holds at a time.
 _DISTANCES_AT_ONCE = 1 << 22
 
@@ -125,9 +128,13 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
             .append_column("distances", pa.array(distances, pa.list_(pa.float64())))
         )
 
+    parts = seekers.groupBy("cell").agg(F.ceil(F.count("*") / SEEKERS_PER_TASK).alias("parts")).where("parts > 1")
     rows = seekers.withColumn("seeks", F.lit(True)).union(members.withColumn("seeks", F.lit(False)))
+    own_or_all = "IF(seeks, array(pmod(xxhash64(run_id), nvl(parts, 1))), sequence(0, nvl(parts, 1) - 1))"
+    rows = join_lookup(rows, parts, ["cell"], hash_salt("run_id"), "left")
+    rows = rows.withColumn("part", F.explode(F.expr(own_or_all)))
     schema = "run_id long, profile array<double>, others array<long>, distances array<double>"
-    return spread(rows, "cell").groupBy("cell").applyInArrow(search_cell, schema)
+    return spread(rows, "cell", "part").groupBy("cell", "part").applyInArrow(search_cell, schema)
 
 
 def _nearest_among(seekers: pa.Table, others: pa.Table, count: int) -> Iterator[tuple]:

@@ -54,6 +54,7 @@ def test_similar_runs_are_within_their_stretch(spark, request, folder):
 @pytest.mark.parametrize("size", [0, 1, 4, 600])
 def test_the_neighbour_search_is_exact_across_tiny_cells_and_crowds(spark, monkeypatch, size):
     monkeypatch.setattr(neighbours, "CELL_RUNS", 8)
+    monkeypatch.setattr(neighbours, "SEEKERS_PER_TASK", 30)
     points = np.random.default_rng(1).dirichlet([0.3] * 4, size).round(2)
     points[: size // 3] = [1, 0, 0, 0]
     result = neighbours.nearest_runs(table(spark, PROFILES, enumerate(points.tolist())))
