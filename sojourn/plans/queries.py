@@ -17,6 +17,7 @@ from sojourn.plans.dwell_report import (
 from sojourn.plans.landing import SAMPLES, merge_samples
 from sojourn.plans.publishing import INTERVALS, SUMMARIES, ResultTables
 from sojourn.plans.refresh import refresh_summaries, switch_rules
+from sojourn.plans.unclosed import provisional_dwell
 from sojourn.plans.wide_frames import full_frames, wide_frames
 from sojourn.rules import STANDARD_CATEGORIES, Category
 from sojourn.scratch import new_scratch_path
@@ -53,6 +54,12 @@ def dwell_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report_from_readings(tables.readings, tables.metadata, tables.rules(), targets)
 
 
+def unclosed_run_dwell(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each condition has held so far in the runs that have a start but no end."""
+    tables = PlantTables(spark, sf_dir)
+    return provisional_dwell(tables.readings, tables.metadata, tables.rules())
+
+
 def plant4_dwell_report(
     spark: SparkSession,
     sf_dir: str,

@@ -1,6 +1,7 @@
 """Runs that were left open cost as much as their logged days, and give the same results as closed ones."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from sojourn import RawTree, ResultTables, find_intervals
@@ -10,6 +11,7 @@ from sojourn.operators.runs import PROBES_PER_RUN, day_ranges, logged_run_days,
 from sojourn.plans.dwell_report import report_from_raw_data
 from sojourn.plans.publishing import SUMMARIES
 from sojourn.plans.refresh import refresh_summaries
+from sojourn.plans.unclosed import provisional_dwell
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sources.inventory import audit_files
 from sojourn.streaming.live_tables import received_lines
@@ -76,3 +78,15 @@ def test_a_late_sample_revises_open_runs_from_their_logged_days(spark, tmp_path)
     unit = one_unit(spark, *[(0, FOR_EVER)] * OPEN_RUNS)
     refresh_summaries(received, table(spark, "sensor_readings", lines[-1:]), unit, rules("D_TI"), summaries)
     assert_rows(summaries.read().groupBy("duration_s").count(), [(6, OPEN_RUNS)])
+
+
+def test_a_run_without_an_end_lasts_until_the_next_one_starts_or_for_ever(spark):
+    spans = [(0, None), (0, at(9)), (5, None), (500 * DAY, None), (-9, at(-8))]
+    runs = [(run_id, "101", at(start), end, None) for run_id, (start, end) in enumerate(spans, start=1)]
+    runs += [(6, "101", None, None, None), (7, "999", at(1), None, None)]
+    unit = replace(one_unit(spark), production_runs=table(spark, "production_runs", runs))
+    lines = [row for start in (*LOGGED, 300 * DAY) for row in readings_of_day(start)]
+    assert_rows(
+        provisional_dwell(table(spark, "sensor_readings", lines), unit, rules("D_TI")).drop("code", "op_start"),
+        [(1, at(5), 1, "D_TI", 1, 2), (3, at(500 * DAY), 3, "D_TI", 3, 7), (4, None, 0, None, 0, 0)],
+    )
