@@ -16,6 +16,7 @@ from sojourn.plans.landing import LandingZone, of_own_plant
 from sojourn.plans.ledger import LEDGER, advance_ledger, still_open
 from sojourn.plans.publishing import ResultTables
 from sojourn.rules import Rule, RuleFileError
+from sojourn.scratch import scratch_scope
 from sojourn.session import build_session
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import on_days
@@ -98,7 +99,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    LandingZone.in_folder(spark, options.into).land(_raw_tree(spark, options, options.since).day_lines())
+    with scratch_scope(spark):
+        LandingZone.in_folder(spark, options.into).land(_raw_tree(spark, options, options.since).day_lines())
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,6 +18,11 @@ def raw_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_files(tables.raw_data, tables["production_runs"], tables["equipment"])
 
 
+def time_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every raw file and archive member, the time format that its lines elect, and whether that is clear."""
+    return PlantTables(spark, sf_dir).raw_data.file_formats()
+
+
 def folder_archive_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a day's archive holds the same lines as its folder, before the folder is given up."""
     return compare_folders_with_archives(PlantTables(spark, sf_dir).raw_data)

@@ -19,12 +19,12 @@ from sojourn.plans.landing import LandingZone
 from sojourn.plans.publishing import INTERVALS
 from sojourn.plans.refresh import refresh_summaries
 from sojourn.rules import Rule
-from sojourn.scratch import checkpointed
+from sojourn.scratch import checkpointed, scratch_scope
 from sojourn.sinks.append_table import AppendTable
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
 from sojourn.sources.metadata import Metadata
-from sojourn.sources.raw_data import PackedRawData, empty_archives
+from sojourn.sources.raw_data import PackedRawData, TimeFormat, empty_archives
 from sojourn.sources.tables import SCHEMAS
 from sojourn.streaming.feeds import FILES_PER_BATCH, Progress, archive_feed
 
@@ -49,12 +49,17 @@ def received_lines(spark: SparkSession, path: str) -> AppendTable:
 
 
 def land_archives(
-    spark: SparkSession, root: str, zone: LandingZone, progress: Progress, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    root: str,
+    zone: LandingZone,
+    progress: Progress,
+    files_per_batch: int = FILES_PER_BATCH,
+    time_format: TimeFormat = None,
 ) -> StreamingQuery:
     """Land the lines of the archives that appear below ``root``. Damaged ones are listed and don't stop it.
 
     Spark reads no row from a file without bytes. Those are found by a listing instead, with every batch
-    and once at the start, in case no batch follows.
+    and once at the start, in case no batch follows. See ``RawData`` for ``time_format``.
     """
 
     def record_empty_archives() -> None:
@@ -64,7 +69,8 @@ def land_archives(
 
     def land(batch: DataFrame) -> None:
         no_files = batch.limit(0).selectExpr("file_path", "'' AS file_text")
-        zone.land(PackedRawData(no_files, batch).archive_lines())
+        with scratch_scope(spark):
+            zone.land(PackedRawData(no_files, batch, time_format).archive_lines())
         record_empty_archives()
 
     record_empty_archives()

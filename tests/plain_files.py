@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from tests.builders import arrow_table
 from tests.support import connect
 
+DATE_LAYOUTS = ("%Y-%m-%d ", "%Y-%m-%dT", "%Y/%m/%d ", "%m/%d/%Y ", "%d/%m/%Y ")
 _LINES = (
     "plant_no int, code string, log_day date, tag_id string, seq bigint, ts timestamp_ntz, "
     "raw_value string"
@@ -60,6 +62,30 @@ def connect_with_lines(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def read_members(folder: str) -> Iterator[tuple[str, tuple[int, str, date], str | None, list[str]]]:
+    """Path, day, tag and lines of each file and archive member that is read. A damaged archive has no tag."""
+    files = []
+    for path, text in _rows(folder, "tag_files"):
+        files.append((path, _day(path.split("/")[:-1]), [(path.split("/")[-1], text)]))
+    for path, content in _rows(folder, "day_archives"):
+        files.append((path, path.endswith(".zip") and _day(path.removesuffix(".zip").split("/")), _members(content)))
+    for path, day, members in files:
+        if day and members is None:
+            yield path, day, None, []
+        for name, text in members or []:
+            if day and name.endswith(".dat"):
+                yield path, day, name.removesuffix(".dat"), text.replace("\r\n", "\n").split("\n")
+
+
+def elect_format(texts: list[str], day: date) -> tuple[int | None, bool, list[datetime | None]]:
+    """Which of the ``DATE_LAYOUTS`` a file's times elect, whether others tie, and the times under the winner."""
+    readings = [[time_in(text, layout) for text in texts] for layout in DATE_LAYOUTS]
+    dates = [[time.date() for time in times if time] for times in readings]
+    winner = max(range(len(dates)), key=lambda number: (len(dates[number]), dates[number].count(day)))
+    is_tied = sum(len(own) == len(dates[winner]) for own in dates) > 1
+    return (winner, is_tied, readings[winner]) if dates[winner] else (None, False, readings[winner])
+
+
 def _rows(folder: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()]
 
@@ -87,14 +113,16 @@ def _lines(day: tuple, file_name: str, text: str) -> list[tuple]:
     for seq, line in enumerate(text.replace("\r\n", "\n").split("\n"), start=1):
         left, comma, right = line.partition(",")
         if line:
-            rows.append((*day, file_name.removesuffix(".dat"), seq, _time(left), right if comma else None))
+            rows.append((*day, file_name.removesuffix(".dat"), seq, time_in(left), right if comma else None))
     return rows
 
 
-def _time(text: str) -> datetime | None:
-    if not re.fullmatch(r"9999-99-99 99:99:99(\.9{1,6})?", re.sub("[0-9]", "9", text)):
+def time_in(text: str, date_layout: str = DATE_LAYOUTS[0]) -> datetime | None:
+    """The time that ``text`` gives if it has exactly this layout."""
+    shape = re.sub("[0-9]", "9", date.max.strftime(date_layout))
+    if not re.fullmatch(rf"{shape}99:99:99(\.9{{1,6}})?", re.sub("[0-9]", "9", text)):
         return None
     try:
-        return datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S")
+        return datetime.strptime(text, date_layout + ("%H:%M:%S.%f" if "." in text else "%H:%M:%S"))
     except ValueError:
         return None

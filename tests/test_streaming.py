@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from sojourn import LandingZone, PlantTables, classify_frames
+from sojourn import LandingZone, PlantTables, TimeFormats, classify_frames
 from sojourn.definitions import definition
 from sojourn.operators.queries import level_hunting
 from sojourn.plans.publishing import INTERVALS, SUMMARIES
@@ -270,6 +270,14 @@ def test_archives_land_as_they_appear(spark, tmp_path):
     assert_rows(zone.damaged_archives.read().select("file_path"), [("p03/101/20240311.zip",)])
 
 
+def test_archives_land_in_the_time_format_of_each_member(spark, tmp_path):
+    zone, progress = LandingZone.in_folder(spark, f"{tmp_path}/landed"), Progress(f"{tmp_path}/progress")
+    archive = zipped([("T.dat", "10/03/2024 00:00:07,1"), ("U.dat", "2024-03-10T00:00:08,1")])
+    root = write_files(tmp_path / "watched", {"p03/101/20240310.zip": archive})
+    live_tables.land_archives(spark, root, zone, progress, time_format=TimeFormats()).awaitTermination()
+    assert_rows(zone.readings.read().select("tag_id", "ts"), [("T", at(7)), ("U", at(8))])
+
+
 def test_a_delivery_of_only_an_empty_archive_is_reported(spark, tmp_path):
     zone, progress = LandingZone.in_folder(spark, f"{tmp_path}/landed"), Progress(f"{tmp_path}/progress")
     root = write_files(tmp_path / "watched", {"p03/101/20240310.zip": b"", "p03/101/stray.zip": b""})

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from sojourn import RawTree, TimeFormats
 from sojourn.functions.time_patterns import parse_strictly
-from sojourn.sources import file_tasks
+from sojourn.sources import file_tasks, queries
 from sojourn.sources.raw_data import PackedRawData, readable, unreadable
 from tests.builders import at, table, write_files, zipped
+from tests.plain_files import elect_format, read_members
 from tests.support import assert_rows
 
 # Files of 10 March 2024: their times, the format that must win, whether others tie, and the times as read.
@@ -70,6 +71,16 @@ def test_doubtful_files_are_listed(raw):
     )
 
 
+def test_the_audit_equals_a_plain_count_of_votes(spark, plant):
+    expected = []
+    for path, (*_, day), tag, lines in read_members(plant):
+        format_no, is_tied, times = elect_format([line.partition(",")[0] for line in lines if line], day)
+        status = "ambiguous" if is_tied else "clear" if any(times) else "no_format" if tag else "unreadable"
+        if times or not tag:
+            expected.append((path, tag, len(times), format_no, sum(map(bool, times)), status))
+    assert_rows(queries.time_format_audit(spark, plant).drop("time_format"), expected)
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
 def test_one_late_line_settles_a_file_that_many_tasks_share(spark, tmp_path, monkeypatch, configure, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
