@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.storage import child_names, exists, hadoop_path
 
+# Beyond this, keeping track of a shuffle costs more than longer tasks do.
+MOST_PARTITIONS = 100_000
+
 # The property of the calling thread that names the folder of its innermost ``scratch_scope``.
 _SCOPE = "sojourn.scratch.scope"
 
@@ -41,8 +44,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
-    """So many partitions that none gets more than ``per_partition`` of an ``amount``, or else the session's."""
-    return max(-(-amount // per_partition), shuffle_partitions(spark))
+    """So many partitions that each gets about ``per_partition`` of an ``amount``, and at least the session's."""
+    return max(min(-(-amount // per_partition), MOST_PARTITIONS), shuffle_partitions(spark))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
