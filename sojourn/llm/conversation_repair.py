@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sojourn.llm.edit_lattice import DELETE, DUE, FAULTS, INSERT, KEEP, STATES, Edge, EditCosts, cheapest_path
+from sojourn.llm.edit_lattice import DELETE, DUE, EMPTY, FAULTS, INSERT, KEEP, STATES, Edge, EditCosts, cheapest_path
 from sojourn.llm.shards import SHARD_BYTES, Sharding, in_row_order
 from sojourn.llm.turns import messages_of, turn_order
 from sojourn.operators.scaling import splittable
@@ -32,6 +32,7 @@ LEGAL_PAIRS = {("s", "u"), ("u", "a"), ("a", "u")}
 _WHITE_SPACE = " \t\n\v\f\r"
 _PASSAGES = "first_row long, first_state int, last_state int, cost long, rank int, edits long, turns long"
 _BORDERS = "first_row long, first_state int, last_state int, is_last boolean, edits_before long, turns_before long"
+_WHOLE = {"first_state": EMPTY, "last_state": EMPTY, "is_last": True, "edits_before": 0, "turns_before": 0}
 _EDITS = "step long, edit string, cost long, fault string, new_turn long, new_role string"
 _REPORT = (
     "gaps long, blank long, duplicate long, truncated long, illegal long, "
@@ -56,11 +57,13 @@ def plan_repairs(rows: DataFrame, costs: EditCosts = EditCosts(), shard_bytes: i
         insertion. ``new_turn`` and ``new_role`` are null for a deletion.
     """
     messages = messages_of(rows, F.col("turn").cast("long")).withColumn("fault", _fault_of_text())
-    table = Sharding.measure(rows, shard_bytes).store_sorted(messages, ["conv_id", *turn_order()])
+    sharding = Sharding.measure(rows, shard_bytes)
+    table = sharding.store_sorted(messages, ["conv_id", *turn_order()])
     with workspace(rows.sparkSession) as work:
         pieces = work.written(_pieces(table))
-        planned = pieces.drop("conv_id").join(_borders(pieces, costs).hint("shuffle_hash"), "first_row", "left")
-        planned = written(planned.fillna(0).fillna(True))
+        # Pieces are little data and much searching, so they get as many tasks as their texts.
+        borders = _borders(pieces.where("is_at_border").repartition(sharding.tasks(rows), "shard"), costs)
+        planned = written(pieces.drop("conv_id").join(borders.hint("shuffle_hash"), "first_row", "left").fillna(_WHOLE))
 
     texts = table.select("shard", "row_id", "conv_id", "turn", "role", "text")
     edits = StructType.fromDDL(_EDITS)
@@ -117,8 +120,8 @@ def _pieces(table: DataFrame) -> DataFrame:
 
 
 def _borders(pieces: DataFrame, costs: EditCosts) -> DataFrame:
-    """The ``_BORDERS`` of the pieces at the ends of shards. Those of all others are zeros, as they are whole."""
-    outer = pieces.where("is_at_border").select("conv_id", "first_row", "initials")
+    """The ``_BORDERS`` of the pieces at the ends of shards. Any other piece is a ``_WHOLE`` conversation."""
+    outer = pieces.select("conv_id", "first_row", "initials")
     borders = to_arrow_schema(StructType.fromDDL(_BORDERS))
 
     def passages(conv_id: object, first_row: int, initials: str) -> Iterator[tuple]:

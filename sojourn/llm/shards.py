@@ -69,9 +69,13 @@ class Sharding:
         """About how many shards there will be."""
         return (self.text_bytes + ROW_BYTES * self.rows) // self.shard_bytes + 1
 
+    def tasks(self, rows: DataFrame) -> int:
+        """How many buckets the shards get, and so how many tasks a pass over them, in the session of ``rows``."""
+        return partitions_for(rows.sparkSession, self.shards, SHARDS_PER_BUCKET)
+
     def bucketed(self, rows: DataFrame, path: str | None = None) -> DataFrame:
         """Store rows that have a ``shard`` already, in buckets that match those of the shards themselves."""
-        return bucketed(rows, "shard", path, self._buckets(rows))
+        return bucketed(rows, "shard", path, self.tasks(rows))
 
     def store(self, rows: DataFrame, path: str | None = None) -> DataFrame:
         """Store ``rows`` with ``n_bytes`` of ``text``, a ``row_id`` that rises with their order, and a ``shard``.
@@ -96,12 +100,9 @@ class Sharding:
     def store_sorted(self, rows: DataFrame, order: list[Column | str], path: str | None = None) -> DataFrame:
         """Like ``store``, with row ids that rise with ``order``. Ties don't keep rows in one task."""
         ranges = rows.withColumn("origin", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(self._buckets(rows), *order, "origin").drop("origin")
+        ranges = ranges.repartitionByRange(self.tasks(rows), *order, "origin").drop("origin")
         return self.store(ranges.sortWithinPartitions(*order), path)
 
-    def _buckets(self, rows: DataFrame) -> int:
-        return partitions_for(rows.sparkSession, self.shards, SHARDS_PER_BUCKET)
-
 
 @dataclass(frozen=True)
 class Shards:
