@@ -35,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, in the shared folder or else in the enclosing ``scratch_scope``."""
-    return _new_child(spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark), label)
+    shared = shared_folder(spark)
+    return _new_child(spark.sparkContext.getLocalProperty(_SCOPE) or shared, label)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
