@@ -5,6 +5,8 @@ segments each of an owner's words once, and the shards put their texts together
 texts nor word occurrences are shuffled.
 """
 
+import base64
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -83,12 +85,12 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     Control pieces vanish, and byte pieces that aren't valid UTF-8 give U+FFFD, as does a null id or one that
     isn't in the model. A null array gives null. As with the library, U+2581 comes back as a space.
     """
-    # A byte piece is no valid string, so each byte travels as the Latin-1 character of its value.
-    surfaces = F.split(F.lit(SPACE_MARK.join(piece.decode("latin-1") for piece in model.surfaces)), SPACE_MARK)
-    joined = F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), "", "\xff")
-    if model.adds_space:
-        joined = F.regexp_replace(joined, r"\A ", "")
-    return F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    # A byte piece is no valid text on its own, so pieces are looked up as bytes and only the whole is checked.
+    in_base64 = json.dumps([base64.b64encode(piece).decode() for piece in model.surfaces])
+    surfaces = F.from_json(F.lit(in_base64), "array<binary>")
+    pieces = F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)).cast("array<string>")
+    text = F.make_valid_utf8(F.array_join(pieces, "", "\ufffd"))
+    return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
 
 
 @dataclass(frozen=True)

@@ -104,7 +104,7 @@ class _EarliestMerges:
             return right_leads & F.exists(F.array(F.array_position(leaders, edge - to_left)), is_in_time)
 
         takes_lead = (_size(edge) == 1) | F.exists(F.array(self._merges[_symbol(edge)]), takes_place)
-        return F.when(takes_lead, F.concat(leaders, F.array(edge))).otherwise(leaders)
+        return F.when(takes_lead, F.array_append(leaders, edge)).otherwise(leaders)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -167,12 +167,12 @@ def _back_pointers(paths: _SummedCosts | _EarliestMerges, longest: int) -> Colum
         within_reach = F.filter(state.leaders, lambda leader: _end(paths.edge_of(leader)) > horizon)
         own = F.transform(F.sequence(first, F.least(first + _EDGES_PER_LAP, F.size(edges)) - 1), lambda i: edges[i])
         # ``aggregate`` copies its state at every step, but not the binary values in it.
-        aside = F.concat(F.array(pointers(state.leaders, horizon).cast("binary")), state.aside)
+        aside = F.array_prepend(state.aside, pointers(state.leaders, horizon).cast("binary"))
         return F.struct(F.aggregate(own, within_reach, paths.relaxed).alias("leaders"), aside.alias("aside"))
 
     def finish(state: Column) -> Column:
         latest = pointers(state.leaders, _end(F.element_at(edges, -1)))
-        return F.concat_ws("", latest, state.aside.cast("array<string>"))
+        return F.array_join(F.array_prepend(state.aside.cast("array<string>"), latest), "")
 
     start = F.struct(paths.no_leaders.alias("leaders"), F.array().cast("array<binary>").alias("aside"))
     return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1, F.lit(_EDGES_PER_LAP)), start, run_lap, finish)
