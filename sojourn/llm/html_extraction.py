@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.html_furniture import furniture_of
+from sojourn.llm.html_layout import Layout
 from sojourn.llm.html_lines import Page
 from sojourn.llm.html_regions import article_lines
 
@@ -55,7 +56,8 @@ def article_text(html: str, smoothing: float = SMOOTHING) -> str:
         return ""
     tags = [max(line.tags, 1) * (DOUBT_FACTOR if line.element in doubtful else 1) for line in page.lines]
     weights = np.where(dense_lines(np.divide(prose, tags), smoothing), prose, 0).tolist()
-    return "\n".join(page.lines[number].text for number in article_lines(page, weights, furniture, doubtful))
+    numbers = article_lines(Layout(page, weights, furniture, doubtful)) if any(weights) else []
+    return "\n".join(page.lines[number].text for number in numbers)
 
 
 def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:

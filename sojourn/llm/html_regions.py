@@ -1,30 +1,21 @@
 """Putting an article together from the dense lines of its page.
 
 A *region* is a run of dense lines within one part of the page. The heaviest region is the core of the article,
-which grows outwards by the regions that belong to it. Sparse lines never bring a part of the page in. They
-only come along with the regions around them, as headings, captions and short paragraphs do.
+which grows outwards by the regions that belong to it. Sparse lines only come along with the regions around them,
+as headings, captions and short paragraphs do. Boxes that interrupt the text without any of their own then go.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate, groupby, pairwise, takewhile
+from itertools import groupby, pairwise, takewhile
 
-from sojourn.llm.html_lines import HEADINGS, PAGE_TAGS, TEXT_BLOCKS, Element, Line, Page
+from sojourn.llm.html_layout import LINES_UNDER_HEADLINE, Layout
+from sojourn.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element
 
-# How much more dense text weighs inside an article element, and again right under the page's headline.
-LANDMARK_WEIGHT = 8
-
-# How many lines, such as a date and an author, may lie between a headline and its text.
-LINES_UNDER_HEADLINE = 3
-
-# Bare text below the first length is a label, such as a name or a button. From the second on it stands for itself.
-SENTENCE_CHARACTERS = 40
+# A region with so much text stands for itself, however it is marked up.
 PARAGRAPH_CHARACTERS = 250
 
-# A short line of running text has no more tags than this, or than one per so many characters.
-PLAIN_TAGS = 8
-
 
 @dataclass(frozen=True)
 class _Region:
@@ -35,256 +26,139 @@ class _Region:
     weight: int
 
 
-def article_lines(page: Page, weights: list[int], furniture: set[Element], doubtful: set[Element]) -> list[int]:
-    """The numbers of the article's lines, given each line's characters if it is dense and else 0.
-
-    Of equally heavy candidates for the core the first on the page wins. Without dense lines there is no article.
-    """
-    return _Article(page, weights, furniture, doubtful).lines() if any(weights) else []
-
-
-class _Article:
-    """The choice of lines for one page.
-
-    Attributes:
-        home: the element whose own dense text weighs most.
-        style: the kind of element that its longest line is written in.
-        frame: the lines of the element that is known to hold nothing but the article, if there is one.
-        parts: for each line, the outermost box around it that doesn't hold ``home``, or else the element of
-            whose running text it is.
-    """
-
-    def __init__(self, page: Page, weights: list[int], furniture: set[Element], doubtful: set[Element]):
-        self.page, self.weights, self.furniture, self.doubtful = page, weights, furniture, doubtful
-        self.holders = _holders(page)
-        self._link_lists = list(accumulate((line.is_link_list for line in page.lines), initial=0))
-        self.headline = self._headline()
-        self.home = self._home()
-        self.style = page.lines[max(self.home.lines, key=weights.__getitem__)].element.kind
-        self.frame, self.parts = self._frame(), self._parts()
-
-    def lines(self) -> list[int]:
-        regions = self._grown()
-        boxes = {region.part for region in regions if self.home.first_line not in region.part.lines}
-        span = range(min(own.lines.start for own in regions), max(own.lines.stop for own in regions))
-
-        kept = {number for own in regions for number in own.lines} | {number for box in boxes for number in box.lines}
-        kept.update(number for number in span if number in self.frame or number in self.home.lines)
-        kept.update(number for number in self.frame if self.parts[number] is self.home or self._is_plain(number))
-        for beyond in (reversed(range(span.start)), range(span.stop, len(self.parts))):
-            kept.update(takewhile(lambda number: self.parts[number] is self.home and self._is_plain(number), beyond))
-        if self.headline is not None and 0 < min(kept) - self.headline <= LINES_UNDER_HEADLINE + 1:
-            kept.add(self.headline)
-
-        lines, unwanted = self.page.lines, self.furniture | self._inserts()
-        is_menu = cache(self._is_menu)
-        kept = [number for number in sorted(kept) if lines[number].element not in unwanted]
-        return [number for number in kept if not (lines[number].is_link_list and is_menu(_list_of(lines[number])))]
-
-    def _grown(self) -> list[_Region]:
-        """The core, and the regions that belong to it, found outwards in both directions."""
-        regions = []
-        for (part, is_dense), run in groupby(range(len(self.parts)), lambda n: (self.parts[n], self.weights[n] > 0)):
-            if is_dense:
-                own = list(run)
-                regions.append(_Region(part, range(own[0], own[-1] + 1), sum(self.weights[n] for n in own)))
-        core = max(regions, key=lambda own: (own.lines.start in self.home.lines, own.weight))
-
-        chosen, weight, place = [core], core.weight, regions.index(core)
-        for outwards in (regions[place:], regions[place::-1]):
-            is_cut_off = False
-            for nearer, region in pairwise(outwards):
-                gap = range(min(nearer.lines.stop, region.lines.stop), max(nearer.lines.start, region.lines.start))
-                is_cut_off = is_cut_off or any(map(self._is_break, gap))
-                if self._belongs(region, is_cut_off, weight, region.lines.start < core.lines.start):
-                    chosen.append(region)
-                    weight, is_cut_off = weight + region.weight, False
-        return chosen
-
-    def _belongs(self, region: _Region, is_cut_off: bool, weight_so_far: int, is_above: bool) -> bool:
-        """Any prose in the frame does. Beyond that a region has to look like the article going on."""
-        lines, part, first = self.page.lines, region.part, next(filter(self._is_prose, region.lines), None)
-        if first is None or first in self.frame:
-            return first is not None
-        if self.headline is not None and first < self.headline < self.home.end_line:
-            return False
-        if self._continues_home(self.holders[first]):
-            return True
-
-        in_paragraphs = lines[first].element.tag in TEXT_BLOCKS
-        weight = sum(self.weights[number] for number in region.lines if not _is_marked_up(lines[number]))
-        is_substantial = weight >= PARAGRAPH_CHARACTERS or in_paragraphs and weight > weight_so_far
-        if part is self.home:
-            return not is_cut_off or is_substantial
-        is_signed = first - 1 in part.lines and self._is_label(first - 1)
-        if is_cut_off or is_signed or part in self.doubtful and part.tag != "section":
-            return False
-        is_lead = in_paragraphs and is_above and self._has_headline(range(first))
-        if self.home.tag == "article":
-            return is_lead
-        is_titled = lines[part.first_line].element.tag in HEADINGS and not self._has_headline(self.frame)
-        is_section = is_titled or part.tag == "section" or part.article is self.home.article is not None
-        return is_substantial or is_lead or in_paragraphs and is_section and not self._has_links(part.lines)
-
-    def _continues_home(self, holder: Element) -> bool:
-        """Whether an article that is split over several containers of one kind goes on in ``holder``."""
-        home = self.home
-        if home.tag == "article":
-            may_be_split = self._has_headline(range(home.parent.first_line, home.first_line))
-        else:
-            may_be_split = bool(home.classes) or home.tag == "section" or len(home.lines) == 1
-        return may_be_split and holder is not home and holder.kind == home.kind and not self._has_links(holder.lines)
-
-    def _has_headline(self, lines: range) -> bool:
-        return self.headline is not None and self.headline in lines
-
-    def _has_links(self, lines: range) -> bool:
-        return self._link_lists[lines.stop] > self._link_lists[lines.start]
-
-    def _inserts(self) -> set[Element]:
-        """The boxes that interrupt an article, and their parts: those in doubt or with links, but without prose."""
-        lines, with_prose, with_links, inserts = self.page.lines, set(), set(), self._remarks()
-        for number, line in enumerate(lines):
-            is_written_out = line.element.tag in TEXT_BLOCKS or line.element not in self.doubtful
-            if is_written_out and self._is_prose(number) and line.element not in inserts or number == self.headline:
-                with_prose.add(line.element)
-            if line.is_link_list and line.element not in self.furniture:
-                with_links.add(line.element)
-        with_prose.add(self.home)
-        for element in reversed(self.page.elements):
-            for holding in (with_prose, with_links):
-                if element in holding:
-                    holding.add(element.parent)
-        for element in self.page.elements:
-            is_named = element in self.doubtful and element.parent not in self.doubtful
-            is_suspect = is_named or element in with_links and element.tag in ("div", "section")
-            if element.parent in inserts or is_suspect and element not in with_prose:
-                inserts.add(element)
-        return inserts
-
-    def _remarks(self) -> set[Element]:
-        """Comments and teasers that end the frame, and their parts: boxes of one kind that each open with a link."""
-        series, remarks = defaultdict(list), set()
-        for element in self.page.elements:
-            is_box = element.tag in ("article", "div", "li") and len(element.lines) > 1
-            if is_box and element.first_line > self.home.first_line and element.kind != self.home.kind:
-                series[element.parent, element.kind] += [element] * self.page.lines[element.first_line].is_link_list
-        prose = [number for number in self.frame if self._is_prose(number)]
-        for boxes in series.values():
-            if len(boxes) > 1 and prose and prose[0] < boxes[0].first_line and prose[-1] < boxes[-1].end_line:
-                remarks.update(box for box in boxes if self.home.first_line not in box.lines)
-        for element in self.page.elements:
-            if element.parent in remarks:
-                remarks.add(element)
-        return remarks
-
-    def _is_menu(self, items: Element | None) -> bool:
-        """Whether a line of links is navigation, rather than one of some ``items`` that are mostly text."""
-        if items is None or items.first_line <= self.home.first_line and self.home.end_line <= items.end_line:
-            return True
-        return sum(self.page.lines[n].linked - self.page.lines[n].prose for n in items.lines) > 0
-
-    def _is_prose(self, number: int) -> bool:
-        is_heading = self.page.lines[number].element.tag in HEADINGS
-        return self.weights[number] > 0 and not is_heading and not self._is_label(number)
-
-    def _is_label(self, number: int) -> bool:
-        line = self.page.lines[number]
-        is_bare = line.element.tag not in TEXT_BLOCKS and line.element.tag not in ("caption", "td", "th")
-        is_foreign = line.element is not self.home and line.element.kind != self.style
-        return is_bare and is_foreign and len(line.text) < SENTENCE_CHARACTERS
-
-    def _is_plain(self, number: int) -> bool:
-        """Whether a line is running text, however short."""
-        return not self._is_label(number) and not self._is_break(number)
-
-    def _is_break(self, number: int) -> bool:
-        """Whether a line is sparse for its links or markup, rather than just for being short."""
-        line = self.page.lines[number]
-        if self.weights[number] or line.element in self.furniture or line.element.tag in ("pre", *HEADINGS):
-            return False
-        return line.linked > 0 or _is_marked_up(line)
-
-    def _headline(self) -> int | None:
-        """The line of the longest heading that the title quotes, or else of the ``h1`` over the most text.
-
-        A heading with a menu right under it is the name of the site.
-        """
-        page = self.page
-        headings = [
-            number
-            for number, (line, below) in enumerate(pairwise(page.lines))
-            if line.element not in self.furniture and not below.is_link_list
-            if line.element.tag == "h1" or line.text in page.title
-            if line.element.tag in HEADINGS or 2 * len(line.text) >= len(page.title)
-        ]
-        merits = {
-            number: (len(text) * (text in page.title), sum(self.weights[number:end]))
-            for number, end in pairwise([*headings, None])
-            for text in [page.lines[number].text]
-        }
-        return max(merits, key=merits.get, default=None)
-
-    def _home(self) -> Element:
-        holders, weights, headline, scores = self.holders, self.weights, self.headline, Counter()
-        for holder, weight in zip(holders, weights):
-            scores[holder] += weight * (LANDMARK_WEIGHT if holder.article else 1)
-        if headline is not None:
-            under = range(headline + 1, min(headline + LINES_UNDER_HEADLINE + 2, len(weights)))
-            has_own_text = holders[headline] is holders[headline + 1] and scores[holders[headline]] > weights[headline]
-            lead = holders[headline if has_own_text else next((n for n in under if weights[n]), headline + 1)]
-            scores[lead] *= LANDMARK_WEIGHT
-        return max(scores, key=scores.get)
-
-    def _frame(self) -> range:
-        """An ``article`` or ``main`` element, or a wrapper that opens with the headline or adds no menu to home."""
-
-        def is_page(element: Element) -> bool:
-            first = self.page.lines[element.first_line]
-            return element.tag in PAGE_TAGS or first.is_link_list or first.element in self.furniture
-
-        wrapper = self.home
-        while not wrapper.is_article and wrapper.parent and not self._has_headline(wrapper.lines):
-            wrapper = wrapper.parent
-        if wrapper.is_article or self._has_headline(wrapper.lines[:LINES_UNDER_HEADLINE]) and not is_page(wrapper):
-            return wrapper.lines
-
-        frame, wrapper = range(0), self.home
-        while not is_page(wrapper) and not (frame and wrapper.tag == "tr"):
-            if frame and any(map(self._has_links, _without(wrapper.lines, frame))):
-                break
-            frame, wrapper = wrapper.lines, wrapper.parent
-        return frame
-
-    def _parts(self) -> list[Element]:
-        around, element = set(), self.home
-        while element:
-            around.add(element)
-            element = element.parent
-        parts = {}
-        for element in self.page.elements:
-            is_box = element.parent in around and element.tag not in TEXT_BLOCKS and element.tag != "table"
-            parts[element] = element if element in around or is_box else parts[element.parent]
-        return [parts[line.element] for line in self.page.lines]
-
-
-def _without(outer: range, inner: range) -> tuple[range, range]:
-    return range(outer.start, inner.start), range(inner.stop, outer.stop)
-
-
-def _list_of(line: Line) -> Element | None:
-    """The list or table row of which a line is an item."""
-    return line.element.parent if line.element.tag in ("dd", "dt", "li", "td", "th") else None
-
-
-def _is_marked_up(line: Line) -> bool:
-    return line.tags > max(PLAIN_TAGS, len(line.text) / PLAIN_TAGS)
-
-
-def _holders(page: Page) -> list[Element]:
-    """For each line the nearest element around it that isn't running text, or else its ``article`` element."""
-    holders = {page.elements[0]: page.elements[0]}
-    for element in page.elements[1:]:
-        outer = holders[element.parent]
-        holders[element] = outer if element.tag in TEXT_BLOCKS or outer.tag == "article" else element
-    return [holders[line.element] for line in page.lines]
+def article_lines(layout: Layout) -> list[int]:
+    """The numbers of the article's lines, in order."""
+    home, unwanted = layout.home, layout.furniture | _inserts(layout)
+
+    @cache
+    def is_mostly_text(items: Element) -> bool:
+        holds_home = items.first_line <= home.first_line and home.end_line <= items.end_line
+        return not holds_home and sum(layout.lines[n].prose - layout.lines[n].linked for n in items.lines) >= 0
+
+    def stays(number: int) -> bool:
+        """A line of links is navigation, unless it is an item of a list or table row that is mostly text."""
+        line = layout.lines[number]
+        is_item = line.element.tag in ("dd", "dt", "li", "td", "th")
+        is_navigation = line.is_link_list and not (is_item and is_mostly_text(line.element.parent))
+        return line.element not in unwanted and not is_navigation
+
+    return list(filter(stays, sorted(_completed(layout, _grown(layout)))))
+
+
+def _regions(layout: Layout) -> list[_Region]:
+    runs = groupby(range(len(layout.lines)), lambda number: (layout.parts[number], layout.weights[number] > 0))
+    dense = [(part, list(run)) for (part, is_dense), run in runs if is_dense]
+    return [_Region(part, range(own[0], own[-1] + 1), sum(layout.weights[n] for n in own)) for part, own in dense]
+
+
+def _grown(layout: Layout) -> list[_Region]:
+    """The core, and the regions that belong to it, found outwards in both directions."""
+    regions = _regions(layout)
+    core = max(regions, key=lambda own: (own.lines.start in layout.home.lines, own.weight))
+    chosen, weight, place = [core], core.weight, regions.index(core)
+    for outwards in (regions[place:], regions[place::-1]):
+        is_cut_off = False
+        for nearer, region in pairwise(outwards):
+            gap = range(min(nearer.lines.stop, region.lines.stop), max(nearer.lines.start, region.lines.start))
+            is_cut_off = is_cut_off or any(map(layout.is_break, gap))
+            if _belongs(layout, region, is_cut_off, weight, is_above=region.lines.start < core.lines.start):
+                chosen.append(region)
+                weight, is_cut_off = weight + region.weight, False
+    return chosen
+
+
+def _belongs(layout: Layout, region: _Region, is_cut_off: bool, weight_so_far: int, is_above: bool) -> bool:
+    """Any prose in the frame does. Beyond that a region has to look like the article going on."""
+    home, part, first = layout.home, region.part, next(filter(layout.is_prose, region.lines), None)
+    if first is None or first in layout.frame:
+        return first is not None
+    if layout.has_headline(range(first + 1, home.end_line)):
+        return False
+    if _continues_home(layout, layout.holders[first]):
+        return True
+
+    in_paragraphs = layout.lines[first].element.tag in TEXT_BLOCKS
+    weight = sum(layout.weights[number] for number in region.lines if not layout.is_marked_up(number))
+    is_substantial = weight >= PARAGRAPH_CHARACTERS or in_paragraphs and weight > weight_so_far
+    if part is home:
+        return not is_cut_off or is_substantial
+    is_signed = first - 1 in part.lines and layout.is_label(first - 1)
+    if is_cut_off or is_signed or part in layout.doubtful and part.tag != "section":
+        return False
+
+    is_lead = in_paragraphs and is_above and layout.has_headline(range(first))
+    if home.tag == "article":
+        return is_lead
+    is_titled = layout.lines[part.first_line].element.tag in HEADINGS and not layout.has_headline(layout.frame)
+    is_section = is_titled or part.tag == "section" or home.article is not None and part.article is home.article
+    return is_substantial or is_lead or in_paragraphs and is_section and not layout.has_links(part.lines)
+
+
+def _continues_home(layout: Layout, holder: Element) -> bool:
+    """Whether an article that is split over several containers of one kind goes on in ``holder``."""
+    home = layout.home
+    if home.tag == "article":
+        may_be_split = layout.has_headline(range(home.parent.first_line, home.first_line))
+    else:
+        may_be_split = bool(home.classes) or home.tag == "section" or len(home.lines) == 1
+    return may_be_split and holder is not home and holder.kind == home.kind and not layout.has_links(holder.lines)
+
+
+def _completed(layout: Layout, regions: list[_Region]) -> set[int]:
+    """The lines of ``regions``, and the sparse ones in their boxes, between them, at their ends and above them."""
+
+    def is_at_home(number: int) -> bool:
+        return layout.parts[number] is layout.home
+
+    def is_text(number: int) -> bool:
+        return is_at_home(number) or layout.lines[number].element.tag in TEXT_BLOCKS or layout.is_plain(number)
+
+    boxes = {region.part for region in regions if layout.home.first_line not in region.part.lines}
+    span = range(min(own.lines.start for own in regions), max(own.lines.stop for own in regions))
+    kept = {number for own in (*regions, *boxes) for number in own.lines}
+    kept.update(number for number in span if number in layout.frame or number in layout.home.lines)
+    kept.update(filter(is_text, layout.frame))
+    for beyond in (reversed(range(span.start)), range(span.stop, len(layout.lines))):
+        kept.update(takewhile(lambda number: is_at_home(number) and layout.is_plain(number), beyond))
+    if layout.has_headline(range(min(kept) - LINES_UNDER_HEADLINE - 1, min(kept))):
+        kept.add(layout.headline)
+    return kept
+
+
+def _inserts(layout: Layout) -> set[Element]:
+    """The boxes that interrupt an article, and their parts: those in doubt or with links, but without prose."""
+    with_prose, with_links, inserts = {layout.home}, set(), _remarks(layout)
+    for number, line in enumerate(layout.lines):
+        is_written_out = line.element.tag in TEXT_BLOCKS or line.element not in layout.doubtful
+        if is_written_out and layout.is_prose(number) and line.element not in inserts or number == layout.headline:
+            with_prose.add(line.element)
+        if line.is_link_list and line.element not in layout.furniture:
+            with_links.add(line.element)
+    for element in reversed(layout.page.elements):
+        for holding in (with_prose, with_links):
+            if element in holding:
+                holding.add(element.parent)
+
+    for element in layout.page.elements:
+        is_named = element in layout.doubtful and element.parent not in layout.doubtful
+        is_suspect = is_named or element in with_links and element.tag in ("div", "section")
+        if element.parent in inserts or is_suspect and element not in with_prose:
+            inserts.add(element)
+    return inserts
+
+
+def _remarks(layout: Layout) -> set[Element]:
+    """Comments and teasers that end the frame, and their parts: boxes of one kind that each open with a link."""
+    home, series, remarks = layout.home, defaultdict(list), set()
+    for element in layout.page.elements:
+        is_box = element.tag in ("article", "div", "li") and len(element.lines) > 1 and element.kind != home.kind
+        if is_box and element.first_line > home.first_line and layout.lines[element.first_line].is_link_list:
+            series[element.parent, element.kind].append(element)
+    prose = list(filter(layout.is_prose, layout.frame))
+    for boxes in series.values():
+        if len(boxes) > 1 and prose and prose[0] < boxes[0].first_line and prose[-1] < boxes[-1].end_line:
+            remarks.update(boxes)
+    for element in layout.page.elements:
+        if element.parent in remarks:
+            remarks.add(element)
+    return remarks

@@ -14,7 +14,7 @@ from sojourn.llm.arrays import flat_bytes, hash_spans, offsets_of
 from sojourn.llm.census import plan_hops, with_census
 from sojourn.llm.shards import SHARD_BYTES, SHARDS_PER_BUCKET, Shards
 from tests.llm.corpus import documents
-from tests.support import assert_rows, rows_of
+from tests.support import rows_of
 
 _VALUES = st.integers(0, 2**golomb.VALUE_BITS - 1) | st.integers(0, 2**32 - 1) | st.integers(0, 9)
 
