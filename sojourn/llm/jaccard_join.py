@@ -43,6 +43,10 @@ from sojourn.scratch import Workspace, workspace, written
 # shingles as their bitmaps do in bits.
 BITMAP_WORDS = 8
 
+# Every two groups that meet are compared by these, which is far faster in plain columns than in arrays.
+_IN_ALL = [f"in_all_{i}" for i in range(BITMAP_WORDS)]
+_IN_ANY = [f"in_any_{i}" for i in range(BITMAP_WORDS)]
+
 _BYTES_PER_WORD = 6
 _SETS = "row_id long, doc_id long, size long, shared array<long>, prefix array<long>, bitmap array<long>"
 
@@ -185,7 +189,7 @@ class _PrefixJoin:
         hubs = self.postings.groupBy("shingle").agg(F.min(promise).alias("b"))
         own = self.postings.select("shingle", "group", F.struct("leader", "size", "rest").alias("a"))
         met = own.join(splittable(hubs, "shingle").hint("merge"), "shingle")
-        partner = F.when(self._may_overlap(), F.col("b.leader")).otherwise(F.col("a.leader"))
+        partner = F.when(self._may_overlap("a.", "b."), F.col("b.leader")).otherwise(F.col("a.leader"))
         partners = met.select("group", partner.alias("other")).distinct()
         pairs = self.members.join(partners.hint("merge"), "group")
         return pairs.selectExpr("member AS one", "other").where("one != other")
@@ -193,50 +197,52 @@ class _PrefixJoin:
     def _pairs_across(self, roots: DataFrame) -> DataFrame:
         """All pairs of members that may link, but for those that have the same one of ``roots``."""
         members = self.members.join(roots.withColumnRenamed("node", "member"), "member", "left")
-        members = members.selectExpr("member", "group", "coalesce(root, member) AS root", "bitmap")
-        words = [F.col("bitmap")[i] for i in range(BITMAP_WORDS)]
+        bits = [f"bitmap[{i}] AS {name}" for names in (_IN_ALL, _IN_ANY) for i, name in enumerate(names)]
+        members = members.selectExpr("member", "group", "coalesce(root, member) AS root", *bits)
         cells = members.groupBy("group", "root").agg(
-            F.array(*map(F.bit_and, words)).alias("in_all"), F.array(*map(F.bit_or, words)).alias("in_any")
+            *[F.bit_and(name).alias(name) for name in _IN_ALL], *[F.bit_or(name).alias(name) for name in _IN_ANY]
         )
         postings = self.postings.join(cells.hint("merge"), "group")
-        postings = self.work.written(postings.join(_contested(postings).hint("merge"), "shingle"))
-
-        # The groups of a shingle's largest component never meet each other. Side a has the smaller sets of a
-        # pair, which must have the shingle early enough to link even with a set of their own size.
-        described = F.struct("group", "root", "size", "rest", "in_all", "in_any")
-        smaller = postings.where(self.similarity.allows(F.col("rest").cast("long"), 2 * F.col("size")))
-        band = self.similarity.band(F.col("size")).alias("band")
-        smaller = smaller.select("shingle", F.expr("root = largest AS from_largest"), band, described.alias("a"))
-        meets = F.expr("explode(if(root = largest, array(false), array(false, true))) AS from_largest")
-        larger = postings.select("shingle", meets, described.alias("b"))
-        larger = larger.withColumn("band", F.explode(self.similarity.bands_of_partners(F.col("b.size"))))
-        group_pairs = (
-            tiled_join(smaller, larger, ["shingle", "from_largest", "band"], self.work)
-            .where("a.root != b.root AND (a.size, a.root) < (b.size, b.root)")
-            .where(self._may_overlap() & self._bitmaps_allow("a.in_all", "a.in_any", "b.in_all", "b.in_any"))
-            .selectExpr(*[f"struct({side}.group, {side}.root, {side}.size) AS {side}" for side in "ab"])
+        pairs = self._group_pairs(self.work.written(postings.join(_contested(postings).hint("merge"), "shingle")))
+        for side in "ab":
+            own = members.select(_of_side(side, "group", "root", "member", *_IN_ALL, *_IN_ANY))
+            pairs = pairs.join(own.hint("merge"), [f"{side}_group", f"{side}_root"])
+        return pairs.where(self._bitmaps_allow()).selectExpr("a_member AS one", "b_member AS other")
+
+    def _group_pairs(self, postings: DataFrame) -> DataFrame:
+        """The groups ``a`` and ``b`` that meet on one of these ``postings`` and pass all filters.
+
+        The groups of a shingle's largest component never meet each other. Side a has the smaller sets of a pair,
+        which must have the shingle early enough to link even with a set of their own size.
+        """
+        described, size = ("group", "root", "size", "rest", *_IN_ALL, *_IN_ANY), F.col("size")
+        smaller = postings.where(self.similarity.allows(F.col("rest").cast("long"), 2 * size))
+        smaller = smaller.withColumns({"from_largest": F.expr("root = largest"), "band": self.similarity.band(size)})
+        meets = F.expr("explode(if(root = largest, array(false), array(false, true)))")
+        larger = postings.withColumn("from_largest", meets)
+        larger = larger.withColumn("band", F.explode(self.similarity.bands_of_partners(size)))
+
+        keys = ["shingle", "from_largest", "band"]
+        sides = smaller.select(*keys, *_of_side("a", *described)), larger.select(*keys, *_of_side("b", *described))
+        return (
+            tiled_join(*sides, keys, self.work)
+            .where("if(a_size = b_size, a_root < b_root, a_size < b_size AND a_root != b_root)")
+            .where(self._may_overlap("a_", "b_") & self._bitmaps_allow())
+            .select([f"{side}_{name}" for side in "ab" for name in ("group", "root", "size")])
             .distinct()
         )
 
-        pairs = group_pairs
-        for side, name in (("a", "one"), ("b", "other")):
-            own = members.selectExpr("group", "root", f"member AS {name}", f"bitmap AS {side}_bits")
-            inside = F.expr(f"{side}.group = group AND {side}.root = root")
-            pairs = pairs.join(own.hint("merge"), inside).drop("group", "root")
-        return pairs.where(self._bitmaps_allow("a_bits", "a_bits", "b_bits", "b_bits")).select("one", "other")
-
-    def _may_overlap(self) -> Column:
-        """Whether groups ``a`` and ``b`` can link, if the shingle that they met on is their first in common."""
-        return self.similarity.allows(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"))
+    def _may_overlap(self, a: str, b: str) -> Column:
+        """Whether the groups whose columns begin like this can link, if they met on their first common shingle."""
+        return self.similarity.allows(F.least(f"{a}rest", f"{b}rest"), F.expr(f"{a}size + {b}size"))
 
-    def _bitmaps_allow(self, all_a: str, any_a: str, all_b: str, any_b: str) -> Column:
+    def _bitmaps_allow(self) -> Column:
         """Whether ``a`` and ``b`` can link, given the bits that all and that any of their members have."""
         differing = " + ".join(
-            f"bit_count({all_a}[{i}] & ~{any_b}[{i}] | {all_b}[{i}] & ~{any_a}[{i}])"
-            for i in range(BITMAP_WORDS)
+            f"bit_count(a_{in_all} & ~b_{in_any} | b_{in_all} & ~a_{in_any})"
+            for in_all, in_any in zip(_IN_ALL, _IN_ANY)
         )
-        most_overlap = F.expr(f"(a.size + b.size - ({differing})) div 2")
-        return self.similarity.allows(most_overlap, F.expr("a.size + b.size"))
+        return self.similarity.allows(F.expr(f"(a_size + b_size - ({differing})) div 2"), F.expr("a_size + b_size"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``one`` and ``other`` that do link, with their ``jaccard``. Only their sets are shuffled."""
@@ -273,6 +279,10 @@ def _contested(postings: DataFrame) -> DataFrame:
     return alike.agg(*[F.max_by(name, "rest").alias(name) for name in ("shingle", "largest")])
 
 
+def _of_side(side: str, *names: str) -> list[Column]:
+    return [F.col(name).alias(f"{side}_{name}") for name in names]
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_id")
 
