@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 
+from pyarrow import ArrowInvalid
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -85,7 +86,7 @@ class TaskFolder:
 
     def open(self, path: str) -> BinaryIO:
         """Open a file for reading, by its path relative to the folder."""
-        return io.BufferedReader(self.file_system.open_input_file(self._prefix + path))
+        return _TaskFile(self.file_system.open_input_file(self._prefix + path))
 
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:
@@ -110,3 +111,12 @@ class TaskFolder:
     @property
     def _prefix(self) -> str:
         return f"{self.base.rstrip('/')}/" if self.base else ""
+
+
+class _TaskFile(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Fails before the start as an ordinary file does, which ``zipfile`` relies on for an empty archive."""
+        try:
+            return super().seek(offset, whence)
+        except ArrowInvalid as error:
+            raise OSError(str(error)) from error

@@ -56,6 +56,7 @@ def test_a_damaged_archive_gives_no_lines_and_is_reported(spark, tmp_path):
         "p03/101/20240304.zip": b"",
     }
     fine = {"p03/101/20240310.zip": zipped([("T.dat", b"\xff"), ("T.dat", TEXT), ("x.bin", b"\xff")])}
+    fine["p03/101/20240311.zip"] = zipped([])
     lines = RawTree(spark, write_files(tmp_path, archives | fine)).archive_lines()
     assert_rows(readable(lines).select(*LINE_COLUMNS), [(*DAY, "T", *line) for line in LINES])
     assert_rows(unreadable(lines).select("file_path"), [(path,) for path in archives])
