@@ -129,14 +129,19 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``words`` with their sorted ``edges``. Those are grouped by a 128-bit hash, and only the first carries a word."""
+    """``words`` with their sorted ``edges``.
+
+    No step may touch a whole word once per edge. So edges are grouped by a 128-bit hash, and only the first
+    carries the word, which is collected because ``max`` or ``first`` would copy it at every row.
+    """
     stretches = F.lit(rf"(?s)(?=(.{{0,{_STRETCH + longest - 1}}}))(?:.{{1,{_STRETCH}}}|\A\z)")
     stretches = F.regexp_extract_all(F.coalesce("word", F.lit("")), stretches, 1)
-    hashes = {f"half_{seed}": F.xxhash64(F.lit(seed), F.isnull("word"), "word") for seed in (0, 1)}
+    halves = [F.xxhash64(F.lit(seed), F.isnull("word"), "word").alias(f"half_{seed}") for seed in (0, 1)]
     end, symbol = f"bigint(lap) * {_STRETCH} + start + size", f"coalesce(piece_id, {MAX_PIECES} + ascii(piece))"
     edge = F.expr(f"shiftleft({end}, {_CODE_BITS}) + shiftleft(bigint(size), {_SYMBOL_BITS}) + {symbol}")
+    # Generated code would put off a plain column until it is needed, and so hash the whole word again for each edge.
     return (
-        words.withColumns(hashes)
+        words.select("*", F.inline(F.array(F.struct(*halves))))
         .select("*", F.posexplode(stretches).alias("lap", "stretch"))
         .withColumns({"word": F.expr("if(lap = 0, word, NULL)"), "characters": F.expr("greatest(length(stretch), 1)")})
         .withColumn("start", F.expr(f"explode(sequence(0, least(characters, {_STRETCH}) - 1))"))
@@ -145,8 +150,8 @@ def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
         .join(pieces, "piece", "left")
         .where("piece_id IS NOT NULL OR size = 1")
         .withColumns({"edge": edge, "word": F.expr("if(start + size = 1, word, NULL)")})
-        .groupBy(*hashes, *words.drop("word").columns)
-        .agg(F.max("word").alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
+        .groupBy("half_0", "half_1", *words.drop("word").columns)
+        .agg(F.get(F.collect_list("word"), 0).alias("word"), F.sort_array(F.collect_list("edge")).alias("edges"))
     )
 
 
