@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from sojourn.scratch import shared_folder, written
+from sojourn.scratch import new_scratch_path, scratch_scope, written
 from tests.builders import arrow_table
 from tests.llm.corpus import CLASHING, prose
 from tests.support import assert_rows, rows_of
@@ -56,10 +56,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, write_tables):
 
 
 def test_empty_tables_give_no_rows_and_only_the_output_is_left(spark, write_tables):
-    def tables():
-        return {marker.parent for marker in Path(shared_folder(spark).removeprefix("file:")).rglob("_SUCCESS")}
-
-    before = tables()
-    assert_rows(corpus_pipeline.run(spark, write_tables([], [])), [])
-    (output,) = tables() - before
+    # Other sessions may use the shared folder at the same time.
+    with scratch_scope(spark):
+        own_folder = Path(new_scratch_path(spark, "probe").removeprefix("file:")).parent
+        assert_rows(corpus_pipeline.run(spark, write_tables([], [])), [])
+        (output,) = {file.parent for file in own_folder.rglob("*") if file.is_file()}
     assert output.name.startswith("5-sentencepiece-")
