@@ -7,11 +7,12 @@ hexadecimal digests as its parent, and a short last run too, until one node rema
 Leaves are cut into aligned blocks, each a whole subtree. A task streams a block through a ``Frontier``. The
 roots of the blocks are then appended in just the same way one tier up, where the witness that a root gets
 is the rest of the witness of every leaf below it. Only digests are shuffled, no task sees more than a block,
-and the witnesses of leaves are neither stored nor shuffled.
+and the witnesses of leaves are neither stored nor shuffled. The roots of the blocks are kept, so a dataset
+that grows has only its open blocks hashed again.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.llm.witnesses import Frontier, Witness
-from sojourn.operators.scaling import splittable, with_positions
+from sojourn.operators.scaling import hash_salt, join_lookup, splittable, with_positions
 from sojourn.scratch import Workspace, workspace, written
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+_LEAF_ORDER = ["doc_id", "node"]
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -36,6 +39,10 @@ class TreeShape:
         if self.arity < 2 or self.block_height < 1:
             raise ValueError("A node needs room for two children, and a block one level at least.")
 
+    def block_of(self, position: str) -> Column:
+        """The number of the block that holds a ``position``."""
+        return F.expr(f"{position} div {self.arity**self.block_height}")
+
     def stream(self, block: pa.Table, witnesses: Sequence[Witness | None]) -> str:
         """Append a block's sorted nodes, extending their ``witnesses``, and return its root.
 
@@ -66,7 +73,7 @@ def witness_digest(witness: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The manifest at ``path``: a row per leaf, and a row per block of leaves with the witness of its root."""
+    """The manifest at ``path``: a row per leaf, and per block of leaves its root and the witness of that."""
 
     spark: SparkSession
     path: str
@@ -87,18 +94,44 @@ class Manifest:
         repeated row is a leaf each time. Other columns play no role, whatever their names. An empty table
         gives a manifest without leaves or root.
         """
-        spark = docs.sparkSession
-        with workspace(spark) as work:
-            # Inside a struct, the null part joins like any other.
-            part = F.struct(F.col(part_by).alias("name")).alias("part")
-            digests = work.written(docs.select(part, "doc_id", leaf_digest(fields).alias("node")))
-            _numbered(digests, ["part"], ["doc_id", "node"]).write.parquet(f"{path}/leaves")
-            manifest = cls(spark, path)
-            tiers = _Tiers(shape)
-            blocks = tiers.blocks(manifest._table("leaves"), ["part"], lambda tops: tiers.crown(tops, work), work)
-            blocks.write.parquet(f"{path}/blocks")
-        settings = {"fields": [list(fields)], "arity": [shape.arity], "block_height": [shape.block_height]}
-        spark.createDataFrame(pa.table(settings)).write.parquet(f"{path}/settings")
+        manifest = cls(docs.sparkSession, path)
+        with workspace(manifest.spark) as work:
+            digests = work.written(_digests(docs, fields, part_by))
+            _numbered(digests, ["part"], _LEAF_ORDER).write.parquet(f"{path}/leaves")
+        manifest._complete(_Tiers(shape).roots(manifest._table("leaves"), ["part"]), fields, part_by, shape)
+        return manifest
+
+    def extended(self, docs: DataFrame, path: str) -> "Manifest":
+        """Write to a new ``path`` the manifest of the rows in this one and of ``docs`` together.
+
+        The result is that of ``write`` on all those rows, but no earlier text is needed. In each part the leaves
+        before the first new one keep their places, and their complete blocks keep their roots. So rows with
+        rising ids are a plain append. A row that is listed already becomes a leaf once more, and an empty table
+        gives a copy. This manifest stays as it is.
+        """
+        fields, part_by, shape = self._settings()
+        manifest, place = Manifest(self.spark, path), F.struct(*_LEAF_ORDER)
+
+        def with_own(rows: DataFrame, per_part: DataFrame) -> DataFrame:
+            return join_lookup(rows, per_part, ["part"], hash_salt("position"), "left")
+
+        with workspace(self.spark) as work:
+            added = work.written(_digests(docs, fields, part_by))
+            firsts = work.written(added.groupBy("part").agg(F.min(place).alias("first_added")))
+            earlier, moves = with_own(self._table("leaves"), firsts), place > F.col("first_added")
+            before = earlier.where(~moves).select("part").union(firsts.select("part"))
+            starts = work.written(before.groupBy("part").agg((F.count("*") - 1).alias("start")))
+
+            tails = work.written(earlier.where(moves).select(added.columns).union(added))
+            tails = with_own(_numbered(tails, ["part"], _LEAF_ORDER), starts)
+            settled = earlier.where(F.isnull("first_added") | ~moves).select(*added.columns, "position")
+            settled.union(tails.selectExpr(*added.columns, "start + position")).write.parquet(f"{path}/leaves")
+
+            first_open = shape.block_of("start")
+            kept = with_own(self._table("roots"), starts).where(F.isnull("start") | (F.col("position") < first_open))
+            reopened = with_own(manifest._table("leaves"), starts).where(shape.block_of("position") >= first_open)
+            roots = _Tiers(shape).roots(reopened, ["part"]).unionByName(kept.drop("start"))
+            manifest._complete(roots, fields, part_by, shape)
         return manifest
 
     def root(self) -> str | None:
@@ -132,14 +165,28 @@ class Manifest:
         listed = self._table("leaves").select(F.col("node").alias("leaf"))
         return docs.select("doc_id", self._leaf_digest().alias("leaf")).join(listed, "leaf", "left_anti")
 
+    def _complete(self, roots: DataFrame, fields: Sequence[str], part_by: str, shape: TreeShape) -> None:
+        """Store the ``roots`` of the leaves' blocks and their witnesses. The settings come last, as a seal."""
+        roots.write.parquet(f"{self.path}/roots")
+        tiers = _Tiers(shape)
+        with workspace(self.spark) as work:
+            blocks = tiers.blocks(self._table("roots"), ["part"], lambda tops: tiers.crown(tops, work), work)
+            blocks.write.parquet(f"{self.path}/blocks")
+        settings = pa.Table.from_pylist([{"fields": list(fields), "part_by": part_by, **asdict(shape)}])
+        self.spark.createDataFrame(settings).write.parquet(f"{self.path}/settings")
+
     def _proofs(self, leaves: DataFrame) -> DataFrame:
-        settings = self._table("settings").first()
-        tiers = _Tiers(TreeShape(settings.arity, settings.block_height))
-        proofs = tiers.witnessed(leaves, ["part"], self._table("blocks"))
+        *_, shape = self._settings()
+        proofs = _Tiers(shape).witnessed(leaves, ["part"], self._table("blocks"))
         return proofs.withColumn("part", F.col("part.name")).withColumnRenamed("node", "leaf")
 
     def _leaf_digest(self) -> Column:
-        return leaf_digest(self._table("settings").first().fields)
+        fields, *_ = self._settings()
+        return leaf_digest(fields)
+
+    def _settings(self) -> tuple[list[str], str, TreeShape]:
+        stored = self._table("settings").first()
+        return stored.fields, stored.part_by, TreeShape(stored.arity, stored.block_height)
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
@@ -151,10 +198,8 @@ class _Tiers:
 
     shape: TreeShape
 
-    def blocks(
-        self, nodes: DataFrame, keys: list[str], finish: Callable[[DataFrame], DataFrame], work: Workspace
-    ) -> DataFrame:
-        """Per ``block`` of ``nodes``, the ``witness`` of its root and what ``finish`` adds to that of its tree."""
+    def roots(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
+        """The roots of the blocks of ``nodes``, as the nodes of the next tier."""
         shape, blocked = self.shape, self._blocked(nodes.select(*keys, "position", "node"))
 
         def root_of(block: pa.Table) -> pa.Table:
@@ -162,9 +207,14 @@ class _Tiers:
             return block.select([*keys, "block"])[:1].append_column("node", pa.array([root]))
 
         roots = blocked.groupBy(*keys, "block").applyInArrow(root_of, blocked.select(*keys, "block", "node").schema)
-        roots = work.written(roots.withColumnRenamed("block", "position"))
+        return roots.withColumnRenamed("block", "position")
+
+    def blocks(
+        self, roots: DataFrame, keys: list[str], finish: Callable[[DataFrame], DataFrame], work: Workspace
+    ) -> DataFrame:
+        """Per ``block`` with one of these ``roots``, its ``witness`` and what ``finish`` adds to that of its tree."""
         if roots.agg(F.max("position")).first()[0]:
-            roots = self.witnessed(roots, keys, self.blocks(roots, keys, finish, work))
+            roots = self.witnessed(roots, keys, self.blocks(work.written(self.roots(roots, keys)), keys, finish, work))
         else:
             roots = finish(roots)
         return work.written(roots.withColumnRenamed("position", "block").drop("node"))
@@ -193,11 +243,17 @@ class _Tiers:
             return top.withColumns({"witness": no_siblings, "root": F.col("node")})
 
         nodes = work.written(_numbered(subroots.drop("position"), [], ["part"]))
-        witnessed = self.witnessed(nodes, [], self.blocks(nodes, [], finish, work))
+        witnessed = self.witnessed(nodes, [], self.blocks(work.written(self.roots(nodes, [])), [], finish, work))
         return witnessed.withColumns({"subroot": F.col("node"), "position": F.lit(0).cast("long")})
 
     def _blocked(self, nodes: DataFrame) -> DataFrame:
-        return nodes.withColumn("block", F.expr(f"position div {self.shape.arity**self.shape.block_height}"))
+        return nodes.withColumn("block", self.shape.block_of("position"))
+
+
+def _digests(docs: DataFrame, fields: Sequence[str], part_by: str) -> DataFrame:
+    """Inside a struct, the null part joins like any other."""
+    part = F.struct(F.col(part_by).alias("name")).alias("part")
+    return docs.select(part, "doc_id", leaf_digest(fields).alias("node"))
 
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -1,11 +1,13 @@
 """Merkle manifests, against building every level in full."""
 
 import hashlib
+import shutil
 from itertools import groupby
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sojourn.llm import queries
 from sojourn.llm.manifest import Manifest, TreeShape, witness_digest
@@ -97,6 +99,40 @@ def test_proofs_span_several_tiers_of_blocks(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_an_extended_manifest_equals_that_of_all_rows(spark, tmp_path, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Per part the ids that are there and those that are added. A block holds nine.
+    ids = {
+        "appended": (range(22), range(22, 40)),
+        "full block": (range(9), [9]),
+        "short block": (range(2), [2, 3]),
+        "in between": (range(0, 60, 2), [21, 99]),
+        "untouched": (range(11), []),
+        "new": ([], range(10)),
+        None: ([None, 1, 2], [None, 2]),
+    }
+    old, new = ([(n, None, lang, None, f"{n}") for lang, both in ids.items() for n in both[side]] for side in (0, 1))
+    first = Manifest.write(table(spark, DOCUMENTS, old), f"{tmp_path}/first", shape=TreeShape(arity=3, block_height=2))
+    second = first.extended(table(spark, DOCUMENTS, new).selectExpr("*", *CLASHING), f"{tmp_path}/second")
+    assert_rows(
+        second.proofs().select("leaf", "subroot", "root", witness_digest("witness")),
+        [(leaf_of(row), own, root, digest(*map("".join, way))) for row, own, root, way in plain_proofs(old + new, 3)],
+    )
+    assert first.root() == next(plain_proofs(old, 3))[2]
+
+
+def test_appending_does_not_hash_complete_blocks_again(spark, tmp_path):
+    rows, shape = [(n, None, "en", None, "x") for n in range(14)], TreeShape(arity=2, block_height=2)
+    first = Manifest.write(table(spark, DOCUMENTS, rows[:10]), f"{tmp_path}/first", shape=shape)
+    # The digests in the two complete blocks are corrupted for the test, which would show if they were hashed.
+    shutil.copytree(first.path, tmp_path / "spoilt", ignore=shutil.ignore_patterns("leaves"))
+    leaves = spark.read.parquet(f"{first.path}/leaves").withColumn("node", F.expr("if(position < 8, '', node)"))
+    leaves.write.parquet(f"{tmp_path}/spoilt/leaves")
+    second = Manifest(spark, f"{tmp_path}/spoilt").extended(table(spark, DOCUMENTS, rows[10:]), f"{tmp_path}/second")
+    assert second.root() == next(plain_proofs(rows, 2))[2]
+
+
 def test_exactly_the_changed_rows_fail_their_proof(spark):
     def changed(row):
         return (*row[:4], row[4].upper()) if row[0] % 5 == 0 else row
@@ -118,6 +154,7 @@ def test_a_lone_leaf_is_the_root_and_lost_or_added_rows_show(spark, tmp_path):
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = Manifest.write(table(spark, DOCUMENTS, []), f"{tmp_path}/manifest")
     assert manifest.root() is None and not rows_of(manifest.proofs())
+    assert manifest.extended(table(spark, DOCUMENTS, []), f"{tmp_path}/later").root() is None
 
 
 def test_a_tree_must_branch():
