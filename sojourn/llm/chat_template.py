@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds a code point by counting from the start of its string, so spans are looked up in pages of so many.
+_PAGE = 512
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,10 +62,16 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, _quoted(self.closing)), ""), parsed)
 
     def trained_texts(self, formatted: Column | str, loss_spans: Column | str) -> Column:
-        """The original text under each of a formatted conversation's ``loss_spans``."""
-        return F.transform(
-            loss_spans, lambda span: self.unescaped(F.substring(formatted, span["start"] + 1, span["length"]))
-        )
+        """The original text under each of a formatted conversation's ``loss_spans``, in linear time."""
+
+        def under(span: Column, pages: Column) -> Column:
+            skipped, length = span["start"] % _PAGE, span["length"]
+            first, count = ((size / _PAGE).cast("int") + 1 for size in (span["start"], skipped + length))
+            return self.unescaped(F.substring(F.array_join(F.slice(pages, first, count), ""), skipped + 1, length))
+
+        # As the only element of an array the pages are cut once, not once per span.
+        once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0))
+        return F.transform(once, lambda pages: F.transform(loss_spans, lambda span: under(span, pages)))[0]
 
     @property
     def _controls(self) -> list[str]:

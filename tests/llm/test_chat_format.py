@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,17 @@ def test_the_best_branches_of_reply_trees_are_formatted(spark):
     )
 
 
+def test_any_span_of_a_very_long_conversation_is_read_back(spark):
+    rng = random.Random(2)
+    text = "".join(rng.choices("a\né😀", k=2**21))
+    spans = [(start, size) for start in (0, 511, 512, 513) for size in (0, 1, 511, 512, 1_025)] + [(len(text), 0)]
+    spans += [(rng.randrange(len(text) - 99), rng.randrange(99)) for _ in range(50_000)] + [(0, len(text))]
+    loss_spans = [{"start": start, "length": size} for start, size in spans]
+    stored = spark.createDataFrame(pa.table({"formatted": [text, ""], "loss_spans": [loss_spans, []]}))
+    found = rows_of(stored.select(ChatTemplate().trained_texts("formatted", "loss_spans")))
+    assert sorted(found) == [([],), ([text[start : start + size] for start, size in spans],)]
+
+
 def test_empty_tables_give_no_rows(spark):
     assert not rows_of(format_conversations(table(spark, CONVERSATIONS, [])))
     assert not rows_of(format_reply_trees(table(spark, MESSAGES, [])))
