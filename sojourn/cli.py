@@ -25,7 +25,7 @@ from sojourn.sources.metadata import METADATA_SCHEMAS, Metadata
 from sojourn.sources.raw_data import RawTree
 from sojourn.sources.rule_files import read_categories, read_rules
 from sojourn.sources.tables import PlantTables
-from sojourn.sources.time_formats import USUAL_FORMATS, TimeFormats
+from sojourn.sources.time_formats import KNOWN_FORMATS, USUAL_FORMATS, TimeFormats
 from sojourn.storage import TaskFolder
 
 logger = logging.getLogger(__name__)
@@ -90,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
             metavar="PATTERN",
             help=f"choose each raw file's format among these, by default {', '.join(USUAL_FORMATS)}",
         )
+        times.add_argument(
+            "--discover-time-format",
+            action="store_true",
+            help=f"choose each raw file's format among all {len(KNOWN_FORMATS)} that are known",
+        )
         command.add_argument(
             "--arrow-uri",
             action="store_true",
@@ -143,6 +148,8 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> list[Rule]:
 
 def _raw_tree(spark: SparkSession, options: argparse.Namespace, since: date | None) -> RawTree:
     root = TaskFolder(*FileSystem.from_uri(options.raw)) if options.arrow_uri else options.raw
+    if options.discover_time_format:
+        return RawTree(spark, root, TimeFormats.any_known(), since)
     if options.infer_time_format is None:
         return RawTree(spark, root, options.time_format, since)
     return RawTree(spark, root, TimeFormats(tuple(options.infer_time_format) or USUAL_FORMATS), since)

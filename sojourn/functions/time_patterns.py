@@ -1,4 +1,4 @@
-"""Reading times strictly in a pattern such as ``dd/MM/yyyy HH:mm:ss``.
+"""Reading times strictly in a pattern such as ``dd/MM/yyyy HH:mm:ss`` or ``d-MMM-yyyy h:mm a``.
 
 Spark's own patterns go through the session's time zone, and raise an error on text that only its former,
 lenient parser would have read. Trying several patterns on one text needs a plain yes or no.
@@ -9,19 +9,35 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The fields of a pattern and the text that each stands for. Seconds may have up to six decimals.
+from sojourn.functions.literals import constant
+
+# The names of the months, and the English and Korean marks of a twelve-hour clock.
+MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+BEFORE_NOON = ("AM", "오전")
+AFTER_NOON = ("PM", "오후")
+
+# The fields of a pattern and the text that each stands for. Seconds may have up to six decimals. A month's
+# name may be cut to three letters. Names and marks may be in either case.
 FIELDS = {
     "yyyy": r"(?<y>(?!0000)\d{4})",
+    "MMM": f"(?<M>(?i:{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)}))",
     "MM": r"(?<M>\d\d)",
     "M": r"(?<M>\d\d?)",
     "dd": r"(?<d>\d\d)",
     "d": r"(?<d>\d\d?)",
     "HH": r"(?<H>\d\d)",
     "H": r"(?<H>\d\d?)",
+    "hh": "(?<H>0[1-9]|1[0-2])",
+    "h": "(?<H>1[0-2]|0?[1-9])",
+    "a": f"(?<a>(?i:{'|'.join(BEFORE_NOON + AFTER_NOON)}))",
     "mm": r"(?<m>\d\d)",
     "ss": r"(?<s>\d\d(?:\.\d{1,6})?)",
 }
 
+_WHOLE_TIMES = [sorted(f"yMd{hour}m{second}") for hour in ("H", "ha") for second in ("s", "")]
 _TOKEN = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>([A-SU-Za-z])\3*)|.", re.DOTALL)
 
 
@@ -29,18 +45,38 @@ def shape_of(pattern: str) -> str:
     """The regular expression for a pattern of ``FIELDS`` and other text, in which letters but ``T`` are quoted.
 
     Raises:
-        ValueError: unless the pattern has one field each for year, month, day, hour, minute and second.
+        ValueError: unless the pattern has one field each for year, month, day, hour and minute, and at most one
+            for the second. The hour of a twelve-hour clock needs its mark.
     """
-    tokens = list(_TOKEN.finditer(pattern))
-    fields = [token["field"] for token in tokens if token["field"]]
-    if not set(fields) <= FIELDS.keys() or sorted(field[0] for field in fields) != sorted("yMdHms"):
+    fields = _fields_of(pattern)
+    if not set(fields) <= FIELDS.keys() or sorted(field[0] for field in fields) not in _WHOLE_TIMES:
         raise ValueError(f"{pattern!r} must give a whole date and time, with the fields {', '.join(FIELDS)}.")
+    tokens = _TOKEN.finditer(pattern)
     parts = [FIELDS[token[0]] if token["field"] else rf"\Q{token['quoted'] or token[0]}\E" for token in tokens]
     return rf"\A{''.join(parts)}\z"
 
 
 def parse_strictly(text: Column, pattern: str) -> Column:
     """The plant time that ``text`` gives if it has exactly the ``shape_of`` the pattern and is valid, else null."""
-    shape = shape_of(pattern)
-    in_iso_order = F.regexp_replace(text, shape, "${y}-${M}-${d} ${H}:${m}:${s}")
-    return F.when(text.rlike(shape), in_iso_order.try_cast("timestamp_ntz"))
+    shape, fields = shape_of(pattern), _fields_of(pattern)
+
+    def rewritten(template: str) -> Column:
+        return F.regexp_replace(text, shape, template)
+
+    from_day_on = "${d} ${H}:${m}:" + ("${s}" if "ss" in fields else "00")
+    if "MMM" in fields:
+        names = constant([name[:3].upper() for name in MONTHS], "array<string>")
+        month = F.array_position(names, F.upper(F.substring(rewritten("${M}"), 1, 3)))
+        in_iso_order = F.concat_ws("-", rewritten("${y}"), month.cast("string"), rewritten(from_day_on))
+    else:
+        in_iso_order = rewritten("${y}-${M}-" + from_day_on)
+
+    time = in_iso_order.try_cast("timestamp_ntz")
+    if "a" in fields:
+        is_late, is_twelve = F.upper(rewritten("${a}")).isin(*AFTER_NOON), rewritten("${H}") == "12"
+        time = F.timestamp_add("HOUR", 12 * (is_late.cast("int") - is_twelve.cast("int")), time)
+    return F.when(text.rlike(shape), time)
+
+
+def _fields_of(pattern: str) -> list[str]:
+    return [token["field"] for token in _TOKEN.finditer(pattern) if token["field"]]

@@ -13,6 +13,7 @@ from sojourn.functions.paths import (
 )
 from sojourn.operators.runs import days_in_runs, run_days, unit_plants, usable_runs
 from sojourn.sources.raw_data import RawData, readable, unreadable
+from sojourn.sources.time_formats import TimeFormats
 
 
 def locate_run_days(runs: DataFrame, raw: RawData) -> DataFrame:
@@ -70,6 +71,27 @@ def audit_files(raw: RawData, production_runs: DataFrame, equipment: DataFrame)
     )
 
 
+def formats_by_unit(raw: RawData, formats: TimeFormats | None = None) -> DataFrame:
+    """Which ``time_format`` each unit's loggers wrote from ``first_day`` to ``last_day``, by default of all known.
+
+    ``files`` counts archive members too, and both for a day that is stored both ways. ``valid_lines`` of their
+    ``line_count`` can be read. Files that fit no format have a null one. Empty files and damaged archives are
+    left out; ``audit_files`` lists those.
+    """
+    files = raw.file_formats(formats or TimeFormats.any_known()).where("status != 'unreadable'")
+    return (
+        files.withColumns(day_key_of(F.col("file_path")))
+        .groupBy("plant_no", "code", "time_format")
+        .agg(
+            F.min("log_day").alias("first_day"),
+            F.max("log_day").alias("last_day"),
+            F.count("*").alias("files"),
+            F.expr("count_if(status = 'ambiguous') AS ambiguous_files"),
+            *[F.sum(name).alias(name) for name in ("line_count", "valid_lines")],
+        )
+    )
+
+
 def compare_folders_with_archives(raw: RawData) -> DataFrame:
     """For each day with lines in both its folder and its archive, how each tag's lines differ.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.sources.inventory import audit_files, compare_folders_with_archives, locate_run_days
+from sojourn.sources.inventory import audit_files, compare_folders_with_archives, formats_by_unit, locate_run_days
 from sojourn.sources.tables import PlantTables
 
 
@@ -23,6 +23,11 @@ def time_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return PlantTables(spark, sf_dir).raw_data.file_formats()
 
 
+def unit_time_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The time formats that each unit's loggers have written, and when, discovered from the files alone."""
+    return formats_by_unit(PlantTables(spark, sf_dir).raw_data)
+
+
 def folder_archive_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a day's archive holds the same lines as its folder, before the folder is given up."""
     return compare_folders_with_archives(PlantTables(spark, sf_dir).raw_data)

@@ -30,7 +30,7 @@ from sojourn.functions.values import parse_timestamp
 from sojourn.operators.scaling import spread
 from sojourn.scratch import checkpointed, written
 from sojourn.sources.file_tasks import archive_chunks, list_files, text_chunks
-from sojourn.sources.time_formats import LINE_END, TimeFormats, warn_of_doubts
+from sojourn.sources.time_formats import LINE_END, TimeFormats
 from sojourn.storage import TaskFolder
 from sojourn.tasks import flat_map
 
@@ -118,17 +118,17 @@ class RawData(ABC):
         return self._lines(files, archives)
 
     def file_formats(self, formats: TimeFormats | None = None) -> DataFrame:
-        """``TimeFormats.per_file`` for all files and archives, by default among the candidates that are in use."""
+        """``Vote.per_file`` for all files and archives, by default among the candidates that are in use."""
         formats = formats or (self.time_format if isinstance(self.time_format, TimeFormats) else TimeFormats())
-        return formats.per_file(formats.count_votes(_named(self._chunks(self.tag_files(), self.day_archives()))))
+        return formats.vote(_named(self._chunks(self.tag_files(), self.day_archives())), keep_text=False).per_file()
 
     def _lines(self, *listings: DataFrame) -> DataFrame:
         chunks, formats = _named(self._chunks(*listings)), self.time_format
         if not isinstance(formats, TimeFormats):
             return _split_lines(chunks, partial(parse_timestamp, time_format=formats))
-        counted = written(formats.count_votes(chunks))
-        warn_of_doubts(formats.per_file(counted))
-        return _split_lines(formats.with_winners(counted), formats.parse, "format_no", "ambiguous")
+        vote = formats.vote(chunks)
+        vote.warn_of_doubts()
+        return _split_lines(vote.with_winners(), vote.parse, "format_no", "ambiguous")
 
     @abstractmethod
     def _chunks(self, *listings: DataFrame) -> DataFrame:

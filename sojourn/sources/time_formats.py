@@ -6,10 +6,18 @@ most lines on the day that the file is stored under.
 
 Files arrive as *chunks* of whole lines, and votes are counted inside each chunk's row. Most files are one
 chunk and are settled there. Only the counts of the others are shuffled, and no file is opened twice.
+
+Where nobody knows what the loggers write, there are hundreds of candidates, too many to try on every line. They
+are then *screened* first. With every digit turned into a 1, all times of a logger have one of a few outlines,
+and a time fits a format only if its outline does. So only the distinct outlines meet all candidates, and only
+the candidates that fit one are voted on. The outcome is that of a vote on all of them.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +26,7 @@ from sojourn.functions.literals import constant
 from sojourn.functions.time_patterns import parse_strictly, shape_of
 from sojourn.functions.times import day_of
 from sojourn.operators.scaling import join_lookup
+from sojourn.scratch import staged, written
 
 logger = logging.getLogger(__name__)
 
@@ -29,47 +38,84 @@ USUAL_FORMATS = (
     "dd/MM/yyyy HH:mm:ss",
 )
 
+# How loggers and spreadsheets write a date and a time of day, and what they put between the two.
+KNOWN_DATES = (
+    *("yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyy. M. d.", "yyyy년 M월 d일", "yyyyMMdd"),
+    *("M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "d.M.yyyy"),
+    *("d-MMM-yyyy", "d/MMM/yyyy", "d MMM yyyy", "MMM d yyyy", "yyyy-MMM-d"),
+)
+KNOWN_JOINTS = (" ", "T", "_")
+KNOWN_CLOCKS = ("H:mm:ss", "h:mm:ss a", "a h:mm:ss", "H.mm.ss", "HHmmss", "H:mm", "h:mm a", "a h:mm")
+KNOWN_FORMATS = (*map("".join, product(KNOWN_DATES, KNOWN_JOINTS, KNOWN_CLOCKS)), "yyyyMMddHHmmss")
+
 LINE_END = "\r?\n"
 
 _FILE = ["file_path", "tag_id"]
+_ONES = "1" * len(digits)
 
 
 @dataclass(frozen=True)
 class TimeFormats:
-    """The ``candidates`` that a file may use, as ``time_patterns``. One that is listed earlier wins a full tie."""
+    """The formats that a file may use.
+
+    Attributes:
+        candidates: ``time_patterns``, numbered from 0. One that is listed earlier wins a full tie.
+        screen: whether to find out first which of them occur at all. That changes no result. It takes one more
+            pass over a stored copy of the text, which pays off for more than a handful of candidates.
+    """
 
     candidates: tuple[str, ...] = USUAL_FORMATS
+    screen: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < len(set(map(shape_of, self.candidates))) == len(self.candidates):
             raise ValueError("There must be a candidate format at least, and none twice.")
 
-    def parse(self, text: Column) -> Column:
-        """A time in the candidate that the row's ``format_no`` names, else null."""
-        number = F.col("format_no")
-        return F.coalesce(*[F.when(number == n, parse_strictly(text, own)) for n, own in enumerate(self.candidates)])
+    @classmethod
+    def any_known(cls) -> "TimeFormats":
+        """All ``KNOWN_FORMATS``, for loggers of which nobody knows what they write."""
+        return cls(KNOWN_FORMATS, screen=True)
+
+    def vote(self, chunks: DataFrame, keep_text: bool = True) -> "Vote":
+        """Count the votes in the ``text`` of all ``chunks`` now. Without that text the result is only a report."""
+
+        def counted(rows: DataFrame, ballot: Mapping[int, str]) -> Vote:
+            rows = _with_votes(rows, ballot)
+            return Vote(ballot, written(rows if keep_text else rows.drop("text")))
 
-    def count_votes(self, chunks: DataFrame) -> DataFrame:
-        """Add each chunk's ``line_count``, and per candidate its ``votes``: the times ``valid`` and ``on_day``."""
-        lines = F.array_remove(F.split(F.coalesce("text", F.lit("")), LINE_END), "")
+        if not self.screen:
+            return counted(chunks, dict(enumerate(self.candidates)))
+        with staged(chunks) as stored:
+            return counted(stored, self._in_use(stored))
 
-        def days_under(pattern: str) -> Column:
-            return F.array_compact(F.transform("times", lambda time: day_of(parse_strictly(time, pattern))))
+    def _in_use(self, chunks: DataFrame) -> dict[int, str]:
+        """By number, the candidates that fit the outline of any time, or else just the first."""
+        outlines = F.array_distinct(_times_in(F.translate("text", digits, _ONES)))
+        distinct = chunks.select(F.explode(outlines).alias("outline")).distinct()
+        shapes = [shape_of(pattern.translate(str.maketrans(digits, _ONES))) for pattern in self.candidates]
+        fits = F.posexplode(F.array(*map(F.col("outline").rlike, shapes))).alias("number", "fits")
+        numbers = [row.number for row in distinct.select(fits).where("fits").distinct().collect()]
+        return {number: self.candidates[number] for number in sorted(numbers) or [0]}
 
-        def counted(days: Column) -> Column:
-            on_day = F.size(days) - F.size(F.array_remove(days, F.col("log_day")))
-            return F.struct(F.size(days).alias("valid"), on_day.alias("on_day"))
 
-        votes = F.transform(F.array(*map(days_under, self.candidates)), counted)
-        timed = chunks.withColumn("times", F.transform(lines, lambda line: F.substring_index(line, ",", 1)))
-        return timed.withColumns({"line_count": F.size("times"), "votes": votes}).drop("times")
+@dataclass(frozen=True)
+class Vote:
+    """How the lines of some files voted.
+
+    Attributes:
+        ballot: the candidates that were voted on, by number.
+        chunks: each with its ``line_count``, and per candidate its ``votes``: the times ``valid`` and ``on_day``.
+    """
 
-    def per_file(self, counted: DataFrame) -> DataFrame:
-        """The outcome of ``count_votes`` for each file or member with lines, and for each damaged archive.
+    ballot: Mapping[int, str]
+    chunks: DataFrame
+
+    def per_file(self) -> DataFrame:
+        """The outcome for each file or member with lines, and for each damaged archive.
 
         Returns:
-            ``file_path``, ``tag_id``, ``line_count``, the winning ``format_no`` from 0 and its ``time_format``,
-            the ``valid_lines`` under that, and a ``status``: ``unreadable``, ``no_format`` if no time is valid
+            ``file_path``, ``tag_id``, ``line_count``, the winning ``format_no`` and its ``time_format``, the
+            ``valid_lines`` under that, and a ``status``: ``unreadable``, ``no_format`` if no time is valid
             under any candidate, ``ambiguous`` if several make equally many valid, or else ``clear``.
         """
         status = """
@@ -77,46 +123,66 @@ class TimeFormats:
                  WHEN verdict.format_no IS NULL THEN 'no_format'
                  WHEN verdict.ambiguous THEN 'ambiguous'
                  ELSE 'clear' END AS status"""
-        files = self._totals(counted).where("line_count > 0 OR error IS NOT NULL")
-        return files.select(
-            *_FILE,
-            "line_count",
-            "verdict.format_no",
-            F.get(constant(self.candidates, "array<string>"), "verdict.format_no").alias("time_format"),
-            F.array_max("votes.valid").alias("valid_lines"),
-            F.expr(status),
-        )
+        files = self._totals().where("line_count > 0 OR error IS NOT NULL")
+        winner = "verdict.format_no", "verdict.time_format", "array_max(votes.valid) AS valid_lines"
+        return files.selectExpr(*_FILE, "line_count", *winner, status)
+
+    def with_winners(self) -> DataFrame:
+        """The ``chunks`` with their file's ``format_no``, and whether that was ``ambiguous``."""
+        split_files = self._totals().where("chunks > 1").select(*_FILE, "verdict")
+        chunks = join_lookup(self.chunks, split_files, _FILE, F.col("first_line"), "left")
+        return chunks.withColumn("verdict", F.coalesce("verdict", self._verdict())).select("*", "verdict.*")
+
+    def parse(self, text: Column) -> Column:
+        """A time in the candidate that the row's ``format_no`` names, else null."""
+        number = F.col("format_no")
+        return F.coalesce(*[F.when(number == n, parse_strictly(text, own)) for n, own in self.ballot.items()])
 
-    def with_winners(self, counted: DataFrame) -> DataFrame:
-        """The chunks of ``count_votes`` with their file's ``format_no``, and whether that was ``ambiguous``."""
-        split_files = self._totals(counted).where("chunks > 1").select(*_FILE, "verdict")
-        chunks = join_lookup(counted, split_files, _FILE, F.col("first_line"), "left")
-        return chunks.withColumn("verdict", F.coalesce("verdict", _verdict())).select("*", "verdict.*")
+    def warn_of_doubts(self) -> None:
+        """Log how many files are ambiguous or have no format, and one example of each."""
+        findings = {"ambiguous": "fit several time formats equally well", "no_format": "fit no time format"}
+        doubtful = self.per_file().where(F.col("status").isin(*findings)).groupBy("status")
+        for status, count, example in sorted(doubtful.agg(F.count("*"), F.min(F.struct(*_FILE))).collect()):
+            logger.warning("%d files %s, such as %s (tag %s)", count, findings[status], *example)
 
-    def _totals(self, counted: DataFrame) -> DataFrame:
+    def _totals(self) -> DataFrame:
         sums = [
-            F.struct(*[F.sum(F.col("votes")[number][name]).alias(name) for name in ("valid", "on_day")])
-            for number in range(len(self.candidates))
+            F.struct(*[F.sum(F.col("votes")[place][name]).alias(name) for name in ("valid", "on_day")])
+            for place in range(len(self.ballot))
         ]
-        totals = counted.groupBy(_FILE).agg(
+        totals = self.chunks.groupBy(_FILE).agg(
             F.array(*sums).alias("votes"),
             F.sum("line_count").alias("line_count"),
             F.count("*").alias("chunks"),
             F.max("error").alias("error"),
         )
-        return totals.withColumn("verdict", _verdict())
+        return totals.withColumn("verdict", self._verdict())
+
+    def _verdict(self) -> Column:
+        most = F.array_max("votes.valid")
+        tied = F.size("votes") - F.size(F.array_remove("votes.valid", most))
+        place = F.when(most > 0, F.array_position("votes", F.array_max("votes")) - 1).cast("int")
+        return F.struct(
+            F.get(constant(list(self.ballot), "array<int>"), place).alias("format_no"),
+            F.get(constant(list(self.ballot.values()), "array<string>"), place).alias("time_format"),
+            ((most > 0) & (tied > 1)).alias("ambiguous"),
+        )
+
+
+def _times_in(text: Column) -> Column:
+    """What stands before the first comma in each non-empty line of ``text``."""
+    lines = F.array_remove(F.split(F.coalesce(text, F.lit("")), LINE_END), "")
+    return F.transform(lines, lambda line: F.substring_index(line, ",", 1))
 
 
-def warn_of_doubts(files: DataFrame) -> None:
-    """Log how many of the files of ``per_file`` are ambiguous or have no format, and one example of each."""
-    findings = {"ambiguous": "fit several time formats equally well", "no_format": "fit no time format"}
-    doubtful = files.where(F.col("status").isin(*findings)).groupBy("status")
-    for status, count, example in sorted(doubtful.agg(F.count("*"), F.min(F.struct(*_FILE))).collect()):
-        logger.warning("%d files %s, such as %s (tag %s)", count, findings[status], *example)
+def _with_votes(chunks: DataFrame, ballot: Mapping[int, str]) -> DataFrame:
+    def days_under(pattern: str) -> Column:
+        return F.array_compact(F.transform("times", lambda time: day_of(parse_strictly(time, pattern))))
 
+    def counted(days: Column) -> Column:
+        on_day = F.size(days) - F.size(F.array_remove(days, F.col("log_day")))
+        return F.struct(F.size(days).alias("valid"), on_day.alias("on_day"))
 
-def _verdict() -> Column:
-    most = F.array_max("votes.valid")
-    tied = F.size("votes") - F.size(F.array_remove("votes.valid", most))
-    winner = (F.array_position("votes", F.array_max("votes")) - 1).cast("int")
-    return F.struct(F.when(most > 0, winner).alias("format_no"), ((most > 0) & (tied > 1)).alias("ambiguous"))
+    votes = F.transform(F.array(*map(days_under, ballot.values())), counted)
+    timed = chunks.withColumn("times", _times_in(F.col("text")))
+    return timed.withColumns({"line_count": F.size("times"), "votes": votes}).drop("times")

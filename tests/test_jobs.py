@@ -87,6 +87,18 @@ def test_loggers_with_different_time_formats_are_read_on_request(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/landed/readings").count() == len(readings_of_day(0))
 
 
+def test_loggers_of_unknown_time_formats_are_landed(spark, tmp_path):
+    dates = ["10.3.2024 ", "10-Mar-2024_", "20240310T", "2024년 3월 10일 ", "10-03-2024 "]
+    usual = {f"p03/101/20240310/{name}": text for name, text in files_of_day(0).items()}
+    other = {path: text.replace("2024-03-10 ", date) for (path, text), date in zip(usual.items(), dates, strict=True)}
+    landed = []
+    for name, files, options in (("usual", usual, []), ("other", other, ["--discover-time-format"])):
+        root, target = write_files(tmp_path / name, files), f"{tmp_path}/{name}-landed"
+        assert main(["land", "--raw", root, "--into", target, *options]) == 0
+        landed.append(spark.read.parquet(f"{target}/readings").select("tag_id", "ts", "raw_value"))
+    assert landed[1].count() == len(readings_of_day(0)) and landed[1].exceptAll(landed[0]).isEmpty()
+
+
 @pytest.mark.parametrize("text", ['{"D_TI-1": ', '{"D_TI-1": {"pv": "ON"}}'])
 def test_a_bad_rule_file_fails_before_any_write(spark, tmp_path, data_root, targets, text):
     write_files(tmp_path, {"rules.json": text})

@@ -1,18 +1,23 @@
 """Inferring each raw file's time format. The damaged archive here is made up for the tests."""
 
 import logging
-from datetime import datetime
+import re
+from datetime import date, datetime
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from sojourn import RawTree, TimeFormats
+from sojourn.definitions import definition
 from sojourn.functions.time_patterns import parse_strictly
 from sojourn.sources import file_tasks, queries
+from sojourn.sources.inventory import formats_by_unit
 from sojourn.sources.raw_data import PackedRawData, readable, unreadable
-from tests.builders import at, table, write_files, zipped
+from sojourn.sources.time_formats import KNOWN_CLOCKS, KNOWN_DATES, KNOWN_FORMATS, KNOWN_JOINTS, USUAL_FORMATS
+from tests.builders import arrow_table, at, table, write_files, zipped
 from tests.plain_files import elect_format, read_members
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows, connect, rows_of
 
 # Files of 10 March 2024: their times, the format that must win, whether others tie, and the times as read.
 FILES = {
@@ -104,6 +109,107 @@ def test_a_pattern_accepts_only_its_exact_shape(spark):
     assert_rows(texts.select("text", parse_strictly(F.col("text"), "d.M.yyyy 'at' H:mm:ss'Z'")), cases.items())
 
 
+@pytest.mark.parametrize(
+    ("pattern", "cases"),
+    {
+        "M/d/yyyy h:mm:ss a": {
+            "3/10/2024 12:00:00 AM": at(0),
+            "3/10/2024 2:30:00.5 am": at(9_000.5),
+            "3/10/2024 12:00:01 PM": at(43_201),
+            "3/10/2024 11:59:59 pm": at(86_399),
+            **dict.fromkeys(["3/10/2024 0:00:00 AM", "3/10/2024 13:00:00 PM", "3/10/2024 1:00:00", None]),
+        },
+        "yyyy-MM-dd a hh:mm": {"2024-03-10 오전 12:01": at(60), "2024-03-10 오후 02:30": at(52_200)},
+        "d-MMM-yyyy H:mm": {
+            **dict.fromkeys(["10-Mar-2024 2:30", "10-MARCH-2024 02:30"], at(9_000)),
+            **dict.fromkeys(["10-Marc-2024 2:30", "30-Feb-2024 2:30", "10-03-2024 2:30", "10-Mar-2024 2:30:00"]),
+        },
+    }.items(),
+)
+def test_twelve_hour_clocks_month_names_and_whole_minutes(spark, pattern, cases):
+    texts = table(spark, "text string", [(text,) for text in cases])
+    assert_rows(texts.select("text", parse_strictly(F.col("text"), pattern)), cases.items())
+
+
+def written_in(pattern, time):
+    """``time`` as a logger with this pattern writes it."""
+    codes = {"yyyy": "%Y", "MMM": "%b", "MM": "%m", "dd": "%d", "HH": "%H", "mm": "%M", "ss": "%S", "a": "%p"}
+    codes |= {"M": str(time.month), "d": str(time.day), "H": str(time.hour), "h": str(time.hour % 12 or 12)}
+    return time.strftime(re.sub(r"([yMdHhmsa])\1*", lambda field: codes[field[0]], pattern))
+
+
+def test_formats_that_nobody_named_are_discovered(spark):
+    patterns = [*map("".join, zip(KNOWN_DATES, cycle(KNOWN_JOINTS), cycle(KNOWN_CLOCKS))), "yyyyMMddHHmmss"]
+    times = [at(60 * minute) for minute in range(0, 1_440, 37)]
+    texts = {KNOWN_FORMATS.index(own): [*(written_in(own, time) for time in times), "junk"] for own in patterns}
+    files = [(f"p03/101/20240310/{number}.dat", ",1\n".join(own)) for number, own in texts.items()]
+    raw = PackedRawData(table(spark, "tag_files", files), table(spark, "day_archives", []), TimeFormats.any_known())
+    expected = [(str(number), number, time) for number in texts for time in [*times, None]]
+    assert_rows(raw.file_lines().select("tag_id", "format_no", "ts"), expected)
+
+
+def test_a_change_of_format_shows_in_its_unit(spark):
+    times = {
+        "p03/101/20240310/A": ["2024-03-10 00:00:00", "junk"],
+        "p03/101/20240311/A": ["2024-03-11 00:00:00"],
+        "p03/101/20240312/A": ["3/12/2024 1:00 PM"],
+        "p03/101/20240313/A": ["3/13/2024 1:00 PM"],
+        "p03/101/20240313/B": ["1710288000"],
+        "p04/101/20240313/A": ["2024-03-13 오후 1:00:00"],
+    }
+    files = table(spark, "tag_files", [(f"{path}.dat", "\n".join(own)) for path, own in times.items()])
+    raw = PackedRawData(files, table(spark, "day_archives", [("p03/102/20240311.zip", b"cut off")]))
+    day = {number: date(2024, 3, number) for number in range(10, 14)}
+    assert_rows(
+        formats_by_unit(raw),
+        [
+            (3, "101", "yyyy-M-d H:mm:ss", day[10], day[11], 2, 0, 3, 2),
+            (3, "101", "M/d/yyyy h:mm a", day[12], day[13], 2, 1, 2, 2),
+            (3, "101", None, day[13], day[13], 1, 0, 1, 0),
+            (4, "101", "yyyy-M-d a h:mm:ss", day[13], day[13], 1, 0, 1, 1),
+        ],
+    )
+
+
+def test_the_formats_of_the_given_units_equal_a_plain_count_of_votes(spark, given_plant):
+    names, elected = [re.sub(r"MM|dd|HH", lambda field: field[0][0], own) for own in USUAL_FORMATS], []
+    for _, key, _, lines in read_members(given_plant):
+        format_no, is_tied, times = elect_format([line.partition(",")[0] for line in lines if line], key[2])
+        if times:
+            name = None if format_no is None else names[format_no]
+            elected.append((*key, name, int(is_tied), len(times), sum(map(bool, times))))
+    tables, unit_day = connect(given_plant), "plant_no int, code string, log_day date"
+    schema = f"{unit_day}, time_format string, ambiguous int, line_count bigint, valid_lines bigint"
+    tables.register("elected", arrow_table(schema, elected))
+    assert assert_matches_sql(queries.unit_time_formats(spark, given_plant), definition("format_usage"), tables) > 0
+
+
+def test_screening_changes_no_outcome(raw):
+    candidates = ("d MMM yyyy H:mm", *USUAL_FORMATS, "yyyyMMddHHmmss", "dd.MM.yyyy '00:'HH:mm")
+    outcomes = [raw.file_formats(TimeFormats(candidates, screen)) for screen in (True, False)]
+    assert_rows(outcomes[0], rows_of(outcomes[1]))
+    assert_rows(outcomes[0].where("tag_id = 'unknown'").select("format_no"), [(7,), (7,)])
+
+
+@pytest.mark.parametrize(
+    ("text", "ballot"),
+    [
+        ("3/4/2024 1:00:00 PM,1\n2024.03.10 00:00,2", ["yyyy.M.d H:mm", "M/d/yyyy h:mm:ss a", "d/M/yyyy h:mm:ss a"]),
+        ("junk,2024/03/10 00:00:00", [KNOWN_FORMATS[0]]),
+        (None, [KNOWN_FORMATS[0]]),
+    ],
+)
+def test_only_the_formats_that_occur_are_tried_on_every_line(spark, text, ballot):
+    chunks = table(spark, "log_day date, text string", [(at(0).date(), text)])
+    assert list(TimeFormats.any_known().vote(chunks).ballot.values()) == ballot
+
+
+@pytest.mark.parametrize("pattern", ["yyyy-MM-dd hh:mm:ss", "yyyy-MM-dd HH:mm:ss a", "yyyy-MM-dd HH"])
+def test_a_clock_must_be_whole(pattern):
+    with pytest.raises(ValueError):
+        TimeFormats((pattern,))
+
+
 @pytest.mark.parametrize("candidates", [(), ("yyyy-MM-dd",), ("yy-MM-dd HH:mm:ss",), ("yyyyMMddHHmmss",) * 2])
 def test_unusable_candidates_are_refused(candidates):
     with pytest.raises(ValueError):
