@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.html_furniture import furniture_of
+from sojourn.llm.html_furniture import furniture_of, has_article, mistaken_wrappers
 from sojourn.llm.html_layout import Layout
-from sojourn.llm.html_lines import Page
+from sojourn.llm.html_lines import Element, Page
 from sojourn.llm.html_regions import article_lines
 
 # The standard deviation of the smoothing, in lines.
@@ -51,11 +51,10 @@ def article_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The ``main_text`` of one page."""
     page = Page.parse(html)
     furniture, doubtful = furniture_of(page)
-    prose = [0 if line.element in furniture or line.is_link_list else line.prose for line in page.lines]
-    if not any(prose):
-        return ""
-    tags = [max(line.tags, 1) * (DOUBT_FACTOR if line.element in doubtful else 1) for line in page.lines]
-    weights = np.where(dense_lines(np.divide(prose, tags), smoothing), prose, 0).tolist()
+    if not has_article(page, furniture):
+        wrappers = mistaken_wrappers(page, furniture, _weights(page, set(), set(), smoothing))
+        furniture, doubtful = furniture_of(page, wrappers)
+    weights = _weights(page, furniture, doubtful, smoothing)
     numbers = article_lines(Layout(page, weights, furniture, doubtful)) if any(weights) else []
     return "\n".join(page.lines[number].text for number in numbers)
 
@@ -76,3 +75,10 @@ def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
     upper_centres = upper_sums / np.arange(1, len(levels) + 1)
     threshold = upper_centres[(upper_sums * upper_centres).argmax()] / 2
     return (np.maximum(smoothed, levels) >= threshold) & (ratios > 0)
+
+
+def _weights(page: Page, furniture: set[Element], doubtful: set[Element], smoothing: float) -> list[int]:
+    """Each line's characters outside links if it is one of the ``dense_lines``, and else 0."""
+    prose = [0 if line.element in furniture or line.is_link_list else line.prose for line in page.lines]
+    tags = [max(line.tags, 1) * (DOUBT_FACTOR if line.element in doubtful else 1) for line in page.lines]
+    return np.where(dense_lines(np.divide(prose, tags), smoothing), prose, 0).tolist() if any(prose) else prose

@@ -3,15 +3,19 @@
 Tags and roles such as ``nav`` mean what they say. Class names and ids only hint at it: ``side-effects`` and
 ``related-work`` hold the same words as ``side-bar`` and ``related-posts``. So a name rules an element out only
 if it says nothing else and the element isn't the page's main text. Otherwise it merely casts doubt.
+
+Some sites wrap the article itself in a ``form`` or a ``widget``. Where the marks would leave a page without any
+article, the ratios overrule those around its densest text.
 """
 
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Container, Iterable
 from enum import IntEnum
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from string import digits
 
-from sojourn.llm.html_lines import HEADINGS, PAGE_TAGS, Element, Page
+from sojourn.llm.html_lines import HEADINGS, PAGE_TAGS, PARAGRAPH_CHARACTERS, TEXT_BLOCKS, Element, Page
 
 # Elements and ARIA roles of page furniture.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -46,11 +50,11 @@ class _Evidence(IntEnum):
     NONE, DOUBT, NAME, COMMENTS = range(4)
 
 
-def furniture_of(page: Page) -> tuple[set[Element], set[Element]]:
+def furniture_of(page: Page, wrappers: Container[Element] = ()) -> tuple[set[Element], set[Element]]:
     """The elements that are furniture, and those that are in doubt, each with all that they enclose.
 
-    Nothing counts against a wrapper around both a headline and most of the text, or around a heading and all of
-    it, such as a form around the whole page. The header of an article or section keeps its headings.
+    Nothing counts against the given ``wrappers``, nor against one around both a headline and most of the text, or
+    around a heading and all of it. The header of an article or section keeps its headings.
     """
     headlines = _Totals(line.element.tag == "h1" for line in page.lines)
     headings = _Totals(line.element.tag in HEADINGS for line in page.lines)
@@ -70,13 +74,13 @@ def furniture_of(page: Page) -> tuple[set[Element], set[Element]]:
     furniture, doubtful, in_inner_header = set(), set(), set()
     for element in page.elements:
         parent, evidence = element.parent, _evidence(page, element)
-        is_marked = _is_declared(element) or evidence
+        is_marked = (_is_declared(element) or evidence) and element not in wrappers
         if parent in furniture:
             furniture.add(element)
             if parent in in_inner_header and not is_marked:
                 in_inner_header.add(element)
         elif is_marked and element.tag not in (*PAGE_TAGS, "main", *HEADINGS) and not is_wrapper(element):
-            if paragraphs.share(element) > 0.5 and evidence != _Evidence.COMMENTS:
+            if paragraphs.share(element) > 0.5 and prose.share(element) > 0.25 and evidence != _Evidence.COMMENTS:
                 evidence = _Evidence.DOUBT if evidence == _Evidence.NAME else _Evidence.NONE
             if _is_declared(element) or evidence > _Evidence.DOUBT:
                 furniture.add(element)
@@ -89,6 +93,44 @@ def furniture_of(page: Page) -> tuple[set[Element], set[Element]]:
     return furniture - {element for element in in_inner_header if element.tag in HEADINGS}, doubtful
 
 
+def has_article(page: Page, furniture: set[Element]) -> bool:
+    """Whether an article element, or a heading with text under it, lies outside the ``furniture``."""
+    return any(element.is_article and element not in furniture for element in page.elements) or any(
+        line.element.tag in HEADINGS and below.element.tag not in HEADINGS and not below.is_link_list
+        for line, below in pairwise(page.lines)
+        if furniture.isdisjoint((line.element, below.element))
+    )
+
+
+def mistaken_wrappers(page: Page, furniture: set[Element], weights: list[int]) -> set[Element]:
+    """The elements around the heaviest dense text, if that reads like an article and what is left doesn't.
+
+    It needs several lines or a heading. Reader comments never qualify, nor does declared furniture other than a
+    form, unless an end tag is missing and the article follows inside it.
+
+    Args:
+        weights: each line's characters if it is dense, with the marks disregarded, and else 0.
+    """
+    ruled_out, dense = set(), defaultdict(list)
+    for element in page.elements:
+        breaks_out = element.tag == "main" or element.is_article and element.parent.tag == "header"
+        is_certain = _is_declared(element) and element.tag != "form" or _evidence(page, element) == _Evidence.COMMENTS
+        if is_certain or element.parent in ruled_out and not breaks_out:
+            ruled_out.add(element)
+    for number, line in enumerate(page.lines):
+        if weights[number] and line.element not in ruled_out:
+            dense[line.element.parent if line.element.tag in TEXT_BLOCKS else line.element].append(number)
+
+    texts = {
+        holder: sum(weights[number] for number in numbers)
+        for holder, numbers in dense.items()
+        if len(numbers) > 1 or numbers[0] and page.lines[numbers[0] - 1].element.tag in HEADINGS
+    }
+    left = sum(weight for line, weight in zip(page.lines, weights) if line.element not in furniture)
+    heaviest = max(texts, key=texts.get, default=None)
+    return set(heaviest.outwards()) if heaviest and texts[heaviest] >= PARAGRAPH_CHARACTERS > left else set()
+
+
 class _Totals:
     """Sums of a number per line, over the lines of any element."""
 

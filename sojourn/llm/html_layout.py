@@ -137,11 +137,7 @@ class Layout:
         return inner.lines
 
     def _parts(self) -> list[Element]:
-        around, element = set(), self.home
-        while element:
-            around.add(element)
-            element = element.parent
-        parts = {}
+        around, parts = set(self.home.outwards()), {}
         for element in self.page.elements:
             is_box = element.parent in around and element.tag not in TEXT_BLOCKS and element.tag != "table"
             parts[element] = element if element in around or is_box else parts[element.parent]

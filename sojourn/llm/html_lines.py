@@ -6,6 +6,7 @@ that is all that choosing the content takes.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -43,6 +44,9 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# So much text stands for itself, however it is marked up.
+PARAGRAPH_CHARACTERS = 250
+
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -78,6 +82,13 @@ class Element:
         """The numbers of the lines inside it."""
         return range(self.first_line, self.end_line)
 
+    def outwards(self) -> Iterator["Element"]:
+        """Itself, and then each element around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Line:

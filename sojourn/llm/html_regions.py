@@ -11,10 +11,7 @@ from functools import cache
 from itertools import groupby, pairwise, takewhile
 
 from sojourn.llm.html_layout import LINES_UNDER_HEADLINE, Layout
-from sojourn.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element
-
-# A region with so much text stands for itself, however it is marked up.
-PARAGRAPH_CHARACTERS = 250
+from sojourn.llm.html_lines import HEADINGS, PARAGRAPH_CHARACTERS, TEXT_BLOCKS, Element
 
 
 @dataclass(frozen=True)
@@ -139,8 +136,11 @@ def _inserts(layout: Layout) -> set[Element]:
             if element in holding:
                 holding.add(element.parent)
 
+    # A name that the boxes of the article's own text bear too says nothing.
+    own_kinds = {element.kind for element in layout.home.outwards()}
     for element in layout.page.elements:
-        is_named = element in layout.doubtful and element.parent not in layout.doubtful
+        is_outermost = element.parent not in layout.doubtful
+        is_named = element in layout.doubtful and is_outermost and element.kind not in own_kinds
         is_suspect = is_named or element in with_links and element.tag in ("div", "section")
         if element.parent in inserts or is_suspect and element not in with_prose:
             inserts.add(element)

@@ -89,6 +89,19 @@ WHOLE_ARTICLES = {
         <div class=reader-comments><p>JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK JUNK</div></main>""",
     "signed remarks": """<div><h1>HEAD</h1><p>LONG</div>
         <div><div><div>Ann</div><p>JUNK JUNK JUNK</div><div><div>Bo</div><p>JUNK JUNK JUNK</div></div>""",
+    "post in a widget": """<div class=header>LINKS</div><div class="widget blog"><div><h3>HEAD</h3>
+        <div>LONG<br><br>LONG</div></div></div><div class=sidebar><div class=widget>JUNK</div></div>""",
+    "article in a widget": """<div class=widget><article><h2>HEAD</h2><div>LONG</div><div class=ad>JUNK</div>
+        <div>LONG</div></article></div><footer><p>JUNK</footer>""",
+    "form beside a notice": """<form><div>LINKS</div><div><h2>HEAD</h2><p>LONG<p>LONG</div></form>
+        <div class=copyright>JUNK</div>""",
+    "form without a heading": """<form><div>LINKS</div><div><p>LONG<p>LONG</div></form>""",
+    "unclosed header": """<header>LINKS<main><h1>HEAD</h1><p>LONG<p>LONG</main><footer>JUNK</footer>""",
+    "page builder": """<header>LINKS</header><div><div class=kit-widget><h1>HEAD</h1></div>
+        <div class=kit-widget><p>LONG</div><div class=kit-widget><h2>HEAD</h2></div>
+        <div class=kit-widget><p>LONG</div><div class=kit-widget><p>LONG</div></div><footer>JUNK</footer>""",
+    "paragraphs only beside it": """<div><div><h2>HEAD</h2><div>LONG</div><div>LONG</div></div>
+        <div class=sidebar><p>JUNK</p></div></div><footer>JUNK</footer>""",
 }
 
 
@@ -116,6 +129,19 @@ def test_no_part_of_an_article_is_lost(layout):
         assert article_text(page) == article
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<nav><a href=/>Home</a></nav><div class=ad>{}</div>",
+        "<div class=ad>{0}<br>{0}</div><article></article>",
+        "<footer>Legal</footer><div id=comments><article><h3>Ann</h3><p>{0}<p>{0}</article></div>",
+        "<footer>Legal</footer><aside><h3>About</h3><p>{0}<p>{0}</aside>",
+    ],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(page):
+    assert article_text(page.format(prose(random.Random(0), 90))) == ""
+
+
 @pytest.mark.parametrize("layout", ["more junk than text", "note among links"])
 @pytest.mark.parametrize("verdict", [np.ones_like, np.zeros_like, np.logical_not])
 def test_without_tags_or_names_to_go_by_the_ratios_decide(layout, verdict, monkeypatch):
