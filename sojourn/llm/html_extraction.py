@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.html_furniture import furniture_of, has_article, mistaken_wrappers
+from sojourn.llm.html_furniture import furniture_of, has_article, mistaken_wrappers, names_furniture
 from sojourn.llm.html_layout import Layout
 from sojourn.llm.html_lines import Element, Page
 from sojourn.llm.html_regions import article_lines
@@ -49,7 +49,7 @@ def main_text(html: Column | str, smoothing: float = SMOOTHING) -> Column:
 
 def article_text(html: str, smoothing: float = SMOOTHING) -> str:
     """The ``main_text`` of one page."""
-    page = Page.parse(html)
+    page = Page.parse(html, names_furniture)
     furniture, doubtful = furniture_of(page)
     if not has_article(page, furniture):
         wrappers = mistaken_wrappers(page, furniture, _weights(page, set(), set(), smoothing))

@@ -54,7 +54,7 @@ def furniture_of(page: Page, wrappers: Container[Element] = ()) -> tuple[set[Ele
     """The elements that are furniture, and those that are in doubt, each with all that they enclose.
 
     Nothing counts against the given ``wrappers``, nor against one around both a headline and most of the text, or
-    around a heading and all of it. The header of an article or section keeps its headings.
+    around a heading and all of it. The header of an article or section keeps its headings and long paragraphs.
     """
     headlines = _Totals(line.element.tag == "h1" for line in page.lines)
     headings = _Totals(line.element.tag in HEADINGS for line in page.lines)
@@ -66,6 +66,14 @@ def furniture_of(page: Page, wrappers: Container[Element] = ()) -> tuple[set[Ele
         is_headed = headlines.share(element) and (element.is_article or prose.share(element) > 0.5)
         return element.tag != "header" and bool(is_headed or headings.share(element) and prose.share(element) == 1)
 
+    def is_main_text(element: Element) -> bool:
+        has_the_paragraphs = paragraphs.share(element) > 0.5 if element.lines[1:] else paragraphs.share(element) == 1
+        return has_the_paragraphs and prose.share(element) > 0.25
+
+    def opens_article(element: Element) -> bool:
+        is_lead = element.tag == "p" and any(page.lines[n].prose >= PARAGRAPH_CHARACTERS for n in element.lines)
+        return is_lead or element.tag in HEADINGS
+
     def is_inner_header(element: Element) -> bool:
         parent = element.parent
         is_header = element.tag == "header" or headlines.share(element) or "header" in _words(element.classes)
@@ -80,7 +88,7 @@ def furniture_of(page: Page, wrappers: Container[Element] = ()) -> tuple[set[Ele
             if parent in in_inner_header and not is_marked:
                 in_inner_header.add(element)
         elif is_marked and element.tag not in (*PAGE_TAGS, "main", *HEADINGS) and not is_wrapper(element):
-            if paragraphs.share(element) > 0.5 and prose.share(element) > 0.25 and evidence != _Evidence.COMMENTS:
+            if is_main_text(element) and evidence != _Evidence.COMMENTS:
                 evidence = _Evidence.DOUBT if evidence == _Evidence.NAME else _Evidence.NONE
             if _is_declared(element) or evidence > _Evidence.DOUBT:
                 furniture.add(element)
@@ -90,23 +98,29 @@ def furniture_of(page: Page, wrappers: Container[Element] = ()) -> tuple[set[Ele
                 doubtful.add(element)
         if parent in doubtful:
             doubtful.add(element)
-    return furniture - {element for element in in_inner_header if element.tag in HEADINGS}, doubtful
+    return furniture - set(filter(opens_article, in_inner_header)), doubtful
 
 
 def has_article(page: Page, furniture: set[Element]) -> bool:
-    """Whether an article element, or a heading with text under it, lies outside the ``furniture``."""
-    return any(element.is_article and element not in furniture for element in page.elements) or any(
-        line.element.tag in HEADINGS and below.element.tag not in HEADINGS and not below.is_link_list
-        for line, below in pairwise(page.lines)
-        if furniture.isdisjoint((line.element, below.element))
+    """Whether any text outside the ``furniture`` lies in an article element or right under a heading."""
+    return any(
+        line.element.article or above and above.element.tag in HEADINGS and above.element not in furniture
+        for above, line in pairwise([None, *page.lines])
+        if line.element not in furniture and line.element.tag not in HEADINGS and not line.is_link_list
     )
 
 
+def names_furniture(classes: str) -> bool:
+    """Whether one of these class names says nothing else."""
+    return any(_evidence_of_name(name) == _Evidence.NAME for name in classes.split())
+
+
 def mistaken_wrappers(page: Page, furniture: set[Element], weights: list[int]) -> set[Element]:
     """The elements around the heaviest dense text, if that reads like an article and what is left doesn't.
 
-    It needs several lines or a heading. Reader comments never qualify, nor does declared furniture other than a
-    form, unless an end tag is missing and the article follows inside it.
+    Boxes of one kind count together. They need several lines or a heading of their own, and must lie in the page's
+    article element if it has one. Reader comments never qualify, nor does declared furniture other than a form,
+    unless an end tag is missing and the article follows inside it.
 
     Args:
         weights: each line's characters if it is dense, with the marks disregarded, and else 0.
@@ -117,18 +131,20 @@ def mistaken_wrappers(page: Page, furniture: set[Element], weights: list[int]) -
         is_certain = _is_declared(element) and element.tag != "form" or _evidence(page, element) == _Evidence.COMMENTS
         if is_certain or element.parent in ruled_out and not breaks_out:
             ruled_out.add(element)
+    has_landmark = any(element.is_article and element not in furniture for element in page.elements)
     for number, line in enumerate(page.lines):
-        if weights[number] and line.element not in ruled_out:
-            dense[line.element.parent if line.element.tag in TEXT_BLOCKS else line.element].append(number)
-
-    texts = {
-        holder: sum(weights[number] for number in numbers)
-        for holder, numbers in dense.items()
-        if len(numbers) > 1 or numbers[0] and page.lines[numbers[0] - 1].element.tag in HEADINGS
-    }
+        if weights[number] and line.element not in ruled_out and (line.element.article or not has_landmark):
+            dense[(line.element.parent if line.element.tag in TEXT_BLOCKS else line.element).kind].append(number)
+
+    headings = {n for n, line in enumerate(page.lines) if line.element.tag in HEADINGS and line.element in furniture}
+    texts = {kind: sum(weights[n] for n in own) for kind, own in dense.items() if own[1:] or own[0] - 1 in headings}
     left = sum(weight for line, weight in zip(page.lines, weights) if line.element not in furniture)
-    heaviest = max(texts, key=texts.get, default=None)
-    return set(heaviest.outwards()) if heaviest and texts[heaviest] >= PARAGRAPH_CHARACTERS > left else set()
+    if not max(texts.values(), default=0) >= PARAGRAPH_CHARACTERS > left:
+        return set()
+    heaviest = set(dense[max(texts, key=texts.get)])
+    text = _Totals(number in heaviest for number in range(len(page.lines)))
+    boxes = (element for element in page.elements if element.tag == "header" or element.tag not in TEXT_BLOCKS)
+    return set(filter(text.share, boxes))
 
 
 class _Totals:

@@ -6,7 +6,7 @@ that is all that choosing the content takes.
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -119,17 +119,21 @@ class Page:
     elements: list[Element]
 
     @classmethod
-    def parse(cls, html: str) -> "Page":
-        """Any text can be parsed. A character reference of so many digits that ``int`` may refuse it is U+FFFD."""
-        reader = _LineReader()
+    def parse(cls, html: str, is_box: Callable[[str], bool]) -> "Page":
+        """Any text can be parsed. A character reference of so many digits that ``int`` may refuse it is U+FFFD.
+
+        A ``span`` or ``ins`` between blocks is a block itself if ``is_box`` says so of its class names.
+        """
+        reader = _LineReader(is_box)
         reader.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
         reader.close()
         return cls(" ".join("".join(reader.title).split()), reader.lines, reader.elements)
 
 
 class _LineReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_box: Callable[[str], bool]) -> None:
         super().__init__(convert_charrefs=True)
+        self._is_box = is_box
         self.title: list[str] = []
         self.lines: list[Line] = []
         self.elements = [Element("", None, 0, 0)]
@@ -143,7 +147,7 @@ class _LineReader(HTMLParser):
         self._tags += 1
         attributes = {name: value or "" for name, value in attrs}
         is_unseen = tag not in VOID and (tag in UNSEEN or bool(attributes) and _is_hidden(tag, attributes))
-        if tag in INLINE and not is_unseen and self._unseen is None:
+        if tag in INLINE and not is_unseen and self._unseen is None and not self._stands_alone(tag, attributes):
             self._in_link |= tag == "a" and "href" in attributes
             return
         if tag not in INLINE and tag not in UNSEEN:
@@ -179,6 +183,10 @@ class _LineReader(HTMLParser):
         while self._current is not None:
             self._leave()
 
+    def _stands_alone(self, tag: str, attributes: dict[str, str]) -> bool:
+        may_be_box = tag in ("ins", "span") and self._current.tag not in TEXT_BLOCKS
+        return may_be_box and self._is_box(attributes.get("class", "")) and not any(map(str.strip, self._pieces))
+
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         classes, own_id, role = (attributes.get(name, "") for name in ("class", "id", "role"))
         kind = hash((self._current.kind, tag, classes))

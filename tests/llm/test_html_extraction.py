@@ -100,6 +100,17 @@ WHOLE_ARTICLES = {
     "page builder": """<header>LINKS</header><div><div class=kit-widget><h1>HEAD</h1></div>
         <div class=kit-widget><p>LONG</div><div class=kit-widget><h2>HEAD</h2></div>
         <div class=kit-widget><p>LONG</div><div class=kit-widget><p>LONG</div></div><footer>JUNK</footer>""",
+    "form in main": """<nav>LINKS</nav><main><h1>HEAD</h1><form><p>LONG<p class=ad>JUNK<p>LONG</form></main>""",
+    "widget in main": """<main><div class=widget><h2>HEAD</h2><div>LONG</div><div>LONG</div></div></main>""",
+    "article of widgets": """<article><h1>HEAD</h1><div class=text-widget><p>LONG</div>
+        <div class=text-widget><p>LONG</div><div class=text-widget><p>LONG</div></article>""",
+    "lead in the header": """<article><header><h1>HEAD</h1><p>LONG</p><p>JUNK</header><p>LONG<p>LONG</article>""",
+    "inline adverts": """<article><h1>HEAD</h1><p>LONG</p><span class=ad>JUNK</span><p><span class=notice>LONG</span>
+        </p><ins class=advert>JUNK</ins><p>LONG</p></article>""",
+    "advert longer than the article": """<article><h1>HEAD</h1><p>SHORT</p>
+        <div class=ad><p>JUNK JUNK JUNK JUNK</p></div><p>SHORT</p></article>""",
+    "notices longer than the article": """<div class=cookie-banner><p>JUNK JUNK JUNK JUNK JUNK JUNK</p></div>
+        <nav>LINKS</nav><div><div><h1>HEAD</h1><p>SHORT</p></div><div class=sidebar><p>JUNK JUNK</p></div></div>""",
     "paragraphs only beside it": """<div><div><h2>HEAD</h2><div>LONG</div><div>LONG</div></div>
         <div class=sidebar><p>JUNK</p></div></div><footer>JUNK</footer>""",
 }
@@ -135,6 +146,7 @@ def test_no_part_of_an_article_is_lost(layout):
         "<nav><a href=/>Home</a></nav><div class=ad>{}</div>",
         "<div class=ad>{0}<br>{0}</div><article></article>",
         "<footer>Legal</footer><div id=comments><article><h3>Ann</h3><p>{0}<p>{0}</article></div>",
+        "<article><div class=ad>{}</div></article>",
         "<footer>Legal</footer><aside><h3>About</h3><p>{0}<p>{0}</aside>",
     ],
 )
