@@ -40,7 +40,8 @@ def sweep_hunting(
     each_lookback = F.inline(F.array(*widths))
     each_jump = F.explode(F.lit(list(jumps))).alias("dpl2")
 
-    points = with_window_min(change_points(frames).select("*", each_lookback), [*RUN_DAY, "dpl1"])
+    points = change_points(frames, copies=len(lookbacks)).select("*", each_lookback)
+    points = with_window_min(points, [*RUN_DAY, "dpl1"])
     hits = points.select("*", each_jump).where(is_hit(F.col("dpl2")))
     every_setting = frames.select("code").distinct().select("*", each_lookback).select("*", each_jump)
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import DAY_S, MICROS_PER_SECOND, MINUTE_S, at_second
+from sojourn.operators.scaling import spread_by_size
 from sojourn.operators.timeline import RUN_DAY, in_time_order, to_timeline, up_to_now
 from sojourn.signals import are_present
 
@@ -35,13 +36,17 @@ def is_change_point(series: Sequence[str], signal: str = LEVEL) -> Column:
     return F.coalesce(F.col(signal) != previous, F.lit(True))
 
 
-def change_points(frames: DataFrame, signal: str = LEVEL) -> DataFrame:
-    """The timeline rows where ``signal`` changes, with their ``row_no`` in the run and day."""
+def change_points(frames: DataFrame, signal: str = LEVEL, copies: int = 1) -> DataFrame:
+    """The timeline rows where ``signal`` changes, with their ``row_no`` in the run and day.
+
+    The frames are counted first, so that a task has room for ``copies`` of each of its rows.
+    """
     marks = {
         "is_point": is_change_point(RUN_DAY, signal),
         "row_no": F.row_number().over(in_time_order(RUN_DAY)),
     }
     timeline = to_timeline(frames).where(are_present(signal))
+    timeline = spread_by_size(timeline, frames.count() * copies, *RUN_DAY)
     return timeline.withColumns(marks).where("is_point").drop("is_point")
 
 

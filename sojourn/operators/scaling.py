@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import floor_div
-from sojourn.scratch import checkpointed, shuffle_partitions
+from sojourn.scratch import MOST_PARTITIONS, checkpointed, shuffle_partitions
+
+# So many narrow rows pass through a chain of sorts in a few hundred megabytes.
+ROWS_PER_TASK = 250_000
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -68,6 +71,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_by_size(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` such that a task gets about ``ROWS_PER_TASK`` of ``row_count`` rows.
+
+    Adaptive execution goes by compressed bytes and never adds partitions. Sensor rows take some twenty times
+    that room in a sort, and a task holds them once for each sort of its stage.
+    """
+    tasks = min(-(-row_count // ROWS_PER_TASK), MOST_PARTITIONS)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def with_balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``block``, which rises with ``order`` and cuts the rows into parts of similar size.
 
