@@ -15,6 +15,7 @@ from sojourn.functions.values import rule_category
 from sojourn.operators.coverage import minute_masks
 from sojourn.operators.hunting import LEVEL, is_change_point, lookback_micros, narrow_to_segments
 from sojourn.operators.intervals import INTERVAL_COLUMNS, flag_edges, pair_edges, per_flag, set_flags
+from sojourn.operators.scaling import spread_by_size
 from sojourn.operators.timeline import RUN_DAY, to_timeline
 from sojourn.rules import Rule, threshold_rules
 from sojourn.signals import REQUIRED_SIGNALS, are_present
@@ -28,6 +29,8 @@ def classify_frames(
 ) -> DataFrame:
     """The intervals in which each rule held, from prepared one-second frames.
 
+    The frames are counted first, so that more of them make more tasks rather than larger ones.
+
     Args:
         frames: ``run_id``, ``ts``, the signals and optionally ``present``; also ``plant_no`` if the
             rules are routed by plant.
@@ -40,17 +43,24 @@ def classify_frames(
         ends are included, and midnight ends an interval.
     """
     timeline = to_timeline(frames).where(are_present(*required))
-    return classify_timeline(timeline, rules, [*RUN_DAY, *keep]).select(
+    return classify_timeline(timeline, rules, [*RUN_DAY, *keep], frames.count()).select(
         "rule_set", "run_id", "rule_id", *INTERVAL_COLUMNS, *keep
     )
 
 
 def classify_timeline(
-    timeline: DataFrame, rules: Sequence[Rule], series: Sequence[str] = RUN_DAY
+    timeline: DataFrame, rules: Sequence[Rule], series: Sequence[str] = RUN_DAY, row_count: int | None = None
 ) -> DataFrame:
-    """One row per series, ``rule_set``, ``rule_id`` and interval in which that rule held."""
+    """One row per series, ``rule_set``, ``rule_id`` and interval in which that rule held.
+
+    Give the ``row_count`` of a timeline that isn't partitioned by series yet. It sizes the tasks.
+    """
     flagged = timeline.select(*series, "second", "last_second", LEVEL, rule_flags(rules))
-    if any(rule.category.hunting for rule in rules):
+    hunting_rules = sum(rule.category.hunting for rule in rules)
+    if row_count is not None:
+        # Each hunting rule gets its own copy of the rows in its phase, and there are two such phases.
+        flagged = spread_by_size(flagged, row_count * max(hunting_rules // 2, 1), *series)
+    if hunting_rules:
         edges = _edges_with_hunting(flagged, rules, series)
     else:
         edges = flag_edges(flagged, series)

@@ -6,11 +6,13 @@ import pytest
 
 from sojourn import PlantTables
 from sojourn.analytics import queries as analytics
+from sojourn.operators import queries as operators
 from sojourn.operators import scaling
 from tests.test_scaling import plan_of
 
 FRAME_QUERIES = [
     analytics.hunting_sweep,
+    operators.evaluate_rule_sets,
 ]
 
 
