@@ -13,6 +13,7 @@ from tests.test_scaling import plan_of
 FRAME_QUERIES = [
     analytics.hunting_sweep,
     operators.evaluate_rule_sets,
+    analytics.compare_rule_sets,
 ]
 
 
