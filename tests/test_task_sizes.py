@@ -14,6 +14,7 @@ FRAME_QUERIES = [
     analytics.hunting_sweep,
     operators.evaluate_rule_sets,
     analytics.compare_rule_sets,
+    operators.plant_rule_routing,
 ]
 
 
