@@ -10,6 +10,7 @@ from sojourn.analytics.phases import PHASE_LIMITS
 from sojourn.functions.times import at_second
 from sojourn.operators.classify import rule_flags, rule_id_of_flag
 from sojourn.operators.intervals import INTERVAL_COLUMNS, flag_islands, per_flag, track_flags
+from sojourn.operators.scaling import spread_by_size
 from sojourn.operators.timeline import RUN_DAY, in_time_order, to_timeline, up_to_now
 from sojourn.rules import DURING, HOT, VALVE, Rule, bind
 from sojourn.signals import are_present
@@ -155,7 +156,7 @@ def _heat_steps(frames: DataFrame, limits: Candidates) -> DataFrame:
     """Per row, the limits ``exceeded``, those ``continued`` from the row before, and the time since."""
     ordered = in_time_order(RUN_DAY)
     rows = to_timeline(frames).select("code", *RUN_DAY, "second", limits.exceeded().alias("exceeded"))
-    return rows.select(
+    return spread_by_size(rows, frames.count(), *RUN_DAY).select(
         "*",
         F.least("exceeded", F.lag("exceeded", 1, 0).over(ordered)).alias("continued"),
         F.coalesce(F.col("second") - F.lag("second").over(ordered), F.lit(1)).alias("step_s"),

@@ -15,6 +15,7 @@ FRAME_QUERIES = [
     operators.evaluate_rule_sets,
     analytics.compare_rule_sets,
     operators.plant_rule_routing,
+    analytics.calibrate_hot_threshold,
 ]
 
 
