@@ -8,6 +8,8 @@ from sojourn import PlantTables
 from sojourn.analytics import queries as analytics
 from sojourn.operators import queries as operators
 from sojourn.operators import scaling
+from sojourn.plans import queries as plans
+from sojourn.sinks.layout import Layout
 from tests.test_scaling import plan_of
 
 FRAME_QUERIES = [
@@ -37,3 +39,16 @@ def frame_tasks(spark, awkward_plant, monkeypatch):
 def test_tasks_follow_the_number_of_frames(spark, awkward_plant, frame_tasks, query):
     (tasks,) = sized_shuffles(plan_of(query(spark, awkward_plant)), "run_id")
     assert tasks >= frame_tasks
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that are written to tables during a test."""
+    seen, clustered = [], Layout.clustered
+    monkeypatch.setattr(Layout, "clustered", lambda layout, rows: seen.append(plan_of(rows)) or clustered(layout, rows))
+    return seen
+
+
+def test_both_rule_sets_of_a_switch_are_evaluated_in_sized_tasks(spark, awkward_plant, frame_tasks, written_plans):
+    plans.refresh_changed_rules(spark, awkward_plant)
+    assert [max(sized_shuffles(plan, "run_id"), default=0) >= frame_tasks for plan in written_plans] == [True, True]
