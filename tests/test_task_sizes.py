@@ -18,6 +18,7 @@ FRAME_QUERIES = [
     analytics.compare_rule_sets,
     operators.plant_rule_routing,
     analytics.calibrate_hot_threshold,
+    operators.rule_flag_matrix,
 ]
 
 
