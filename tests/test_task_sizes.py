@@ -19,6 +19,7 @@ FRAME_QUERIES = [
     operators.plant_rule_routing,
     analytics.calibrate_hot_threshold,
     operators.rule_flag_matrix,
+    operators.hunting_intervals,
 ]
 
 
