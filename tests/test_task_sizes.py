@@ -20,6 +20,7 @@ FRAME_QUERIES = [
     analytics.calibrate_hot_threshold,
     operators.rule_flag_matrix,
     operators.hunting_intervals,
+    operators.classify_intervals,
 ]
 
 
