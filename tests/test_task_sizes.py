@@ -21,6 +21,7 @@ FRAME_QUERIES = [
     operators.rule_flag_matrix,
     operators.hunting_intervals,
     operators.classify_intervals,
+    operators.active_rules,
 ]
 
 
