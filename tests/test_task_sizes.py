@@ -22,6 +22,7 @@ FRAME_QUERIES = [
     operators.hunting_intervals,
     operators.classify_intervals,
     operators.active_rules,
+    operators.level_hunting,
 ]
 
 
