@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from sojourn.operators.scaling import fits_broadcast
+from sojourn.operators.scaling import fits_broadcast, sieved
 from sojourn.scratch import checkpointed
 
 
@@ -44,7 +44,8 @@ class Layout:
         """At least those stored rows that share a key with ``rows``, given a table's ``read_near``.
 
         The keys of a small write are condensed to ranges, such as the line numbers per file. Stored
-        rows outside them are dropped in the scan, so such a write never shuffles the table.
+        rows outside them are dropped in the scan, so such a write never shuffles the table. A larger
+        write still drops most of the files, or other groups of keys, that it has no row for.
         """
         *group, last = self.key
         if self.cluster_by not in group:
@@ -52,7 +53,7 @@ class Layout:
         ranges = checkpointed(rows.groupBy(group).agg(F.min(last).alias("low"), F.max(last).alias("high")))
         stored = read_near(ranges)
         if not fits_broadcast(ranges):
-            return stored
+            return sieved(stored, ranges, group)
         within = stored.join(F.broadcast(ranges), group).where(f"{last} BETWEEN low AND high")
         return within.select(stored.columns)
 

@@ -9,8 +9,14 @@ from sojourn.analytics import queries as analytics
 from sojourn.operators import queries as operators
 from sojourn.operators import scaling
 from sojourn.plans import queries as plans
+from sojourn.plans import refresh
+from sojourn.plans.publishing import SUMMARIES
+from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
-from tests.test_scaling import plan_of
+from sojourn.streaming import live_tables
+from tests.builders import one_unit, reading_rows, rules, table
+from tests.support import assert_rows
+from tests.test_scaling import plan_of, shuffles_above_scans
 
 FRAME_QUERIES = [
     analytics.hunting_sweep,
@@ -57,3 +63,31 @@ def written_plans(monkeypatch):
 def test_both_rule_sets_of_a_switch_are_evaluated_in_sized_tasks(spark, awkward_plant, frame_tasks, written_plans):
     plans.refresh_changed_rules(spark, awkward_plant)
     assert [max(sized_shuffles(plan, "run_id"), default=0) >= frame_tasks for plan in written_plans] == [True, True]
+
+
+@pytest.mark.parametrize("words, most", [(scaling.SIEVE_WORDS, 510), (2, 5_000)])
+def test_a_sieve_loses_no_wanted_row_even_when_it_is_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(scaling, "SIEVE_WORDS", words)
+    wanted = spark.range(0, 5_000, 10).selectExpr("int(id) AS id")
+    passed = [row.id for row in scaling.sieved(spark.range(5_000), wanted.union(wanted), ["id"]).collect()]
+    assert set(passed) >= set(range(0, 5_000, 10))
+    assert len(set(passed)) == len(passed) <= most
+
+
+def test_a_write_too_large_to_broadcast_is_compared_only_with_its_own_files(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own, other = (reading_rows(tag_id, [(0, "1"), (1, "2")]) for tag_id in "AB")
+    stored, rows = (table(spark, "sensor_readings", lines) for lines in (own + other, own))
+    assert_rows(live_tables.RECEIVED_LINES.stored_matches(rows, lambda _: stored), own)
+
+
+def test_a_refresh_picks_its_lines_without_shuffling_them(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    seen, find = [], refresh.find_intervals
+    monkeypatch.setattr(refresh, "find_intervals", lambda lines, *rest: seen.append(lines) or find(lines, *rest))
+    own, other = (reading_rows("temp1", [(0, "1"), (9, "2")], code) for code in ("101", "102"))
+    table(spark, "sensor_readings", own + other).write.parquet(f"{tmp_path}/lines")
+    lines, summaries = spark.read.parquet(f"{tmp_path}/lines"), KeyedTable(spark, f"{tmp_path}/sums", SUMMARIES)
+    refresh.refresh_summaries(lines, lines, one_unit(spark, (0, 9)), rules("D_TI"), summaries)
+    assert shuffles_above_scans(seen[0]) == [0]
+    assert_rows(seen[0], own)
