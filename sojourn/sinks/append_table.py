@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.operators.scaling import spread_by_size
 from sojourn.sinks.layout import Layout, distinct_days, narrowed, on_days
 from sojourn.storage import child_names, exists
 
@@ -44,14 +45,17 @@ class AppendTable:
             return on_days(self.read(), days, self.layout.cluster_by)
         return self._read_partitions(lambda day: any(int(np.datetime64(day).astype(int)) in own for own in days))
 
-    def insert_absent(self, rows: DataFrame) -> None:
+    def insert_absent(self, rows: DataFrame, drop_copies: bool = False) -> None:
         """Append those of ``rows`` whose key isn't stored yet.
 
-        ``rows`` must have distinct keys. They are read twice, so they should be cheap to read.
+        ``rows`` must have distinct keys, but for exact copies with ``drop_copies``. They are read more than
+        once, so they should be cheap to read.
         """
         rows = rows.select(self.layout.columns)
-        if exists(self.spark, self.path):
-            stored = self.layout.stored_matches(rows, self.read_near)
+        stored = self.layout.stored_matches(rows, self.read_near) if exists(self.spark, self.path) else None
+        if drop_copies:
+            rows = spread_by_size(rows, rows.count(), *self.layout.key).distinct()
+        if stored is not None:
             rows = rows.join(stored.hint("merge"), list(self.layout.key), "left_anti")
         writer = self.layout.clustered(rows.select(self.layout.columns)).write.mode("append")
         if self.partitioned:

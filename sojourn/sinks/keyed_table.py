@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.operators.scaling import spread_by_size
 from sojourn.scratch import checkpointed
 from sojourn.sinks.layout import Layout, narrowed
 from sojourn.storage import child_names, exists
@@ -59,7 +60,7 @@ class KeyedTable:
         latest = self.spark.read.schema(f"{schema}, outcome string, revision int").parquet(*changes)
         if len(changes) > 1:
             newest = F.max_by(F.struct(*self._values, "outcome"), "revision").alias("row")
-            latest = latest.groupBy(key).agg(newest).select(*key, "row.*")
+            latest = spread_by_size(latest, latest.count(), *key).groupBy(key).agg(newest).select(*key, "row.*")
         return (
             rows.join(latest, key, "left_anti")
             .select(rows.columns)

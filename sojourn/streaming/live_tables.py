@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sojourn.functions.times import at_second, floor_div, second_of_day
 from sojourn.functions.values import parse_number
 from sojourn.operators.samples import SENSOR_DAY, is_on_day
-from sojourn.operators.scaling import join_strategy
+from sojourn.operators.scaling import sieved, spread_by_size
 from sojourn.plans.landing import LandingZone
 from sojourn.plans.publishing import INTERVALS
 from sojourn.plans.refresh import refresh_summaries
@@ -105,11 +105,14 @@ def keep_window_stats(
 
     def revise(batch: DataFrame) -> None:
         _receive(batch, received)
-        touched = checkpointed(batch.select(*SENSOR_DAY, _window_start(window_s)).distinct())
+        files = checkpointed(batch.select(*SENSOR_DAY).distinct())
+        near = received.read_near(files)
+        line_count = near.count()
+        lines = sieved(near, files, SENSOR_DAY).select(*SENSOR_DAY, _window_start(window_s), "raw_value")
+        touched = spread_by_size(batch.select(*SENSOR_DAY, _window_start(window_s)), line_count, *key).distinct()
         revised = (
-            received.read_near(touched)
-            .select(*SENSOR_DAY, _window_start(window_s), "raw_value")
-            .join(touched.hint(join_strategy(touched)), key, "left_semi")
+            spread_by_size(lines, line_count, *key)
+            .join(touched.hint("shuffle_hash"), key, "left_semi")
             .withColumn("number", parse_number(F.col("raw_value")))
             .groupBy(key)
             .agg(
@@ -143,7 +146,7 @@ def keep_dwell_summaries(
 
 
 def _receive(batch: DataFrame, received: AppendTable) -> None:
-    received.insert_absent(batch.distinct())
+    received.insert_absent(batch, drop_copies=True)
 
 
 def _window_start(window_s: int) -> Column:

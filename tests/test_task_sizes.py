@@ -14,7 +14,8 @@ from sojourn.plans.publishing import SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
 from sojourn.streaming import live_tables
-from tests.builders import one_unit, reading_rows, rules, table
+from sojourn.streaming.feeds import Progress, table_feed
+from tests.builders import at, one_unit, reading_rows, rules, table
 from tests.support import assert_rows
 from tests.test_scaling import plan_of, shuffles_above_scans
 
@@ -91,3 +92,15 @@ def test_a_refresh_picks_its_lines_without_shuffling_them(spark, tmp_path, confi
     refresh.refresh_summaries(lines, lines, one_unit(spark, (0, 9)), rules("D_TI"), summaries)
     assert shuffles_above_scans(seen[0]) == [0]
     assert_rows(seen[0], own)
+
+
+def test_live_window_statistics_are_kept_in_sized_tasks(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 1)
+    lines = reading_rows("T", [(second, "2") for second in range(20)])
+    table(spark, "sensor_readings", lines * 2).write.parquet(f"{tmp_path}/feed")
+    feed = table_feed(spark, f"{tmp_path}/feed", "sensor_readings")
+    received = live_tables.received_lines(spark, f"{tmp_path}/received")
+    stats = KeyedTable(spark, f"{tmp_path}/stats", live_tables.WINDOW_STATS)
+    live_tables.keep_window_stats(feed, received, stats, Progress(f"{tmp_path}/progress")).awaitTermination()
+    assert [min(sized_shuffles(plan, "code"), default=0) >= len(lines) for plan in written_plans] == [True, True]
+    assert_rows(stats.read(), [("101", at(0).date(), "T", at(0), 20, 20, 2.0, 2.0, 2.0)])
