@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.times import inclusive_seconds
 from sojourn.operators.alignment import ALIGNED_SERIES, align_runs
 from sojourn.operators.classify import classify_timeline, rule_flags
+from sojourn.operators.hunting import LEVEL
 from sojourn.rules import Category, Rule
 from sojourn.scratch import checkpointed
 from sojourn.signals import REQUIRED_SIGNALS, SIGNALS
@@ -30,7 +31,8 @@ def stale_dwell(
     timeline = _with_doubts(_split_at_expiry(timeline, max_age_s), rules, max_age_s)
     held = [replace(rule, rule_set="held") for rule in rules]
     doubted = [Rule("doubted", rule.rule_id, Category((f"doubts[{n}]",)), {}) for n, rule in enumerate(rules)]
-    intervals = checkpointed(classify_timeline(timeline, [*held, *doubted], ALIGNED_SERIES))
+    flags = F.concat("flags", "doubts")
+    intervals = checkpointed(classify_timeline(timeline, [*held, *doubted], ALIGNED_SERIES, flags=flags))
     dwell, doubts = intervals.where("rule_set = 'held'"), intervals.where("rule_set = 'doubted'")
 
     # The doubts of a threshold rule lie inside its intervals. Those of a hunting rule are cut to them; a
@@ -50,11 +52,14 @@ def stale_dwell(
 
 def _split_at_expiry(timeline: DataFrame, max_age_s: int) -> DataFrame:
     """Cut each row where one of its values turns stale."""
-    expiries = f"transform(sampled, sample -> sample + {max_age_s + 1:d})"
-    inside = f"filter({expiries}, expiry -> expiry > second AND expiry <= last_second)"
+    expiries = [f"sampled[{n}] + {max_age_s + 1:d}" for n in range(len(SIGNALS))]
+    cuts = ", ".join(f"IF({expiry} > second AND {expiry} <= last_second, {expiry}, second)" for expiry in expiries)
+    starts = "IF(array_max(cuts) = second, array(second), sort_array(array_union(cuts, array(second))))"
     return (
-        timeline.selectExpr("*", f"sort_array(array_union({inside}, array(second))) AS starts")
-        .selectExpr("*", "posexplode(starts) AS (piece, start)")
+        timeline.selectExpr("*", f"array({cuts}) AS cuts")
+        .selectExpr("*", f"{starts} AS starts")
+        # Without "outer", Spark would work the cuts out several more times, to test that there are any.
+        .selectExpr("*", "posexplode_outer(starts) AS (piece, start)")
         .withColumns(
             {"second": F.col("start"), "last_second": F.expr("coalesce(get(starts, piece + 1) - 1, last_second)")}
         )
@@ -62,17 +67,23 @@ def _split_at_expiry(timeline: DataFrame, max_age_s: int) -> DataFrame:
 
 
 def _with_doubts(timeline: DataFrame, rules: Sequence[Rule], max_age_s: int) -> DataFrame:
-    """Add ``doubts``: for each rule, whether a flag on this row would rest on stale values."""
-    is_stale = {name: f"(second > sampled[{n}] + {max_age_s:d}) IS TRUE" for n, name in enumerate(SIGNALS)}
+    """Add the rules' ``flags``, and ``doubts``: whether each flag on this row would rest on stale values.
+
+    Of the signals only the level keeps its stale values, as the search for hunting still reads it.
+    """
+    is_stale = {name: f"get(stale, {n})" for n, name in enumerate(SIGNALS)}
     doubts = [
         " OR ".join(is_stale[name] for name in HUNTING_SIGNALS)
         if rule.category.hunting
-        else f"as_held.flags[{number}] AND NOT {rule.predicate}"
+        else f"get(flags, {number}) AND NOT {rule.predicate}"
         for number, rule in enumerate(rules)
     ]
+    # Spark compiles a projection with a lambda on its own. Fused, the two evaluations of the rules would make
+    # a method too long for the JVM to optimise.
+    stale = F.expr(f"transform(sampled, sample -> (second > sample + {max_age_s:d}) IS TRUE) AS stale")
     return (
-        timeline.withColumn("as_held", F.struct(*SIGNALS, rule_flags(rules)))
+        timeline.select("*", stale, rule_flags(rules), F.col(LEVEL).alias("held_level"))
         .withColumns({name: F.expr(f"IF({is_stale[name]}, NULL, {name})") for name in SIGNALS})
-        .withColumn("doubts", F.expr(f"array({', '.join(doubts)})"))
-        .withColumns({name: F.col(f"as_held.{name}") for name in SIGNALS})
+        .withColumn("doubts", F.expr(f"CAST(array({', '.join(doubts)}) AS array<boolean>)"))
+        .withColumn(LEVEL, F.col("held_level"))
     )

@@ -49,13 +49,19 @@ def classify_frames(
 
 
 def classify_timeline(
-    timeline: DataFrame, rules: Sequence[Rule], series: Sequence[str] = RUN_DAY, row_count: int | None = None
+    timeline: DataFrame,
+    rules: Sequence[Rule],
+    series: Sequence[str] = RUN_DAY,
+    row_count: int | None = None,
+    flags: Column | None = None,
 ) -> DataFrame:
     """One row per series, ``rule_set``, ``rule_id`` and interval in which that rule held.
 
     Give the ``row_count`` of a timeline that isn't partitioned by series yet. It sizes the tasks.
+    A caller that has worked out the ``rule_flags`` already can hand them in as ``flags``.
     """
-    flagged = timeline.select(*series, "second", "last_second", LEVEL, rule_flags(rules))
+    flags = rule_flags(rules) if flags is None else flags.alias("flags")
+    flagged = timeline.select(*series, "second", "last_second", LEVEL, flags)
     hunting_rules = sum(rule.category.hunting for rule in rules)
     if row_count is not None:
         # Each hunting rule gets its own copy of the rows in its phase, and there are two such phases.

@@ -6,6 +6,7 @@ import pytest
 
 from sojourn import PlantTables
 from sojourn.analytics import queries as analytics
+from sojourn.analytics import staleness
 from sojourn.operators import queries as operators
 from sojourn.operators import scaling
 from sojourn.plans import queries as plans
@@ -104,3 +105,17 @@ def test_live_window_statistics_are_kept_in_sized_tasks(spark, tmp_path, monkeyp
     live_tables.keep_window_stats(feed, received, stats, Progress(f"{tmp_path}/progress")).awaitTermination()
     assert [min(sized_shuffles(plan, "code"), default=0) >= len(lines) for plan in written_plans] == [True, True]
     assert_rows(stats.read(), [("101", at(0).date(), "T", at(0), 20, 20, 2.0, 2.0, 2.0)])
+
+
+def longest_method(result):
+    """The bytes of the longest method that Spark generates. The JVM leaves those above 8,000 to its interpreter."""
+    code = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
+def test_the_search_for_stale_values_is_short_enough_to_be_compiled(spark, given_plant, configure, monkeypatch):
+    seen = []
+    monkeypatch.setattr(staleness, "checkpointed", lambda intervals: seen.append(intervals) or intervals)
+    analytics.stale_dwell_share(spark, given_plant)
+    configure("spark.sql.adaptive.enabled", "false")
+    assert longest_method(seen[0].select("*")) <= 8_000
