@@ -37,6 +37,9 @@ SEGMENTS = Layout(
     "run_id",
 )
 
+# Flags travel to Python as the bits of integers, so many to a column.
+FLAGS_PER_WORD = 31
+
 # Takes a series' new rows in time order and its state, if any. Gives output rows and the new state, if any.
 Step = Callable[[pd.DataFrame, tuple | None], tuple[list[tuple], tuple | None]]
 
@@ -46,14 +49,20 @@ def track_thresholds(
 ) -> StreamingQuery:
     """Keep the intervals of the threshold rules among ``rules`` in an ``INTERVALS`` table."""
     rules = threshold_rules(rules)
-    flag_count = len(rules)
+    words = _flag_words(rules)
+    names = list(words)
+    word_of_flag, bit_of_flag = np.divmod(np.arange(len(rules)), FLAGS_PER_WORD)
 
     def extend_intervals(rows: pd.DataFrame, state: tuple | None) -> tuple[list[tuple], tuple | None]:
         seconds = rows["second"].to_numpy()
         was_open, still_open, found = dict(zip(*state or ())), {}, []
-        for flag_no in range(flag_count):
-            flag = rows[f"flag_{flag_no}"].to_numpy()
-            edges = np.flatnonzero(np.diff(flag, prepend=False, append=False))
+        packed = rows[names].to_numpy(np.int32)
+        turns = np.flatnonzero(np.append(True, (packed[1:] != packed[:-1]).any(axis=1)))
+        flags = (packed[turns][:, word_of_flag] >> bit_of_flag & 1).astype(bool)
+        turns = np.append(turns, len(seconds))
+        for flag_no in np.flatnonzero(flags.any(axis=0)).tolist():
+            flag = flags[:, flag_no]
+            edges = turns[np.diff(flag, prepend=False, append=False)]
             starts, ends = seconds[edges[::2]].tolist(), seconds[edges[1::2] - 1].tolist()
             if flag[0] and flag_no in was_open:
                 starts[0] = was_open[flag_no]
@@ -65,7 +74,7 @@ def track_thresholds(
     changes = _per_series(
         frames,
         REQUIRED_SIGNALS,
-        [F.expr(f"({rule.predicate}) IS TRUE AS flag_{flag_no}") for flag_no, rule in enumerate(rules)],
+        [word.alias(name) for name, word in words.items()],
         extend_intervals,
         output="flag_no int",
         state="open_flags array<int>, open_since array<long>",
@@ -161,6 +170,15 @@ def track_hunting(
     return progress.start(changes, segments.apply, output_mode="update")
 
 
+def _flag_words(rules: Sequence[Rule]) -> dict[str, Column]:
+    """Named integer columns with a bit for each rule, from the lowest bit of the first column on."""
+    bits = [f"IF({rule.predicate}, {1 << number % FLAGS_PER_WORD}, 0)" for number, rule in enumerate(rules)]
+    return {
+        f"flags_{first}": F.expr(" | ".join(bits[first : first + FLAGS_PER_WORD]))
+        for first in range(0, len(bits), FLAGS_PER_WORD)
+    }
+
+
 def _per_series(
     frames: DataFrame, required: Sequence[str], inputs: Sequence[Column], step: Step, output: str, state: str
 ) -> DataFrame:
@@ -186,6 +204,8 @@ def _per_series(
     return (
         to_timeline(frames)
         .where(is_marker | are_present(*required))
+        # A copy of the list is decoded from Parquet once, rather than for every signal that is looked up in it.
+        .withColumn("present", F.reverse("present"))
         .select("run_id", epoch_second("ts").alias("second"), is_marker.alias(CLOSES_DAY), *inputs)
         .withColumn("day", floor_div("second", DAY_S))
         .groupBy("run_id", "day")

@@ -11,12 +11,12 @@ from sojourn.operators import queries as operators
 from sojourn.operators import scaling
 from sojourn.plans import queries as plans
 from sojourn.plans import refresh
-from sojourn.plans.publishing import SUMMARIES
+from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
-from sojourn.streaming import live_tables
+from sojourn.streaming import live_conditions, live_tables
 from sojourn.streaming.feeds import Progress, table_feed
-from tests.builders import at, one_unit, reading_rows, rules, table
+from tests.builders import at, frame_row, one_unit, reading_rows, rules, table
 from tests.support import assert_rows
 from tests.test_scaling import plan_of, shuffles_above_scans
 
@@ -119,3 +119,15 @@ def test_the_search_for_stale_values_is_short_enough_to_be_compiled(spark, given
     analytics.stale_dwell_share(spark, given_plant)
     configure("spark.sql.adaptive.enabled", "false")
     assert longest_method(seen[0].select("*")) <= 8_000
+
+
+def test_many_live_rules_reach_python_in_few_columns(spark, tmp_path, monkeypatch):
+    seen, per_series = [], live_conditions._per_series
+    monkeypatch.setattr(live_conditions, "_per_series", lambda *a, **kw: seen.append(a[2]) or per_series(*a, **kw))
+    ladder = [rule for limit in range(40) for rule in rules(f"B_TI-{limit}", tz1=limit, tz2=99)]
+    frames = [frame_row(second, temp1=40.0 - abs(second - 40)) for second in range(81)]
+    table(spark, "signal_frames", frames).write.parquet(f"{tmp_path}/feed")
+    feed, found = table_feed(spark, f"{tmp_path}/feed", "signal_frames"), KeyedTable(spark, f"{tmp_path}/t", INTERVALS)
+    live_conditions.track_thresholds(feed, ladder, found, Progress(f"{tmp_path}/progress")).awaitTermination()
+    assert_rows(found.read(), [(1, f"B_TI-{limit}", at(limit + 1), at(79 - limit)) for limit in range(40)])
+    assert len(seen[0]) == 2
