@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import floor_div
@@ -107,8 +107,12 @@ def spread_by_size(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     Adaptive execution goes by compressed bytes and never adds partitions. Sensor rows take some twenty times
     that room in a sort, and a task holds them once for each sort of its stage.
     """
-    tasks = min(-(-row_count // ROWS_PER_TASK), MOST_PARTITIONS)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, row_count), *keys)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """So many tasks that each gets about ``ROWS_PER_TASK`` rows, and at least one per core."""
+    return max(min(-(-row_count // ROWS_PER_TASK), MOST_PARTITIONS), spark.sparkContext.defaultParallelism)
 
 
 def with_balanced_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def merge_late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One value per sensor and time, and whether a late reading inserted or updated it."""
     readings = PlantTables(spark, sf_dir).readings
     samples = KeyedTable(spark, new_scratch_path(spark, "samples"), SAMPLES)
-    samples.replace_all(latest_lines(readings.where(~is_late())))
+    samples.replace_all(latest_lines(SAMPLES.in_ranges(readings.where(~is_late()))), in_ranges=True)
     merge_samples(readings.where(is_late()), samples)
     return samples.read_with_outcome().drop("log_day")
 

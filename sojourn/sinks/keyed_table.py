@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.scaling import spread_by_size
+from sojourn.operators.scaling import sieved, spread_by_size, with_sieve
 from sojourn.scratch import checkpointed
 from sojourn.sinks.layout import Layout, narrowed
 from sojourn.storage import child_names, exists
@@ -58,18 +58,22 @@ class KeyedTable:
             return rows
 
         latest = self.spark.read.schema(f"{schema}, outcome string, revision int").parquet(*changes)
+        if snapshot:
+            # Only the rows that may have changed are shuffled to meet the changes.
+            marked = with_sieve(rows, latest, key)
+            spared = marked.where("may_match").join(latest, key, "left_anti")
+            rows = marked.where("NOT may_match").unionByName(spared).drop("may_match")
         if len(changes) > 1:
             newest = F.max_by(F.struct(*self._values, "outcome"), "revision").alias("row")
             latest = spread_by_size(latest, latest.count(), *key).groupBy(key).agg(newest).select(*key, "row.*")
-        return (
-            rows.join(latest, key, "left_anti")
-            .select(rows.columns)
-            .union(latest.where("outcome != 'deleted'").select(rows.columns))
-        )
+        return rows.union(latest.where("outcome != 'deleted'").select(rows.columns))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must have distinct keys, the whole table."""
-        self._write("snapshot", rows.select(self.layout.columns))
+    def replace_all(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Make ``rows``, which must have distinct keys, the whole table.
+
+        Rows that are partitioned by the layout's ``in_ranges`` already needn't be shuffled again.
+        """
+        self._write("snapshot", rows.select(self.layout.columns), in_ranges)
 
     def replace(self, rows: DataFrame, scope: DataFrame | Column) -> None:
         """Make ``rows`` the whole of one part of the table, deleting that part's other rows.
@@ -91,8 +95,9 @@ class KeyedTable:
         winner = F.max_by(F.struct(*self._values), F.struct(*newest_by)).alias("row")
         rows = checkpointed(rows.groupBy(*key).agg(winner).select(*key, "row.*"))
         new, old = (", ".join(f"{side}.{name}" for name in newest_by) for side in ("new", "old"))
+        stored = sieved(self.layout.stored_matches(rows, self.read_near), rows, key)
         self._write_differences(
-            self._side_by_side(rows, self.layout.stored_matches(rows, self.read_near), "left"),
+            self._side_by_side(rows, stored, "left"),
             f"old IS NULL OR struct({new}) > struct({old})",
         )
 
@@ -123,11 +128,11 @@ class KeyedTable:
         rows = pairs.where(differs).selectExpr("*", "coalesce(new, old) AS row", outcome)
         self.apply(rows.select(*self.layout.key, "row.*", "outcome"))
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
+    def _write(self, kind: str, rows: DataFrame, in_ranges: bool = False) -> None:
         revision = 1 + max((int(name[1]) for name in self._revision_names()), default=0)
         if kind == "changes":
             rows = rows.withColumn("revision", F.lit(revision))
-        writer = self.layout.clustered(rows).write
+        writer = (rows.sortWithinPartitions(*self.layout.order) if in_ranges else self.layout.clustered(rows)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.path}/{revision:08d}-{kind}"
         )

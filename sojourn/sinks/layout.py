@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from sojourn.operators.scaling import fits_broadcast, sieved
+from sojourn.operators.scaling import fits_broadcast, sieved, tasks_for
 from sojourn.scratch import checkpointed
 
 
@@ -31,14 +31,25 @@ class Layout:
         """All column names, in order."""
         return StructType.fromDDL(self.schema).fieldNames()
 
+    @property
+    def order(self) -> list[str]:
+        """The key columns in the order that rows are stored by."""
+        return list(dict.fromkeys([self.cluster_by, *self.key]))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """A table without rows, which the optimizer knows to be empty."""
         return spark.createDataFrame([], self.schema).limit(0)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged for writing. Rebalancing merges small clusters and splits large ones."""
-        order = dict.fromkeys([self.cluster_by, *self.key])
-        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(*order)
+        return rows.hint("rebalance", self.cluster_by).sortWithinPartitions(*self.order)
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """``rows`` cut into ranges of the stored order, so that one shuffle serves to group by key and to write.
+
+        They are counted and sampled first, so they should be cheap to read.
+        """
+        return rows.repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *self.order)
 
     def stored_matches(self, rows: DataFrame, read_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """At least those stored rows that share a key with ``rows``, given a table's ``read_near``.

@@ -9,8 +9,10 @@ from sojourn.analytics import queries as analytics
 from sojourn.analytics import staleness
 from sojourn.operators import queries as operators
 from sojourn.operators import scaling
+from sojourn.operators.samples import latest_lines
 from sojourn.plans import queries as plans
 from sojourn.plans import refresh
+from sojourn.plans.landing import SAMPLES
 from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
@@ -131,3 +133,11 @@ def test_many_live_rules_reach_python_in_few_columns(spark, tmp_path, monkeypatc
     live_conditions.track_thresholds(feed, ladder, found, Progress(f"{tmp_path}/progress")).awaitTermination()
     assert_rows(found.read(), [(1, f"B_TI-{limit}", at(limit + 1), at(79 - limit)) for limit in range(40)])
     assert len(seen[0]) == 2
+
+
+def test_samples_that_no_late_line_touches_are_shuffled_only_once(spark, awkward_plant, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merged = plans.merge_late_readings(spark, awkward_plant)
+    assert shuffles_above_scans(merged)[0] == 0
+    assert len(written_plans) == 1
+    assert shuffles_above_scans(latest_lines(SAMPLES.in_ranges(PlantTables(spark, awkward_plant).readings))) == [1]
