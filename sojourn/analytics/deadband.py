@@ -33,13 +33,12 @@ def thin_out(readings: DataFrame, tags: DataFrame, tolerance: float = 0.55) -> D
     A sensor's first and last sample of a day stay, and so does every change to or from null.
     """
     sensor_day = list(SENSOR_DAY)
-    samples = numeric_samples(readings, tags)
     flooded = checkpointed(readings.groupBy(sensor_day).count().where(F.col("count") > FLOOD_LINES))
     if flooded.isEmpty():
-        return _keep_needed(_whole_days(samples), tolerance)
+        return _keep_needed(_whole_days(readings, tags), tolerance)
     flooded = flooded.hint(join_strategy(flooded))
-    days = _whole_days(samples.join(flooded, sensor_day, "left_anti"))
-    blocks = _anchored_blocks(samples.join(flooded, sensor_day, "left_semi"), tolerance)
+    days = _whole_days(readings.join(flooded, sensor_day, "left_anti"), tags)
+    blocks = _anchored_blocks(numeric_samples(readings.join(flooded, sensor_day, "left_semi"), tags), tolerance)
     return _keep_needed(days, tolerance).union(_keep_needed(blocks, tolerance))
 
 
@@ -85,9 +84,9 @@ def _covers(held: np.ndarray | float, values: np.ndarray, tolerance: float) -> n
         return (held == values) | (np.abs(values - held) <= tolerance)
 
 
-def _whole_days(samples: DataFrame) -> DataFrame:
-    """The samples with each sensor's day as one block."""
-    return spread(samples, *SENSOR_DAY).selectExpr("*", "0 AS block", "true AS ends_day")
+def _whole_days(readings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The samples with each sensor's day as one block. One shuffle serves to name, clean and fold them."""
+    return numeric_samples(readings, tags, whole_days=True).selectExpr("*", "part AS block", "true AS ends_day")
 
 
 def _anchored_blocks(samples: DataFrame, tolerance: float) -> DataFrame:

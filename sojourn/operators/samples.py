@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.times import at_second, day_of, effective_second, epoch_hour, second_of_day
 from sojourn.functions.values import blank_to_null, parse_number, recode_valve
-from sojourn.operators.scaling import join_lookup, spread
+from sojourn.operators.scaling import join_in_parts, join_lookup, spread
 from sojourn.signals import STATE_SIGNALS
 
 SENSOR_DAY = ("code", "log_day", "tag_id")
@@ -40,16 +40,17 @@ def latest_lines(readings: DataFrame) -> DataFrame:
     )
 
 
-def clean_samples(readings: DataFrame, tags: DataFrame) -> DataFrame:
+def clean_samples(readings: DataFrame, tags: DataFrame, whole_days: bool = False) -> DataFrame:
     """One typed sample per time and sensor of ``tags``; of several lines the last wins.
 
     State signals fill ``state_value`` and all others ``num_value``. An unreadable value stays as a
     null sample, because it ends the validity of the value before it. Values are typed ahead of the
-    shuffle, so a caller that needs only numbers gets a hash aggregation without text.
+    shuffle, so a caller that needs only numbers gets a hash aggregation without text. See ``typed_lines``
+    for ``whole_days``.
     """
     return (
-        typed_lines(readings, tags)
-        .groupBy(*SENSOR_DAY, "ts", "signal_name")
+        typed_lines(readings, tags, whole_days)
+        .groupBy(*SENSOR_DAY, "ts", "signal_name", *["part"] * whole_days)
         .agg(
             F.max_by("num_value", "seq").alias("num_value"),
             F.max_by("state_value", "seq").alias("state_value"),
@@ -58,12 +59,12 @@ def clean_samples(readings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def numeric_samples(
-    readings: DataFrame, tags: DataFrame, signals: Sequence[str] | None = None
+    readings: DataFrame, tags: DataFrame, signals: Sequence[str] | None = None, whole_days: bool = False
 ) -> DataFrame:
     """The ``clean_samples`` of the named signals, or of all numeric ones, without ``state_value``."""
     name = F.col("signal_name")
     wanted = ~name.isin(*STATE_SIGNALS) if signals is None else name.isin(list(signals))
-    return clean_samples(readings, tags.where(wanted)).drop("state_value")
+    return clean_samples(readings, tags.where(wanted), whole_days).drop("state_value")
 
 
 def hold_per_second(readings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -98,11 +99,21 @@ def held_spans(readings: DataFrame, tags: DataFrame, together: Sequence[str] = S
     )
 
 
-def typed_lines(readings: DataFrame, tags: DataFrame) -> DataFrame:
-    """The lines of ``tags`` that are on their day, with ``signal_name``, ``num_value`` and ``state_value``."""
+def typed_lines(readings: DataFrame, tags: DataFrame, whole_days: bool = False) -> DataFrame:
+    """The lines of ``tags`` that are on their day, with ``signal_name``, ``num_value`` and ``state_value``.
+
+    With ``whole_days`` they come partitioned by ``tag_id`` and ``part``, a hash of the unit and day. That puts
+    each sensor's day into one task, so leave flooded days out.
+    """
     raw, name = F.col("raw_value"), F.col("signal_name")
     is_state = name.isin(*STATE_SIGNALS)
     state = F.when(name == "valve", recode_valve(raw)).when(is_state, raw)
-    return join_lookup(readings.where(is_on_day()), tags, ["tag_id"], epoch_hour("ts")).withColumns(
+    lines = readings.where(is_on_day())
+    if whole_days:
+        lines = lines.withColumn("part", F.xxhash64("code", "log_day"))
+        named = join_in_parts(lines, tags, ["tag_id"], readings.count())
+    else:
+        named = join_lookup(lines, tags, ["tag_id"], epoch_hour("ts"))
+    return named.withColumns(
         {"num_value": parse_number(F.when(~is_state, raw)), "state_value": blank_to_null(state)}
     )

@@ -52,6 +52,19 @@ def join_lookup(
     return salted.join(copies.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
 
 
+def join_in_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Like ``join_lookup``, for ``rows`` that are needed ``spread_by_size`` over ``keys`` and a ``part`` column.
+
+    They are shuffled just once, whether or not the table can be broadcast.
+    """
+    lookup, part = checkpointed(lookup), [*keys, "part"]
+    if fits_broadcast(lookup):
+        return spread_by_size(rows.join(F.broadcast(lookup), list(keys)), row_count, *part)
+    copies = rows.select(part).distinct().join(lookup.hint("shuffle_hash"), list(keys))
+    rows, copies = (spread_by_size(side, row_count, *part) for side in (rows, copies))
+    return rows.join(copies.hint("shuffle_hash"), part)
+
+
 def with_sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``may_match``, which is true wherever ``wanted`` has a row's ``keys``, and seldom elsewhere.
 

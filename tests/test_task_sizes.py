@@ -7,6 +7,7 @@ import pytest
 from sojourn import PlantTables
 from sojourn.analytics import queries as analytics
 from sojourn.analytics import staleness
+from sojourn.analytics.deadband import thin_out
 from sojourn.operators import queries as operators
 from sojourn.operators import scaling
 from sojourn.operators.samples import latest_lines
@@ -141,3 +142,16 @@ def test_samples_that_no_late_line_touches_are_shuffled_only_once(spark, awkward
     assert shuffles_above_scans(merged)[0] == 0
     assert len(written_plans) == 1
     assert shuffles_above_scans(latest_lines(SAMPLES.in_ranges(PlantTables(spark, awkward_plant).readings))) == [1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_compression_shuffles_the_lines_once(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    samples, codes = [(0, "1"), (1, "9"), (1, "1.5"), (2, "2"), (3, "2"), (4, "2")], ("101", "102", None)
+    lines = [line for code in codes for line in reading_rows("T", samples, code)]
+    table(spark, "sensor_readings", lines).write.parquet(f"{tmp_path}/lines")
+    tags = table(spark, "tag_id string, signal_name string", [("T", "temp1")])
+    kept = thin_out(spark.read.parquet(f"{tmp_path}/lines"), tags)
+    assert shuffles_above_scans(kept)[0] == 1
+    needed = [(at(0), 1.0), (at(2), 2.0), (at(4), 2.0)]
+    assert_rows(kept, [(code, "T", *sample) for code in codes for sample in needed])
