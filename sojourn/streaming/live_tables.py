@@ -58,8 +58,8 @@ def land_archives(
 ) -> StreamingQuery:
     """Land the lines of the archives that appear below ``root``. Damaged ones are listed and don't stop it.
 
-    Spark reads no row from a file without bytes. Those are found by a listing instead, with every batch
-    and once at the start, in case no batch follows. See ``RawData`` for ``time_format``.
+    Spark reads no row from a file without bytes. Those are found by a listing instead: once at the start,
+    and with every batch if the stream keeps watching. See ``RawData`` for ``time_format``.
     """
 
     def record_empty_archives() -> None:
@@ -71,7 +71,8 @@ def land_archives(
         no_files = batch.limit(0).selectExpr("file_path", "'' AS file_text")
         with scratch_scope(spark):
             zone.land(PackedRawData(no_files, batch, time_format).archive_lines())
-        record_empty_archives()
+        if progress.every:
+            record_empty_archives()
 
     record_empty_archives()
     return progress.start(archive_feed(spark, root, files_per_batch), land)

@@ -13,13 +13,13 @@ from sojourn.operators import scaling
 from sojourn.operators.samples import latest_lines
 from sojourn.plans import queries as plans
 from sojourn.plans import refresh
-from sojourn.plans.landing import SAMPLES
+from sojourn.plans.landing import SAMPLES, LandingZone
 from sojourn.plans.publishing import INTERVALS, SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
 from sojourn.sinks.layout import Layout
 from sojourn.streaming import live_conditions, live_tables
 from sojourn.streaming.feeds import Progress, table_feed
-from tests.builders import at, frame_row, one_unit, reading_rows, rules, table
+from tests.builders import at, frame_row, one_unit, reading_rows, rules, table, write_files, zipped
 from tests.support import assert_rows
 from tests.test_scaling import plan_of, shuffles_above_scans
 
@@ -155,3 +155,15 @@ def test_compression_shuffles_the_lines_once(spark, tmp_path, configure, broadca
     assert shuffles_above_scans(kept)[0] == 1
     needed = [(at(0), 1.0), (at(2), 2.0), (at(4), 2.0)]
     assert_rows(kept, [(code, "T", *sample) for code in codes for sample in needed])
+
+
+def test_a_backlog_of_archives_is_searched_for_empty_ones_once(spark, tmp_path, monkeypatch):
+    listings, empty_archives = [], live_tables.empty_archives
+    monkeypatch.setattr(live_tables, "empty_archives", lambda *where: listings.append(where) or empty_archives(*where))
+    content = zipped([("T.dat", "2024-03-10 00:00:00,1\n")])
+    files = {"p03/101/20240310.zip": content, "p03/102/20240310.zip": content, "p03/103/20240310.zip": b""}
+    root, zone = write_files(tmp_path / "feed", files), LandingZone.in_folder(spark, f"{tmp_path}/zone")
+    live_tables.land_archives(spark, root, zone, Progress(f"{tmp_path}/progress"), files_per_batch=2).awaitTermination()
+    assert len(listings) == 1
+    assert_rows(zone.readings.read().select("code"), [("101",), ("102",)])
+    assert_rows(zone.damaged_archives.read().select("file_path"), [("p03/103/20240310.zip",)])
