@@ -61,7 +61,7 @@ def hunting_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_rule_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the initial and the operating rules agree, per run and category."""
-    return tuning.rule_set_agreement(evaluate_rule_sets(spark, sf_dir))
+    return tuning.rule_set_agreement(evaluate_rule_sets(spark, sf_dir, keep=["log_day"]))
 
 
 def alignment_option_impact(spark: SparkSession, sf_dir: str) -> DataFrame:

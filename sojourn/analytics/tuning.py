@@ -59,14 +59,19 @@ def sweep_hunting(
 def rule_set_agreement(
     intervals: DataFrame, first: str = "initial", second: str = "operating"
 ) -> DataFrame:
-    """Per run and category, the seconds that both rule sets cover and that only one of them does."""
-    masks = minute_masks(intervals.withColumn("category", rule_category()), "run_id", "category", "rule_set")
+    """Per run and category, the seconds that both rule sets cover and that only one of them does.
+
+    Intervals that ``classify_frames`` returned with their ``log_day`` are compared in the tasks that found them,
+    and only the totals are shuffled.
+    """
+    series = RUN_DAY if "log_day" in intervals.columns else ["run_id"]
+    masks = minute_masks(intervals.withColumn("category", rule_category()), *series, "category", "rule_set")
     covered = [
         F.bit_or(F.when(F.col("rule_set") == name, F.col("mask")).otherwise(0)).alias(side)
         for side, name in (("one", first), ("other", second))
     ]
     return (
-        masks.groupBy("run_id", "category", "minute")
+        masks.groupBy(*series, "category", "minute")
         .agg(*covered)
         .groupBy("run_id", "category")
         .agg(

@@ -36,14 +36,15 @@ def classify_frames(
             rules are routed by plant.
         rules: usable rules, of one or of several rule sets.
         required: days that lack one of these signals give nothing.
-        keep: further columns to return, which must be constant within a run and day.
+        keep: further columns to return: ``log_day``, or any that are constant within a run and day.
 
     Returns:
         ``rule_set``, ``run_id``, ``rule_id``, ``start_time``, ``end_time`` and ``duration_s``. Both
         ends are included, and midnight ends an interval.
     """
     timeline = to_timeline(frames).where(are_present(*required))
-    return classify_timeline(timeline, rules, [*RUN_DAY, *keep], frames.count()).select(
+    series = list(dict.fromkeys([*RUN_DAY, *keep]))
+    return classify_timeline(timeline, rules, series, frames.count()).select(
         "rule_set", "run_id", "rule_id", *INTERVAL_COLUMNS, *keep
     )
 

@@ -1,5 +1,7 @@
 """The operators, each applied to a folder of ``PlantTables``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +116,11 @@ def active_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rule_activity(classify_intervals(spark, sf_dir))
 
 
-def evaluate_rule_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def evaluate_rule_sets(spark: SparkSession, sf_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The intervals under the initial and the operating rules, in one pass and skipping no day."""
     tables = PlantTables(spark, sf_dir)
     rules = tables.rules("initial") + tables.rules("operating")
-    return classify_frames(tables.frames, rules, required=())
+    return classify_frames(tables.frames, rules, required=(), keep=keep)
 
 
 def plant_rule_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
