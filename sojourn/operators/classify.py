@@ -104,25 +104,26 @@ def flag_matrix(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every frame row's ``run_id`` and ``ts``, with a column of 1 or 0 per rule, hunting rules included.
 
     The columns are named after the rule ids by ``column_names``. The intervals are found first and
-    folded into a bit mask per rule and minute, so each row is looked up once for all rules.
+    folded into a bit mask per rule and minute, so each row is looked up once for all rules. A task holds
+    its masks in memory, so more frames make more tasks for the lookup too.
     """
     names = column_names([rule.rule_id for rule in rules], reserved=["run_id", "ts", "minute", "bit"])
     masks = ", ".join(f"bit_or(IF(rule_id = {sql_literal(rule_id)}, mask, 0))" for rule_id in names)
     minutes = (
-        minute_masks(classify_frames(frames, rules, required=()), "run_id", "rule_id")
-        .groupBy("run_id", "minute")
+        minute_masks(classify_frames(frames, rules, required=(), keep=["log_day"]), *RUN_DAY, "rule_id")
+        .groupBy(*RUN_DAY, "minute")
         .agg(F.expr(f"array({masks}) AS masks"))
+        .drop("log_day")
     )
     minute = floor_div(epoch_second("ts"), MINUTE_S).alias("minute")
     flags = [
         f"coalesce(int(getbit(masks[{number}], bit)), 0) AS `{name}`"
         for number, name in enumerate(names.values())
     ]
-    return (
-        frames.select("run_id", "ts", minute, F.second("ts").alias("bit"))
-        .join(minutes.hint("shuffle_hash"), ["run_id", "minute"], "left")
-        .selectExpr("run_id", "ts", *flags)
-    )
+    seconds = frames.select("run_id", "ts", minute, F.second("ts").alias("bit"))
+    key, row_count = ["minute", "run_id"], frames.count()
+    seconds, minutes = (spread_by_size(side, row_count, *key) for side in (seconds, minutes))
+    return seconds.join(minutes.hint("shuffle_hash"), key, "left").selectExpr("run_id", "ts", *flags)
 
 
 def readiness(frames: DataFrame, rules: Sequence[Rule]) -> DataFrame:
