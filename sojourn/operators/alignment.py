@@ -72,15 +72,24 @@ def day_grids(readings: DataFrame, tags: DataFrame, signals: Sequence[str] = SIG
         present: the sorted names of those ``signals`` that have a supplier.
         most_lines: the greatest number of lines that a tag of ``signals`` has.
     """
-    sensor_days = (
+    return grids_of(sensor_days(readings), tags, signals)
+
+
+def sensor_days(readings: DataFrame) -> DataFrame:
+    """One row per sensor and day with samples: their ``first_ts`` and ``last_ts``, and the number of ``lines``."""
+    return (
         readings.where(is_on_day())
         .groupBy(*SENSOR_DAY)
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("lines"))
-        .join(tags, "tag_id")
-        .withColumn("slot", F.array_position(constant(signals, "array<string>"), F.col("signal_name")) - 1)
     )
+
+
+def grids_of(sensors: DataFrame, tags: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """``day_grids`` for a caller that has the ``sensor_days`` already."""
+    position = F.array_position(constant(signals, "array<string>"), F.col("signal_name"))
+    slotted = sensors.join(tags, "tag_id").withColumn("slot", position - 1)
     suppliers = ", ".join(f"max(IF(slot = {slot}, tag_id, NULL))" for slot in range(len(signals)))
-    return sensor_days.groupBy(*UNIT_DAY).agg(
+    return slotted.groupBy(*UNIT_DAY).agg(
         F.count("*").alias("tag_count"),
         second_of_day(F.min("first_ts")).alias("grid_start"),
         second_of_day(F.min("last_ts")).alias("grid_end"),

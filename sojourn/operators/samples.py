@@ -105,15 +105,20 @@ def typed_lines(readings: DataFrame, tags: DataFrame, whole_days: bool = False)
     With ``whole_days`` they come partitioned by ``tag_id`` and ``part``, a hash of the unit and day. That puts
     each sensor's day into one task, so leave flooded days out.
     """
-    raw, name = F.col("raw_value"), F.col("signal_name")
-    is_state = name.isin(*STATE_SIGNALS)
-    state = F.when(name == "valve", recode_valve(raw)).when(is_state, raw)
     lines = readings.where(is_on_day())
     if whole_days:
         lines = lines.withColumn("part", F.xxhash64("code", "log_day"))
         named = join_in_parts(lines, tags, ["tag_id"], readings.count())
     else:
         named = join_lookup(lines, tags, ["tag_id"], epoch_hour("ts"))
-    return named.withColumns(
+    return with_typed_values(named)
+
+
+def with_typed_values(lines: DataFrame) -> DataFrame:
+    """Add ``num_value`` and ``state_value`` to lines that have their ``signal_name``."""
+    raw, name = F.col("raw_value"), F.col("signal_name")
+    is_state = name.isin(*STATE_SIGNALS)
+    state = F.when(name == "valve", recode_valve(raw)).when(is_state, raw)
+    return lines.withColumns(
         {"num_value": parse_number(F.when(~is_state, raw)), "state_value": blank_to_null(state)}
     )

@@ -47,11 +47,9 @@ def to_timeline(frames: DataFrame) -> DataFrame:
 
 def to_frames(timeline: DataFrame) -> DataFrame:
     """A timeline with every second written out as a row with ``ts``."""
-    return (
-        timeline.withColumn("second", F.explode(F.sequence("second", "last_second")))
-        .withColumn("ts", at_second("log_day", "second"))
-        .drop("second", "last_second")
-    )
+    ends = [at_second("log_day", name) for name in ("second", "last_second")]
+    seconds = F.sequence(*ends, F.expr("INTERVAL 1 SECOND"))
+    return timeline.withColumn("ts", F.explode(seconds)).drop("second", "last_second")
 
 
 def in_time_order(series: Sequence[str]) -> WindowSpec:

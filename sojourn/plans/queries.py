@@ -37,8 +37,8 @@ def wide_day_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-second frames per run and day from the raw files, with every signal that was logged that day."""
     tables = PlantTables(spark, sf_dir)
     metadata = tables.metadata
-    frames = full_frames(read_once(lines_of_runs(tables.raw_data, metadata)), metadata.tags, metadata.runs)
-    return frames.withColumn("present", F.array_join("present", ","))
+    readings = read_once(lines_of_runs(tables.raw_data, metadata))
+    return full_frames(readings, metadata.tags, metadata.runs, separator=",")
 
 
 def dwell_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:

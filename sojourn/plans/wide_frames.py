@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from sojourn.functions.names import column_names
 from sojourn.functions.times import DAY_S, at_second, effective_second
 from sojourn.operators.alignment import (
+    FLOOD_LINES,
     STANDARD_ALIGNMENT,
     UNIT_DAY,
     Alignment,
     align_runs,
-    day_grids,
+    grids_of,
     run_windows,
+    sensor_days,
     with_signal_columns,
 )
-from sojourn.operators.samples import typed_lines
-from sojourn.operators.scaling import join_lookup, spread
+from sojourn.operators.samples import SENSOR_DAY, is_on_day, with_typed_values
+from sojourn.operators.scaling import lookup_side, spread_by_size
 from sojourn.operators.timeline import RUN_DAY, to_frames
+from sojourn.scratch import checkpointed
 from sojourn.signals import SIGNALS, STATE_SIGNALS
 
 # Frames are put together so many seconds at a time, which keeps a row to 5 KB per signal.
 BLOCK_S = 600
 
+# Of a sensor's lines that take effect in the same second, the last in this order counts.
+_LINE_ORDER = ("ts", "seq", "num_value", "state_value")
+
 
 def wide_frames(
     readings: DataFrame,
@@ -47,26 +53,33 @@ def wide_frames(
 
 
 def full_frames(
-    readings: DataFrame, tags: DataFrame, runs: DataFrame, alignment: Alignment = STANDARD_ALIGNMENT
+    readings: DataFrame,
+    tags: DataFrame,
+    runs: DataFrame,
+    alignment: Alignment = STANDARD_ALIGNMENT,
+    separator: str | None = None,
 ) -> DataFrame:
     """``wide_frames`` of the nine signals, with ``others``, a map of all further ones of a row's day.
 
     The plan is the same however many signals there are. Use ``widened`` to make columns of the map.
+    With a ``separator``, ``present`` is text. That is cheaper than joining the names on every row afterwards.
     """
 
-    def frame(second: Column, index: Column) -> Column:
+    def span(second: Column, number: Column) -> Column:
+        index = second - F.col("changes")[0]
         return F.struct(
             second.alias("second"),
+            F.coalesce(F.get("changes", number + 1) - 1, "last_second").alias("last_second"),
             *[F.col(signal)[index].alias(signal) for signal in SIGNALS],
             F.transform_values("others", lambda _, values: values[index]).alias("others"),
         )
 
-    seconds = F.inline(F.transform(F.sequence("second", "last_second"), frame))
-    return (
-        _signal_blocks(signal_stretches(readings, tags, runs, alignment))
-        .select(*RUN_DAY, "code", "present", seconds)
-        .select("run_id", "code", "log_day", at_second("log_day", "second").alias("ts"), *SIGNALS, "present", "others")
-    )
+    blocks = _signal_blocks(signal_stretches(readings, tags, runs, alignment), readings.count())
+    if separator is not None:
+        blocks = blocks.withColumn("present", F.array_join("present", separator))
+    # Spark interprets lambdas, so a row is put together only where a sample takes effect, and then repeated.
+    timeline = blocks.select(*RUN_DAY, "code", "present", F.inline(F.transform("changes", span)))
+    return to_frames(timeline).select("run_id", "code", "log_day", "ts", *SIGNALS, "present", "others")
 
 
 def widened(frames: DataFrame) -> DataFrame:
@@ -83,16 +96,22 @@ def signal_stretches(
 
     A stretch has ``signal_name``, ``second`` and ``last_second``, and ``num_value`` or ``state_value``.
     Those of one signal cover each second of the run's day exactly once.
+
+    A narrow first pass settles each day's span and suppliers. The lines are then shuffled once, by sensor and day.
     """
-    signal_day = [*UNIT_DAY, "signal_name"]
-    steps = (
-        typed_lines(readings, tags)
-        .groupBy(*signal_day, effective_second("ts").alias("second"))
-        .agg(F.max(F.struct("tag_id", "ts", "seq", "num_value", "state_value")).alias("sample"))
-        .withColumn("supplier", F.max("sample.tag_id").over(Window.partitionBy(signal_day)))
-        .where("sample.tag_id = supplier")
-    )
-    ordered = Window.partitionBy(signal_day).orderBy("second")
+    sensors = checkpointed(sensor_days(readings))
+    line_count, most_lines = sensors.agg(F.zeroifnull(F.sum("lines")), F.zeroifnull(F.max("lines"))).first()
+    suppliers = sensors.join(tags, "tag_id").groupBy(*UNIT_DAY, "signal_name").agg(F.max("tag_id").alias("tag_id"))
+    lines = readings.where(is_on_day()).select(*SENSOR_DAY, "ts", "seq", "raw_value")
+    if most_lines > FLOOD_LINES:
+        lines = _without_floods(lines, sensors.where(F.col("lines") > FLOOD_LINES), suppliers)
+
+    def by_sensor(rows: DataFrame) -> DataFrame:
+        return spread_by_size(rows, line_count, *SENSOR_DAY)
+
+    named = by_sensor(lines).join(by_sensor(suppliers).hint("shuffle_hash"), list(SENSOR_DAY))
+    steps = with_typed_values(named).withColumn("second", effective_second("ts"))
+    ordered = Window.partitionBy("tag_id", *UNIT_DAY, "signal_name").orderBy(*_LINE_ORDER)
     is_state = F.col("signal_name").isin(*STATE_SIGNALS)
     steps = steps.withColumns(
         {
@@ -103,17 +122,20 @@ def signal_stretches(
         }
     )
     spans = steps.selectExpr(
-        *signal_day,
-        "stack(2, second, until, sample.num_value, sample.state_value, 0L, unsampled_until, leading_number, "
-        "leading_state) AS (first_second, until, num_value, state_value)",
+        *SENSOR_DAY,
+        "signal_name",
+        "stack(2, second, until, num_value, state_value, 0L, unsampled_until, leading_number, leading_state) "
+        "AS (first_second, until, num_value, state_value)",
     )
-    windows = run_windows(runs, day_grids(readings, tags), alignment.until_latest)
-    windows = windows.select("run_id", *UNIT_DAY, "window_start", "window_end")
+    windows = run_windows(runs, grids_of(sensors, tags), alignment.until_latest)
+    windows = windows.join(sensors, list(UNIT_DAY)).select("run_id", *SENSOR_DAY, "window_start", "window_end")
     return (
-        join_lookup(spans.where("until >= first_second"), windows, UNIT_DAY, F.col("signal_name"))
+        spans.where("until >= first_second")
+        .join(by_sensor(windows).hint("shuffle_hash"), list(SENSOR_DAY))
         .selectExpr(
             "run_id",
-            *signal_day,
+            *UNIT_DAY,
+            "signal_name",
             "greatest(first_second, window_start) AS second",
             "least(until, window_end) AS last_second",
             "num_value",
@@ -123,14 +145,29 @@ def signal_stretches(
     )
 
 
-def _signal_blocks(stretches: DataFrame) -> DataFrame:
+def _without_floods(lines: DataFrame, flooded: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``lines`` with only those of the ``flooded`` sensor days that count: a supplier's latest of each second."""
+    key = list(SENSOR_DAY)
+    latest_per_second = (
+        with_typed_values(lines.join(lookup_side(suppliers.join(flooded, key, "left_semi")), key))
+        .groupBy(*key, "signal_name", effective_second("ts"))
+        .agg(F.max(F.struct(*_LINE_ORDER, "raw_value")).alias("latest"))
+        .select(*key, "latest.ts", "latest.seq", "latest.raw_value")
+    )
+    return lines.join(lookup_side(flooded.select(key)), key, "left_anti").unionByName(latest_per_second)
+
+
+def _signal_blocks(stretches: DataFrame, row_count: int) -> DataFrame:
     """A row per run and block of time, in which each signal is an array with a value for every second.
 
     Only stretches are grouped, so the cost of setting signals side by side follows the number of samples.
+    ``changes`` lists the seconds at which any of them starts, and ``row_count`` sizes the tasks.
     """
 
-    def per_second(value: str) -> Column:
-        return F.expr(f"flatten(transform(stretches, s -> array_repeat(s.{value}, int(s.last_second - s.second + 1))))")
+    def per_second(track: Column, value: str) -> Column:
+        return F.flatten(
+            F.transform(track, lambda own: F.array_repeat(own[value], (own.last_second - own.second + 1).cast("int")))
+        )
 
     block = [*RUN_DAY, "code", "block"]
     pieces = stretches.selectExpr("*", f"explode(sequence(second div {BLOCK_S}, last_second div {BLOCK_S})) AS block")
@@ -141,18 +178,24 @@ def _signal_blocks(stretches: DataFrame) -> DataFrame:
         }
     )
     in_order = F.sort_array(F.collect_list(F.struct("second", "last_second", "num_value", "state_value")))
-    tracks = spread(pieces, *block).groupBy(*block, "signal_name").agg(in_order.alias("stretches"))
+    tracks = spread_by_size(pieces, row_count, *block).groupBy(*block, "signal_name").agg(in_order.alias("stretches"))
 
-    name, numbers, states = F.col("signal_name"), per_second("num_value"), per_second("state_value")
+    named = F.when(F.col("signal_name").isNotNull(), F.struct("signal_name", "stretches"))
+    blocks = tracks.groupBy(block).agg(
+        F.expr("sort_array(array_distinct(flatten(collect_list(stretches.second)))) AS changes"),
+        F.expr("max(element_at(stretches, -1).last_second) AS last_second"),
+        F.map_from_entries(F.sort_array(F.collect_list(named))).alias("tracks"),
+    )
     nine = [
-        F.first(F.when(name == signal, states if signal in STATE_SIGNALS else numbers), ignorenulls=True).alias(signal)
+        per_second(F.col("tracks")[signal], "state_value" if signal in STATE_SIGNALS else "num_value").alias(signal)
         for signal in SIGNALS
     ]
-    others = F.collect_list(F.when(~name.isin(*SIGNALS), F.struct(name, numbers)))
-    return tracks.groupBy(block).agg(
-        F.expr("min(stretches[0].second) AS second"),
-        F.expr("max(element_at(stretches, -1).last_second) AS last_second"),
+    others = F.map_filter("tracks", lambda name, _: ~name.isin(*SIGNALS))
+    return blocks.select(
+        *block,
+        "changes",
+        "last_second",
         *nine,
-        F.sort_array(F.collect_list(F.when(name.isin(*SIGNALS), name))).alias("present"),
-        F.map_from_entries(F.sort_array(others)).alias("others"),
+        F.filter(F.map_keys("tracks"), lambda name: name.isin(*SIGNALS)).alias("present"),
+        F.transform_values(others, lambda _, track: per_second(track, "num_value")).alias("others"),
     )
