@@ -22,7 +22,7 @@ from sojourn.functions.times import DAY_S, at_second, effective_second, second_o
 from sojourn.functions.values import blank_to_null, nan_to_null, parse_number, recode_valve
 from sojourn.operators.runs import logged_run_days
 from sojourn.operators.samples import SENSOR_DAY, is_on_day
-from sojourn.operators.scaling import join_strategy, spread
+from sojourn.operators.scaling import join_strategy, spread_by_size
 from sojourn.scratch import checkpointed
 from sojourn.signals import SIGNALS, STATE_SIGNALS, are_present
 
@@ -71,6 +71,7 @@ def day_grids(readings: DataFrame, tags: DataFrame, signals: Sequence[str] = SIG
         suppliers: for each of ``signals`` the greatest tag id that logged it, or null.
         present: the sorted names of those ``signals`` that have a supplier.
         most_lines: the greatest number of lines that a tag of ``signals`` has.
+        line_count: the number of lines that those tags have together.
     """
     return grids_of(sensor_days(readings), tags, signals)
 
@@ -98,6 +99,7 @@ def grids_of(sensors: DataFrame, tags: DataFrame, signals: Sequence[str] = SIGNA
         F.expr(f"array({suppliers}) AS suppliers"),
         F.expr("sort_array(collect_set(IF(slot >= 0, signal_name, NULL))) AS present"),
         F.expr("max(IF(slot >= 0, lines, 0)) AS most_lines"),
+        F.expr("sum(IF(slot >= 0, lines, 0)) AS line_count"),
     )
 
 
@@ -208,7 +210,7 @@ def _in_lanes(windows: DataFrame) -> DataFrame:
         .withColumn("lane", _lane(F.expr(f"turn div {RUNS_PER_LANE}")))
         .select(
             *("run_id", "code", *LANE, "window_start", "window_end"),
-            *("plant_no", "present", "suppliers", "grid_end"),
+            *("plant_no", "present", "suppliers", "grid_end", "line_count"),
             F.expr(f"turn % {RUNS_PER_LANE} = 0 AS opens_lane"),
             F.expr(f"most_lines > {FLOOD_LINES} AS flooded"),
             at_second("log_day", lane_end).alias("lane_end"),
@@ -226,11 +228,13 @@ def _lines_per_lane(readings: DataFrame, lanes: DataFrame, strategy: str) -> Dat
 
     If the lanes can be broadcast, lines are picked before they are shuffled. Otherwise they go straight to
     their day's first lane and are picked there. Only flooded days and further lanes take a detour.
+    More lines make more tasks, so that the sorts that follow stay in memory.
     """
     lines = readings.selectExpr(*SENSOR_DAY, "ts", "seq", "coalesce(raw_value, '') AS text")
+    line_count = lanes.agg(F.zeroifnull(F.sum("line_count"))).first()[0]
 
     def partitioned(rows: DataFrame) -> DataFrame:
-        return spread(rows.unionByName(lanes.select(*LANE), allowMissingColumns=True), *LANE)
+        return spread_by_size(rows.unionByName(lanes.select(*LANE), allowMissingColumns=True), line_count, *LANE)
 
     if strategy == "broadcast":
         return partitioned(_picked_early(lines, lanes, strategy).drop("tag_id"))

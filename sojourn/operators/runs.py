@@ -74,6 +74,13 @@ def days_in_runs(runs: DataFrame, days: DataFrame) -> DataFrame:
     return logged_run_days(runs, days.distinct()).select(days.columns).distinct()
 
 
+def possible_days(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """At least the ``days_in_runs``. ``days`` are read only if a run is too long to list all its dates."""
+    is_long = day_count() > PROBES_PER_RUN
+    listed, long_runs = run_days(runs.where(~is_long)).select(days.columns), runs.where(is_long)
+    return listed if long_runs.isEmpty() else listed.union(days_in_runs(long_runs, days))
+
+
 def day_count() -> Column:
     """How many dates a usable run touches."""
     return F.datediff(day_of("op_end"), day_of("op_start")).cast("long") + 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.alignment import UNIT_DAY
 from sojourn.operators.classify import classify_frames
-from sojourn.operators.runs import day_ranges, days_in_runs, runs_touching
+from sojourn.operators.runs import day_ranges, possible_days, runs_touching
 from sojourn.operators.scaling import sieved
 from sojourn.operators.totals import summarise_dwell, total_intervals
 from sojourn.plans.dwell_report import find_intervals
@@ -36,7 +36,7 @@ def refresh_summaries(
     days = day_ranges(runs)
     near = readings.read_days(days) if isinstance(readings, AppendTable) else on_days(readings, days)
     near = narrowed(near, runs, "code")
-    unit_days = checkpointed(days_in_runs(runs, near.select(*UNIT_DAY)))
+    unit_days = checkpointed(possible_days(runs, near.select(*UNIT_DAY)))
     # A day that slips through the sieve belongs to none of the runs, so the alignment drops it.
     intervals = find_intervals(sieved(near, unit_days, UNIT_DAY), metadata.tags, runs, rules)
     summaries.replace(summarise_dwell(intervals, runs), scope=runs.select("run_id"))

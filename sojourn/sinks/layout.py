@@ -10,6 +10,9 @@ from pyspark.sql.types import DateType, StructType
 from sojourn.operators.scaling import fits_broadcast, sieved, tasks_for
 from sojourn.scratch import checkpointed
 
+# A filter lists each day of a range up to this length, and only the ends of a longer one.
+LISTED_DAYS = 31
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -82,8 +85,18 @@ def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
 
 def on_days(stored: DataFrame, days: Sequence[range], column: str = "log_day") -> DataFrame:
-    """``stored`` behind a literal filter that lets its scan skip all but some ranges of days since 1970."""
-    tests = [f"{column} BETWEEN date_from_unix_date({own[0]}) AND date_from_unix_date({own[-1]})" for own in days]
+    """``stored`` behind a literal filter that lets its scan skip all but some ranges of days since 1970.
+
+    The days of all short ranges form one set, so that a row is looked up once instead of tested against each range.
+    """
+    tests, listed = [], []
+    for own in days:
+        if len(own) > LISTED_DAYS:
+            tests.append(f"{column} BETWEEN date_from_unix_date({own[0]}) AND date_from_unix_date({own[-1]})")
+        else:
+            listed += [f"date_from_unix_date({day})" for day in own]
+    if listed:
+        tests.append(f"{column} IN ({', '.join(listed)})")
     return stored.where(" OR ".join(tests) or "false")
 
 
