@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sojourn.operators.scaling import spread_by_size
 from sojourn.sinks.layout import Layout, distinct_days, narrowed, on_days
@@ -45,16 +46,17 @@ class AppendTable:
             return on_days(self.read(), days, self.layout.cluster_by)
         return self._read_partitions(lambda day: any(int(np.datetime64(day).astype(int)) in own for own in days))
 
-    def insert_absent(self, rows: DataFrame, drop_copies: bool = False) -> None:
+    def insert_absent(self, rows: DataFrame, drop_copies: bool = False, ranges: DataFrame | None = None) -> None:
         """Append those of ``rows`` whose key isn't stored yet.
 
         ``rows`` must have distinct keys, but for exact copies with ``drop_copies``. They are read more than
-        once, so they should be cheap to read.
+        once, so they should be cheap to read, unless the layout's ``key_ranges`` of them are given as ``ranges``.
         """
         rows = rows.select(self.layout.columns)
-        stored = self.layout.stored_matches(rows, self.read_near) if exists(self.spark, self.path) else None
+        stored = self.layout.stored_matches(rows, self.read_near, ranges) if exists(self.spark, self.path) else None
         if drop_copies:
-            rows = spread_by_size(rows, rows.count(), *self.layout.key).distinct()
+            row_count = rows.count() if ranges is None else ranges.agg(F.zeroifnull(F.sum("row_count"))).first()[0]
+            rows = spread_by_size(rows, row_count, *self.layout.key).distinct()
         if stored is not None:
             rows = rows.join(stored.hint("merge"), list(self.layout.key), "left_anti")
         writer = self.layout.clustered(rows.select(self.layout.columns)).write.mode("append")

@@ -54,17 +54,29 @@ class Layout:
         """
         return rows.repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *self.order)
 
-    def stored_matches(self, rows: DataFrame, read_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def key_ranges(self, rows: DataFrame) -> DataFrame:
+        """``rows`` condensed, in one pass, to a row per file or other group that shares all but the last key column.
+
+        Each has the ``low`` and ``high`` value of that column, and its ``row_count``.
+        """
+        *group, last = self.key
+        figures = F.min(last).alias("low"), F.max(last).alias("high"), F.count("*").alias("row_count")
+        return checkpointed(rows.groupBy(group).agg(*figures))
+
+    def stored_matches(
+        self, rows: DataFrame, read_near: Callable[[DataFrame], DataFrame], ranges: DataFrame | None = None
+    ) -> DataFrame:
         """At least those stored rows that share a key with ``rows``, given a table's ``read_near``.
 
         The keys of a small write are condensed to ranges, such as the line numbers per file. Stored
         rows outside them are dropped in the scan, so such a write never shuffles the table. A larger
         write still drops most of the files, or other groups of keys, that it has no row for.
+        A caller that has the ``key_ranges`` already can hand them in as ``ranges``.
         """
         *group, last = self.key
         if self.cluster_by not in group:
             return read_near(rows)
-        ranges = checkpointed(rows.groupBy(group).agg(F.min(last).alias("low"), F.max(last).alias("high")))
+        ranges = (self.key_ranges(rows) if ranges is None else ranges).drop("row_count")
         stored = read_near(ranges)
         if not fits_broadcast(ranges):
             return sieved(stored, ranges, group)

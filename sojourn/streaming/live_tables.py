@@ -3,6 +3,9 @@
 Lines can arrive days late and must still count, so no watermark could ever free streaming state.
 These jobs therefore keep none. What they need of the past is in their tables, of which a batch reads
 only the days or runs that it touches.
+
+Every pass over a batch reads all its columns again. So one pass notes what it touches, and all later
+steps but storing its lines work from those notes.
 """
 
 from collections.abc import Sequence
@@ -140,14 +143,15 @@ def keep_dwell_summaries(
     """Keep ``summaries`` equal to the dwell report over all lines received so far."""
 
     def revise(batch: DataFrame) -> None:
-        _receive(batch, received)
-        refresh_summaries(received, batch, metadata, rules, summaries)
+        files = received.layout.key_ranges(batch)
+        _receive(batch, received, files)
+        refresh_summaries(received, files, metadata, rules, summaries)
 
     return progress.start(readings.where(is_on_day()), revise)
 
 
-def _receive(batch: DataFrame, received: AppendTable) -> None:
-    received.insert_absent(batch, drop_copies=True)
+def _receive(batch: DataFrame, received: AppendTable, files: DataFrame | None = None) -> None:
+    received.insert_absent(batch, drop_copies=True, ranges=files)
 
 
 def _window_start(window_s: int) -> Column:
