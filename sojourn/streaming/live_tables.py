@@ -4,8 +4,8 @@ Lines can arrive days late and must still count, so no watermark could ever free
 These jobs therefore keep none. What they need of the past is in their tables, of which a batch reads
 only the days or runs that it touches.
 
-Every pass over a batch reads all its columns again. So one pass notes what it touches, and all later
-steps but storing its lines work from those notes.
+Every pass over a batch reads all its columns again. So one pass condenses it to a row per file, and
+every step that needs only its files, its days or its size works from those.
 """
 
 from collections.abc import Sequence
@@ -108,10 +108,10 @@ def keep_window_stats(
     key = list(WINDOW_STATS.key)
 
     def revise(batch: DataFrame) -> None:
-        _receive(batch, received)
-        files = checkpointed(batch.select(*SENSOR_DAY).distinct())
+        files = received.layout.key_ranges(batch)
+        line_count = _most_lines_near(files, received)
+        _receive(batch, received, files)
         near = received.read_near(files)
-        line_count = near.count()
         lines = sieved(near, files, SENSOR_DAY).select(*SENSOR_DAY, _window_start(window_s), "raw_value")
         touched = spread_by_size(batch.select(*SENSOR_DAY, _window_start(window_s)), line_count, *key).distinct()
         revised = (
@@ -150,10 +150,16 @@ def keep_dwell_summaries(
     return progress.start(readings.where(is_on_day()), revise)
 
 
-def _receive(batch: DataFrame, received: AppendTable, files: DataFrame | None = None) -> None:
+def _receive(batch: DataFrame, received: AppendTable, files: DataFrame) -> None:
     received.insert_absent(batch, drop_copies=True, ranges=files)
 
 
+def _most_lines_near(files: DataFrame, received: AppendTable) -> int:
+    """How many lines the days of a batch can have once it is received: its own and the earlier ones."""
+    earlier = received.read_near(files).select(F.lit(1).alias("row_count"))
+    return files.select("row_count").union(earlier).agg(F.zeroifnull(F.sum("row_count"))).first()[0]
+
+
 def _window_start(window_s: int) -> Column:
     start = floor_div(second_of_day("ts"), window_s) * window_s
     return at_second("log_day", start).alias("window_start")

@@ -65,3 +65,31 @@ def test_given_key_ranges_store_the_same_odd_lines(spark, tmp_path, configure, r
         received.insert_absent(rows, drop_copies=True, ranges=received.layout.key_ranges(rows))
     for target in (unaided, received):
         assert_rows(target.read(), KEYLESS * 2 + ODD)
+
+
+@pytest.fixture
+def stats(spark, tmp_path):
+    return KeyedTable(spark, f"{tmp_path}/stats", live_tables.WINDOW_STATS)
+
+
+def test_live_window_statistics_read_each_batch_three_times(received, stats, passes):
+    deliveries = [[line(0, 1, "1"), line(600, 3, "5")], [line(0, 1, "1"), line(9, 2, "3")]]
+    assert passes(deliveries, lambda feed, saved: live_tables.keep_window_stats(feed, received, stats, saved)) == [3, 3]
+    windows = [(at(0), 2, 2, 1.0, 3.0, 2.0), (at(600), 1, 1, 5.0, 5.0, 5.0)]
+    assert_rows(stats.read(), [("101", DAY, "T", *window) for window in windows])
+
+
+def test_live_window_statistics_of_odd_lines(received, stats, passes):
+    misdated, renumbered = line(DAY_S, 9, "1"), line(700, 5, "9")
+    deliveries = [[misdated], (KEYLESS + ODD) * 2, [*KEYLESS, *ODD, renumbered]]
+    passes(deliveries, lambda feed, saved: live_tables.keep_window_stats(feed, received, stats, saved))
+    # The line without a number can't be recognised, so it counts in both of its batches.
+    assert_rows(stats.read(), [("101", DAY, "T", at(0), 6, 4, 3.0, 8.0, 4.5)])
+
+
+def test_tasks_for_live_windows_follow_the_earlier_lines_too(spark, monkeypatch, received, stats, passes):
+    sizes, spread = [], live_tables.spread_by_size
+    monkeypatch.setattr(live_tables, "spread_by_size", lambda *given: sizes.append(given[1]) or spread(*given))
+    received.insert_absent(table(spark, "sensor_readings", [line(seq, seq, "2") for seq in range(20)]))
+    passes([[line(20, 20, "2")]], lambda feed, saved: live_tables.keep_window_stats(feed, received, stats, saved))
+    assert sizes == [21, 21]
