dwell_report_resume: go on from saved intervals after a stop

Symptom: A report that stopped between its two writes read, shuffled and classified all readings again when restarted.
Evidence: On 10.9 million readings, the profiler's event log had four scans of them, and twice the same 193 MB shuffle and window stage.
Fix: report_from_readings takes a progress folder and saves its intervals there before storing any; a restart with the same rules finishes from those, and a finished job's are never used again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2036 -> 1088 s, shuffle 4.67 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.95 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8056 -> 4682 s, shuffle 28.68 -> 15.89 GB, spill 0.00 -> 0.00 GB, read 20.97 -> 11.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1976 -> 993 s, shuffle 4.82 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 2.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,8 @@ MOST_PARTITIONS = 100_000
 # The property of the calling thread that names the folder of its innermost ``scratch_scope``.
 _SCOPE = "sojourn.scratch.scope"
 
+_JOB_NAME = re.compile(r"\d{8}-.+")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -163,6 +166,22 @@ def run_stages(
     return rows
 
 
+@contextmanager
+def unfinished_job(spark: SparkSession, folder: str, label: str) -> Iterator[str]:
+    """The subfolder of the latest job in ``folder`` if that has this ``label`` and didn't finish, else a new one.
+
+    A job is finished when the block ends without an error. Nothing in its subfolder is used again after that.
+    """
+    latest = max(filter(_JOB_NAME.fullmatch, child_names(spark, folder)), default="0-")
+    number, _, latest_label = latest.partition("-")
+    job = f"{folder}/{latest}"
+    if latest_label != label or exists(spark, f"{job}/_FINISHED"):
+        job = f"{folder}/{int(number) + 1:08d}-{label}"
+    yield job
+    file_system, marker = hadoop_path(spark, f"{job}/_FINISHED")
+    file_system.create(marker).close()
+
+
 def _new_child(folder: str, label: str) -> str:
     return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 

@@ -1,8 +1,11 @@
 """Jobs read their input no more often than they must, and odd lines still count as they should."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
+from sojourn import ResultTables, report_from_readings
 from sojourn.functions.times import DAY_S
 from sojourn.plans.publishing import SUMMARIES
 from sojourn.sinks.keyed_table import KeyedTable
@@ -93,3 +96,47 @@ def test_tasks_for_live_windows_follow_the_earlier_lines_too(spark, monkeypatch,
     received.insert_absent(table(spark, "sensor_readings", [line(seq, seq, "2") for seq in range(20)]))
     passes([[line(20, 20, "2")]], lambda feed, saved: live_tables.keep_window_stats(feed, received, stats, saved))
     assert sizes == [21, 21]
+
+
+class LostTable:
+    def insert_absent(self, rows):
+        raise ConnectionError("made-up crash")
+
+
+@pytest.fixture
+def targets(spark, tmp_path):
+    return ResultTables.in_folder(spark, f"{tmp_path}/results")
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a report that saves its progress, on one run of ten seconds."""
+
+    def run(readings, targets, **limits):
+        unit, too_hot = one_unit(spark, (0, 9)), rules("D_TI", **limits)
+        return report_from_readings(readings, unit, too_hot, targets, progress=f"{tmp_path}/progress")
+
+    return run
+
+
+def test_a_restarted_report_totals_its_own_intervals_without_the_readings(spark, report, targets):
+    stored = [(1, "D_TI", at(0), at(1)), (1, "D_TI", at(50), at(51))]
+    targets.intervals.insert_absent(table(spark, "stored_intervals", stored))
+    readings = table(spark, "sensor_readings", HOT_LINES * 2 + KEYLESS + ODD + [line(8, 3, None, tag_id="temp1")])
+    with pytest.raises(ConnectionError):
+        report(readings, replace(targets, summaries=LostTable()))
+    unreadable = readings.where("boolean(raise_error('read again'))")
+    assert_rows(report(unreadable, targets), [(1, "D_TI", 9, 25.0)])
+    assert_rows(targets.intervals.read(), [*stored, (1, "D_TI", at(9), at(9))])
+
+
+def test_the_progress_of_a_finished_report_is_not_used_again(spark, report, targets):
+    assert_rows(report(table(spark, "sensor_readings", []), targets), [])
+    assert_rows(report(table(spark, "sensor_readings", HOT_LINES), targets), [(1, "D_TI", 10, 1_000 / 36)])
+
+
+def test_a_report_restarted_with_other_rules_classifies_anew(spark, report, targets):
+    readings = table(spark, "sensor_readings", HOT_LINES)
+    with pytest.raises(ConnectionError):
+        report(readings, replace(targets, intervals=LostTable()))
+    assert_rows(report(readings, targets, tz1=100), [])
